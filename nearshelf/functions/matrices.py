@@ -36,15 +36,20 @@ def to_numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def finite_rows(rows: pa.Table | pa.RecordBatch) -> tuple[pa.Table, np.ndarray]:
+    """Split off the ``vector`` column as a matrix, without rows that hold a null, NaN or infinity."""
+    others, matrix = pa.table(rows).drop_columns("vector"), to_matrix(rows["vector"])
+    finite = np.isfinite(matrix).all(axis=1)
+    return (others, matrix) if finite.all() else (others.filter(finite), matrix[finite])
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale every row to length 1. Zero rows stay zero."""
-    squares = np.einsum("ij,ij->i", matrix, matrix)
-    norms = np.sqrt(squares)
+    norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
     # Squares of very large or very small components leave the range of a double.
-    extreme = (squares < 1e-280) | (squares > 1e280)
+    extreme = (norms < 1e-140) | (norms > 1e140)
     norms[extreme] = np.hypot.reduce(matrix[extreme], axis=1, initial=0.0)
-    norms[norms == 0] = 1.0
-    return matrix / norms[:, None]
+    return matrix / np.where(norms > 0, norms, 1.0)[:, None]
 
 
 def rounded(similarities: np.ndarray) -> np.ndarray:

@@ -36,8 +36,8 @@ def epoch_micros(timestamp: str) -> Column:
 
 def whole_micros(seconds: str) -> Column:
     """A duration to the nearest microsecond, saturating where adding it to a time would overflow."""
-    micros = f"round({seconds} * 1e6)"
-    return F.expr(f"CAST(IF(abs({seconds}) > 4e12, sign({seconds}) * 4e18, {micros}) AS BIGINT)")
+    # Spark's round() goes through BigDecimal, which is many times slower.
+    return F.expr(f"bigint(sign({seconds})) * floor(least(abs({seconds}), 4e12) * 1e6 + 0.5d)")
 
 
 def hour_start(timestamp: str) -> Column:

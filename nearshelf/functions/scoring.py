@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from nearshelf.defaults import DECIMALS
-from nearshelf.functions.matrices import row_chunks, rounded, split_by_key, to_matrix, to_numbers, unit_rows
+from nearshelf.functions.matrices import finite_rows, rounded, row_chunks, split_by_key, to_numbers, unit_rows
 
 # Given the rows of m queries and of n items, says in an m by n matrix which pairs are allowed.
 PairFilter = Callable[[pa.Table, pa.Table], np.ndarray]
@@ -48,14 +48,15 @@ class Match:
 
 @dataclass(frozen=True)
 class Block:
-    """Rows whose ``vector`` column has been turned into a matrix of unit vectors."""
+    """Rows with finite vectors, which have been taken out into a matrix of unit vectors."""
 
     rows: pa.Table
     units: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch) -> Block:
-        return cls(pa.table(rows).drop_columns("vector"), unit_rows(to_matrix(rows["vector"])))
+        others, matrix = finite_rows(rows)
+        return cls(others, unit_rows(matrix))
 
     def take(self, positions: np.ndarray) -> Block:
         return Block(self.rows.take(positions), self.units[positions])

@@ -1,16 +1,21 @@
-"""Request texts and the stand-in embedder."""
+"""Request texts, and two embedding models that need no weights."""
 
 from __future__ import annotations
 
 import hashlib
+import zlib
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nearshelf.defaults import DEFAULT_QUERY, DIM
-from nearshelf.functions.matrices import from_matrix, standard_normal, unit_rows
+from nearshelf.functions.matrices import standard_normal
+
+# A model turns a list of texts into a matrix with one row per text. Its loader is given the row length.
+Model = Callable[[list[str]], np.ndarray]
+ModelLoader = Callable[[int], Model]
 
 
 def request_text(query: Column | str = "query") -> Column:
@@ -18,25 +23,34 @@ def request_text(query: Column | str = "query") -> Column:
     return F.coalesce(query, F.lit(DEFAULT_QUERY))
 
 
-def hash_embedding(text: Column | str, dim: int = DIM) -> Column:
-    """A reproducible unit vector for each non-null text.
+def load_stand_in_model(dim: int = DIM) -> Model:
+    """A reproducible model that carries no meaning: "books" lies no nearer to books than to anything else.
 
-    It stands in for an embedding model and carries no meaning: "books" lies no nearer to books
-    than to anything else. Component ``i`` is a normal draw made from the first two 32-bit words of
-    the MD5 of ``<text>:<i>``, so the vector is the same in every process and engine.
+    Component ``i`` is a normal draw made from the first two 32-bit words of the MD5 of
+    ``<text>:<i>``, so a text's vector is the same in every process and engine.
     """
     suffixes = [b":%d" % component for component in range(dim)]
 
-    @F.arrow_udf("array<double>")
-    def embed(texts: pa.Array) -> pa.Array:
+    def model(texts: list[str]) -> np.ndarray:
         digests = bytearray()
-        for encoded in texts.cast(pa.large_binary()).to_pylist():
-            stem = hashlib.md5(encoded, usedforsecurity=False)
+        for text in texts:
+            stem = hashlib.md5(text.encode(), usedforsecurity=False)
             for suffix in suffixes:
                 digest = stem.copy()
                 digest.update(suffix)
                 digests += digest.digest()
         words = np.frombuffer(digests, ">u4").reshape(len(texts), dim, 4)
-        return from_matrix(unit_rows(standard_normal(words[..., 0], words[..., 1])))
+        return standard_normal(words[..., 0], words[..., 1])
+
+    return model
+
+
+def load_trigram_model(dim: int = DIM) -> Model:
+    """A model without weights that counts hashed letter triples, so that similar spellings lie close."""
+
+    def count_trigrams(text: str) -> np.ndarray:
+        padded = f"  {text.casefold()} "
+        slots = [zlib.crc32(padded[start : start + 3].encode()) % dim for start in range(len(padded) - 2)]
+        return np.bincount(slots, minlength=dim)
 
-    return embed(text)
+    return lambda texts: np.array([count_trigrams(text) for text in texts])

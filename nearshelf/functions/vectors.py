@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from math import inf
+from math import inf, ulp
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,37 +40,37 @@ def finite_components(vector: Vector) -> Column:
     return F.when(_all_finite(vector), F.array_size(vector)).otherwise(F.array_size(finite))
 
 
-def _peak(vector: Vector) -> Column:
-    return F.greatest(F.array_max(vector), -F.array_min(vector))
+def has_direction(vector: Vector) -> Column:
+    """Whether any component differs from zero. The first one nearly always settles it."""
+    return (F.get(vector, 0) != 0) | (F.array_max(vector) > 0) | (F.array_min(vector) < 0)
 
 
-def has_direction(vector: Vector) -> Column:
-    """Whether any component differs from zero."""
-    return _peak(vector) > 0
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    # An expression written inside a lambda is evaluated per component; this evaluates it per row.
+    return F.transform(F.array(value), body)[0]
 
 
 def l2_norm(vector: Vector) -> Column:
     """The Euclidean length, also where squaring a component would overflow or underflow."""
     plain = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
     careful = F.aggregate(vector, F.lit(0.0), lambda total, x: F.hypot(total, x))
-    return F.when(_peak(vector).between(1e-140, 1e140), plain).otherwise(careful)
+    return _bind(plain, lambda norm: F.when(norm.between(1e-140, 1e140), norm).otherwise(careful))
 
 
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    # An expression written inside a lambda is evaluated per component; this evaluates it per row.
-    return F.transform(F.array(value), body)[0]
+def _divisor(vector: Vector) -> Column:
+    # Zero divided by the smallest double is still zero.
+    return F.greatest(l2_norm(vector), F.lit(ulp(0.0)))
 
 
-def l2_normalize(vector: Vector, norm: Column | None = None) -> Column:
-    """Scale the vector to length 1. A zero vector stays zero. Pass ``norm`` if it is known."""
-    norm = l2_norm(vector) if norm is None else norm
-    divisor = _bind(norm, lambda length: F.when(length > 0, length).otherwise(1.0))
-    return _bind(divisor, lambda length: F.transform(vector, lambda x: x / length))
+def l2_normalize(vector: Vector) -> Column:
+    """Scale the vector to length 1. A zero vector stays zero."""
+    return _bind(_divisor(vector), lambda norm: F.transform(vector, lambda x: x / norm))
 
 
 def cosine_similarity(left: Vector, right: Vector) -> Column:
     """The rounded cosine of two vectors of any magnitude; 0 if either is zero."""
-    products = F.zip_with(l2_normalize(left), l2_normalize(right), lambda x, y: x * y)
+    norms = F.array(_divisor(left), _divisor(right))
+    products = _bind(norms, lambda norm: F.zip_with(left, right, lambda x, y: (x / norm[0]) * (y / norm[1])))
     return F.round(F.aggregate(products, F.lit(0.0), lambda total, x: total + x), DECIMALS)
 
 

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM
+from nearshelf.functions.text import ModelLoader, load_stand_in_model, load_trigram_model
 from nearshelf.jobs import Results
 from nearshelf.operators import embedding
-from nearshelf.operators.requests import embed_texts
+from nearshelf.operators.embedding_cache import cache_report, texts_to_embed, uncached_texts
+from nearshelf.operators.requests import daily_texts
 from nearshelf.sources.ledger import Ledger
 from nearshelf.sources.storage import checkpoint, write_table, write_tables
 from nearshelf.sources.tables import PRODUCTS, SEARCH_REQUESTS
 
 
 def update_embedding_cache(
-    spark: SparkSession, requests_path: str, out_dir: str, through: date | None = None, dim: int = DIM
+    spark: SparkSession,
+    requests_path: str,
+    out_dir: str,
+    through: date | None = None,
+    load_model: ModelLoader = load_stand_in_model,
+    dim: int = DIM,
 ) -> Results:
     """Add the request texts that a stored cache lacks, up to a day, and report each day's use of it.
 
@@ -30,10 +35,11 @@ def update_embedding_cache(
     requests = SEARCH_REQUESTS.read(spark, requests_path)
     if through is not None:
         requests = requests.where(F.expr("date(requested_at)") <= through)
-    daily = checkpoint(embedding.daily_texts(requests))
-    additions.write(additions.next_version(), embed_texts(embedding.uncached_texts(daily, additions.read()), dim))
+    daily = checkpoint(daily_texts(requests))
+    new = embedding.embed_texts(uncached_texts(daily, additions.read()), load_model, dim)
+    additions.write(additions.next_version(), new)
     cache = additions.read()
-    return {"cache": cache, **write_tables(out_dir, days=embedding.cache_report(daily, cache))}
+    return {"cache": cache, **write_tables(out_dir, days=cache_report(daily, cache))}
 
 
 def embed_with_model(
@@ -41,17 +47,16 @@ def embed_with_model(
     requests_path: str,
     products_path: str,
     out_dir: str,
-    load_model: Callable | None = None,
+    load_model: ModelLoader = load_trigram_model,
     dim: int = DIM,
     batch_size: int = 256,
     attempts: int = 4,
 ) -> Results:
     """Embed every distinct request text and product name once, with the model that ``load_model`` returns.
 
-    Without one, a model of letter triples is used. Texts that the model refuses keep their row, with
-    an error instead of a vector.
+    Texts that the model refuses keep their row, with an error instead of a vector.
     """
-    texts = embedding.texts_to_embed(SEARCH_REQUESTS.read(spark, requests_path), PRODUCTS.read(spark, products_path))
-    load_model = load_model or partial(embedding.load_trigram_model, dim)
-    stored = write_table(embedding.embed_with_model(texts, load_model, dim, batch_size, attempts), f"{out_dir}/embeddings")
+    texts = texts_to_embed(SEARCH_REQUESTS.read(spark, requests_path), PRODUCTS.read(spark, products_path))
+    embedded = embedding.embed_with_model(texts, load_model, dim, batch_size, attempts)
+    stored = write_table(embedded, f"{out_dir}/embeddings")
     return {"embeddings": stored, "summary": stored.selectExpr("count(*) AS texts", "count(error) AS refused")}

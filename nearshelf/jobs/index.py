@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from nearshelf.defaults import DIM, GRAPH_BREADTH, GRAPH_LINKS, SEED
+from nearshelf.functions.vectors import l2_normalize
 from nearshelf.jobs import Results
 from nearshelf.jobs.index_store import StoredIndex
 from nearshelf.operators import clustering, updates
-from nearshelf.operators.catalog import mean_unit_vectors, product_vectors
 from nearshelf.operators.graph_index import build_graph
-from nearshelf.operators.list_index import file_products
+from nearshelf.operators.list_index import FILTER_COLUMNS, file_products
 from nearshelf.operators.rebalancing import split_lists
 from nearshelf.operators.recall import tune_index
-from nearshelf.sources.storage import measure, write_table, write_tables
+from nearshelf.operators.vectors import mean_unit_vectors, product_vectors
+from nearshelf.sources.storage import cached, measure, write_sorted, write_table, write_tables
 from nearshelf.sources.tables import LIST_CENTROIDS, PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES
 
+# Lists with fewer members than this on average would make files too small for a folder each.
+_MEMBERS_PER_FOLDER = 5_000
 
-def _given_centroids(spark: SparkSession, path: str, dim: int) -> DataFrame:
-    return clustering.centroid_vectors(LIST_CENTROIDS.read(spark, path), dim)
+
+def _given_centroids(spark: SparkSession, path: str, dim: int) -> clustering.Centroids:
+    return clustering.Centroids.of(LIST_CENTROIDS.read(spark, path), dim=dim)
 
 
 def build_ann_index(
@@ -34,16 +39,20 @@ def build_ann_index(
 ) -> StoredIndex:
     """Learn centroids from the catalog and store a list index whose searches reach the recall by default."""
     products = PRODUCTS.read(spark, products_path)
-    centroids = clustering.learn_centroids(product_vectors(products, dim=dim), n_lists, seed=seed, dim=dim)
-    return StoredIndex.save(file_products(products, centroids, dim), index_dir, recall, dim)
+    # Filing the products reads the same columns, so it is served from the same cache.
+    with cached(product_vectors(products, *FILTER_COLUMNS, dim=dim)) as vectors:
+        centroids = clustering.learn_centroids(vectors, n_lists, seed=seed, dim=dim)
+        folder_per_list = vectors.count() >= _MEMBERS_PER_FOLDER * centroids.count
+        return StoredIndex.save(file_products(products, centroids, dim), index_dir, folder_per_list, recall, dim)
 
 
 def assign_index_lists(
     spark: SparkSession, products_path: str, centroids_path: str, index_dir: str, dim: int = DIM
 ) -> StoredIndex:
-    """Store a list index with given centroids."""
+    """Store a list index with given centroids, with one folder of unit vectors per list."""
     index = file_products(PRODUCTS.read(spark, products_path), _given_centroids(spark, centroids_path, dim), dim)
-    return StoredIndex.save(index, index_dir)
+    units = index.members.withColumn("vector", l2_normalize("vector"))
+    return StoredIndex.save(replace(index, members=units), index_dir, dim=dim)
 
 
 def update_index_lists(spark: SparkSession, updates_path: str, index_dir: str, dim: int = DIM) -> Results:
@@ -59,7 +68,7 @@ def refine_centroids(
     spark: SparkSession, products_path: str, centroids_path: str, out_dir: str, passes: int = 10, dim: int = DIM
 ) -> Results:
     """Fit given centroids to the catalog. The output can be given to the jobs that take centroids."""
-    products, centroids = PRODUCTS.read(spark, products_path), LIST_CENTROIDS.read(spark, centroids_path)
+    products, centroids = PRODUCTS.read(spark, products_path), _given_centroids(spark, centroids_path, dim)
     return write_tables(out_dir, centroids=clustering.refine_centroids(products, centroids, passes, dim))
 
 
@@ -69,10 +78,8 @@ def split_oversized_lists(
     """Store the lists of given centroids in pieces of at most average size, each with its own centroid."""
     centroids = _given_centroids(spark, centroids_path, dim)
     members = measure(file_products(PRODUCTS.read(spark, products_path), centroids, dim).members)
-    cap = max(1, math.ceil(members.count / max(1, centroids.count())))
-    pieces = split_lists(members.rows, cap).drop("similarity")
-    # Sorted files let a reader of one piece skip the others by their statistics.
-    lists = write_table(pieces.repartition("list_id", "sublist").sortWithinPartitions("list_id", "sublist"), f"{out_dir}/lists")
+    cap = max(1, math.ceil(members.count / max(1, centroids.count)))
+    lists = write_sorted(split_lists(members.rows, cap).drop("similarity"), f"{out_dir}/lists", "list_id", "sublist")
     centres = mean_unit_vectors(lists, "list_id", "sublist").withColumnRenamed("vector", "centroid")
     return {"lists": lists, **write_tables(out_dir, centroids=centres)}
 
@@ -87,12 +94,19 @@ def build_graph_index(
 ) -> Results:
     """Store a layered neighbour graph for online servers, with the product at which searches enter."""
     graph = write_table(build_graph(PRODUCTS.read(spark, products_path), links, breadth, dim), f"{out_dir}/links")
-    summary = graph.selectExpr("count(*) AS links", "max(layer) AS top_layer", "min_by(row_id, (-layer, row_id)) AS entry_row_id")
+    summary = graph.selectExpr(
+        "count(*) AS links", "max(layer) AS top_layer", "min_by(row_id, (-layer, row_id)) AS entry_row_id"
+    )
     return {"links": graph, **write_tables(out_dir, summary=summary)}
 
 
 def tune_ann_index(
-    spark: SparkSession, products_path: str, queries_path: str, out_dir: str, target_recall: float = 0.95, dim: int = DIM
+    spark: SparkSession,
+    products_path: str,
+    queries_path: str,
+    out_dir: str,
+    target_recall: float = 0.95,
+    dim: int = DIM,
 ) -> Results:
     """Find the cheapest index size, search effort and over-fetch that reach a recall on saved queries."""
     queries, products = SAVED_QUERIES.read(spark, queries_path), PRODUCTS.read(spark, products_path)

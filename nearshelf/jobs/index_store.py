@@ -7,23 +7,24 @@ and laid over its lists on reading, so an update costs what the changes cost.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearshelf.defaults import DIM, OVERFETCH, TOP_K
-from nearshelf.functions.scoring import Match
-from nearshelf.operators import updates
+from nearshelf.defaults import DIM
+from nearshelf.operators.clustering import Centroids
 from nearshelf.operators.list_index import ListIndex
-from nearshelf.operators.recall import probes_for_recall, random_pilots
+from nearshelf.operators.recall import default_probes
+from nearshelf.operators.updates import apply_index_changes
 from nearshelf.sources.ledger import Ledger
-from nearshelf.sources.storage import write_table, write_tables
+from nearshelf.sources.storage import write_sorted, write_table, write_tables
 
 _SCHEMAS = {
-    "centroids": "list_id bigint, vector array<double>",
+    "centroids": "list_id bigint, centroid array<double>",
     "lists": "row_id bigint, category string, price double, vector array<double>, similarity double, list_id bigint",
     "lookup": "row_id bigint, product_id string, name string, category string, price double, update_id bigint",
-    "settings": "n_probe int",
+    "settings": "n_probe int, dim int",
 }
 
 
@@ -35,23 +36,19 @@ class StoredIndex:
     folder: str
 
     @classmethod
-    def save(cls, index: ListIndex, index_dir: str, recall: float | None = None, dim: int = DIM) -> StoredIndex:
-        """Store an index with one folder per list.
-
-        Given a ``recall``, its default ``n_probe`` is measured to reach that for queries that point
-        in random directions, which are the hardest ones.
-        """
+    def save(
+        cls, index: ListIndex, index_dir: str, folder_per_list: bool = True, recall: float | None = None, dim: int = DIM
+    ) -> StoredIndex:
+        """Store an index as the next version. Given a ``recall``, its ``n_probe`` is measured to reach it."""
         spark = index.members.sparkSession
         versions = Ledger(spark, index_dir)
         version = versions.next_version()
         folder = versions.path(version)
-        lists = write_table(index.members, f"{folder}/lists", partition_by="list_id")
-        n_probe = index.n_probe
-        if recall is not None:
-            members = lists.select("row_id", "list_id", "vector")
-            n_probe = probes_for_recall(random_pilots(spark, dim), members, index.centroids, Match(TOP_K * OVERFETCH), recall)
-        settings = spark.sql("SELECT ? AS n_probe", [n_probe])
-        write_tables(folder, centroids=index.centroids, lookup=index.lookup, settings=settings)
+        lists = (write_table if folder_per_list else write_sorted)(index.members, f"{folder}/lists", "list_id")
+        n_probe = index.n_probe if recall is None else default_probes(replace(index, members=lists), recall, dim=dim)
+        settings = spark.sql("SELECT ? AS n_probe, ? AS dim", [n_probe, dim])
+        centroids = index.centroids.table.withColumnRenamed("vector", "centroid")
+        write_tables(folder, centroids=centroids, lookup=index.lookup, settings=settings)
         versions.finish(version)
         return cls(spark, folder)
 
@@ -81,10 +78,14 @@ class StoredIndex:
     def streamed_changes(self) -> Ledger:
         return Ledger(self.spark, f"{self.folder}/streamed_changes", "batch")
 
+    @cached_property
+    def as_built(self) -> ListIndex:
+        """The index without any changes."""
+        n_probe, dim = self.table("settings").first()
+        centroids = Centroids.of(self.table("centroids"), dim=dim)
+        return ListIndex(centroids, self.table("lists"), self.table("lookup"), n_probe)
+
     def load(self) -> ListIndex:
         """The index with all the changes stored so far."""
-        n_probe = self.table("settings").first()["n_probe"]
-        index = ListIndex(self.table("centroids"), self.table("lists"), self.table("lookup"), n_probe)
-        merged, streamed = self.merged_changes.read(), self.streamed_changes.read()
-        changes = merged.unionByName(streamed) if merged and streamed else merged or streamed
-        return updates.apply_index_changes(index, changes) if changes else index
+        changes = [rows for rows in (self.merged_changes.read(), self.streamed_changes.read()) if rows is not None]
+        return apply_index_changes(self.as_built, reduce(DataFrame.unionByName, changes)) if changes else self.as_built

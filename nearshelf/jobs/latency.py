@@ -11,7 +11,7 @@ from nearshelf.defaults import BASELINE_SERVICE
 from nearshelf.jobs import Results
 from nearshelf.operators import latency, latency_models, latency_timeline, sketches
 from nearshelf.sources.ledger import Ledger
-from nearshelf.sources.storage import checkpoint, write_tables
+from nearshelf.sources.storage import checkpoint, concurrently, write_table, write_tables
 from nearshelf.sources.tables import LATENCY_SAMPLES, LOAD_RUNS
 
 
@@ -23,7 +23,11 @@ def service_report(spark: SparkSession, samples_path: str, out_dir: str, baselin
 def run_report(spark: SparkSession, samples_path: str, runs_path: str, out_dir: str) -> Results:
     """Store the statistics of each load test and service, and the raw latencies behind them."""
     samples, runs = LATENCY_SAMPLES.read(spark, samples_path), LOAD_RUNS.read(spark, runs_path)
-    return write_tables(out_dir, report=latency.run_report(samples, runs), raw_latencies=latency.valid_latencies(samples))
+    return concurrently(
+        spark,
+        report=lambda: write_table(latency.run_report(samples, runs), f"{out_dir}/report"),
+        raw_latencies=lambda: write_table(latency.valid_latencies(samples), f"{out_dir}/raw_latencies"),
+    )
 
 
 def merge_daily_latency(spark: SparkSession, samples_path: str, out_dir: str, through: date | None = None) -> Results:

@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 from nearshelf.defaults import DIM, SEED, TOP_K
 from nearshelf.jobs import Results
 from nearshelf.operators import categories, compression, neighbours
-from nearshelf.operators.catalog import directed_vectors, product_vectors
-from nearshelf.sources.storage import write_table, write_tables
+from nearshelf.operators.vectors import directed_vectors, on_all_cores, product_vectors
+from nearshelf.sources.storage import cached, write_table, write_tables
 from nearshelf.sources.tables import PRODUCTS
 
 
@@ -42,9 +42,9 @@ def train_vector_codebooks(
     spark: SparkSession, products_path: str, out_dir: str, slices: int = 48, seed: int = SEED, dim: int = DIM
 ) -> Results:
     """Learn and store codebooks, and every product's code of one byte per slice."""
-    vectors = directed_vectors(PRODUCTS.read(spark, products_path), dim=dim)
-    codebooks = write_table(compression.train_codebooks(vectors, slices, seed=seed, dim=dim), f"{out_dir}/codebooks")
-    return {"codebooks": codebooks, **write_tables(out_dir, codes=compression.encode(vectors, codebooks))}
+    with cached(on_all_cores(directed_vectors(PRODUCTS.read(spark, products_path), dim=dim))) as vectors:
+        codebooks = compression.train_codebooks(vectors, slices, seed=seed, dim=dim)
+        return write_tables(out_dir, codebooks=codebooks, codes=compression.encode(vectors, codebooks))
 
 
 def reduce_embeddings(
@@ -52,14 +52,14 @@ def reduce_embeddings(
 ) -> Results:
     """Learn and store a projection to fewer dimensions, and every product's reduced vector."""
     vectors = directed_vectors(PRODUCTS.read(spark, products_path), dim=dim)
-    projection = write_table(compression.fit_projection(vectors, dimensions, dim), f"{out_dir}/projection")
-    return {"projection": projection, **write_tables(out_dir, reduced=compression.project(vectors, projection))}
+    projection = compression.fit_projection(vectors, dimensions, dim)
+    return write_tables(out_dir, projection=projection, reduced=compression.project(vectors, projection))
 
 
 def predict_category(spark: SparkSession, products_path: str, out_dir: str, dim: int = DIM) -> Results:
     """Learn and store a category model, predict every product's category, and report held-out accuracy."""
     labelled = categories.labelled_vectors(PRODUCTS.read(spark, products_path), dim=dim)
     model = write_table(categories.train_category_model(labelled), f"{out_dir}/model")
-    predictions = write_table(categories.predict_categories(labelled, model), f"{out_dir}/predictions")
+    predictions = write_table(categories.predict_categories(labelled, model, dim), f"{out_dir}/predictions")
     summary = write_table(categories.held_out_accuracy(predictions), f"{out_dir}/summary")
     return {"model": model, "predictions": predictions, "summary": summary}

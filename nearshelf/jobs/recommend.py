@@ -10,20 +10,35 @@ from pyspark.sql import functions as F
 
 from nearshelf.defaults import APPROXIMATE_LABEL, DIM, EXACT_LABEL, MIN_PRICE, TOP_K
 from nearshelf.functions.scoring import check_k
+from nearshelf.functions.text import ModelLoader, load_stand_in_model
 from nearshelf.jobs import Results
 from nearshelf.jobs.index import build_ann_index
 from nearshelf.jobs.index_store import StoredIndex
 from nearshelf.operators import search, updates
 from nearshelf.operators.catalog import catalog_profile
-from nearshelf.operators.requests import answer_approximately, answer_exactly, attach_results, nest_responses
+from nearshelf.operators.requests import (
+    approximate_lists,
+    attach_lists,
+    distinct_requests,
+    embedded_texts,
+    exact_lists,
+    nest_responses,
+    response_lines,
+    result_lists,
+)
 from nearshelf.sources.ledger import Ledger
-from nearshelf.sources.storage import checkpoint, write_json_lines, write_tables
+from nearshelf.sources.storage import Measured, checkpoint, concurrently, write_json_lines, write_tables
 from nearshelf.sources.tables import PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES, SEARCH_REQUESTS
 
 
-def _respond(answers: DataFrame, out_dir: str, optimization: str) -> Results:
-    responses = write_json_lines(nest_responses(answers, "request_id", optimization=optimization), f"{out_dir}/responses")
-    return {"responses": responses, "hits": answers.selectExpr("request_id", "inline(hits)")}
+def _respond(requests: DataFrame, lists: Measured, out_dir: str, optimization: str) -> Results:
+    requests, path = distinct_requests(requests), f"{out_dir}/responses"
+    response_lines(requests, lists, optimization).write.mode("overwrite").text(path)
+    answers = attach_lists(requests, lists)
+    return {
+        "responses": requests.sparkSession.read.schema(nest_responses(answers, "request_id").schema).json(path),
+        "hits": answers.selectExpr("request_id", "inline(hits)"),
+    }
 
 
 def recommend_exact(
@@ -33,6 +48,7 @@ def recommend_exact(
     out_dir: str,
     k: int = TOP_K,
     min_price: float = MIN_PRICE,
+    load_model: ModelLoader = load_stand_in_model,
     dim: int = DIM,
 ) -> Results:
     """Answer every text request by exact search, as one JSON response per line.
@@ -41,9 +57,14 @@ def recommend_exact(
     """
     check_k(k)
     requests, products = SEARCH_REQUESTS.read(spark, requests_path), PRODUCTS.read(spark, products_path)
-    results = _respond(answer_exactly(requests, products, k=k, min_price=min_price, dim=dim), out_dir, EXACT_LABEL)
+    texts = embedded_texts(requests, load_model, dim)
     summary = catalog_profile(products, dim).selectExpr("products", "products - usable AS skipped_products")
-    return results | write_tables(out_dir, summary=summary)
+    done = concurrently(
+        spark,
+        answered=lambda: _respond(requests, exact_lists(texts, products, k, min_price, dim), out_dir, EXACT_LABEL),
+        counted=lambda: write_tables(out_dir, summary=summary),
+    )
+    return done["answered"] | done["counted"]
 
 
 def recommend_ann(
@@ -55,14 +76,15 @@ def recommend_ann(
     k: int = TOP_K,
     min_price: float = MIN_PRICE,
     n_probe: int | None = None,
+    load_model: ModelLoader = load_stand_in_model,
     dim: int = DIM,
 ) -> Results:
     """Answer every text request from a stored index, which is built first if the folder has none."""
     check_k(k)
     requests = SEARCH_REQUESTS.read(spark, requests_path)
     stored = StoredIndex.find(spark, index_dir) or build_ann_index(spark, products_path, index_dir, dim=dim)
-    answers = answer_approximately(requests, stored.load(), k=k, min_price=min_price, n_probe=n_probe, dim=dim)
-    return _respond(answers, out_dir, APPROXIMATE_LABEL)
+    lists = approximate_lists(embedded_texts(requests, load_model, dim), stored.load(), k, min_price, n_probe, dim)
+    return _respond(requests, lists, out_dir, APPROXIMATE_LABEL)
 
 
 def answer_saved_queries(
@@ -76,7 +98,8 @@ def answer_saved_queries(
 ) -> Results:
     """Answer every ready query vector by exact search, as one JSON response per line."""
     queries, products = SAVED_QUERIES.read(spark, queries_path), PRODUCTS.read(spark, products_path)
-    answers = attach_results(queries.select("query_id", "query"), search.recommend_exact(queries, products, k, min_price, dim=dim))
+    lists = result_lists(search.recommend_exact(queries, products, k, min_price, dim=dim))
+    answers = attach_lists(queries.select("query_id", "query"), lists, "query_id")
     responses = nest_responses(answers, "query_id", optimization=EXACT_LABEL)
     return {"responses": write_json_lines(responses, f"{out_dir}/responses")}
 
@@ -90,6 +113,7 @@ def backfill_responses(
     days_per_scan: int = 31,
     k: int = TOP_K,
     min_price: float = MIN_PRICE,
+    load_model: ModelLoader = load_stand_in_model,
     dim: int = DIM,
 ) -> Results:
     """Answer the request history into one folder per day. Resumes: finished days are skipped.
@@ -103,7 +127,8 @@ def backfill_responses(
 
     def responses_of(chosen: tuple[date, ...]) -> DataFrame:
         asked = requests.where(F.col("day").isin(list(chosen)))
-        answers = answer_exactly(asked, products, "day", k=k, min_price=min_price, dim=dim)
+        lists = exact_lists(embedded_texts(asked, load_model, dim), products, k, min_price, dim)
+        answers = attach_lists(distinct_requests(asked, "day"), lists)
         return nest_responses(answers, "request_id", "day", optimization=EXACT_LABEL)
 
     for chosen in batched(days.pending(requests, through), days_per_scan):

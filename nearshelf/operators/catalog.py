@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,9 +11,9 @@ from pyspark.sql import functions as F
 
 from nearshelf import defaults
 from nearshelf.defaults import DIM, MIN_PRICE, SEED
-from nearshelf.functions.matrices import from_matrix, standard_normal, to_matrix, unit_rows
+from nearshelf.functions.matrices import from_matrix, standard_normal
 from nearshelf.functions.scalars import floor_divide, price_above
-from nearshelf.functions.vectors import has_direction, is_usable, l2_norm, l2_normalize, vector_status
+from nearshelf.functions.vectors import is_usable
 from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.ordering import numbered
 from nearshelf.sources.storage import measure
@@ -60,61 +59,6 @@ def generate_catalog(
     )
 
 
-def extract_vectors(rows: DataFrame, column: str, *keep: Column | str, dim: int = DIM, strict: bool = False) -> DataFrame:
-    """The ``keep`` columns and ``vector``, for the rows whose vector can be searched.
-
-    Rows with a null, ragged or non-finite vector are left out or, if ``strict``, fail the job.
-    """
-    vector, usable = F.col(column).cast("array<double>"), is_usable(column, dim)
-    if strict:
-        complaint = F.concat(F.lit(f"unusable {column}: "), vector_status(column, dim))
-        return rows.select(*keep, F.when(usable, vector).otherwise(F.raise_error(complaint)).alias("vector"))
-    return rows.where(usable).select(*keep, vector.alias("vector"))
-
-
-def product_vectors(products: DataFrame, *keep: Column | str, dim: int = DIM) -> DataFrame:
-    """``row_id``, the ``keep`` columns and ``vector`` of the products that can be searched."""
-    return extract_vectors(products, "embedding", "row_id", *keep, dim=dim)
-
-
-def directed_vectors(products: DataFrame, *keep: Column | str, dim: int = DIM) -> DataFrame:
-    """Like ``product_vectors``, but without zero vectors, which resemble nothing."""
-    return product_vectors(products, *keep, dim=dim).where(has_direction("vector"))
-
-
-def unit_vectors(products: DataFrame, dim: int = DIM) -> DataFrame:
-    """``row_id``, ``norm`` and the embedding scaled to length 1, for the searchable products."""
-    measured = product_vectors(products, dim=dim).withColumn("norm", l2_norm("vector"))
-    return measured.select("row_id", "norm", l2_normalize("vector", F.col("norm")).alias("unit"))
-
-
-def mean_unit_vectors(vectors: DataFrame, *by: str) -> DataFrame:
-    """Per group, the number of ``members`` and as ``vector`` the mean of their unit vectors.
-
-    Each task adds up its own rows first, so the size of a group does not reach the shuffle.
-    """
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = unit_rows(to_matrix(batch["vector"]))
-            keys = pa.table(batch.select(by)).append_column("row", pa.array(np.arange(len(batch))))
-            groups = keys.group_by(by, use_threads=False).aggregate([("row", "list")])
-            members = [rows.values.to_numpy() for rows in groups["row_list"]]
-            counted = groups.select(by).append_column("members", pa.array(map(len, members)))
-            totals = from_matrix(np.array([units[rows].sum(axis=0) for rows in members]))
-            yield from counted.append_column("total", totals).to_batches()
-
-    return (
-        vectors.select(*by, "vector")
-        .mapInArrow(add_up, f"{vectors.select(*by).schema.toDDL()}, members bigint, total array<double>")
-        .selectExpr(*by, "members", "posexplode(total)")
-        .groupBy(*by, "pos")
-        .agg(F.expr("sum(members) AS members"), F.expr("sum(col) / sum(members) AS mean"))
-        .groupBy(*by)
-        .agg(F.expr("max(members) AS members"), F.expr("sort_array(collect_list((pos, mean))).mean AS vector"))
-    )
-
-
 def filter_min_price(rows: DataFrame, min_price: float = MIN_PRICE) -> DataFrame:
     """Keep the rows priced strictly above ``min_price``."""
     return rows.where(price_above(min_price))
@@ -158,7 +102,7 @@ def serving_tables(products: DataFrame, dim: int = DIM) -> ServingTables:
 
     Only ids are sorted; the positions are then joined to the vectors and to the details.
     """
-    searchable = product_vectors(products, "category", dim=dim).drop("vector")
+    searchable = products.where(is_usable("embedding", dim)).select("row_id", "category")
     placed = measure(numbered(searchable, [], ["row_id"], "position", start=0))
     positioned = lookup_join(products.drop("category"), placed, ["row_id"])
     by_category = numbered(placed, ["category"], ["position"], "category_position", start=0)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM, TOP_K
 from nearshelf.functions.scoring import Match
-from nearshelf.operators.catalog import directed_vectors, mean_unit_vectors
-from nearshelf.operators.clustering import nearest_lists
+from nearshelf.operators.clustering import Centroids, nearest_lists
 from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.similarity_join import top_matches
+from nearshelf.operators.vectors import directed_vectors, extract_vectors, mean_unit_vectors
 
 
 def category_outliers(products: DataFrame, k: int = TOP_K, dim: int = DIM) -> DataFrame:
@@ -35,13 +35,14 @@ def train_category_model(labelled: DataFrame) -> DataFrame:
     return mean_unit_vectors(labelled.where("label IS NOT NULL AND NOT held_out"), "label")
 
 
-def predict_categories(vectors: DataFrame, model: DataFrame) -> DataFrame:
+def predict_categories(vectors: DataFrame, model: DataFrame, dim: int = DIM) -> DataFrame:
     """Replace ``vector`` by the ``predicted`` label, which is null only if the model knows none."""
     kept = vectors.drop("vector").columns
-    if model.isEmpty():
-        return vectors.selectExpr(*kept, "string(NULL) AS predicted")
     classes = model.selectExpr("xxhash64(label) AS list_id", "label AS predicted", "vector")
-    return lookup_join(nearest_lists(vectors, classes), classes.drop("vector"), ["list_id"]).select(*kept, "predicted")
+    centres = Centroids.of(classes, "vector", dim)
+    if centres.count == 0:
+        return extract_vectors(vectors, "vector", *kept, dim=dim).selectExpr(*kept, "string(NULL) AS predicted")
+    return lookup_join(nearest_lists(vectors, centres), classes.drop("vector"), ["list_id"]).select(*kept, "predicted")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:

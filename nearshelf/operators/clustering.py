@@ -3,71 +3,97 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from nearshelf.defaults import DIM, SEED
 from nearshelf.functions.matrices import from_matrix, nearest_rows, rounded, split_by_key, to_matrix, unit_rows
 from nearshelf.functions.scoring import Match
-from nearshelf.functions.vectors import has_direction, l2_normalize
-from nearshelf.operators.catalog import directed_vectors, extract_vectors
+from nearshelf.functions.vectors import has_direction, is_usable
+from nearshelf.operators.ordering import first_row
 from nearshelf.operators.similarity_join import rank_matches, tiled_similarity_join
+from nearshelf.operators.vectors import directed_vectors, extract_vectors, sum_over_units, with_computed
 from nearshelf.session import BROADCAST_BYTES
 from nearshelf.sources.storage import cached, checkpoint, measure
 
-_FAN_IN = 16
 
+@dataclass(frozen=True)
+class Centroids:
+    """A ``table`` of ``list_id`` and ``vector``. If small, its ids and unit vectors are also ``shared``."""
 
-def sum_over_units(vectors: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
-    """Add up ``statistic`` over all batches of unit vectors; ``None`` if there is no vector.
+    table: DataFrame
+    count: int
+    shared: Broadcast[tuple[np.ndarray, np.ndarray]] | None
 
-    This is one pass of training a model. The statistic has the model's fixed size, each task
-    returns one, and they are added in a tree so that only a few are ever in one place.
+    @classmethod
+    def of(cls, rows: DataFrame, column: str = "centroid", dim: int = DIM) -> Centroids:
+        """The usable centroids among ``rows``."""
+        measured = measure(extract_vectors(rows, column, "list_id", dim=dim))
+        if not measured.broadcastable:
+            return cls(measured.rows, measured.count, None)
+        held = measured.rows.toArrow().sort_by("list_id")
+        content = held["list_id"].to_numpy(), unit_rows(to_matrix(held["vector"]).reshape(-1, dim))
+        return cls(measured.rows, measured.count, rows.sparkSession.sparkContext.broadcast(content))
+
+    @classmethod
+    def from_units(cls, spark: SparkSession, list_ids: np.ndarray, units: np.ndarray) -> Centroids:
+        table = spark.createDataFrame(pa.table({"list_id": list_ids, "vector": from_matrix(units)}))
+        return cls(table, len(units), spark.sparkContext.broadcast((list_ids, units)))
+
+
+def nearest_lists(vectors: DataFrame, centroids: Centroids, n: int = 1, by: str = "row_id") -> DataFrame:
+    """Add each row's nearest centroid (``list_id``, ``similarity``) and its ``n`` nearest as ``probes``.
+
+    Ties go to the lower ``list_id``. Shared centroids need no shuffle. Without any, no row is left.
     """
+    if centroids.shared is None or centroids.count == 0:
+        return vectors.join(join_nearest_lists(vectors.select(by, "vector"), centroids.table, n, by), by)
+    shared = centroids.shared
 
-    def add_up(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        total = sum(parts)
-        if isinstance(total, np.ndarray):
-            yield pa.record_batch({"shape": [list(total.shape)], "total": from_matrix(total.reshape(1, -1))})
+    def assign(matrix: np.ndarray) -> tuple:
+        (list_ids, targets), units = shared.value, unit_rows(matrix)
+        nearest = nearest_rows(units, targets, n)
+        similarity = rounded(np.einsum("ij,ij->i", units, targets[nearest[:, 0]]))
+        return list_ids[nearest[:, 0]], similarity, list_ids[nearest]
 
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (to_matrix(batch["total"]).sum(axis=0).reshape(batch["shape"][0].as_py()) for batch in batches)
+    return with_computed(vectors, assign, "list_id bigint, similarity double, probes array<bigint>")
+
+
+def join_nearest_lists(
+    vectors: DataFrame, centroids: DataFrame, n: int, by: str, within: str | None = None
+) -> DataFrame:
+    """``list_id``, ``similarity`` and ``probes`` per value of ``by``, for any number of centroids."""
+    match = Match(n, within=within, item_id="list_id")
+    return (
+        rank_matches(tiled_similarity_join(vectors, centroids, match), match, by)
+        .groupBy(by)
+        .agg(
+            F.expr("min_by(list_id, rank) AS list_id"),
+            F.expr("max(similarity) AS similarity"),
+            F.expr("sort_array(collect_list((rank, list_id))).list_id AS probes"),
+        )
+    )
 
-    def statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (statistic(unit_rows(to_matrix(batch["vector"]))) for batch in batches)
 
-    schema = "shape array<bigint>, total array<double>"
-    sums = vectors.select("vector").mapInArrow(lambda batches: add_up(statistics(batches)), schema)
-    tasks = vectors.rdd.getNumPartitions()
-    while tasks > _FAN_IN:
-        tasks = math.ceil(tasks / _FAN_IN)
-        gathered = sums.withColumn("task", F.spark_partition_id()).repartition(tasks, "task")
-        sums = gathered.mapInArrow(lambda batches: add_up(totals(batches)), schema)
-    collected = sums.toArrow()
-    return sum(totals(collected.combine_chunks().to_batches())) if len(collected) else None
+def lot(count: int, seed: int = SEED) -> Column:
+    """A number below ``count`` drawn for each ``row_id``. Of that many rows, about n draw less than n."""
+    return F.expr(f"pmod(xxhash64({seed}L, row_id), {max(count, 1)}L)")
 
 
-def distinct_sample(vectors: DataFrame, size: int, seed: int = SEED) -> np.ndarray:
-    """Up to ``size`` different unit vectors to start a model from, chosen by a hash of ``row_id``.
+def starting_points(vectors: DataFrame, count: int, size: int, seed: int = SEED, dim: int = DIM) -> np.ndarray:
+    """Up to ``size`` different unit vectors to start a model from, drawn from about ``count`` rows.
 
-    Copies of one vector count once, so that they cannot take up all the starting points.
+    Copies of one vector count once, so that they cannot take up all the places.
     """
-    lot = F.xxhash64(F.lit(seed), "row_id").alias("lot")
-    chosen = (
-        vectors.where(has_direction("vector"))
-        .groupBy(F.xxhash64("vector"))
-        .agg(F.min("row_id").alias("row_id"))
-        .select("row_id", lot)
-        .orderBy("lot")
-        .limit(size)
-    )
-    sample = vectors.join(F.broadcast(chosen), "row_id").select("lot", "vector").toArrow()
-    return unit_rows(to_matrix(sample.sort_by("lot")["vector"]))
+    drawn = vectors.select("row_id", lot(count, seed).alias("lot"), "vector").where(f"lot < {4 * size + 64}")
+    eligible = drawn.where(is_usable("vector", dim) & has_direction("vector"))
+    different = first_row(eligible, ["vector"], ["lot", "row_id"])
+    return unit_rows(to_matrix(different.orderBy("lot", "row_id").limit(size).toArrow()["vector"]))
 
 
 def fit_centroids(vectors: DataFrame, centroids: np.ndarray, passes: int) -> np.ndarray:
@@ -75,11 +101,9 @@ def fit_centroids(vectors: DataFrame, centroids: np.ndarray, passes: int) -> np.
 
     A centroid without members, or whose members cancel out, stays where it is.
     """
-    for _ in range(passes):
+    for _ in range(passes if len(centroids) else 0):
         sums = _member_sums(vectors, centroids)
-        if sums is None:
-            break
-        moved = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centroids)
+        moved = centroids if sums is None else np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centroids)
         if np.array_equal(moved, centroids):
             break
         centroids = moved
@@ -105,7 +129,7 @@ def most_lists(spark: SparkSession, dim: int = DIM) -> int:
 
 def learn_centroids(
     vectors: DataFrame, n_lists: int | None = None, passes: int = 4, seed: int = SEED, dim: int = DIM
-) -> DataFrame:
+) -> Centroids:
     """Learn at most ``n_lists`` centroids from all vectors; by default the square root of their number.
 
     ``list_id`` counts from 0 in such a way that lists with close ids tend to be alike.
@@ -114,10 +138,11 @@ def learn_centroids(
     if n_lists is not None and not 1 <= n_lists <= most_lists(spark, dim):
         raise ValueError(f"n_lists must be from 1 to {most_lists(spark, dim)}; see {BROADCAST_BYTES.setting}")
     with cached(vectors):
-        n_lists = n_lists or min(math.ceil(math.sqrt(vectors.count())), most_lists(spark, dim))
-        start = distinct_sample(vectors, n_lists, seed)
-        centroids = _alike_in_a_row(fit_centroids(vectors, start, passes)) if len(start) else np.zeros((1, dim))
-    return _centroid_table(spark, np.arange(len(centroids)), centroids)
+        count = vectors.where(is_usable("vector", dim)).count()
+        n_lists = n_lists or min(math.ceil(math.sqrt(count)), most_lists(spark, dim))
+        start = starting_points(vectors, count, n_lists, seed, dim)
+        units = _alike_in_a_row(fit_centroids(vectors, start, passes)) if len(start) else np.zeros((1, dim))
+    return Centroids.from_units(spark, np.arange(len(units)), units)
 
 
 def _alike_in_a_row(centroids: np.ndarray) -> np.ndarray:
@@ -132,79 +157,18 @@ def _alike_in_a_row(centroids: np.ndarray) -> np.ndarray:
     return np.concatenate([_alike_in_a_row(half) for half in halves])
 
 
-def _centroid_table(spark: SparkSession, list_ids: np.ndarray, centroids: np.ndarray) -> DataFrame:
-    return spark.createDataFrame(pa.table({"list_id": list_ids, "vector": from_matrix(centroids)}))
-
-
-def centroid_vectors(centroids: DataFrame, dim: int = DIM) -> DataFrame:
-    """``list_id`` and ``vector`` of the usable rows of a table of given centroids."""
-    return extract_vectors(centroids, "centroid", "list_id", dim=dim)
-
-
-def _load_if_small(centroids: DataFrame) -> tuple[np.ndarray, np.ndarray] | None:
-    measured = measure(centroids.select("list_id", "vector"))
-    if not measured.broadcastable:
-        return None
-    table = measured.rows.toArrow().sort_by("list_id")
-    return table["list_id"].to_numpy(), unit_rows(to_matrix(table["vector"]))
-
-
-def nearest_lists(vectors: DataFrame, centroids: DataFrame, n: int = 1, by: str = "row_id") -> DataFrame:
-    """Add each row's nearest centroid (``list_id``, ``similarity``) and its ``n`` nearest as ``probes``.
-
-    Ties go to the lower ``list_id``, and ``vector`` comes back with length 1. Centroids that are few
-    enough are broadcast, so that nothing is shuffled. Without any centroid no row is left.
-    """
-    small = _load_if_small(centroids)
-    if small is None:
-        return _nearest_lists_by_join(vectors, centroids, n, by)
-    shared = vectors.sparkSession.sparkContext.broadcast(small)
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        list_ids, targets = shared.value
-        for batch in batches if len(list_ids) else ():
-            units = unit_rows(to_matrix(batch["vector"]))
-            nearest = nearest_rows(units, targets, n)
-            yield (
-                batch.drop_columns("vector")
-                .append_column("vector", from_matrix(units))
-                .append_column("list_id", pa.array(list_ids[nearest[:, 0]]))
-                .append_column("similarity", pa.array(rounded(np.einsum("ij,ij->i", units, targets[nearest[:, 0]]))))
-                .append_column("probes", from_matrix(list_ids[nearest]))
-            )
-
-    added = T.StructType.fromDDL("vector array<double>, list_id bigint, similarity double, probes array<bigint>")
-    return vectors.mapInArrow(assign, T.StructType([*vectors.drop("vector").schema, *added]))
-
-
-def _nearest_lists_by_join(vectors: DataFrame, centroids: DataFrame, n: int, by: str) -> DataFrame:
-    match = Match(n, item_id="list_id")
-    pairs = tiled_similarity_join(vectors.select(by, "vector"), centroids.select("list_id", "vector"), match)
-    nearest = (
-        rank_matches(pairs, match, by)
-        .groupBy(by)
-        .agg(
-            F.expr("min_by(list_id, rank) AS list_id"),
-            F.expr("max(similarity) AS similarity"),
-            F.expr("sort_array(collect_list((rank, list_id))).list_id AS probes"),
-        )
-    )
-    return vectors.withColumn("vector", l2_normalize("vector")).join(nearest, by)
-
-
-def refine_centroids(products: DataFrame, centroids: DataFrame, passes: int = 10, dim: int = DIM) -> DataFrame:
+def refine_centroids(products: DataFrame, centroids: Centroids, passes: int = 10, dim: int = DIM) -> DataFrame:
     """Fit given centroids to the catalog, and describe the lists that they then form."""
-    start = _load_if_small(centroid_vectors(centroids, dim))
-    if start is None:
+    if centroids.shared is None:
         raise ValueError(f"the centroids are too many to train; see {BROADCAST_BYTES.setting}")
-    list_ids, units = start
+    list_ids, units = centroids.shared.value
     with cached(directed_vectors(products, dim=dim)) as vectors:
-        refined = _centroid_table(products.sparkSession, list_ids, fit_centroids(vectors, units, passes))
+        refined = Centroids.from_units(products.sparkSession, list_ids, fit_centroids(vectors, units, passes))
         lists = checkpoint(
             nearest_lists(vectors, refined)
             .groupBy("list_id")
             .agg(F.count("*").alias("members"), F.avg("similarity").alias("mean_similarity"))
         )
-    return refined.join(lists, "list_id", "left").selectExpr(
+    return refined.table.join(lists, "list_id", "left").selectExpr(
         "list_id", "coalesce(members, 0) AS members", "mean_similarity", "vector AS centroid"
     )

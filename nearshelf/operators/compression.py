@@ -2,38 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM, SEED, TOP_K
 from nearshelf.functions.matrices import from_matrix, to_matrix, unit_rows
 from nearshelf.functions.scoring import Match
-from nearshelf.operators.clustering import distinct_sample, sum_over_units
+from nearshelf.operators.clustering import starting_points
 from nearshelf.operators.search import query_vectors
 from nearshelf.operators.similarity_join import top_matches
+from nearshelf.operators.vectors import sum_over_units, with_computed
 from nearshelf.sources.storage import cached
 
 CODEWORDS = 256
 
 
 def quantize(vectors: DataFrame) -> DataFrame:
-    """``row_id`` and ``codes``: one signed byte per component, the largest being 127 or -127.
+    """Replace ``vector`` by ``codes``: one signed byte per component, the largest being 127 or -127.
 
     No scale is stored, because a cosine does not depend on it.
     """
 
-    @F.arrow_udf("binary")
-    def to_bytes(column: pa.Array) -> pa.Array:
-        matrix = to_matrix(column)
+    def to_bytes(matrix: np.ndarray) -> tuple:
         peaks = np.abs(matrix).max(axis=1, keepdims=True)
         codes = np.rint(matrix / np.where(peaks > 0, peaks, 1) * 127).astype(np.int8)
-        return pa.array([row.tobytes() for row in codes], pa.binary())
+        return ([row.tobytes() for row in codes],)
 
-    return vectors.select("row_id", to_bytes("vector").alias("codes"))
+    return with_computed(vectors, to_bytes, "codes binary").drop("vector")
 
 
 def quantized_search(queries: DataFrame, compact: DataFrame, k: int = TOP_K, dim: int = DIM) -> DataFrame:
@@ -69,7 +65,9 @@ def _improve_codebooks(vectors: DataFrame, books: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, sums / np.maximum(counts, 1), books)
 
 
-def train_codebooks(vectors: DataFrame, slices: int = 48, passes: int = 5, seed: int = SEED, dim: int = DIM) -> DataFrame:
+def train_codebooks(
+    vectors: DataFrame, slices: int = 48, passes: int = 5, seed: int = SEED, dim: int = DIM
+) -> DataFrame:
     """Learn up to 256 codewords for each slice of the unit vectors (product quantization).
 
     One pass over the vectors is one step of k-means for all slices together. The result has
@@ -79,7 +77,7 @@ def train_codebooks(vectors: DataFrame, slices: int = 48, passes: int = 5, seed:
         raise ValueError(f"{dim} components cannot be cut into {slices} equal slices")
     books = np.empty((slices, 0, dim // slices))
     with cached(vectors):
-        start = distinct_sample(vectors, CODEWORDS, seed)
+        start = starting_points(vectors, vectors.count(), CODEWORDS, seed, dim)
         if len(start):
             books = start.reshape(len(start), slices, -1).transpose(1, 0, 2)
             for _ in range(passes):
@@ -90,19 +88,18 @@ def train_codebooks(vectors: DataFrame, slices: int = 48, passes: int = 5, seed:
 
 
 def encode(vectors: DataFrame, codebooks: DataFrame) -> DataFrame:
-    """``row_id``, the ``codes`` of its slices, and the ``squared_error`` of standing in for them."""
+    """Replace ``vector`` by the ``codes`` of its slices and the ``squared_error`` of standing in for them."""
     table = codebooks.toArrow().sort_by([("position", "ascending"), ("code", "ascending")])
-    shared = vectors.sparkSession.sparkContext.broadcast((len(table["position"].unique()), to_matrix(table["codeword"])))
+    content = len(table["position"].unique()), to_matrix(table["codeword"])
+    shared = vectors.sparkSession.sparkContext.broadcast(content)
 
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_codes(matrix: np.ndarray) -> tuple:
         positions, words = shared.value
-        for batch in batches:
-            books = words.reshape(positions, -1, words.shape[1])
-            slices, codes = _nearest_codewords(unit_rows(to_matrix(batch["vector"])), books)
-            errors = ((slices - books[np.arange(positions), codes]) ** 2).sum(axis=(1, 2))
-            yield pa.record_batch({"row_id": batch["row_id"], "codes": from_matrix(codes), "squared_error": errors})
+        books = words.reshape(positions, -1, words.shape[1])
+        slices, codes = _nearest_codewords(unit_rows(matrix), books)
+        return codes, ((slices - books[np.arange(positions), codes]) ** 2).sum(axis=(1, 2))
 
-    return vectors.mapInArrow(encode_batches, "row_id bigint, codes array<int>, squared_error double")
+    return with_computed(vectors, to_codes, "codes array<int>, squared_error double").drop("vector")
 
 
 def fit_projection(vectors: DataFrame, dimensions: int = 48, dim: int = DIM) -> DataFrame:
@@ -128,15 +125,11 @@ def project(vectors: DataFrame, projection: DataFrame) -> DataFrame:
     model = projection.first()
     shared = vectors.sparkSession.sparkContext.broadcast((np.array(model["mean"]), np.array(model["directions"])))
 
-    def project_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_coordinates(matrix: np.ndarray) -> tuple:
         mean, directions = shared.value
-        for batch in batches:
-            centred = unit_rows(to_matrix(batch["vector"])) - mean
-            # Unlike a blocked matrix product, this gives equal vectors equal bits in any batch.
-            reduced = np.einsum("ij,kj->ik", centred, directions)
-            residual = np.maximum((centred**2).sum(axis=1) - (reduced**2).sum(axis=1), 0)
-            kept = batch.drop_columns("vector")
-            yield kept.append_column("reduced", from_matrix(reduced)).append_column("residual", pa.array(residual))
-
-    schema = vectors.drop("vector").selectExpr("*", "array(0d) AS reduced", "0d AS residual").schema.toNullable()
-    return vectors.mapInArrow(project_batches, schema)
+        centred = unit_rows(matrix) - mean
+        # Unlike a blocked matrix product, this gives equal vectors equal bits in any batch.
+        reduced = np.einsum("ij,kj->ik", centred, directions)
+        return reduced, np.maximum((centred**2).sum(axis=1) - (reduced**2).sum(axis=1), 0)
+
+    return with_computed(vectors, to_coordinates, "reduced array<double>, residual double").drop("vector")

@@ -15,6 +15,8 @@ STEP = r"(?s)\A *Step [0-9]+ \((.*)\): *([0-9]+\.[0-9]+)s\z"
 TOTAL = r"\A *Total time: *([0-9]+\.[0-9]+)s\z"
 ACCESS = r'(?s)\AINFO: +([^ ]+):[0-9]+ - "GET ([^ ]+) HTTP/[^ ]+" ([0-9]{3}) .+\z'
 
+_KEY = ("process_id", "line_no")
+
 
 def _classified_lines(lines: DataFrame, *keep: Column | str) -> DataFrame:
     """Each line once, reduced to what it says: a header's ``variant``, a step, or a ``total_s``."""
@@ -24,8 +26,7 @@ def _classified_lines(lines: DataFrame, *keep: Column | str) -> DataFrame:
 
     return distinct_rows(
         lines,
-        "process_id",
-        "line_no",
+        _KEY,
         *keep,
         F.when(F.col("message").endswith(" breakdown:"), F.regexp_extract("message", HEADER, 1)).alias("variant"),
         F.regexp_extract("message", STEP, 1).alias("label"),
@@ -64,7 +65,8 @@ def parse_step_traces(lines: DataFrame) -> DataFrame:
 
 def step_bottlenecks(lines: DataFrame) -> DataFrame:
     """Per day, service variant and step: its timings, and its share of the variant's time."""
-    relevant = _classified_lines(lines, F.expr("date(logged_at) AS day")).where("variant IS NOT NULL OR step_s IS NOT NULL")
+    classified = _classified_lines(lines, F.expr("date(logged_at) AS day"))
+    relevant = classified.where("variant IS NOT NULL OR step_s IS NOT NULL")
     header = F.expr("IF(variant IS NULL, NULL, (line_no, variant))")
     steps = (
         preceding(relevant, ["process_id"], ["line_no"], header=(F.max, header))
@@ -91,13 +93,13 @@ def _query_parameter(target: str) -> Column:
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
     """The requests that access lines record, with their decoded query texts."""
-    key = ("process_id", "line_no", "logged_at")
     peer, target, status = (F.regexp_extract("message", ACCESS, group) for group in (1, 2, 3))
     return (
-        distinct_rows(lines.where(F.col("message").rlike(ACCESS)), *key, "message")
+        distinct_rows(lines.where(F.col("message").rlike(ACCESS)), _KEY, "logged_at", "message")
         .withColumn("target", target)
         .select(
-            *key,
+            *_KEY,
+            "logged_at",
             peer.alias("peer"),
             F.substring_index("target", "?", 1).alias("path"),
             _query_parameter("target").alias("query"),

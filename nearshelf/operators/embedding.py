@@ -1,47 +1,22 @@
-"""Embedding texts with a model of the user's choice, and caching what has been embedded."""
+"""Embedding texts in batches, with a model of the user's choice."""
 
 from __future__ import annotations
 
 import time
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM
 from nearshelf.functions.matrices import from_matrix, unit_rows
-from nearshelf.functions.text import request_text
-from nearshelf.operators.ordering import preceding
-from nearshelf.operators.requests import distinct_requests
-
-# A model turns a list of texts into a matrix with one row per text.
-Model = Callable[[list[str]], np.ndarray]
-
-
-def load_trigram_model(dim: int = DIM) -> Model:
-    """A model without weights that counts hashed letter triples, so that similar spellings lie close."""
-
-    def count_trigrams(text: str) -> np.ndarray:
-        padded = f"  {text.casefold()} "
-        slots = [zlib.crc32(padded[start : start + 3].encode()) % dim for start in range(len(padded) - 2)]
-        return np.bincount(slots, minlength=dim)
-
-    return lambda texts: np.array([count_trigrams(text) for text in texts])
-
-
-def texts_to_embed(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Each distinct request text and product name as ``text``, with how many of either use it."""
-    asked = distinct_requests(requests).selectExpr("query AS text", "1 AS requests", "0 AS products")
-    named = products.where("name IS NOT NULL").selectExpr("name AS text", "0 AS requests", "1 AS products")
-    return asked.union(named).groupBy("text").agg(F.sum("requests").alias("requests"), F.sum("products").alias("products"))
+from nearshelf.functions.text import Model, ModelLoader, load_stand_in_model
 
 
 def embed_with_model(
     texts: DataFrame,
-    load_model: Callable[[], Model],
+    load_model: ModelLoader,
     dim: int = DIM,
     batch_size: int = 256,
     attempts: int = 4,
@@ -82,46 +57,17 @@ def embed_with_model(
         yield rows.append_column("vector", vectors).append_column("error", errors)
 
     def embed_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_model()
+        model = load_model(dim)
         for batch in batches:
             for start in range(0, len(batch), batch_size):
                 yield from embed(model, batch.slice(start, batch_size))
 
-    schema = texts.selectExpr("*", "array(0d) AS vector", "'' AS error").schema.toNullable()
-    return texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text").mapInArrow(embed_partition, schema)
-
-
-def daily_texts(requests: DataFrame) -> DataFrame:
-    """The number of ``requests`` per ``day`` and text."""
-    days = distinct_requests(requests, F.expr("date(requested_at) AS day"))
-    return days.groupBy("day", "query").agg(F.count("*").alias("requests"))
-
-
-def uncached_texts(daily: DataFrame, cache: DataFrame | None) -> DataFrame:
-    """The texts that the cache lacks, each with the first day that asks for it as ``added_on``."""
-    texts = daily.groupBy("query").agg(F.min("day").alias("added_on"))
-    return texts if cache is None else texts.join(cache, "query", "anti")
+    # Texts are so much smaller than their vectors that Spark would give them too few tasks.
+    spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(embed_partition, f"{texts.schema.toDDL()}, vector array<double>, error string")
 
 
-def cache_report(daily: DataFrame, cache: DataFrame) -> DataFrame:
-    """Per day, what it added to the cache and the share of its requests that were cached before."""
-    traffic = daily.join(cache.select("query", "added_on"), "query").selectExpr(
-        "day", "requests", "1 AS texts", "IF(added_on < day, requests, 0) AS hits", "0 AS embedded"
-    )
-    days = (
-        traffic.unionByName(cache.selectExpr("added_on AS day", "1 AS embedded"), allowMissingColumns=True)
-        .groupBy("day")
-        .agg(*(F.sum(name).alias(name) for name in ("requests", "texts", "hits", "embedded")))
-    )
-    return (
-        preceding(days, [], ["day"], stored=(F.sum, "embedded"))
-        .where("requests > 0")
-        .selectExpr(
-            "day",
-            "requests",
-            "texts",
-            "embedded",
-            "coalesce(stored, 0) + embedded AS cache_size",
-            "hits / requests AS hit_rate",
-        )
-    )
+def embed_texts(texts: DataFrame, load_model: ModelLoader = load_stand_in_model, dim: int = DIM) -> DataFrame:
+    """Add ``query_vec`` for the text in ``query``. It is null if the model refuses the text."""
+    embedded = embed_with_model(texts.withColumnRenamed("query", "text"), load_model, dim)
+    return embedded.drop("error").withColumnsRenamed({"text": "query", "vector": "query_vec"})

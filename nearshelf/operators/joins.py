@@ -1,4 +1,4 @@
-"""Joins of a large table with one row per key, safe against a key that holds most of the rows."""
+"""Joins of a large table with a lookup of few rows per key, safe against a key that holds most of the rows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from nearshelf.session import TASK_ROWS
 from nearshelf.sources.storage import Measured, checkpoint, measure
@@ -22,7 +23,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Attach to each fact the lookup row with its key. Null is a key like any other.
+    """Attach to each fact the lookup rows with its key. Null is a key like any other.
 
     The lookup is computed once and measured. If it is small it is broadcast and the facts are not
     shuffled at all. Otherwise the facts of each hot key are spread over as many tasks as they
@@ -46,6 +47,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame | Measured, on: Sequence[str
         return tagged.select(*rows.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_salts", F.lit(1))
-    spread = salted(facts, F.pmod(F.xxhash64(*facts.columns), salts))
+    # Unlike a random salt, this is the same when a task is run again. The partition parts equal rows.
+    numbers = [field.name for field in facts.schema if isinstance(field.dataType, NumericType)]
+    spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), salts))
     copied = salted(lookup.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
     return null_safe_join(spread, copied, [*on, "_salt"], how).drop("_salt")

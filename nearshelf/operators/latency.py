@@ -29,13 +29,14 @@ _STATISTICS = {
     "error": f"IF(count(latency_s) = 0, '{ALL_FAILED}', NULL)",
     "endpoint": "min(endpoint)",
 }
+_COUNTS = ("total_requests", "failed_requests")
 _PERCENTS = {"median_latency": 50, "p95_latency": 95, "p99_latency": 99}
 _REPORT = ("total_requests", "mean_latency", *_PERCENTS, "min_latency", "max_latency", "throughput", "error")
 
 
 def timed_samples(samples: DataFrame, *keep: Column | str) -> DataFrame:
     """Each sample once, with the ``keep`` columns and a ``latency_s`` that is null for a failure."""
-    return distinct_rows(samples, "sample_id", *keep, finite_or_null("latency_s").alias("latency_s"))
+    return distinct_rows(samples, ["sample_id"], *keep, finite_or_null("latency_s").alias("latency_s"))
 
 
 def successes(samples: DataFrame, *keep: Column | str) -> DataFrame:
@@ -59,9 +60,8 @@ def summarize(timed: DataFrame, by: Sequence[str], names: Sequence[str]) -> Data
 
 def valid_latencies(samples: DataFrame) -> DataFrame:
     """The successful latencies of each run and service, numbered in the order of their requests."""
-    ordered = numbered(
-        successes(samples, "run_id", "service", "started_at"), ["run_id", "service"], ["started_at", "sample_id"], "position"
-    )
+    by = ["run_id", "service"]
+    ordered = numbered(successes(samples, *by, "started_at"), by, ["started_at", "sample_id"], "position")
     return ordered.select("sample_id", "run_id", "service", "position", "latency_s")
 
 
@@ -72,7 +72,7 @@ def latency_percentiles(samples: DataFrame, by: Sequence[str] = ("service", "end
 
 def latency_throughput(samples: DataFrame, by: Sequence[str] = ("service", "endpoint")) -> DataFrame:
     """The successes, failures and throughput of each group."""
-    return summarize(timed_samples(samples, *by), by, ("total_requests", "failed_requests", "throughput"))
+    return summarize(timed_samples(samples, *by), by, (*_COUNTS, "throughput"))
 
 
 def latency_summary(samples: DataFrame, runs: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def latency_summary(samples: DataFrame, runs: DataFrame) -> DataFrame:
     return summarize(
         lookup_join(timed, runs.select("run_id", "concurrent_requests"), ["run_id"], "left").drop("run_id"),
         ["endpoint", "concurrent_requests"],
-        ("total_requests", "failed_requests", "mean_latency", "median_latency", "min_latency", "max_latency", "throughput"),
+        (*_COUNTS, "mean_latency", "median_latency", "min_latency", "max_latency", "throughput"),
     )
 
 
@@ -160,11 +160,18 @@ def connection_times(samples: DataFrame) -> DataFrame:
     phases = """stack(4,
         'connect', double(connect_ms),
         'waiting', double(wait_ms),
-        'processing', round(1000 * latency_s - connect_ms, 3),
-        'total', round(1000 * latency_s, 3)) AS (phase, ms)"""
-    timings = successes(samples, "service", "connect_ms", "wait_ms").selectExpr("service", phases).where("ms IS NOT NULL")
-    aggregates = ("count(*) AS samples", "min(ms) AS min_ms", "avg(ms) AS mean_ms", "std(ms) AS sd_ms", "max(ms) AS max_ms")
-    described = quantiles(timings, ["service", "phase"], "ms", {"median_ms": 50}, list(map(F.expr, aggregates)))
+        'processing', (micros - 1000L * connect_ms) / 1000,
+        'total', micros / 1000) AS (phase, ms)"""
+    timed = successes(samples, "service", "connect_ms", "wait_ms").withColumn("micros", whole_micros("latency_s"))
+    timings = timed.selectExpr("service", phases).where("ms IS NOT NULL")
+    aggregates = [
+        F.count("*").alias("samples"),
+        F.min("ms").alias("min_ms"),
+        F.avg("ms").alias("mean_ms"),
+        F.stddev_samp("ms").alias("sd_ms"),
+        F.max("ms").alias("max_ms"),
+    ]
+    described = quantiles(timings, ["service", "phase"], "ms", {"median_ms": 50}, aggregates)
     return described.select("service", "phase", "samples", "min_ms", "mean_ms", "sd_ms", "median_ms", "max_ms")
 
 

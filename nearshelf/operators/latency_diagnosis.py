@@ -22,7 +22,7 @@ def false_success_audit(samples: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(n) AS successes"),
             F.expr("sum(n) FILTER (WHERE error_status IS NOT NULL) AS false_successes"),
-            F.expr("min_by(error_status, (-n, error_status)) FILTER (WHERE error_status IS NOT NULL) AS commonest_status"),
+            F.expr("min_by(error_status, (error_status IS NULL, -n, error_status)) AS commonest_status"),
             F.expr("sum(seconds) / sum(n) AS reported_mean"),
             F.expr("max(seconds / n) FILTER (WHERE error_status IS NULL) AS corrected_mean"),
         )

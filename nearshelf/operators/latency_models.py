@@ -38,8 +38,11 @@ def speedup_confidence(
     means = successes(samples, "run_id", "service").groupBy("run_id", "service").agg(F.avg("latency_s").alias("own"))
     means = checkpoint(means.where("own > 0"))
     is_baseline = F.col("service") == baseline
-    paired = measure(means.where(~is_baseline).join(means.where(is_baseline).selectExpr("run_id", "own AS base"), "run_id"))
-    services = measure(paired.rows.groupBy("service").agg(F.expr("count(*) AS runs"), F.expr("sum(base) / sum(own) AS speedup")))
+    baselines = means.where(is_baseline).selectExpr("run_id", "own AS base")
+    paired = measure(means.where(~is_baseline).join(baselines, "run_id"))
+    services = measure(
+        paired.rows.groupBy("service").agg(F.expr("count(*) AS runs"), F.expr("sum(base) / sum(own) AS speedup"))
+    )
     intervals = (
         lookup_join(numbered(paired, ["service"], ["run_id"], "place", start=0), services, ["service"])
         .withColumn("block", F.expr(f"place div {_RUNS_PER_BLOCK}"))

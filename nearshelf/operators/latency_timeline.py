@@ -27,7 +27,7 @@ _DAILY_FOLDS = {
 
 def rolling_tail_latency(samples: DataFrame, hours: int = 6) -> DataFrame:
     """Per service and clock hour with a success, the exact p95 and p99 of the last ``hours`` hours."""
-    timed = measure(successes(samples, "service", "started_at").select("service", hour_start("started_at").alias("hour"), "latency_s"))
+    timed = measure(successes(samples, "service", hour_start("started_at").alias("hour")).drop("sample_id"))
     # The copies of a sample exist only inside tasks: they are counted before any shuffle.
     windows = timed.rows.withColumn("age", F.expr(f"explode(sequence(0, {hours - 1}))")).selectExpr(
         "service", "hour + make_dt_interval(0, age) AS hour_start", "age", "latency_s"
@@ -51,9 +51,15 @@ def peak_in_flight(samples: DataFrame) -> DataFrame:
         successes(samples, "service", "started_at")
         .withColumns({"start": epoch_micros("started_at"), "duration": whole_micros("latency_s")})
         .where("duration > 0")
-        .selectExpr("service", "stack(2, start, started_at, 1, start + duration, NULL, -1) AS (instant, started_at, change)")
+        .selectExpr(
+            "service", "stack(2, start, started_at, 1, start + duration, NULL, -1) AS (instant, started_at, change)"
+        )
         .groupBy("service", "instant")
-        .agg(F.expr("max(started_at) AS started_at"), F.expr("count(started_at) AS starts"), F.expr("sum(change) AS change"))
+        .agg(
+            F.expr("max(started_at) AS started_at"),
+            F.expr("count(started_at) AS starts"),
+            F.expr("sum(change) AS change"),
+        )
     )
     return (
         preceding(instants, ["service"], ["instant"], earlier=(F.sum, "change"))
@@ -75,7 +81,8 @@ def failure_streaks(samples: DataFrame, shortest: int = 3) -> DataFrame:
     before them, so that number identifies the streak.
     """
     by = ["run_id", "service"]
-    outcomes = timed_samples(samples, *by, "started_at").selectExpr(*by, "started_at", "sample_id", "latency_s IS NULL AS failed")
+    timed = timed_samples(samples, *by, "started_at")
+    outcomes = timed.selectExpr(*by, "started_at", "sample_id", "latency_s IS NULL AS failed")
     return (
         preceding(outcomes, by, ["started_at", "sample_id"], successes=(F.sum, F.expr("int(NOT failed)")))
         .groupBy(*by, F.expr("coalesce(successes, 0)"))
@@ -87,7 +94,12 @@ def failure_streaks(samples: DataFrame, shortest: int = 3) -> DataFrame:
         )
         .where(f"failures >= {shortest}")
         .selectExpr(
-            "opening.sample_id AS first_sample_id", *by, "failures", "opening.started_at AS began_at", "ended_at", "recovered_at"
+            "opening.sample_id AS first_sample_id",
+            *by,
+            "failures",
+            "opening.started_at AS began_at",
+            "ended_at",
+            "recovered_at",
         )
     )
 
@@ -98,10 +110,16 @@ def merge_bursts(failures: DataFrame, known: DataFrame | None = None, gap_s: int
     Failures within one slot of that length belong together anyway and are aggregated first. The
     window then sees at most two rows per slot, however many failures an endpoint has.
     """
+    extent = (
+        F.min("began_at").alias("began_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("failures").alias("failures"),
+    )
     spans = (
-        failures.withColumn("start", epoch_micros("started_at"))
+        failures.selectExpr("endpoint", "started_at AS began_at", "started_at AS ended_at", "1L AS failures")
+        .withColumn("start", epoch_micros("began_at"))
         .groupBy("endpoint", floor_divide("start", gap_s * 1_000_000).alias("slot"))
-        .agg(F.min("started_at").alias("began_at"), F.max("started_at").alias("ended_at"), F.count("*").alias("failures"))
+        .agg(*extent)
         .drop("slot")
     )
     in_time = Window.partitionBy("endpoint").orderBy("began_at", "ended_at")
@@ -110,7 +128,7 @@ def merge_bursts(failures: DataFrame, known: DataFrame | None = None, gap_s: int
         .withColumn("reach", F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("burst", F.count_if(F.expr(f"began_at > reach + INTERVAL {gap_s} SECONDS")).over(in_time))
         .groupBy("endpoint", "burst")
-        .agg(F.min("began_at").alias("began_at"), F.max("ended_at").alias("ended_at"), F.sum("failures").alias("failures"))
+        .agg(*extent)
         .drop("burst")
     )
 

@@ -18,11 +18,13 @@ from nearshelf.functions.pair_filters import above_min_price, in_wanted_category
 from nearshelf.functions.scalars import price_above
 from nearshelf.functions.scoring import Match
 from nearshelf.functions.vectors import to_distance
-from nearshelf.operators.catalog import DETAILS, product_vectors
-from nearshelf.operators.clustering import nearest_lists
+from nearshelf.operators.catalog import DETAILS
+from nearshelf.operators.clustering import Centroids, nearest_lists
+from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.search import enrich_products, filter_then_limit, own_category, own_min_price, query_vectors
 from nearshelf.operators.similarity_join import top_matches
-from nearshelf.sources.storage import checkpoint
+from nearshelf.operators.vectors import product_vectors
+from nearshelf.sources.storage import checkpoint, measure
 
 # The lists carry what searches filter on, so that filters need no join.
 FILTER_COLUMNS = ("category", "price")
@@ -32,18 +34,17 @@ FILTER_COLUMNS = ("category", "price")
 class ListIndex:
     """The tables of an index, and the ``n_probe`` of a search that does not choose its own.
 
-    ``centroids``: ``list_id`` and ``vector``.
-    ``members``: ``row_id``, the filter columns, the unit ``vector``, ``list_id`` and ``similarity``.
+    ``members``: ``row_id``, the filter columns, ``vector`` in any scale, ``list_id`` and ``similarity``.
     ``lookup``: ``row_id``, the details and the last ``update_id`` of every product, searchable or not.
     """
 
-    centroids: DataFrame
+    centroids: Centroids
     members: DataFrame
     lookup: DataFrame
     n_probe: int = 4
 
 
-def file_products(products: DataFrame, centroids: DataFrame, dim: int = DIM) -> ListIndex:
+def file_products(products: DataFrame, centroids: Centroids, dim: int = DIM) -> ListIndex:
     """Form an index by filing every searchable product under its nearest centroid."""
     members = nearest_lists(product_vectors(products, *FILTER_COLUMNS, dim=dim), centroids).drop("probes")
     return ListIndex(centroids, members, products.selectExpr("row_id", *DETAILS, "bigint(NULL) AS update_id"))
@@ -68,10 +69,12 @@ def probe_lists(
 
 def complete_short_lists(hits: DataFrame, queries: DataFrame, items: DataFrame, match: Match) -> DataFrame:
     """Answer by exact search those queries for which probing found fewer than ``match.k`` items."""
-    hits = checkpoint(hits)
-    full = hits.where(f"rank = {match.k}").select("query_id")
-    redone = top_matches(queries.join(full, "query_id", "anti"), items, match)
-    return hits.join(full, "query_id", "semi").select(*redone.columns).unionByName(redone)
+    hits = checkpoint(hits.drop("list_id"))
+    short = measure(queries.select("query_id").join(hits.where(f"rank = {match.k}"), "query_id", "anti"))
+    if short.count == 0:
+        return hits
+    redone = top_matches(lookup_join(queries, short, ["query_id"]), items, match)
+    return hits.join(short.rows, "query_id", "anti").unionByName(redone)
 
 
 def ann_top_k(

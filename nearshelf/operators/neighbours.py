@@ -6,93 +6,37 @@ learnt on the spot, and copies of a vector are searched for once, however many t
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.defaults import DIM, MIN_PRICE, SEED, TOP_K
-from nearshelf.functions.matrices import to_matrix, unit_rows
+from nearshelf.defaults import DIM, MIN_PRICE, TOP_K
 from nearshelf.functions.pair_filters import below_max_price, higher_row_id, in_wanted_category
 from nearshelf.functions.scoring import Match
-from nearshelf.functions.vectors import has_direction
-from nearshelf.operators.catalog import directed_vectors, filter_min_price, product_vectors
-from nearshelf.operators.clustering import learn_centroids, nearest_lists
+from nearshelf.functions.vectors import has_direction, is_usable
+from nearshelf.operators.catalog import filter_min_price
 from nearshelf.operators.components import connected_components, lowest_connected
 from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.list_index import complete_short_lists
-from nearshelf.operators.ordering import first_row, first_rows
-from nearshelf.operators.recall import probes_for_recall
-from nearshelf.operators.similarity_join import rank_matches, tiled_similarity_join
-from nearshelf.session import TILE_ROWS
+from nearshelf.operators.ordering import first_rows
+from nearshelf.operators.self_join import approximate_self_join, collapse_copies
+from nearshelf.operators.similarity_join import rank_matches
+from nearshelf.operators.vectors import directed_vectors, on_all_cores
 from nearshelf.sources.storage import checkpoint, measure
 
 VARIANT_SIMILARITY = 0.95
 
-_PILOTS = 512
-_FEWEST_PROBES = 4
-
-
-@dataclass(frozen=True)
-class Copies:
-    """``leaders`` has one row per direction; ``members`` has every row, with its ``leader``'s row id."""
-
-    leaders: DataFrame
-    members: DataFrame
-
-
-def collapse_copies(vectors: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ("row_id",)) -> Copies:
-    """Group rows that agree in ``by`` and whose vectors point the same way; the first one leads."""
-
-    @F.arrow_udf("binary")
-    def fingerprint(column: pa.Array) -> pa.Array:
-        units = unit_rows(to_matrix(column)).round(12) + 0.0
-        return pa.array([hashlib.md5(unit, usedforsecurity=False).digest() for unit in units], pa.binary())
-
-    group = ["direction", *by]
-    marked = vectors.withColumn("direction", fingerprint("vector"))
-    leaders = checkpoint(first_row(marked, group, order))
-    members = lookup_join(marked.drop("vector"), leaders.selectExpr(*group, "row_id AS leader"), group)
-    return Copies(leaders.drop("direction"), members.drop("direction"))
-
-
-def approximate_self_join(
-    vectors: DataFrame, match: Match, recall: float, as_query: Sequence[str] = (), dim: int = DIM
-) -> DataFrame:
-    """A similarity join of rows with each other that finds about the share ``recall`` of all matches.
-
-    As a query, a row has its id as ``query_id`` and the columns ``as_query``. How many lists it must
-    probe depends on the data, so that is measured first by exact search for a few of the rows.
-    """
-    spark = vectors.sparkSession
-    query_columns = ("row_id AS query_id", *as_query, "vector")
-    centroids = learn_centroids(vectors, dim=dim)
-    pilot_ids = vectors.select("row_id").orderBy(F.xxhash64("row_id", F.lit(SEED))).limit(_PILOTS)
-    pilots = vectors.join(F.broadcast(pilot_ids), "row_id").selectExpr(*query_columns)
-    members = nearest_lists(vectors, centroids).drop("similarity", "probes")
-    n_probe = probes_for_recall(pilots, members, centroids, replace(match, thin=None), recall)
-
-    filed = measure(nearest_lists(vectors, centroids, max(n_probe, _FEWEST_PROBES)).drop("similarity"))
-    zones = max(2 * spark.sparkContext.defaultParallelism, 4 * filed.count // TILE_ROWS.of(spark))
-    return tiled_similarity_join(
-        filed.rows.selectExpr(*query_columns, "probes"),
-        filed.rows.drop("probes"),
-        replace(match, within="list_id"),
-        lists_per_zone=max(1, centroids.count() // zones),
-    )
-
 
 def similar_products(products: DataFrame, k: int = TOP_K, recall: float = 0.97, dim: int = DIM) -> DataFrame:
     """Approximately the ``k`` most similar other products of every product, with true similarities."""
     copies = collapse_copies(directed_vectors(products, dim=dim))
-    members = checkpoint(copies.members)
+    leaders, members = copies.leaders.rows, copies.members
     # One more than k throughout, as each product finds itself and is taken out last.
     match = Match(k + 1)
     probed = rank_matches(approximate_self_join(copies.leaders, match, recall, dim=dim), match)
-    hits = complete_short_lists(probed, copies.leaders.withColumnRenamed("row_id", "query_id"), copies.leaders, match)
+    hits = complete_short_lists(probed, leaders.withColumnRenamed("row_id", "query_id"), leaders, match)
 
     first_copies = first_rows(members, ["leader"], ["row_id"], k + 1).groupBy("leader")
     candidates = lookup_join(
@@ -122,14 +66,18 @@ def cheaper_alternatives(
     nearest lists hold no alternative, it searches its whole category.
     """
     sellable = filter_min_price(products, min_price).where("category IS NOT NULL")
-    copies = collapse_copies(directed_vectors(sellable, "category", "price", dim=dim), ["category"], ["price", "row_id"])
+    vectors = directed_vectors(sellable, "category", "price", dim=dim)
+    copies = collapse_copies(vectors, by=["category"], order=["price", "row_id"])
     match = Match(1, where=(in_wanted_category, below_max_price))
     as_query = ("category AS wanted_category", "price AS max_price")
     probed = rank_matches(approximate_self_join(copies.leaders, match, recall, as_query, dim), match)
-    asking = copies.leaders.selectExpr("row_id AS query_id", *as_query, "array(category) AS probes", "vector")
-    found = complete_short_lists(probed, asking, copies.leaders, replace(match, within="category"))
+    leaders = copies.leaders.rows
+    lowest = leaders.groupBy("category").agg(F.min("price").alias("lowest"))
+    undercut = lookup_join(leaders, lowest, ["category"]).where("price > lowest")
+    asking = undercut.selectExpr("row_id AS query_id", *as_query, "array(category) AS probes", "vector")
+    found = complete_short_lists(probed, asking, leaders, replace(match, within="category"))
 
-    offers = copies.leaders.selectExpr("row_id AS leader", "(row_id, price, 1d AS similarity) AS copy").join(
+    offers = leaders.selectExpr("row_id AS leader", "(row_id, price, 1d AS similarity) AS copy").join(
         found.selectExpr("query_id AS leader", "(row_id, price, similarity) AS other"), "leader", "left"
     )
     return (
@@ -137,7 +85,11 @@ def cheaper_alternatives(
         .withColumn("offer", F.expr("IF(copy.price < price, copy, other)"))
         .where("offer IS NOT NULL")
         .selectExpr(
-            "row_id", "price", "offer.row_id AS alternative_row_id", "offer.price AS alternative_price", "offer.similarity"
+            "row_id",
+            "price",
+            "offer.row_id AS alternative_row_id",
+            "offer.price AS alternative_price",
+            "offer.similarity",
         )
     )
 
@@ -152,7 +104,7 @@ def variant_pairs(
     """
     vectors = directed_vectors(products, "product_id", dim=dim)
     match = Match(at_least=min_similarity, where=(higher_row_id,))
-    pairs = approximate_self_join(checkpoint(vectors), match, recall, ["product_id AS own_product_id"], dim)
+    pairs = approximate_self_join(measure(on_all_cores(vectors)), match, recall, ["product_id AS own_product_id"], dim)
     return pairs.selectExpr(
         "query_id AS row_id_a", "row_id AS row_id_b", "similarity", "own_product_id = product_id AS same_product_id"
     )
@@ -174,7 +126,7 @@ def variant_groups(
     match = Match(at_least=min_similarity, where=(higher_row_id,), thin=_spanning_links)
     links = approximate_self_join(copies.leaders, match, recall, dim=dim).selectExpr("query_id AS a", "row_id AS b")
     linked = lookup_join(copies.members, connected_components(links).toDF("leader", "component"), ["leader"], "left")
-    zero = product_vectors(products, dim=dim).where(~has_direction("vector"))
+    zero = products.where(~has_direction("embedding") & is_usable("embedding", dim))
     labelled = checkpoint(
         linked.selectExpr("row_id", "coalesce(component, leader) AS component").union(zero.select("row_id", "row_id"))
     )

@@ -15,13 +15,14 @@ Order = Sequence[Column | str]
 Running = tuple[Callable[[Column | str], Column], Column | str]
 
 
-def distinct_rows(log: DataFrame, *columns: Column | str) -> DataFrame:
-    """Count redelivered rows of a log once. ``columns`` must include the log's id.
+def distinct_rows(log: DataFrame, key: Sequence[str], *columns: Column | str) -> DataFrame:
+    """The ``key`` and ``columns`` of each row of a log, counting redelivered rows once.
 
-    Redeliveries are exact copies, so only the columns that are needed go through the shuffle, and
-    copies within a task collapse before it.
+    Redeliveries are exact copies, so a batch can use a plain hash aggregation, which collapses them
+    within each task before the shuffle. A stream keeps only the keys as its state.
     """
-    return log.select(*columns).distinct()
+    rows = log.select(*key, *columns)
+    return rows.dropDuplicates(list(key)) if rows.isStreaming else rows.distinct()
 
 
 def preceding(rows: DataFrame | Measured, by: Sequence[str], order: Order, **aggregates: Running) -> DataFrame:
@@ -74,7 +75,9 @@ def numbered(rows: DataFrame | Measured, by: Sequence[str], order: Order, name:
     return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + {start}"))
 
 
-def first_rows(rows: DataFrame, by: Sequence[str], order: Order, k: int | Column | None, name: str = "rank") -> DataFrame:
+def first_rows(
+    rows: DataFrame, by: Sequence[str], order: Order, k: int | Column | None, name: str = "rank"
+) -> DataFrame:
     """Keep and number the first ``k`` rows of each group; all of them if ``k`` is ``None``.
 
     Spark applies a small constant limit within each task before the shuffle, which makes a window

@@ -29,22 +29,26 @@ def order_statistics(
     the wanted places, and only the rows of those ranges are fetched and sorted.
     """
     measured = measure(rows)
-    wanted = f"array_distinct(filter(array({', '.join(places)}), p -> p BETWEEN 1 AND n))"
     groups = measured.rows.groupBy(*by)
     count = F.count(value).alias("n")
     if measured.fits_one_task:
         # The whole input fits into one task, so there is nothing to narrow down.
         listed = groups.agg(count, F.sort_array(F.collect_list(value)).alias("_sorted"), *aggregates)
-        at = F.expr(f"map_from_entries(transform({wanted}, p -> (p, _sorted[int(p - 1)])))")
+        at = F.expr(f"map_from_entries(transform({_within(places, '1', 'n')}, p -> (p, _sorted[int(p - 1)])))")
         return listed.withColumn("at", at).drop("_sorted")
 
-    pool = measured.rows.where(f"{value} IS NOT NULL").withColumn("_value", F.col(value)).withColumn("_cell", F.expr(_CELL))
-    picked = _values_in_cells(pool, _cells_holding(pool, by, wanted), by)
+    valued = measured.rows.where(f"{value} IS NOT NULL").withColumn("_value", F.col(value))
+    pool = valued.withColumn("_cell", F.expr(_CELL))
+    picked = _values_in_cells(pool, _cells_holding(pool, by, places), by)
     at = picked.groupBy(*by).agg(F.expr("map_from_entries(collect_list((_place, _value))) AS at"))
     return null_safe_join(groups.agg(count, *aggregates), at, by, "left")
 
 
-def _cells_holding(pool: DataFrame, by: Sequence[str], wanted: str) -> Measured:
+def _within(places: Sequence[str], first: str, last: str) -> str:
+    return f"array_distinct(filter(array({', '.join(places)}), p -> p >= {first} AND p <= {last}))"
+
+
+def _cells_holding(pool: DataFrame, by: Sequence[str], places: Sequence[str]) -> Measured:
     """The cells that hold a wanted place, each with those places and the count of lower values."""
     group = Window.partitionBy(*by)
     cells = (
@@ -56,8 +60,8 @@ def _cells_holding(pool: DataFrame, by: Sequence[str], wanted: str) -> Measured:
                 "_below": F.sum("_size").over(group.orderBy("_cell")) - F.col("_size"),
             }
         )
-        .withColumn("_places", F.expr(f"filter({wanted}, p -> p > _below AND p <= _below + _size)"))
-        .where("size(_places) > 0")
+        .where(" OR ".join(f"{place} - _below BETWEEN 1 AND _size" for place in places))
+        .withColumn("_places", F.expr(_within(places, "_below + 1", "_below + _size")))
         .drop("n")
     )
     return measure(cells, largest=F.expr("coalesce(max(_size), 0)"))

@@ -8,51 +8,57 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearshelf.defaults import DIM, MIN_PRICE, SEED, TOP_K
+from nearshelf.defaults import DIM, MIN_PRICE, OVERFETCH, SEED, TOP_K
 from nearshelf.functions.matrices import from_matrix
 from nearshelf.functions.scalars import price_above
 from nearshelf.functions.scoring import Match
-from nearshelf.operators.catalog import product_vectors
-from nearshelf.operators.clustering import learn_centroids, most_lists, nearest_lists
+from nearshelf.operators.clustering import Centroids, learn_centroids, most_lists, nearest_lists
 from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.list_index import ListIndex
 from nearshelf.operators.search import query_vectors
 from nearshelf.operators.similarity_join import rank_matches, similarity_join, top_matches
-from nearshelf.sources.storage import cached, checkpoint, measure
+from nearshelf.operators.vectors import extract_vectors
+from nearshelf.sources.storage import Measured, cached, checkpoint, concurrently, measure
 
+_PILOTS = 128
 
-def _probe_order(vectors: DataFrame, centroids: DataFrame, depth: int) -> DataFrame:
+
+def _probe_order(vectors: DataFrame, centroids: Centroids, depth: int) -> DataFrame:
     """Each query's ``depth`` nearest lists, with their ``place`` from 1."""
     probes = nearest_lists(vectors.select("query_id", "vector"), centroids, depth, "query_id")
-    return probes.selectExpr("query_id", "posexplode(probes) AS (place, list_id)").withColumn("place", F.expr("place + 1"))
-
+    listed = probes.selectExpr("query_id", "posexplode(probes)")
+    return listed.selectExpr("query_id", "pos + 1 AS place", "col AS list_id")
 
-def random_pilots(spark: SparkSession, dim: int = DIM, count: int = 128, seed: int = SEED) -> DataFrame:
-    """Queries that point in random directions, for measuring an index before it has any traffic."""
-    directions = np.random.default_rng(seed).standard_normal((count, dim))
-    return spark.createDataFrame(pa.table({"query_id": np.arange(count), "vector": from_matrix(directions)}))
 
-
-def probes_for_recall(pilots: DataFrame, members: DataFrame, centroids: DataFrame, match: Match, recall: float) -> int:
-    """The least ``n_probe`` at which a few ``pilots`` find the share ``recall`` of their true matches."""
+def true_matches(pilots: DataFrame | Measured, members: DataFrame, match: Match, *lists: str) -> DataFrame:
+    """By exact search, how many ``matches`` each pilot has per value of the members' ``lists`` columns."""
     pairs = similarity_join(pilots, members, match)
     hits = pairs if match.k is None else rank_matches(pairs, match)
-    by_place = (
-        hits.groupBy("query_id", "list_id")
-        .count()
-        .join(_probe_order(pilots, centroids, 2**31 - 1), ["query_id", "list_id"])
-        .groupBy("place")
-        .agg(F.sum("count").alias("hits"))
+    return hits.groupBy("query_id", *lists).agg(F.count("*").alias("matches"))
+
+
+def probes_for_recall(truth: DataFrame, probing: DataFrame, recall: float) -> int:
+    """How many of their ordered ``probes`` the pilots need for the share ``recall`` of what all would find."""
+    places = truth.join(probing.select("query_id", "probes"), "query_id").selectExpr(
+        "nullif(array_position(probes, list_id), 0) AS place", "matches"
     )
-    needed = by_place.agg(F.percentile("place", recall, F.col("hits"))).first()[0]
-    return math.ceil(needed or 1)
+    return math.ceil(places.selectExpr(f"percentile(place, {recall}, matches)").first()[0] or 1)
+
+
+def default_probes(index: ListIndex, recall: float, k: int = TOP_K * OVERFETCH, dim: int = DIM) -> int:
+    """The ``n_probe`` that reaches ``recall`` for queries in random directions, which are the hardest."""
+    directions = np.random.default_rng(SEED).standard_normal((_PILOTS, dim))
+    table = pa.table({"query_id": np.arange(_PILOTS), "vector": from_matrix(directions)})
+    pilots = index.members.sparkSession.createDataFrame(table)
+    truth = true_matches(pilots, index.members.select("row_id", "list_id", "vector"), Match(k), "list_id")
+    return probes_for_recall(truth, nearest_lists(pilots, index.centroids, index.centroids.count, "query_id"), recall)
 
 
 def _at_probe_counts(rows: DataFrame, probe_counts: Sequence[int], **totals: str) -> DataFrame:
@@ -112,18 +118,17 @@ def tune_index(
     spark = queries.sparkSession
     asking = measure(query_vectors(queries, dim=dim))
     sellable = price_above(min_price).eqNullSafe(True).alias("sellable")
-    with cached(product_vectors(products, sellable, dim=dim)) as vectors:
+    with cached(extract_vectors(products, "embedding", "row_id", sellable, dim=dim)) as vectors:
         size, on_sale = vectors.selectExpr("count(*)", "count_if(sellable)").first()
         ranked_so_far = Window.partitionBy("query_id").orderBy("rank")
         is_wanted = F.col("sellable") & (F.count_if("sellable").over(ranked_so_far) <= k)
-        truth = checkpoint(top_matches(asking.rows, vectors, Match(k * max(overfetches))).withColumn("wanted", is_wanted))
+        nearest = top_matches(asking, vectors, Match(k * max(overfetches)))
+        truth = checkpoint(nearest.withColumn("wanted", is_wanted))
         list_counts = np.clip(np.ceil(np.multiply(size_factors, math.sqrt(size))), 1, most_lists(spark, dim))
-        trials = [
-            _trial(asking.rows, vectors, truth, n_lists, overfetches, k, seed, dim)
-            for n_lists in sorted(set(map(int, list_counts)))
-        ]
+        trial = partial(_trial, asking.rows, vectors, truth, overfetches=overfetches, k=k, seed=seed, dim=dim)
+        trials = concurrently(spark, **{str(n_lists): partial(trial, int(n_lists)) for n_lists in list_counts})
     rated = checkpoint(
-        reduce(DataFrame.unionByName, trials).selectExpr(
+        reduce(DataFrame.unionByName, trials.values()).selectExpr(
             "n_lists",
             "n_probe",
             "overfetch",
@@ -131,7 +136,8 @@ def tune_index(
             f"n_lists + try_divide(scanned, {asking.count}) + {k} * overfetch AS cost",
         )
     )
-    best = rated.orderBy(F.least("recall", F.lit(target_recall)).desc(), "cost", "n_lists", "n_probe", "overfetch").first()
+    nearest_to_target = F.least("recall", F.lit(target_recall)).desc()
+    best = rated.orderBy(nearest_to_target, "cost", "n_lists", "n_probe", "overfetch").first()
     is_best = f"n_lists = {best.n_lists} AND n_probe = {best.n_probe} AND overfetch = {best.overfetch}"
     return rated.selectExpr("*", f"coalesce(recall >= {target_recall}, false) AS meets_target", f"{is_best} AS chosen")
 

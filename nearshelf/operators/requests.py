@@ -7,64 +7,77 @@ from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM, MIN_PRICE, TOP_K
 from nearshelf.functions.scalars import format_seconds
-from nearshelf.functions.text import hash_embedding, request_text
+from nearshelf.functions.text import ModelLoader, load_stand_in_model, request_text
 from nearshelf.operators.catalog import DETAILS
+from nearshelf.operators.embedding import embed_texts
 from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.list_index import ListIndex, recommend_ann
 from nearshelf.operators.ordering import distinct_rows
 from nearshelf.operators.search import recommend_exact
+from nearshelf.sources.storage import Measured, measure
 
-RESULT_FIELDS = (*DETAILS, "similarity")
+_RESULT = ", ".join(f"hit.{name} AS {name}" for name in (*DETAILS, "similarity"))
+_RESULTS = f"transform(hits, hit -> struct({_RESULT}))"
 
 
 def distinct_requests(requests: DataFrame, *keep: Column | str) -> DataFrame:
     """Each request once, with the text that it searches for as ``query``."""
-    return distinct_rows(requests, "request_id", request_text().alias("query"), *keep)
+    return distinct_rows(requests, ["request_id"], request_text().alias("query"), *keep)
 
 
-def embed_texts(texts: DataFrame, dim: int = DIM) -> DataFrame:
-    """Add ``query_vec`` for the text in ``query``."""
-    # Texts are so much smaller than their vectors that Spark would give them too few tasks.
-    spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "query")
-    return spread.withColumn("query_vec", hash_embedding("query", dim))
+def daily_texts(requests: DataFrame) -> DataFrame:
+    """The number of ``requests`` per ``day`` and text."""
+    days = distinct_requests(requests, F.expr("date(requested_at) AS day"))
+    return days.groupBy("day", "query").agg(F.count("*").alias("requests"))
 
 
 def embed_queries(requests: DataFrame, dim: int = DIM) -> DataFrame:
     """Each distinct text with its number of requests and its vector."""
-    return embed_texts(distinct_requests(requests).groupBy("query").agg(F.count("*").alias("requests")), dim)
+    return embed_texts(distinct_requests(requests).groupBy("query").agg(F.count("*").alias("requests")), dim=dim)
 
 
-def attach_results(queries: DataFrame, hits: DataFrame, by: str = "query_id") -> DataFrame:
-    """Add ``hits``: the query's ranked products in order, empty if it has none."""
-    fields = ", ".join(("rank", "row_id", *RESULT_FIELDS))
-    lists = hits.groupBy(by).agg(F.expr(f"sort_array(collect_list(({fields}))) AS hits"))
-    return lookup_join(queries, lists, [by], "left").withColumn("hits", F.expr("coalesce(hits, array())"))
+def embedded_texts(requests: DataFrame, load_model: ModelLoader = load_stand_in_model, dim: int = DIM) -> DataFrame:
+    """Each distinct text with its vector."""
+    return embed_texts(requests.select(request_text().alias("query")).distinct(), load_model, dim)
 
 
-def _embedded_texts(requests: DataFrame, dim: int) -> DataFrame:
-    return embed_texts(requests.select(request_text().alias("query")).distinct(), dim)
+def result_lists(hits: DataFrame, by: str = "query_id") -> Measured:
+    """One row per query that has any, with its ranked products in order as ``hits``."""
+    fields = ", ".join(("rank", "row_id", *DETAILS, "similarity"))
+    return measure(hits.groupBy(by).agg(F.expr(f"sort_array(collect_list(({fields}))) AS hits")))
 
 
-def answer_exactly(
-    requests: DataFrame, products: DataFrame, *keep: str, k: int = TOP_K, min_price: float = MIN_PRICE, dim: int = DIM
-) -> DataFrame:
-    """One row per request: ``request_id``, ``query``, the ``keep`` columns and its ``hits`` by exact search."""
-    hits = recommend_exact(_embedded_texts(requests, dim), products, k, min_price, by="query", dim=dim)
-    return attach_results(distinct_requests(requests, *keep), hits, "query")
+def exact_lists(
+    texts: DataFrame, products: DataFrame, k: int = TOP_K, min_price: float = MIN_PRICE, dim: int = DIM
+) -> Measured:
+    """The result lists of embedded texts by exact search."""
+    return result_lists(recommend_exact(texts, products, k, min_price, by="query", dim=dim), "query")
 
 
-def answer_approximately(
-    requests: DataFrame,
+def approximate_lists(
+    texts: DataFrame,
     index: ListIndex,
-    *keep: str,
     k: int = TOP_K,
     min_price: float = MIN_PRICE,
     n_probe: int | None = None,
     dim: int = DIM,
-) -> DataFrame:
-    """Like ``answer_exactly``, but from an index."""
-    hits = recommend_ann(_embedded_texts(requests, dim), index, k, min_price, n_probe=n_probe, by="query", dim=dim)
-    return attach_results(distinct_requests(requests, *keep), hits, "query")
+) -> Measured:
+    """The result lists of embedded texts from an index."""
+    return result_lists(recommend_ann(texts, index, k, min_price, n_probe=n_probe, by="query", dim=dim), "query")
+
+
+def attach_lists(queries: DataFrame, lists: Measured, by: str = "query") -> DataFrame:
+    """Add each query's ``hits``, which are empty if it has no list."""
+    return lookup_join(queries, lists, [by], "left").withColumn("hits", F.expr("coalesce(hits, array())"))
+
+
+def _metadata(num_results: str, optimization: str | None, elapsed: str | None = None) -> Column:
+    return F.struct(
+        "query",
+        (format_seconds(elapsed) if elapsed else F.expr("string(NULL)")).alias("total_time"),
+        F.expr(f"bigint({num_results}) AS num_results"),
+        F.lit(optimization).cast("string").alias("optimization"),
+    )
 
 
 def nest_responses(
@@ -74,14 +87,19 @@ def nest_responses(
 
     A batch has no time per query, so ``total_time`` is null unless a column of seconds is named.
     """
-    fields = ", ".join(f"hit.{name} AS {name}" for name in RESULT_FIELDS)
-    metadata = F.struct(
-        "query",
-        (format_seconds(elapsed) if elapsed else F.lit(None).cast("string")).alias("total_time"),
-        F.expr("bigint(size(hits)) AS num_results"),
-        F.lit(optimization).cast("string").alias("optimization"),
-    )
-    return answers.select(*keep, F.expr(f"transform(hits, hit -> struct({fields})) AS results"), metadata.alias("metadata"))
+    metadata = _metadata("size(hits)", optimization, elapsed)
+    return answers.select(*keep, F.expr(_RESULTS).alias("results"), metadata.alias("metadata"))
+
+
+def response_lines(requests: DataFrame, lists: Measured, optimization: str | None = None) -> DataFrame:
+    """Each distinct request's response as a line of JSON. A list is rendered once, not once per request."""
+    with_nulls = {"ignoreNullFields": "false"}
+    results = F.to_json(F.expr(_RESULTS), with_nulls)
+    rendered = lists.rows.select("query", results.alias("results"), F.size("hits").alias("n"))
+    metadata = F.to_json(_metadata("coalesce(n, 0)", optimization), with_nulls)
+    line = """concat(
+        '{"request_id":', request_id, ',"results":', coalesce(results, '[]'), ',"metadata":', metadata, '}')"""
+    return lookup_join(requests, rendered, ["query"], "left").withColumn("metadata", metadata).selectExpr(line)
 
 
 def recommendation_coverage(

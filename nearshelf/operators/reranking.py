@@ -5,16 +5,16 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM, MIN_PRICE, OVERFETCH, TOP_K
 from nearshelf.functions.matrices import rounded, to_matrix, to_numbers, unit_rows
 from nearshelf.functions.scoring import Match
 from nearshelf.functions.vectors import l2_normalize
-from nearshelf.operators.catalog import filter_min_price, mean_unit_vectors, product_vectors
+from nearshelf.operators.catalog import filter_min_price
 from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.search import exact_top_k, query_vectors
 from nearshelf.operators.similarity_join import top_matches
+from nearshelf.operators.vectors import mean_unit_vectors, product_vectors
 from nearshelf.sources.storage import cached, measure
 
 
@@ -54,15 +54,16 @@ def diversify_recommendations(
         )
 
     hits = filter_min_price(exact_top_k(queries, products, k * overfetch, ["price"], dim=dim), min_price)
-    vectors = products.selectExpr("row_id", "CAST(embedding AS array<double>) AS vector")
     return (
-        lookup_join(vectors, hits.select("query_id", "row_id", "similarity"), ["row_id"])
+        lookup_join(product_vectors(products, dim=dim), hits.select("query_id", "row_id", "similarity"), ["row_id"])
         .groupBy("query_id")
         .applyInArrow(pick, "query_id bigint, rank int, row_id bigint, similarity double, redundancy double")
     )
 
 
-def refine_queries(queries: DataFrame, products: DataFrame, passes: int = 3, k: int = TOP_K, dim: int = DIM) -> DataFrame:
+def refine_queries(
+    queries: DataFrame, products: DataFrame, passes: int = 3, k: int = TOP_K, dim: int = DIM
+) -> DataFrame:
     """Search, move each query towards its results, and search again (Rocchio's relevance feedback).
 
     After each of the ``passes`` a query's vector is its original unit vector plus the mean unit

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.defaults import APPROXIMATE_SERVICE, EXACT_SERVICE, MIN_PRICE, TOP_K
@@ -21,6 +21,8 @@ from nearshelf.sources.storage import checkpoint
 HIT_FIELDS = {"product_id": "string", "name": "string", "category": "string", "price": "double", "similarity": "double"}
 METADATA_FIELDS = {"query": "string", "total_time": "string", "num_results": "double", "optimization": "string"}
 
+_PRODUCT_IDS = "array_compact(hits.product_id)"
+
 
 def _field(parent: str, path: str, kind: str) -> str:
     """A field of a variant if it has the declared type. A cast alone would turn 7 into '7' and back."""
@@ -29,7 +31,9 @@ def _field(parent: str, path: str, kind: str) -> str:
     return f"IF({accepted}, try_variant_get({parent}, '{path}', '{kind}'), NULL)"
 
 
-def read_bodies(log: DataFrame, hit_fields: Sequence[str] = tuple(HIT_FIELDS), metadata: Sequence[str] = ()) -> DataFrame:
+def read_bodies(
+    log: DataFrame, hit_fields: Sequence[str] = tuple(HIT_FIELDS), metadata: Sequence[str] = ()
+) -> DataFrame:
     """Add the named ``metadata`` fields and ``hits``, which is null unless the ``body`` is readable.
 
     A missing or wrongly typed field is null and spoils nothing else.
@@ -48,7 +52,7 @@ def read_bodies(log: DataFrame, hit_fields: Sequence[str] = tuple(HIT_FIELDS), m
 
 def logged_bodies(log: DataFrame, *keep: str) -> DataFrame:
     """Each response with a body once."""
-    return distinct_rows(log.where("body IS NOT NULL"), "response_id", *keep, "body")
+    return distinct_rows(log.where("body IS NOT NULL"), ["response_id"], *keep, "body")
 
 
 def served_hits(responses: DataFrame, *keep: str) -> DataFrame:
@@ -80,10 +84,10 @@ def audit_responses(log: DataFrame, k: int = TOP_K, min_price: float = MIN_PRICE
         "miscounted": "array_size(hits) != coalesce(num_results, -1)",
         "underpriced": f"exists(hits, hit -> hit.price IS NULL OR hit.price <= double('{min_price}'))",
         "unordered": "array_contains(transform(hits, (hit, i) -> hit.similarity > get(hits, i - 1).similarity), true)",
-        "repeating": "array_size(array_distinct(array_compact(hits.product_id))) < array_size(array_compact(hits.product_id))",
+        "repeating": f"array_size(array_distinct({_PRODUCT_IDS})) < array_size({_PRODUCT_IDS})",
     }
     responses = read_bodies(
-        distinct_rows(log, "response_id", "service", "body"), ("product_id", "price", "similarity"), ("num_results",)
+        distinct_rows(log, ["response_id"], "service", "body"), ("product_id", "price", "similarity"), ("num_results",)
     )
     return responses.groupBy("service").agg(*(F.expr(f"count_if({fault}) AS {name}") for name, fault in faults.items()))
 
@@ -93,20 +97,21 @@ def mirrored_recall(
 ) -> DataFrame:
     """Per day, the share of the exact service's hits that the approximate one gave for the same request."""
 
-    def first_answer_of(service: str):
+    def first_answer_of(service: str) -> Column:
         return F.min_by("products", F.when(F.col("service") == service, F.col("response_id")))
 
+    compared = log.where(F.col("service").isin(exact, approximate))
     mirrored = (
-        read_bodies(logged_bodies(log.where(F.col("service").isin(exact, approximate)), "request_id", "service"), ("product_id",))
+        read_bodies(logged_bodies(compared, "request_id", "service"), ("product_id",))
         .where("hits IS NOT NULL")
-        .withColumn("products", F.expr("array_distinct(array_compact(hits.product_id))"))
+        .withColumn("products", F.expr(f"array_distinct({_PRODUCT_IDS})"))
         .groupBy("request_id")
         .agg(first_answer_of(exact).alias("exact"), first_answer_of(approximate).alias("approximate"))
         .dropna()
         .selectExpr("request_id", "size(exact) AS wanted", "size(array_intersect(exact, approximate)) AS found")
     )
     return (
-        distinct_rows(requests, "request_id", F.expr("date(requested_at) AS day"))
+        distinct_rows(requests, ["request_id"], F.expr("date(requested_at) AS day"))
         .join(mirrored, "request_id")
         .groupBy("day")
         .agg(
@@ -141,7 +146,8 @@ def stale_price_audit(log: DataFrame, updates: DataFrame) -> DataFrame:
     Hits and updates go onto one timeline per product, on which the latest update is carried
     forward. Joining them instead would pair every hit of a popular product with all its updates.
     """
-    changes = distinct_rows(updates.where(KNOWN_OP), "update_id", "product_id", "changed_at", "op", "price").selectExpr(
+    known = distinct_rows(updates.where(KNOWN_OP), ["update_id"], "product_id", "changed_at", "op", "price")
+    changes = known.selectExpr(
         "product_id", "changed_at AS moment", "update_id", "(changed_at, update_id, op, price) AS change"
     )
     hits = served_hits(read_bodies(logged_bodies(log, "served_at"), ("product_id", "price")), "served_at")

@@ -16,10 +16,11 @@ from nearshelf.functions.pair_filters import above_min_price, in_wanted_category
 from nearshelf.functions.scalars import price_above
 from nearshelf.functions.scoring import Match
 from nearshelf.functions.vectors import to_distance
-from nearshelf.operators.catalog import DETAILS, extract_vectors, filter_min_price, product_vectors
+from nearshelf.operators.catalog import DETAILS, filter_min_price
 from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.ordering import first_rows
 from nearshelf.operators.similarity_join import similarity_join, top_matches
+from nearshelf.operators.vectors import extract_vectors, product_vectors
 from nearshelf.sources.storage import checkpoint
 
 

@@ -2,7 +2,7 @@
 
 Pairs are never produced by a Spark join. Vectors are brought together in blocks, each task
 multiplies its blocks as matrices, and only the pairs that a ``Match`` keeps become rows. Both sides
-hold usable vectors in a column named ``vector``; their other columns pass through.
+hold vectors of one length in a column named ``vector``; their other columns pass through.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from pyspark.sql import types as T
 from nearshelf.functions.scoring import Block, Match, matching_pairs
 from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.ordering import first_rows
-from nearshelf.session import TILE_ROWS
-from nearshelf.sources.storage import measure
+from nearshelf.session import TILE_ROWS, task_count
+from nearshelf.sources.storage import Measured, measure
 
 
-def top_matches(queries: DataFrame, items: DataFrame, match: Match, by: str = "query_id") -> DataFrame:
+def top_matches(queries: DataFrame | Measured, items: DataFrame, match: Match, by: str = "query_id") -> DataFrame:
     """Each query's matches over all items, with their ``rank``."""
     return rank_matches(similarity_join(queries, items, match), match, by)
 
@@ -33,17 +33,17 @@ def rank_matches(pairs: DataFrame, match: Match, by: str = "query_id") -> DataFr
     return first_rows(pairs, [by, match.per] if match.per else [by], [F.desc("similarity"), match.item_id], k)
 
 
-def similarity_join(queries: DataFrame, items: DataFrame, match: Match) -> DataFrame:
+def similarity_join(queries: DataFrame | Measured, items: DataFrame, match: Match) -> DataFrame:
     """The pairs that ``match`` keeps. With a ``k``, these are the best of each task, yet to be ranked.
 
     The queries are measured first. If they are few they are broadcast, and the items are scored
     where they are read, without a shuffle. Otherwise both sides are cut into tiles.
     """
-    spark = queries.sparkSession
+    spark = items.sparkSession
     measured = measure(queries)
     if not measured.broadcastable:
         return tiled_similarity_join(measured.rows, items, match)
-    schema = _pair_schema(queries, items, match)
+    schema = _pair_schema(measured.rows, items, match)
     if measured.count == 0:
         return spark.createDataFrame([], schema).limit(0)
 
@@ -103,7 +103,8 @@ def tiled_similarity_join(queries: DataFrame, items: DataFrame, match: Match, li
         offered = tile.select(item_columns).filter(pc.invert(tile["_is_query"]))
         yield from matching_pairs(Block.of(asking.combine_chunks()), [Block.of(offered.combine_chunks())], match)
 
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    # Tiles are few and heavy, so several tasks per core keep two of them from queueing in one.
+    tasks = max(task_count(spark), 4 * spark.sparkContext.defaultParallelism)
     return tiles.repartition(tasks, "_zone", "_tile").groupBy("_zone", "_tile").applyInArrow(score_tile, schema)
 
 

@@ -37,10 +37,9 @@ def estimate_percentiles(sketches: DataFrame, percents: Sequence[int] = (50, 95,
 def approx_traffic_counts(requests: DataFrame) -> DataFrame:
     """Requests and estimated distinct texts and callers: per service and day, per service, and in all."""
     # Hashing keeps long texts out of the shuffle, and the sketch would ignore an empty string.
+    text = F.xxhash64(request_text()).alias("text")
     days = (
-        distinct_rows(
-            requests, "request_id", "service", F.expr("date(requested_at) AS day"), F.xxhash64(request_text()).alias("text"), "caller_id"
-        )
+        distinct_rows(requests, ["request_id"], "service", F.expr("date(requested_at) AS day"), text, "caller_id")
         .groupBy("service", "day")
         .agg(
             F.count("*").alias("requests"),

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from nearshelf.defaults import DIM, MIN_PRICE, TOP_K
 from nearshelf.functions.scalars import price_above
 from nearshelf.functions.scoring import Match
-from nearshelf.functions.vectors import cosine_distance
-from nearshelf.operators.catalog import product_vectors
-from nearshelf.operators.clustering import nearest_lists
+from nearshelf.functions.vectors import cosine_distance, l2_normalize
+from nearshelf.operators.clustering import Centroids, nearest_lists
 from nearshelf.operators.joins import lookup_join, null_safe_join
 from nearshelf.operators.list_index import ListIndex
 from nearshelf.operators.ordering import first_row, first_rows, preceding
 from nearshelf.operators.search import filter_then_limit, query_vectors
 from nearshelf.operators.similarity_join import similarity_join
+from nearshelf.operators.vectors import extract_vectors, product_vectors
 from nearshelf.sources.storage import Measured, checkpoint, measure
 
 KNOWN_OP = "op IN ('upsert', 'delete')"
@@ -47,14 +47,16 @@ def _untouched(rows: DataFrame, touched: Measured) -> DataFrame:
 
 def as_changes(products: DataFrame) -> DataFrame:
     """A catalog snapshot as upserts that are older than any update."""
-    return products.selectExpr("*", "'upsert' AS op", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "bigint(NULL) AS update_id")
+    return products.selectExpr(
+        "*", "'upsert' AS op", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "bigint(NULL) AS update_id"
+    )
 
 
 def merge_changes(state: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge a feed into the winning changes so far.
 
-    Deletes stay as rows, so that an older upsert in a later feed cannot bring a product back. Only
-    the rows that the feed touches go through a shuffle.
+    Deletes stay as rows, so that an older upsert in a later feed cannot bring a product back. While
+    the ids of a feed can be broadcast, only the rows that it touches go through a shuffle.
     """
     touched = _touched_rows(updates)
     # Rows of the first snapshot lose against every update, so they need not compete.
@@ -67,11 +69,11 @@ def live_products(state: DataFrame) -> DataFrame:
     return state.where("op = 'upsert'").drop("op", "changed_at")
 
 
-def index_changes(updates: DataFrame, centroids: DataFrame, dim: int = DIM) -> DataFrame:
+def index_changes(updates: DataFrame, centroids: Centroids, dim: int = DIM) -> DataFrame:
     """The winning changes of a feed, with unit vector and list wherever the product can be searched."""
     winners = checkpoint(latest_changes(updates))
     filed = nearest_lists(product_vectors(winners.where("op = 'upsert'"), dim=dim), centroids).drop("probes")
-    return winners.drop("embedding").join(filed, "row_id", "left")
+    return winners.drop("embedding").join(filed.withColumn("vector", l2_normalize("vector")), "row_id", "left")
 
 
 def apply_index_changes(index: ListIndex, changes: DataFrame) -> ListIndex:
@@ -90,7 +92,7 @@ def list_churn(before: ListIndex, after: ListIndex) -> DataFrame:
     places = (
         before.members.selectExpr("list_id", "row_id", "true AS was")
         .join(after.members.selectExpr("list_id", "row_id", "true AS now"), ["list_id", "row_id"], "full")
-        .unionByName(after.centroids.select("list_id"), allowMissingColumns=True)
+        .unionByName(after.centroids.table.select("list_id"), allowMissingColumns=True)
     )
     return places.groupBy("list_id").agg(
         F.expr("count(was) AS size_before"),
@@ -123,7 +125,8 @@ def lists_before_and_after(
     per_catalog = pairs.withColumn("catalog", F.expr("explode(IF(era = 'both', array('old', 'new'), array(era)))"))
     keyed = per_catalog.selectExpr("(query_id, catalog) AS list", "row_id", "price", "similarity")
     nearest = first_rows(keyed, ["list"], [F.desc("similarity"), "row_id"], k)
-    return filter_then_limit(nearest, price_above(min_price), k, "list").select("list.*", "rank", "row_id", "similarity")
+    lists = filter_then_limit(nearest, price_above(min_price), k, "list")
+    return lists.select("list.*", "rank", "row_id", "similarity")
 
 
 def compare_lists(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -143,7 +146,7 @@ def embedding_drift(products: DataFrame, updates: DataFrame, dim: int = DIM) ->
     Versions are ordered by their keys alone. Vectors are then joined by version, not by row, so a
     product that changes all the time crowds no task.
     """
-    usable = product_vectors(updates.where("op = 'upsert'"), "update_id", "changed_at", dim=dim)
+    usable = extract_vectors(updates.where("op = 'upsert'"), "embedding", "row_id", "update_id", "changed_at", dim=dim)
     upserts = checkpoint(usable.dropDuplicates(["update_id"]))
     steps = preceding(
         upserts.drop("vector"),
@@ -151,7 +154,8 @@ def embedding_drift(products: DataFrame, updates: DataFrame, dim: int = DIM) ->
         ["changed_at", "update_id"],
         previous=(F.max, F.struct("changed_at", "update_id")),
     ).selectExpr("update_id", "previous.update_id AS previous_update_id")
-    originals = product_vectors(lookup_join(products, upserts.select("row_id").distinct(), ["row_id"]), dim=dim)
+    updated = lookup_join(products, upserts.select("row_id").distinct(), ["row_id"])
+    originals = extract_vectors(updated, "embedding", "row_id", dim=dim)
     earlier = upserts.unionByName(originals, allowMissingColumns=True).selectExpr(
         "row_id", "update_id AS previous_update_id", "vector AS previous_vector"
     )

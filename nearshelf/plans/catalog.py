@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nearshelf.functions import vectors
 from nearshelf.jobs import catalog as jobs
 from nearshelf.operators import catalog, updates
+from nearshelf.operators import vectors as vector_tables
 from nearshelf.operators.catalog import DETAILS
 from nearshelf.operators.joins import lookup_join
 from nearshelf.sources.storage import scratch_folder
@@ -22,8 +23,13 @@ def _norm() -> Column:
     return vectors.l2_norm("embedding").alias("norm")
 
 
+def _searchable(products: DataFrame, *keep: str) -> DataFrame:
+    return vector_tables.extract_vectors(products, "embedding", "row_id", *keep)
+
+
 def _described(products: DataFrame) -> DataFrame:
-    return products.select("row_id", *DETAILS, _dim(), vectors.finite_components("embedding").alias("finite_components"))
+    finite = vectors.finite_components("embedding").alias("finite_components")
+    return products.select("row_id", *DETAILS, _dim(), finite)
 
 
 def generate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,28 +91,28 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rectangular set of vectors that searches work on."""
-    return catalog.product_vectors(PRODUCTS.load(spark, data_dir))
+    return _searchable(PRODUCTS.load(spark, data_dir))
 
 
 def l2_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every searchable product's embedding scaled to length 1."""
-    searchable = catalog.product_vectors(PRODUCTS.load(spark, data_dir))
+    searchable = _searchable(PRODUCTS.load(spark, data_dir))
     return searchable.select("row_id", vectors.l2_normalize("vector").alias("unit"))
 
 
 def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How typical every product is: its similarity to the centre of its category."""
-    searchable = catalog.product_vectors(PRODUCTS.load(spark, data_dir), "category")
-    centres = catalog.mean_unit_vectors(searchable, "category").selectExpr("category", "vector AS centre")
+    searchable = _searchable(PRODUCTS.load(spark, data_dir), "category")
+    centres = vector_tables.mean_unit_vectors(searchable, "category").selectExpr("category", "vector AS centre")
     similarity = vectors.cosine_similarity("vector", "centre").alias("similarity")
     return lookup_join(searchable, centres, ["category"]).select("row_id", "category", similarity)
 
 
 def cosine_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far all updates together have moved each changed product from its snapshot embedding."""
-    before = catalog.product_vectors(PRODUCTS.load(spark, data_dir))
+    before = _searchable(PRODUCTS.load(spark, data_dir))
     changed = updates.live_products(updates.latest_changes(PRODUCT_UPDATES.load(spark, data_dir)))
-    after = catalog.product_vectors(changed, "update_id").withColumnRenamed("vector", "updated")
+    after = _searchable(changed, "update_id").withColumnRenamed("vector", "updated")
     distance = vectors.cosine_distance("vector", "updated").alias("distance")
     return lookup_join(before, after, ["row_id"]).select("row_id", "update_id", distance)
 

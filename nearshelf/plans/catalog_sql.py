@@ -1,6 +1,15 @@
 """The catalog queries in DuckDB SQL."""
 
-from nearshelf.plans.shared_sql import MERGED_CATALOG, SEARCHABLE, SELLABLE, category_centres, cosine, norm, unit, usable
+from nearshelf.plans.shared_sql import (
+    MERGED_CATALOG,
+    SEARCHABLE,
+    SELLABLE,
+    category_centres,
+    cosine,
+    norm,
+    unit,
+    usable,
+)
 
 DESCRIBED_PRODUCTS = """
 SELECT row_id, product_id, name, category, price, len(embedding)::INT AS dim,

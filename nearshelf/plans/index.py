@@ -10,7 +10,7 @@ from nearshelf.functions.scoring import Match
 from nearshelf.jobs import index as jobs
 from nearshelf.jobs import recommend as recommend_jobs
 from nearshelf.operators import list_index, recall
-from nearshelf.operators.clustering import centroid_vectors
+from nearshelf.operators.clustering import Centroids
 from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.list_index import ListIndex
 from nearshelf.operators.search import query_vectors
@@ -23,7 +23,7 @@ def _learnt_index(spark: SparkSession, data_dir: str) -> ListIndex:
 
 
 def _given_index(spark: SparkSession, data_dir: str) -> ListIndex:
-    return list_index.file_products(PRODUCTS.load(spark, data_dir), centroid_vectors(LIST_CENTROIDS.load(spark, data_dir)))
+    return list_index.file_products(PRODUCTS.load(spark, data_dir), Centroids.of(LIST_CENTROIDS.load(spark, data_dir)))
 
 
 def _products_and_centroids(data_dir: str) -> tuple[str, str]:

@@ -17,7 +17,8 @@ def service_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of each load test and service."""
-    return jobs.run_report(spark, LATENCY_SAMPLES.path(data_dir), LOAD_RUNS.path(data_dir), scratch_folder(spark))["report"]
+    paths = LATENCY_SAMPLES.path(data_dir), LOAD_RUNS.path(data_dir)
+    return jobs.run_report(spark, *paths, scratch_folder(spark))["report"]
 
 
 def compare_services(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,7 +138,8 @@ tests AS (
     SELECT run_id, service, avg(latency_s) FILTER (iteration = 1) AS cold, avg(latency_s) FILTER (iteration > 1) AS warm
     FROM successes GROUP BY ALL
 )
-SELECT service, count(*) AS runs, avg(cold) AS mean_cold_s, avg(warm) AS mean_warm_s, median(cold / warm) AS median_ratio
+SELECT service, count(*) AS runs, avg(cold) AS mean_cold_s, avg(warm) AS mean_warm_s,
+       median(cold / warm) AS median_ratio
 FROM tests WHERE cold IS NOT NULL AND warm > 0 GROUP BY service
 """
 

@@ -14,7 +14,8 @@ def _number(parent: str, path: str) -> str:
 
 _HITS = f"""responses AS MATERIALIZED (SELECT DISTINCT *, if(json_valid(body), body, NULL) AS valid FROM response_log),
 readable AS MATERIALIZED (
-    SELECT *, json_extract(valid, '$.results[*]') AS results FROM responses WHERE json_type(valid, '$.results') = 'ARRAY'
+    SELECT *, json_extract(valid, '$.results[*]') AS results
+    FROM responses WHERE json_type(valid, '$.results') = 'ARRAY'
 ),
 hits AS MATERIALIZED (
     SELECT response_id, rank::INT AS rank, {_text("hit", "product_id")} AS product_id, {_text("hit", "name")} AS name,

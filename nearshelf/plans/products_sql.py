@@ -8,7 +8,10 @@ filed AS MATERIALIZED (
     SELECT * FROM searchable WHERE category IS NOT NULL AND (list_max(embedding) != 0 OR list_min(embedding) != 0)
 ),
 {category_centres("filed")},
-fits AS (SELECT category, row_id, {cosine("embedding", "centre")} AS similarity, members FROM filed JOIN centres USING (category))
+fits AS (
+    SELECT category, row_id, {cosine("embedding", "centre")} AS similarity, members
+    FROM filed JOIN centres USING (category)
+)
 SELECT category, row_number() OVER (PARTITION BY category ORDER BY similarity, row_id)::INT AS rank,
        row_id, similarity, members
 FROM fits QUALIFY rank <= 10

@@ -55,7 +55,9 @@ SELECT day, requests, texts, embedded, sum(embedded) OVER (ORDER BY day)::BIGINT
 
 ALL_SCORES = f"WITH {SCORES} SELECT query_id, row_id, similarity, round(1 - similarity, 9) AS distance FROM scores"
 
-NEAREST_PRODUCTS = f"WITH {SCORES} SELECT query_id, place::INT AS rank, row_id, similarity FROM scores WHERE place <= 10"
+NEAREST_PRODUCTS = f"""
+WITH {SCORES} SELECT query_id, place::INT AS rank, row_id, similarity FROM scores WHERE place <= 10
+"""
 
 NEAREST_PRODUCTS_WITH_DETAILS = f"""
 WITH {SCORES}
@@ -120,7 +122,8 @@ RECOMMENDATION_CHANGES = f"""
 WITH {ASKING}, {BOTH_CATALOGS},
 scores AS MATERIALIZED (
     SELECT era, query_id, row_id, price,
-           row_number() OVER (PARTITION BY era, query_id ORDER BY {cosine("query_vec", "embedding")} DESC, row_id) AS place
+           {cosine("query_vec", "embedding")} AS similarity,
+           row_number() OVER (PARTITION BY era, query_id ORDER BY similarity DESC, row_id) AS place
     FROM asking, catalogs
 ),
 lists AS (

@@ -54,12 +54,14 @@ def stream_index_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark)
     assign_index_lists(spark, PRODUCTS.path(data_dir), LIST_CENTROIDS.path(data_dir), folder)
     index = catalog.stream_index_upserts(spark, PRODUCT_UPDATES.path(data_dir), folder).load()
-    return index.lookup.select("row_id", "price", "update_id").join(index.members.select("row_id", "list_id"), "row_id", "left")
+    lists = index.members.select("row_id", "list_id")
+    return index.lookup.select("row_id", "price", "update_id").join(lists, "row_id", "left")
 
 
 def stream_running_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved query's ten best sellable products, once the whole catalog has arrived."""
-    return catalog.stream_running_top_k(spark, PRODUCTS.path(data_dir), SAVED_QUERIES.path(data_dir), scratch_folder(spark))
+    paths = PRODUCTS.path(data_dir), SAVED_QUERIES.path(data_dir)
+    return catalog.stream_running_top_k(spark, *paths, scratch_folder(spark))
 
 
 def stream_query_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from nearshelf.plans.shared_sql import (
 REQUEST_ANSWERS = f"""
 WITH {TEXT_LISTS},
 answers AS (
-    SELECT query, list(product_id ORDER BY rank) AS ids, max(similarity) AS top_similarity FROM text_lists GROUP BY query
+    SELECT query, list(product_id ORDER BY rank) AS ids, max(similarity) AS top_similarity
+    FROM text_lists GROUP BY query
 )
 SELECT request_id, query, coalesce(ids, []) AS product_ids, len(product_ids)::INT AS num_results, top_similarity
 FROM requests LEFT JOIN answers USING (query)

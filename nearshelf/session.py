@@ -25,6 +25,12 @@ TASK_ROWS = Limit("spark.nearshelf.taskRows", 250_000)
 # The number of vectors on either side of one tile of a shuffled similarity join.
 TILE_ROWS = Limit("spark.nearshelf.tileRows", 16_384)
 
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to ask for where Spark's own choice, which goes by bytes, would mislead."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,7 +92,7 @@ def _size_in_bytes(field: T.StructField) -> str:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several passes. Lost blocks are computed again."""
-    if rows.is_cached:
+    if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
     try:
@@ -115,15 +116,26 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_sorted(rows: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Write a table with the rows of each key together, for keys too small for a folder of their own.
+
+    A reader of some keys skips the others by the statistics of Parquet's pages.
+    """
+    return write_table(rows.hint("rebalance", *keys).sortWithinPartitions(*keys), path)
+
+
+def concurrently[Result](spark: SparkSession, **steps: Callable[[], Result]) -> dict[str, Result]:
+    """Run independent steps at the same time, so that one fills the cores that another leaves idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+    return {name: step.result() for name, step in running.items()}
+
+
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    """Write independent tables into ``folder`` at the same time, each under its name, and return them."""
+    """Write independent tables into ``folder``, each under its name, and return them."""
     spark = next(iter(tables.values())).sparkSession
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(spark)(write_table), rows, f"{folder}/{name}")
-            for name, rows in tables.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+    writes = {name: partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()}
+    return concurrently(spark, **writes)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:

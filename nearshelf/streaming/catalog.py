@@ -8,12 +8,16 @@ from nearshelf.defaults import DIM, MIN_PRICE, TOP_K
 from nearshelf.functions.scoring import Match
 from nearshelf.jobs.index_store import StoredIndex
 from nearshelf.operators import search, updates
-from nearshelf.operators.catalog import filter_min_price, product_vectors
+from nearshelf.operators.catalog import filter_min_price
 from nearshelf.operators.similarity_join import rank_matches, similarity_join
+from nearshelf.operators.vectors import product_vectors
 from nearshelf.sources.ledger import Ledger
 from nearshelf.sources.storage import checkpoint
 from nearshelf.sources.tables import PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES
-from nearshelf.streaming.runner import Pace, run_stream
+from nearshelf.streaming.runner import Output, Pace, run_stream
+
+BEST_PRODUCTS = Output("best_products", snapshots=True)
+ALERTS = Output("alerts")
 
 
 def stream_index_upserts(
@@ -29,7 +33,7 @@ def stream_index_upserts(
 
     def file_changes(batch: DataFrame, number: int) -> DataFrame:
         quarantine.write(number, updates.unknown_updates(batch))
-        return updates.index_changes(batch, index.table("centroids"), dim)
+        return updates.index_changes(batch, index.as_built.centroids, dim)
 
     feed = PRODUCT_UPDATES.stream(spark, updates_path, pace.files_per_batch)
     run_stream(feed, index.streamed_changes, file_changes, pace)
@@ -50,17 +54,18 @@ def stream_running_top_k(
 
     Each product is scored once; the best of a batch then compete with the stored lists.
     """
-    table, match = Ledger(spark, f"{out_dir}/best_products", "batch"), Match(k)
+    table, match = BEST_PRODUCTS.ledger(spark, out_dir), Match(k)
     queries = search.query_vectors(SAVED_QUERIES.read(spark, queries_path), dim=dim)
 
     def update_lists(batch: DataFrame, _: int) -> DataFrame:
-        pairs = similarity_join(queries, product_vectors(filter_min_price(batch, min_price), "product_id", dim=dim), match)
+        sellable = product_vectors(filter_min_price(batch, min_price), "product_id", dim=dim)
+        pairs = similarity_join(queries, sellable, match)
         if lists := table.latest():
             pairs = pairs.unionByName(lists.drop("rank"))
         return rank_matches(pairs, match).select("query_id", "rank", "row_id", "product_id", "similarity")
 
     run_stream(PRODUCTS.stream(spark, products_path, pace.files_per_batch), table, update_lists, pace)
-    return table.latest()
+    return BEST_PRODUCTS.read(spark, out_dir)
 
 
 def stream_query_alerts(
@@ -73,8 +78,11 @@ def stream_query_alerts(
     pace: Pace = Pace(),
 ) -> DataFrame | None:
     """Append an alert whenever a new or changed product is close to a saved query and above its floor."""
-    table = Ledger(spark, f"{out_dir}/alerts", "batch")
     queries = SAVED_QUERIES.read(spark, queries_path)
     feed = PRODUCT_UPDATES.stream(spark, updates_path, pace.files_per_batch).dropDuplicates(["update_id"])
-    run_stream(feed, table, lambda batch, _: search.matching_updates(queries, checkpoint(batch), min_similarity, dim), pace)
-    return table.read()
+
+    def alerts(batch: DataFrame, _: int) -> DataFrame:
+        return search.matching_updates(queries, checkpoint(batch), min_similarity, dim)
+
+    run_stream(feed, ALERTS.ledger(spark, out_dir), alerts, pace)
+    return ALERTS.read(spark, out_dir)

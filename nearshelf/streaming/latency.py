@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearshelf.functions.scalars import finite_or_null
 from nearshelf.operators.latency import timed_samples
 from nearshelf.operators.latency_timeline import latency_windows, merge_bursts
 from nearshelf.operators.ordering import first_row
-from nearshelf.functions.scalars import finite_or_null
-from nearshelf.sources.ledger import Ledger
 from nearshelf.sources.tables import LATENCY_SAMPLES
-from nearshelf.streaming.runner import Pace, run_stream
+from nearshelf.streaming.runner import Output, Pace, run_stream
+
+WINDOWS = Output("windows", view=lambda rows: first_row(rows, ["service", "window_start"], [F.desc("batch")]))
+BURSTS = Output("bursts", snapshots=True, view=lambda rows: rows.where("failures >= 3"))
 
 
 def stream_latency_windows(
@@ -21,23 +23,20 @@ def stream_latency_windows(
 
     Each batch stores only the windows that it changed; a window's latest row is its value.
     """
-    table = Ledger(spark, f"{out_dir}/windows", "batch")
     windows = latency_windows(LATENCY_SAMPLES.stream(spark, samples_path, pace.files_per_batch), minutes)
-    run_stream(windows, table, lambda changed, _: changed, pace, "update")
-    stored = table.read()
-    return stored and first_row(stored, ["service", "window_start"], [F.desc("batch")]).drop("batch")
+    run_stream(windows, WINDOWS.ledger(spark, out_dir), lambda changed, _: changed, pace, "update")
+    return WINDOWS.read(spark, out_dir)
 
 
 def stream_failure_bursts(
-    spark: SparkSession, samples_path: str, out_dir: str, gap_s: int = 60, smallest: int = 3, pace: Pace = Pace()
+    spark: SparkSession, samples_path: str, out_dir: str, gap_s: int = 60, pace: Pace = Pace()
 ) -> DataFrame | None:
-    """Keep each endpoint's bursts of failures current.
+    """Keep each endpoint's bursts of three or more failures current.
 
-    Bursts below the ``smallest`` size are stored too, since a late failure may join two of them.
+    Smaller ones are stored too, since a late failure may join two of them.
     """
-    table = Ledger(spark, f"{out_dir}/bursts", "batch")
+    table = BURSTS.ledger(spark, out_dir)
     samples = LATENCY_SAMPLES.stream(spark, samples_path, pace.files_per_batch)
     failures = timed_samples(samples.where(finite_or_null("latency_s").isNull()), "endpoint", "started_at")
     run_stream(failures, table, lambda batch, _: merge_bursts(batch, table.latest(), gap_s), pace)
-    stored = table.latest()
-    return stored and stored.where(f"failures >= {smallest}")
+    return BURSTS.read(spark, out_dir)

@@ -9,24 +9,40 @@ from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM, MIN_PRICE, TOP_K
 from nearshelf.functions.scalars import epoch_micros
+from nearshelf.functions.text import ModelLoader, load_stand_in_model
 from nearshelf.jobs.index import build_ann_index
 from nearshelf.jobs.index_store import StoredIndex
-from nearshelf.operators.embedding import daily_texts
 from nearshelf.operators.ordering import distinct_rows, first_row, first_rows
-from nearshelf.operators.requests import answer_approximately, answer_exactly, distinct_requests
-from nearshelf.sources.ledger import Ledger
-from nearshelf.sources.storage import checkpoint
+from nearshelf.operators.requests import (
+    approximate_lists,
+    attach_lists,
+    daily_texts,
+    distinct_requests,
+    embedded_texts,
+    exact_lists,
+)
+from nearshelf.sources.storage import Measured, checkpoint
 from nearshelf.sources.tables import PRODUCTS, RESPONSE_LOG, SEARCH_REQUESTS
-from nearshelf.streaming.runner import Pace, run_stream
+from nearshelf.streaming.runner import Output, Pace, run_stream
+
+RESPONSES = Output("responses")
+TOP_QUERIES = Output("top_queries", snapshots=True)
+OUTCOMES = Output(
+    "outcomes", view=lambda rows: first_row(rows, ["request_id"], [F.asc_nulls_last("delay_s"), "response_id"])
+)
 
 
 def _answer_stream(
-    spark: SparkSession, requests_path: str, out_dir: str, answer: Callable[[DataFrame], DataFrame], pace: Pace
+    spark: SparkSession, requests_path: str, out_dir: str, search: Callable[[DataFrame], Measured], pace: Pace
 ) -> DataFrame | None:
-    table = Ledger(spark, f"{out_dir}/responses", "batch")
+    def answer(batch: DataFrame, _: int) -> DataFrame:
+        batch = checkpoint(batch)
+        return attach_lists(batch, search(batch))
+
+    table = RESPONSES.ledger(spark, out_dir)
     requests = distinct_requests(SEARCH_REQUESTS.stream(spark, requests_path, pace.files_per_batch))
-    run_stream(requests, table, lambda batch, _: answer(checkpoint(batch)), pace)
-    return table.read()
+    run_stream(requests, table, answer, pace)
+    return RESPONSES.read(spark, out_dir)
 
 
 def stream_recommend_exact(
@@ -36,16 +52,17 @@ def stream_recommend_exact(
     out_dir: str,
     k: int = TOP_K,
     min_price: float = MIN_PRICE,
+    load_model: ModelLoader = load_stand_in_model,
     dim: int = DIM,
     pace: Pace = Pace(),
 ) -> DataFrame | None:
     """Answer each arriving request once by exact search. Every micro-batch scans the catalog."""
     products = PRODUCTS.read(spark, products_path)
 
-    def answer(requests: DataFrame) -> DataFrame:
-        return answer_exactly(requests, products, k=k, min_price=min_price, dim=dim)
+    def search(requests: DataFrame) -> Measured:
+        return exact_lists(embedded_texts(requests, load_model, dim), products, k, min_price, dim)
 
-    return _answer_stream(spark, requests_path, out_dir, answer, pace)
+    return _answer_stream(spark, requests_path, out_dir, search, pace)
 
 
 def stream_recommend_ann(
@@ -57,16 +74,17 @@ def stream_recommend_ann(
     k: int = TOP_K,
     min_price: float = MIN_PRICE,
     n_probe: int | None = None,
+    load_model: ModelLoader = load_stand_in_model,
     dim: int = DIM,
     pace: Pace = Pace(),
 ) -> DataFrame | None:
     """Answer each arriving request once from a stored index, which is built first if there is none."""
     index = (StoredIndex.find(spark, index_dir) or build_ann_index(spark, products_path, index_dir, dim=dim)).load()
 
-    def answer(requests: DataFrame) -> DataFrame:
-        return answer_approximately(requests, index, k=k, min_price=min_price, n_probe=n_probe, dim=dim)
+    def search(requests: DataFrame) -> Measured:
+        return approximate_lists(embedded_texts(requests, load_model, dim), index, k, min_price, n_probe, dim)
 
-    return _answer_stream(spark, requests_path, out_dir, answer, pace)
+    return _answer_stream(spark, requests_path, out_dir, search, pace)
 
 
 def stream_top_queries(
@@ -77,7 +95,7 @@ def stream_top_queries(
     Counts only grow, so a text can enter a list only in a batch that changes its count. The new lists
     therefore follow from the old ones and the changed counts alone.
     """
-    table = Ledger(spark, f"{out_dir}/top_queries", "batch")
+    table = TOP_QUERIES.ledger(spark, out_dir)
 
     def update_lists(changed: DataFrame, _: int) -> DataFrame:
         if lists := table.latest():
@@ -87,7 +105,7 @@ def stream_top_queries(
 
     counts = daily_texts(SEARCH_REQUESTS.stream(spark, requests_path, pace.files_per_batch))
     run_stream(counts, table, update_lists, pace, "update")
-    return table.latest()
+    return TOP_QUERIES.read(spark, out_dir)
 
 
 def stream_request_outcomes(
@@ -98,17 +116,16 @@ def stream_request_outcomes(
     A request is stored as unanswered at once, and every timely response stores a better outcome for
     it. Nothing waits for a deadline, so the table is right for all that has arrived.
     """
-    table = Ledger(spark, f"{out_dir}/outcomes", "batch")
     requests = SEARCH_REQUESTS.stream(spark, requests_path, pace.files_per_batch)
     responses = RESPONSE_LOG.stream(spark, responses_path, pace.files_per_batch)
     timeout = timeout_s * 1_000_000
     # Joining on a slot of time as well spreads the responses of a request that is retried without end.
     slot = 10 * timeout + 1
-    asked = distinct_rows(requests, "request_id", "service", epoch_micros("requested_at").alias("asked")).withColumn(
+    asked = distinct_rows(requests, ["request_id"], "service", epoch_micros("requested_at").alias("asked")).withColumn(
         "slot", F.expr(f"explode(sequence(asked div {slot}, (asked + {timeout}) div {slot}))")
     )
     served = distinct_rows(
-        responses, "response_id", "request_id", "service", "http_status", epoch_micros("served_at").alias("served")
+        responses, ["response_id"], "request_id", "service", "http_status", epoch_micros("served_at").alias("served")
     ).withColumn("slot", F.expr(f"served div {slot}"))
     answered = (
         asked.join(served, ["request_id", "service", "slot"])
@@ -123,10 +140,5 @@ def stream_request_outcomes(
     )
     unanswered = requests.selectExpr("request_id", "service", "'unanswered' AS outcome")
     outcomes = answered.unionByName(unanswered, allowMissingColumns=True)
-    run_stream(outcomes, table, lambda batch, _: _best_outcomes(batch), pace)
-    stored = table.read()
-    return stored and _best_outcomes(stored).drop("batch")
-
-
-def _best_outcomes(outcomes: DataFrame) -> DataFrame:
-    return first_row(outcomes, ["request_id"], [F.asc_nulls_last("delay_s"), "response_id"])
+    run_stream(outcomes, OUTCOMES.ledger(spark, out_dir), lambda batch, _: OUTCOMES.view(batch), pace)
+    return OUTCOMES.read(spark, out_dir)

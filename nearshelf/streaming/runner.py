@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nearshelf.sources.ledger import Ledger
 
@@ -26,6 +26,28 @@ class Pace:
     every: str | None = None
 
 
+@dataclass(frozen=True)
+class Output:
+    """A table that a stream keeps in its output folder. It can be read while the stream runs.
+
+    With ``snapshots`` each micro-batch stores the whole table, otherwise only what it adds. ``view``
+    turns the stored rows into the result.
+    """
+
+    name: str
+    snapshots: bool = False
+    view: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def ledger(self, spark: SparkSession, out_dir: str) -> Ledger:
+        return Ledger(spark, f"{out_dir}/{self.name}", "batch")
+
+    def read(self, spark: SparkSession, out_dir: str) -> DataFrame | None:
+        """The table as of the last finished micro-batch; ``None`` before the first."""
+        ledger = self.ledger(spark, out_dir)
+        stored = ledger.latest() if self.snapshots else ledger.read()
+        return None if stored is None else self.view(stored).drop("batch")
+
+
 def run_stream(
     rows: DataFrame,
     table: Ledger,

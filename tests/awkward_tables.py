@@ -147,7 +147,8 @@ class Maker:
         }
         whole = json.dumps({"results": results, "metadata": self.pick(*[metadata] * 8, None, "none")})
         broken = [whole[:-1], whole[: len(whole) // 2], f"{whole} x", whole + whole, f"{whole},1]", f"[{whole}]"]
-        other = ["", "null", "<html></html>", '{"detail": "gone"}', '{"results": {}}', '{"results": "[]"}', "{'results': []}"]
+        other = ["", "null", "<html></html>", '{"detail": "gone"}']
+        other += ['{"results": {}}', '{"results": "[]"}', "{'results': []}"]
         return self.pick(*[whole] * 7, f" {whole}\n", None, self.pick(*broken), self.pick(*other))
 
     def response_log(self):
@@ -204,12 +205,16 @@ class Maker:
 
     def message(self):
         seconds = self.pick("0.100", "0.100", "0.000", "12.5", f"{self.random.random():.3f}")
-        step = f"{self.pick('', '  ')}Step 1 ({self.pick('Embedding', 'Lookup', 'a (b)', '')}):{self.pick('', '   ')}{seconds}s"
+        indent, label = self.pick("", "  "), self.pick("Embedding", "Lookup", "a (b)", "")
+        step = f"{indent}Step 1 ({label}):{self.pick('', '   ')}{seconds}s"
         total = f"  Total time:   {seconds}s"
         query = self.pick("a+b", "", "caf%C3%A9", "%2B%26", "%FF%C3", "%ED%A0%80", "%4", "%+1", "%zz", "é", "a=b?c")
-        target = self.pick(*[f"/find?query={query}"] * 3, f"/a%20b?subquery=x&query={query}&query=z", "/find", "/x&query=1")
-        access = f'INFO:   {self.pick("203.0.113.9", "[::1]")}:401 - "GET {target} HTTP/1.1" {self.pick("200 OK", "404 Not Found")}'
-        noise = [None, "", f"{step}\n", f"\t{step}", "Step 1 (x): 5s", f"{total} ", "breakdown:", access[:40], f" {access}"]
+        odd_targets = [f"/a%20b?subquery=x&query={query}&query=z", "/find", "/x&query=1"]
+        target = self.pick(*[f"/find?query={query}"] * 3, *odd_targets)
+        peer, status = self.pick("203.0.113.9", "[::1]"), self.pick("200 OK", "404 Not Found")
+        access = f'INFO:   {peer}:401 - "GET {target} HTTP/1.1" {status}'
+        noise = [None, "", f"{step}\n", f"\t{step}", "Step 1 (x): 5s", f"{total} ", "breakdown:"]
+        noise += [access[:40], f" {access}"]
         header = self.pick("Fast", "Fast", "fast", "", "Two\nlines") + " breakdown:"
         return self.pick(header, step, step, step, total, access, self.pick(*noise))
 

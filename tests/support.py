@@ -1,12 +1,18 @@
 """Helpers for building small tables and comparing results."""
 
+import hashlib
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+
+from nearshelf.sources.ledger import Ledger
+from nearshelf.sources.tables import PRODUCTS, SAVED_QUERIES
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -39,6 +45,28 @@ def read_rows(folder, table):
     return pq.read_table(table.path(folder)).to_pylist()
 
 
+def data_files(folder):
+    return set(Path(folder).rglob("part-*"))
+
+
+@contextmanager
+def stopping_after(steps, marked=False):
+    """The job inside finishes ``steps`` steps, and dies just before or just after marking the next."""
+    finish, remaining = Ledger.finish, iter(range(steps))
+
+    def finish_or_stop(ledger, *finished):
+        for step in finished:
+            survives = next(remaining, None) is not None
+            if survives or marked:
+                finish(ledger, step)
+            if not survives:
+                raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Ledger, "finish", finish_or_stop)
+        yield
+
+
 def rows_of(result):
     return result.toArrow().to_pylist()
 
@@ -110,6 +138,25 @@ class Vectors:
         return np.round(units @ self.units.T, 9)
 
 
+def catalog_of(data_dir, zeros=True):
+    return Vectors(data_dir, PRODUCTS, "embedding", zeros)
+
+
+def queries_of(data_dir):
+    return Vectors(data_dir, SAVED_QUERIES, "query_vec")
+
+
+def text_vector(text):
+    """The stand-in embedding of a text before it is scaled, one component at a time."""
+    digests = (hashlib.md5(f"{text}:{component}".encode()).hexdigest() for component in range(384))
+    draws = (((int(digest[:8], 16) + 0.5) / 2**32, (int(digest[8:16], 16) + 0.5) / 2**32) for digest in digests)
+    return np.array([math.sqrt(-2 * math.log(u)) * math.cos(2 * math.pi * v) for u, v in draws])
+
+
+def once(rows, key):
+    return list({row[key]: row for row in rows}.values())
+
+
 def ranking(similarities):
     """Positions from the most similar down; ties go to the earlier one."""
     return np.argsort(-similarities, axis=-1, kind="stable")

@@ -1,5 +1,7 @@
 """Every query with one right answer, compared with its statement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from nearshelf.plans import (
@@ -94,32 +96,37 @@ STATEMENTS = {
     streams.stream_failure_bursts: streams_sql.FAILURE_BURSTS,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-
-
-def check(spark, query, data_dir):
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(STATEMENTS[query], data_dir)
-    assert actual.column_names == expected.column_names
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
-    return len(actual)
-
-
-@each_query
-def test_on_ordinary_tables(spark, medium_dir, query):
-    assert check(spark, query, medium_dir) > 0
+# Each case names its tables, and whether the size limits are so low that nothing fits them.
+CASES = {
+    "ordinary": ("medium_dir", False),
+    "awkward": ("awkward_dir", False),
+    "cramped": ("awkward_dir", True),
+    "empty": ("empty_dir", False),
+}
 
 
-@each_query
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert check(spark, query, awkward_dir) > 0
+@pytest.fixture(scope="module", params=CASES)
+def case(request, spark, limits):
+    """The case's tables and the result of each selected query. Small queries mostly wait, so they overlap."""
+    tables, cramped = CASES[request.param]
+    data_dir = request.getfixturevalue(tables)
+    selected = [
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["case"] == request.param
+    ]
 
+    def run(query):
+        return query(spark, data_dir).toArrow()
 
-@each_query
-def test_when_nothing_fits_a_broadcast_or_a_task(spark, awkward_dir, limits, query):
-    with limits(broadcast_bytes=0, task_rows=5, tile_rows=24):
-        check(spark, query, awkward_dir)
+    with limits(broadcast_bytes=0, task_rows=5, tile_rows=24) if cramped else limits(), ThreadPoolExecutor(4) as pool:
+        return data_dir, {query: pool.submit(run, query) for query in selected}
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    check(spark, query, empty_dir)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_a_query_equals_its_sql(case, query, empty_dir):
+    data_dir, results = case
+    actual, expected = results[query].result(), run_sql(STATEMENTS[query], data_dir)
+    assert actual.column_names == expected.column_names
+    assert len(actual) > 0 or data_dir == empty_dir
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
