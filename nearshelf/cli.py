@@ -37,7 +37,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag = "--" + parameter.name.replace("_", "-")
     kind = get_args(parameter.annotation)[0] if isinstance(parameter.annotation, UnionType) else parameter.annotation
     if kind is Pace:
-        command.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
+        command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, help="default: %(default)s")
         command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     elif kind is bool:
         command.add_argument(flag, action="store_true")

@@ -8,7 +8,7 @@ from nearshelf.defaults import CATALOG_SIZE, DIM, SEED
 from nearshelf.functions.vectors import is_usable, vector_status
 from nearshelf.jobs import Results
 from nearshelf.operators import catalog, updates
-from nearshelf.operators.vectors import unit_vectors
+from nearshelf.operators.vectors import on_all_cores, unit_vectors
 from nearshelf.sources.ledger import Ledger
 from nearshelf.sources.storage import write_table, write_tables
 from nearshelf.sources.tables import PRODUCT_UPDATES, PRODUCTS
@@ -40,14 +40,14 @@ def publish_catalog(spark: SparkSession, products_path: str, out_dir: str, dim:
     return write_tables(
         out_dir,
         catalog=products.where(usable),
-        unit_vectors=unit_vectors(products, dim),
+        unit_vectors=unit_vectors(on_all_cores(products), dim),
         quarantine=products.where(~usable).withColumn("status", vector_status("embedding", dim)),
     )
 
 
 def materialize_unit_vectors(spark: SparkSession, products_path: str, out_dir: str, dim: int = DIM) -> Results:
     """Store the unit vector and norm of every searchable product."""
-    return write_tables(out_dir, unit_vectors=unit_vectors(PRODUCTS.read(spark, products_path), dim))
+    return write_tables(out_dir, unit_vectors=unit_vectors(on_all_cores(PRODUCTS.read(spark, products_path)), dim))
 
 
 def build_serving_tables(spark: SparkSession, products_path: str, out_dir: str, dim: int = DIM) -> Results:

@@ -12,8 +12,9 @@ from nearshelf.functions.vectors import l2_normalize
 from nearshelf.jobs import Results
 from nearshelf.jobs.index_store import StoredIndex
 from nearshelf.operators import clustering, updates
+from nearshelf.operators.catalog import DETAILS
 from nearshelf.operators.graph_index import build_graph
-from nearshelf.operators.list_index import FILTER_COLUMNS, file_products
+from nearshelf.operators.list_index import file_products
 from nearshelf.operators.rebalancing import split_lists
 from nearshelf.operators.recall import tune_index
 from nearshelf.operators.vectors import mean_unit_vectors, product_vectors
@@ -35,13 +36,14 @@ def build_ann_index(
     n_lists: int | None = None,
     seed: int = SEED,
     recall: float = 0.95,
+    train_share: float = 1.0,
     dim: int = DIM,
 ) -> StoredIndex:
     """Learn centroids from the catalog and store a list index whose searches reach the recall by default."""
     products = PRODUCTS.read(spark, products_path)
     # Filing the products reads the same columns, so it is served from the same cache.
-    with cached(product_vectors(products, *FILTER_COLUMNS, dim=dim)) as vectors:
-        centroids = clustering.learn_centroids(vectors, n_lists, seed=seed, dim=dim)
+    with cached(product_vectors(products, *DETAILS, dim=dim)) as vectors:
+        centroids = clustering.learn_centroids(vectors, n_lists, train_share=train_share, seed=seed, dim=dim)
         folder_per_list = vectors.count() >= _MEMBERS_PER_FOLDER * centroids.count
         return StoredIndex.save(file_products(products, centroids, dim), index_dir, folder_per_list, recall, dim)
 
@@ -55,15 +57,20 @@ def assign_index_lists(
     return StoredIndex.save(replace(index, members=units), index_dir, dim=dim)
 
 
-def update_index_lists(spark: SparkSession, updates_path: str, index_dir: str, dim: int = DIM) -> Results:
+def update_index_lists(spark: SparkSession, updates_path: str, index_dir: str) -> Results:
     """Apply a feed of catalog changes to a stored index, and report the churn of each list."""
     stored = StoredIndex.open(spark, index_dir)
     before, feed = stored.load(), PRODUCT_UPDATES.read(spark, updates_path)
     changes = stored.merged_changes
-    changes.write(changes.next_version(), updates.index_changes(feed, before.centroids, dim))
+    changes.write(changes.next_version(), stored.changes_from(feed))
     return write_tables(stored.folder, churn=updates.list_churn(before, stored.load()))
 
 
+def compact_index(spark: SparkSession, index_dir: str) -> StoredIndex:
+    """Fold an index's stored changes into a new version, so that searches no longer apply them on reading."""
+    return StoredIndex.open(spark, index_dir).compact(index_dir)
+
+
 def refine_centroids(
     spark: SparkSession, products_path: str, centroids_path: str, out_dir: str, passes: int = 10, dim: int = DIM
 ) -> Results:

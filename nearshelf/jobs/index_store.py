@@ -2,7 +2,8 @@
 
 Every build is a new version that counts only once it is marked as finished, so readers get either
 the previous index or the whole new one. Catalog changes are stored beside a version as they come
-and laid over its lists on reading, so an update costs what the changes cost.
+and laid over its lists on reading, so an update costs what the changes cost. Compaction folds them
+into a new version.
 """
 
 from __future__ import annotations
@@ -10,21 +11,23 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from nearshelf.defaults import DIM
 from nearshelf.operators.clustering import Centroids
 from nearshelf.operators.list_index import ListIndex
 from nearshelf.operators.recall import default_probes
-from nearshelf.operators.updates import apply_index_changes
+from nearshelf.operators.updates import apply_index_changes, index_changes, latest_changes, newer_than
 from nearshelf.sources.ledger import Ledger
-from nearshelf.sources.storage import write_sorted, write_table, write_tables
+from nearshelf.sources.storage import list_folder, write_sorted, write_table, write_tables
 
+_PRODUCT = "row_id bigint, product_id string, name string, category string, price double"
 _SCHEMAS = {
     "centroids": "list_id bigint, centroid array<double>",
-    "lists": "row_id bigint, category string, price double, vector array<double>, similarity double, list_id bigint",
-    "lookup": "row_id bigint, product_id string, name string, category string, price double, update_id bigint",
-    "settings": "n_probe int, dim int",
+    "lists": f"{_PRODUCT}, vector array<double>, similarity double, list_id bigint",
+    "lookup": f"{_PRODUCT}, update_id bigint",
+    "settings": "n_probe int, dim int, folder_per_list boolean",
+    "folded_changes": "row_id bigint, op string, changed_at timestamp_ntz, update_id bigint",
 }
 
 
@@ -37,7 +40,13 @@ class StoredIndex:
 
     @classmethod
     def save(
-        cls, index: ListIndex, index_dir: str, folder_per_list: bool = True, recall: float | None = None, dim: int = DIM
+        cls,
+        index: ListIndex,
+        index_dir: str,
+        folder_per_list: bool = True,
+        recall: float | None = None,
+        dim: int = DIM,
+        **other_tables: DataFrame,
     ) -> StoredIndex:
         """Store an index as the next version. Given a ``recall``, its ``n_probe`` is measured to reach it."""
         spark = index.members.sparkSession
@@ -46,9 +55,9 @@ class StoredIndex:
         folder = versions.path(version)
         lists = (write_table if folder_per_list else write_sorted)(index.members, f"{folder}/lists", "list_id")
         n_probe = index.n_probe if recall is None else default_probes(replace(index, members=lists), recall, dim=dim)
-        settings = spark.sql("SELECT ? AS n_probe, ? AS dim", [n_probe, dim])
+        settings = spark.sql("SELECT ? AS n_probe, ? AS dim, ? AS folder_per_list", [n_probe, dim, folder_per_list])
         centroids = index.centroids.table.withColumnRenamed("vector", "centroid")
-        write_tables(folder, centroids=centroids, lookup=index.lookup, settings=settings)
+        write_tables(folder, centroids=centroids, lookup=index.lookup, settings=settings, **other_tables)
         versions.finish(version)
         return cls(spark, folder)
 
@@ -78,14 +87,44 @@ class StoredIndex:
     def streamed_changes(self) -> Ledger:
         return Ledger(self.spark, f"{self.folder}/streamed_changes", "batch")
 
+    @cached_property
+    def settings(self) -> Row:
+        return self.table("settings").first()
+
+    @cached_property
+    def folded_changes(self) -> DataFrame | None:
+        """If this version is a compaction, which change of each row it already reflects."""
+        return self.table("folded_changes") if "folded_changes" in list_folder(self.spark, self.folder) else None
+
     @cached_property
     def as_built(self) -> ListIndex:
         """The index without any changes."""
-        n_probe, dim = self.table("settings").first()
-        centroids = Centroids.of(self.table("centroids"), dim=dim)
-        return ListIndex(centroids, self.table("lists"), self.table("lookup"), n_probe)
+        centroids = Centroids.of(self.table("centroids"), dim=self.settings.dim)
+        return ListIndex(centroids, self.table("lists"), self.table("lookup"), self.settings.n_probe)
+
+    def changes_from(self, updates: DataFrame) -> DataFrame:
+        """What to store for a feed of catalog updates."""
+        if self.folded_changes is not None:
+            updates = newer_than(updates, self.folded_changes)
+        return index_changes(updates, self.as_built.centroids, self.settings.dim)
 
     def load(self) -> ListIndex:
         """The index with all the changes stored so far."""
-        changes = [rows for rows in (self.merged_changes.read(), self.streamed_changes.read()) if rows is not None]
+        return self._with(self._stored_changes())
+
+    def compact(self, index_dir: str) -> StoredIndex:
+        """Store the index with its changes as the next version. No vector is compared again."""
+        changes = self._stored_changes()
+        if not changes:
+            return self
+        known = changes if self.folded_changes is None else [*changes, self.folded_changes]
+        stamps = reduce(DataFrame.union, (rows.select("row_id", "op", "changed_at", "update_id") for rows in known))
+        _, dim, folder_per_list = self.settings
+        folded = latest_changes(stamps)
+        return self.save(self._with(changes), index_dir, folder_per_list, dim=dim, folded_changes=folded)
+
+    def _stored_changes(self) -> list[DataFrame]:
+        return [rows for rows in (self.merged_changes.read(), self.streamed_changes.read()) if rows is not None]
+
+    def _with(self, changes: list[DataFrame]) -> ListIndex:
         return apply_index_changes(self.as_built, reduce(DataFrame.unionByName, changes)) if changes else self.as_built

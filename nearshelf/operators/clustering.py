@@ -92,7 +92,7 @@ def starting_points(vectors: DataFrame, count: int, size: int, seed: int = SEED,
     """
     drawn = vectors.select("row_id", lot(count, seed).alias("lot"), "vector").where(f"lot < {4 * size + 64}")
     eligible = drawn.where(is_usable("vector", dim) & has_direction("vector"))
-    different = first_row(eligible, ["vector"], ["lot", "row_id"])
+    different = first_row(eligible.withColumn("content", F.xxhash64("vector")), ["content"], ["lot", "row_id"])
     return unit_rows(to_matrix(different.orderBy("lot", "row_id").limit(size).toArrow()["vector"]))
 
 
@@ -128,18 +128,28 @@ def most_lists(spark: SparkSession, dim: int = DIM) -> int:
 
 
 def learn_centroids(
-    vectors: DataFrame, n_lists: int | None = None, passes: int = 4, seed: int = SEED, dim: int = DIM
+    vectors: DataFrame,
+    n_lists: int | None = None,
+    passes: int = 4,
+    train_share: float = 1.0,
+    seed: int = SEED,
+    dim: int = DIM,
 ) -> Centroids:
-    """Learn at most ``n_lists`` centroids from all vectors; by default the square root of their number.
+    """Learn at most ``n_lists`` centroids; by default the square root of the number of vectors.
 
-    ``list_id`` counts from 0 in such a way that lists with close ids tend to be alike.
+    ``list_id`` counts from 0 in such a way that lists with close ids tend to be alike. A very large
+    catalog can be learnt from a ``train_share`` of its rows; a few hundred per list are plenty.
     """
     spark = vectors.sparkSession
     if n_lists is not None and not 1 <= n_lists <= most_lists(spark, dim):
         raise ValueError(f"n_lists must be from 1 to {most_lists(spark, dim)}; see {BROADCAST_BYTES.setting}")
+    if not 0 < train_share <= 1:
+        raise ValueError("train_share must be above 0 and at most 1")
+    if train_share < 1:
+        vectors = vectors.where(lot(2**40, seed + 1) < train_share * 2**40)
     with cached(vectors):
         count = vectors.where(is_usable("vector", dim)).count()
-        n_lists = n_lists or min(math.ceil(math.sqrt(count)), most_lists(spark, dim))
+        n_lists = n_lists or min(math.ceil(math.sqrt(count / train_share)), most_lists(spark, dim))
         start = starting_points(vectors, count, n_lists, seed, dim)
         units = _alike_in_a_row(fit_centroids(vectors, start, passes)) if len(start) else np.zeros((1, dim))
     return Centroids.from_units(spark, np.arange(len(units)), units)

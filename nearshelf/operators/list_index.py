@@ -21,20 +21,18 @@ from nearshelf.functions.vectors import to_distance
 from nearshelf.operators.catalog import DETAILS
 from nearshelf.operators.clustering import Centroids, nearest_lists
 from nearshelf.operators.joins import lookup_join
-from nearshelf.operators.search import enrich_products, filter_then_limit, own_category, own_min_price, query_vectors
+from nearshelf.operators.search import filter_then_limit, own_category, own_min_price, query_vectors
 from nearshelf.operators.similarity_join import top_matches
 from nearshelf.operators.vectors import product_vectors
 from nearshelf.sources.storage import checkpoint, measure
 
-# The lists carry what searches filter on, so that filters need no join.
-FILTER_COLUMNS = ("category", "price")
-
 
 @dataclass(frozen=True)
 class ListIndex:
     """The tables of an index, and the ``n_probe`` of a search that does not choose its own.
 
-    ``members``: ``row_id``, the filter columns, ``vector`` in any scale, ``list_id`` and ``similarity``.
+    ``members``: ``row_id``, ``vector`` in any scale, ``list_id`` and ``similarity``; also the details,
+    so that a search reads nothing but the lists that it probes.
     ``lookup``: ``row_id``, the details and the last ``update_id`` of every product, searchable or not.
     """
 
@@ -46,7 +44,7 @@ class ListIndex:
 
 def file_products(products: DataFrame, centroids: Centroids, dim: int = DIM) -> ListIndex:
     """Form an index by filing every searchable product under its nearest centroid."""
-    members = nearest_lists(product_vectors(products, *FILTER_COLUMNS, dim=dim), centroids).drop("probes")
+    members = nearest_lists(product_vectors(products, *DETAILS, dim=dim), centroids).drop("probes")
     return ListIndex(centroids, members, products.selectExpr("row_id", *DETAILS, "bigint(NULL) AS update_id"))
 
 
@@ -99,8 +97,8 @@ def recommend_ann(
 ) -> DataFrame:
     """Fetch ``k * overfetch`` approximate neighbours once, filter them by price, and keep ``k``."""
     vectors = query_vectors(queries, by=by, dim=dim)
-    candidates = probe_lists(vectors, index, Match(k * overfetch), n_probe, ["price"], by)
-    hits = enrich_products(filter_then_limit(candidates, price_above(min_price), k, by), index.lookup)
+    candidates = probe_lists(vectors, index, Match(k * overfetch), n_probe, DETAILS, by)
+    hits = filter_then_limit(candidates, price_above(min_price), k, by)
     return hits.select(by, "rank", "candidate_rank", "row_id", *DETAILS, "similarity")
 
 
@@ -115,6 +113,6 @@ def ann_filtered_search(
     """
     vectors = query_vectors(queries, own_category(), own_min_price(), dim=dim)
     match = Match(margin * k, where=(in_wanted_category, above_min_price))
-    probed = probe_lists(vectors, index, match, n_probe, FILTER_COLUMNS)
-    hits = complete_short_lists(probed, vectors, index.members.select("row_id", *FILTER_COLUMNS, "vector"), match)
+    probed = probe_lists(vectors, index, match, n_probe, ["category", "price"])
+    hits = complete_short_lists(probed, vectors, index.members.select("row_id", "category", "price", "vector"), match)
     return hits.where(f"rank <= {k}").select("query_id", "rank", "row_id", "similarity")

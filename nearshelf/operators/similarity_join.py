@@ -70,42 +70,57 @@ def tiled_similarity_join(queries: DataFrame, items: DataFrame, match: Match, li
     travels once per zone instead of once per list.
     """
     spark = queries.sparkSession
-    schema = _pair_schema(queries, items, match)
     query_columns, item_columns = queries.columns, items.columns
 
-    def zone(key: str) -> str:
-        return key if lists_per_zone == 1 else f"{key} div {lists_per_zone}"
+    def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        asking = tile.select(query_columns).filter(tile["_is_query"])
+        offered = tile.select(item_columns).filter(pc.invert(tile["_is_query"]))
+        yield from matching_pairs(Block.of(asking.combine_chunks()), [Block.of(offered.combine_chunks())], match)
+
+    # Tiles are few and heavy, so several tasks per core keep two of them from queueing in one.
+    tasks = max(task_count(spark), 4 * spark.sparkContext.defaultParallelism)
+    return (
+        _in_tiles(_in_zones(queries, items, match.within, lists_per_zone))
+        .repartition(tasks, "_zone", "_tile")
+        .groupBy("_zone", "_tile")
+        .applyInArrow(score_tile, _pair_schema(queries, items, match))
+    )
+
+
+def _in_zones(queries: DataFrame, items: DataFrame, within: str | None, lists_per_zone: int) -> DataFrame:
+    """Both sides as one table, with each row once per ``_zone`` and a hash of it as ``_lot``."""
 
-    def side(rows: DataFrame, zones: str, is_query: bool) -> DataFrame:
-        identity = ", ".join(name for name in rows.columns if name != "vector")
-        return rows.selectExpr("*", f"{zones} AS _zone", f"{is_query} AS _is_query", f"xxhash64({identity}) AS _lot")
+    def side(rows: DataFrame, is_query: bool) -> DataFrame:
+        return rows.withColumns({"_is_query": F.lit(is_query), "_lot": F.xxhash64(*rows.drop("vector").columns)})
 
-    query_zones = f"explode(array_distinct(transform(probes, p -> {zone('p')})))" if match.within else "0"
-    item_zone = zone(match.within) if match.within else "0"
-    both = side(queries, query_zones, True).unionByName(side(items, item_zone, False), allowMissingColumns=True)
-    tile_rows = TILE_ROWS.of(spark)
+    queries, items = side(queries, True), side(items, False)
+    if within is None:
+        queries, items = queries.withColumn("_zone", F.lit(0)), items.withColumn("_zone", F.lit(0))
+    elif lists_per_zone == 1:
+        queries = queries.withColumn("_zone", F.explode("probes")).withColumn("probes", F.array("_zone"))
+        items = items.withColumn("_zone", F.col(within))
+    else:
+        zones = f"array_distinct(transform(probes, probe -> probe div {lists_per_zone}))"
+        queries = queries.withColumn("_zone", F.explode(F.expr(zones)))
+        items = items.withColumn("_zone", F.expr(f"{within} div {lists_per_zone}"))
+    return queries.unionByName(items, allowMissingColumns=True)
+
+
+def _in_tiles(zoned: DataFrame) -> DataFrame:
+    """Each query once per ``_tile`` in one row of its zone's grid, and each item once per tile in one column."""
+    tile_rows = TILE_ROWS.of(zoned.sparkSession)
     grids = (
-        both.groupBy("_zone")
+        zoned.groupBy("_zone")
         .agg(
             F.expr(f"ceil(count_if(_is_query) / {tile_rows}) AS _height"),
             F.expr(f"ceil(count_if(NOT _is_query) / {tile_rows}) AS _width"),
         )
         .where("_height > 0 AND _width > 0")
     )
-    # A query visits all tiles of one row of the grid and an item all tiles of one column.
     row = "sequence(pmod(_lot, _height) * _width, (pmod(_lot, _height) + 1) * _width - 1)"
     column = "sequence(pmod(_lot, _width), _height * _width - 1, _width)"
-    tiles = lookup_join(both, grids, ["_zone"]).withColumn("_tile", F.expr(f"explode(IF(_is_query, {row}, {column}))"))
-
-    def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        asking = tile.select(query_columns).filter(tile["_is_query"])
-        offered = tile.select(item_columns).filter(pc.invert(tile["_is_query"]))
-        yield from matching_pairs(Block.of(asking.combine_chunks()), [Block.of(offered.combine_chunks())], match)
-
-    # Tiles are few and heavy, so several tasks per core keep two of them from queueing in one.
-    tasks = max(task_count(spark), 4 * spark.sparkContext.defaultParallelism)
-    return tiles.repartition(tasks, "_zone", "_tile").groupBy("_zone", "_tile").applyInArrow(score_tile, schema)
+    return lookup_join(zoned, grids, ["_zone"]).withColumn("_tile", F.expr(f"explode(IF(_is_query, {row}, {column}))"))
 
 
 def _pair_schema(queries: DataFrame, items: DataFrame, match: Match) -> T.StructType:

@@ -37,6 +37,13 @@ def latest_changes(updates: DataFrame) -> DataFrame:
     return first_row(updates.where(KNOWN_OP), ["row_id"], [F.desc("changed_at"), F.desc("update_id")])
 
 
+def newer_than(updates: DataFrame, applied: DataFrame) -> DataFrame:
+    """The updates that win against the one change already ``applied`` to their row, if there is one."""
+    stamps = applied.selectExpr("row_id", "(changed_at, update_id) AS applied")
+    compared = lookup_join(updates, stamps, ["row_id"], "left")
+    return compared.where("applied IS NULL OR (changed_at, update_id) > applied").drop("applied")
+
+
 def _touched_rows(updates: DataFrame) -> Measured:
     return measure(updates.where(KNOWN_OP).selectExpr("row_id", "true AS touched").distinct())
 

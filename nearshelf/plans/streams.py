@@ -67,7 +67,7 @@ def stream_running_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_query_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert that a product update raised for a saved query."""
     paths = PRODUCT_UPDATES.path(data_dir), SAVED_QUERIES.path(data_dir)
-    return catalog.stream_query_alerts(spark, *paths, scratch_folder(spark)).drop("batch")
+    return catalog.stream_query_alerts(spark, *paths, scratch_folder(spark))
 
 
 def stream_latency_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,11 +36,6 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpoint files are dropped once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams remember every id that they have seen, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import urlparse
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -107,6 +108,8 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     A partitioned table is rebalanced first, so that small partitions get one file each and a hot
     one is written by many tasks.
     """
+    if _reads_from(rows, path):
+        raise ValueError(f"{path} is an input of the table that would replace it; choose another output folder")
     if partition_by is None:
         rows.write.parquet(path, mode="overwrite")
     else:
@@ -149,6 +152,15 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _reads_from(rows: DataFrame, folder: str) -> bool:
+    filesystem, location = _locate(rows.sparkSession, folder)
+    if not filesystem.exists(location):
+        return False
+    target = urlparse(filesystem.makeQualified(location).toUri().toString())
+    inputs = map(urlparse, rows.inputFiles())
+    return any(file.netloc == target.netloc and file.path.startswith(f"{target.path}/") for file in inputs)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.isFile(location)

@@ -40,11 +40,9 @@ class Table:
             raise ValueError(f"{path} lacks columns of {self.name}: {', '.join(missing)}")
         return spark.read.schema(self.schema).parquet(path).selectExpr(*self.names)
 
-    def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
         """Read the files of a folder as they arrive, or replay a single file."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         if is_file(spark, path):
             # The file source takes folders and patterns only.
             folder, slash, name = path.rpartition("/")

@@ -11,29 +11,28 @@ from nearshelf.operators import search, updates
 from nearshelf.operators.catalog import filter_min_price
 from nearshelf.operators.similarity_join import rank_matches, similarity_join
 from nearshelf.operators.vectors import product_vectors
-from nearshelf.sources.ledger import Ledger
 from nearshelf.sources.storage import checkpoint
 from nearshelf.sources.tables import PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES
 from nearshelf.streaming.runner import Output, Pace, run_stream
 
+QUARANTINE = Output("quarantine", view=lambda rows: rows.dropDuplicates(["update_id"]))
 BEST_PRODUCTS = Output("best_products", snapshots=True)
 ALERTS = Output("alerts")
 
 
-def stream_index_upserts(
-    spark: SparkSession, updates_path: str, index_dir: str, dim: int = DIM, pace: Pace = Pace()
-) -> StoredIndex:
+def stream_index_upserts(spark: SparkSession, updates_path: str, index_dir: str, pace: Pace = Pace()) -> StoredIndex:
     """Keep a stored index and its product lookup current from changes that arrive in any order.
 
     Lists and lookup read the same stored changes, so they never disagree. Deletes are stored too,
-    which keeps a late, older upsert from reviving a product.
+    which keeps a late, older upsert from reviving a product. The stream belongs to one version of
+    the index; started after a rebuild or compaction, it reads the feed from its beginning.
     """
     index = StoredIndex.open(spark, index_dir)
-    quarantine = Ledger(spark, f"{index.folder}/quarantine", "batch")
+    quarantine = QUARANTINE.ledger(spark, index.folder)
 
     def file_changes(batch: DataFrame, number: int) -> DataFrame:
         quarantine.write(number, updates.unknown_updates(batch))
-        return updates.index_changes(batch, index.as_built.centroids, dim)
+        return index.changes_from(batch)
 
     feed = PRODUCT_UPDATES.stream(spark, updates_path, pace.files_per_batch)
     run_stream(feed, index.streamed_changes, file_changes, pace)

@@ -1,28 +1,37 @@
 """Running a stream into a table exactly once.
 
 Rows count however late they come, so no stream here has a watermark, and the ids that it has seen
-stay in its state. ``start_session`` therefore keeps state in RocksDB, on disk.
+stay in its state. That state is therefore kept in RocksDB, on disk, unless the session says otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nearshelf.sources.ledger import Ledger
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its input.
 
-    ``files_per_batch``: the most files in one micro-batch; by default all that are waiting.
+    ``files_per_batch``: the most files in one micro-batch, which bounds the work that a stop can lose.
     ``every``: an interval such as ``"1 minute"`` to keep running; by default it ends when caught up.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
     every: str | None = None
 
 
@@ -70,4 +79,19 @@ def run_stream(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{table.folder}/_stream")
-    writer.trigger(**trigger).foreachBatch(store).start().awaitTermination()
+    with _defaults(rows.sparkSession, _STATE_SETTINGS):
+        query = writer.trigger(**trigger).foreachBatch(store).start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a moment. A stream copies the session's settings when it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

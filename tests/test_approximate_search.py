@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from nearshelf.jobs.index import build_graph_index
+from nearshelf.jobs.index import build_ann_index, build_graph_index
 from nearshelf.operators import list_index
 from nearshelf.operators.clustering import learn_centroids
 from nearshelf.operators.search import exact_top_k
@@ -129,6 +129,12 @@ def test_learnt_centroids_depend_on_neither_partitioning_nor_magnitude(spark, sm
     assert np.allclose(first, second, rtol=0, atol=1e-12)
 
 
+def test_an_index_trained_on_a_share_still_files_every_product(spark, medium_dir, tmp_path):
+    built = build_ann_index(spark, PRODUCTS.path(medium_dir), str(tmp_path), train_share=0.3).load()
+    assert [row_id for (row_id,) in tuples(built.members, "row_id")] == catalog_of(medium_dir).ids
+    assert built.centroids.count == pytest.approx(math.sqrt(built.members.count()), rel=0.15)
+
+
 def test_refine_centroids(spark, data_dir):
     catalog, given = catalog_of(data_dir, zeros=False), Vectors(data_dir, LIST_CENTROIDS, "centroid")
     centroids = given.units.copy()

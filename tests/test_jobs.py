@@ -2,7 +2,7 @@
 
 import json
 import shutil
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -43,6 +43,14 @@ def test_a_missing_column_is_an_error(spark, small_dir, tmp_path):
         catalog.publish_catalog(spark, f"{tmp_path}/raw", f"{tmp_path}/out")
 
 
+def test_a_job_refuses_to_overwrite_its_own_input(spark, tmp_path):
+    folder = f"{tmp_path}/with space"
+    catalog.generate_catalog(spark, folder, count=5, dim=3)
+    with pytest.raises(ValueError, match="choose another output folder"):
+        catalog.publish_catalog(spark, f"{folder}/catalog", folder, dim=3)
+    assert PRODUCTS.read(spark, f"{folder}/catalog").count() == 5
+
+
 def test_embeddings_stored_as_floats_are_widened(spark, small_dir, tmp_path):
     products = PRODUCTS.load(spark, small_dir)
     products.withColumn("embedding", products.embedding.cast("array<float>")).write.parquet(f"{tmp_path}/raw")
@@ -152,6 +160,26 @@ def test_an_updated_index_equals_one_built_from_the_updated_catalog(spark, awkwa
     assert_same_rows(rows_of(updated.lookup.drop("update_id")), rows_of(fresh.lookup.drop("update_id")))
 
 
+def test_compaction_keeps_the_index_and_its_defence_against_late_changes(spark, awkward_dir, tmp_path):
+    start = datetime(2026, 2, 2)
+    vector = catalog_of(awkward_dir).rows[0]["embedding"]
+
+    def apply(*changes):
+        rows = [
+            {"update_id": hour, "row_id": row_id, "op": op, "changed_at": start.replace(hour=hour), "embedding": vector}
+            for row_id, op, hour in changes
+        ]
+        index.update_index_lists(spark, write_rows(tmp_path, PRODUCT_UPDATES, rows), folder)
+        before, compacted = StoredIndex.open(spark, folder).load(), index.compact_index(spark, folder)
+        assert_same_rows(rows_of(compacted.as_built.members), rows_of(before.members))
+        return tuples(compacted.load().lookup.where("row_id BETWEEN 1001 AND 1003"), "row_id", "update_id")
+
+    folder = f"{tmp_path}/index"
+    index.assign_index_lists(spark, PRODUCTS.path(awkward_dir), LIST_CENTROIDS.path(awkward_dir), folder)
+    assert apply((1001, "delete", 5), (1002, "upsert", 6), (1003, "delete", 7)) == [(1002, 6)]
+    assert apply((1001, "upsert", 3), (1002, "delete", 4), (1003, "upsert", 8)) == [(1002, 6), (1003, 8)]
+
+
 def test_a_backfill_skips_finished_days_and_redoes_a_half_written_one(spark, awkward_dir, tmp_path):
     def backfill(folder, **options):
         paths = SEARCH_REQUESTS.path(awkward_dir), PRODUCTS.path(awkward_dir)

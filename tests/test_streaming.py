@@ -48,7 +48,7 @@ def test_a_stream_that_is_split_and_stopped_ends_like_a_single_batch(spark, awkw
     paths = [table.path(awkward_dir) for table in tables]
     stopped = run_with_stops(lambda pace: job(spark, *paths, f"{tmp_path}/stopped", pace=pace))
     assert len(list(tmp_path.glob("stopped/*/batch=*"))) == 3
-    assert_same_rows(rows_of(stopped.drop("batch")), rows_of(job(spark, *paths, f"{tmp_path}/whole").drop("batch")))
+    assert_same_rows(rows_of(stopped), rows_of(job(spark, *paths, f"{tmp_path}/whole")))
 
 
 def test_approximate_answers_do_not_depend_on_the_batch(spark, awkward_dir, tmp_path):
@@ -58,7 +58,7 @@ def test_approximate_answers_do_not_depend_on_the_batch(spark, awkward_dir, tmp_
         lambda pace: requests.stream_recommend_ann(spark, *paths, f"{tmp_path}/stopped", pace=pace)
     )
     whole = requests.stream_recommend_ann(spark, *paths, f"{tmp_path}/whole")
-    assert_same_rows(rows_of(stopped.drop("batch")), rows_of(whole.drop("batch")))
+    assert_same_rows(rows_of(stopped), rows_of(whole))
 
 
 def test_an_index_takes_changes_in_any_order_and_quarantines_unknown_ones(spark, awkward_dir, tmp_path):
@@ -71,7 +71,7 @@ def test_an_index_takes_changes_in_any_order_and_quarantines_unknown_ones(spark,
     assert_same_rows(rows_of(split.lookup), rows_of(whole.lookup))
     updates = read_rows(awkward_dir, PRODUCT_UPDATES)
     unknown = {row["update_id"] for row in updates if row["op"] not in ("upsert", "delete")}
-    assert {row.update_id for row in spark.read.parquet(f"{stopped.folder}/quarantine").collect()} == unknown
+    assert sorted(row.update_id for row in catalog.QUARANTINE.read(spark, stopped.folder).collect()) == sorted(unknown)
 
 
 def test_a_late_failure_joins_two_bursts(spark, tmp_path):
@@ -86,3 +86,9 @@ def test_a_late_failure_joins_two_bursts(spark, tmp_path):
 
     assert deliver(0, 10, 130, 150, 170, 231) == [(130, 3)]
     assert deliver(70, 130) == [(0, 6)]
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, small_dir, tmp_path):
+    requests.stream_top_queries(spark, SEARCH_REQUESTS.path(small_dir), str(tmp_path))
+    assert "RocksDB" in (tmp_path / "top_queries/_stream/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
