@@ -85,7 +85,7 @@ def _select(queries: Block, batches: Iterable[Block], match: Match) -> Iterator[
     # so that nearly all pairs are dismissed by one comparison.
     floor = queries.setting(match.at_least).astype(np.float64)
     k = None if match.k is None else queries.setting(match.k).astype(np.int64)
-    held, spare = [], 0 if k is None else 3 * k.sum()
+    held, unsorted = [], 0
     for asked, items in _meetings(queries, batches, match.within):
         scores = queries.units[asked] @ items.units.T
         for allows in match.where:
@@ -95,9 +95,9 @@ def _select(queries: Block, batches: Iterable[Block], match: Match) -> Iterator[
             continue
         floor[asked] = np.maximum(floor[asked], _kth_best_at_least(scores, k[asked]))
         held.append(_reaching(floor, asked, items, scores))
-        spare -= len(held[-1])
-        if spare < 0:
-            held, spare = [_keep_best(held, k, floor, match.item_id)], 2 * k.sum()
+        unsorted += len(held[-1])
+        if unsorted > 2 * k.sum():
+            held, unsorted = [_keep_best(held, k, floor, match.item_id)], 0
     if held:
         yield _keep_best(held, k, floor, match.item_id)
 

@@ -51,4 +51,5 @@ def lookup_join(facts: DataFrame, lookup: DataFrame | Measured, on: Sequence[str
     numbers = [field.name for field in facts.schema if isinstance(field.dataType, NumericType)]
     spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), salts))
     copied = salted(lookup.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return null_safe_join(spread, copied, [*on, "_salt"], how).drop("_salt")
+    # The hint keeps Spark from broadcasting after all, on an estimate that is known to be too low.
+    return null_safe_join(spread, copied.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -1,7 +1,7 @@
 """Joining the catalog with itself: similar products, cheaper alternatives and variants.
 
 No job here compares all pairs. Products meet only those in their few nearest lists of an index
-learnt on the spot, and copies of a vector are searched for once, however many they are.
+learnt on the spot. Unless the pairs themselves are asked for, copies of a vector search only once.
 """
 
 from __future__ import annotations

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nearshelf.operators.joins import null_safe_join
 from nearshelf.sources.storage import Measured, checkpoint, measure
 
 Order = Sequence[Column | str]
-# An aggregate that can be applied to its own results (sum, min or max), and its input.
+# An aggregate that can be applied to its own results (F.sum or F.max), and its input.
 Running = tuple[Callable[[Column | str], Column], Column | str]
 
 
@@ -33,7 +33,7 @@ def preceding(rows: DataFrame | Measured, by: Sequence[str], order: Order, **agg
     earlier slice is handed what it has gathered so far. ``order`` must not tie within a group.
     """
 
-    def earlier(partition: Sequence[str], ordering: Order):
+    def earlier(partition: Sequence[str], ordering: Order) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
 
     def running(partition: Sequence[str]) -> dict[str, Column]:
@@ -64,9 +64,8 @@ def preceding(rows: DataFrame | Measured, by: Sequence[str], order: Order, **agg
 
 
 def _combine(fold: Callable, left: str, right: str) -> Column:
-    if fold is F.sum:
-        return F.expr(f"coalesce({left} + {right}, {left}, {right})")
-    return {F.min: F.least, F.max: F.greatest}[fold](left, right)
+    ways = {F.sum: f"coalesce({left} + {right}, {left}, {right})", F.max: f"greatest({left}, {right})"}
+    return F.expr(ways[fold])
 
 
 def numbered(rows: DataFrame | Measured, by: Sequence[str], order: Order, name: str, start: int = 1) -> DataFrame:

@@ -33,7 +33,9 @@ def task_count(spark: SparkSession) -> int:
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # The default of 1 GB is too little for local tasks that all write vectors. Under spark-submit,
+    # the heap is fixed before this applies.
+    "spark.driver.memory": "6g",
     # Checkpoint files are dropped once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearshelf.session import task_count
 from nearshelf.sources.ledger import Ledger
 
 _STATE_SETTINGS = {
@@ -79,7 +80,10 @@ def run_stream(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{table.folder}/_stream")
-    with _defaults(rows.sparkSession, _STATE_SETTINGS):
+    # Each partition has a state store of its own for good, so one machine should not get Spark's 200.
+    spark, context = rows.sparkSession, rows.sparkSession.sparkContext
+    partitions = context.defaultParallelism if context.master.startswith("local") else task_count(spark)
+    with _defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
         query = writer.trigger(**trigger).foreachBatch(store).start()
     query.awaitTermination()
 

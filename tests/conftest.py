@@ -16,7 +16,6 @@ def spark():
     session = start_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Results must not depend on the zone; this one skips an hour that the awkward tables use.
