@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from nearshelf.defaults import DIM, GRAPH_BREADTH, GRAPH_LINKS, SEED
 from nearshelf.functions.vectors import l2_normalize
@@ -17,7 +17,7 @@ from nearshelf.operators.graph_index import build_graph
 from nearshelf.operators.list_index import file_products
 from nearshelf.operators.rebalancing import split_lists
 from nearshelf.operators.recall import tune_index
-from nearshelf.operators.vectors import mean_unit_vectors, product_vectors
+from nearshelf.operators.vectors import mean_unit_vectors, on_all_cores, product_vectors
 from nearshelf.sources.storage import cached, measure, write_sorted, write_table, write_tables
 from nearshelf.sources.tables import LIST_CENTROIDS, PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES
 
@@ -25,6 +25,10 @@ from nearshelf.sources.tables import LIST_CENTROIDS, PRODUCT_UPDATES, PRODUCTS,
 _MEMBERS_PER_FOLDER = 5_000
 
 
+def _catalog(spark: SparkSession, path: str) -> DataFrame:
+    return on_all_cores(PRODUCTS.read(spark, path))
+
+
 def _given_centroids(spark: SparkSession, path: str, dim: int) -> clustering.Centroids:
     return clustering.Centroids.of(LIST_CENTROIDS.read(spark, path), dim=dim)
 
@@ -40,7 +44,7 @@ def build_ann_index(
     dim: int = DIM,
 ) -> StoredIndex:
     """Learn centroids from the catalog and store a list index whose searches reach the recall by default."""
-    products = PRODUCTS.read(spark, products_path)
+    products = _catalog(spark, products_path)
     # Filing the products reads the same columns, so it is served from the same cache.
     with cached(product_vectors(products, *DETAILS, dim=dim)) as vectors:
         centroids = clustering.learn_centroids(vectors, n_lists, train_share=train_share, seed=seed, dim=dim)
@@ -52,7 +56,7 @@ def assign_index_lists(
     spark: SparkSession, products_path: str, centroids_path: str, index_dir: str, dim: int = DIM
 ) -> StoredIndex:
     """Store a list index with given centroids, with one folder of unit vectors per list."""
-    index = file_products(PRODUCTS.read(spark, products_path), _given_centroids(spark, centroids_path, dim), dim)
+    index = file_products(_catalog(spark, products_path), _given_centroids(spark, centroids_path, dim), dim)
     units = index.members.withColumn("vector", l2_normalize("vector"))
     return StoredIndex.save(replace(index, members=units), index_dir, dim=dim)
 
@@ -75,7 +79,7 @@ def refine_centroids(
     spark: SparkSession, products_path: str, centroids_path: str, out_dir: str, passes: int = 10, dim: int = DIM
 ) -> Results:
     """Fit given centroids to the catalog. The output can be given to the jobs that take centroids."""
-    products, centroids = PRODUCTS.read(spark, products_path), _given_centroids(spark, centroids_path, dim)
+    products, centroids = _catalog(spark, products_path), _given_centroids(spark, centroids_path, dim)
     return write_tables(out_dir, centroids=clustering.refine_centroids(products, centroids, passes, dim))
 
 
@@ -84,7 +88,7 @@ def split_oversized_lists(
 ) -> Results:
     """Store the lists of given centroids in pieces of at most average size, each with its own centroid."""
     centroids = _given_centroids(spark, centroids_path, dim)
-    members = measure(file_products(PRODUCTS.read(spark, products_path), centroids, dim).members)
+    members = measure(file_products(_catalog(spark, products_path), centroids, dim).members)
     cap = max(1, math.ceil(members.count / max(1, centroids.count)))
     lists = write_sorted(split_lists(members.rows, cap).drop("similarity"), f"{out_dir}/lists", "list_id", "sublist")
     centres = mean_unit_vectors(lists, "list_id", "sublist").withColumnRenamed("vector", "centroid")
@@ -100,7 +104,7 @@ def build_graph_index(
     dim: int = DIM,
 ) -> Results:
     """Store a layered neighbour graph for online servers, with the product at which searches enter."""
-    graph = write_table(build_graph(PRODUCTS.read(spark, products_path), links, breadth, dim), f"{out_dir}/links")
+    graph = write_table(build_graph(_catalog(spark, products_path), links, breadth, dim), f"{out_dir}/links")
     summary = graph.selectExpr(
         "count(*) AS links", "max(layer) AS top_layer", "min_by(row_id, (-layer, row_id)) AS entry_row_id"
     )
@@ -116,6 +120,6 @@ def tune_ann_index(
     dim: int = DIM,
 ) -> Results:
     """Find the cheapest index size, search effort and over-fetch that reach a recall on saved queries."""
-    queries, products = SAVED_QUERIES.read(spark, queries_path), PRODUCTS.read(spark, products_path)
+    queries, products = SAVED_QUERIES.read(spark, queries_path), _catalog(spark, products_path)
     trials = write_table(tune_index(queries, products, target_recall, dim=dim), f"{out_dir}/trials")
     return {"trials": trials, "summary": trials.where("chosen")}

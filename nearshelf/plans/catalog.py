@@ -104,8 +104,9 @@ def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How typical every product is: its similarity to the centre of its category."""
     searchable = _searchable(PRODUCTS.load(spark, data_dir), "category")
     centres = vector_tables.mean_unit_vectors(searchable, "category").selectExpr("category", "vector AS centre")
+    paired = lookup_join(vector_tables.on_all_cores(searchable), centres, ["category"])
     similarity = vectors.cosine_similarity("vector", "centre").alias("similarity")
-    return lookup_join(searchable, centres, ["category"]).select("row_id", "category", similarity)
+    return paired.select("row_id", "category", similarity)
 
 
 def cosine_distance(spark: SparkSession, data_dir: str) -> DataFrame:
