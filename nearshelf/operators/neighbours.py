@@ -28,6 +28,8 @@ from nearshelf.sources.storage import checkpoint, measure
 
 VARIANT_SIMILARITY = 0.95
 
+_LINKS_TO_CONNECT = 16
+
 
 def similar_products(products: DataFrame, k: int = TOP_K, recall: float = 0.97, dim: int = DIM) -> DataFrame:
     """Approximately the ``k`` most similar other products of every product, with true similarities."""
@@ -121,10 +123,14 @@ def _spanning_links(pairs: pa.Table) -> pa.Table:
 def variant_groups(
     products: DataFrame, min_similarity: float = VARIANT_SIMILARITY, recall: float = 0.995, dim: int = DIM
 ) -> DataFrame:
-    """Group the products that chains of very similar ones connect; ``group_id`` is the lowest row id."""
+    """Group the products that chains of very similar ones connect; ``group_id`` is the lowest row id.
+
+    A large family does not need all its links to be connected, so it does not widen the search.
+    """
     copies = collapse_copies(directed_vectors(products, dim=dim))
     match = Match(at_least=min_similarity, where=(higher_row_id,), thin=_spanning_links)
-    links = approximate_self_join(copies.leaders, match, recall, dim=dim).selectExpr("query_id AS a", "row_id AS b")
+    found = approximate_self_join(copies.leaders, match, recall, dim=dim, enough=_LINKS_TO_CONNECT)
+    links = found.selectExpr("query_id AS a", "row_id AS b")
     linked = lookup_join(copies.members, connected_components(links).toDF("leader", "component"), ["leader"], "left")
     zero = products.where(~has_direction("embedding") & is_usable("embedding", dim))
     labelled = checkpoint(

@@ -44,11 +44,16 @@ def true_matches(pilots: DataFrame | Measured, members: DataFrame, match: Match,
     return hits.groupBy("query_id", *lists).agg(F.count("*").alias("matches"))
 
 
-def probes_for_recall(truth: DataFrame, probing: DataFrame, recall: float) -> int:
-    """How many of their ordered ``probes`` the pilots need for the share ``recall`` of what all would find."""
-    places = truth.join(probing.select("query_id", "probes"), "query_id").selectExpr(
-        "nullif(array_position(probes, list_id), 0) AS place", "matches"
-    )
+def probes_for_recall(truth: DataFrame, probing: DataFrame, recall: float, enough: int | None = None) -> int:
+    """How many of their ordered ``probes`` the pilots need for the share ``recall`` of what all would find.
+
+    A pilot that has found ``enough`` matches asks for no further list.
+    """
+    placed = truth.join(probing.select("query_id", "probes"), "query_id")
+    places = placed.selectExpr("query_id", "array_position(probes, list_id) AS place", "matches").where("place > 0")
+    if enough is not None:
+        nearer = Window.partitionBy("query_id").orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+        places = places.withColumn("found", F.sum("matches").over(nearer)).where(f"coalesce(found, 0) < {enough}")
     return math.ceil(places.selectExpr(f"percentile(place, {recall}, matches)").first()[0] or 1)
 
 

@@ -4,8 +4,11 @@ import numpy as np
 import pytest
 
 from nearshelf.operators.components import connected_components
+from nearshelf.operators.neighbours import variant_groups
+from nearshelf.operators.recall import probes_for_recall
 from nearshelf.plans import products
-from tests.support import catalog_of, grouped, rows_of
+from nearshelf.sources.tables import PRODUCTS
+from tests.support import catalog_of, frame, grouped, rows_of, tuples
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir", "awkward_dir in small tiles"])
@@ -84,6 +87,22 @@ def test_variant_groups(spark, data_dir):
     assert np.mean([group_of[a] == group_of[b] for a, b in links]) >= 0.95
 
 
+def test_a_family_of_near_copies_that_spans_many_lists_is_one_group(spark):
+    random = np.random.default_rng(2)
+    family = random.normal(size=64) + 0.1 * random.normal(size=(1000, 64))
+    vectors = np.concatenate([family, random.normal(size=(2000, 64))])
+    catalog = frame(spark, PRODUCTS, [{"row_id": row_id, "embedding": vector} for row_id, vector in enumerate(vectors)])
+    expected = [(row_id, 0, 1000) if row_id < 1000 else (row_id, row_id, 1) for row_id in range(3000)]
+    assert tuples(variant_groups(catalog, dim=64), "row_id", "group_id", "group_size") == expected
+
+
+def test_a_pilot_with_enough_matches_does_not_widen_the_search(spark):
+    truth = spark.createDataFrame([(1, 7, 30), (1, 9, 30), (2, 7, 1), (2, 8, 1)], ["query_id", "list_id", "matches"])
+    probing = spark.createDataFrame([(1, [7, 8, 9]), (2, [7, 8, 9])], ["query_id", "probes"])
+    assert probes_for_recall(truth, probing, recall=1.0) == 3
+    assert probes_for_recall(truth, probing, recall=1.0, enough=16) == 2
+
+
 @pytest.mark.parametrize("task_rows", [10, 10_000])
 def test_connected_components_of_a_long_chain_a_star_and_pairs(spark, limits, task_rows):
     chain = np.random.default_rng(1).permutation(400).tolist()
