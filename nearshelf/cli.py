@@ -39,6 +39,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is Pace:
         command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, help="default: %(default)s")
         command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+        command.add_argument("--remember-for", help="recognise repeated rows only for this long, such as '7 days'")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     elif parameter.default is parameter.empty:
@@ -64,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the named job, and print its summary as JSON if it has one."""
     options = vars(build_parser().parse_args(arguments))
     if "every" in options:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
+        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"), options.pop("remember_for"))
     job = JOBS[options.pop("job")]
     results = job(start_session(), **options)
     if isinstance(results, dict) and "summary" in results:

@@ -16,7 +16,7 @@ from nearshelf.operators.catalog import DETAILS
 from nearshelf.operators.graph_index import build_graph
 from nearshelf.operators.list_index import file_products
 from nearshelf.operators.rebalancing import split_lists
-from nearshelf.operators.recall import tune_index
+from nearshelf.operators.tuning import tune_index
 from nearshelf.operators.vectors import mean_unit_vectors, on_all_cores, product_vectors
 from nearshelf.sources.storage import cached, measure, write_sorted, write_table, write_tables
 from nearshelf.sources.tables import LIST_CENTROIDS, PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES

@@ -1,42 +1,29 @@
-"""Measuring the recall of a list index, and choosing its settings.
+"""Measuring how many lists a search must probe to reach a recall.
 
-A true neighbour is found exactly when its list is probed. One exact search, with the place of each
-hit's list in its query's order of lists, therefore gives the recall of every ``n_probe`` at once.
+A true neighbour is found exactly when its list is probed. One exact search for a few pilot queries,
+with the place of each hit's list in its pilot's order of lists, therefore rates every ``n_probe``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearshelf.defaults import DIM, MIN_PRICE, OVERFETCH, SEED, TOP_K
+from nearshelf.defaults import DIM, OVERFETCH, SEED, TOP_K
 from nearshelf.functions.matrices import from_matrix
-from nearshelf.functions.scalars import price_above
 from nearshelf.functions.scoring import Match
-from nearshelf.operators.clustering import Centroids, learn_centroids, most_lists, nearest_lists
-from nearshelf.operators.joins import lookup_join
+from nearshelf.operators.clustering import nearest_lists
 from nearshelf.operators.list_index import ListIndex
-from nearshelf.operators.search import query_vectors
-from nearshelf.operators.similarity_join import rank_matches, similarity_join, top_matches
-from nearshelf.operators.vectors import extract_vectors
-from nearshelf.sources.storage import Measured, cached, checkpoint, concurrently, measure
+from nearshelf.operators.similarity_join import rank_matches, similarity_join
+from nearshelf.sources.storage import Measured
 
 _PILOTS = 128
 
 
-def _probe_order(vectors: DataFrame, centroids: Centroids, depth: int) -> DataFrame:
-    """Each query's ``depth`` nearest lists, with their ``place`` from 1."""
-    probes = nearest_lists(vectors.select("query_id", "vector"), centroids, depth, "query_id")
-    listed = probes.selectExpr("query_id", "posexplode(probes)")
-    return listed.selectExpr("query_id", "pos + 1 AS place", "col AS list_id")
-
-
 def true_matches(pilots: DataFrame | Measured, members: DataFrame, match: Match, *lists: str) -> DataFrame:
     """By exact search, how many ``matches`` each pilot has per value of the members' ``lists`` columns."""
     pairs = similarity_join(pilots, members, match)
@@ -64,119 +51,3 @@ def default_probes(index: ListIndex, recall: float, k: int = TOP_K * OVERFETCH,
     pilots = index.members.sparkSession.createDataFrame(table)
     truth = true_matches(pilots, index.members.select("row_id", "list_id", "vector"), Match(k), "list_id")
     return probes_for_recall(truth, nearest_lists(pilots, index.centroids, index.centroids.count, "query_id"), recall)
-
-
-def _at_probe_counts(rows: DataFrame, probe_counts: Sequence[int], **totals: str) -> DataFrame:
-    """One row per ``n_probe``, summing each of ``totals`` over the rows whose ``place`` it reaches."""
-    settings = (
-        f"struct({n} AS n_probe, "
-        + ", ".join(f"coalesce(sum(IF(place <= {n}, {value}, 0)), 0) AS {name}" for name, value in totals.items())
-        + ")"
-        for n in probe_counts
-    )
-    return rows.selectExpr(f"array({', '.join(settings)}) AS settings").selectExpr("inline(settings)")
-
-
-def _list_sizes_in_order(order: DataFrame, assignment: DataFrame) -> DataFrame:
-    sizes = assignment.groupBy("list_id").agg(F.count("*").alias("scanned"))
-    return lookup_join(order, sizes, ["list_id"]).select("place", "scanned")
-
-
-def recall_by_probe_count(
-    queries: DataFrame,
-    index: ListIndex,
-    probe_counts: Sequence[int] = (1, 2, 4, 8, 16, 32, 64),
-    k: int = TOP_K,
-    dim: int = DIM,
-) -> DataFrame:
-    """Per ``n_probe``, over all queries: true neighbours ``wanted`` and ``found``, and products ``scanned``."""
-    vectors = query_vectors(queries, dim=dim)
-    order = checkpoint(_probe_order(vectors, index.centroids, max(probe_counts)))
-    with cached(index.members.select("row_id", "list_id", "vector")) as members:
-        hits = checkpoint(top_matches(vectors, members, Match(k)))
-        scanned = _list_sizes_in_order(order, members)
-    wanted = hits.selectExpr("0 AS place", "1 AS wanted")
-    found = hits.join(order, ["query_id", "list_id"]).selectExpr("place", "1 AS found")
-    facts = wanted.unionByName(found, allowMissingColumns=True).unionByName(scanned, allowMissingColumns=True)
-    totals = _at_probe_counts(facts, probe_counts, wanted="wanted", found="found", scanned="scanned")
-    return totals.withColumn("recall", F.try_divide("found", "wanted"))
-
-
-def tune_index(
-    queries: DataFrame,
-    products: DataFrame,
-    target_recall: float = 0.95,
-    size_factors: Sequence[float] = (0.5, 1, 2),
-    overfetches: Sequence[int] = (1, 2, 4),
-    k: int = TOP_K,
-    min_price: float = MIN_PRICE,
-    seed: int = SEED,
-    dim: int = DIM,
-) -> DataFrame:
-    """Rate every combination of index size, ``n_probe`` and over-fetch, and mark one as ``chosen``.
-
-    Indexes have ``size_factors`` times the square root of the catalog's size in lists. ``recall`` is
-    the share of the queries' ``k`` best sellable products that the service would return. ``cost``
-    counts, per query, the centroids and products scored and the candidates fetched. The chosen
-    setting is the cheapest that reaches the target or, if none does, the one with the best recall.
-    """
-    spark = queries.sparkSession
-    asking = measure(query_vectors(queries, dim=dim))
-    sellable = price_above(min_price).eqNullSafe(True).alias("sellable")
-    with cached(extract_vectors(products, "embedding", "row_id", sellable, dim=dim)) as vectors:
-        size, on_sale = vectors.selectExpr("count(*)", "count_if(sellable)").first()
-        ranked_so_far = Window.partitionBy("query_id").orderBy("rank")
-        is_wanted = F.col("sellable") & (F.count_if("sellable").over(ranked_so_far) <= k)
-        nearest = top_matches(asking, vectors, Match(k * max(overfetches)))
-        truth = checkpoint(nearest.withColumn("wanted", is_wanted))
-        list_counts = np.clip(np.ceil(np.multiply(size_factors, math.sqrt(size))), 1, most_lists(spark, dim))
-        trial = partial(_trial, asking.rows, vectors, truth, overfetches=overfetches, k=k, seed=seed, dim=dim)
-        trials = concurrently(spark, **{str(n_lists): partial(trial, int(n_lists)) for n_lists in list_counts})
-    rated = checkpoint(
-        reduce(DataFrame.unionByName, trials.values()).selectExpr(
-            "n_lists",
-            "n_probe",
-            "overfetch",
-            f"try_divide(found, {asking.count * min(k, on_sale)}) AS recall",
-            f"n_lists + try_divide(scanned, {asking.count}) + {k} * overfetch AS cost",
-        )
-    )
-    nearest_to_target = F.least("recall", F.lit(target_recall)).desc()
-    best = rated.orderBy(nearest_to_target, "cost", "n_lists", "n_probe", "overfetch").first()
-    is_best = f"n_lists = {best.n_lists} AND n_probe = {best.n_probe} AND overfetch = {best.overfetch}"
-    return rated.selectExpr("*", f"coalesce(recall >= {target_recall}, false) AS meets_target", f"{is_best} AS chosen")
-
-
-def _trial(
-    asking: DataFrame,
-    vectors: DataFrame,
-    truth: DataFrame,
-    n_lists: int,
-    overfetches: Sequence[int],
-    k: int,
-    seed: int,
-    dim: int,
-) -> DataFrame:
-    """For one index size, the wanted products ``found`` and the products ``scanned`` per setting."""
-    probe_counts = sorted({min(2**power, n_lists) for power in range(n_lists.bit_length() + 1)})
-    centroids = learn_centroids(vectors, n_lists, seed=seed, dim=dim)
-    assignment = checkpoint(nearest_lists(vectors, centroids).select("row_id", "list_id"))
-    order = checkpoint(_probe_order(asking, centroids, n_lists))
-    fetched_as = F.row_number().over(Window.partitionBy("query_id", "n_probe").orderBy("rank"))
-    each_overfetch = F.explode(F.lit(list(overfetches)))
-    found = (
-        lookup_join(assignment, truth, ["row_id"])
-        .join(order, ["query_id", "list_id"])
-        .withColumn("n_probe", F.explode(F.lit(probe_counts)))
-        .where("place <= n_probe")
-        .withColumn("fetched_as", fetched_as)
-        .withColumn("overfetch", each_overfetch)
-        .groupBy("n_probe", "overfetch")
-        .agg(F.expr(f"count_if(wanted AND fetched_as <= {k} * overfetch) AS found"))
-    )
-    scanned = _at_probe_counts(_list_sizes_in_order(order, assignment), probe_counts, scanned="scanned")
-    return (
-        scanned.withColumn("overfetch", each_overfetch)
-        .join(found, ["n_probe", "overfetch"], "left")
-        .selectExpr(f"{n_lists} AS n_lists", "n_probe", "overfetch", "scanned", "coalesce(found, 0) AS found")
-    )

@@ -9,7 +9,7 @@ from nearshelf.defaults import TOP_K
 from nearshelf.functions.scoring import Match
 from nearshelf.jobs import index as jobs
 from nearshelf.jobs import recommend as recommend_jobs
-from nearshelf.operators import list_index, recall
+from nearshelf.operators import list_index, tuning
 from nearshelf.operators.clustering import Centroids
 from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.list_index import ListIndex
@@ -68,7 +68,7 @@ def probe_index_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recall_by_probe_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall and work for each number of probed lists."""
-    return recall.recall_by_probe_count(SAVED_QUERIES.load(spark, data_dir), _given_index(spark, data_dir))
+    return tuning.recall_by_probe_count(SAVED_QUERIES.load(spark, data_dir), _given_index(spark, data_dir))
 
 
 def tune_ann_index(spark: SparkSession, data_dir: str) -> DataFrame:

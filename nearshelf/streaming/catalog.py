@@ -9,6 +9,7 @@ from nearshelf.functions.scoring import Match
 from nearshelf.jobs.index_store import StoredIndex
 from nearshelf.operators import search, updates
 from nearshelf.operators.catalog import filter_min_price
+from nearshelf.operators.ordering import distinct_rows
 from nearshelf.operators.similarity_join import rank_matches, similarity_join
 from nearshelf.operators.vectors import product_vectors
 from nearshelf.sources.storage import checkpoint
@@ -78,7 +79,8 @@ def stream_query_alerts(
 ) -> DataFrame | None:
     """Append an alert whenever a new or changed product is close to a saved query and above its floor."""
     queries = SAVED_QUERIES.read(spark, queries_path)
-    feed = PRODUCT_UPDATES.stream(spark, updates_path, pace.files_per_batch).dropDuplicates(["update_id"])
+    arriving = pace.read(spark, PRODUCT_UPDATES, updates_path)
+    feed = distinct_rows(arriving, ["update_id"], "row_id", "op", "changed_at", "price", "embedding")
 
     def alerts(batch: DataFrame, _: int) -> DataFrame:
         return search.matching_updates(queries, checkpoint(batch), min_similarity, dim)

@@ -23,7 +23,7 @@ def stream_latency_windows(
 
     Each batch stores only the windows that it changed; a window's latest row is its value.
     """
-    windows = latency_windows(LATENCY_SAMPLES.stream(spark, samples_path, pace.files_per_batch), minutes)
+    windows = latency_windows(pace.read(spark, LATENCY_SAMPLES, samples_path), minutes)
     run_stream(windows, WINDOWS.ledger(spark, out_dir), lambda changed, _: changed, pace, "update")
     return WINDOWS.read(spark, out_dir)
 
@@ -36,7 +36,7 @@ def stream_failure_bursts(
     Smaller ones are stored too, since a late failure may join two of them.
     """
     table = BURSTS.ledger(spark, out_dir)
-    samples = LATENCY_SAMPLES.stream(spark, samples_path, pace.files_per_batch)
+    samples = pace.read(spark, LATENCY_SAMPLES, samples_path)
     failures = timed_samples(samples.where(finite_or_null("latency_s").isNull()), "endpoint", "started_at")
     run_stream(failures, table, lambda batch, _: merge_bursts(batch, table.latest(), gap_s), pace)
     return BURSTS.read(spark, out_dir)

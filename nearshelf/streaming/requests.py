@@ -40,7 +40,7 @@ def _answer_stream(
         return attach_lists(batch, search(batch))
 
     table = RESPONSES.ledger(spark, out_dir)
-    requests = distinct_requests(SEARCH_REQUESTS.stream(spark, requests_path, pace.files_per_batch))
+    requests = distinct_requests(pace.read(spark, SEARCH_REQUESTS, requests_path))
     run_stream(requests, table, answer, pace)
     return RESPONSES.read(spark, out_dir)
 
@@ -103,7 +103,7 @@ def stream_top_queries(
             changed = candidates.groupBy("day", "query").agg(F.max("requests").alias("requests"))
         return first_rows(changed, ["day"], [F.desc("requests"), "query"], k).select("day", "rank", "query", "requests")
 
-    counts = daily_texts(SEARCH_REQUESTS.stream(spark, requests_path, pace.files_per_batch))
+    counts = daily_texts(pace.read(spark, SEARCH_REQUESTS, requests_path))
     run_stream(counts, table, update_lists, pace, "update")
     return TOP_QUERIES.read(spark, out_dir)
 
@@ -116,8 +116,8 @@ def stream_request_outcomes(
     A request is stored as unanswered at once, and every timely response stores a better outcome for
     it. Nothing waits for a deadline, so the table is right for all that has arrived.
     """
-    requests = SEARCH_REQUESTS.stream(spark, requests_path, pace.files_per_batch)
-    responses = RESPONSE_LOG.stream(spark, responses_path, pace.files_per_batch)
+    requests = pace.read(spark, SEARCH_REQUESTS, requests_path)
+    responses = pace.read(spark, RESPONSE_LOG, responses_path)
     timeout = timeout_s * 1_000_000
     # Joining on a slot of time as well spreads the responses of a request that is retried without end.
     slot = 10 * timeout + 1

@@ -1,7 +1,7 @@
 """Running a stream into a table exactly once.
 
-Rows count however late they come, so no stream here has a watermark, and the ids that it has seen
-stay in its state. That state is therefore kept in RocksDB, on disk, unless the session says otherwise.
+Rows count however late they come, so no stream here has a watermark on event time. The ids that it
+has seen stay in its state, which is kept in RocksDB, on disk, unless the session says otherwise.
 """
 
 from __future__ import annotations
@@ -11,9 +11,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nearshelf.operators.ordering import ARRIVAL
 from nearshelf.session import task_count
 from nearshelf.sources.ledger import Ledger
+from nearshelf.sources.tables import Table
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,10 +33,19 @@ class Pace:
 
     ``files_per_batch``: the most files in one micro-batch, which bounds the work that a stop can lose.
     ``every``: an interval such as ``"1 minute"`` to keep running; by default it ends when caught up.
+    ``remember_for``: how long after its arrival a row is recognised if it comes again, such as
+    ``"7 days"``. This bounds the ids in the state and drops no late row. By default it is for ever.
     """
 
     files_per_batch: int = 10_000
     every: str | None = None
+    remember_for: str | None = None
+
+    def read(self, spark: SparkSession, table: Table, path: str) -> DataFrame:
+        rows = table.stream(spark, path, self.files_per_batch)
+        if self.remember_for is None:
+            return rows
+        return rows.withColumn(ARRIVAL, F.current_timestamp()).withWatermark(ARRIVAL, self.remember_for)
 
 
 @dataclass(frozen=True)

@@ -31,7 +31,7 @@ def run_with_stops(run):
     return run(FILE_BY_FILE)
 
 
-@pytest.mark.parametrize(
+each_stream = pytest.mark.parametrize(
     ("job", "tables"),
     [
         (requests.stream_recommend_exact, (SEARCH_REQUESTS, PRODUCTS)),
@@ -44,6 +44,9 @@ def run_with_stops(run):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
+
+
+@each_stream
 def test_a_stream_that_is_split_and_stopped_ends_like_a_single_batch(spark, awkward_dir, tmp_path, job, tables):
     paths = [table.path(awkward_dir) for table in tables]
     stopped = run_with_stops(lambda pace: job(spark, *paths, f"{tmp_path}/stopped", pace=pace))
@@ -51,6 +54,25 @@ def test_a_stream_that_is_split_and_stopped_ends_like_a_single_batch(spark, awkw
     assert_same_rows(rows_of(stopped), rows_of(job(spark, *paths, f"{tmp_path}/whole")))
 
 
+@each_stream
+def test_a_bounded_memory_drops_no_late_row(spark, awkward_dir, tmp_path, job, tables):
+    paths = [table.path(awkward_dir) for table in tables]
+    bounded = job(spark, *paths, f"{tmp_path}/bounded", pace=Pace(files_per_batch=2, remember_for="1 hour"))
+    assert_same_rows(rows_of(bounded), rows_of(job(spark, *paths, f"{tmp_path}/whole")))
+
+
+def test_a_bounded_memory_does_forget(spark, tmp_path):
+    (tmp_path / "incoming").mkdir()
+
+    def deliver(*request_ids):
+        rows = [{"request_id": request_id, "requested_at": datetime(2026, 2, 2)} for request_id in request_ids]
+        shutil.copy(write_rows(tmp_path, SEARCH_REQUESTS, rows), tmp_path / f"incoming/{sum(request_ids)}.parquet")
+        pace = Pace(remember_for="1 millisecond")
+        return requests.stream_top_queries(spark, f"{tmp_path}/incoming", f"{tmp_path}/out", pace=pace).first().requests
+
+    assert [deliver(1, 1), deliver(5), deliver(1)] == [1, 2, 3]
+
+
 def test_approximate_answers_do_not_depend_on_the_batch(spark, awkward_dir, tmp_path):
     paths = SEARCH_REQUESTS.path(awkward_dir), PRODUCTS.path(awkward_dir), f"{tmp_path}/index"
     build_ann_index(spark, *paths[1:])
