@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from nearshelf.llm.batches import per_worker, text_chunks, whole_text
 from nearshelf.llm.bins import best_fit_decreasing, fewest_bins
@@ -92,7 +93,7 @@ def _pack_partitions(rows: DataFrame, partition: Column, partitions: int, capaci
     packed = (
         dealt.repartition(min(8 * partitions, task_count(rows.sparkSession)), "partition")
         .groupBy("partition")
-        .applyInArrow(lambda table: _pack_partition(table, capacity), schema)
+        .applyInArrow(lambda table: _pack_partition(table, capacity).cast(to_arrow_schema(schema)), schema)
         .withColumn("loose", F.expr(f"n_sequences > lower_bound AND sequence_length < {capacity}"))
     )
     return measure(packed, loose=F.count_if("loose"))
