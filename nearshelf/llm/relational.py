@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nearshelf.operators.joins import null_safe_join
 from nearshelf.session import BROADCAST_BYTES, task_count
-from nearshelf.sources.storage import measure
+from nearshelf.sources.storage import Measured, measure
 
 # What a row takes in a broadcast hash table besides its values.
 _HASHED_ROW_BYTES = 48
@@ -17,8 +17,8 @@ _HASHED_ROW_BYTES = 48
 _OVERSAMPLING = 1.25
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join wide rows, such as texts, with a lookup of one row per key. Null matches null.
+def attach(rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join wide rows, such as texts, with a lookup of few rows per key. Null matches null.
 
     The lookup is computed once and measured. If it is small the rows stay where they are.
     Otherwise they are shuffled but never sorted, and Spark splits the partitions of a hot key.
@@ -28,13 +28,18 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     return null_safe_join(rows, measured.rows.hint("broadcast" if small else "shuffle_hash"), on, how)
 
 
+def with_salt(rows: DataFrame, *columns: str) -> DataFrame:
+    """Add a ``_salt`` that spreads rows which differ in the columns over all tasks, alike in every retry."""
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*columns), F.lit(4 * task_count(rows.sparkSession))))
+
+
 def with_group_extremes(rows: DataFrame, keys: Sequence[str], of: str) -> DataFrame:
     """Add to each row the ``lowest`` and ``highest`` value of the column ``of`` in its group.
 
     A window would send a whole group to one task. Here a group is salted by that value, only one
     partial result per salt meets the others, and each row fetches the outcome under its own salt.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(of), F.lit(4 * task_count(rows.sparkSession))))
+    salted = with_salt(rows, of)
     group = Window.partitionBy(*keys)
     extremes = salted.groupBy(*keys, "_salt").agg(
         F.min(F.min(of)).over(group).alias("lowest"), F.max(F.max(of)).over(group).alias("highest")
@@ -53,5 +58,5 @@ def sampling_rate(size: int, population: int) -> float:
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int, population: int) -> DataFrame:
-    """At most ``size`` of ``population`` rows, the same under any partitioning."""
-    return rows.where(draw(key) < sampling_rate(size, population)).orderBy(draw(key)).limit(size)
+    """At most ``size`` different ones of ``population`` rows, the same under any partitioning."""
+    return rows.where(draw(key) < sampling_rate(size, population)).distinct().orderBy(draw(key)).limit(size)
