@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearshelf.llm import bpe, packing, token_counts
+from nearshelf.llm import (
+    bpe,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    packing,
+    secret_scan,
+    segment_search,
+    token_counts,
+    tool_calls,
+)
 from nearshelf.llm.batches import whole_text
+from nearshelf.llm.learned_partitions import LearnedIndex
 from nearshelf.llm.pretokens import tokenizer_file
 
 # One vocabulary in two formats, and the id that ends each document in a training sequence.
@@ -51,3 +62,65 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences."""
     return packing_manifest(read_table(spark, data_dir, "documents"))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings found for every fiftieth, with the effort spent and its measured recall."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index, asking = LearnedIndex.build(embeddings), embeddings.where("vec_id % 50 = 0")
+    n_probe, recall = index.probes_for_recall(asking, k=5)
+    effort = {"n_probe": n_probe, "n_partitions": index.router.partitions, "measured_recall": recall}
+    return index.search(asking, 5, n_probe).withColumns({name: F.lit(value) for name, value in effort.items()})
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding, in steps of 1/1024 per component."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    quantised = embeddings.withColumn("embedding", segment_search.quantise(F.col("embedding"), 1024))
+    return segment_search.highest_inner_products(quantised.where("vec_id % 100 = 0"), quantised, k=10)
+
+
+def held_out() -> Column:
+    """The quarter of the documents that the language model never learns from."""
+    return F.expr("crc32(string(doc_id)) % 4 <=> 2")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, and whether it was held out of training."""
+    documents = read_table(spark, data_dir, "documents")
+    identified = language_id.identify_languages(documents, language_id.fit_language_model(documents.where(~held_out())))
+    return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the runs of lines that it repeats, and which lines those were."""
+    cleaned = line_dedup.remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.selectExpr("doc_id", "text", "bigint(size(removed_lines)) AS n_removed_lines", "removed_lines")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of those of the base rules."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
+        F.sha2(spelled(of_kinds(*base)), 256).alias("base_sha256"),
+        spelled(F.col("secrets")).alias("spans"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles, and the group of near copies that it belongs to."""
+    return jaccard_join.near_duplicate_components(read_table(spark, data_dir, "documents"))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as canonical JSON records, for a table whose assistants have no tools."""
+    return tool_calls.format_chats(read_table(spark, data_dir, "conversations"), tools={})
