@@ -1,4 +1,4 @@
-"""Lets ``python -m nearshelf`` and ``spark-submit`` run the command line."""
+"""Runs the command line when the package is started as a module or by ``spark-submit``."""
 
 from nearshelf.cli import main
 

@@ -6,18 +6,21 @@ import argparse
 import inspect
 import json
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from datetime import date
 from types import UnionType
 from typing import get_args
 
+from pyspark.sql import SparkSession
+
 from nearshelf.functions.text import ModelLoader
 from nearshelf.jobs import catalog, embeddings, index, latency, logs, products, recommend
+from nearshelf.operators.text_embedder import stored_model
 from nearshelf.session import start_session
 from nearshelf.streaming import catalog as catalog_streams
 from nearshelf.streaming import latency as latency_streams
 from nearshelf.streaming import requests as request_streams
-from nearshelf.streaming.runner import Pace
 
 _BATCH_MODULES = (catalog, recommend, index, products, embeddings, latency, logs)
 _STREAM_MODULES = (request_streams, catalog_streams, latency_streams)
@@ -29,24 +32,39 @@ JOBS = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
-# Dates are given as 2026-02-14 and functions as package.module:name.
-_READERS = {date: date.fromisoformat, ModelLoader: pkgutil.resolve_name}
+# Dates are given as 2026-02-14.
+_READERS = {date: date.fromisoformat}
+
+
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    parameters = inspect.signature(function, eval_str=True).parameters.values()
+    return [parameter for parameter in parameters if parameter.annotation is not SparkSession]
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
+    flag, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
     kind = get_args(parameter.annotation)[0] if isinstance(parameter.annotation, UnionType) else parameter.annotation
-    if kind is Pace:
-        command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, help="default: %(default)s")
-        command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-        command.add_argument("--remember-for", help="recognise repeated rows only for this long, such as '7 days'")
+    if is_dataclass(kind):
+        for field in _parameters(kind):
+            _add_option(command, field)
+    elif kind == ModelLoader:
+        model = command.add_mutually_exclusive_group(required=required)
+        model.add_argument(flag, type=pkgutil.resolve_name, default=parameter.default, help="as package.module:name")
+        model.add_argument("--model-dir", help="the folder of a model that train-text-embedder stored")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
-    elif parameter.default is parameter.empty:
-        command.add_argument(flag, required=True)
+    elif required:
+        command.add_argument(flag, type=_READERS.get(kind, kind), required=True)
     else:
-        shown = getattr(parameter.default, "__name__", parameter.default)
-        command.add_argument(flag, type=_READERS.get(kind, kind), default=parameter.default, help=f"default: {shown}")
+        command.add_argument(flag, type=_READERS.get(kind, kind), default=parameter.default, help="default: %(default)s")
+
+
+def _argument(spark: SparkSession, parameter: inspect.Parameter, options: dict) -> object:
+    if is_dataclass(parameter.annotation):
+        return parameter.annotation(*(options[field.name] for field in _parameters(parameter.annotation)))
+    if parameter.annotation == ModelLoader and options["model_dir"]:
+        return stored_model(spark, options["model_dir"])
+    return options[parameter.name]
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -55,8 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        _session, *parameters = inspect.signature(job, eval_str=True).parameters.values()
-        for parameter in parameters:
+        for parameter in _parameters(job):
             _add_option(command, parameter)
     return parser
 
@@ -64,9 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the named job, and print its summary as JSON if it has one."""
     options = vars(build_parser().parse_args(arguments))
-    if "every" in options:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"), options.pop("remember_for"))
-    job = JOBS[options.pop("job")]
-    results = job(start_session(), **options)
+    job, spark = JOBS[options["job"]], start_session()
+    results = job(spark, *(_argument(spark, parameter, options) for parameter in _parameters(job)))
     if isinstance(results, dict) and "summary" in results:
-        print(json.dumps(results["summary"].first().asDict()))
+        print(json.dumps(results["summary"].first().asDict(), default=str))

@@ -35,9 +35,9 @@ def epoch_micros(timestamp: str) -> Column:
 
 
 def whole_micros(seconds: str) -> Column:
-    """A duration to the nearest microsecond, saturating where adding it to a time would overflow."""
+    """A duration to the nearest microsecond, or null if it is too long to be added to a time."""
     # Spark's round() goes through BigDecimal, which is many times slower.
-    return F.expr(f"bigint(sign({seconds})) * floor(least(abs({seconds}), 4e12) * 1e6 + 0.5d)")
+    return F.expr(f"IF(abs({seconds}) < 4e12, bigint(sign({seconds})) * floor(abs({seconds}) * 1e6 + 0.5d), NULL)")
 
 
 def hour_start(timestamp: str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ class Match:
     ``k``: the number of best items per query, or the query column that holds it.
     ``at_least``: the lowest similarity, or the query column that holds it.
     ``where``: filters that a pair must pass before it competes.
-    ``within``: an item column; a query meets only the items whose value is among its ``probes``.
+    ``within``: an item column; a query meets only the items whose value is among its ``probes``,
+    or all items if those are null.
     ``per``: an item column; ``k`` then applies to each of its values separately.
     ``item_id``: the numeric item column whose lower value wins a tie.
     ``thin``: reduces each table of kept pairs before it leaves the task.
@@ -104,21 +106,18 @@ def _select(queries: Block, batches: Iterable[Block], match: Match) -> Iterator[
 
 def _meetings(queries: Block, batches: Iterable[Block], within: str | None) -> Iterator[tuple[np.ndarray, Block]]:
     """Positions of queries with the items that they must be scored against, in pieces of bounded size."""
-    if within is None:
-        groups = ((np.arange(len(queries.units)), items) for items in batches)
-    else:
+    unrestricted, askers = np.arange(len(queries.units)), {}
+    if within is not None:
         probes = queries.rows["probes"].combine_chunks()
         owners = probes.value_parent_indices().to_numpy()
-        askers = split_by_key(probes.flatten())
-        groups = (
-            (owners[askers[key]], items.take(rows))
-            for items in batches
-            for key, rows in split_by_key(items.rows[within]).items()
-            if key in askers
-        )
-    for asked, items in groups:
-        for chunk in row_chunks(len(asked), len(items.units)):
-            yield asked[chunk], items
+        askers = {key: owners[places] for key, places in split_by_key(probes.flatten()).items()}
+        unrestricted = np.flatnonzero(to_numbers(probes.is_null()))
+    for items in batches:
+        groups = split_by_key(items.rows[within]) if askers else {}
+        probed = ((askers[key], items.take(rows)) for key, rows in groups.items() if key in askers)
+        for asked, offered in chain([(unrestricted, items)], probed):
+            for chunk in row_chunks(len(asked), len(offered.units)):
+                yield asked[chunk], offered
 
 
 def _kth_best_at_least(scores: np.ndarray, k: np.ndarray) -> np.ndarray:

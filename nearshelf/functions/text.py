@@ -1,10 +1,10 @@
-"""Request texts, and two embedding models that need no weights."""
+"""Request texts, and what an embedding model looks like to the jobs."""
 
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column
@@ -45,12 +45,9 @@ def load_stand_in_model(dim: int = DIM) -> Model:
     return model
 
 
-def load_trigram_model(dim: int = DIM) -> Model:
-    """A model without weights that counts hashed letter triples, so that similar spellings lie close."""
-
-    def count_trigrams(text: str) -> np.ndarray:
-        padded = f"  {text.casefold()} "
-        slots = [zlib.crc32(padded[start : start + 3].encode()) % dim for start in range(len(padded) - 2)]
-        return np.bincount(slots, minlength=dim)
-
-    return lambda texts: np.array([count_trigrams(text) for text in texts])
+def model_name(load_model: ModelLoader) -> str:
+    """What stored vectors call the model that made them: the loader's ``model_name``, or its own name."""
+    if isinstance(load_model, partial):
+        return f"{model_name(load_model.func)}{load_model.args, load_model.keywords}"
+    named = load_model if hasattr(load_model, "__qualname__") else type(load_model)
+    return getattr(load_model, "model_name", f"{named.__module__}:{named.__qualname__}")

@@ -7,10 +7,11 @@ from pyspark.sql import SparkSession
 from nearshelf.defaults import CATALOG_SIZE, DIM, SEED
 from nearshelf.functions.vectors import is_usable, vector_status
 from nearshelf.jobs import Results
-from nearshelf.operators import catalog, updates
+from nearshelf.jobs.release_store import ReleaseStore
+from nearshelf.operators import catalog, releases, updates
 from nearshelf.operators.vectors import on_all_cores, unit_vectors
 from nearshelf.sources.ledger import Ledger
-from nearshelf.sources.storage import write_table, write_tables
+from nearshelf.sources.storage import write_sorted, write_table, write_tables
 from nearshelf.sources.tables import PRODUCT_UPDATES, PRODUCTS
 
 
@@ -34,15 +35,18 @@ def write_catalog(spark: SparkSession, products_path: str, out_dir: str, by_cate
 
 
 def publish_catalog(spark: SparkSession, products_path: str, out_dir: str, dim: int = DIM) -> Results:
-    """Publish the searchable products with their unit vectors, and set the rest aside with a reason."""
+    """Publish the searchable products with their unit vectors, and set the rest aside with a reason.
+
+    The three tables replace the earlier ones together, as the output folder's next version.
+    """
     products = PRODUCTS.read(spark, products_path)
     usable = is_usable("embedding", dim)
-    return write_tables(
-        out_dir,
-        catalog=products.where(usable),
-        unit_vectors=unit_vectors(on_all_cores(products), dim),
-        quarantine=products.where(~usable).withColumn("status", vector_status("embedding", dim)),
-    )
+    tables = {
+        "catalog": products.where(usable),
+        "unit_vectors": unit_vectors(on_all_cores(products), dim),
+        "quarantine": products.where(~usable).withColumn("status", vector_status("embedding", dim)),
+    }
+    return Ledger(spark, out_dir).publish(tables)
 
 
 def materialize_unit_vectors(spark: SparkSession, products_path: str, out_dir: str, dim: int = DIM) -> Results:
@@ -51,9 +55,38 @@ def materialize_unit_vectors(spark: SparkSession, products_path: str, out_dir: s
 
 
 def build_serving_tables(spark: SparkSession, products_path: str, out_dir: str, dim: int = DIM) -> Results:
-    """Store the vector matrix, product lookup and category index that an exact-search server loads."""
-    tables = catalog.serving_tables(PRODUCTS.read(spark, products_path), dim)
-    return write_tables(out_dir, vectors=tables.vectors, lookup=tables.lookup, category_index=tables.category_index)
+    """Store the vector matrix, product lookup and category index that an exact-search server loads.
+
+    They go live together, as the output folder's next version, so their positions always agree.
+    """
+    return Ledger(spark, out_dir).publish(vars(catalog.serving_tables(PRODUCTS.read(spark, products_path), dim)))
+
+
+def publish_catalog_releases(
+    spark: SparkSession, products_path: str, updates_path: str, release_dir: str, dim: int = DIM
+) -> Results:
+    """Publish the snapshot and each day of updates as releases of the searchable catalog; the last goes live.
+
+    Every run derives all releases anew, so late updates correct their own day. Readers keep the
+    releases of the run before until this one is complete.
+    """
+    store, feed = ReleaseStore(spark, release_dir), PRODUCT_UPDATES.read(spark, updates_path)
+    edition, days = store.editions.count(), releases.release_days(feed)
+    folder, count = store.editions.path(edition), days.count()
+    versions = releases.product_versions(PRODUCTS.read(spark, products_path), feed, days, dim)
+    versions = write_table(versions, f"{folder}/versions")
+    write_sorted(versions.select("category", "row_id", "since", "until"), f"{folder}/category_index", "category")
+    described = write_table(releases.describe_releases(versions, days), f"{folder}/releases")
+    store.editions.finish(edition, releases=count)
+    store.make_current(count - 1)
+    return {"releases": described, **store.release()}
+
+
+def make_release_current(spark: SparkSession, release_dir: str, release_no: int) -> Results:
+    """Roll the live catalog back, or forward again, to any published release."""
+    store = ReleaseStore(spark, release_dir)
+    store.make_current(release_no)
+    return store.release()
 
 
 def merge_product_updates(spark: SparkSession, products_path: str, updates_path: str, out_dir: str) -> Results:
@@ -64,8 +97,8 @@ def merge_product_updates(spark: SparkSession, products_path: str, updates_path:
     """
     versions = Ledger(spark, f"{out_dir}/catalog")
     feed = PRODUCT_UPDATES.read(spark, updates_path)
-    state = versions.latest() or updates.as_changes(PRODUCTS.read(spark, products_path))
-    version = versions.next_version()
+    state = versions.read() or updates.as_changes(PRODUCTS.read(spark, products_path))
+    version = versions.count()
     quarantine = write_table(updates.unknown_updates(feed), f"{out_dir}/quarantine/version={version}")
     versions.write(version, updates.merge_changes(state, feed))
-    return {"catalog": updates.live_products(versions.latest()), "quarantine": quarantine}
+    return {"catalog": updates.live_products(versions.read()), "quarantine": quarantine}

@@ -8,12 +8,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM
-from nearshelf.functions.text import ModelLoader, load_stand_in_model, load_trigram_model
+from nearshelf.functions.text import ModelLoader, load_stand_in_model, model_name
+from nearshelf.functions.vectors import cosine_similarity
 from nearshelf.jobs import Results
 from nearshelf.operators import embedding
 from nearshelf.operators.embedding_cache import cache_report, texts_to_embed, uncached_texts
 from nearshelf.operators.requests import daily_texts
-from nearshelf.sources.ledger import Ledger
+from nearshelf.operators.text_embedder import WordVectorLoader, named_vectors, stored_model, train_word_vectors
+from nearshelf.sources.ledger import Ledger, Log
 from nearshelf.sources.storage import checkpoint, write_table, write_tables
 from nearshelf.sources.tables import PRODUCTS, SEARCH_REQUESTS
 
@@ -30,14 +32,17 @@ def update_embedding_cache(
 
     Resumes: a stored text is never embedded again. Each text is filed under the first day that
     asked for it, so catching up on many days at once gives the same cache as one run per day.
+    A cache belongs to the model and dimension that filled it, and refuses any other.
     """
-    additions = Ledger(spark, f"{out_dir}/cache", "run")
+    additions, model = Log(spark, f"{out_dir}/cache", "run"), {"model": model_name(load_model), "dim": dim}
+    if (filled_by := additions.notes() or model) != model:
+        raise ValueError(f"the cache in {out_dir} holds vectors of {filled_by}, not of {model}")
     requests = SEARCH_REQUESTS.read(spark, requests_path)
     if through is not None:
         requests = requests.where(F.expr("date(requested_at)") <= through)
     daily = checkpoint(daily_texts(requests))
     new = embedding.embed_texts(uncached_texts(daily, additions.read()), load_model, dim)
-    additions.write(additions.next_version(), new)
+    additions.write(additions.count(), new, **model)
     cache = additions.read()
     return {"cache": cache, **write_tables(out_dir, days=cache_report(daily, cache))}
 
@@ -47,16 +52,40 @@ def embed_with_model(
     requests_path: str,
     products_path: str,
     out_dir: str,
-    load_model: ModelLoader = load_trigram_model,
+    load_model: ModelLoader,
     dim: int = DIM,
     batch_size: int = 256,
     attempts: int = 4,
 ) -> Results:
     """Embed every distinct request text and product name once, with the model that ``load_model`` returns.
 
-    Texts that the model refuses keep their row, with an error instead of a vector.
+    Every row names its ``model``. Texts that it refuses keep their row, with an error instead of a vector.
     """
     texts = texts_to_embed(SEARCH_REQUESTS.read(spark, requests_path), PRODUCTS.read(spark, products_path))
     embedded = embedding.embed_with_model(texts, load_model, dim, batch_size, attempts)
-    stored = write_table(embedded, f"{out_dir}/embeddings")
+    stored = write_table(embedded.withColumn("model", F.lit(model_name(load_model))), f"{out_dir}/embeddings")
     return {"embeddings": stored, "summary": stored.selectExpr("count(*) AS texts", "count(error) AS refused")}
+
+
+def train_text_embedder(
+    spark: SparkSession, products_path: str, model_dir: str, most_vectors: int = 16_384, dim: int = DIM
+) -> Results:
+    """Learn a text model from the products' names and embeddings, store it, and rate it on held-out names.
+
+    Every job that takes a model can use it through ``stored_model``, or ``--model-dir`` as a command.
+    """
+    named = named_vectors(PRODUCTS.read(spark, products_path), dim)
+    learnt, versions = train_word_vectors(named.where("NOT held_out"), most_vectors, dim), Ledger(spark, model_dir)
+    versions.write(versions.count(), learnt, model=WordVectorLoader.of(learnt, dim).model_name, dim=dim)
+
+    load_model = stored_model(spark, model_dir)
+    embedded = embedding.embed_with_model(named, load_model, dim).select(
+        "row_id", "held_out", F.col("vector").alias("name_vec"), cosine_similarity("vector", "embedding").alias("similarity")
+    )
+    names = write_table(embedded, f"{model_dir}/names")
+    summary = names.where("held_out").select(
+        F.lit(load_model.model_name).alias("model"),
+        F.count("*").alias("held_out"),
+        F.avg("similarity").alias("mean_similarity"),
+    )
+    return {"names": names, "summary": summary}

@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nearshelf.defaults import DIM, GRAPH_BREADTH, GRAPH_LINKS, SEED
-from nearshelf.functions.vectors import l2_normalize
+from nearshelf.defaults import DIM, GRAPH_BREADTH, GRAPH_LINKS, OVERFETCH, SEED, TOP_K
+from nearshelf.functions.vectors import l2_normalize, to_distance
 from nearshelf.jobs import Results
+from nearshelf.jobs.index_build import BuildSettings, build_index, current_index
 from nearshelf.jobs.index_store import StoredIndex
 from nearshelf.operators import clustering, updates
-from nearshelf.operators.catalog import DETAILS
+from nearshelf.operators.catalog import DETAILS, catalog_fingerprint
 from nearshelf.operators.graph_index import build_graph
-from nearshelf.operators.list_index import file_products
+from nearshelf.operators.list_index import ann_top_k, file_products
 from nearshelf.operators.rebalancing import split_lists
+from nearshelf.operators.search import enrich_products
 from nearshelf.operators.tuning import tune_index
-from nearshelf.operators.vectors import mean_unit_vectors, on_all_cores, product_vectors
-from nearshelf.sources.storage import cached, measure, write_sorted, write_table, write_tables
+from nearshelf.operators.vectors import mean_unit_vectors, on_all_cores, unit_vectors
+from nearshelf.sources.ledger import Ledger
+from nearshelf.sources.storage import checkpoint, measure, write_sorted, write_table, write_tables
 from nearshelf.sources.tables import LIST_CENTROIDS, PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES
 
-# Lists with fewer members than this on average would make files too small for a folder each.
-_MEMBERS_PER_FOLDER = 5_000
-
 
 def _catalog(spark: SparkSession, path: str) -> DataFrame:
     return on_all_cores(PRODUCTS.read(spark, path))
@@ -39,26 +40,46 @@ def build_ann_index(
     index_dir: str,
     n_lists: int | None = None,
     seed: int = SEED,
-    recall: float = 0.95,
-    train_share: float = 1.0,
+    recall: float = BuildSettings.recall,
+    text_recall: float = BuildSettings.text_recall,
+    folder_per_list: bool = False,
     dim: int = DIM,
 ) -> StoredIndex:
-    """Learn centroids from the catalog and store a list index whose searches reach the recall by default."""
-    products = _catalog(spark, products_path)
-    # Filing the products reads the same columns, so it is served from the same cache.
-    with cached(product_vectors(products, *DETAILS, dim=dim)) as vectors:
-        centroids = clustering.learn_centroids(vectors, n_lists, train_share=train_share, seed=seed, dim=dim)
-        folder_per_list = vectors.count() >= _MEMBERS_PER_FOLDER * centroids.count
-        return StoredIndex.save(file_products(products, centroids, dim), index_dir, folder_per_list, recall, dim)
+    """Learn centroids from the catalog and store a list index whose searches reach the recalls by default."""
+    settings = BuildSettings(n_lists, seed, recall, text_recall, folder_per_list, dim)
+    return build_index(PRODUCTS.read(spark, products_path), index_dir, settings)
+
+
+def sync_ann_index(
+    spark: SparkSession,
+    products_path: str,
+    queries_path: str,
+    index_dir: str,
+    settings: BuildSettings = BuildSettings(),
+    k: int = TOP_K * OVERFETCH,
+) -> Results:
+    """Start a search service: reuse its index if catalog and settings are unchanged, else rebuild it.
+
+    The saved queries are then answered from the stored index and its own product lookup.
+    """
+    before = StoredIndex.find(spark, index_dir)
+    stored = current_index(PRODUCTS.read(spark, products_path), index_dir, settings)
+    index = stored.load()
+    nearest = ann_top_k(SAVED_QUERIES.read(spark, queries_path), index, k, dim=settings.dim)
+    hits = enrich_products(nearest, index.lookup).withColumn("similarity", to_distance(F.col("distance")))
+    summary = spark.sql("SELECT ? AS rebuilt, ? AS version", [stored != before, stored.version])
+    return {"hits": hits.drop("distance"), "summary": summary}
 
 
 def assign_index_lists(
     spark: SparkSession, products_path: str, centroids_path: str, index_dir: str, dim: int = DIM
 ) -> StoredIndex:
     """Store a list index with given centroids, with one folder of unit vectors per list."""
-    index = file_products(_catalog(spark, products_path), _given_centroids(spark, centroids_path, dim), dim)
+    products, settings = PRODUCTS.read(spark, products_path), BuildSettings(folder_per_list=True, dim=dim)
+    notes = {"catalog": catalog_fingerprint(products, dim), "settings": asdict(settings), "learnt": False}
+    index = file_products(on_all_cores(products), _given_centroids(spark, centroids_path, dim), dim)
     units = index.members.withColumn("vector", l2_normalize("vector"))
-    return StoredIndex.save(replace(index, members=units), index_dir, dim=dim)
+    return StoredIndex.save(replace(index, members=units), index_dir, notes)
 
 
 def update_index_lists(spark: SparkSession, updates_path: str, index_dir: str) -> Results:
@@ -66,13 +87,13 @@ def update_index_lists(spark: SparkSession, updates_path: str, index_dir: str) -
     stored = StoredIndex.open(spark, index_dir)
     before, feed = stored.load(), PRODUCT_UPDATES.read(spark, updates_path)
     changes = stored.merged_changes
-    changes.write(changes.next_version(), stored.changes_from(feed))
-    return write_tables(stored.folder, churn=updates.list_churn(before, stored.load()))
+    changes.write(changes.count(), stored.changes_from(feed))
+    return write_tables(stored.changes_folder, churn=updates.list_churn(before, stored.load()))
 
 
 def compact_index(spark: SparkSession, index_dir: str) -> StoredIndex:
     """Fold an index's stored changes into a new version, so that searches no longer apply them on reading."""
-    return StoredIndex.open(spark, index_dir).compact(index_dir)
+    return StoredIndex.open(spark, index_dir).compact()
 
 
 def refine_centroids(
@@ -103,12 +124,22 @@ def build_graph_index(
     breadth: int = GRAPH_BREADTH,
     dim: int = DIM,
 ) -> Results:
-    """Store a layered neighbour graph for online servers, with the product at which searches enter."""
-    graph = write_table(build_graph(_catalog(spark, products_path), links, breadth, dim), f"{out_dir}/links")
-    summary = graph.selectExpr(
-        "count(*) AS links", "max(layer) AS top_layer", "min_by(row_id, (-layer, row_id)) AS entry_row_id"
-    )
-    return {"links": graph, **write_tables(out_dir, summary=summary)}
+    """Store all that an online server needs for graph search, as the output folder's next version.
+
+    That is the layered ``links``, the unit ``vectors``, the product ``lookup``, and a ``summary``
+    with the product at which searches enter.
+    """
+    products = _catalog(spark, products_path)
+    graph = checkpoint(build_graph(products, links, breadth, dim))
+    tables = {
+        "links": graph,
+        "vectors": unit_vectors(products, dim).drop("norm"),
+        "lookup": products.select("row_id", *DETAILS),
+        "summary": graph.selectExpr(
+            "count(*) AS links", "max(layer) AS top_layer", "min_by(row_id, (-layer, row_id)) AS entry_row_id"
+        ),
+    }
+    return Ledger(spark, out_dir).publish(tables, links=links, breadth=breadth, dim=dim)
 
 
 def tune_ann_index(

@@ -1,32 +1,32 @@
 """A list index as a folder of tables.
 
 Every build is a new version that counts only once it is marked as finished, so readers get either
-the previous index or the whole new one. Catalog changes are stored beside a version as they come
-and laid over its lists on reading, so an update costs what the changes cost. Compaction folds them
-into a new version.
+the previous index or the whole new one. Its notes say which catalog and settings it came from.
+Catalog changes are stored beside the versions as they come and laid over the lists on reading, so
+an update costs what the changes cost. Compaction folds them into a new version of the same build,
+which goes on with the same logs of changes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from nearshelf.defaults import DIM
 from nearshelf.operators.clustering import Centroids
 from nearshelf.operators.list_index import ListIndex
-from nearshelf.operators.recall import default_probes
 from nearshelf.operators.updates import apply_index_changes, index_changes, latest_changes, newer_than
-from nearshelf.sources.ledger import Ledger
-from nearshelf.sources.storage import list_folder, write_sorted, write_table, write_tables
+from nearshelf.sources.ledger import Ledger, Log
+from nearshelf.sources.storage import checkpoint, concurrently, write_sorted, write_table, write_tables
 
 _PRODUCT = "row_id bigint, product_id string, name string, category string, price double"
+_STAMP = ("row_id", "op", "changed_at", "update_id")
 _SCHEMAS = {
     "centroids": "list_id bigint, centroid array<double>",
     "lists": f"{_PRODUCT}, vector array<double>, similarity double, list_id bigint",
     "lookup": f"{_PRODUCT}, update_id bigint",
-    "settings": "n_probe int, dim int, folder_per_list boolean",
     "folded_changes": "row_id bigint, op string, changed_at timestamp_ntz, update_id bigint",
 }
 
@@ -36,37 +36,42 @@ class StoredIndex:
     """One finished version of an index."""
 
     spark: SparkSession
-    folder: str
+    index_dir: str
+    version: int
 
     @classmethod
     def save(
         cls,
         index: ListIndex,
         index_dir: str,
-        folder_per_list: bool = True,
-        recall: float | None = None,
-        dim: int = DIM,
+        notes: dict,
+        tune: Callable[[ListIndex], ListIndex] = lambda stored: stored,
         **other_tables: DataFrame,
     ) -> StoredIndex:
-        """Store an index as the next version. Given a ``recall``, its ``n_probe`` is measured to reach it."""
+        """Store an index as the next version, with the efforts that ``tune`` finds for the stored lists.
+
+        ``notes`` hold the fingerprint of its ``catalog`` and its build ``settings``.
+        """
         spark = index.members.sparkSession
         versions = Ledger(spark, index_dir)
-        version = versions.next_version()
+        version = versions.count()
         folder = versions.path(version)
-        lists = (write_table if folder_per_list else write_sorted)(index.members, f"{folder}/lists", "list_id")
-        n_probe = index.n_probe if recall is None else default_probes(replace(index, members=lists), recall, dim=dim)
-        settings = spark.sql("SELECT ? AS n_probe, ? AS dim, ? AS folder_per_list", [n_probe, dim, folder_per_list])
-        centroids = index.centroids.table.withColumnRenamed("vector", "centroid")
-        write_tables(folder, centroids=centroids, lookup=index.lookup, settings=settings, **other_tables)
-        versions.finish(version)
-        return cls(spark, folder)
+        write_lists = write_table if notes["settings"]["folder_per_list"] else write_sorted
+        centroids = index.centroids.table.selectExpr("list_id", "vector AS centroid")
+        tuned = concurrently(
+            spark,
+            lists=lambda: tune(replace(index, members=write_lists(index.members, f"{folder}/lists", "list_id"))),
+            others=lambda: write_tables(folder, centroids=centroids, lookup=index.lookup, **other_tables),
+        )["lists"]
+        efforts = {"n_probe": tuned.n_probe, "text_n_probe": tuned.text_n_probe}
+        versions.finish(version, **{"build": version, "folded": [0, 0], **notes, "efforts": efforts})
+        return cls(spark, index_dir, version)
 
     @classmethod
     def find(cls, spark: SparkSession, index_dir: str) -> StoredIndex | None:
         """The last finished version in a folder, if there is one."""
-        versions = Ledger(spark, index_dir)
-        finished = versions.finished()
-        return cls(spark, versions.path(finished[-1])) if finished else None
+        count = Ledger(spark, index_dir).count()
+        return cls(spark, index_dir, count - 1) if count else None
 
     @classmethod
     def open(cls, spark: SparkSession, index_dir: str) -> StoredIndex:
@@ -76,55 +81,66 @@ class StoredIndex:
             raise FileNotFoundError(f"{index_dir} holds no finished index")
         return stored
 
+    @property
+    def folder(self) -> str:
+        return Ledger(self.spark, self.index_dir).path(self.version)
+
+    @cached_property
+    def notes(self) -> dict:
+        return Ledger(self.spark, self.index_dir).notes(self.version)
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.folder}/{name}")
 
     @property
-    def merged_changes(self) -> Ledger:
-        return Ledger(self.spark, f"{self.folder}/merged_changes", "batch")
+    def changes_folder(self) -> str:
+        """Shared by all versions of one build, since changes are filed under its centroids."""
+        return f"{self.index_dir}/changes/build={self.notes['build']}"
 
     @property
-    def streamed_changes(self) -> Ledger:
-        return Ledger(self.spark, f"{self.folder}/streamed_changes", "batch")
+    def merged_changes(self) -> Log:
+        return Log(self.spark, f"{self.changes_folder}/merged", "batch", latest_changes)
 
-    @cached_property
-    def settings(self) -> Row:
-        return self.table("settings").first()
+    @property
+    def streamed_changes(self) -> Log:
+        return Log(self.spark, f"{self.changes_folder}/streamed", "batch", latest_changes)
 
-    @cached_property
-    def folded_changes(self) -> DataFrame | None:
-        """If this version is a compaction, which change of each row it already reflects."""
-        return self.table("folded_changes") if "folded_changes" in list_folder(self.spark, self.folder) else None
+    def change_counts(self) -> list[int]:
+        """How many batches of merged and of streamed changes are stored by now."""
+        return [self.merged_changes.count(), self.streamed_changes.count()]
 
     @cached_property
     def as_built(self) -> ListIndex:
-        """The index without any changes."""
-        centroids = Centroids.of(self.table("centroids"), dim=self.settings.dim)
-        return ListIndex(centroids, self.table("lists"), self.table("lookup"), self.settings.n_probe)
+        """The index without the changes that came after this version."""
+        centroids = Centroids.of(self.table("centroids"), dim=self.notes["settings"]["dim"])
+        return ListIndex(centroids, self.table("lists"), self.table("lookup"), **self.notes["efforts"])
 
     def changes_from(self, updates: DataFrame) -> DataFrame:
         """What to store for a feed of catalog updates."""
-        if self.folded_changes is not None:
-            updates = newer_than(updates, self.folded_changes)
-        return index_changes(updates, self.as_built.centroids, self.settings.dim)
+        return index_changes(updates, self.as_built.centroids, self.notes["settings"]["dim"])
 
     def load(self) -> ListIndex:
-        """The index with all the changes stored so far."""
-        return self._with(self._stored_changes())
+        """The index with all the changes stored so far, whose winners are settled here once."""
+        changes = self._unfolded_changes(self.change_counts())
+        return self.as_built if changes is None else apply_index_changes(self.as_built, changes)
 
-    def compact(self, index_dir: str) -> StoredIndex:
+    def compact(self) -> StoredIndex:
         """Store the index with its changes as the next version. No vector is compared again."""
-        changes = self._stored_changes()
-        if not changes:
+        counts = self.change_counts()
+        changes = self._unfolded_changes(counts)
+        if changes is None:
             return self
-        known = changes if self.folded_changes is None else [*changes, self.folded_changes]
-        stamps = reduce(DataFrame.union, (rows.select("row_id", "op", "changed_at", "update_id") for rows in known))
-        _, dim, folder_per_list = self.settings
-        folded = latest_changes(stamps)
-        return self.save(self._with(changes), index_dir, folder_per_list, dim=dim, folded_changes=folded)
-
-    def _stored_changes(self) -> list[DataFrame]:
-        return [rows for rows in (self.merged_changes.read(), self.streamed_changes.read()) if rows is not None]
-
-    def _with(self, changes: list[DataFrame]) -> ListIndex:
-        return apply_index_changes(self.as_built, reduce(DataFrame.unionByName, changes)) if changes else self.as_built
+        stamps = changes.select(*_STAMP)
+        if any(self.notes["folded"]):
+            stamps = latest_changes(stamps.union(self.table("folded_changes")))
+        index = apply_index_changes(self.as_built, changes)
+        return self.save(index, self.index_dir, self.notes | {"folded": counts}, folded_changes=stamps)
+
+    def _unfolded_changes(self, counts: list[int]) -> DataFrame | None:
+        """Of the batches after this version, each row's winning change, unless a folded one is newer."""
+        logs = zip((self.merged_changes, self.streamed_changes), self.notes["folded"], counts)
+        batches = [log.read(start, end) for log, start, end in logs if start < end]
+        if not batches:
+            return None
+        winners = latest_changes(reduce(DataFrame.unionByName, batches))
+        return checkpoint(newer_than(winners, self.table("folded_changes")) if any(self.notes["folded"]) else winners)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nearshelf.defaults import BASELINE_SERVICE
 from nearshelf.jobs import Results
 from nearshelf.operators import latency, latency_models, latency_timeline, sketches
-from nearshelf.sources.ledger import Ledger
+from nearshelf.sources.ledger import DayTable, rows_per_day
 from nearshelf.sources.storage import checkpoint, concurrently, write_table, write_tables
 from nearshelf.sources.tables import LATENCY_SAMPLES, LOAD_RUNS
 
@@ -33,17 +33,21 @@ def run_report(spark: SparkSession, samples_path: str, runs_path: str, out_dir:
 def merge_daily_latency(spark: SparkSession, samples_path: str, out_dir: str, through: date | None = None) -> Results:
     """Merge each day's delivery of samples into a daily latency table. Resumes: merged ones are skipped.
 
-    The table is stored as the rows that each delivery upserted, and deliveries are committed one by
-    one in order. ``through`` holds back a delivery that is still arriving.
+    The open deliveries are totalled in one pass. Each is then upserted and committed by itself, in
+    order, rewriting only the days that it touches. A delivery that has grown since it was merged is
+    merged again, in place of what it contributed before.
     """
-    deliveries = Ledger(spark, f"{out_dir}/daily_latency", "delivery", date.fromisoformat)
-    delivery = F.expr("date(received_at)")
-    samples = LATENCY_SAMPLES.read(spark, samples_path).where(~delivery.isin(deliveries.finished()))
-    if through is not None:
-        samples = samples.where(delivery <= through)
-    upserts = checkpoint(latency_timeline.daily_upserts(samples, deliveries.read()))
-    deliveries.write_steps(deliveries.pending(upserts), upserts)
-    return {"daily_latency": latency_timeline.daily_latency(deliveries.read() or upserts)}
+    table = DayTable(spark, f"{out_dir}/daily_latency", "merge")
+    samples = LATENCY_SAMPLES.read(spark, samples_path).withColumn("delivery", F.expr("date(received_at)"))
+    sizes = rows_per_day(samples if through is None else samples.where(F.col("delivery") <= through), "delivery")
+    merged = table.notes().get("deliveries", {})
+    pending = [delivery for delivery, size in sizes.items() if size > merged.get(str(delivery), 0)]
+    totals = checkpoint(latency_timeline.delivery_totals(samples.where(F.col("delivery").isin(pending))))
+    for delivery, days in sorted(totals.groupBy("delivery").agg(F.collect_set("day")).collect()):
+        merged[str(delivery)] = sizes[delivery]
+        upserted = latency_timeline.upsert_delivery(table.read(days), totals, delivery)
+        table.write(table.count(), upserted, deliveries=merged)
+    return {"daily_latency": (table.read() or latency_timeline.daily_latency(totals)).drop("contributions")}
 
 
 def sketch_latencies(spark: SparkSession, samples_path: str, out_dir: str) -> Results:

@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.defaults import APPROXIMATE_LABEL, DIM, EXACT_LABEL, MIN_PRICE, TOP_K
 from nearshelf.functions.scoring import check_k
-from nearshelf.functions.text import ModelLoader, load_stand_in_model
+from nearshelf.functions.text import ModelLoader, load_stand_in_model, model_name
 from nearshelf.jobs import Results
-from nearshelf.jobs.index import build_ann_index
-from nearshelf.jobs.index_store import StoredIndex
+from nearshelf.jobs.index_build import current_index
 from nearshelf.operators import search, updates
-from nearshelf.operators.catalog import catalog_profile
 from nearshelf.operators.requests import (
     approximate_lists,
     attach_lists,
+    counted_exact_lists,
     distinct_requests,
     embedded_texts,
     exact_lists,
@@ -26,8 +24,17 @@ from nearshelf.operators.requests import (
     response_lines,
     result_lists,
 )
-from nearshelf.sources.ledger import Ledger
-from nearshelf.sources.storage import Measured, checkpoint, concurrently, write_json_lines, write_tables
+from nearshelf.sources.ledger import Ledger, Log, rows_per_day
+from nearshelf.sources.storage import (
+    Measured,
+    checkpoint,
+    concurrently,
+    list_folder,
+    measure,
+    write_json_lines,
+    write_table,
+    write_tables,
+)
 from nearshelf.sources.tables import PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES, SEARCH_REQUESTS
 
 
@@ -57,11 +64,11 @@ def recommend_exact(
     """
     check_k(k)
     requests, products = SEARCH_REQUESTS.read(spark, requests_path), PRODUCTS.read(spark, products_path)
-    texts = embedded_texts(requests, load_model, dim)
-    summary = catalog_profile(products, dim).selectExpr("products", "products - usable AS skipped_products")
+    lists, searched = counted_exact_lists(embedded_texts(requests, load_model, dim), products, k, min_price, dim)
+    summary = products.selectExpr("count(*) AS products", f"count(*) - {searched} AS skipped_products")
     done = concurrently(
         spark,
-        answered=lambda: _respond(requests, exact_lists(texts, products, k, min_price, dim), out_dir, EXACT_LABEL),
+        answered=lambda: _respond(requests, lists, out_dir, EXACT_LABEL),
         counted=lambda: write_tables(out_dir, summary=summary),
     )
     return done["answered"] | done["counted"]
@@ -79,10 +86,10 @@ def recommend_ann(
     load_model: ModelLoader = load_stand_in_model,
     dim: int = DIM,
 ) -> Results:
-    """Answer every text request from a stored index, which is built first if the folder has none."""
+    """Answer every text request from a stored index, which is built first unless it matches the catalog."""
     check_k(k)
     requests = SEARCH_REQUESTS.read(spark, requests_path)
-    stored = StoredIndex.find(spark, index_dir) or build_ann_index(spark, products_path, index_dir, dim=dim)
+    stored = current_index(PRODUCTS.read(spark, products_path), index_dir, dim=dim)
     lists = approximate_lists(embedded_texts(requests, load_model, dim), stored.load(), k, min_price, n_probe, dim)
     return _respond(requests, lists, out_dir, APPROXIMATE_LABEL)
 
@@ -110,7 +117,6 @@ def backfill_responses(
     products_path: str,
     out_dir: str,
     through: date | None = None,
-    days_per_scan: int = 31,
     k: int = TOP_K,
     min_price: float = MIN_PRICE,
     load_model: ModelLoader = load_stand_in_model,
@@ -118,22 +124,42 @@ def backfill_responses(
 ) -> Results:
     """Answer the request history into one folder per day. Resumes: finished days are skipped.
 
-    Scanning the catalog is what costs, so up to ``days_per_scan`` days share one scan; that is also
-    the most that a stop can lose. ``through`` holds back days whose requests are still arriving.
+    The open days' requests and the lists of their texts are stored first, from one scan of the
+    catalog. Each day is then committed by itself, so a stop loses at most that day. A day whose
+    requests have grown since is opened again, and gains responses for the new ones only.
     """
-    days = Ledger(spark, f"{out_dir}/responses", "day", date.fromisoformat)
     requests = SEARCH_REQUESTS.read(spark, requests_path).withColumn("day", F.expr("date(requested_at)"))
-    products = PRODUCTS.read(spark, products_path)
-
-    def responses_of(chosen: tuple[date, ...]) -> DataFrame:
-        asked = requests.where(F.col("day").isin(list(chosen)))
-        lists = exact_lists(embedded_texts(asked, load_model, dim), products, k, min_price, dim)
-        answers = attach_lists(distinct_requests(asked, "day"), lists)
-        return nest_responses(answers, "request_id", "day", optimization=EXACT_LABEL)
-
-    for chosen in batched(days.pending(requests, through), days_per_scan):
-        days.write_steps(chosen, responses_of(chosen))
-    return {"responses": days.read() or responses_of(())}
+    sizes = rows_per_day(requests if through is None else requests.where(F.col("day") <= through))
+    folder, work = f"{out_dir}/responses", Ledger(spark, f"{out_dir}/work")
+
+    def parts_of(day: date | str) -> Log:
+        return Log(spark, f"{folder}/day={day}", "part")
+
+    pending = {str(day): size for day, size in sizes.items() if size != parts_of(day).notes().get("requests")}
+    settings, prepared = [products_path, k, min_price, model_name(load_model), dim], work.notes()
+    if prepared.get("settings") != settings or not pending.items() <= prepared["days"].items():
+        asked, step = requests.where(F.col("day").isin(*map(date.fromisoformat, pending))), work.count()
+        asked = write_table(distinct_requests(asked, "day"), f"{work.path(step)}/requests", "day")
+        texts, products = embedded_texts(asked, load_model, dim), PRODUCTS.read(spark, products_path)
+        work.publish({"lists": exact_lists(texts, products, k, min_price, dim).rows}, settings=settings, days=pending)
+
+    stored = work.path(work.count() - 1)
+    lists = measure(spark.read.parquet(f"{stored}/lists"))
+
+    def responses_to(asked: DataFrame) -> DataFrame:
+        return nest_responses(attach_lists(asked, lists), "request_id", optimization=EXACT_LABEL)
+
+    for day, size in pending.items():
+        parts = parts_of(day)
+        asked = spark.read.schema("request_id bigint, query string").parquet(f"{stored}/requests/day={day}")
+        if (answered := parts.read()) is not None:
+            asked = asked.join(answered.select("request_id"), "request_id", "anti")
+        parts.write(parts.count(), responses_to(asked), requests=size)
+
+    days = (parts_of(name.removeprefix("day=")) for name in list_folder(spark, folder))
+    if paths := [parts.path(part) for parts in days for part in range(parts.count())]:
+        return {"responses": spark.read.option("basePath", folder).parquet(*paths).drop("part")}
+    return {"responses": responses_to(requests.limit(0)).withColumn("day", F.expr("date(NULL)"))}
 
 
 def refresh_recommendations(

@@ -81,6 +81,15 @@ def catalog_profile(products: DataFrame, dim: int = DIM) -> DataFrame:
     )
 
 
+def catalog_fingerprint(products: DataFrame, dim: int = DIM) -> dict[str, int]:
+    """The number of ``products`` and a ``checksum`` that any changed value alters, but no reordering."""
+    # The hash passes over nulls, so it is told where they are.
+    nulls = [*map(F.isnull, DETAILS), F.when(~is_usable("embedding", dim), F.to_json(F.struct("embedding")))]
+    row_hash = F.xxhash64("row_id", *DETAILS, "embedding", *nulls).cast("decimal(38, 0)")
+    count, checksum = products.select(F.count("*"), F.sum(row_hash)).first()
+    return {"products": count, "checksum": int(checksum or 0)}
+
+
 def category_index(products: DataFrame, chunk_size: int = 4096) -> DataFrame:
     """Each category's row ids in order, one list per range of ``chunk_size`` ids so that none is long."""
     return products.groupBy("category", floor_divide("row_id", chunk_size).alias("chunk")).agg(

@@ -1,49 +1,81 @@
-"""Spherical k-means, and the assignment of vectors to centroids."""
+"""Spherical k-means, and the assignment of vectors to centroids.
+
+Centroids are a table of any size. While they are small they are broadcast as well, which changes
+how the work is done but never its outcome. If they have a column ``cell``, so do the vectors, and
+a vector meets only the centroids of its own cell.
+"""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM, SEED
 from nearshelf.functions.matrices import from_matrix, nearest_rows, rounded, split_by_key, to_matrix, unit_rows
 from nearshelf.functions.scoring import Match
-from nearshelf.functions.vectors import has_direction, is_usable
-from nearshelf.operators.ordering import first_row
+from nearshelf.functions.vectors import has_direction, is_usable, l2_normalize
+from nearshelf.operators.joins import lookup_join
+from nearshelf.operators.ordering import first_row, numbered
 from nearshelf.operators.similarity_join import rank_matches, tiled_similarity_join
-from nearshelf.operators.vectors import directed_vectors, extract_vectors, sum_over_units, with_computed
-from nearshelf.session import BROADCAST_BYTES
+from nearshelf.operators.vectors import (
+    directed_vectors,
+    extract_vectors,
+    mean_unit_vectors,
+    sum_over_tasks,
+    with_computed,
+)
 from nearshelf.sources.storage import cached, checkpoint, measure
 
+# Comparing a vector with this many centroids costs about as much as reading it.
+_LISTS_PER_CELL = 256
+_PASSES = 4
+
 
 @dataclass(frozen=True)
 class Centroids:
-    """A ``table`` of ``list_id`` and ``vector``. If small, its ids and unit vectors are also ``shared``."""
+    """A ``table`` of ``list_id`` and ``vector``. If small, its rows and unit vectors are also ``shared``."""
 
     table: DataFrame
     count: int
-    shared: Broadcast[tuple[np.ndarray, np.ndarray]] | None
+    shared: Broadcast[tuple[pa.Table, np.ndarray]] | None
 
     @classmethod
     def of(cls, rows: DataFrame, column: str = "centroid", dim: int = DIM) -> Centroids:
         """The usable centroids among ``rows``."""
-        measured = measure(extract_vectors(rows, column, "list_id", dim=dim))
+        measured = measure(extract_vectors(rows, column, "list_id", *_cell_of(rows), dim=dim))
         if not measured.broadcastable:
             return cls(measured.rows, measured.count, None)
         held = measured.rows.toArrow().sort_by("list_id")
-        content = held["list_id"].to_numpy(), unit_rows(to_matrix(held["vector"]).reshape(-1, dim))
+        content = held.drop_columns("vector"), unit_rows(to_matrix(held["vector"]).reshape(-1, dim))
         return cls(measured.rows, measured.count, rows.sparkSession.sparkContext.broadcast(content))
 
     @classmethod
-    def from_units(cls, spark: SparkSession, list_ids: np.ndarray, units: np.ndarray) -> Centroids:
-        table = spark.createDataFrame(pa.table({"list_id": list_ids, "vector": from_matrix(units)}))
-        return cls(table, len(units), spark.sparkContext.broadcast((list_ids, units)))
+    def from_units(cls, spark: SparkSession, rows: pa.Table, units: np.ndarray) -> Centroids:
+        table = spark.createDataFrame(rows.append_column("vector", from_matrix(units)))
+        return cls(table, len(units), spark.sparkContext.broadcast((rows, units)))
+
+
+def _cell_of(rows: DataFrame) -> list[str]:
+    return ["cell"] if "cell" in rows.columns else []
+
+
+def _nearest(centroids: pa.Table, targets: np.ndarray, units: np.ndarray, n: int, *cells: pa.Array) -> np.ndarray:
+    """The positions of each unit vector's ``n`` nearest centroids, and -1 where its cell has fewer."""
+    if not cells:
+        return nearest_rows(units, targets, n)
+    offered = split_by_key(centroids["cell"])
+    nearest = np.full((len(units), min(n, max(map(len, offered.values())))), -1)
+    for cell, members in split_by_key(*cells).items():
+        found = offered[cell][nearest_rows(units[members], targets[offered[cell]], n)]
+        nearest[members, : found.shape[1]] = found
+    return nearest
 
 
 def nearest_lists(vectors: DataFrame, centroids: Centroids, n: int = 1, by: str = "row_id") -> DataFrame:
@@ -51,17 +83,19 @@ def nearest_lists(vectors: DataFrame, centroids: Centroids, n: int = 1, by: str
 
     Ties go to the lower ``list_id``. Shared centroids need no shuffle. Without any, no row is left.
     """
-    if centroids.shared is None or centroids.count == 0:
-        return vectors.join(join_nearest_lists(vectors.select(by, "vector"), centroids.table, n, by), by)
-    shared = centroids.shared
-
-    def assign(matrix: np.ndarray) -> tuple:
-        (list_ids, targets), units = shared.value, unit_rows(matrix)
-        nearest = nearest_rows(units, targets, n)
+    cell, shared = _cell_of(centroids.table), centroids.shared
+    if shared is None or centroids.count == 0:
+        asking = vectors.selectExpr(by, "vector", *(f"array({name}) AS probes" for name in cell))
+        return vectors.join(join_nearest_lists(asking, centroids.table, n, by, *cell).hint("shuffle_hash"), by)
+
+    def assign(matrix: np.ndarray, *cells: pa.Array) -> tuple:
+        (rows, targets), units = shared.value, unit_rows(matrix)
+        list_ids, nearest = rows["list_id"].to_numpy(), _nearest(rows, targets, units, n, *cells)
         similarity = rounded(np.einsum("ij,ij->i", units, targets[nearest[:, 0]]))
-        return list_ids[nearest[:, 0]], similarity, list_ids[nearest]
+        offsets = np.concatenate([[0], (nearest >= 0).sum(axis=1).cumsum()])
+        return list_ids[nearest[:, 0]], similarity, pa.ListArray.from_arrays(offsets, list_ids[nearest[nearest >= 0]])
 
-    return with_computed(vectors, assign, "list_id bigint, similarity double, probes array<bigint>")
+    return with_computed(vectors, assign, "list_id bigint, similarity double, probes array<bigint>", *cell)
 
 
 def join_nearest_lists(
@@ -80,105 +114,123 @@ def join_nearest_lists(
     )
 
 
-def lot(count: int, seed: int = SEED) -> Column:
+def lot(count: int | str, seed: int = SEED) -> Column:
     """A number below ``count`` drawn for each ``row_id``. Of that many rows, about n draw less than n."""
-    return F.expr(f"pmod(xxhash64({seed}L, row_id), {max(count, 1)}L)")
+    return F.expr(f"pmod(xxhash64({seed}L, row_id), greatest({count}, 1L))")
 
 
-def starting_points(vectors: DataFrame, count: int, size: int, seed: int = SEED, dim: int = DIM) -> np.ndarray:
-    """Up to ``size`` different unit vectors to start a model from, drawn from about ``count`` rows.
+def _seeds(vectors: DataFrame, size: int | str, quota: int | str, seed: int, dim: int) -> DataFrame:
+    """Up to ``quota`` of each cell's ``size`` vectors, with a ``list_id`` that counts from 0 in the cell.
 
     Copies of one vector count once, so that they cannot take up all the places.
     """
-    drawn = vectors.select("row_id", lot(count, seed).alias("lot"), "vector").where(f"lot < {4 * size + 64}")
+    cell, order = _cell_of(vectors), ["lot", "row_id"]
+    drawn = vectors.withColumn("lot", lot(size, seed)).where(f"lot < 4L * {quota} + 64")
     eligible = drawn.where(is_usable("vector", dim) & has_direction("vector"))
-    different = first_row(eligible.withColumn("content", F.xxhash64("vector")), ["content"], ["lot", "row_id"])
-    return unit_rows(to_matrix(different.orderBy("lot", "row_id").limit(size).toArrow()["vector"]))
+    return (
+        first_row(eligible.withColumn("content", F.xxhash64("vector")), [*cell, "content"], order)
+        .withColumn("list_id", F.row_number().over(Window.partitionBy(*cell or [F.lit(0)]).orderBy(*order)) - 1)
+        .where(f"list_id < {quota}")
+        .selectExpr(*cell, "bigint(list_id) AS list_id", "vector")
+    )
+
+
+def starting_points(vectors: DataFrame, count: int, size: int, seed: int = SEED, dim: int = DIM) -> np.ndarray:
+    """Up to ``size`` different unit vectors to start a small model from, drawn from about ``count`` rows."""
+    drawn = _seeds(vectors.select("row_id", "vector"), count, size, seed, dim).toArrow().sort_by("list_id")
+    return unit_rows(to_matrix(drawn["vector"]))
 
 
-def fit_centroids(vectors: DataFrame, centroids: np.ndarray, passes: int) -> np.ndarray:
-    """Move unit centroids to the mean direction of their members, ``passes`` times or until still.
+def fit_centroids(vectors: DataFrame, centroids: Centroids, passes: int = _PASSES, dim: int = DIM) -> Centroids:
+    """Move centroids to the mean direction of their members, ``passes`` times.
 
     A centroid without members, or whose members cancel out, stays where it is.
     """
-    for _ in range(passes if len(centroids) else 0):
-        sums = _member_sums(vectors, centroids)
-        moved = centroids if sums is None else np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centroids)
-        if np.array_equal(moved, centroids):
+    if centroids.count == 0:
+        return centroids
+    vectors = vectors.select("row_id", *_cell_of(centroids.table), "vector")
+    if centroids.shared is None:
+        for _ in range(passes):
+            means = mean_unit_vectors(nearest_lists(vectors, centroids), "list_id").where(has_direction("vector"))
+            both = centroids.table.join(means.selectExpr("list_id", "vector AS mean").hint("merge"), "list_id", "left")
+            centroids = Centroids.of(both.withColumn("centroid", F.coalesce("mean", "vector")), dim=dim)
+        return centroids
+
+    rows, units = centroids.shared.value
+    for _ in range(passes):
+        sums = _member_sums(vectors.drop("row_id"), rows, units)
+        moved = units if sums is None else np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), units)
+        if np.array_equal(moved, units):
             break
-        centroids = moved
-    return centroids
+        units = moved
+    return Centroids.from_units(vectors.sparkSession, rows, units)
 
 
-def _member_sums(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray | None:
-    shared = vectors.sparkSession.sparkContext.broadcast(centroids)
+def _member_sums(vectors: DataFrame, centroids: pa.Table, targets: np.ndarray) -> np.ndarray | None:
+    shared = vectors.sparkSession.sparkContext.broadcast((centroids, targets))
 
-    def member_sums(units: np.ndarray) -> np.ndarray:
-        sums = np.zeros_like(shared.value)
-        for centroid, members in split_by_key(pa.array(nearest_rows(units, shared.value).ravel())).items():
-            sums[centroid] = units[members].sum(axis=0)
+    def member_sums(batches: Iterator[tuple[pa.Table, np.ndarray]]) -> np.ndarray:
+        sums = np.zeros_like(shared.value[1])
+        for cells, units in batches:
+            nearest = _nearest(*shared.value, units, 1, *cells.columns)
+            for centroid, members in split_by_key(pa.array(nearest.ravel())).items():
+                sums[centroid] += units[members].sum(axis=0)
         return sums
 
-    return sum_over_units(vectors, member_sums)
+    return sum_over_tasks(vectors, member_sums)
 
 
-def most_lists(spark: SparkSession, dim: int = DIM) -> int:
-    """The largest number of centroids that can be trained, as every task needs all of them."""
-    return max(1, BROADCAST_BYTES.of(spark) // (8 * (dim + 2)))
+def learn_centroids(vectors: DataFrame, n_lists: int | None = None, seed: int = SEED, dim: int = DIM) -> Centroids:
+    """Learn at most ``n_lists`` centroids from all vectors; by default the square root of their number.
 
+    The vectors are first divided among coarse cells, about the square root of the lists but with at
+    least 256 lists each, and every cell learns its share of the centroids by itself. A pass therefore
+    compares a vector with few centroids, and lists with close ids, which count from 0, tend to be alike.
+    """
+    if n_lists is not None and n_lists < 1:
+        raise ValueError(f"n_lists must be at least 1, not {n_lists}")
 
-def learn_centroids(
-    vectors: DataFrame,
-    n_lists: int | None = None,
-    passes: int = 4,
-    train_share: float = 1.0,
-    seed: int = SEED,
-    dim: int = DIM,
-) -> Centroids:
-    """Learn at most ``n_lists`` centroids; by default the square root of the number of vectors.
+    def learn_flat(quota: int) -> Centroids:
+        return fit_centroids(vectors, Centroids.of(_seeds(vectors, count, quota, seed, dim), "vector", dim), dim=dim)
 
-    ``list_id`` counts from 0 in such a way that lists with close ids tend to be alike. A very large
-    catalog can be learnt from a ``train_share`` of its rows; a few hundred per list are plenty.
-    """
-    spark = vectors.sparkSession
-    if n_lists is not None and not 1 <= n_lists <= most_lists(spark, dim):
-        raise ValueError(f"n_lists must be from 1 to {most_lists(spark, dim)}; see {BROADCAST_BYTES.setting}")
-    if not 0 < train_share <= 1:
-        raise ValueError("train_share must be above 0 and at most 1")
-    if train_share < 1:
-        vectors = vectors.where(lot(2**40, seed + 1) < train_share * 2**40)
-    with cached(vectors):
+    with cached(vectors.select("row_id", "vector")) as vectors:
         count = vectors.where(is_usable("vector", dim)).count()
-        n_lists = n_lists or min(math.ceil(math.sqrt(count / train_share)), most_lists(spark, dim))
-        start = starting_points(vectors, count, n_lists, seed, dim)
-        units = _alike_in_a_row(fit_centroids(vectors, start, passes)) if len(start) else np.zeros((1, dim))
-    return Centroids.from_units(spark, np.arange(len(units)), units)
+        n_lists = n_lists or math.ceil(math.sqrt(count))
+        n_cells = min(math.isqrt(n_lists), n_lists // _LISTS_PER_CELL)
+        if n_cells > 1:
+            placed = nearest_lists(vectors.where(has_direction("vector")), learn_flat(n_cells))
+            with cached(placed.selectExpr("row_id", "list_id AS cell", "vector")) as celled:
+                centroids = learn_centroids_per_cell(celled, f"1 + {n_lists - n_cells} * size div {count}", seed, dim)
+            centroids = replace(centroids, table=centroids.table.drop("cell"))
+        else:
+            centroids = learn_flat(n_lists)
+    if centroids.count == 0:
+        return Centroids.from_units(vectors.sparkSession, pa.table({"list_id": [0]}), np.zeros((1, dim)))
+    return centroids
 
 
-def _alike_in_a_row(centroids: np.ndarray) -> np.ndarray:
-    """Order centroids by halving them again and again along their direction of greatest spread."""
-    if len(centroids) <= 2:
-        return centroids
-    centred = centroids - centroids.mean(axis=0)
-    axis = centred[:1]
-    for _ in range(8):
-        axis = unit_rows(axis @ centred.T @ centred)
-    halves = np.array_split(centroids[np.argsort(centred @ axis[0], kind="stable")], 2)
-    return np.concatenate([_alike_in_a_row(half) for half in halves])
+def learn_centroids_per_cell(
+    vectors: DataFrame, quota: str = "ceil(sqrt(size))", seed: int = SEED, dim: int = DIM
+) -> Centroids:
+    """Learn centroids within each ``cell`` of non-zero vectors; ``quota`` says how many, by its ``size``."""
+    sizes = vectors.groupBy("cell").agg(F.count("*").alias("size")).withColumn("quota", F.expr(quota))
+    seeds = _seeds(lookup_join(vectors.select("row_id", "cell", "vector"), sizes, ["cell"]), "size", "quota", seed, dim)
+    start = numbered(seeds.withColumnRenamed("list_id", "place"), [], ["cell", "place"], "list_id", start=0)
+    return fit_centroids(vectors, Centroids.of(start, "vector", dim), dim=dim)
 
 
 def refine_centroids(products: DataFrame, centroids: Centroids, passes: int = 10, dim: int = DIM) -> DataFrame:
     """Fit given centroids to the catalog, and describe the lists that they then form."""
-    if centroids.shared is None:
-        raise ValueError(f"the centroids are too many to train; see {BROADCAST_BYTES.setting}")
-    list_ids, units = centroids.shared.value
     with cached(directed_vectors(products, dim=dim)) as vectors:
-        refined = Centroids.from_units(products.sparkSession, list_ids, fit_centroids(vectors, units, passes))
+        refined = fit_centroids(vectors, centroids, passes, dim)
         lists = checkpoint(
             nearest_lists(vectors, refined)
             .groupBy("list_id")
             .agg(F.count("*").alias("members"), F.avg("similarity").alias("mean_similarity"))
         )
-    return refined.table.join(lists, "list_id", "left").selectExpr(
-        "list_id", "coalesce(members, 0) AS members", "mean_similarity", "vector AS centroid"
+    return refined.table.join(lists, "list_id", "left").select(
+        "list_id",
+        F.expr("coalesce(members, 0) AS members"),
+        "mean_similarity",
+        l2_normalize("vector").alias("centroid"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Iterator
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from nearshelf.defaults import DIM
 from nearshelf.functions.matrices import from_matrix, unit_rows
 from nearshelf.functions.text import Model, ModelLoader, load_stand_in_model
+from nearshelf.sources.storage import measure
 
 
 def embed_with_model(
@@ -21,12 +23,14 @@ def embed_with_model(
     batch_size: int = 256,
     attempts: int = 4,
     backoff_s: float = 0.5,
+    texts_per_task: int = 20_000,
 ) -> DataFrame:
     """Add the unit ``vector`` that the model gives each ``text``, or the ``error`` with which it refused.
 
-    ``load_model`` runs once per task. A model refuses input by raising ``ValueError``; the batch is
-    then halved until the texts to blame stand alone. Any other exception counts as an outage: the
-    call is repeated after growing pauses, and fails the task after ``attempts`` tries.
+    ``load_model`` runs once per task, and a lost task repeats the calls for about ``texts_per_task``
+    texts at most. A model refuses input by raising ``ValueError``; the batch is then halved until the
+    texts to blame stand alone. Any other exception counts as an outage: the call is repeated after
+    growing pauses, and fails the task after ``attempts`` tries.
     """
     if batch_size < 1 or attempts < 1:
         raise ValueError("batch_size and attempts must be at least 1")
@@ -62,8 +66,9 @@ def embed_with_model(
             for start in range(0, len(batch), batch_size):
                 yield from embed(model, batch.slice(start, batch_size))
 
-    # Texts are so much smaller than their vectors that Spark would give them too few tasks.
-    spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    # Texts are so much smaller than the work on them that Spark would give them too few tasks.
+    measured, cores = measure(texts), texts.sparkSession.sparkContext.defaultParallelism
+    spread = measured.rows.repartition(max(math.ceil(measured.count / texts_per_task), min(measured.count, cores), 1))
     return spread.mapInArrow(embed_partition, f"{texts.schema.toDDL()}, vector array<double>, error string")
 
 

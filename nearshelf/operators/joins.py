@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from nearshelf.session import TASK_ROWS
-from nearshelf.sources.storage import Measured, checkpoint, measure
+from nearshelf.sources.storage import Measured, measure
 
-# A key outside this many most frequent ones holds under 1/100,000 of the rows and needs no salt.
+# The hottest keys are broadcast with the salts that each needs. All others get those of the last.
 _HOT_KEYS = 100_000
 
 
@@ -34,19 +34,20 @@ def lookup_join(facts: DataFrame, lookup: DataFrame | Measured, on: Sequence[str
         return null_safe_join(facts, F.broadcast(lookup.rows), on, how)
 
     key_hash = F.xxhash64(*on).alias("_key_hash")
-    hot = checkpoint(
+    hot = measure(
         facts.groupBy(key_hash)
         .agg(F.ceil(F.count("*") / TASK_ROWS.of(facts.sparkSession)).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"))
-        .limit(_HOT_KEYS)
+        .limit(_HOT_KEYS),
+        fewest=F.min("_salts"),
     )
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        tagged = rows.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+        tagged = rows.select("*", key_hash).join(F.broadcast(hot.rows), "_key_hash", "left")
         return tagged.select(*rows.columns, salt.alias("_salt"))
 
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.coalesce("_salts", F.lit(hot.aggregates["fewest"] if hot.count == _HOT_KEYS else 1))
     # Unlike a random salt, this is the same when a task is run again. The partition parts equal rows.
     numbers = [field.name for field in facts.schema if isinstance(field.dataType, NumericType)]
     spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), salts))

@@ -134,12 +134,14 @@ def latency_by_query(samples: DataFrame, baseline: str = BASELINE_SERVICE) -> Da
 def load_test_totals(samples: DataFrame, runs: DataFrame) -> DataFrame:
     """Wall-clock figures per load test and service: duration, request rate and transfer rate."""
     timed = timed_samples(samples, "run_id", "service", "started_at", "body_bytes").withColumns(
-        {"start": epoch_micros("started_at"), "duration": whole_micros("latency_s")}
+        {"start": epoch_micros("started_at"), "duration": whole_micros("coalesce(latency_s, 0)")}
     )
+    # Ends are exact microseconds; those too far away for that are seconds in a double.
+    far_end = "max(start / 1e6 + latency_s) FILTER (WHERE duration IS NULL)"
     totals = timed.groupBy("run_id", "service").agg(
         F.expr("count(latency_s) AS complete_requests"),
         *statistics("failed_requests"),
-        F.expr("(max(start + coalesce(duration, 0)) - min(start)) / 1e6 AS time_taken_s"),
+        F.expr(f"greatest((max(start + duration) - min(start)) / 1e6, {far_end} - min(start) / 1e6) AS time_taken_s"),
         F.expr("coalesce(sum(body_bytes) FILTER (WHERE latency_s IS NOT NULL), 0) AS body_bytes"),
     )
     return totals.join(runs.select("run_id", "concurrent_requests"), "run_id", "left").selectExpr(
@@ -160,8 +162,8 @@ def connection_times(samples: DataFrame) -> DataFrame:
     phases = """stack(4,
         'connect', double(connect_ms),
         'waiting', double(wait_ms),
-        'processing', (micros - 1000L * connect_ms) / 1000,
-        'total', micros / 1000) AS (phase, ms)"""
+        'processing', coalesce((micros - 1000L * connect_ms) / 1000, 1000 * latency_s - connect_ms),
+        'total', coalesce(micros / 1000, 1000 * latency_s)) AS (phase, ms)"""
     timed = successes(samples, "service", "connect_ms", "wait_ms").withColumn("micros", whole_micros("latency_s"))
     timings = timed.selectExpr("service", phases).where("ms IS NOT NULL")
     aggregates = [

@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearshelf.functions.scalars import epoch_micros, floor_divide, hour_start, whole_micros
 from nearshelf.operators.latency import statistics, successes, timed_samples
-from nearshelf.operators.ordering import first_row, preceding
+from nearshelf.operators.ordering import preceding
 from nearshelf.operators.quantiles import quantiles
 from nearshelf.sources.storage import measure
 
-# How each column of the daily table combines with that of another delivery.
-_DAILY_FOLDS = {
-    "total_requests": F.sum,
-    "failed_requests": F.sum,
-    "latency_sum": F.sum,
-    "min_latency": F.min,
-    "max_latency": F.max,
-    "late_samples": F.sum,
-    "deliveries": F.sum,
-}
+# What the daily table keeps of each delivery that contributed to a row.
+_CONTRIBUTION = "delivery, total_requests, failed_requests, latency_sum, min_latency, max_latency, late_samples"
+_GAP = "make_dt_interval(0, 0, 0, gap_s)"
 
 
 def rolling_tail_latency(samples: DataFrame, hours: int = 6) -> DataFrame:
@@ -46,14 +41,16 @@ def peak_in_flight(samples: DataFrame) -> DataFrame:
     """Per service and clock hour, how many requests were in flight whenever one started.
 
     The load is a running sum of starts and ends, so requests are never paired with each other.
+    One that lasts longer than times can express never ends.
     """
     instants = (
         successes(samples, "service", "started_at")
         .withColumns({"start": epoch_micros("started_at"), "duration": whole_micros("latency_s")})
-        .where("duration > 0")
+        .where("coalesce(duration, latency_s) > 0")
         .selectExpr(
             "service", "stack(2, start, started_at, 1, start + duration, NULL, -1) AS (instant, started_at, change)"
         )
+        .where("instant IS NOT NULL")
         .groupBy("service", "instant")
         .agg(
             F.expr("max(started_at) AS started_at"),
@@ -104,33 +101,45 @@ def failure_streaks(samples: DataFrame, shortest: int = 3) -> DataFrame:
     )
 
 
-def merge_bursts(failures: DataFrame, known: DataFrame | None = None, gap_s: int = 60) -> DataFrame:
-    """Chain failures of an ``endpoint`` that lie at most ``gap_s`` apart, also with ``known`` bursts.
+def _extent() -> list[Column]:
+    return [fold(name).alias(name) for fold, name in ((F.min, "began_at"), (F.max, "ended_at"), (F.sum, "failures"))]
 
-    Failures within one slot of that length belong together anyway and are aggregated first. The
-    window then sees at most two rows per slot, however many failures an endpoint has.
-    """
-    extent = (
-        F.min("began_at").alias("began_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("failures").alias("failures"),
+
+def _chained(spans: DataFrame, by: Sequence[str]) -> DataFrame:
+    in_time = Window.partitionBy(*by).orderBy("began_at", "ended_at")
+    return (
+        spans.withColumn("reach", F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("burst", F.count_if(F.expr(f"began_at > reach + {_GAP}")).over(in_time))
+        .groupBy(*by, "burst")
+        .agg(*_extent())
+        .drop("burst")
     )
-    spans = (
+
+
+def failure_spans(failures: DataFrame, gap_s: int = 60) -> DataFrame:
+    """The failures of an ``endpoint`` per ``day`` and slot of ``gap_s`` seconds, which belong together anyway."""
+    return (
         failures.selectExpr("endpoint", "started_at AS began_at", "started_at AS ended_at", "1L AS failures")
-        .withColumn("start", epoch_micros("began_at"))
-        .groupBy("endpoint", floor_divide("start", gap_s * 1_000_000).alias("slot"))
-        .agg(*extent)
+        .withColumns({"start": epoch_micros("began_at"), "day": F.expr("date(began_at)"), "gap_s": F.lit(gap_s)})
+        .groupBy("endpoint", "day", "gap_s", floor_divide("start", gap_s * 1_000_000).alias("slot"))
+        .agg(*_extent())
         .drop("slot")
     )
-    in_time = Window.partitionBy("endpoint").orderBy("began_at", "ended_at")
-    return (
-        (spans if known is None else spans.unionByName(known))
-        .withColumn("reach", F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("burst", F.count_if(F.expr(f"began_at > reach + INTERVAL {gap_s} SECONDS")).over(in_time))
-        .groupBy("endpoint", "burst")
-        .agg(*extent)
-        .drop("burst")
-    )
+
+
+def daily_bursts(spans: DataFrame) -> DataFrame:
+    """Chain spans, or earlier bursts, that lie at most ``gap_s`` apart within a day.
+
+    A window sees at most two rows per slot of that day, however many failures there are.
+    """
+    return _chained(spans, ["endpoint", "day", "gap_s"])
+
+
+def whole_bursts(daily: DataFrame) -> DataFrame:
+    """Join daily bursts across midnight. Only a day's first and last can reach it; the others stay as they are."""
+    at_midnight = F.expr(f"date(began_at - {_GAP}) < day OR date(ended_at + {_GAP}) > day")
+    joined = _chained(daily.where(at_midnight), ["endpoint", "gap_s"])
+    return joined.unionByName(daily.where(~at_midnight).drop("day")).drop("gap_s")
 
 
 def latency_windows(samples: DataFrame, minutes: int = 5) -> DataFrame:
@@ -144,43 +153,37 @@ def latency_windows(samples: DataFrame, minutes: int = 5) -> DataFrame:
     )
 
 
-def daily_upserts(samples: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """For each ``delivery`` day in turn, the rows of the daily table that it adds or corrects.
-
-    ``stored`` holds the upserts of earlier deliveries. Samples are read once for all deliveries; the
-    merging itself is a running total over one small row per delivery, service and day.
-    """
-    totals = (
+def delivery_totals(samples: DataFrame) -> DataFrame:
+    """What each ``delivery`` day contributes to each service and day, from one pass over the samples."""
+    return (
         timed_samples(samples, "service", F.expr("date(started_at) AS day"), F.expr("date(received_at) AS delivery"))
         .groupBy("delivery", "service", "day")
         .agg(
             *statistics("total_requests", "failed_requests", "min_latency", "max_latency"),
             F.expr("sum(latency_s) AS latency_sum"),
             F.expr("count_if(delivery > day) AS late_samples"),
-            F.expr("1L AS deliveries"),
         )
     )
-    if stored is not None:
-        totals = totals.unionByName(_current_rows(stored).drop("delivery"), allowMissingColumns=True)
-    so_far = Window.partitionBy("service", "day").orderBy(F.asc_nulls_first("delivery"))
-    merged = totals.withColumns({name: fold(name).over(so_far) for name, fold in _DAILY_FOLDS.items()})
-    return merged.where("delivery IS NOT NULL")
-
-
-def _current_rows(upserts: DataFrame) -> DataFrame:
-    return first_row(upserts, ["service", "day"], [F.desc("deliveries")])
-
-
-def daily_latency(upserts: DataFrame) -> DataFrame:
-    """The daily table as it stands after the given upserts."""
-    return _current_rows(upserts).selectExpr(
-        "service",
-        "day",
-        "total_requests",
-        "failed_requests",
-        "try_divide(latency_sum, total_requests) AS mean_latency",
-        "min_latency",
-        "max_latency",
-        "late_samples",
-        "deliveries",
+
+
+def daily_latency(totals: DataFrame) -> DataFrame:
+    """Rows of the daily table. Each keeps its ``contributions``, so that one can be replaced later."""
+    return totals.groupBy("service", "day").agg(
+        F.expr("sum(total_requests) AS total_requests"),
+        F.expr("sum(failed_requests) AS failed_requests"),
+        F.expr("try_divide(sum(latency_sum), sum(total_requests)) AS mean_latency"),
+        F.expr("min(min_latency) AS min_latency"),
+        F.expr("max(max_latency) AS max_latency"),
+        F.expr("sum(late_samples) AS late_samples"),
+        F.expr("count(*) AS deliveries"),
+        F.expr(f"collect_list(({_CONTRIBUTION})) AS contributions"),
     )
+
+
+def upsert_delivery(stored: DataFrame | None, totals: DataFrame, delivery: date) -> DataFrame:
+    """Rows of the daily table with a delivery's ``totals`` in place of what it contributed before."""
+    own = F.col("delivery") == delivery
+    if stored is None:
+        return daily_latency(totals.where(own))
+    others = stored.selectExpr("service", "day", "inline(contributions)").where(~own)
+    return daily_latency(totals.where(own).unionByName(others))

@@ -7,8 +7,9 @@ is a join. ``n_probe``, the number of lists per query, trades effort for recall.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,13 @@ from nearshelf.functions.vectors import to_distance
 from nearshelf.operators.catalog import DETAILS
 from nearshelf.operators.clustering import Centroids, nearest_lists
 from nearshelf.operators.joins import lookup_join
-from nearshelf.operators.search import filter_then_limit, own_category, own_min_price, query_vectors
+from nearshelf.operators.search import (
+    filter_then_limit,
+    own_category,
+    own_min_price,
+    query_vectors,
+    top_in_wanted_category,
+)
 from nearshelf.operators.similarity_join import top_matches
 from nearshelf.operators.vectors import product_vectors
 from nearshelf.sources.storage import checkpoint, measure
@@ -29,7 +36,7 @@ from nearshelf.sources.storage import checkpoint, measure
 
 @dataclass(frozen=True)
 class ListIndex:
-    """The tables of an index, and the ``n_probe`` of a search that does not choose its own.
+    """The tables of an index, and the default efforts for ready query vectors and for texts.
 
     ``members``: ``row_id``, ``vector`` in any scale, ``list_id`` and ``similarity``; also the details,
     so that a search reads nothing but the lists that it probes.
@@ -40,6 +47,7 @@ class ListIndex:
     members: DataFrame
     lookup: DataFrame
     n_probe: int = 4
+    text_n_probe: int = 4
 
 
 def file_products(products: DataFrame, centroids: Centroids, dim: int = DIM) -> ListIndex:
@@ -65,23 +73,34 @@ def probe_lists(
     return top_matches(probing, members, replace(match, within="list_id"), by)
 
 
-def complete_short_lists(hits: DataFrame, queries: DataFrame, items: DataFrame, match: Match) -> DataFrame:
-    """Answer by exact search those queries for which probing found fewer than ``match.k`` items."""
-    hits = checkpoint(hits.drop("list_id"))
-    short = measure(queries.select("query_id").join(hits.where(f"rank = {match.k}"), "query_id", "anti"))
-    if short.count == 0:
-        return hits
-    redone = top_matches(lookup_join(queries, short, ["query_id"]), items, match)
-    return hits.join(short.rows, "query_id", "anti").unionByName(redone)
+def complete_short_lists(queries: DataFrame, k: int, searches: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Try ever wider ``searches``, each only for the queries to which the last gave fewer than ``k`` hits."""
+    finished = []
+    for search in searches[:-1]:
+        hits = checkpoint(search(queries))
+        short = measure(queries.select("query_id").join(hits.where(f"rank = {k}"), "query_id", "anti"))
+        if short.count == 0:
+            return reduce(DataFrame.unionByName, finished, hits)
+        finished.append(hits.join(short.rows, "query_id", "anti"))
+        queries = lookup_join(queries, short, ["query_id"])
+    return reduce(DataFrame.unionByName, finished, searches[-1](queries))
+
+
+def widening(n_probe: int, lists: int) -> list[int]:
+    """Efforts that start at ``n_probe`` and grow fourfold until they cover all lists."""
+    return [n_probe, *widening(4 * n_probe, lists)] if 0 < n_probe < lists else [n_probe]
 
 
 def ann_top_k(
     queries: DataFrame, index: ListIndex, k: int = TOP_K * OVERFETCH, n_probe: int | None = None, dim: int = DIM
 ) -> DataFrame:
-    """Approximately each query's ``k`` nearest products, with their true cosine distances."""
-    vectors, match = query_vectors(queries, dim=dim), Match(k)
-    probed = probe_lists(vectors, index, match, n_probe)
-    hits = complete_short_lists(probed, vectors, index.members.select("row_id", "vector"), match)
+    """Approximately each query's ``k`` nearest products, with their true cosine distances.
+
+    A query whose lists hold fewer than ``k`` products probes more of them.
+    """
+    efforts = widening(index.n_probe if n_probe is None else n_probe, index.centroids.count)
+    searches = [partial(probe_lists, index=index, match=Match(k), n_probe=effort) for effort in efforts]
+    hits = complete_short_lists(query_vectors(queries, dim=dim), k, searches)
     return hits.select("query_id", "rank", "row_id", to_distance(F.col("similarity")).alias("distance"))
 
 
@@ -109,10 +128,17 @@ def ann_filtered_search(
 
     Filters apply while lists are scored. If a query's lists hold fewer than ``margin * k`` eligible
     products, its filter points away from them and their best are not to be trusted, so it is
-    answered from all lists.
+    answered from all products of its category.
     """
     vectors = query_vectors(queries, own_category(), own_min_price(), dim=dim)
     match = Match(margin * k, where=(in_wanted_category, above_min_price))
-    probed = probe_lists(vectors, index, match, n_probe, ["category", "price"])
-    hits = complete_short_lists(probed, vectors, index.members.select("row_id", "category", "price", "vector"), match)
+
+    def in_nearest_lists(asking: DataFrame) -> DataFrame:
+        return probe_lists(asking, index, match, n_probe, ["category", "price"]).drop("list_id")
+
+    def in_whole_category(asking: DataFrame) -> DataFrame:
+        members = index.members.select("row_id", "category", "price", "vector")
+        return top_in_wanted_category(asking, members, Match(k, where=(above_min_price,)))
+
+    hits = complete_short_lists(vectors, match.k, [in_nearest_lists, in_whole_category])
     return hits.where(f"rank <= {k}").select("query_id", "rank", "row_id", "similarity")

@@ -1,7 +1,7 @@
 """Joining the catalog with itself: similar products, cheaper alternatives and variants.
 
 No job here compares all pairs. Products meet only those in their few nearest lists of an index
-learnt on the spot. Unless the pairs themselves are asked for, copies of a vector search only once.
+learnt on the spot, and copies of a vector search only once.
 """
 
 from __future__ import annotations
@@ -19,26 +19,24 @@ from nearshelf.functions.vectors import has_direction, is_usable
 from nearshelf.operators.catalog import filter_min_price
 from nearshelf.operators.components import connected_components, lowest_connected
 from nearshelf.operators.joins import lookup_join
-from nearshelf.operators.list_index import complete_short_lists
 from nearshelf.operators.ordering import first_rows
-from nearshelf.operators.self_join import approximate_self_join, collapse_copies
-from nearshelf.operators.similarity_join import rank_matches
-from nearshelf.operators.vectors import directed_vectors, on_all_cores
-from nearshelf.sources.storage import checkpoint, measure
+from nearshelf.operators.recall import true_matches
+from nearshelf.operators.self_join import Effort, SelfJoin, collapse_copies
+from nearshelf.operators.vectors import directed_vectors
+from nearshelf.session import task_count
+from nearshelf.sources.storage import Measured, checkpoint, measure
 
 VARIANT_SIMILARITY = 0.95
 
-_LINKS_TO_CONNECT = 16
+_COPIES_PER_CHUNK = 512
 
 
 def similar_products(products: DataFrame, k: int = TOP_K, recall: float = 0.97, dim: int = DIM) -> DataFrame:
     """Approximately the ``k`` most similar other products of every product, with true similarities."""
     copies = collapse_copies(directed_vectors(products, dim=dim))
-    leaders, members = copies.leaders.rows, copies.members
+    members = copies.members
     # One more than k throughout, as each product finds itself and is taken out last.
-    match = Match(k + 1)
-    probed = rank_matches(approximate_self_join(copies.leaders, match, recall, dim=dim), match)
-    hits = complete_short_lists(probed, leaders.withColumnRenamed("row_id", "query_id"), leaders, match)
+    hits = SelfJoin.of(copies.leaders, dim=dim).best_matches(Match(k + 1), recall)
 
     first_copies = first_rows(members, ["leader"], ["row_id"], k + 1).groupBy("leader")
     candidates = lookup_join(
@@ -64,20 +62,18 @@ def cheaper_alternatives(
 ) -> DataFrame:
     """For each sellable product, approximately the most similar cheaper one of its category.
 
-    A product with a cheaper copy gets that copy. For the others the cheapest copy searches; if its
-    nearest lists hold no alternative, it searches its whole category.
+    A product with a cheaper copy gets that copy. For the others the cheapest copy searches the
+    nearest lists of its category, and further ones for as long as it finds no alternative.
     """
     sellable = filter_min_price(products, min_price).where("category IS NOT NULL")
     vectors = directed_vectors(sellable, "category", "price", dim=dim)
     copies = collapse_copies(vectors, by=["category"], order=["price", "row_id"])
     match = Match(1, where=(in_wanted_category, below_max_price))
     as_query = ("category AS wanted_category", "price AS max_price")
-    probed = rank_matches(approximate_self_join(copies.leaders, match, recall, as_query, dim), match)
-    leaders = copies.leaders.rows
+    leaders, join = copies.leaders.rows, SelfJoin.of(copies.leaders, as_query, "category", dim)
     lowest = leaders.groupBy("category").agg(F.min("price").alias("lowest"))
-    undercut = lookup_join(leaders, lowest, ["category"]).where("price > lowest")
-    asking = undercut.selectExpr("row_id AS query_id", *as_query, "array(category) AS probes", "vector")
-    found = complete_short_lists(probed, asking, leaders, replace(match, within="category"))
+    undercut = lookup_join(join.members, lowest, ["category"]).where("price > lowest")
+    found = join.best_matches(match, recall, join.queries(undercut))
 
     offers = leaders.selectExpr("row_id AS leader", "(row_id, price, 1d AS similarity) AS copy").join(
         found.selectExpr("query_id AS leader", "(row_id, price, similarity) AS other"), "leader", "left"
@@ -101,14 +97,34 @@ def variant_pairs(
 ) -> DataFrame:
     """Nearly all pairs of products at least ``min_similarity`` alike, and all pairs of equal vectors.
 
-    The answer itself is quadratic in the size of a family of variants, though tiles spread it over
-    tasks. For catalogs with very large families, ``variant_groups`` gives one row per product.
+    Copies are scored once and become pairs last, spread over tasks in chunks. The answer itself is
+    quadratic in the size of a family; for very large ones, ``variant_groups`` gives a row per product.
     """
-    vectors = directed_vectors(products, "product_id", dim=dim)
-    match = Match(at_least=min_similarity, where=(higher_row_id,))
-    pairs = approximate_self_join(measure(on_all_cores(vectors)), match, recall, ["product_id AS own_product_id"], dim)
-    return pairs.selectExpr(
-        "query_id AS row_id_a", "row_id AS row_id_b", "similarity", "own_product_id = product_id AS same_product_id"
+    copies = collapse_copies(directed_vectors(products, "product_id", dim=dim))
+    join, match = SelfJoin.of(copies.leaders, dim=dim), Match(at_least=min_similarity, where=(higher_row_id,))
+    effort = Effort(*map(max, join.effort_for(match, recall), join.effort_at(min_similarity, recall)))
+
+    sizes = copies.members.groupBy("leader").agg(F.expr(f"ceil(count(*) / {_COPIES_PER_CHUNK}) AS chunks"))
+    chunks = checkpoint(
+        lookup_join(copies.members, sizes.where("chunks > 1"), ["leader"], "left")
+        .groupBy("leader", F.expr("pmod(xxhash64(row_id), chunks) AS chunk"))
+        .agg(F.expr("collect_list((row_id, product_id)) AS copies"))
+    )
+    with_itself = copies.members.where("row_id != leader").selectExpr("leader", "leader AS other", "1d").distinct()
+    links = join.pairs(match, effort).selectExpr("query_id AS a", "row_id AS b", "similarity").union(with_itself)
+    for end in "ab":
+        links = lookup_join(links, chunks.toDF(end, f"chunk_{end}", f"copies_{end}"), [end])
+    return (
+        links.repartition(task_count(products.sparkSession), "a", "b", "chunk_a", "chunk_b")
+        .withColumn("one", F.explode("copies_a"))
+        .withColumn("other", F.explode("copies_b"))
+        .where("a != b OR one.row_id < other.row_id")
+        .selectExpr(
+            "least(one.row_id, other.row_id) AS row_id_a",
+            "greatest(one.row_id, other.row_id) AS row_id_b",
+            "similarity",
+            "one.product_id = other.product_id AS same_product_id",
+        )
     )
 
 
@@ -120,18 +136,31 @@ def _spanning_links(pairs: pa.Table) -> pa.Table:
     return pa.concat_tables([pairs.slice(0, 0), links], promote_options="default")
 
 
+def _share_of_links_inside(join: SelfJoin, components: Measured, match: Match, recall: float) -> float:
+    """By exact search for pilots, the share of all links whose ends lie in one component."""
+    members = lookup_join(join.members.withColumn("leader", F.col("row_id")), components, ["leader"], "left")
+    members = members.withColumn("component", F.coalesce("component", "row_id"))
+    truth = true_matches(join.pilots(recall, members, "component AS own"), members, match, "own", "component")
+    return truth.selectExpr("coalesce(sum(IF(own = component, matches, 0)) / sum(matches), 1)").first()[0]
+
+
 def variant_groups(
     products: DataFrame, min_similarity: float = VARIANT_SIMILARITY, recall: float = 0.995, dim: int = DIM
 ) -> DataFrame:
     """Group the products that chains of very similar ones connect; ``group_id`` is the lowest row id.
 
-    A large family does not need all its links to be connected, so it does not widen the search.
+    The search widens until the share ``recall`` of the linked pairs is in one group. A large family
+    gets there long before all its links are found.
     """
     copies = collapse_copies(directed_vectors(products, dim=dim))
-    match = Match(at_least=min_similarity, where=(higher_row_id,), thin=_spanning_links)
-    found = approximate_self_join(copies.leaders, match, recall, dim=dim, enough=_LINKS_TO_CONNECT)
-    links = found.selectExpr("query_id AS a", "row_id AS b")
-    linked = lookup_join(copies.members, connected_components(links).toDF("leader", "component"), ["leader"], "left")
+    join, match = SelfJoin.of(copies.leaders, dim=dim), Match(at_least=min_similarity, where=(higher_row_id,))
+    least = join.effort_at(min_similarity, recall)
+    for effort in (least, *join.wider_than(least)):
+        links = join.pairs(replace(match, thin=_spanning_links), effort).selectExpr("query_id AS a", "row_id AS b")
+        components = measure(connected_components(links).toDF("leader", "component"))
+        if _share_of_links_inside(join, components, match, recall) >= recall:
+            break
+    linked = lookup_join(copies.members, components, ["leader"], "left")
     zero = products.where(~has_direction("embedding") & is_usable("embedding", dim))
     labelled = checkpoint(
         linked.selectExpr("row_id", "coalesce(component, leader) AS component").union(zero.select("row_id", "row_id"))

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from nearshelf.operators.joins import null_safe_join
 from nearshelf.sources.storage import Measured, checkpoint, measure
 
-# A stream with a watermark on this column forgets a key once the watermark has passed it.
-ARRIVAL = "_arrived_at"
-
 Order = Sequence[Column | str]
 # An aggregate that can be applied to its own results (F.sum or F.max), and its input.
 Running = tuple[Callable[[Column | str], Column], Column | str]
@@ -24,8 +21,6 @@ def distinct_rows(log: DataFrame, key: Sequence[str], *columns: Column | str) ->
     Redeliveries are exact copies, so a batch can use a plain hash aggregation, which collapses them
     within each task before the shuffle. A stream keeps only the keys as its state.
     """
-    if ARRIVAL in log.columns:
-        return log.select(*key, *columns, ARRIVAL).dropDuplicatesWithinWatermark(list(key)).drop(ARRIVAL)
     rows = log.select(*key, *columns)
     return rows.dropDuplicates(list(key)) if rows.isStreaming else rows.distinct()
 

@@ -13,7 +13,7 @@ from nearshelf.session import TASK_ROWS
 from nearshelf.sources.storage import Measured, measure
 
 # Cells are about 2% wide and ordered like their values. All doubles fit into 140,000 of them.
-_CELL = "CAST(IF(_value = 0, 0, sign(_value) * floor(32 * (log2(abs(_value)) + 1080))) AS INT)"
+_CELL = "CAST(IF(_value = 0, 0, sign(_value) * floor(32 * (least(log2(abs(_value)), 1024) + 1080))) AS INT)"
 
 
 def order_statistics(
@@ -21,7 +21,7 @@ def order_statistics(
 ) -> DataFrame:
     """Find the values at given places of each group's sorted values, without sorting the group.
 
-    ``value`` is finite or null, and nulls take no place. ``places`` are SQL expressions in ``n``,
+    ``value`` is never NaN, and nulls take no place. ``places`` are SQL expressions in ``n``,
     the group's number of values, and count from 1. The result has one row per group with ``n``,
     the map ``at`` from place to value, and any other ``aggregates``.
 
@@ -109,7 +109,7 @@ def quantiles(
 ) -> DataFrame:
     """Exact quantiles per group, named by the keys of ``percents``, beside other ``aggregates``.
 
-    This is the exclusive method of Python's ``statistics.quantiles``: quantile ``p`` of ``n`` values
+    This is the exclusive method of ``statistics.quantiles``: quantile ``p`` of ``n`` values
     lies at place ``p * (n + 1)``. For few values it extrapolates, so the 99th percentile of 1 to 24
     is 24.75. Spark's ``percentile`` uses another method and holds a whole group in one task.
     """

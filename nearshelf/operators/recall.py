@@ -1,53 +1,76 @@
 """Measuring how many lists a search must probe to reach a recall.
 
-A true neighbour is found exactly when its list is probed. One exact search for a few pilot queries,
+A true neighbour is found exactly when its list is probed. One exact search for some pilot queries,
 with the place of each hit's list in its pilot's order of lists, therefore rates every ``n_probe``.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM, OVERFETCH, SEED, TOP_K
 from nearshelf.functions.matrices import from_matrix
 from nearshelf.functions.scoring import Match
-from nearshelf.operators.clustering import nearest_lists
+from nearshelf.operators.clustering import lot, nearest_lists
 from nearshelf.operators.list_index import ListIndex
 from nearshelf.operators.similarity_join import rank_matches, similarity_join
-from nearshelf.sources.storage import Measured
+from nearshelf.sources.storage import Measured, measure
 
-_PILOTS = 128
+_PILOTS_PER_WORKLOAD = 256
 
 
 def true_matches(pilots: DataFrame | Measured, members: DataFrame, match: Match, *lists: str) -> DataFrame:
-    """By exact search, how many ``matches`` each pilot has per value of the members' ``lists`` columns."""
-    pairs = similarity_join(pilots, members, match)
-    hits = pairs if match.k is None else rank_matches(pairs, match)
-    return hits.groupBy("query_id", *lists).agg(F.count("*").alias("matches"))
+    """By exact search, how many ``matches`` each pilot has per value of the ``lists`` columns."""
+    keys = ["query_id", *lists]
 
+    def tally(pairs: pa.Table) -> pa.Table:
+        totals = pairs.group_by(keys, use_threads=False).aggregate([("matches", "sum")])
+        totals = totals.rename_columns({"matches_sum": "matches"})
+        return pa.concat_tables([pairs.slice(0, 0), totals], promote_options="default")
 
-def probes_for_recall(truth: DataFrame, probing: DataFrame, recall: float, enough: int | None = None) -> int:
-    """How many of their ordered ``probes`` the pilots need for the share ``recall`` of what all would find.
+    members = members.withColumn("matches", F.expr("1L"))
+    if match.k is None:
+        hits = similarity_join(pilots, members, replace(match, thin=tally))
+    else:
+        hits = rank_matches(similarity_join(pilots, members, match), match)
+    return hits.groupBy(*keys).agg(F.sum("matches").alias("matches"))
 
-    A pilot that has found ``enough`` matches asks for no further list.
-    """
+
+def _places(truth: DataFrame, probing: DataFrame) -> DataFrame:
     placed = truth.join(probing.select("query_id", "probes"), "query_id")
-    places = placed.selectExpr("query_id", "array_position(probes, list_id) AS place", "matches").where("place > 0")
-    if enough is not None:
-        nearer = Window.partitionBy("query_id").orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
-        places = places.withColumn("found", F.sum("matches").over(nearer)).where(f"coalesce(found, 0) < {enough}")
-    return math.ceil(places.selectExpr(f"percentile(place, {recall}, matches)").first()[0] or 1)
-
-
-def default_probes(index: ListIndex, recall: float, k: int = TOP_K * OVERFETCH, dim: int = DIM) -> int:
-    """The ``n_probe`` that reaches ``recall`` for queries in random directions, which are the hardest."""
-    directions = np.random.default_rng(SEED).standard_normal((_PILOTS, dim))
-    table = pa.table({"query_id": np.arange(_PILOTS), "vector": from_matrix(directions)})
-    pilots = index.members.sparkSession.createDataFrame(table)
-    truth = true_matches(pilots, index.members.select("row_id", "list_id", "vector"), Match(k), "list_id")
-    return probes_for_recall(truth, nearest_lists(pilots, index.centroids, index.centroids.count, "query_id"), recall)
+    return placed.withColumn("place", F.expr("array_position(probes, list_id)")).where("place > 0")
+
+
+def probes_for_recall(truth: DataFrame, probing: DataFrame, recall: float) -> int:
+    """How many of their ordered ``probes`` the pilots need for the share ``recall`` of what all would find."""
+    return math.ceil(_places(truth, probing).selectExpr(f"percentile(place, {recall}, matches)").first()[0] or 1)
+
+
+def with_measured_efforts(index: ListIndex, size: int, recall: float, text_recall: float, dim: int = DIM) -> ListIndex:
+    """Set the efforts of an index of about ``size`` products, for each of its two workloads.
+
+    Ready query vectors come from the catalog's model and lie among its products, so products stand
+    in for them. A text's vector may point anywhere, which takes many more lists for the same recall.
+    """
+    directions = np.random.default_rng(SEED).standard_normal((_PILOTS_PER_WORKLOAD, dim))
+    texts = pa.table({"row_id": np.arange(len(directions)), "vector": from_matrix(directions)})
+    pilots = measure(
+        index.members.where(lot(size, SEED + 1) < _PILOTS_PER_WORKLOAD)
+        .selectExpr("'product ' || row_id AS query_id", "vector")
+        .union(index.members.sparkSession.createDataFrame(texts).coalesce(1).selectExpr("'text ' || row_id", "vector"))
+    )
+    members = index.members.select("row_id", "list_id", "vector")
+    truth = true_matches(pilots, members, Match(TOP_K * OVERFETCH), "list_id")
+    places = _places(truth, nearest_lists(pilots.rows, index.centroids, index.centroids.count, "query_id"))
+    efforts = (
+        f"coalesce(ceil(percentile(place, {share}, matches) FILTER (WHERE startswith(query_id, '{workload}'))), 1)"
+        for workload, share in (("product", recall), ("text", text_recall))
+    )
+    n_probe, text_n_probe = places.selectExpr(*efforts).first()
+    return replace(index, n_probe=n_probe, text_n_probe=text_n_probe)

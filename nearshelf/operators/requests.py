@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM, MIN_PRICE, TOP_K
-from nearshelf.functions.scalars import format_seconds
+from nearshelf.functions.scalars import format_seconds, price_above
+from nearshelf.functions.scoring import Match
 from nearshelf.functions.text import ModelLoader, load_stand_in_model, request_text
 from nearshelf.operators.catalog import DETAILS
 from nearshelf.operators.embedding import embed_texts
 from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.list_index import ListIndex, recommend_ann
 from nearshelf.operators.ordering import distinct_rows
-from nearshelf.operators.search import recommend_exact
+from nearshelf.operators.search import filter_then_limit, query_vectors, recommend_exact
+from nearshelf.operators.similarity_join import rank_matches, similarity_join
+from nearshelf.operators.vectors import product_vectors
 from nearshelf.sources.storage import Measured, measure
 
 _RESULT = ", ".join(f"hit.{name} AS {name}" for name in (*DETAILS, "similarity"))
@@ -54,6 +57,17 @@ def exact_lists(
     return result_lists(recommend_exact(texts, products, k, min_price, by="query", dim=dim), "query")
 
 
+def counted_exact_lists(
+    texts: DataFrame, products: DataFrame, k: int = TOP_K, min_price: float = MIN_PRICE, dim: int = DIM
+) -> tuple[Measured, int]:
+    """``exact_lists``, and from the same scan the number of products that could be searched."""
+    vectors, items = query_vectors(texts, by="query", dim=dim), product_vectors(products, *DETAILS, dim=dim)
+    joined = measure(similarity_join(vectors, items, Match(k), count_items=True), searched=F.sum("items"))
+    candidates = rank_matches(joined.rows.where("items IS NULL"), Match(k), "query")
+    hits = filter_then_limit(candidates, price_above(min_price), k, "query")
+    return result_lists(hits, "query"), joined.aggregates["searched"] or 0
+
+
 def approximate_lists(
     texts: DataFrame,
     index: ListIndex,
@@ -63,6 +77,7 @@ def approximate_lists(
     dim: int = DIM,
 ) -> Measured:
     """The result lists of embedded texts from an index."""
+    n_probe = index.text_n_probe if n_probe is None else n_probe
     return result_lists(recommend_ann(texts, index, k, min_price, n_probe=n_probe, by="query", dim=dim), "query")
 
 

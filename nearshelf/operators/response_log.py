@@ -6,10 +6,13 @@ that array are its hits.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nearshelf.defaults import APPROXIMATE_SERVICE, EXACT_SERVICE, MIN_PRICE, TOP_K
 from nearshelf.operators.catalog import DETAILS
@@ -31,23 +34,44 @@ def _field(parent: str, path: str, kind: str) -> str:
     return f"IF({accepted}, try_variant_get({parent}, '{path}', '{kind}'), NULL)"
 
 
+def _with_unique_keys(body: str | None) -> str | None:
+    try:
+        return body and json.dumps(json.loads(body), allow_nan=False)
+    except (ValueError, RecursionError):
+        return None
+
+
+@F.arrow_udf(T.StringType())
+def _rewritten(bodies: pa.Array) -> pa.Array:
+    return pa.array(map(_with_unique_keys, bodies.to_pylist()), pa.string())
+
+
+def _parsed_body() -> Column:
+    """An array of one variant: a JSON array that starts with the body, or null if that is not one value."""
+    # Spark's parsers ignore what follows a JSON value. Inside an array, only a body that is exactly
+    # one value leaves its own hash in second place.
+    parsed = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
+    is_whole = "try_variant_get(pair, '$[1]', 'bigint') = xxhash64(body)"
+    return F.expr(f"transform(array({parsed}), pair -> IF({is_whole}, pair, NULL))")
+
+
 def read_bodies(
     log: DataFrame, hit_fields: Sequence[str] = tuple(HIT_FIELDS), metadata: Sequence[str] = ()
 ) -> DataFrame:
     """Add the named ``metadata`` fields and ``hits``, which is null unless the ``body`` is readable.
 
-    A missing or wrongly typed field is null and spoils nothing else.
+    A missing or wrongly typed field is null and spoils nothing else. Of a repeated key, the last counts.
     """
-    # Spark's parsers ignore what follows a JSON value. Inside an array, only a body that is exactly
-    # one value leaves its own hash in second place.
-    parsed = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
-    is_whole = "try_variant_get(json, '$[1]', 'bigint') = xxhash64(body)"
-    results = f"IF({is_whole}, try_variant_get(json, '$[0].results', 'array<variant>'), NULL)"
+    # As generators these run once per row; a projection would be repeated in every later filter.
+    tried = log.select("*", F.explode_outer(_parsed_body()).alias("_json"))
+    # Spark refuses a repeated key unless the session allows it, so the bodies that it refused get a second try.
+    retried = tried.withColumn("_rewritten", _rewritten(F.expr("IF(_json IS NULL, body, NULL)")))
     hit = ", ".join(f"{_field('hit', f'$.{name}', HIT_FIELDS[name])} AS {name}" for name in hit_fields)
-    fields = [f"transform({results}, hit -> struct({hit})) AS hits"]
+    fields = [f"transform(try_variant_get(json, '$[0].results', 'array<variant>'), hit -> struct({hit})) AS hits"]
     fields += [f"{_field('json', f'$[0].metadata.{name}', METADATA_FIELDS[name])} AS {name}" for name in metadata]
-    # As a generator this runs once per row; a projection would be repeated in every later filter.
-    return log.selectExpr("*", f"inline(transform(array({parsed}), json -> struct({', '.join(fields)})))")
+    either = "array(coalesce(_json, try_parse_json(concat('[', _rewritten, ']'))))"
+    read = retried.selectExpr("*", f"inline_outer(transform({either}, json -> struct({', '.join(fields)})))")
+    return read.drop("_json", "_rewritten")
 
 
 def logged_bodies(log: DataFrame, *keep: str) -> DataFrame:

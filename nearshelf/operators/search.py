@@ -7,12 +7,13 @@ a usable vector take no part. Equal similarities rank by ``row_id``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM, MIN_PRICE, OVERFETCH, TOP_K
-from nearshelf.functions.pair_filters import above_min_price, in_wanted_category
+from nearshelf.functions.pair_filters import above_min_price
 from nearshelf.functions.scalars import price_above
 from nearshelf.functions.scoring import Match
 from nearshelf.functions.vectors import to_distance
@@ -105,13 +106,16 @@ def recommend_prefiltered(queries: DataFrame, products: DataFrame, dim: int = DI
     return hits.select("query_id", "rank", "row_id", "price", "similarity")
 
 
+def top_in_wanted_category(vectors: DataFrame, items: DataFrame, match: Match) -> DataFrame:
+    """Each query's ranked matches, scoring only the items of its ``wanted_category`` if it has one."""
+    probing = vectors.withColumn("probes", F.expr("IF(wanted_category IS NULL, NULL, array(wanted_category))"))
+    return top_matches(probing, items, replace(match, within="category"))
+
+
 def search_within_category(queries: DataFrame, products: DataFrame, k: int = TOP_K, dim: int = DIM) -> DataFrame:
     """Search only the query's own ``category``, or everything if it names none."""
-    hits = top_matches(
-        query_vectors(queries, own_category(), dim=dim),
-        product_vectors(products, "category", dim=dim),
-        Match(k, where=(in_wanted_category,)),
-    )
+    vectors, items = query_vectors(queries, own_category(), dim=dim), product_vectors(products, "category", dim=dim)
+    hits = top_in_wanted_category(vectors, items, Match(k))
     return hits.select("query_id", "rank", "row_id", "category", "similarity")
 
 

@@ -7,20 +7,28 @@ hold vectors of one length in a column named ``vector``; their other columns pas
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import replace
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from nearshelf.functions.scoring import Block, Match, matching_pairs
+from nearshelf.functions.vectors import finite_components
 from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.ordering import first_rows
-from nearshelf.session import TILE_ROWS, task_count
+from nearshelf.session import BROADCAST_BYTES, TILE_ROWS, task_count
 from nearshelf.sources.storage import Measured, measure
 
+# Tiles read the items twice and shuffle them, which costs about as much as this many plain scans.
+_MOST_BROADCASTS = 4
+
 
 def top_matches(queries: DataFrame | Measured, items: DataFrame, match: Match, by: str = "query_id") -> DataFrame:
     """Each query's matches over all items, with their ``rank``."""
@@ -33,31 +41,79 @@ def rank_matches(pairs: DataFrame, match: Match, by: str = "query_id") -> DataFr
     return first_rows(pairs, [by, match.per] if match.per else [by], [F.desc("similarity"), match.item_id], k)
 
 
-def similarity_join(queries: DataFrame | Measured, items: DataFrame, match: Match) -> DataFrame:
+def similarity_join(
+    queries: DataFrame | Measured, items: DataFrame, match: Match, count_items: bool = False
+) -> DataFrame:
     """The pairs that ``match`` keeps. With a ``k``, these are the best of each task, yet to be ranked.
 
-    The queries are measured first. If they are few they are broadcast, and the items are scored
-    where they are read, without a shuffle. Otherwise both sides are cut into tiles.
+    The queries are measured first. If they make at most a few broadcasts, the items are scored
+    where they are read, once per broadcast and without a shuffle. Otherwise both sides are cut into
+    tiles. ``count_items`` adds rows that hold only ``items``, whose sum is the number of items with
+    a finite vector; unlike a counter, rows stay right when a task is run again.
     """
-    spark = items.sparkSession
     measured = measure(queries)
-    if not measured.broadcastable:
-        return tiled_similarity_join(measured.rows, items, match)
-    schema = _pair_schema(measured.rows, items, match)
-    if measured.count == 0:
-        return spark.createDataFrame([], schema).limit(0)
-
-    block = Block.of(measured.rows.toArrow().combine_chunks())
-    if match.within and isinstance(items.schema[match.within].dataType, T.IntegralType):
-        # Lets the scan of a stored index skip the lists that nobody probes.
-        probed = pc.list_flatten(block.rows["probes"]).unique().to_pylist()
-        items = items.where(f"{match.within} IN ({', '.join(map(str, probed)) or 'NULL'})")
-    shared = spark.sparkContext.broadcast((block.rows, block.units))
+    blocks = math.ceil(measured.size_bytes / max(BROADCAST_BYTES.of(items.sparkSession), 1))
+    if blocks == 1:
+        return _broadcast_join(measured.rows, items, match, count_items)
+    if blocks == 0:
+        pairs = items.sparkSession.createDataFrame([], _pair_schema(measured.rows, items, match)).limit(0)
+    elif blocks <= _MOST_BROADCASTS:
+        block = F.pmod(F.xxhash64(*measured.rows.drop("vector").columns), F.lit(blocks))
+        turns = (_broadcast_join(measured.rows.where(block == turn), items, match) for turn in range(blocks))
+        pairs = reduce(DataFrame.union, turns)
+    else:
+        pairs = _shuffled_join(measured.rows, items, match)
+    if not count_items:
+        return pairs
+    counted = items.select(F.count_if(finite_components("vector") == F.array_size("vector")).alias("items"))
+    return pairs.unionByName(counted, allowMissingColumns=True)
+
+
+def _is_list_id(items: DataFrame, column: str | None) -> bool:
+    return column is not None and isinstance(items.schema[column].dataType, T.IntegralType)
 
-    def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return matching_pairs(Block(*shared.value), map(Block.of, batches), match)
 
-    return items.mapInArrow(score_partition, schema)
+def _in_lists(items: DataFrame, column: str, list_ids: list[int]) -> DataFrame:
+    """Lets the scan of a stored index skip the lists that nobody probes."""
+    return items.where(f"{column} IN ({', '.join(map(str, list_ids)) or 'NULL'})")
+
+
+def _broadcast_join(queries: DataFrame, items: DataFrame, match: Match, count_items: bool = False) -> DataFrame:
+    block = Block.of(queries.toArrow().combine_chunks())
+    if _is_list_id(items, match.within) and block.rows["probes"].null_count == 0:
+        items = _in_lists(items, match.within, pc.list_flatten(block.rows["probes"]).unique().to_pylist())
+    shared = items.sparkSession.sparkContext.broadcast((block.rows, block.units))
+    schema = _pair_schema(queries, items, match).add("items", "long")
+
+    def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = []
+
+        def counted(batch: pa.RecordBatch) -> Block:
+            offered = Block.of(batch)
+            sizes.append(len(offered.units))
+            return offered
+
+        for pairs in matching_pairs(Block(*shared.value), map(counted, batches), match):
+            yield pairs.append_column("items", pa.nulls(len(pairs), pa.int64()))
+        if count_items:
+            yield pa.RecordBatch.from_pylist([{"items": sum(sizes)}], to_arrow_schema(schema))
+
+    joined = items.mapInArrow(score_partition, schema)
+    return joined if count_items else joined.drop("items")
+
+
+def _shuffled_join(queries: DataFrame, items: DataFrame, match: Match) -> DataFrame:
+    if match.within is None:
+        return tiled_similarity_join(queries, items, match)
+    probed = items
+    if _is_list_id(items, match.within):
+        list_ids = measure(queries.selectExpr("explode(probes) AS list_id").distinct())
+        if list_ids.fits_one_task:
+            probed = _in_lists(items, match.within, list_ids.rows.toArrow()["list_id"].to_pylist())
+    pairs, unrestricted = tiled_similarity_join(queries, probed, match), queries.where("probes IS NULL")
+    if unrestricted.isEmpty():
+        return pairs
+    return pairs.union(tiled_similarity_join(unrestricted.drop("probes"), items, replace(match, within=None)))
 
 
 def tiled_similarity_join(queries: DataFrame, items: DataFrame, match: Match, lists_per_zone: int = 1) -> DataFrame:

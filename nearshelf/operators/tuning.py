@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nearshelf.defaults import DIM, MIN_PRICE, SEED, TOP_K
 from nearshelf.functions.scalars import price_above
 from nearshelf.functions.scoring import Match
-from nearshelf.operators.clustering import Centroids, learn_centroids, most_lists, nearest_lists
+from nearshelf.operators.clustering import Centroids, learn_centroids, nearest_lists
 from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.list_index import ListIndex
 from nearshelf.operators.search import query_vectors
@@ -92,7 +92,7 @@ def tune_index(
         nearest = top_matches(asking, vectors, Match(k * max(overfetches)))
         truth = checkpoint(nearest.withColumn("wanted", is_wanted))
         root = math.sqrt(max(size, 1))
-        list_counts = [min(math.ceil(factor * root), most_lists(spark, dim)) for factor in size_factors]
+        list_counts = [math.ceil(factor * root) for factor in size_factors]
         trial = partial(_trial, asking.rows, vectors, truth, overfetches=overfetches, k=k, seed=seed, dim=dim)
         trials = concurrently(spark, **{str(n_lists): partial(trial, n_lists) for n_lists in list_counts})
     rated = checkpoint(

@@ -84,8 +84,8 @@ def index_changes(updates: DataFrame, centroids: Centroids, dim: int = DIM) -> D
 
 
 def apply_index_changes(index: ListIndex, changes: DataFrame) -> ListIndex:
-    """The index as it stands after ``changes``, which may come from many feeds."""
-    touched, upserts = _touched_rows(changes), live_products(latest_changes(changes))
+    """The index as it stands after the winning ``changes``, of which there is one per row."""
+    touched, upserts = _touched_rows(changes), live_products(changes)
     searchable = upserts.where("list_id IS NOT NULL")
     return replace(
         index,

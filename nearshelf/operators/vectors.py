@@ -59,10 +59,10 @@ def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.
     return ((rows, matrix) for rows, matrix in map(finite_rows, batches) if len(matrix))
 
 
-def with_computed(vectors: DataFrame, compute: Callable[[np.ndarray], tuple], added: str) -> DataFrame:
-    """Add the columns that ``added`` declares and that ``compute`` makes of each batch's matrix.
+def with_computed(vectors: DataFrame, compute: Callable[..., tuple], added: str, *inputs: str) -> DataFrame:
+    """Add the columns that ``added`` declares and that ``compute`` makes of a batch's matrix and ``inputs``.
 
-    Only those columns come back from Python; the vectors and all others wait in the JVM.
+    Only those columns come back from the worker; the vectors and all others wait in the JVM.
     """
     fields = T.StructType.fromDDL(added)
     names = fields.names
@@ -70,17 +70,17 @@ def with_computed(vectors: DataFrame, compute: Callable[[np.ndarray], tuple], ad
     # One struct per finite row and none for the others. As a generator's input the function runs
     # once, whereas Spark would repeat it for every later filter on a projected result.
     @F.arrow_udf(T.ArrayType(fields))
-    def computed(column: pa.Array) -> pa.Array:
+    def computed(column: pa.Array, *others: pa.Array) -> pa.Array:
         matrix = to_matrix(column)
         finite = np.isfinite(matrix).all(axis=1)
         if not finite.any():
             return pa.nulls(len(column))
-        results = compute(matrix if finite.all() else matrix[finite])
+        results = compute(matrix if finite.all() else matrix[finite], *(other.filter(finite) for other in others))
         arrays = [from_matrix(values) if getattr(values, "ndim", 1) == 2 else pa.array(values) for values in results]
         offsets = np.concatenate([[0], finite.cumsum()])
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(arrays, names))
 
-    return vectors.select("*", F.inline(computed("vector")))
+    return vectors.select("*", F.inline(computed("vector", *inputs)))
 
 
 def unit_vectors(products: DataFrame, dim: int = DIM) -> DataFrame:
@@ -117,7 +117,14 @@ def mean_unit_vectors(vectors: DataFrame, *by: str) -> DataFrame:
 
 
 def sum_over_units(vectors: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
-    """Add up ``statistic`` over all batches of unit vectors; ``None`` if there is no vector.
+    """Add up ``statistic`` over all batches of unit vectors; ``None`` if there is no vector."""
+    return sum_over_tasks(vectors.select("vector"), lambda batches: sum(statistic(units) for _, units in batches))
+
+
+def sum_over_tasks(
+    vectors: DataFrame, statistic: Callable[[Iterator[tuple[pa.Table, np.ndarray]]], np.ndarray]
+) -> np.ndarray | None:
+    """Add up what ``statistic`` makes of each task's batches, given as other columns and unit vectors.
 
     This is one pass of training a model. The statistic has the model's fixed size, each task
     returns one, and they are added in a tree so that only a few are ever in one place.
@@ -132,11 +139,11 @@ def sum_over_units(vectors: DataFrame, statistic: Callable[[np.ndarray], np.ndar
         return (to_matrix(batch["total"]).sum(axis=0).reshape(batch["shape"][0].as_py()) for batch in batches)
 
     def statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (statistic(unit_rows(matrix)) for _, matrix in _matrices(batches))
+        yield statistic((rows, unit_rows(matrix)) for rows, matrix in _matrices(batches))
 
     schema = "shape array<bigint>, total array<double>"
     tasks = max(1, min(vectors.rdd.getNumPartitions(), task_count(vectors.sparkSession)))
-    sums = vectors.select("vector").coalesce(tasks).mapInArrow(lambda batches: add_up(statistics(batches)), schema)
+    sums = vectors.coalesce(tasks).mapInArrow(lambda batches: add_up(statistics(batches)), schema)
     while tasks > _FAN_IN:
         tasks = math.ceil(tasks / _FAN_IN)
         gathered = sums.withColumn("task", F.spark_partition_id()).repartition(tasks, "task")

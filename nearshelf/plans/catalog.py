@@ -131,6 +131,12 @@ def merge_product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("row_id", *DETAILS, norm, "update_id")
 
 
+def publish_catalog_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published daily release of the catalog, and how it differs from the one before."""
+    paths = PRODUCTS.path(data_dir), PRODUCT_UPDATES.path(data_dir)
+    return jobs.publish_catalog_releases(spark, *paths, scratch_folder(spark))["releases"]
+
+
 def embedding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each update moves its product's embedding."""
     return updates.embedding_drift(PRODUCTS.load(spark, data_dir), PRODUCT_UPDATES.load(spark, data_dir))

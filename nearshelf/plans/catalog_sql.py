@@ -93,3 +93,35 @@ steps AS MATERIALIZED (
 )
 SELECT update_id, row_id, previous_update_id, round(1 - {cosine("embedding", "previous")}, 9) AS distance FROM steps
 """
+
+CATALOG_RELEASES = f"""
+WITH changes AS MATERIALIZED (
+    SELECT *, 'upsert' AS op, TIMESTAMP '-infinity' AS changed_at FROM products
+    UNION ALL BY NAME
+    SELECT * FROM product_updates WHERE op IN ('upsert', 'delete')
+),
+releases AS MATERIALIZED (
+    SELECT (row_number() OVER (ORDER BY day) - 1)::INT AS release_no, day
+    FROM (SELECT changed_at::DATE AS day FROM changes UNION SELECT DATE '-infinity')
+),
+released AS MATERIALIZED (
+    SELECT release_no, row_id, category, (product_id, name, category, price) AS details, embedding
+    FROM (
+        SELECT * FROM releases JOIN changes ON changed_at::DATE <= day
+        QUALIFY row_number() OVER (PARTITION BY release_no, row_id ORDER BY changed_at DESC, update_id DESC) = 1
+    )
+    WHERE op = 'upsert' AND {usable("embedding")}
+),
+compared AS (
+    SELECT release_no, count(new.row_id) AS size, count(DISTINCT [new.category]) FILTER (new.row_id NOTNULL) AS categories,
+           count(*) FILTER (old.row_id ISNULL) AS added, count(*) FILTER (new.row_id ISNULL) AS removed,
+           count(*) FILTER (old.row_id = new.row_id AND old.embedding <> new.embedding) AS reembedded,
+           count(*) FILTER (old.row_id = new.row_id AND old.details IS DISTINCT FROM new.details) AS edited
+    FROM released new FULL JOIN (SELECT * REPLACE (release_no + 1 AS release_no) FROM released) old
+    USING (release_no, row_id)
+    GROUP BY ALL
+)
+SELECT release_no, if(release_no > 0, day, NULL) AS day,
+       coalesce(COLUMNS(['size', 'categories', 'added', 'removed', 'reembedded', 'edited']), 0)
+FROM releases LEFT JOIN compared USING (release_no)
+"""

@@ -9,12 +9,12 @@ from nearshelf.defaults import TOP_K
 from nearshelf.functions.scoring import Match
 from nearshelf.jobs import index as jobs
 from nearshelf.jobs import recommend as recommend_jobs
-from nearshelf.operators import list_index, tuning
+from nearshelf.operators import list_index, tuning, updates
 from nearshelf.operators.clustering import Centroids
 from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.list_index import ListIndex
 from nearshelf.operators.search import query_vectors
-from nearshelf.sources.storage import scratch_folder
+from nearshelf.sources.storage import scratch_folder, write_table
 from nearshelf.sources.tables import LIST_CENTROIDS, PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES, SEARCH_REQUESTS
 
 
@@ -32,7 +32,8 @@ def _products_and_centroids(data_dir: str) -> tuple[str, str]:
 
 def build_ann_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every searchable product's list in a learnt, stored index."""
-    return _learnt_index(spark, data_dir).members.select("row_id", "list_id", "similarity")
+    stored = jobs.build_ann_index(spark, PRODUCTS.path(data_dir), scratch_folder(spark))
+    return stored.table("lists").select("row_id", "list_id", "similarity")
 
 
 def ann_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,22 @@ def recommend_ann(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_jobs.recommend_ann(spark, *paths, f"{folder}/index", folder)["hits"]
 
 
+def sync_ann_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers of three starts on one index folder; before the last, the catalog takes its updates."""
+    folder, products = scratch_folder(spark), PRODUCTS.load(spark, data_dir)
+
+    def start(start_no: int) -> DataFrame:
+        started = jobs.sync_ann_index(spark, f"{folder}/catalog", SAVED_QUERIES.path(data_dir), f"{folder}/index")
+        outcome = F.lit(start_no).alias("start_no"), F.lit(started["summary"].first().rebuilt).alias("rebuilt")
+        return started["hits"].select(*outcome, "query_id", "rank", "row_id", "product_id", "price", "similarity")
+
+    write_table(products, f"{folder}/catalog")
+    before = start(1).union(start(2))
+    merged = updates.merge_changes(updates.as_changes(products), PRODUCT_UPDATES.load(spark, data_dir))
+    write_table(updates.live_products(merged), f"{folder}/catalog")
+    return before.union(start(3))
+
+
 def ann_filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved query's ten approximate nearest products under its category and price filters."""
     return list_index.ann_filtered_search(SAVED_QUERIES.load(spark, data_dir), _learnt_index(spark, data_dir))

@@ -9,6 +9,7 @@ from nearshelf.defaults import OVERFETCH, TOP_K
 from nearshelf.jobs import embeddings as embedding_jobs
 from nearshelf.jobs import recommend as jobs
 from nearshelf.operators import requests, reranking, search
+from nearshelf.operators.text_embedder import stored_model
 from nearshelf.sources.storage import scratch_folder
 from nearshelf.sources.tables import PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES, SEARCH_REQUESTS
 
@@ -51,9 +52,15 @@ def update_embedding_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct request text and product name with its vector from the letter-triple model."""
-    paths = SEARCH_REQUESTS.path(data_dir), PRODUCTS.path(data_dir)
-    return embedding_jobs.embed_with_model(spark, *paths, scratch_folder(spark))["embeddings"]
+    """Every distinct request text and product name with its vector from a model learnt on the catalog."""
+    paths, folder = (SEARCH_REQUESTS.path(data_dir), PRODUCTS.path(data_dir)), scratch_folder(spark)
+    embedding_jobs.train_text_embedder(spark, PRODUCTS.path(data_dir), f"{folder}/model")
+    return embedding_jobs.embed_with_model(spark, *paths, folder, stored_model(spark, f"{folder}/model"))["embeddings"]
+
+
+def train_text_embedder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's name as a learnt text model embeds it, and how close that comes to its embedding."""
+    return embedding_jobs.train_text_embedder(spark, PRODUCTS.path(data_dir), scratch_folder(spark))["names"]
 
 
 def score_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,9 @@ SESSION_SETTINGS = {
     "spark.driver.memory": "6g",
     # Checkpoint files are dropped once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Workers exchange gigabytes with their executor, and loopback TCP can stall under that load.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # Recording the call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

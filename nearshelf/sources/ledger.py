@@ -1,72 +1,160 @@
-"""Output folders that grow step by step and remember which steps are finished."""
+"""Output folders that grow in numbered steps and remember which steps are finished.
+
+A step counts only once its marker file exists, which is created after its data. Readers therefore
+never see half a step, and a restart simply writes an unmarked step again. Steps are finished in
+order from 0, and no operation here lists them all.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from nearshelf.sources.storage import is_file, list_folder, touch
+from nearshelf.sources.storage import is_file, list_folder, read_text, touch, write_table, write_tables, write_text
 
-Step = int | date
+_STEPS_PER_FOLD = 16
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """A table partitioned by step: a version, a micro-batch or a day.
-
-    A step counts only once its marker file exists, which is created after its data. Readers
-    therefore never see half a step, and a restart simply writes an unmarked step again.
-    """
+    """A table of which every step, such as a version or a micro-batch, is a whole snapshot."""
 
     spark: SparkSession
     folder: str
     column: str = "version"
-    parse: Callable[[str], Step] = int
 
-    def path(self, step: Step) -> str:
+    def path(self, step: int) -> str:
         return f"{self.folder}/{self.column}={step}"
 
-    def finished(self) -> list[Step]:
-        """The finished steps, in order."""
-        return sorted(map(self.parse, list_folder(self.spark, f"{self.folder}/_finished")))
-
-    def is_finished(self, step: Step) -> bool:
+    def is_finished(self, step: int) -> bool:
         return is_file(self.spark, f"{self.folder}/_finished/{step}")
 
-    def finish(self, *steps: Step) -> None:
-        for step in steps:
-            touch(self.spark, f"{self.folder}/_finished/{step}")
+    def count(self) -> int:
+        """How many steps are finished, which is also the number of the next."""
+        beyond = 1
+        while self.is_finished(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda step: not self.is_finished(step))
 
-    def pending(self, rows: DataFrame, through: Step | None = None) -> list[Step]:
-        """The unfinished steps that ``rows`` name, in order, up to and including ``through``."""
-        named = {row[0] for row in rows.select(self.column).distinct().collect()}
-        return sorted(step for step in named.difference(self.finished()) if through is None or step <= through)
+    def finish(self, step: int, **notes: object) -> None:
+        """Mark a step as finished, with ``notes`` about it that JSON can hold."""
+        write_text(self.spark, f"{self.folder}/_notes/{step}.json", json.dumps(notes))
+        touch(self.spark, f"{self.folder}/_finished/{step}")
 
-    def next_version(self) -> int:
-        return max(self.finished(), default=-1) + 1
+    def notes(self, step: int | None = None) -> dict:
+        """The notes of a finished step, by default the last; empty if there is none."""
+        step = self.count() - 1 if step is None else step
+        return json.loads(read_text(self.spark, f"{self.folder}/_notes/{step}.json")) if step >= 0 else {}
 
-    def write(self, step: Step, rows: DataFrame) -> None:
+    def write(self, step: int, rows: DataFrame, **notes: object) -> None:
         """Store ``rows`` as one step and finish it."""
         rows.write.parquet(self.path(step), mode="overwrite")
-        self.finish(step)
+        self.finish(step, **notes)
 
-    def write_steps(self, steps: Iterable[Step], rows: DataFrame) -> None:
-        """Store rows that name their step in one pass, and finish the ``steps`` in order."""
-        writer = rows.hint("rebalance", self.column).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder, mode="overwrite", partitionBy=self.column)
-        self.finish(*sorted(steps))
+    def publish(self, tables: dict[str, DataFrame], **notes: object) -> dict[str, DataFrame]:
+        """Store related tables as the next step, so that readers get all of them or none."""
+        step = self.count()
+        written = write_tables(self.path(step), **tables)
+        self.finish(step, **notes)
+        return written
 
     def read(self) -> DataFrame | None:
-        """The rows of all finished steps, with their step; ``None`` if no step is finished."""
-        paths = [self.path(step) for step in self.finished()]
-        if not paths:
+        """The table as of the last finished step; ``None`` before the first."""
+        count = self.count()
+        return self.spark.read.parquet(self.path(count - 1)) if count else None
+
+    def published(self) -> dict[str, DataFrame]:
+        """The tables of the last step that ``publish`` finished."""
+        count = self.count()
+        if count == 0:
+            raise FileNotFoundError(f"{self.folder} holds no finished {self.column}")
+        folder = self.path(count - 1)
+        return {name: self.spark.read.parquet(f"{folder}/{name}") for name in list_folder(self.spark, folder)}
+
+
+@dataclass(frozen=True)
+class Log(Ledger):
+    """A table to which every step adds rows.
+
+    Every 16 steps are also stored as one, every 16 of those likewise, and so on, so a reader opens a
+    few dozen folders however long the log is. ``condense`` may drop rows that later ones supersede.
+    """
+
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def write(self, step: int, rows: DataFrame, **notes: object) -> None:
+        super().write(step, rows, **notes)
+        end = step + 1
+        if span := max(self._spans(end, end), default=0):
+            folded = self._folded(end - span, end)
+            self.condense(self.read(end - span, end)).hint("rebalance").write.parquet(folded, mode="overwrite")
+            touch(self.spark, f"{folded}/_finished")
+
+    def read(self, start: int = 0, end: int | None = None) -> DataFrame | None:
+        """The rows of the finished steps from ``start`` to before ``end``, with their step; ``None`` if no step."""
+        end = self.count() if end is None else end
+        folds, steps = [], []
+        while start < end:
+            spans = self._spans(start, end - start)
+            span = max((n for n in spans if is_file(self.spark, f"{self._folded(start, start + n)}/_finished")), default=0)
+            if span:
+                folds.append(self._folded(start, start + span))
+            else:
+                steps.append(self.path(start))
+            start += span or 1
+        parts = [self.spark.read.parquet(*folds)] if folds else []
+        parts += [self.spark.read.option("basePath", self.folder).parquet(*steps)] if steps else []
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+    def _folded(self, start: int, end: int) -> str:
+        return f"{self.folder}/_folded/{start}-{end}"
+
+    @staticmethod
+    def _spans(border: int, longest: int) -> Iterator[int]:
+        """The numbers of steps that a fold which starts or ends at ``border`` can hold."""
+        span = _STEPS_PER_FOLD
+        while span <= longest and border % span == 0:
+            yield span
+            span *= _STEPS_PER_FOLD
+
+
+@dataclass(frozen=True)
+class DayTable(Ledger):
+    """A table of which a step replaces only the days that its rows name in ``day``.
+
+    A step's notes say which step holds the current rows of each day.
+    """
+
+    def write(self, step: int, rows: DataFrame, **notes: object) -> None:
+        write_table(rows, self.path(step), "day")
+        written = (name.partition("day=")[2] for name in list_folder(self.spark, self.path(step)))
+        days = self.notes(step - 1).get("days", {}) | {day: step for day in written if day}
+        self.finish(step, days=days, schema=rows.schema.jsonValue(), **notes)
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame | None:
+        """The current rows, of all days or of the given ones; ``None`` before the first step."""
+        if not (notes := self.notes()):
             return None
-        return self.spark.read.option("basePath", self.folder).parquet(*paths)
+        wanted = notes["days"].keys() if days is None else notes["days"].keys() & map(str, days)
+        paths = [f"{self.path(notes['days'][day])}/day={day}" for day in sorted(wanted)]
+        schema = StructType.fromJson(notes["schema"])
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths).select(*schema.names)
+
+    def with_stored_days(self, rows: DataFrame) -> DataFrame:
+        """``rows``, which are read twice, together with the stored rows of the days that they touch."""
+        stored = self.read(rows_per_day(rows)) if self.is_finished(0) else None
+        return rows if stored is None else rows.unionByName(stored, allowMissingColumns=True)
+
 
-    def latest(self) -> DataFrame | None:
-        """The last finished step, for tables in which every step is a whole snapshot."""
-        finished = self.finished()
-        return self.spark.read.parquet(self.path(finished[-1])) if finished else None
+def rows_per_day(rows: DataFrame, column: str = "day") -> dict[date, int]:
+    """How many rows name each day, in the order of the days."""
+    return dict(sorted(rows.groupBy(column).count().collect()))

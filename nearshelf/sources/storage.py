@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import urlparse
@@ -178,3 +178,16 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
     filesystem, location = _locate(spark, path)
     filesystem.createNewFile(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file, and the folders above it."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

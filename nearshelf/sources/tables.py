@@ -34,14 +34,16 @@ class Table:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read a file or folder. A missing column is an error; Spark alone would read nulls."""
-        stored = spark.read.parquet(path).columns
-        missing = [name for name in self.names if name not in stored]
-        if missing:
-            raise ValueError(f"{path} lacks columns of {self.name}: {', '.join(missing)}")
+        self._check_columns(spark, path)
         return spark.read.schema(self.schema).parquet(path).selectExpr(*self.names)
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-        """Read the files of a folder as they arrive, or replay a single file."""
+        """Read the files of a folder as they arrive, or replay a single file.
+
+        A column that the files already there lack is an error.
+        """
+        if spark.read.schema(self.schema).parquet(path).inputFiles():
+            self._check_columns(spark, path)
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         if is_file(spark, path):
             # The file source takes folders and patterns only.
@@ -49,6 +51,11 @@ class Table:
             path = f"{folder}{slash}{{{name}}}"
         return reader.parquet(path)
 
+    def _check_columns(self, spark: SparkSession, path: str) -> None:
+        stored = spark.read.parquet(path).columns
+        if missing := [name for name in self.names if name not in stored]:
+            raise ValueError(f"{path} lacks columns of {self.name}: {', '.join(missing)}")
+
 
 _PRODUCT_COLUMNS = (
     "product_id string",

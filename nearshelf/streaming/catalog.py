@@ -12,12 +12,13 @@ from nearshelf.operators.catalog import filter_min_price
 from nearshelf.operators.ordering import distinct_rows
 from nearshelf.operators.similarity_join import rank_matches, similarity_join
 from nearshelf.operators.vectors import product_vectors
+from nearshelf.sources.ledger import Ledger
 from nearshelf.sources.storage import checkpoint
 from nearshelf.sources.tables import PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES
 from nearshelf.streaming.runner import Output, Pace, run_stream
 
 QUARANTINE = Output("quarantine", view=lambda rows: rows.dropDuplicates(["update_id"]))
-BEST_PRODUCTS = Output("best_products", snapshots=True)
+BEST_PRODUCTS = Output("best_products", Ledger)
 ALERTS = Output("alerts")
 
 
@@ -25,19 +26,19 @@ def stream_index_upserts(spark: SparkSession, updates_path: str, index_dir: str,
     """Keep a stored index and its product lookup current from changes that arrive in any order.
 
     Lists and lookup read the same stored changes, so they never disagree. Deletes are stored too,
-    which keeps a late, older upsert from reviving a product. The stream belongs to one version of
-    the index; started after a rebuild or compaction, it reads the feed from its beginning.
+    which keeps a late, older upsert from reviving a product. A compaction, even while the stream
+    runs, costs it nothing. A rebuild has new lists, so the stream's next start reads the whole feed.
     """
     index = StoredIndex.open(spark, index_dir)
-    quarantine = QUARANTINE.ledger(spark, index.folder)
+    quarantine = QUARANTINE.ledger(spark, index.changes_folder)
 
     def file_changes(batch: DataFrame, number: int) -> DataFrame:
-        quarantine.write(number, updates.unknown_updates(batch))
+        if not quarantine.is_finished(number):
+            quarantine.write(number, updates.unknown_updates(batch))
         return index.changes_from(batch)
 
-    feed = PRODUCT_UPDATES.stream(spark, updates_path, pace.files_per_batch)
-    run_stream(feed, index.streamed_changes, file_changes, pace)
-    return index
+    run_stream(pace.read(spark, PRODUCT_UPDATES, updates_path), index.streamed_changes, file_changes, pace)
+    return StoredIndex.open(spark, index_dir)
 
 
 def stream_running_top_k(
@@ -60,7 +61,7 @@ def stream_running_top_k(
     def update_lists(batch: DataFrame, _: int) -> DataFrame:
         sellable = product_vectors(filter_min_price(batch, min_price), "product_id", dim=dim)
         pairs = similarity_join(queries, sellable, match)
-        if lists := table.latest():
+        if lists := table.read():
             pairs = pairs.unionByName(lists.drop("rank"))
         return rank_matches(pairs, match).select("query_id", "rank", "row_id", "product_id", "similarity")
 

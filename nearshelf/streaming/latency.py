@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.functions.scalars import finite_or_null
 from nearshelf.operators.latency import timed_samples
-from nearshelf.operators.latency_timeline import latency_windows, merge_bursts
+from nearshelf.operators.latency_timeline import daily_bursts, failure_spans, latency_windows, whole_bursts
 from nearshelf.operators.ordering import first_row
+from nearshelf.sources.ledger import DayTable, Log
+from nearshelf.sources.storage import checkpoint
 from nearshelf.sources.tables import LATENCY_SAMPLES
 from nearshelf.streaming.runner import Output, Pace, run_stream
 
-WINDOWS = Output("windows", view=lambda rows: first_row(rows, ["service", "window_start"], [F.desc("batch")]))
-BURSTS = Output("bursts", snapshots=True, view=lambda rows: rows.where("failures >= 3"))
+
+def _latest_windows(rows: DataFrame) -> DataFrame:
+    return first_row(rows, ["service", "window_start"], [F.desc("batch")])
+
+
+WINDOWS = Output("windows", partial(Log, condense=_latest_windows), _latest_windows)
+BURSTS = Output("bursts", DayTable, lambda daily: whole_bursts(daily).where("failures >= 3"))
 
 
 def stream_latency_windows(
@@ -33,10 +42,15 @@ def stream_failure_bursts(
 ) -> DataFrame | None:
     """Keep each endpoint's bursts of three or more failures current.
 
-    Smaller ones are stored too, since a late failure may join two of them.
+    Smaller ones are stored too, since a late failure may join two of them. They are stored per day
+    and joined across midnight on reading, so a batch rewrites only the days of its own failures.
     """
     table = BURSTS.ledger(spark, out_dir)
+
+    def merge(batch: DataFrame, _: int) -> DataFrame:
+        return daily_bursts(table.with_stored_days(checkpoint(failure_spans(batch, gap_s))))
+
     samples = pace.read(spark, LATENCY_SAMPLES, samples_path)
     failures = timed_samples(samples.where(finite_or_null("latency_s").isNull()), "endpoint", "started_at")
-    run_stream(failures, table, lambda batch, _: merge_bursts(batch, table.latest(), gap_s), pace)
+    run_stream(failures, table, merge, pace)
     return BURSTS.read(spark, out_dir)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM, MIN_PRICE, TOP_K
-from nearshelf.functions.scalars import epoch_micros
 from nearshelf.functions.text import ModelLoader, load_stand_in_model
-from nearshelf.jobs.index import build_ann_index
+from nearshelf.jobs.index_build import current_index
 from nearshelf.jobs.index_store import StoredIndex
-from nearshelf.operators.ordering import distinct_rows, first_row, first_rows
+from nearshelf.operators.list_index import ListIndex
+from nearshelf.operators.ordering import first_rows
+from nearshelf.operators.outcomes import exchanges, outcomes, settle
 from nearshelf.operators.requests import (
     approximate_lists,
     attach_lists,
@@ -21,15 +23,14 @@ from nearshelf.operators.requests import (
     embedded_texts,
     exact_lists,
 )
+from nearshelf.sources.ledger import DayTable
 from nearshelf.sources.storage import Measured, checkpoint
 from nearshelf.sources.tables import PRODUCTS, RESPONSE_LOG, SEARCH_REQUESTS
 from nearshelf.streaming.runner import Output, Pace, run_stream
 
 RESPONSES = Output("responses")
-TOP_QUERIES = Output("top_queries", snapshots=True)
-OUTCOMES = Output(
-    "outcomes", view=lambda rows: first_row(rows, ["request_id"], [F.asc_nulls_last("delay_s"), "response_id"])
-)
+TOP_QUERIES = Output("top_queries", DayTable)
+OUTCOMES = Output("outcomes", DayTable, outcomes)
 
 
 def _answer_stream(
@@ -78,10 +79,19 @@ def stream_recommend_ann(
     dim: int = DIM,
     pace: Pace = Pace(),
 ) -> DataFrame | None:
-    """Answer each arriving request once from a stored index, which is built first if there is none."""
-    index = (StoredIndex.find(spark, index_dir) or build_ann_index(spark, products_path, index_dir, dim=dim)).load()
+    """Answer each arriving request once from a stored index, which is built first unless it matches the catalog.
+
+    Every micro-batch uses the index as it then stands, with the changes and versions stored meanwhile.
+    """
+    current_index(PRODUCTS.read(spark, products_path), index_dir, dim=dim)
+
+    @lru_cache(maxsize=1)
+    def loaded(stored: StoredIndex, *change_counts: int) -> ListIndex:
+        return stored.load()
 
     def search(requests: DataFrame) -> Measured:
+        stored = StoredIndex.open(spark, index_dir)
+        index = loaded(stored, *stored.change_counts())
         return approximate_lists(embedded_texts(requests, load_model, dim), index, k, min_price, n_probe, dim)
 
     return _answer_stream(spark, requests_path, out_dir, search, pace)
@@ -98,10 +108,9 @@ def stream_top_queries(
     table = TOP_QUERIES.ledger(spark, out_dir)
 
     def update_lists(changed: DataFrame, _: int) -> DataFrame:
-        if lists := table.latest():
-            candidates = changed.unionByName(lists.drop("rank"))
-            changed = candidates.groupBy("day", "query").agg(F.max("requests").alias("requests"))
-        return first_rows(changed, ["day"], [F.desc("requests"), "query"], k).select("day", "rank", "query", "requests")
+        candidates = table.with_stored_days(checkpoint(changed)).groupBy("day", "query")
+        latest = candidates.agg(F.max("requests").alias("requests"))
+        return first_rows(latest, ["day"], [F.desc("requests"), "query"], k).select("day", "rank", "query", "requests")
 
     counts = daily_texts(pace.read(spark, SEARCH_REQUESTS, requests_path))
     run_stream(counts, table, update_lists, pace, "update")
@@ -113,32 +122,15 @@ def stream_request_outcomes(
 ) -> DataFrame | None:
     """Match requests with their earliest timely response, whichever of them arrives first.
 
-    A request is stored as unanswered at once, and every timely response stores a better outcome for
-    it. Nothing waits for a deadline, so the table is right for all that has arrived.
+    A request is stored as unanswered at once, and every timely response can better its outcome.
+    Nothing waits for a deadline, so the table is right for all that has arrived. The stream has no
+    state but that table, of which a batch reads and rewrites only the days that its rows belong to.
     """
-    requests = pace.read(spark, SEARCH_REQUESTS, requests_path)
-    responses = pace.read(spark, RESPONSE_LOG, responses_path)
-    timeout = timeout_s * 1_000_000
-    # Joining on a slot of time as well spreads the responses of a request that is retried without end.
-    slot = 10 * timeout + 1
-    asked = distinct_rows(requests, ["request_id"], "service", epoch_micros("requested_at").alias("asked")).withColumn(
-        "slot", F.expr(f"explode(sequence(asked div {slot}, (asked + {timeout}) div {slot}))")
-    )
-    served = distinct_rows(
-        responses, ["response_id"], "request_id", "service", "http_status", epoch_micros("served_at").alias("served")
-    ).withColumn("slot", F.expr(f"served div {slot}"))
-    answered = (
-        asked.join(served, ["request_id", "service", "slot"])
-        .where(f"served - asked BETWEEN 0 AND {timeout}")
-        .selectExpr(
-            "request_id",
-            "service",
-            "IF(http_status BETWEEN 200 AND 299, 'ok', 'error') AS outcome",
-            "response_id",
-            "(served - asked) / 1e6 AS delay_s",
-        )
-    )
-    unanswered = requests.selectExpr("request_id", "service", "'unanswered' AS outcome")
-    outcomes = answered.unionByName(unanswered, allowMissingColumns=True)
-    run_stream(outcomes, OUTCOMES.ledger(spark, out_dir), lambda batch, _: OUTCOMES.view(batch), pace)
+    table = OUTCOMES.ledger(spark, out_dir)
+    requests, responses = pace.read(spark, SEARCH_REQUESTS, requests_path), pace.read(spark, RESPONSE_LOG, responses_path)
+
+    def merge(batch: DataFrame, _: int) -> DataFrame:
+        return settle(table.with_stored_days(batch), timeout_s)
+
+    run_stream(exchanges(requests, responses, timeout_s), table, merge, pace)
     return OUTCOMES.read(spark, out_dir)

@@ -1,7 +1,7 @@
 """Running a stream into a table exactly once.
 
-Rows count however late they come, so no stream here has a watermark on event time. The ids that it
-has seen stay in its state, which is kept in RocksDB, on disk, unless the session says otherwise.
+Rows count however late they come and repeats never do, so no stream here has a watermark. The ids
+that it has seen stay in its state, which is kept in RocksDB, on disk, unless the session says otherwise.
 """
 
 from __future__ import annotations
@@ -11,11 +11,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nearshelf.operators.ordering import ARRIVAL
 from nearshelf.session import task_count
-from nearshelf.sources.ledger import Ledger
+from nearshelf.sources.ledger import Ledger, Log
 from nearshelf.sources.tables import Table
 
 _STATE_SETTINGS = {
@@ -33,40 +31,33 @@ class Pace:
 
     ``files_per_batch``: the most files in one micro-batch, which bounds the work that a stop can lose.
     ``every``: an interval such as ``"1 minute"`` to keep running; by default it ends when caught up.
-    ``remember_for``: how long after its arrival a row is recognised if it comes again, such as
-    ``"7 days"``. This bounds the ids in the state and drops no late row. By default it is for ever.
     """
 
     files_per_batch: int = 10_000
     every: str | None = None
-    remember_for: str | None = None
 
     def read(self, spark: SparkSession, table: Table, path: str) -> DataFrame:
-        rows = table.stream(spark, path, self.files_per_batch)
-        if self.remember_for is None:
-            return rows
-        return rows.withColumn(ARRIVAL, F.current_timestamp()).withWatermark(ARRIVAL, self.remember_for)
+        return table.stream(spark, path, self.files_per_batch)
 
 
 @dataclass(frozen=True)
 class Output:
     """A table that a stream keeps in its output folder. It can be read while the stream runs.
 
-    With ``snapshots`` each micro-batch stores the whole table, otherwise only what it adds. ``view``
-    turns the stored rows into the result.
+    ``kind`` says what a micro-batch stores: further rows, the days that it touches, or the whole
+    table. ``view`` turns the stored rows into the result.
     """
 
     name: str
-    snapshots: bool = False
+    kind: Callable[[SparkSession, str, str], Ledger] = Log
     view: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def ledger(self, spark: SparkSession, out_dir: str) -> Ledger:
-        return Ledger(spark, f"{out_dir}/{self.name}", "batch")
+        return self.kind(spark, f"{out_dir}/{self.name}", "batch")
 
     def read(self, spark: SparkSession, out_dir: str) -> DataFrame | None:
         """The table as of the last finished micro-batch; ``None`` before the first."""
-        ledger = self.ledger(spark, out_dir)
-        stored = ledger.latest() if self.snapshots else ledger.read()
+        stored = self.ledger(spark, out_dir).read()
         return None if stored is None else self.view(stored).drop("batch")
 
 

@@ -27,14 +27,33 @@ def spark():
     session.stop()
 
 
+def given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the test tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return given_tables("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """A copy of the tables with further nulls, repeated rows and repeated keys, where there is one."""
+    if not os.path.isdir(given_tables("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder odd")
+    return given_tables("odd")
 
 
 @pytest.fixture(scope="session")

@@ -45,6 +45,14 @@ def read_rows(folder, table):
     return pq.read_table(table.path(folder)).to_pylist()
 
 
+def deliver(folder, table, rows):
+    """Add dicts as a further file to the folder that a stream of the table reads, and return that."""
+    incoming = Path(table.path(folder))
+    incoming.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), incoming / f"part-{len(data_files(incoming))}.parquet")
+    return str(incoming)
+
+
 def data_files(folder):
     return set(Path(folder).rglob("part-*"))
 
@@ -54,13 +62,12 @@ def stopping_after(steps, marked=False):
     """The job inside finishes ``steps`` steps, and dies just before or just after marking the next."""
     finish, remaining = Ledger.finish, iter(range(steps))
 
-    def finish_or_stop(ledger, *finished):
-        for step in finished:
-            survives = next(remaining, None) is not None
-            if survives or marked:
-                finish(ledger, step)
-            if not survives:
-                raise RuntimeError("stopped by the test")
+    def finish_or_stop(ledger, step, **notes):
+        survives = next(remaining, None) is not None
+        if survives or marked:
+            finish(ledger, step, **notes)
+        if not survives:
+            raise RuntimeError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Ledger, "finish", finish_or_stop)

@@ -37,6 +37,7 @@ STATEMENTS = {
     catalog.cosine_distance: catalog_sql.DISTANCE_FROM_SNAPSHOT,
     catalog.filter_min_price: catalog_sql.SELLABLE_PRODUCTS,
     catalog.merge_product_updates: catalog_sql.MERGED_PRODUCTS,
+    catalog.publish_catalog_releases: catalog_sql.CATALOG_RELEASES,
     catalog.embedding_drift: catalog_sql.EMBEDDING_DRIFT,
     search.recommend_exact: search_sql.REQUEST_RECOMMENDATIONS,
     search.backfill_responses: search_sql.DAILY_RESPONSES,
@@ -99,6 +100,7 @@ STATEMENTS = {
 # Each case names its tables, and whether the size limits are so low that nothing fits them.
 CASES = {
     "ordinary": ("medium_dir", False),
+    "odd": ("odd_dir", False),
     "awkward": ("awkward_dir", False),
     "cramped": ("awkward_dir", True),
     "empty": ("empty_dir", False),

@@ -3,30 +3,40 @@
 import heapq
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
 from nearshelf.jobs.index import build_ann_index, build_graph_index
+from nearshelf.jobs.recommend import recommend_ann
 from nearshelf.operators import list_index
 from nearshelf.operators.clustering import learn_centroids
 from nearshelf.operators.search import exact_top_k
+from nearshelf.operators.tuning import recall_by_probe_count
 from nearshelf.operators.vectors import product_vectors
 from nearshelf.plans import index, products, streams
+from nearshelf.plans.shared_sql import MERGED_CATALOG
+from nearshelf.sources.ledger import Ledger
 from nearshelf.sources.tables import LIST_CENTROIDS, PRODUCTS, SAVED_QUERIES, SEARCH_REQUESTS
 from tests.support import (
     Vectors,
+    assert_same_rows,
     catalog_of,
     grouped,
     queries_of,
     ranking,
     read_rows,
     rows_of,
+    run_sql,
     text_vector,
     tuples,
     units_of,
+    write_rows,
 )
 
+on_all_tables = pytest.mark.parametrize("data_dir", ["medium_dir", "odd_dir", "awkward_dir"], indirect=True)
+
 
 def check_lists(rows, queries, catalog, eligible, k, similarity_of):
     """Every list is full, ordered and truthful, and nine in ten hits are among the true best."""
@@ -44,20 +54,22 @@ def check_lists(rows, queries, catalog, eligible, k, similarity_of):
     assert good >= 0.9 * len(rows) > 0
 
 
+@on_all_tables
 def test_ann_top_k(spark, data_dir):
     catalog, rows = catalog_of(data_dir), rows_of(index.ann_top_k(spark, data_dir))
     everything = np.ones(len(catalog.ids), bool)
     check_lists(rows, queries_of(data_dir), catalog, lambda _: everything, 20, lambda hit: 1 - hit["distance"])
 
 
-def test_ann_filtered_search(spark, data_dir):
-    catalog, rows = catalog_of(data_dir), rows_of(index.ann_filtered_search(spark, data_dir))
+def passing_filters(catalog, query):
+    priced = catalog.column("price", float) > (20 if query["min_price"] is None else query["min_price"])
+    return priced if query["category"] is None else priced & (catalog.column("category") == query["category"])
 
-    def eligible(query):
-        priced = catalog.column("price", float) > (20 if query["min_price"] is None else query["min_price"])
-        return priced if query["category"] is None else priced & (catalog.column("category") == query["category"])
 
-    check_lists(rows, queries_of(data_dir), catalog, eligible, 10, lambda hit: hit["similarity"])
+@on_all_tables
+def test_ann_filtered_search(spark, data_dir):
+    catalog, rows = catalog_of(data_dir), rows_of(index.ann_filtered_search(spark, data_dir))
+    check_lists(rows, queries_of(data_dir), catalog, partial(passing_filters, catalog), 10, lambda hit: hit["similarity"])
 
 
 def check_answers(answers, data_dir):
@@ -83,6 +95,7 @@ def check_answers(answers, data_dir):
     assert found >= 0.8 * wanted > 0
 
 
+@on_all_tables
 def test_recommend_ann(spark, data_dir):
     catalog, lists = catalog_of(data_dir), grouped(rows_of(index.recommend_ann(spark, data_dir)), "request_id", "rank")
     check_answers({request_id: [hit["row_id"] for hit in hits] for request_id, hits in lists.items()}, data_dir)
@@ -93,6 +106,7 @@ def test_recommend_ann(spark, data_dir):
             assert all(hit[name] == product[name] for name in ("product_id", "name", "category", "price"))
 
 
+@on_all_tables
 def test_stream_recommend_ann(spark, data_dir):
     rows = rows_of(streams.stream_recommend_ann(spark, data_dir))
     request_ids = {row["request_id"] for row in read_rows(data_dir, SEARCH_REQUESTS)}
@@ -129,10 +143,56 @@ def test_learnt_centroids_depend_on_neither_partitioning_nor_magnitude(spark, sm
     assert np.allclose(first, second, rtol=0, atol=1e-12)
 
 
-def test_an_index_trained_on_a_share_still_files_every_product(spark, medium_dir, tmp_path):
-    built = build_ann_index(spark, PRODUCTS.path(medium_dir), str(tmp_path), train_share=0.3).load()
-    assert [row_id for (row_id,) in tuples(built.members, "row_id")] == catalog_of(medium_dir).ids
-    assert built.centroids.count == pytest.approx(math.sqrt(built.members.count()), rel=0.15)
+def test_centroids_learnt_in_two_levels_are_numbered_without_gaps_and_beat_random_ones(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr("nearshelf.operators.clustering._LISTS_PER_CELL", 4)
+    centroids, catalog = learn_centroids(product_vectors(PRODUCTS.load(spark, medium_dir))), catalog_of(medium_dir)
+    assert tuples(centroids.table, "list_id") == [(n,) for n in range(centroids.count)] and 25 < centroids.count < 32
+    by_chance = np.random.default_rng(0).choice(catalog.units, centroids.count, replace=False)
+    learnt, drawn = (catalog.similarities(units).max(axis=0).mean() for units in (centroids.shared.value[1], by_chance))
+    assert learnt >= 1.1 * drawn
+
+
+def test_the_default_effort_scores_a_tenth_of_a_large_catalog_and_keeps_its_recall(spark, large_dir, tmp_path):
+    built = build_ann_index(spark, PRODUCTS.path(large_dir), str(tmp_path)).load()
+    saved, catalog, queries = SAVED_QUERIES.load(spark, large_dir), catalog_of(large_dir), queries_of(large_dir)
+    work = recall_by_probe_count(saved, built, [built.n_probe], k=20).first()
+    assert work.scanned <= 0.11 * len(catalog.ids) * len(queries.ids) and work.recall >= 0.9
+    filtered = rows_of(list_index.ann_filtered_search(saved, built))
+    check_lists(filtered, queries, catalog, partial(passing_filters, catalog), 10, lambda hit: hit["similarity"])
+    paths = SEARCH_REQUESTS.path(large_dir), PRODUCTS.path(large_dir), str(tmp_path), f"{tmp_path}/out"
+    lists = grouped(rows_of(recommend_ann(spark, *paths)["hits"]), "request_id", "rank")
+    check_answers({request_id: [hit["row_id"] for hit in hits] for request_id, hits in lists.items()}, large_dir)
+
+
+def test_each_start_answers_from_its_own_catalog(spark, data_dir, tmp_path):
+    write_rows(tmp_path, PRODUCTS, run_sql(f"WITH {MERGED_CATALOG} FROM merged", data_dir).to_pylist())
+    starts = grouped(rows_of(index.sync_ann_index(spark, data_dir)), "start_no")
+    assert [{hit["rebuilt"] for hit in starts[start]} for start in (1, 2, 3)] == [{True}, {False}, {True}]
+    assert_same_rows([hit | {"start_no": 1, "rebuilt": True} for hit in starts[2]], starts[1])
+    for hits, catalog in ((starts[1], catalog_of(data_dir)), (starts[3], catalog_of(tmp_path))):
+        everything = np.ones(len(catalog.ids), bool)
+        check_lists(hits, queries_of(data_dir), catalog, lambda _: everything, 20, lambda hit: hit["similarity"])
+        for hit in hits:
+            product = catalog.rows[catalog.position[hit["row_id"]]]
+            assert (hit["product_id"], str(hit["price"])) == (product["product_id"], str(product["price"]))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        index.build_ann_index,
+        index.refine_centroids,
+        products.similar_products,
+        products.cheaper_alternatives,
+        products.variant_pairs,
+        products.variant_groups,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_size_limits_never_change_an_answer(spark, medium_dir, limits, query):
+    with limits(broadcast_bytes=40_000, task_rows=500, tile_rows=200):
+        cramped = rows_of(query(spark, medium_dir))
+    assert_same_rows(cramped, rows_of(query(spark, medium_dir)))
 
 
 def test_refine_centroids(spark, data_dir):
@@ -225,7 +285,8 @@ def walk(links, start, similarity, beam):
 def test_the_graph_leads_a_greedy_search_to_the_true_neighbours(spark, request, tmp_path, tables, links, breadth):
     data_dir = request.getfixturevalue(tables)
     catalog, queries = catalog_of(data_dir, zeros=False), queries_of(data_dir)
-    written = build_graph_index(spark, PRODUCTS.path(data_dir), str(tmp_path), links, breadth)
+    build_graph_index(spark, PRODUCTS.path(data_dir), str(tmp_path), links, breadth)
+    written = Ledger(spark, str(tmp_path)).published()
     summary, rows = written["summary"].first(), rows_of(written["links"])
     layers = {layer: grouped(edges, "row_id", "rank") for layer, edges in grouped(rows, "layer").items()}
     assert summary.top_layer >= 1 and sorted(layers[0]) == catalog.ids
@@ -235,12 +296,13 @@ def test_the_graph_leads_a_greedy_search_to_the_true_neighbours(spark, request,
     cosines = catalog.units[ends].prod(axis=1).sum(axis=1)
     assert np.allclose([row["similarity"] for row in rows], cosines, rtol=0, atol=1e-9)
 
-    good = 0
-    for similarities in catalog.similarities(queries.units):
-        similarity, nearest = dict(zip(catalog.ids, similarities)), [summary.entry_row_id]
+    good, (row_ids, units) = 0, zip(*written["vectors"].collect())
+    assert set(row_ids) <= {row.row_id for row in written["lookup"].collect()}
+    for similarities in np.round(queries.units @ np.transpose(units), 9):
+        similarity, nearest = dict(zip(row_ids, similarities)), [summary.entry_row_id]
         for layer in range(summary.top_layer, -1, -1):
             nearest = walk(layers[layer], nearest[0], similarity, beam=100 if layer == 0 else 1)
-        good += sum(similarity[node] >= np.sort(similarities)[-10] for node in nearest[:10])
+        good += sum(similarity[node] >= sorted(map(similarity.get, layers[0]))[-10] for node in nearest[:10])
     assert good >= 0.95 * 10 * len(queries.ids)
 
 

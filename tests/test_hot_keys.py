@@ -49,6 +49,14 @@ def test_a_large_lookup_spreads_a_hot_key(spark, limits, uncoalesced):
     assert largest_share(rows) < 0.25
 
 
+def test_hot_keys_beyond_those_that_are_broadcast_are_spread_too(spark, limits, uncoalesced, monkeypatch):
+    monkeypatch.setattr("nearshelf.operators.joins._HOT_KEYS", 1)
+    facts = spark.range(20_000).selectExpr("id", "id div 11000 AS key")
+    with limits(broadcast_bytes=0, task_rows=100):
+        rows = lookup_join(facts, spark.range(2).toDF("key"), ["key"])
+    assert rows.count() == 20_000 and largest_share(rows) < 0.25
+
+
 def test_tiles_spread_a_hot_list_and_meet_each_pair_once(spark, limits, uncoalesced):
     rows = nearly_all_one_key(spark, 200).selectExpr("id", "coalesce(key, -1) AS key", "array(1d, id) AS vector")
     queries = rows.selectExpr("id AS query_id", "array(key) AS probes", "vector")

@@ -6,13 +6,18 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException
 
 from nearshelf import cli
+from nearshelf.functions.text import load_stand_in_model
 from nearshelf.jobs import catalog, embeddings, index, latency, logs, recommend
+from nearshelf.jobs.index_build import BuildSettings
 from nearshelf.jobs.index_store import StoredIndex
+from nearshelf.jobs.release_store import ReleaseStore
+from nearshelf.operators.catalog import catalog_fingerprint
 from nearshelf.operators.embedding import embed_with_model
 from nearshelf.plans import catalog_sql, latency_sql, search, search_sql
+from nearshelf.sources.ledger import DayTable, Ledger
 from nearshelf.sources.tables import (
     LATENCY_SAMPLES,
     LIST_CENTROIDS,
@@ -20,12 +25,14 @@ from nearshelf.sources.tables import (
     PRODUCT_UPDATES,
     PRODUCTS,
     RESPONSE_LOG,
+    SAVED_QUERIES,
     SEARCH_REQUESTS,
 )
 from tests.support import (
     assert_same_rows,
     catalog_of,
     data_files,
+    frame,
     grouped,
     once,
     read_rows,
@@ -47,7 +54,7 @@ def test_a_job_refuses_to_overwrite_its_own_input(spark, tmp_path):
     folder = f"{tmp_path}/with space"
     catalog.generate_catalog(spark, folder, count=5, dim=3)
     with pytest.raises(ValueError, match="choose another output folder"):
-        catalog.publish_catalog(spark, f"{folder}/catalog", folder, dim=3)
+        catalog.write_catalog(spark, f"{folder}/catalog", folder)
     assert PRODUCTS.read(spark, f"{folder}/catalog").count() == 5
 
 
@@ -111,13 +118,80 @@ def test_a_stopped_build_is_never_taken_for_an_index(spark, small_dir, awkward_d
     assert StoredIndex.open(spark, str(tmp_path)).load().members.count() == len(catalog_of(small_dir).ids)
 
 
-def test_a_restart_answers_alike_from_the_stored_index_alone(spark, awkward_dir, tmp_path):
-    def answers(products_path):
-        requests_path = SEARCH_REQUESTS.path(awkward_dir)
-        written = recommend.recommend_ann(spark, requests_path, products_path, f"{tmp_path}/index", str(tmp_path))
-        return rows_of(written["responses"])
+def test_a_restart_reuses_the_index_until_the_catalog_changes(spark, small_dir, tmp_path):
+    def answers(products):
+        paths = SEARCH_REQUESTS.path(small_dir), write_rows(tmp_path, PRODUCTS, products), f"{tmp_path}/index"
+        return rows_of(recommend.recommend_ann(spark, *paths, f"{tmp_path}/out")["hits"])
 
-    assert_same_rows(answers(PRODUCTS.path(awkward_dir)), answers(f"{tmp_path}/nowhere"))
+    products = read_rows(small_dir, PRODUCTS)
+    first, files = answers(products), data_files(tmp_path / "index")
+    assert_same_rows(answers(products[::-1]), first)
+    assert data_files(tmp_path / "index") == files
+    remaining = {row["row_id"] for row in products[::2]}
+    assert set() < {hit["row_id"] for hit in answers(products[::2])} <= remaining
+
+
+def test_any_changed_value_changes_the_fingerprint(spark):
+    row = {"row_id": 1, "product_id": "a", "name": "tea", "price": 1.0, "embedding": [1.0, None]}
+    changes = [{}, {"row_id": 2}, {"product_id": "b"}, {"name": None, "category": "tea"}, {"price": None}]
+    changes += [{"embedding": vector} for vector in ([None, 1.0], [1.0], [1.0, 2.0], [2.0, 1.0], [], None)]
+    catalogs = [[], [row, row], *([row | change] for change in changes)]
+    assert len({catalog_fingerprint(frame(spark, PRODUCTS, rows), 2)["checksum"] for rows in catalogs}) == len(catalogs)
+
+
+def test_changed_settings_rebuild_the_index_and_a_stopped_rebuild_counts_for_nothing(spark, small_dir, tmp_path):
+    def rebuilt(**settings):
+        paths = PRODUCTS.path(small_dir), SAVED_QUERIES.path(small_dir), str(tmp_path)
+        return index.sync_ann_index(spark, *paths, BuildSettings(**settings))["summary"].first().rebuilt
+
+    assert rebuilt()
+    with stopping_after(0):
+        rebuilt(n_lists=3)
+    assert [rebuilt(n_lists=3), rebuilt(n_lists=3)] == [True, False]
+    assert StoredIndex.open(spark, str(tmp_path)).table("centroids").count() == 3
+
+
+def test_serving_tables_of_a_stopped_run_never_mix_with_the_last(spark, small_dir, awkward_dir, tmp_path):
+    catalog.build_serving_tables(spark, PRODUCTS.path(small_dir), str(tmp_path))
+    with stopping_after(0):
+        catalog.build_serving_tables(spark, PRODUCTS.path(awkward_dir), str(tmp_path))
+    sizes = {name: table.count() for name, table in Ledger(spark, str(tmp_path)).published().items()}
+    assert sizes == dict.fromkeys(("vectors", "lookup", "category_index"), len(catalog_of(small_dir).ids))
+
+
+def test_releases_go_live_whole_stay_readable_and_roll_back(spark, tmp_path):
+    def product(row_id, category="tea", component=1.0):
+        return {"row_id": row_id, "category": category, "embedding": [component]}
+
+    def update(day, op, row):
+        return row | {"update_id": 10 * day + row["row_id"], "op": op, "changed_at": datetime(2026, 2, day)}
+
+    def publish(feed):
+        paths = write_rows(tmp_path, PRODUCTS, [product(1), product(2)]), write_rows(tmp_path, PRODUCT_UPDATES, feed)
+        return catalog.publish_catalog_releases(spark, *paths, store.folder, dim=1)["releases"]
+
+    def content(release):
+        assert tuples(release["category_index"], "row_id", "category") == tuples(release["lookup"], "row_id", "category")
+        return tuples(release["lookup"].join(release["vectors"], "row_id", "full"), "row_id", "category", "embedding")
+
+    store = ReleaseStore(spark, f"{tmp_path}/releases")
+    early = [update(2, "delete", product(1)), update(5, "upsert", product(2, None, 2.0)), update(9, "noop", product(1))]
+    grown = [*early, update(3, "upsert", product(1, "mugs"))]
+    publish(early)
+    with stopping_after(1):
+        publish(grown)
+    assert content(store.release()) == [(2, None, [2.0])]
+    assert sorted(map(tuple, publish(grown).collect())) == [
+        (0, None, 2, 1, 2, 0, 0, 0),
+        (1, date(2026, 2, 2), 1, 1, 0, 1, 0, 0),
+        (2, date(2026, 2, 3), 2, 2, 1, 0, 0, 0),
+        (3, date(2026, 2, 5), 2, 2, 0, 0, 1, 1),
+    ]
+    assert content(store.release(0)) == [(1, "tea", [1.0]), (2, "tea", [1.0])]
+    catalog.make_release_current(spark, store.folder, 1)
+    assert content(store.release()) == [(2, "tea", [1.0])]
+    with pytest.raises(ValueError, match="no release 4"):
+        store.make_current(4)
 
 
 def feeds(awkward_dir):
@@ -180,31 +254,38 @@ def test_compaction_keeps_the_index_and_its_defence_against_late_changes(spark,
     assert apply((1001, "upsert", 3), (1002, "delete", 4), (1003, "upsert", 8)) == [(1002, 6), (1003, 8)]
 
 
-def test_a_backfill_skips_finished_days_and_redoes_a_half_written_one(spark, awkward_dir, tmp_path):
-    def backfill(folder, **options):
-        paths = SEARCH_REQUESTS.path(awkward_dir), PRODUCTS.path(awkward_dir)
-        return rows_of(recommend.backfill_responses(spark, *paths, f"{tmp_path}/{folder}", **options)["responses"])
+def test_a_backfill_keeps_finished_days_redoes_a_half_written_one_and_takes_late_requests(spark, awkward_dir, tmp_path):
+    def backfill(folder, rows):
+        paths = write_rows(tmp_path, SEARCH_REQUESTS, rows), PRODUCTS.path(awkward_dir)
+        return rows_of(recommend.backfill_responses(spark, *paths, f"{tmp_path}/{folder}")["responses"])
 
-    with stopping_after(1):
-        backfill("stopped", days_per_scan=2)
+    log = read_rows(awkward_dir, SEARCH_REQUESTS)
+    half = log[: len(log) // 2]
+    with stopping_after(2):
+        backfill("stopped", half)
     finished, unfinished = sorted(tmp_path.glob("stopped/responses/day=*"))
-    kept = data_files(finished)
-    shutil.copy(min(data_files(unfinished)), unfinished / "part-stray.parquet")
-    assert_same_rows(backfill("stopped"), backfill("whole"))
-    assert data_files(finished) == kept
+    kept, searched = data_files(finished), data_files(tmp_path / "stopped/work")
+    shutil.copy(min(data_files(unfinished)), unfinished / "part=0/part-stray.parquet")
+    assert len(backfill("stopped", half)) == len(once(half, "request_id"))
+    assert data_files(finished) == kept and data_files(tmp_path / "stopped/work") == searched
+    assert_same_rows(backfill("stopped", log), backfill("whole", log))
 
 
-def test_deliveries_merged_in_several_runs_give_the_same_daily_table(spark, awkward_dir, tmp_path):
-    def merge(**options):
-        written = latency.merge_daily_latency(spark, LATENCY_SAMPLES.path(awkward_dir), str(tmp_path), **options)
-        return written["daily_latency"]
+def test_deliveries_that_are_stopped_or_grow_give_the_daily_table_of_a_single_pass(spark, awkward_dir, tmp_path):
+    def merge(rows, **options):
+        written = latency.merge_daily_latency(spark, write_rows(tmp_path, LATENCY_SAMPLES, rows), folder, **options)
+        return rows_of(written["daily_latency"])
 
+    log, folder = read_rows(awkward_dir, LATENCY_SAMPLES), f"{tmp_path}/out"
     expected = run_sql(latency_sql.DAILY_LATENCY, awkward_dir).to_pylist()
-    assert 0 < merge(through=date(2026, 3, 8)).count() < len(expected)
+    assert 0 < len(merge(log[::2], through=date(2026, 3, 8))) < len(expected)
     with stopping_after(2):
-        merge()
-    assert_same_rows(rows_of(merge()), expected)
-    assert_same_rows(rows_of(merge()), expected)
+        merge(log[::2])
+    assert len(DayTable(spark, f"{folder}/daily_latency").notes()["deliveries"]) == 3
+    assert_same_rows(merge(log), expected)
+    files = data_files(folder)
+    assert_same_rows(merge(log), expected)
+    assert data_files(folder) == files
 
 
 def test_a_cached_text_is_never_embedded_again(spark, awkward_dir, tmp_path):
@@ -213,6 +294,9 @@ def test_a_cached_text_is_never_embedded_again(spark, awkward_dir, tmp_path):
     assert_same_rows(rows_of(written["days"]), run_sql(search_sql.DAILY_CACHE_USE, awkward_dir).to_pylist())
     expected = run_sql(search_sql.TEXT_VECTORS, awkward_dir).drop_columns("requests")
     assert_same_rows(rows_of(written["cache"].select("query", "query_vec")), expected.to_pylist())
+    for other in ({"dim": 8}, {"load_model": lambda dim: None}):
+        with pytest.raises(ValueError, match="holds vectors of"):
+            embeddings.update_embedding_cache(spark, SEARCH_REQUESTS.path(awkward_dir), str(tmp_path), **other)
 
 
 def test_raw_latencies_are_stored_beside_the_run_report(spark, awkward_dir, tmp_path):
@@ -236,6 +320,12 @@ def test_every_text_and_name_is_embedded_once(spark, awkward_dir):
     assert (sum(row["requests"] for row in rows), sum(row["products"] for row in rows)) == (len(requests), len(names))
     vector = {row["text"]: np.array(row["vector"]) for row in rows}
     assert vector["kettle"] @ vector["Kettle"] == pytest.approx(1) and vector["kettle"] @ vector["electronics"] < 0.3
+    assert all(row["model"].startswith("word-vectors-") for row in rows)
+
+
+def test_embedding_tasks_grow_with_the_texts(spark):
+    texts = spark.range(1000).selectExpr("string(id) AS text")
+    assert embed_with_model(texts, load_stand_in_model, texts_per_task=2).rdd.getNumPartitions() == 500
 
 
 def test_a_model_is_retried_and_a_refused_text_spoils_no_other(spark):
@@ -257,7 +347,7 @@ def test_a_model_is_retried_and_a_refused_text_spoils_no_other(spark):
     embedded = embed_with_model(texts, load_flaky_model, dim=2, batch_size=4, attempts=2, backoff_s=0)
     assert tuples(embedded.where("vector IS NULL"), "text", "error") == [("13", "unlucky")]
     assert embedded.where("vector = array(1d, 0d) AND error IS NULL").count() == 99
-    with pytest.raises(PythonException, match="try again"):
+    with pytest.raises(PySparkException, match="try again"):
         embed_with_model(texts, load_flaky_model, dim=2, batch_size=4, attempts=1).collect()
 
 
@@ -273,3 +363,14 @@ def test_the_command_line_reads_dates_and_functions():
     paths = ["--requests-path", "a", "--products-path", "b", "--out-dir", "c"]
     assert parse(["backfill-responses", *paths, "--through", "2026-02-14"]).through == date(2026, 2, 14)
     assert parse(["embed-with-model", *paths, "--load-model", "json:loads"]).load_model is json.loads
+    with pytest.raises(SystemExit):
+        parse(["embed-with-model", *paths])
+
+
+def test_the_command_line_hands_a_trained_model_to_another_job(spark, small_dir, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "start_session", lambda: spark)
+    shared = ["--products-path", PRODUCTS.path(small_dir), "--model-dir", f"{tmp_path}/model"]
+    cli.main(["train-text-embedder", *shared])
+    trained = json.loads(capsys.readouterr().out)
+    cli.main(["embed-with-model", *shared, "--requests-path", SEARCH_REQUESTS.path(small_dir), "--out-dir", str(tmp_path)])
+    assert tuples(spark.read.parquet(f"{tmp_path}/embeddings").select("model").distinct(), "model") == [(trained["model"],)]

@@ -1,4 +1,4 @@
-"""Parsing of access lines, held against Python's own URL decoding."""
+"""Parsing of access lines, held against the standard library's URL decoding."""
 
 import re
 from urllib.parse import unquote_plus

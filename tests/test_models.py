@@ -5,6 +5,7 @@ import pytest
 
 from nearshelf.jobs import products as jobs
 from nearshelf.operators import categories
+from nearshelf.operators.text_embedder import WordVectorLoader, train_word_vectors
 from nearshelf.plans import products, search
 from nearshelf.sources.tables import PRODUCTS
 from tests.support import assert_same_rows, catalog_of, frame, queries_of, ranking, rows_of, tuples, units_of
@@ -79,6 +80,28 @@ def test_nothing_is_predicted_without_training_labels(spark):
     assert tuples(predictions, "row_id", "label", "held_out", "predicted") == expected
 
 
+def test_the_text_model_matches_averaged_word_vectors_on_held_out_names(spark, data_dir):
+    catalog = catalog_of(data_dir, zeros=False)
+    result = by_row_id(search.train_text_embedder(spark, data_dir), catalog)
+    names, bearers = [set((name or "").lower().split(" ")) - {""} for name in catalog.column("name")], {}
+    for row_id, words, unit in zip(catalog.ids, names, catalog.units):
+        for word in words if row_id % 5 else ():
+            bearers.setdefault(word, []).append(unit)
+    means = {word: sum(units) / (len(units) + 5) for word, units in bearers.items()}
+    expected = units_of(np.array([sum((means.get(word, 0) for word in words), np.zeros(384)) for words in names]))
+    assert result["held_out"].tolist() == [row_id % 5 == 0 for row_id in catalog.ids]
+    assert np.allclose(result["name_vec"], expected, rtol=0, atol=1e-6)
+    assert np.allclose(result["similarity"], (result["name_vec"] * catalog.units).sum(axis=1), rtol=0, atol=1e-9)
+
+
+def test_words_beyond_the_size_of_the_text_model_still_count(spark):
+    axes = np.eye(3).tolist()
+    rows = [(f"common{n % 6}", axes[0]) for n in range(30)] + [(f"rare{n}", axes[1]) for n in range(40)]
+    learnt = train_word_vectors(spark.createDataFrame(rows, "text string, embedding array<double>"), 8, dim=3)
+    model = WordVectorLoader.of(learnt, dim=3)(3)
+    assert learnt.count() == 8 and units_of(model([" COMMON5 ", "rare39", ""])).tolist() == [*axes[:2], [0, 0, 0]]
+
+
 def test_diversify_recommendations(spark, data_dir):
     catalog, queries, expected = catalog_of(data_dir), queries_of(data_dir), []
     sellable = catalog.column("price", float) > 20
@@ -120,6 +143,8 @@ def test_refine_queries(spark, data_dir):
         products.train_vector_codebooks,
         products.reduce_embeddings,
         products.predict_category,
+        search.train_text_embedder,
+        search.embed_with_model,
         search.diversify_recommendations,
         search.refine_queries,
     ],

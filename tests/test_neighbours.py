@@ -3,12 +3,15 @@
 import numpy as np
 import pytest
 
+from nearshelf.functions.pair_filters import higher_row_id
+from nearshelf.functions.scoring import Match
 from nearshelf.operators.components import connected_components
 from nearshelf.operators.neighbours import variant_groups
-from nearshelf.operators.recall import probes_for_recall
+from nearshelf.operators.self_join import SelfJoin
 from nearshelf.plans import products
+from nearshelf.sources.storage import measure
 from nearshelf.sources.tables import PRODUCTS
-from tests.support import catalog_of, frame, grouped, rows_of, tuples
+from tests.support import catalog_of, frame, grouped, ranking, rows_of, tuples, units_of
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir", "awkward_dir in small tiles"])
@@ -96,11 +99,46 @@ def test_a_family_of_near_copies_that_spans_many_lists_is_one_group(spark):
     assert tuples(variant_groups(catalog, dim=64), "row_id", "group_id", "group_size") == expected
 
 
-def test_a_pilot_with_enough_matches_does_not_widen_the_search(spark):
-    truth = spark.createDataFrame([(1, 7, 30), (1, 9, 30), (2, 7, 1), (2, 8, 1)], ["query_id", "list_id", "matches"])
-    probing = spark.createDataFrame([(1, [7, 8, 9]), (2, [7, 8, 9])], ["query_id", "probes"])
-    assert probes_for_recall(truth, probing, recall=1.0) == 3
-    assert probes_for_recall(truth, probing, recall=1.0, enough=16) == 2
+def topics(count, size=20, dim=32):
+    """Vectors in tight clusters of one size, so that a larger catalog has more of them."""
+    random = np.random.default_rng(count)
+    return units_of(np.repeat(random.normal(size=(count // size, dim)), size, 0) + 0.3 * random.normal(size=(count, dim)))
+
+
+def self_join_of(spark, vectors):
+    rows = frame(spark, PRODUCTS, [{"row_id": row_id, "embedding": vector} for row_id, vector in enumerate(vectors)])
+    return SelfJoin.of(measure(rows.selectExpr("row_id", "embedding AS vector")), dim=vectors.shape[1])
+
+
+def test_scored_pairs_grow_well_below_the_square_of_the_catalog(spark):
+    def scored_pairs(count):
+        scored = spark.sparkContext.accumulator(0)
+
+        def counting(queries, items):
+            scored.add(len(queries) * len(items))
+            return np.ones((len(queries), len(items)), bool)
+
+        join = self_join_of(spark, topics(count))
+        join.pairs(Match(10, where=(counting,)), join.effort_for(Match(10), 0.97)).count()
+        return scored.value
+
+    small, large = scored_pairs(1000), scored_pairs(16_000)
+    assert large < 16**1.6 * small and large < 0.05 * 16_000**2
+
+
+def test_divided_lists_keep_the_recall(spark, monkeypatch):
+    monkeypatch.setattr("nearshelf.operators.self_join.PART_ROWS", 30)
+    vectors = topics(1000)
+    join = self_join_of(spark, vectors)
+    found = set(tuples(join.best_matches(Match(10), 0.97), "query_id", "row_id"))
+    wanted = {(own, other) for own, order in enumerate(ranking(vectors @ vectors.T)) for other in order[:10]}
+    assert join.parts.count > 10 and len(found) == len(wanted) and len(found & wanted) >= 0.95 * len(wanted)
+
+
+def test_the_effort_for_a_threshold_is_known_even_if_no_pilot_has_a_match(spark):
+    join = self_join_of(spark, topics(2000, size=1))
+    assert join.effort_for(Match(at_least=0.85, where=(higher_row_id,)), 0.995).lists == 4
+    assert join.effort_at(0.85, 0.995).lists > 8
 
 
 @pytest.mark.parametrize("task_rows", [10, 10_000])

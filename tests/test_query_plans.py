@@ -1,14 +1,16 @@
 """Properties of the physical plans that matter at scale and that small results cannot show."""
 
+import re
+
 import pytest
 
 from nearshelf.functions.scoring import Match
-from nearshelf.jobs.index import assign_index_lists
+from nearshelf.jobs.index import build_ann_index
 from nearshelf.operators import search
 from nearshelf.operators.list_index import probe_lists
 from nearshelf.operators.requests import embed_queries
 from nearshelf.plans import catalog, latency
-from nearshelf.sources.tables import LIST_CENTROIDS, PRODUCTS, SAVED_QUERIES, SEARCH_REQUESTS
+from nearshelf.sources.tables import PRODUCTS, SAVED_QUERIES, SEARCH_REQUESTS
 
 
 @pytest.fixture
@@ -36,13 +38,26 @@ def test_many_queries_are_neither_broadcast_nor_crossed(spark, small_dir, limits
 
 def test_texts_are_embedded_once_and_after_they_are_distinct(spark, small_dir, plan_of):
     plan = plan_of(search.query_vectors(embed_queries(SEARCH_REQUESTS.load(spark, small_dir)), by="query"))
-    assert plan.count("embed_partition(") == 1 and plan.index("embed_partition(") < plan.index("HashAggregate")
+    assert plan.count("embed_partition(") == 1 and "Aggregate" not in plan and "FileScan" not in plan
 
 
-def test_a_search_reads_only_the_lists_that_it_probes(spark, small_dir, tmp_path, plan_of):
-    index = assign_index_lists(spark, PRODUCTS.path(small_dir), LIST_CENTROIDS.path(small_dir), str(tmp_path)).load()
+@pytest.mark.parametrize(("folder_per_list", "pruned"), [(True, r"PartitionFilters: \[list_id"), (False, r"In\(list_id")])
+def test_a_search_reads_only_the_lists_that_it_probes(spark, small_dir, tmp_path, limits, plan_of, folder_per_list, pruned):
+    index = build_ann_index(spark, PRODUCTS.path(small_dir), str(tmp_path), folder_per_list=folder_per_list).load()
     query = search.query_vectors(SAVED_QUERIES.load(spark, small_dir)).limit(1)
-    assert "PartitionFilters: [list_id" in plan_of(probe_lists(query, index, Match(10), n_probe=2))
+    broadcast = plan_of(probe_lists(query, index, Match(10), n_probe=2))
+    with limits(broadcast_bytes=0):
+        tiled = plan_of(probe_lists(query, index, Match(10), n_probe=2))
+    assert "FlatMapGroupsInArrow" in tiled and re.search(pruned, broadcast) and re.search(pruned, tiled)
+
+
+def test_a_few_blocks_of_queries_take_turns_instead_of_shuffling_the_catalog(spark, small_dir, limits, plan_of):
+    queries, products = SAVED_QUERIES.load(spark, small_dir), PRODUCTS.load(spark, small_dir)
+    with limits(broadcast_bytes=150_000):
+        hits = search.exact_top_k(queries, products)
+    plan = plan_of(hits)
+    assert plan.count("MapInArrow") == 3 and plan.count("Exchange") == 1
+    assert sorted(hits.collect()) == sorted(search.exact_top_k(queries, products).collect())
 
 
 def test_the_price_filter_reaches_the_scan_and_embeddings_are_not_read(spark, small_dir, plan_of):

@@ -1,11 +1,11 @@
 """Streams give the same result however their input is split and wherever they are stopped."""
 
-import shutil
 from datetime import datetime, timedelta
 
 import pytest
 
-from nearshelf.jobs.index import assign_index_lists, build_ann_index
+from nearshelf.jobs.index import assign_index_lists, build_ann_index, compact_index, update_index_lists
+from nearshelf.sources.ledger import Log
 from nearshelf.sources.tables import (
     LATENCY_SAMPLES,
     LIST_CENTROIDS,
@@ -17,9 +17,19 @@ from nearshelf.sources.tables import (
 )
 from nearshelf.streaming import catalog, latency, requests
 from nearshelf.streaming.runner import Pace
-from tests.support import assert_same_rows, data_files, read_rows, rows_of, stopping_after, tuples, write_rows
+from tests.support import (
+    assert_same_rows,
+    catalog_of,
+    deliver,
+    read_rows,
+    rows_of,
+    stopping_after,
+    tuples,
+    write_rows,
+)
 
 FILE_BY_FILE = Pace(files_per_batch=1)
+START = datetime(2026, 2, 2)
 
 
 def run_with_stops(run):
@@ -54,23 +64,23 @@ def test_a_stream_that_is_split_and_stopped_ends_like_a_single_batch(spark, awkw
     assert_same_rows(rows_of(stopped), rows_of(job(spark, *paths, f"{tmp_path}/whole")))
 
 
-@each_stream
-def test_a_bounded_memory_drops_no_late_row(spark, awkward_dir, tmp_path, job, tables):
-    paths = [table.path(awkward_dir) for table in tables]
-    bounded = job(spark, *paths, f"{tmp_path}/bounded", pace=Pace(files_per_batch=2, remember_for="1 hour"))
-    assert_same_rows(rows_of(bounded), rows_of(job(spark, *paths, f"{tmp_path}/whole")))
-
-
-def test_a_bounded_memory_does_forget(spark, tmp_path):
-    (tmp_path / "incoming").mkdir()
+def test_a_missing_column_is_an_error(spark, small_dir, tmp_path):
+    LATENCY_SAMPLES.load(spark, small_dir).drop("latency_s").write.parquet(f"{tmp_path}/raw")
+    with pytest.raises(ValueError, match="lacks columns of latency_samples: latency_s"):
+        latency.stream_latency_windows(spark, f"{tmp_path}/raw", f"{tmp_path}/out")
+    (tmp_path / "nothing yet").mkdir()
+    assert LATENCY_SAMPLES.stream(spark, f"{tmp_path}/nothing yet", 1).isStreaming
 
-    def deliver(*request_ids):
-        rows = [{"request_id": request_id, "requested_at": datetime(2026, 2, 2)} for request_id in request_ids]
-        shutil.copy(write_rows(tmp_path, SEARCH_REQUESTS, rows), tmp_path / f"incoming/{sum(request_ids)}.parquet")
-        pace = Pace(remember_for="1 millisecond")
-        return requests.stream_top_queries(spark, f"{tmp_path}/incoming", f"{tmp_path}/out", pace=pace).first().requests
 
-    assert [deliver(1, 1), deliver(5), deliver(1)] == [1, 2, 3]
+def test_a_long_log_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("nearshelf.sources.ledger._STEPS_PER_FOLD", 3)
+    log = Log(spark, str(tmp_path), "batch")
+    for step in range(14):
+        assert log.count() == step
+        log.write(step, spark.range(step, step + 1, numPartitions=1))
+    assert tuples(log.read(), "id", "batch") == [(step, step) for step in range(14)]
+    assert sorted(path.split("/")[-2] for path in log.read().inputFiles()) == ["0-9", "9-12", "batch=12", "batch=13"]
+    assert tuples(log.read(2, 8), "id") == [(step,) for step in range(2, 8)]
 
 
 def test_approximate_answers_do_not_depend_on_the_batch(spark, awkward_dir, tmp_path):
@@ -93,21 +103,78 @@ def test_an_index_takes_changes_in_any_order_and_quarantines_unknown_ones(spark,
     assert_same_rows(rows_of(split.lookup), rows_of(whole.lookup))
     updates = read_rows(awkward_dir, PRODUCT_UPDATES)
     unknown = {row["update_id"] for row in updates if row["op"] not in ("upsert", "delete")}
-    assert sorted(row.update_id for row in catalog.QUARANTINE.read(spark, stopped.folder).collect()) == sorted(unknown)
+    quarantined = catalog.QUARANTINE.read(spark, stopped.changes_folder)
+    assert sorted(row.update_id for row in quarantined.collect()) == sorted(unknown)
+
+
+def deletes(row_ids, hour):
+    changed_at = START.replace(hour=hour)
+    return [{"update_id": row_id, "row_id": row_id, "op": "delete", "changed_at": changed_at} for row_id in row_ids]
+
+
+def written_days(folder):
+    return sorted(path.name for path in folder.glob("day=*"))
+
 
+def test_a_compaction_causes_no_replay_and_late_changes_still_lose(spark, small_dir, tmp_path):
+    folder, (first, second, *_) = f"{tmp_path}/index", catalog_of(small_dir).rows
+    assign_index_lists(spark, PRODUCTS.path(small_dir), LIST_CENTROIDS.path(small_dir), folder)
+    catalog.stream_index_upserts(spark, deliver(tmp_path, PRODUCT_UPDATES, deletes([first["row_id"]], 5)), folder)
+    compact_index(spark, folder)
+    late = first | {"update_id": -1, "op": "upsert", "changed_at": START}
+    feed = deliver(tmp_path, PRODUCT_UPDATES, [late, *deletes([second["row_id"]], 6)])
+    stored = catalog.stream_index_upserts(spark, feed, folder)
+    assert stored.version == 1
+    assert tuples(stored.streamed_changes.read(), "batch", "op") == [(0, "delete"), (1, "delete"), (1, "upsert")]
+    assert [row_id for (row_id,) in tuples(stored.load().members, "row_id")] == catalog_of(small_dir).ids[2:]
 
-def test_a_late_failure_joins_two_bursts(spark, tmp_path):
-    start, incoming = datetime(2026, 2, 2), tmp_path / "incoming"
-    incoming.mkdir()
 
-    def deliver(*seconds):
+def test_a_running_stream_sees_the_deletes_stored_meanwhile(spark, small_dir, tmp_path, monkeypatch):
+    folder, gone, write = f"{tmp_path}/index", set(catalog_of(small_dir).ids[::2]), Log.write
+
+    def write_then_delete(log, step, rows):
+        write(log, step, rows)
+        if log.folder.endswith("responses") and step == 0:
+            update_index_lists(spark, write_rows(tmp_path, PRODUCT_UPDATES, deletes(gone, 0)), folder)
+
+    monkeypatch.setattr(Log, "write", write_then_delete)
+    for request_id in range(2):
+        incoming = deliver(tmp_path, SEARCH_REQUESTS, [{"request_id": request_id}])
+    answers = requests.stream_recommend_ann(spark, incoming, PRODUCTS.path(small_dir), folder, str(tmp_path), pace=FILE_BY_FILE)
+    assert sorted(gone.isdisjoint(row_ids) for (row_ids,) in answers.select("hits.row_id").collect()) == [False, True]
+
+
+def test_a_late_failure_joins_two_bursts_across_midnight_and_rewrites_only_its_day(spark, tmp_path):
+    start = START - timedelta(seconds=100)
+
+    def bursts_after(*seconds):
         rows = [{"sample_id": second, "started_at": start + timedelta(seconds=second)} for second in seconds]
-        shutil.copy(write_rows(tmp_path, LATENCY_SAMPLES, rows), incoming / f"part-{len(data_files(incoming))}.parquet")
-        bursts = latency.stream_failure_bursts(spark, str(incoming), f"{tmp_path}/out")
+        bursts = latency.stream_failure_bursts(spark, deliver(tmp_path, LATENCY_SAMPLES, rows), str(tmp_path))
         return [((began_at - start).seconds, failures) for began_at, failures in tuples(bursts, "began_at", "failures")]
 
-    assert deliver(0, 10, 130, 150, 170, 231) == [(130, 3)]
-    assert deliver(70, 130) == [(0, 6)]
+    assert bursts_after(0, 10, 130, 150, 170, 231) == [(130, 3)]
+    assert bursts_after(70, 130) == [(0, 6)]
+    assert written_days(tmp_path / "bursts/batch=1") == ["day=2026-02-01"]
+
+
+def test_late_requests_and_responses_count_and_rewrite_only_their_day(spark, tmp_path):
+    def asked(request_id, second):
+        return {"request_id": request_id, "service": "slow", "requested_at": START + timedelta(seconds=second)}
+
+    def served(response_id, request_id, second, status):
+        row = {"response_id": response_id, "request_id": request_id, "service": "slow", "http_status": status}
+        return row | {"served_at": START + timedelta(seconds=second)}
+
+    def outcomes_after(new_requests, new_responses):
+        paths = deliver(tmp_path, SEARCH_REQUESTS, new_requests), deliver(tmp_path, RESPONSE_LOG, new_responses)
+        outcomes = requests.stream_request_outcomes(spark, *paths, str(tmp_path))
+        return tuples(outcomes, "request_id", "outcome", "response_id", "delay_s")
+
+    early = outcomes_after([asked(1, -100), asked(3, 200_000)], [served(11, 1, -80, 200), served(21, 2, 20, 200)])
+    assert early == [(1, "ok", 11, 20.0), (3, "unanswered", None, None)]
+    late = outcomes_after([asked(2, -10)], [served(12, 1, -95, 500), served(13, 1, -101, 200)])
+    assert late == [(1, "error", 12, 5.0), (2, "ok", 21, 30.0), (3, "unanswered", None, None)]
+    assert written_days(tmp_path / "outcomes/batch=1") == ["day=2026-02-01"]
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, small_dir, tmp_path):
