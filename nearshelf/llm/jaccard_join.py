@@ -121,7 +121,7 @@ class JaccardJoin:
         everyone = holders.selectExpr(
             "shingle", "explode(sequence(0, height - 1)) AS row", "pmod(set_id, width) AS col", f"{holder} AS other"
         )
-        differing = " + ".join(f"bit_count(one.signature[{at}] ^ other.signature[{at}])" for at in range(SIGNATURE_WORDS))
+        differing = " + ".join(f"bit_count(one.signature[{n}] ^ other.signature[{n}])" for n in range(SIGNATURE_WORDS))
         met = (
             outsiders.join(everyone.hint("merge"), ["shingle", "row", "col"])
             .where((F.col("one.component") != F.col("other.component")) & self._may_link("one", "other"))
@@ -192,7 +192,9 @@ def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
 
 
-def near_duplicate_components(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+def near_duplicate_components(
+    documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
+) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, and the smallest id that links lead to as ``component_id``.
 
     A text that is null or has no word links with nothing. Every row gets a result by its own whole
@@ -204,7 +206,11 @@ def near_duplicate_components(documents: DataFrame, words: int = SHINGLE_WORDS,
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """Keep, with all their columns, the rows that hold the smallest ``doc_id`` of their component."""
+    """Keep, with all their columns, the rows that hold the smallest ``doc_id`` of their component.
+
+    Texts without a word all stay. Rows that repeat both id and text are one document, and stay or go
+    together. A null ``doc_id`` yields to any other.
+    """
     surplus = JaccardJoin.of(documents, words, percent).components().where("NOT doc_id <=> component_id")
     keyed = documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"))
     return attach(keyed, surplus.select(*_DOCUMENT).distinct(), _DOCUMENT, "anti").select("document.*")

@@ -24,9 +24,18 @@ _LIMITS = {
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
 }
-_KEYWORDS = {*_LIMITS, "type", "enum", "const", "pattern", "items", "properties", "required", "additionalProperties", "anyOf"}
+_NESTING = {"items", "properties", "additionalProperties", "anyOf"}
+_KEYWORDS = {*_LIMITS, *_NESTING, "type", "enum", "const", "pattern", "required"}
 _ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "examples", "format"}
-_TYPE_NAMES = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object"}
+_TYPE_NAMES = {
+    type(None): "null",
+    bool: "boolean",
+    int: "number",
+    float: "number",
+    str: "string",
+    list: "array",
+    dict: "object",
+}
 
 
 def parse_json(text: str) -> Json:
@@ -119,6 +128,7 @@ def _broken_keywords(value: Json, schema: dict) -> Iterator[str]:
         yield "const"
     if kind == "string" and not re.search(schema.get("pattern", ""), value):
         yield "pattern"
+    magnitude = len(value) if kind in ("string", "array") else value
     for keyword, (limited, within) in _LIMITS.items():
-        if keyword in schema and kind == limited and not within(value if kind == "number" else len(value), schema[keyword]):
+        if keyword in schema and kind == limited and not within(magnitude, schema[keyword]):
             yield keyword

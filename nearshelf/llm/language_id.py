@@ -194,8 +194,9 @@ def _fit_machines(
         for language in group
     ]
     spark = examples.sparkSession
+    casting = spark.createDataFrame(roles, "lang string, machine int, side int, quota int")
     fitted = (
-        examples.join(F.broadcast(spark.createDataFrame(roles, "lang string, machine int, side int, quota int")), "lang")
+        examples.join(F.broadcast(casting), "lang")
         .where("place <= quota")
         .repartition(min(4 * len(contests), task_count(spark)), "machine")
         .groupBy("machine")

@@ -75,7 +75,8 @@ def _scan_probed(queries: Side, candidates: Side, k: int) -> Iterator[Hits]:
     visitors, visited = pc.list_parent_indices(probes).to_numpy(), probes.flatten().to_numpy()
     filed, best = candidates.rows["partition"].to_numpy(), []
     for partition in np.intersect1d(visited, filed):
-        best += _scan(queries.take(visitors[visited == partition]), candidates.take(np.flatnonzero(filed == partition)), k)
+        members = candidates.take(np.flatnonzero(filed == partition))
+        best += _scan(queries.take(visitors[visited == partition]), members, k)
         if sum(len(hits.ids) for hits in best) > 8 * k * len(queries.ids):
             best = [best_hits(best, k)]
     yield from best

@@ -81,5 +81,9 @@ class Router:
 
     def likeliest(self, units: np.ndarray, count: int) -> np.ndarray:
         """Each vector's ``count`` most probable partitions, in order."""
-        logits = (units[part, : self.width] @ self.weights for part in row_slices(len(units), self.partitions))
-        return np.vstack([z.argmax(axis=1)[:, None] if count == 1 else np.argsort(-z)[:, :count].copy() for z in logits])
+
+        def ranked(part: slice) -> np.ndarray:
+            logits = units[part, : self.width] @ self.weights
+            return logits.argmax(axis=1)[:, None] if count == 1 else np.argsort(-logits)[:, :count].copy()
+
+        return np.vstack([ranked(part) for part in row_slices(len(units), self.partitions)])

@@ -7,6 +7,7 @@ A rule without a mandatory trigram runs on every document.
 
 from __future__ import annotations
 
+import codecs
 import operator
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -35,7 +36,12 @@ class Rule:
 
 # Assigned credentials, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -150,7 +156,8 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, postings:
     """
     if postings is None:
         postings = trigram_postings(documents, _vocabulary(rules))
-    suspects = attach(documents.select(F.struct("*").alias("document"), "doc_id"), candidates(postings, rules), ["doc_id"])
+    keyed = documents.select(F.struct("*").alias("document"), "doc_id")
+    suspects = attach(keyed, candidates(postings, rules), ["doc_id"])
     indexed, kinds = _indexed(rules), F.lit([rule.kind for rule in rules]).cast("array<string>")
 
     def verify(text: Column) -> Column:
@@ -160,7 +167,7 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, postings:
         )
         return F.transform(
             F.sort_array(F.flatten(F.array_compact(F.array(*found).cast(f"array<{_SPANS}>")))),
-            lambda span: F.struct(kinds[span["rule"]].alias("kind"), *(span[end].alias(end) for end in ("start", "end"))),
+            lambda span: F.struct(kinds[span.rule].alias("kind"), span.start.alias("start"), span.end.alias("end")),
         )
 
     scanned = F.col("document").withField("secrets", _let(whole_text("document.text"), verify))
@@ -176,7 +183,8 @@ def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, marker:
     def redact(wide: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             # In UTF-32 a position is reached at once. The byte order mark protects one in the text.
-            return F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def join_gaps(covered: Column) -> Column:
             def gap_before(span: Column, at: Column) -> Column:
@@ -189,5 +197,6 @@ def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, marker:
         return _let(_running(F.col("secrets.end"), F.greatest), join_gaps)
 
     scanned = find_secrets(documents.select(F.struct("*").alias("original"), "doc_id", "text"), rules)
-    redacted = F.when(F.size("secrets") > 0, _let(F.encode(whole_text("text"), "UTF-32"), redact)).otherwise(F.col("text"))
+    rewritten = _let(F.encode(whole_text("text"), "UTF-32"), redact)
+    redacted = F.when(F.size("secrets") > 0, rewritten).otherwise(F.col("text"))
     return scanned.select(F.col("original").withField("text", redacted).alias("document")).select("document.*")

@@ -43,7 +43,8 @@ def quantise(vector: Column, steps: int) -> Column:
 
 def segment_statistics(matrix: np.ndarray, length: int) -> np.ndarray:
     """Scaled means and deviations: two rows of the result are no farther apart than those of the matrix."""
-    segments = np.pad(matrix.astype(np.float64), ((0, 0), (0, -matrix.shape[1] % length))).reshape(len(matrix), -1, length)
+    padded = np.pad(matrix.astype(np.float64), ((0, 0), (0, -matrix.shape[1] % length)))
+    segments = padded.reshape(len(matrix), -1, length)
     return np.sqrt(length) * np.hstack([segments.mean(axis=2), segments.std(axis=2)])
 
 
@@ -115,4 +116,5 @@ def highest_inner_products(
     ignored, and an empty table gives no hits. ``segment_lengths`` never change the result.
     """
     asking, offered = (finite_vectors(rows, id_column, vector_column, "bigint") for rows in (queries, candidates))
-    return top_k_in_tiles(one_per_id(asking), offered, partial(search_by_segments, lengths=segment_lengths), k, "bigint")
+    search = partial(search_by_segments, lengths=segment_lengths)
+    return top_k_in_tiles(one_per_id(asking), offered, search, k, "bigint")

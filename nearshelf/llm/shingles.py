@@ -51,7 +51,7 @@ def _describe(sets: list[np.ndarray], fragments: int) -> pa.StructArray:
     def lists(parts: list[np.ndarray], lengths: np.ndarray) -> pa.ListArray:
         return pa.ListArray.from_arrays(offsets_of(lengths), np.concatenate(parts).view(np.int64))
 
-    borders = np.array([[*shingles.searchsorted(_FRAGMENT_STARTS[: fragments + 1]), len(shingles)] for shingles in sets])
+    borders = np.array([np.append(shingles.searchsorted(_FRAGMENT_STARTS), len(shingles)) for shingles in sets])
     borders = borders[:, : fragments + 1]
     segments = lists([shingles[:end] for shingles, end in zip(sets, borders[:, -1])], np.diff(borders).ravel())
     signatures = [_parities(shingles) if fragments == FRAGMENTS else shingles[:0] for shingles in sets]

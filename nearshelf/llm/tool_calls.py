@@ -14,7 +14,6 @@ from graphlib import CycleError, TopologicalSorter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from nearshelf.llm.batches import whole_text
 from nearshelf.llm.json_values import Json, canonical_json, check_schema, nested_values, parse_json, violations
@@ -23,6 +22,7 @@ from nearshelf.operators.joins import null_safe_join
 from nearshelf.sources.storage import Measured, checkpoint, measure
 
 _CALL_FIELDS = ("id", "name", "arguments")
+_CHECKED_CALL = "struct<call_id: string, name: string, json: string, needs: array<string>, faults: array<string>>"
 _LINK = ["conv_id", "call_id"]
 
 
@@ -98,7 +98,7 @@ def _turns(rows: DataFrame) -> DataFrame:
 def _calls(turns: DataFrame, tools: Mapping[str, Json]) -> DataFrame:
     """One row per call, with its ``step`` in the dependency order of its turn."""
 
-    @F.arrow_udf("array<struct<call_id: string, name: string, json: string, needs: array<string>, faults: array<string>>>")
+    @F.arrow_udf(f"array<{_CHECKED_CALL}>")
     def prepare(column: pa.Array) -> pa.Array:
         text, texts = pa.string(), pa.list_(pa.string())
         call_type = pa.struct({"call_id": text, "name": text, "json": text, "needs": texts, "faults": texts})
@@ -111,13 +111,13 @@ def _calls(turns: DataFrame, tools: Mapping[str, Json]) -> DataFrame:
 
 def _links(calls: DataFrame, results: DataFrame) -> Measured:
     """Per identifier, its ``first_call`` and ``first_result``. Each side is one row by the time they join."""
-    first_calls = calls.where("call_id IS NOT NULL").groupBy(*_LINK).agg(F.expr("min((origin, step, name)) AS first_call"))
+    named = calls.where("call_id IS NOT NULL")
+    first_calls = named.groupBy(*_LINK).agg(F.expr("min((origin, step, name)) AS first_call"))
     first_results = results.groupBy(*_LINK).agg(F.min("origin").alias("first_result"))
     return measure(null_safe_join(first_calls, first_results.hint("shuffle_hash"), _LINK, "left"))
 
 
-@F.arrow_udf(T.StringType())
-def _text_message(role: pa.Array, text: pa.Array, call_id: pa.Array, name: pa.Array) -> pa.Array:
+def _text_messages(role: pa.Array, text: pa.Array, call_id: pa.Array, name: pa.Array) -> pa.Array:
     messages = pa.table({"role": role, "content": text, "tool_call_id": call_id, "name": name}).to_pylist()
     filled = ({key: value for key, value in message.items() if value is not None} for message in messages)
     return pa.array(map(canonical_json, filled), pa.string())
@@ -141,19 +141,20 @@ def link_messages(turns: DataFrame, tools: Mapping[str, Json]) -> DataFrame:
     )
 
     def messages(rows: DataFrame, kind: str, origin: str, step: str, faults: str) -> DataFrame:
-        place = f"({origin}.turn AS turn, {origin}.tiebreak AS tiebreak, {step} AS step)"
-        listed = f"array_compact(CAST({faults} AS array<string>))"
-        return rows.selectExpr("conv_id", f"{place} AS place", f"'{kind}' AS kind", "call_id", f"{listed} AS faults", "json")
+        place = f"({origin}.turn AS turn, {origin}.tiebreak AS tiebreak, {step} AS step) AS place"
+        listed = f"array_compact(CAST({faults} AS array<string>)) AS faults"
+        return rows.selectExpr("conv_id", place, f"'{kind}' AS kind", "call_id", listed, "json")
 
+    as_json = F.arrow_udf(_text_messages, "string")
     said = turns.where("NOT is_result AND (text != '' OR size(calls) = 0)")
-    said = said.withColumn("json", _text_message("role", "text", "call_id", "call_id"))
+    said = said.withColumn("json", as_json("role", "text", "call_id", "call_id"))
     called = attach(attach(calls, links, _LINK), unresolved, ["conv_id", "origin", "step"])
     link_fault = """CASE WHEN call_id IS NULL THEN 'missing_id'
         WHEN first_call.origin != origin OR first_call.step != step THEN 'repeated_id'
         WHEN first_result IS NULL THEN 'unanswered' END"""
     answered = attach(results, links, _LINK).withColumns(
         {
-            "json": _text_message(F.lit("tool"), "text", "call_id", "first_call.name"),
+            "json": as_json(F.lit("tool"), "text", "call_id", "first_call.name"),
             "linked": F.expr("first_result <=> origin"),
         }
     )
@@ -166,7 +167,9 @@ def link_messages(turns: DataFrame, tools: Mapping[str, Json]) -> DataFrame:
     )
 
 
-def format_chats(turns: DataFrame, tools: Mapping[str, Json], record_turns: int = 64, record_messages: int = 1024) -> DataFrame:
+def format_chats(
+    turns: DataFrame, tools: Mapping[str, Json], record_turns: int = 64, record_messages: int = 1024
+) -> DataFrame:
     """Write conversations as canonical JSON arrays of messages, with a list of what is wrong in them.
 
     Turns keep their order. A turn's text comes first, then its calls, each after the calls that it
@@ -193,13 +196,16 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Json], record_turns: int
         .distinct()
         .withColumn("part", F.floor(position / record_messages).cast("int"))
         .groupBy(*sections, "part")
-        .agg(F.expr("sort_array(collect_list((place, json, call_id, faults))) AS held"), F.expr("count_if(kind = 'call') AS n"))
+        .agg(
+            F.expr("sort_array(collect_list((place, json, call_id, faults))) AS held"),
+            F.expr("count_if(kind = 'call') AS n_calls"),
+        )
         .selectExpr(
             *sections,
             "part",
             "bigint(size(held)) AS n_messages",
-            "n AS n_calls",
-            "flatten(transform(held, m -> transform(m.faults, fault -> (m.call_id AS call_id, fault AS fault)))) AS faults",
+            "n_calls",
+            "flatten(transform(held, m -> transform(m.faults, f -> (m.call_id AS call_id, f AS fault)))) AS faults",
             "concat('[', array_join(held.json, ','), ']') AS chat",
         )
     )

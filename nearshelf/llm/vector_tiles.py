@@ -107,7 +107,8 @@ def top_k_in_tiles(
 
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
-        tile = Side(rows.drop_columns("vector"), rows["id"].to_numpy(), padded_matrix(rows["vector"].combine_chunks(), 1))
+        matrix = padded_matrix(rows["vector"].combine_chunks(), 1)
+        tile = Side(rows.drop_columns("vector"), rows["id"].to_numpy(), matrix)
         asks = rows["asks"].to_numpy()
         if asks.any() and not asks.all():
             offered = tile.take(np.flatnonzero(~asks)).without_surplus_copies(k)
@@ -118,7 +119,8 @@ def top_k_in_tiles(
     both = asking.unionByName(offered, allowMissingColumns=True)
     zoned = both if "zone" in both.columns else both.withColumn("zone", F.lit(0))
     grids = zoned.groupBy("zone").agg(
-        F.expr(f"ceil(count_if(asks) / {tile_rows}) AS height"), F.expr(f"ceil(count_if(NOT asks) / {tile_rows}) AS width")
+        F.expr(f"ceil(count_if(asks) / {tile_rows}) AS height"),
+        F.expr(f"ceil(count_if(NOT asks) / {tile_rows}) AS width"),
     )
     grid_row = "sequence(pmod(xxhash64(id), height) * width, (pmod(xxhash64(id), height) + 1) * width - 1)"
     grid_column = "sequence(pmod(xxhash64(id), width), height * width - 1, width)"

@@ -1,13 +1,18 @@
 """Small tables and plain implementations that the tests of the training-data operators share."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from nearshelf.llm.pretokens import tokenizer_file
 from nearshelf.llm.queries import RANKS_FILE, TOKENIZER_FILE
 
+if "TOKENIZER_DIR" not in os.environ:
+    pytest.skip("set TOKENIZER_DIR to the folder that holds the vocabulary files", allow_module_level=True)
+
 RANKS, TOKENIZER = tokenizer_file(RANKS_FILE), tokenizer_file(TOKENIZER_FILE)
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -21,8 +26,8 @@ ODD_TEXTS = [
     "same text",
     "same text",
     "it's  we'll 've ''d I'M don't'sx '",
-    "tabs\t\tand\r\nbreaks  x  y\x1c\x85 ",
-    "﻿naïve café 日本語のテキスト 🙂👩‍👩‍👧 ١٢٣ ½ \x00\x7f",
+    "tabs\t\tand\r\nbreaks \u00a0x\u2003\u2003y\x1c\x85 ",
+    "\ufeffnaïve café 日本語のテキスト 🙂👩\u200d👩\u200d👧 ١٢٣ ½ \x00\x7f",
     "before<|endoftext|>after <|endoftext|> 's<|endoftext|><|endoftext",
     "a" * 5000 + " " * 3000 + "=" * 2000,
     "a rather long text, número 7. " * 80_000,

@@ -44,7 +44,7 @@ def families(seed, count):
 
 def test_odd_texts_link_by_the_definition(spark):
     base, long = words(0, 14), words(1, 150_000)
-    texts = [None, "", " \t\n", None, "a b", "A\x0b\tB\r\n", "a b c", "a\x1cb", "É", "é", "a b", "x " * 9, "x " * 5]
+    texts = [None, "", " \t\n", None, "a b", "A\x0b\tB\r\n", "a b c", "a\x1cb", "É", "é", "a\u00a0b", "x " * 9, "x " * 5]
     texts += [" ".join(text) for text in (base, base[:12], base[3:], long, long[:125_000], long[40_000:])]
     rows = with_clashing_columns(documents(spark, texts), "size", "set_id", "component_id")
     found = sorted(map(tuple, near_duplicate_components(rows).collect()))
@@ -52,7 +52,9 @@ def test_odd_texts_link_by_the_definition(spark):
     assert [row[2] for row in found[13:]] == [13, 13, 15, 16, 16, 18]
 
 
-@pytest.mark.parametrize(("length", "percent", "lowered"), [(5, 80, {}), (2, 85, {"broadcast_bytes": 0, "task_rows": 150})])
+@pytest.mark.parametrize(
+    ("length", "percent", "lowered"), [(5, 80, {}), (2, 85, {"broadcast_bytes": 0, "task_rows": 150})]
+)
 def test_components_lose_no_link(spark, limits, length, percent, lowered):
     texts = families(length, 300)
     with limits(**lowered):
@@ -66,7 +68,8 @@ def test_links_are_all_pairs_of_different_sets_with_their_overlaps(spark, monkey
     sets, join = [shingles(text, 3) for text in texts], JaccardJoin.of(documents(spark, texts), 3, 70)
     doc_of = {set_id: doc_id for doc_id, set_id in column_by_id(join.members, "set_id").items()}
     found = [(*sorted((doc_of[a], doc_of[b])), overlap, union) for a, b, overlap, union in join.links().collect()]
-    assert sorted(found) == sorted((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in all_links(sets, 70))
+    expected = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in all_links(sets, 70)]
+    assert sorted(found) == sorted(expected)
 
 
 def test_a_large_family_is_connected_without_counting_all_its_pairs(spark, monkeypatch):
@@ -91,7 +94,8 @@ def test_one_document_of_each_group_stays(spark):
     rows = with_clashing_columns(documents(spark, texts, ids), "component_id")
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
-    assert sorted(tuple(row)[:2] for row in kept.collect()) == [(1, None), (2, None), (3, one), (3, one), (5, "alone"), (9, other)]
+    expected = [(1, None), (2, None), (3, one), (3, one), (5, "alone"), (9, other)]
+    assert sorted(tuple(row)[:2] for row in kept.collect()) == expected
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -42,7 +42,8 @@ def test_languages_are_grouped_into_families(model):
 
 def test_close_relatives_are_told_apart(model):
     languages = [language for language in SYLLABLES for _ in range(40)]
-    predicted, scores = model.predict([sentence(language, -seed).upper() for seed, language in enumerate(languages, 999)])
+    texts = [sentence(language, seed).upper() for seed, language in enumerate(languages, 999)]
+    predicted, scores = model.predict(texts)
     assert predicted.tolist() == languages and 0.5 < scores.min() <= scores.max() <= 1
 
 
@@ -54,7 +55,7 @@ def test_the_whole_text_counts_and_nothing_else(model):
 
 
 def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
-    texts = [None, "", " \n", "12 + 3 = ½ ́🙂", sentence("da", 500), sentence("da", 500)]
+    texts = [None, "", " \n", "12 + 3 = ½ \u0301🙂", sentence("da", 500), sentence("da", 500)]
     rows = with_clashing_columns(documents(spark, texts), "score", "lang_pred", "lang").coalesce(2)
     identified = identify_languages(rows, model)
     assert sorted(identified.columns) == sorted(rows.columns)

@@ -81,7 +81,8 @@ def test_partitions_with_gaps_gain_by_exchanging(spark):
     assert all(row.n_sequences >= row.lower_bound for row in certificates)
     gaps = sum(row.n_pieces for row in certificates if row.exchange == 0 and not row.certified)
     assert 0 < sum(row.n_pieces for row in certificates if row.exchange == 1) <= gaps < len(rows)
-    assert sorted(pack_pieces(pieces.repartition(3), 100, partition_pieces=60).placements.collect()) == sorted(placements)
+    repartitioned = pack_pieces(pieces.repartition(3), 100, partition_pieces=60)
+    assert sorted(repartitioned.placements.collect()) == sorted(placements)
 
 
 def test_odd_documents_are_cut_packed_and_assembled_without_loss(spark):
@@ -117,6 +118,7 @@ def test_an_empty_table_gives_an_empty_packing(spark):
 
 def test_the_query_packs_every_document_tightly(spark, medium_dir):
     found = queries.packed_documents(spark, medium_dir).collect()
-    expected = [piece for row in stored(medium_dir, "documents") for piece in expected_pieces(row["doc_id"], row["text"])]
+    rows = stored(medium_dir, "documents")
+    expected = [piece for row in rows for piece in expected_pieces(row["doc_id"], row["text"])]
     assert sorted(tuple(row)[:5] for row in found) == sorted((*piece[:4], zlib.crc32(piece[4])) for piece in expected)
     assert sequences_of(found, 1024) <= 1.005 * fewest_bins(np.array([row.length for row in found]), 1024)

@@ -14,7 +14,7 @@ from tests.llm.support import stored, with_clashing_columns
 SCHEMA = """conv_id bigint, turn bigint, role string, text string,
     tool_calls array<struct<id: string, name: string, arguments: string>>, tool_call_id string"""
 TOOLS = {
-    "add": {"type": "object", "properties": {"a": {"type": "integer"}}, "required": ["a"], "additionalProperties": False},
+    "add": {"properties": {"a": {"type": "integer"}}, "required": ["a"], "additionalProperties": False},
     "any": True,
 }
 JSON_VALUES = st.recursive(
@@ -60,10 +60,12 @@ def test_numbers_keys_and_escapes_have_one_spelling():
     assert canonical_json([1.0, -0.0, 4.50, 2e-3, 1e-7, 1e20, 1e21, 1.5e300]) == (
         "[1,0,4.5,0.002,1e-7,100000000000000000000,1e+21,1.5e+300]"
     )
-    assert canonical_json({"דּ": "\x1f\n", "🙂": "é/", "a": None}) == '{"a":null,"🙂":"é/","דּ":"\\u001f\\n"}'
+    assert canonical_json({"\ufb33": "\x1f\n", "🙂": "é/", "a": None}) == '{"a":null,"🙂":"é/","\ufb33":"\\u001f\\n"}'
 
 
-@pytest.mark.parametrize("text", ["{", '{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', "[" * 200 + "]" * 200, "[" * 10**5], ids=len)
+@pytest.mark.parametrize(
+    "text", ["{", '{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', "[" * 200 + "]" * 200, "[" * 10**5], ids=len
+)
 def test_json_without_a_canonical_form_is_malformed(text):
     with pytest.raises(ValueError):
         parse_json(text)
@@ -109,10 +111,12 @@ def test_results_follow_their_calls_in_dependency_order(spark):
 
 
 def test_every_fault_is_reported_and_no_message_is_lost(spark, limits):
+    unsound = ("a", "add", '{"b": 1}'), ("b", "nope", None), ("c", "any", "{"), None, (None, "any", "")
+    tangled = ("a", "any", needing("b")), ("b", "any", needing("a")), ("c", "any", needing("d"))
     turns = [
-        says(1, 0, "assistant", "hm", ("a", "add", '{"b": 1}'), ("b", "nope", None), ("c", "any", "{"), None, (None, "any", "")),
+        says(1, 0, "assistant", "hm", *unsound),
         *(answers(1, 1, call_id) for call_id in "abc"),
-        says(2, 0, "assistant", None, ("a", "any", needing("b")), ("b", "any", needing("a")), ("c", "any", needing("d"))),
+        says(2, 0, "assistant", None, *tangled),
         says(2, 1, "assistant", None, ("d", "any", needing("c")), ("a", "any", "1")),
         *(answers(2, 2, call_id) for call_id in "abc"),
         answers(2, 3, "a", "again"),

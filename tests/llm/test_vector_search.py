@@ -51,7 +51,12 @@ def test_finer_segments_give_tighter_lower_bounds():
 
 def test_most_pairs_are_never_scored(monkeypatch):
     scored, exact_scores = [], segment_search._exact_scores
-    monkeypatch.setattr(segment_search, "_exact_scores", lambda *pairs: scored.append(len(pairs[0])) or exact_scores(*pairs))
+
+    def counting(left, *others):
+        scored.append(len(left))
+        return exact_scores(left, *others)
+
+    monkeypatch.setattr(segment_search, "_exact_scores", counting)
     matrix = np.floor(1024 * clustered(8000, 50, 0.5)).astype(np.int64)
     side = Side(pa.table({"id": np.arange(8000)}), np.arange(8000), matrix)
     (hits,) = search_by_segments(side.take(np.arange(20)), side, 10, (16, 4, 2))
@@ -70,10 +75,11 @@ def test_exact_search_is_exact_among_ties_and_copies(spark, limits, tile_rows):
 
 
 def test_exact_search_on_odd_rows(spark):
-    usable = [(0, [0.5, -0.001]), (0, [0.5, -0.001]), (1, [0.0, 0.0]), (2, []), (3, [1.0]), (4, [1e30, 0.0]), (5, [1e7, 0.0])]
+    usable = [*[(0, [0.5, -0.001])] * 2, (1, [0.0, 0.0]), (2, []), (3, [1.0]), (4, [1e30, 0.0]), (5, [1e7, 0.0])]
     rows = table(spark, usable + UNUSABLE).withColumn("embedding", quantise(F.col("embedding"), 1024))
     found = highest_inner_products(rows.where("vec_id = 0 OR vec_id >= 90"), rows, 10).orderBy("rank").collect()
-    assert [tuple(row)[2:] for row in found] == [(4, 2**63 - 1), (5, 512 * 1024 * 10**7), (3, 512 * 1024), (1, 0), (2, 0)]
+    expected = [(4, 2**63 - 1), (5, 512 * 1024 * 10**7), (3, 512 * 1024), (1, 0), (2, 0)]
+    assert [(row.vec_id, row.score) for row in found] == expected
     assert highest_inner_products(rows, rows.limit(0), 10).collect() == []
 
 
@@ -117,7 +123,8 @@ def test_an_empty_index_gives_no_hits(spark):
 
 
 def test_the_approximate_query_reaches_its_recall(spark, medium_dir):
-    matrix = np.array([row["embedding"] for row in sorted(stored(medium_dir, "embeddings"), key=lambda row: row["vec_id"])])
+    rows = sorted(stored(medium_dir, "embeddings"), key=lambda row: row["vec_id"])
+    matrix = np.array([row["embedding"] for row in rows])
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     expected = list(ranked(units @ units.T, range(0, len(units), 50), 5))
     found = queries.approximate_neighbours(spark, medium_dir).collect()
