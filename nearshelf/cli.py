@@ -56,7 +56,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif required:
         command.add_argument(flag, type=_READERS.get(kind, kind), required=True)
     else:
-        command.add_argument(flag, type=_READERS.get(kind, kind), default=parameter.default, help="default: %(default)s")
+        shown = f"default: {parameter.default}"
+        command.add_argument(flag, type=_READERS.get(kind, kind), default=parameter.default, help=shown)
 
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: dict) -> object:

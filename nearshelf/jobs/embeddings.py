@@ -79,10 +79,9 @@ def train_text_embedder(
     versions.write(versions.count(), learnt, model=WordVectorLoader.of(learnt, dim).model_name, dim=dim)
 
     load_model = stored_model(spark, model_dir)
-    embedded = embedding.embed_with_model(named, load_model, dim).select(
-        "row_id", "held_out", F.col("vector").alias("name_vec"), cosine_similarity("vector", "embedding").alias("similarity")
-    )
-    names = write_table(embedded, f"{model_dir}/names")
+    embedded = embedding.embed_with_model(named, load_model, dim).withColumnRenamed("vector", "name_vec")
+    similarity = cosine_similarity("name_vec", "embedding").alias("similarity")
+    names = write_table(embedded.select("row_id", "held_out", "name_vec", similarity), f"{model_dir}/names")
     summary = names.where("held_out").select(
         F.lit(load_model.model_name).alias("model"),
         F.count("*").alias("held_out"),

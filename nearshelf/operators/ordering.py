@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nearshelf.operators.joins import null_safe_join
-from nearshelf.sources.storage import Measured, checkpoint, measure
+from nearshelf.sources.storage import Measured, measure
 
 Order = Sequence[Column | str]
 # An aggregate that can be applied to its own results (F.sum or F.max), and its input.
@@ -40,13 +40,15 @@ def preceding(rows: DataFrame | Measured, by: Sequence[str], order: Order, **agg
         frame = earlier(partition, order)
         return {name: fold(value).over(frame) for name, (fold, value) in aggregates.items()}
 
-    measured = measure(rows)
-    rows = measured.rows
-    if by and measured.fits_one_task:
-        return rows.withColumns(running(by))
-
+    if isinstance(rows, Measured):
+        if by and rows.fits_one_task:
+            return rows.rows.withColumns(running(by))
+        rows = rows.rows
     # Range boundaries are sampled, so the slices are fixed before two readers depend on them.
-    sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    measured = measure(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = measured.rows
+    if by and measured.fits_one_task:
+        return sliced.drop("_slice").withColumns(running(by))
     totals = sliced.groupBy(*by, "_slice").agg(*(fold(value).alias(name) for name, (fold, value) in aggregates.items()))
     slices_before = earlier(by, ["_slice"])
     # Only the first group of a slice can have begun earlier: at most one row per slice is left.

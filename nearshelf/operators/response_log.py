@@ -12,7 +12,6 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from nearshelf.defaults import APPROXIMATE_SERVICE, EXACT_SERVICE, MIN_PRICE, TOP_K
 from nearshelf.operators.catalog import DETAILS
@@ -41,7 +40,6 @@ def _with_unique_keys(body: str | None) -> str | None:
         return None
 
 
-@F.arrow_udf(T.StringType())
 def _rewritten(bodies: pa.Array) -> pa.Array:
     return pa.array(map(_with_unique_keys, bodies.to_pylist()), pa.string())
 
@@ -65,7 +63,7 @@ def read_bodies(
     # As generators these run once per row; a projection would be repeated in every later filter.
     tried = log.select("*", F.explode_outer(_parsed_body()).alias("_json"))
     # Spark refuses a repeated key unless the session allows it, so the bodies that it refused get a second try.
-    retried = tried.withColumn("_rewritten", _rewritten(F.expr("IF(_json IS NULL, body, NULL)")))
+    retried = tried.withColumn("_rewritten", F.arrow_udf(_rewritten, "string")(F.expr("IF(_json IS NULL, body, NULL)")))
     hit = ", ".join(f"{_field('hit', f'$.{name}', HIT_FIELDS[name])} AS {name}" for name in hit_fields)
     fields = [f"transform(try_variant_get(json, '$[0].results', 'array<variant>'), hit -> struct({hit})) AS hits"]
     fields += [f"{_field('json', f'$[0].metadata.{name}', METADATA_FIELDS[name])} AS {name}" for name in metadata]

@@ -46,12 +46,13 @@ def _slots(text: str, own: dict[str, int], size: int) -> list[int]:
 
 
 def train_word_vectors(named: DataFrame, most_vectors: int = 16_384, dim: int = DIM) -> DataFrame:
-    """Learn from every row's ``text`` and ``embedding``: each ``slot``, its ``word`` (null if shared) and ``vector``."""
+    """Learn from all ``text`` and ``embedding``: each ``slot`` with its ``word`` (null if shared) and ``vector``."""
     words = named.selectExpr("explode(array_distinct(split(lower(text), ' '))) AS word").where("word != ''")
     commonest = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most_vectors + 1)
     vocabulary = commonest.toArrow().sort_by([("count", "descending"), ("word", "ascending")])["word"].to_pylist()
     size = min(len(vocabulary), most_vectors)
-    own = {word: slot for slot, word in enumerate(vocabulary if len(vocabulary) == size else vocabulary[: 3 * size // 4])}
+    own_slots = size if len(vocabulary) == size else 3 * size // 4
+    own = {word: slot for slot, word in enumerate(vocabulary[:own_slots])}
     shared = named.sparkSession.sparkContext.broadcast(own)
 
     def sums_and_counts(batches: Iterator[tuple[pa.Table, np.ndarray]]) -> np.ndarray:
@@ -65,7 +66,8 @@ def train_word_vectors(named: DataFrame, most_vectors: int = 16_384, dim: int =
                 totals[slot] += np.append(units[members].sum(axis=0), len(members))
         return totals
 
-    totals = sum_over_tasks(named.selectExpr("text", "embedding AS vector"), sums_and_counts) if size else np.zeros((0, 2))
+    examples = named.selectExpr("text", "embedding AS vector")
+    totals = sum_over_tasks(examples, sums_and_counts) if size else np.zeros((0, dim + 1))
     vectors = (totals[:, :-1] / (totals[:, -1:] + _PRIOR_PRODUCTS)).astype(np.float32)
     labels = pa.array([*own, *[None] * (size - len(own))], pa.string())
     table = pa.table({"slot": np.arange(size), "word": labels, "vector": from_matrix(vectors)})

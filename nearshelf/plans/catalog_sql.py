@@ -113,7 +113,8 @@ released AS MATERIALIZED (
     WHERE op = 'upsert' AND {usable("embedding")}
 ),
 compared AS (
-    SELECT release_no, count(new.row_id) AS size, count(DISTINCT [new.category]) FILTER (new.row_id NOTNULL) AS categories,
+    SELECT release_no, count(new.row_id) AS size,
+           count(DISTINCT [new.category]) FILTER (new.row_id NOTNULL) AS categories,
            count(*) FILTER (old.row_id ISNULL) AS added, count(*) FILTER (new.row_id ISNULL) AS removed,
            count(*) FILTER (old.row_id = new.row_id AND old.embedding <> new.embedding) AS reembedded,
            count(*) FILTER (old.row_id = new.row_id AND old.details IS DISTINCT FROM new.details) AS edited

@@ -102,8 +102,7 @@ class Log(Ledger):
         end = self.count() if end is None else end
         folds, steps = [], []
         while start < end:
-            spans = self._spans(start, end - start)
-            span = max((n for n in spans if is_file(self.spark, f"{self._folded(start, start + n)}/_finished")), default=0)
+            span = max((n for n in self._spans(start, end - start) if self._is_folded(start, start + n)), default=0)
             if span:
                 folds.append(self._folded(start, start + span))
             else:
@@ -116,6 +115,9 @@ class Log(Ledger):
     def _folded(self, start: int, end: int) -> str:
         return f"{self.folder}/_folded/{start}-{end}"
 
+    def _is_folded(self, start: int, end: int) -> bool:
+        return is_file(self.spark, f"{self._folded(start, end)}/_finished")
+
     @staticmethod
     def _spans(border: int, longest: int) -> Iterator[int]:
         """The numbers of steps that a fold which starts or ends at ``border`` can hold."""

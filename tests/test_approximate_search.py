@@ -69,7 +69,8 @@ def passing_filters(catalog, query):
 @on_all_tables
 def test_ann_filtered_search(spark, data_dir):
     catalog, rows = catalog_of(data_dir), rows_of(index.ann_filtered_search(spark, data_dir))
-    check_lists(rows, queries_of(data_dir), catalog, partial(passing_filters, catalog), 10, lambda hit: hit["similarity"])
+    eligible = partial(passing_filters, catalog)
+    check_lists(rows, queries_of(data_dir), catalog, eligible, 10, lambda hit: hit["similarity"])
 
 
 def check_answers(answers, data_dir):

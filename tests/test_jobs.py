@@ -171,8 +171,9 @@ def test_releases_go_live_whole_stay_readable_and_roll_back(spark, tmp_path):
         return catalog.publish_catalog_releases(spark, *paths, store.folder, dim=1)["releases"]
 
     def content(release):
-        assert tuples(release["category_index"], "row_id", "category") == tuples(release["lookup"], "row_id", "category")
-        return tuples(release["lookup"].join(release["vectors"], "row_id", "full"), "row_id", "category", "embedding")
+        lookup = release["lookup"]
+        assert tuples(release["category_index"], "row_id", "category") == tuples(lookup, "row_id", "category")
+        return tuples(lookup.join(release["vectors"], "row_id", "full"), "row_id", "category", "embedding")
 
     store = ReleaseStore(spark, f"{tmp_path}/releases")
     early = [update(2, "delete", product(1)), update(5, "upsert", product(2, None, 2.0)), update(9, "noop", product(1))]
@@ -372,5 +373,6 @@ def test_the_command_line_hands_a_trained_model_to_another_job(spark, small_dir,
     shared = ["--products-path", PRODUCTS.path(small_dir), "--model-dir", f"{tmp_path}/model"]
     cli.main(["train-text-embedder", *shared])
     trained = json.loads(capsys.readouterr().out)
-    cli.main(["embed-with-model", *shared, "--requests-path", SEARCH_REQUESTS.path(small_dir), "--out-dir", str(tmp_path)])
-    assert tuples(spark.read.parquet(f"{tmp_path}/embeddings").select("model").distinct(), "model") == [(trained["model"],)]
+    own = ["--requests-path", SEARCH_REQUESTS.path(small_dir), "--out-dir", str(tmp_path)]
+    cli.main(["embed-with-model", *shared, *own])
+    assert {row.model for row in spark.read.parquet(f"{tmp_path}/embeddings").collect()} == {trained["model"]}

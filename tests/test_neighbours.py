@@ -102,7 +102,8 @@ def test_a_family_of_near_copies_that_spans_many_lists_is_one_group(spark):
 def topics(count, size=20, dim=32):
     """Vectors in tight clusters of one size, so that a larger catalog has more of them."""
     random = np.random.default_rng(count)
-    return units_of(np.repeat(random.normal(size=(count // size, dim)), size, 0) + 0.3 * random.normal(size=(count, dim)))
+    centres = np.repeat(random.normal(size=(count // size, dim)), size, axis=0)
+    return units_of(centres + 0.3 * random.normal(size=(count, dim)))
 
 
 def self_join_of(spark, vectors):

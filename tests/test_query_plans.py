@@ -41,8 +41,9 @@ def test_texts_are_embedded_once_and_after_they_are_distinct(spark, small_dir, p
     assert plan.count("embed_partition(") == 1 and "Aggregate" not in plan and "FileScan" not in plan
 
 
-@pytest.mark.parametrize(("folder_per_list", "pruned"), [(True, r"PartitionFilters: \[list_id"), (False, r"In\(list_id")])
-def test_a_search_reads_only_the_lists_that_it_probes(spark, small_dir, tmp_path, limits, plan_of, folder_per_list, pruned):
+@pytest.mark.parametrize("folder_per_list", [True, False])
+def test_a_search_reads_only_the_lists_that_it_probes(spark, small_dir, tmp_path, limits, plan_of, folder_per_list):
+    pruned = r"PartitionFilters: \[list_id" if folder_per_list else r"PushedFilters: \[In\(list_id"
     index = build_ann_index(spark, PRODUCTS.path(small_dir), str(tmp_path), folder_per_list=folder_per_list).load()
     query = search.query_vectors(SAVED_QUERIES.load(spark, small_dir)).limit(1)
     broadcast = plan_of(probe_lists(query, index, Match(10), n_probe=2))

@@ -140,7 +140,8 @@ def test_a_running_stream_sees_the_deletes_stored_meanwhile(spark, small_dir, tm
     monkeypatch.setattr(Log, "write", write_then_delete)
     for request_id in range(2):
         incoming = deliver(tmp_path, SEARCH_REQUESTS, [{"request_id": request_id}])
-    answers = requests.stream_recommend_ann(spark, incoming, PRODUCTS.path(small_dir), folder, str(tmp_path), pace=FILE_BY_FILE)
+    paths = incoming, PRODUCTS.path(small_dir), folder, str(tmp_path)
+    answers = requests.stream_recommend_ann(spark, *paths, pace=FILE_BY_FILE)
     assert sorted(gone.isdisjoint(row_ids) for (row_ids,) in answers.select("hits.row_id").collect()) == [False, True]
 
 
