@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.llm import jaccard_join, language_id, line_dedup, secret_scan
+from nearshelf.llm.batches import use_small_batches
 from nearshelf.llm.queries import held_out, packing_manifest, read_table
 from nearshelf.sources.storage import scratch_folder, write_table
 
@@ -25,6 +26,7 @@ def _editable(docs: DataFrame) -> DataFrame:
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages from its labels, and drop the documents that are in none of them."""
+    use_small_batches(spark)
     return language_id.keep_identified(docs, language_id.fit_language_model(docs.where(~held_out())))
 
 
@@ -36,6 +38,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
+    use_small_batches(spark)
     return jaccard_join.drop_near_duplicates(docs)
 
 
@@ -46,6 +49,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place in a training sequence."""
+    use_small_batches(spark)
     return packing_manifest(docs)
 
 

@@ -12,8 +12,21 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Working memory is a few dozen times this, or times the longest text if that is longer.
+# Working memory is a few dozen times a chunk, or times the longest text if that is longer.
 _CHUNK_BYTES = 1 << 21
+# For work that gains nothing from seeing many texts at once.
+SMALL_CHUNK_BYTES = 1 << 18
+
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2000k"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to workers a chunk at a time, unless the session has chosen a size itself.
+
+    Workers keep the memory of their largest batch, also while later stages fill the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
 
 
 def whole_text(column: str) -> Column:
@@ -34,17 +47,19 @@ def per_worker[Value](spark: SparkSession, value: Value) -> Callable[[], Value]:
     return own_copy
 
 
-def slices_by_size(sizes: np.ndarray, limit: int = _CHUNK_BYTES) -> Iterator[slice]:
+def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices of items whose sizes add up to about ``limit``. No item is divided."""
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
-def text_chunks(columns: Iterable[pa.Array]) -> Iterator[list[str]]:
+def text_chunks(columns: Iterable[pa.Array], limit: int = _CHUNK_BYTES) -> Iterator[list[str]]:
     """The non-null texts of Arrow batches, in order, in lists of a bounded total length."""
     for column in columns:
-        for part in slices_by_size(pc.binary_length(column).to_numpy()):
+        for part in slices_by_size(pc.binary_length(column).to_numpy(), limit):
             yield column[part].to_pylist()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def code_points(text: str) -> np.ndarray:

@@ -20,7 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearshelf.llm.batches import CharacterTable, code_points, offsets_of, per_worker, text_chunks, whole_text
+from nearshelf.llm.batches import (
+    SMALL_CHUNK_BYTES,
+    CharacterTable,
+    code_points,
+    offsets_of,
+    per_worker,
+    text_chunks,
+    whole_text,
+)
 from nearshelf.llm.relational import draw, sampling_rate
 from nearshelf.session import task_count
 
@@ -167,7 +175,7 @@ def _examples(labelled: DataFrame, counts: dict[str, int], size: int, hasher: _N
 
     @F.arrow_udf("struct<buckets: array<int>, values: array<double>>")
     def describe(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_chunks(columns):
+        for texts in text_chunks(columns, SMALL_CHUNK_BYTES):
             features, _ = hasher.describe(texts)
             bounds = offsets_of(features.sizes)
             lists = [pa.ListArray.from_arrays(bounds, entries) for entries in (features.buckets, features.values)]
@@ -256,7 +264,7 @@ def identify_languages(rows: DataFrame, model: LanguageModel, text: str = "text"
     # As a generator's input the function runs once, whereas Spark would repeat it for a later filter.
     @F.arrow_udf("array<struct<lang_pred: string, score: double>>")
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_chunks(columns):
+        for texts in text_chunks(columns, SMALL_CHUNK_BYTES):
             outcomes = pa.StructArray.from_arrays(shared().predict(texts), ["lang_pred", "score"])
             yield pa.ListArray.from_arrays(np.arange(len(texts) + 1), outcomes)
 

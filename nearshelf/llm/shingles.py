@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.llm.batches import mix, offsets_of, slices_by_size, whole_text
+from nearshelf.llm.batches import SMALL_CHUNK_BYTES, mix, offsets_of, slices_by_size, whole_text
 
 FRAGMENTS = 32
 SIGNATURE_WORDS = 16
@@ -78,7 +78,7 @@ def shingle_sets(texts: DataFrame, words: int, fragments: int = FRAGMENTS) -> Da
     @F.arrow_udf(_SET)
     def describe(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            for part in slices_by_size(pc.binary_length(column).to_numpy()):
+            for part in slices_by_size(pc.binary_length(column).to_numpy(), SMALL_CHUNK_BYTES):
                 sets = _describe(list(_hashed_sets(column[part], words)), fragments)
                 yield pa.ListArray.from_arrays(np.arange(len(sets) + 1), sets)
 
