@@ -44,7 +44,8 @@ def families(seed, count):
 
 def test_odd_texts_link_by_the_definition(spark):
     base, long = words(0, 14), words(1, 150_000)
-    texts = [None, "", " \t\n", None, "a b", "A\x0b\tB\r\n", "a b c", "a\x1cb", "É", "é", "a\u00a0b", "x " * 9, "x " * 5]
+    texts = [None, "", " \t\n", None, "a b", "A\x0b\tB\r\n", "a b c", "a\x1cb", "É", "é", "a\u00a0b"]
+    texts += ["x " * 9, "x " * 5]
     texts += [" ".join(text) for text in (base, base[:12], base[3:], long, long[:125_000], long[40_000:])]
     rows = with_clashing_columns(documents(spark, texts), "size", "set_id", "component_id")
     found = sorted(map(tuple, near_duplicate_components(rows).collect()))
