@@ -3,6 +3,7 @@
 import heapq
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import numpy as np
@@ -178,22 +179,24 @@ def test_each_start_answers_from_its_own_catalog(spark, data_dir, tmp_path):
             assert (hit["product_id"], str(hit["price"])) == (product["product_id"], str(product["price"]))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
+def test_size_limits_never_change_an_answer(spark, medium_dir, limits):
+    queries = [
         index.build_ann_index,
         index.refine_centroids,
         products.similar_products,
         products.cheaper_alternatives,
         products.variant_pairs,
         products.variant_groups,
-    ],
-    ids=lambda query: query.__name__,
-)
-def test_size_limits_never_change_an_answer(spark, medium_dir, limits, query):
+    ]
+
+    def answers():
+        with ThreadPoolExecutor(len(queries)) as pool:
+            return list(pool.map(lambda query: rows_of(query(spark, medium_dir)), queries))
+
     with limits(broadcast_bytes=40_000, task_rows=500, tile_rows=200):
-        cramped = rows_of(query(spark, medium_dir))
-    assert_same_rows(cramped, rows_of(query(spark, medium_dir)))
+        cramped = answers()
+    for found, expected in zip(cramped, answers()):
+        assert_same_rows(found, expected)
 
 
 def test_refine_centroids(spark, data_dir):

@@ -280,9 +280,11 @@ def test_deliveries_that_are_stopped_or_grow_give_the_daily_table_of_a_single_pa
     log, folder = read_rows(awkward_dir, LATENCY_SAMPLES), f"{tmp_path}/out"
     expected = run_sql(latency_sql.DAILY_LATENCY, awkward_dir).to_pylist()
     assert 0 < len(merge(log[::2], through=date(2026, 3, 8))) < len(expected)
+    table = DayTable(spark, f"{folder}/daily_latency")
+    merged_before = len(table.notes()["deliveries"])
     with stopping_after(2):
         merge(log[::2])
-    assert len(DayTable(spark, f"{folder}/daily_latency").notes()["deliveries"]) == 3
+    assert len(table.notes()["deliveries"]) == merged_before + 2
     assert_same_rows(merge(log), expected)
     files = data_files(folder)
     assert_same_rows(merge(log), expected)
