@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearshelf.llm.batches import per_worker, slices_by_size, text_chunks, whole_text
+from nearshelf.llm.batches import per_worker, text_chunks, whole_text
 from nearshelf.llm.pretokens import PieceCache, Splitter
 from nearshelf.llm.transducers import BpeTransducer, StreamingDecoder
 
@@ -21,22 +21,35 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode_texts(rows: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add the token ``ids`` of each whole text, equal to those of ``tiktoken`` without special tokens.
+def _encoder(spark: SparkSession, ranks_path: str) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """The merges are compiled once and broadcast. Each worker determinises the part that its texts reach."""
+    shared = per_worker(spark, (Splitter(), PieceCache(BpeTransducer(read_ranks(ranks_path)).encode)))
 
-    The merges are compiled once and broadcast, and each worker determinises the part of the
-    transducer that its texts reach. Null and empty texts get no ids. Every row is encoded by
-    itself, so repeated rows stay and an empty table stays empty.
-    """
-    encoder = per_worker(rows.sparkSession, (Splitter(), PieceCache(BpeTransducer(read_ranks(ranks_path)).encode)))
-
-    @F.arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        splitter, encoded = encoder()
+        splitter, encoded = shared()
         for texts in text_chunks(columns):
             yield splitter.split(texts).ids_per_text(encoded.__getitem__)
 
-    return rows.withColumn(ids, encode(whole_text(text)))
+    return encode
+
+
+def _decoder(spark: SparkSession, ranks_path: str) -> Callable[[pa.Array], pa.Array]:
+    shared = per_worker(spark, StreamingDecoder(read_ranks(ranks_path)))
+
+    def decode(column: pa.Array) -> pa.Array:
+        lists = (row.values.fill_null(-1).to_numpy().tolist() for row in column)
+        return pa.array(map(shared().decode, lists), pa.string())
+
+    return decode
+
+
+def encode_texts(rows: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
+    """Add the token ``ids`` of each whole text, equal to those of ``tiktoken`` without special tokens.
+
+    Null and empty texts get no ids. Every row is encoded by itself, whatever its length, so repeated
+    rows stay and an empty table stays empty.
+    """
+    return rows.withColumn(ids, F.arrow_udf(_encoder(rows.sparkSession, ranks_path), "array<int>")(whole_text(text)))
 
 
 def decode_ids(rows: DataFrame, ranks_path: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -45,14 +58,21 @@ def decode_ids(rows: DataFrame, ranks_path: str, ids: str = "ids", text: str = "
     A null or empty list gives an empty text. Null and unknown ids, and bytes that form no
     character, give U+FFFD. Every row is decoded by itself, whatever its length.
     """
-    decoder = per_worker(rows.sparkSession, StreamingDecoder(read_ranks(ranks_path)))
+    decode = F.arrow_udf(_decoder(rows.sparkSession, ranks_path), "string")
+    return rows.withColumn(text, decode(F.coalesce(F.col(ids), F.array())))
+
+
+def round_trip(rows: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
+    """Add the ``ids`` of ``encode_texts`` and, as ``decoded``, what ``decode_ids`` makes of them.
+
+    One worker does both, where the two operators in a row would keep two workers per task.
+    """
+    encode, decode = _encoder(rows.sparkSession, ranks_path), _decoder(rows.sparkSession, ranks_path)
 
-    @F.arrow_udf("string")
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        machine = decoder()
-        for column in columns:
-            for part in slices_by_size(4 * column.value_lengths().to_numpy()):
-                lists = (row.values.fill_null(-1).to_numpy().tolist() for row in column[part])
-                yield pa.array(map(machine.decode, lists), pa.string())
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def there_and_back(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in encode(columns):
+            yield pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
 
-    return rows.withColumn(text, decode(F.coalesce(F.col(ids), F.array())))
+    both = there_and_back(whole_text(text))
+    return rows.withColumns({"ids": both["ids"], "decoded": both["decoded"]})

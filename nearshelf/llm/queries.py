@@ -32,13 +32,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with digests of its ids and of the text that came back."""
-    ranks = tokenizer_file(RANKS_FILE)
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks)
-    return bpe.decode_ids(encoded.select("doc_id", "ids"), ranks).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(RANKS_FILE)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -13,13 +13,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nearshelf.llm import queries
-from nearshelf.llm.bpe import decode_ids, encode_texts, read_ranks
+from nearshelf.llm.bpe import decode_ids, encode_texts, read_ranks, round_trip
 from nearshelf.llm.pretokens import PieceCache, Splitter, tokenizer_file
 from nearshelf.llm.transducers import BpeTransducer, StreamingDecoder
 from tests.llm.support import ODD_TEXTS, RANKS, SPLIT_PATTERN, column_by_id, documents, stored, with_clashing_columns
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-TRICKY = st.text(" \n\t 'sdmtlrve1é日!🙂", max_size=24)
+TRICKY = st.text(" \n\t\u00a0'sdmtlrve1é日!🙂", max_size=24)
 
 
 @cache
@@ -103,10 +103,15 @@ def test_a_full_cache_stays_bounded_and_right():
     assert len(lengths) <= 8 and "" in lengths
 
 
-def test_odd_texts_make_the_round_trip(spark):
+def in_two_steps(rows, ranks_path):
+    return decode_ids(encode_texts(rows, ranks_path), ranks_path, text="decoded")
+
+
+@pytest.mark.parametrize("there_and_back", [round_trip, in_two_steps])
+def test_odd_texts_make_the_round_trip(spark, there_and_back):
     _, expected = machines()
     rows = with_clashing_columns(documents(spark, ODD_TEXTS), "ids").repartition(2)
-    decoded = decode_ids(encode_texts(rows, RANKS), RANKS, text="decoded")
+    decoded = there_and_back(rows, RANKS)
     assert decoded.columns == [*rows.columns, "decoded"]
     found = decoded.select("doc_id", "ids", "decoded").toArrow().sort_by("doc_id")
     assert found["ids"].to_pylist() == [expected.encode_ordinary(text or "") for text in ODD_TEXTS]
@@ -115,13 +120,14 @@ def test_odd_texts_make_the_round_trip(spark):
 
 def test_odd_ids_and_malformed_texts_have_a_result(spark):
     rows = spark.createDataFrame([(0, None), (1, []), (2, [64, None, 10**6, 65])], "doc_id bigint, ids array<int>")
-    assert column_by_id(decode_ids(rows.coalesce(1), RANKS), "text") == {0: "", 1: "", 2: "a��b"}
+    assert column_by_id(decode_ids(rows.coalesce(1), RANKS), "text") == {0: "", 1: "", 2: "a\ufffd\ufffdb"}
     malformed = spark.sql("SELECT CAST(NULL AS bigint) AS doc_id, string(X'61FF') AS text")
-    assert column_by_id(decode_ids(encode_texts(malformed, RANKS), RANKS), "text") == {None: "a�"}
+    assert column_by_id(decode_ids(encode_texts(malformed, RANKS), RANKS), "text") == {None: "a\ufffd"}
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert decode_ids(encode_texts(documents(spark, []).coalesce(1), RANKS), RANKS).collect() == []
+    empty = documents(spark, []).coalesce(1)
+    assert round_trip(empty, RANKS).collect() == in_two_steps(empty, RANKS).collect() == []
 
 
 def test_the_query_digests_the_ids_and_the_text(spark, small_dir):
