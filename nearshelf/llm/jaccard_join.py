@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearshelf.llm.relational import attach, with_group_extremes, with_salt
+from nearshelf.llm.relational import attach, settled, with_group_extremes, with_salt
 from nearshelf.llm.shingles import FRAGMENTS, SIGNATURE_WORDS, shingle_sets
 from nearshelf.operators.components import connected_components
 from nearshelf.operators.ordering import first_row
@@ -53,9 +53,9 @@ class JaccardJoin:
             raise ValueError("words must be at least 1, and percent from 1 to 100")
         texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         members = checkpoint(shingle_sets(texts, words, fragments=0).select(*_DOCUMENT, "set_id", "size"))
-        suspects = attach(texts, _screen(texts, members, words, percent), _DOCUMENT, "inner")
-        sets = checkpoint(shingle_sets(suspects.select("text"), words).dropDuplicates(["set_id"]))
-        return cls(members, sets, checkpoint(_prefixes(sets, percent)), percent)
+        suspects = attach(texts, settled(_screen(texts, members, words, percent)), _DOCUMENT, "inner")
+        sets = settled(shingle_sets(suspects.select("text"), words).dropDuplicates(["set_id"]))
+        return cls(members, sets, settled(_prefixes(sets, percent)), percent)
 
     def links(self) -> DataFrame:
         """Every link between different sets: their ids ``a`` < ``b``, ``overlap`` and ``union``.
@@ -70,8 +70,8 @@ class JaccardJoin:
         The holders of each n-gram are first compared with just one of them, which connects a family
         of any size at linear cost. After that only pairs that are still apart need to be counted.
         """
-        tried = checkpoint(self._pairs_with_leaders())
-        labels = checkpoint(connected_components(self._count_overlaps(tried)))
+        tried = settled(self._pairs_with_leaders())
+        labels = checkpoint(connected_components(settled(self._count_overlaps(tried))))
         untried = self._pairs_across(_labelled(self.prefixes, labels)).join(tried.hint("merge"), ["a", "b"], "anti")
         remaining = measure(untried)
         if remaining.count:
@@ -173,7 +173,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """Each set's rarest shared n-grams, with the number of its n-grams ``remaining`` from each on."""
     postings = sets.selectExpr("set_id", "size", "explode(flatten(segments)) AS shingle")
     # As a stored table this side is shuffled anew, which lets Spark split the partition of a hot n-gram.
-    shared = checkpoint(postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
+    shared = settled(postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), "shingle")
     return (
         postings.join(shared.hint("merge"), "shingle")

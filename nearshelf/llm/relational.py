@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nearshelf.operators.joins import null_safe_join
 from nearshelf.session import BROADCAST_BYTES, task_count
-from nearshelf.sources.storage import Measured, measure
+from nearshelf.sources.storage import Measured, checkpoint, measure
 
 # What a row takes in a broadcast hash table besides its values.
 _HASHED_ROW_BYTES = 48
@@ -28,6 +28,16 @@ def attach(rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how
     return null_safe_join(rows, measured.rows.hint("broadcast" if small else "shuffle_hash"), on, how)
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows``, and free the shuffle files that computing them has just left on the executors.
+
+    Spark would keep those until it happens to collect its garbage, so the steps of a job would add up.
+    """
+    stored = checkpoint(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
+
+
 def with_salt(rows: DataFrame, *columns: str) -> DataFrame:
     """Add a ``_salt`` that spreads rows which differ in the columns over all tasks, alike in every retry."""
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*columns), F.lit(4 * task_count(rows.sparkSession))))
