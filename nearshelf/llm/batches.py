@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 
@@ -41,6 +42,8 @@ def per_worker[Value](spark: SparkSession, value: Value) -> Callable[[], Value]:
     def own_copy() -> Value:
         slot = shipped.value
         if "value" not in slot:
+            # The caches of an earlier job's value may still fill this worker.
+            gc.collect()
             slot["value"] = pickle.loads(slot.pop("pickled"))
         return slot["value"]
 

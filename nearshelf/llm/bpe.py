@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.llm.batches import per_worker, text_chunks, whole_text
-from nearshelf.llm.pretokens import PieceCache, Splitter
+from nearshelf.llm.pretokens import Splitter
 from nearshelf.llm.transducers import BpeTransducer, StreamingDecoder
 
 
@@ -23,12 +23,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def _encoder(spark: SparkSession, ranks_path: str) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     """The merges are compiled once and broadcast. Each worker determinises the part that its texts reach."""
-    shared = per_worker(spark, (Splitter(), PieceCache(BpeTransducer(read_ranks(ranks_path)).encode)))
+    shared = per_worker(spark, (Splitter(), BpeTransducer(read_ranks(ranks_path))))
 
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        splitter, encoded = shared()
+        splitter, transducer = shared()
         for texts in text_chunks(columns):
-            yield splitter.split(texts).ids_per_text(encoded.__getitem__)
+            yield splitter.split(texts).ids_per_text(transducer.encode)
 
     return encode
 

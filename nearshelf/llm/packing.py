@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from nearshelf.llm.batches import per_worker, text_chunks, whole_text
 from nearshelf.llm.bins import best_fit_decreasing, fewest_bins
-from nearshelf.llm.pretokens import PieceCache, PieceTokenizer
+from nearshelf.llm.pretokens import PieceTokenizer
 from nearshelf.session import task_count
 from nearshelf.sources.storage import Measured, measure
 
@@ -38,8 +38,7 @@ def cut_into_pieces(
     null or empty text is one piece of ``end_id`` alone. Every row is a document, even if its
     ``doc_id`` is null or repeated; other columns are ignored.
     """
-    tokenizer = PieceTokenizer(tokenizer_path)
-    encoder = per_worker(documents.sparkSession, (tokenizer.splitter, PieceCache(tokenizer.encode)))
+    shared = per_worker(documents.sparkSession, PieceTokenizer(tokenizer_path))
 
     def cut(ids: pa.ListScalar) -> list[dict]:
         ended = np.append(ids.values.to_numpy(), end_id).astype("<u4")
@@ -48,10 +47,9 @@ def cut_into_pieces(
 
     @F.arrow_udf("array<struct<start: bigint, ids: binary>>")
     def pieces_of(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        splitter, encoded = encoder()
-        piece = pa.struct({"start": pa.int64(), "ids": pa.binary()})
+        tokenizer, piece = shared(), pa.struct({"start": pa.int64(), "ids": pa.binary()})
         for texts in text_chunks(columns):
-            yield pa.array(map(cut, splitter.split(texts).ids_per_text(encoded.__getitem__)), pa.list_(piece))
+            yield pa.array(map(cut, tokenizer.splitter.split(texts).ids_per_text(tokenizer.encode)), pa.list_(piece))
 
     pieces = documents.select("doc_id", F.posexplode_outer(pieces_of(whole_text("text"))).alias("piece", "cut"))
     return pieces.selectExpr("doc_id", "piece", "cut.start", "octet_length(cut.ids) div 4 AS length", "cut.ids")

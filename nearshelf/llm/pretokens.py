@@ -55,9 +55,9 @@ class PreTokens:
         """Each text's total of a number that is given per distinct pre-token."""
         return np.diff(offsets_of(values[self.codes])[self.bounds])
 
-    def ids_per_text(self, encode: Callable[[str], bytes]) -> pa.ListArray:
-        """Each text's token ids, given a function from a pre-token to its ``packed_ids``."""
-        encoded = pa.array(list(map(encode, self.distinct.to_numpy(zero_copy_only=False))), pa.large_binary())
+    def ids_per_text(self, encode: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+        """Each text's token ids, given a function from pre-tokens to their ``packed_ids``."""
+        encoded = encode(self.distinct).cast(pa.large_binary())
         _, offsets, data = encoded.take(self.codes).buffers()
         bounds = np.frombuffer(offsets, np.int64)[self.bounds] // 4
         return pa.ListArray.from_arrays(bounds, np.frombuffer(data, "<i4", bounds[-1]))
@@ -141,6 +141,9 @@ class PieceCache[Value](dict[str, Value]):
             self[piece] = value
         return value
 
+    def of(self, pieces: pa.Array) -> list[Value]:
+        return list(map(self.__getitem__, pieces.to_numpy(zero_copy_only=False)))
+
 
 def _byte_alphabet() -> str:
     """How a vocabulary file spells the 256 bytes: visible ones as themselves, the others from U+0100 on."""
@@ -163,16 +166,18 @@ class PieceTokenizer:
         self._model = tokenizer.model
         self._alphabet = _byte_alphabet()
         self._specials = {token.content: token_id for token_id, token in added.items()}
+        self._encoded = PieceCache(self._packed)
         self.splitter = Splitter(list(self._specials))
 
     def count(self, piece: str) -> int:
-        return len(self._ids(piece))
+        return len(self._packed(piece)) // 4
 
-    def encode(self, piece: str) -> bytes:
-        return packed_ids(self._ids(piece))
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The ``packed_ids`` of many pre-tokens, through this copy's cache."""
+        return pa.array(self._encoded.of(pieces), pa.large_binary())
 
-    def _ids(self, piece: str) -> list[int]:
+    def _packed(self, piece: str) -> bytes:
         if piece in self._specials:
-            return [self._specials[piece]]
+            return packed_ids([self._specials[piece]])
         spelled, _ = codecs.charmap_decode(piece.encode(), "strict", self._alphabet)
-        return [token.id for token in self._model.tokenize(spelled)]
+        return packed_ids([token.id for token in self._model.tokenize(spelled)])

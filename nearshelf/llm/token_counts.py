@@ -135,7 +135,7 @@ def count_tokens(rows: DataFrame, tokenizer_path: str, text: str = "text", table
             pieces = splitter.split(texts)
             lengths = shared.get(pieces.distinct)
             misses = np.flatnonzero(lengths == 0)
-            lengths[misses] = [own[piece] for piece in pieces.distinct.take(misses).to_numpy(zero_copy_only=False)]
+            lengths[misses] = own.of(pieces.distinct.take(misses))
             yield pa.array(pieces.sum_per_text(lengths))
 
     return rows.withColumn("n_tokens", count(whole_text(text)))

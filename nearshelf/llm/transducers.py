@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterable
-from itertools import pairwise, takewhile
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from nearshelf.llm.pretokens import packed_ids
 
@@ -12,7 +17,10 @@ from nearshelf.llm.pretokens import packed_ids
 # not emitted yet, and the bytes of the token that it is still reading.
 type _Guess = tuple[tuple[int, ...], bytes]
 
-_MOST_MOVES = 1 << 18
+_MOST_MOVES = 1 << 19
+# For fewer pre-tokens than this, a step of array operations costs more than a plain loop.
+_FEWEST_SIDE_BY_SIDE = 32
+_NOTHING = pa.scalar(b"", pa.large_binary())
 _BYTES = [bytes([byte]) for byte in range(256)]
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 # Well-formed UTF-8: continuation bytes, and the narrower ranges that must follow four lead bytes.
@@ -36,6 +44,21 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes] |
     return parts[0], parts[1]
 
 
+class _IdLists:
+    """A growing sequence of short lists of ids, held end to end."""
+
+    def __init__(self) -> None:
+        self._ends, self._packed = array("q", [0]), bytearray()
+
+    def append(self, ids: tuple[int, ...]) -> None:
+        self._packed += packed_ids(ids)
+        self._ends.append(len(self._packed))
+
+    def take(self, positions: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._ends), pa.py_buffer(self._packed)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self._ends) - 1, buffers).take(positions)
+
+
 class BpeTransducer:
     """Encodes a pre-token in one pass over its bytes, with one table lookup per byte.
 
@@ -43,7 +66,7 @@ class BpeTransducer:
     neighbours in it. That defines a nondeterministic transducer which guesses where tokens end.
     A deterministic state is the set of guesses still alive, and a token is emitted as soon as they
     all agree on it, which takes a lookahead bounded by the merges alone (Berglund and van der
-    Merwe, 2023). States and moves are built when first needed, and dropped after ``most_moves``.
+    Merwe, 2023). States and moves are built when first needed, and start afresh after ``most_moves``.
     """
 
     def __init__(self, ranks: dict[bytes, int], most_moves: int = _MOST_MOVES) -> None:
@@ -56,34 +79,55 @@ class BpeTransducer:
         self._parts = {ranks[token]: (ranks[left], ranks[right]) for token, (left, right) in built.items()}
         self._merged = {parts: token for token, parts in self._parts.items()}
         self._prefixes = {token[:end] for token in built for end in range(1, len(token))}
+        self._unbuilt = pa.array([token for token in ranks if len(token) > 1 and token not in built], pa.large_binary())
         self._most_moves = most_moves
-        self._moves: dict[int, tuple[int, bytes]] = {}
         self._forget()
 
-    def encode(self, piece: str) -> bytes:
-        """The ids of a pre-token, as little-endian 32-bit integers."""
-        data = piece.encode()
-        if data in self._ranks:
-            # By the convention of rank files this holds even for a token that no merge builds.
-            return packed_ids((self._ranks[data],))
-        state, emitted = self.feed(0, data)
-        return emitted + self.finish(state)
-
     def feed(self, state: int, data: bytes) -> tuple[int, bytes]:
-        """Read bytes from state 0 or the state last returned; give the new state and the settled ids."""
-        moves, emitted = self._moves, []
+        """Read bytes from state 0 or the state last returned; give the new state and the settled ``packed_ids``."""
+        moves = []
         for byte in data:
-            state, output = moves.get(state << 8 | byte) or self._build_move(state, byte)
-            emitted.append(output)
-        return state, b"".join(emitted)
+            moves.append(self._move_for(state << 8 | byte))
+            state = self._targets[moves[-1]]
+        return state, b"".join(self._outputs.take(np.array(moves, np.int64)).to_pylist())
 
     def finish(self, state: int) -> bytes:
         """The ids still held back when the pre-token ends in ``state``."""
         held, _ = self._guesses[state][-1]
         return packed_ids(held)
 
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The ``packed_ids`` of many pre-tokens, which run through the machine side by side."""
+        if len(self._moves) >= self._most_moves:
+            self._forget()
+        pieces = pieces.cast(pa.large_binary())
+        _, offsets, data = pieces.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(pieces) + 1, 8 * pieces.offset)
+        data = np.frombuffer(data, np.uint8)
+        states, taken = np.zeros(len(pieces), np.int64), np.zeros(bounds[-1], np.int64)
+        reading, depth = np.arange(len(pieces)), 0
+        while len(reading := reading[bounds[reading] + depth < bounds[reading + 1]]) > _FEWEST_SIDE_BY_SIDE:
+            places = bounds[reading] + depth
+            keys, which = np.unique(states[reading] << 8 | data[places], return_inverse=True)
+            moves = np.fromiter(map(self._move_for, keys.tolist()), np.int64)
+            taken[places], states[reading], depth = moves[which], np.take(self._targets, moves)[which], depth + 1
+        for piece in reading.tolist():
+            state = int(states[piece])
+            for place in range(bounds[piece] + depth, bounds[piece + 1]):
+                taken[place] = move = self._move_for(state << 8 | data.item(place))
+                state = self._targets[move]
+            states[piece] = state
+
+        emitted = pc.binary_join(pa.LargeListArray.from_arrays(bounds, self._outputs.take(taken)), _NOTHING)
+        encoded = pc.binary_join_element_wise(emitted, self._held.take(states), _NOTHING)
+        # By the convention of rank files a whole pre-token is one token even if no merge builds it.
+        whole = pc.is_in(pieces, self._unbuilt)
+        own_ids = [packed_ids([self._ranks[token]]) for token in pieces.filter(whole).to_pylist()]
+        return pc.replace_with_mask(encoded, whole, pa.array(own_ids, pa.large_binary()))
+
     def _forget(self) -> None:
-        self._moves.clear()
+        self._moves: dict[int, int] = {}
+        self._targets, self._outputs, self._held = array("q"), _IdLists(), _IdLists()
         self._guesses: list[tuple[_Guess, ...]] = []
         self._states: dict[tuple[_Guess, ...], int] = {}
         self._state_of((((), b""),))
@@ -92,22 +136,23 @@ class BpeTransducer:
         state = self._states.setdefault(guesses, len(self._guesses))
         if state == len(self._guesses):
             self._guesses.append(guesses)
+            self._held.append(guesses[-1][0])
         return state
 
-    def _build_move(self, state: int, byte: int) -> tuple[int, bytes]:
-        guesses = self._guesses[state]
-        if len(self._moves) >= self._most_moves:
-            self._forget()
-            state = self._state_of(guesses)
-        grown = [(held, reading + _BYTES[byte]) for held, reading in guesses]
+    def _move_for(self, key: int) -> int:
+        """The number of the move from state ``key // 256`` on the byte ``key % 256``."""
+        if (move := self._moves.get(key)) is not None:
+            return move
+        grown = [(held, reading + _BYTES[key & 0xFF]) for held, reading in self._guesses[key >> 8]]
         alive = [guess for guess in grown if guess[1] in self._prefixes]
         # Every text has one encoding, so exactly one guess can close its token at this byte.
         alive.append(next(((*held, self._ranks[read]), b"") for held, read in grown if self._can_close(held, read)))
-        opinions = map(set, zip(*(held for held, _ in alive)))
-        agreed = tuple(token for (token,) in takewhile(lambda tokens: len(tokens) == 1, opinions))
-        following = self._state_of(tuple((held[len(agreed) :], reading) for held, reading in alive))
-        move = self._moves[state << 8 | byte] = following, packed_ids(agreed)
-        return move
+        (first, _), (last, _), agreed = min(alive), max(alive), 0
+        while agreed < len(first) and first[agreed] == last[agreed]:
+            agreed += 1
+        self._targets.append(self._state_of(tuple([(held[agreed:], reading) for held, reading in alive])))
+        self._outputs.append(first[:agreed])
+        return self._moves.setdefault(key, len(self._moves))
 
     def _can_close(self, held: tuple[int, ...], read: bytes) -> bool:
         token = self._ranks.get(read)

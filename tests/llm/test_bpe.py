@@ -6,6 +6,7 @@ import random
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -62,8 +63,15 @@ def test_random_merges_of_two_letters_agree_on_every_short_word(seed):
         at = generator.randrange(len(tokens) - 1)
         ranks[tokens[at] + tokens[at + 1]] = len(ranks)
     transducer, expected = BpeTransducer(ranks, most_moves=50), library(ranks)
-    for word in map("".join, itertools.product("ab", repeat=10)):
-        assert unpacked(transducer.encode(word)) == expected.encode_ordinary(word)
+    words = ["".join(letters) for length in range(1, 11) for letters in itertools.product("ab", repeat=length)]
+    for batch in itertools.batched([*words, "ab" * 40, "a" * 77], 700):
+        encoded = transducer.encode(pa.array(batch)).to_pylist()
+        assert list(map(unpacked, encoded)) == list(map(expected.encode_ordinary, batch))
+
+
+def test_a_token_that_no_merge_builds_stands_only_for_a_whole_pretoken():
+    encoded = BpeTransducer(BYTES | {b"abc": 256}).encode(pa.array(["ab", "abc", "abca"]))
+    assert list(map(unpacked, encoded.to_pylist())) == [[97, 98], [256], [97, 98, 99, 97]]
 
 
 def test_tokens_are_emitted_after_a_bounded_lookahead():
