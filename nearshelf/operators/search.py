@@ -9,10 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM, MIN_PRICE, OVERFETCH, TOP_K
+from nearshelf.functions.matrices import to_numbers
 from nearshelf.functions.pair_filters import above_min_price
 from nearshelf.functions.scalars import price_above
 from nearshelf.functions.scoring import Match
@@ -155,6 +158,19 @@ def matching_updates(queries: DataFrame, updates: DataFrame, min_similarity: flo
     return pairs.select("query_id", "update_id", "row_id", "changed_at", "price", "similarity")
 
 
+def _one_rival_per_gap(rivals: pa.Table) -> pa.Table:
+    """Rivals between the same two ``hurdles`` of a query count alike, so one takes the ``places`` of all."""
+    lists = rivals["hurdles"].combine_chunks()
+    rival, hurdles = to_numbers(lists.value_parent_indices()), lists.flatten()
+    lead = to_numbers(rivals["similarity"])[rival] - to_numbers(hurdles.field("similarity"))
+    wins_tie = to_numbers(rivals["row_id"])[rival] < to_numbers(hurdles.field("row_id"))
+    overtaken = np.bincount(rival[np.where(lead == 0, wins_tie, lead > 0)], minlength=len(rivals))
+    gaps = pa.table({"query_id": rivals["query_id"], "overtaken": overtaken, "row": np.arange(len(rivals))})
+    tallies = gaps.group_by(["query_id", "overtaken"], use_threads=False).aggregate([("row", "min"), ("row", "count")])
+    kept = rivals.take(tallies["row_min"])
+    return kept.set_column(kept.column_names.index("places"), "places", tallies["row_count"])
+
+
 def filter_shortfall(
     queries: DataFrame,
     products: DataFrame,
@@ -167,7 +183,7 @@ def filter_shortfall(
 
     All of it follows from the depths of the ``k`` best sellable products in the unfiltered order. A
     depth is the rank among sellable products plus the number of others that are ahead, and those
-    are counted rather than sorted.
+    are counted by the tasks that score them.
     """
     asking = query_vectors(queries, dim=dim)
     sellable = price_above(min_price).eqNullSafe(True)
@@ -175,12 +191,12 @@ def filter_shortfall(
     hurdles = best.groupBy("query_id").agg(
         F.expr("min(similarity) AS lowest"), F.expr("collect_list((rank, row_id, similarity)) AS hurdles")
     )
-    rivals = similarity_join(
-        asking.join(hurdles, "query_id"), product_vectors(products.where(~sellable), dim=dim), Match(at_least="lowest")
-    )
+    unsellable = product_vectors(products.where(~sellable), F.expr("1L AS places"), dim=dim)
+    match = Match(at_least="lowest", thin=_one_rival_per_gap)
+    rivals = similarity_join(asking.join(hurdles, "query_id"), unsellable, match)
     overtaken = "filter(hurdles, h -> (-similarity, row_id) < (-h.similarity, h.row_id)).rank"
     depths = (
-        rivals.selectExpr("query_id", f"explode({overtaken}) AS rank", "1 AS places")
+        rivals.selectExpr("query_id", f"explode({overtaken}) AS rank", "places")
         .unionByName(best.selectExpr("query_id", "rank", "rank AS places"))
         .groupBy("query_id", "rank")
         .agg(F.sum("places").alias("depth"))

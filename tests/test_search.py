@@ -53,6 +53,22 @@ def test_the_radius_includes_its_edge(tables):
     assert row_ids(search.radius_search(*tables, min_similarity=0.6, dim=2)) == [0, 1, 2, 3, 4]
 
 
+def test_unsellable_products_are_counted_where_they_are_scored(spark, monkeypatch):
+    emitted, similarity_join = [], search.similarity_join
+
+    def recording(*arguments):
+        emitted.append(similarity_join(*arguments))
+        return emitted[-1]
+
+    monkeypatch.setattr(search, "similarity_join", recording)
+    columns = "id AS row_id", "IF(id % 1000 = 999, 30d, 5d) AS price", "array(1d, id div 1500) AS embedding"
+    asking = [{"query_id": 1, "query_vec": [0, 0]}, {"query_id": 2, "query_vec": [0, 1]}]
+    products = spark.range(0, 3000, 1, 2).selectExpr(*columns)
+    found = search.filter_shortfall(frame(spark, SAVED_QUERIES, asking), products, k=3, dim=2)
+    assert sorted(map(tuple, found.collect())) == [(1, 0, 0, 3, 3000), (2, 0, 0, 3, 2500)]
+    assert emitted[0].count() <= 2 * 2 * 4
+
+
 def test_an_empty_answer_is_still_a_response(tables):
     lists = result_lists(search.recommend_exact(*tables, k=2, dim=2))
     answers = attach_lists(tables[0].selectExpr("*", "0.25d AS seconds"), lists, "query_id")
