@@ -18,6 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from nearshelf.llm.batches import per_worker, text_chunks, whole_text
 from nearshelf.llm.bins import best_fit_decreasing, fewest_bins
 from nearshelf.llm.pretokens import PieceTokenizer
+from nearshelf.llm.relational import attach, crowded_groups
+from nearshelf.operators.ordering import numbered
 from nearshelf.session import task_count
 from nearshelf.sources.storage import Measured, measure
 
@@ -68,6 +70,16 @@ class Packing:
     certificates: DataFrame
 
 
+def _with_copies_apart(pieces: DataFrame, most_copies: int) -> DataFrame:
+    """Identical pieces have one ``tiebreak``, and so one partition. Where they are many, each gets its own."""
+    crowded = crowded_groups(pieces, ["tiebreak"], F.count("*"), most_copies)
+    if crowded.count == 0:
+        return pieces
+    copies = attach(pieces.withColumn("arrival", F.monotonically_increasing_id()), crowded, ["tiebreak"], "inner")
+    apart = numbered(copies, ["tiebreak"], ["arrival"], "copy").withColumn("tiebreak", F.xxhash64("tiebreak", "copy"))
+    return attach(pieces, crowded, ["tiebreak"], "anti").union(apart.select(pieces.columns))
+
+
 def _pack_partition(table: pa.Table, capacity: int) -> pa.Table:
     """Pack a partition, unless its pieces came in at most as many sequences as that would take."""
     table = table.sort_by("tiebreak")
@@ -108,8 +120,9 @@ def pack_pieces(
     ``exchanges`` times. Sequences move whole, so an exchange never makes the packing longer.
 
     All columns travel with the pieces, so leave out the ids and see ``assemble_sequences``. The
-    result does not depend on how the input is partitioned. Repeated rows are each placed, an empty
-    table gives an empty packing, and a length outside 1 to ``capacity`` is an error.
+    result does not depend on how the input is partitioned. Repeated rows are each placed, and spread
+    over the partitions if they are many. An empty table gives an empty packing, and a length outside
+    1 to ``capacity`` is an error.
     """
     own = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
     length = F.col("piece.length").cast("bigint")
@@ -121,15 +134,16 @@ def pack_pieces(
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
 
     settled, certificates = [], []
-    moving, count, dealt_by, numbered = given.rows, given.count, "tiebreak", 0
+    moving = _with_copies_apart(given.rows, math.ceil(partition_pieces / 8))
+    count, dealt_by, first_partition = given.count, "tiebreak", 0
     for exchange in range(exchanges + 1):
         partitions = max(math.ceil(count / partition_pieces), 1)
-        partition = numbered + F.pmod(F.xxhash64(dealt_by), F.lit(partitions))
+        partition = first_partition + F.pmod(F.xxhash64(dealt_by), F.lit(partitions))
         packed = _pack_partitions(moving, partition, partitions, capacity)
         settled.append(packed.rows.where("NOT loose"))
         certificates.append(packed.rows.withColumn("exchange", F.lit(exchange)))
         moving, count = packed.rows.where("loose"), packed.aggregates["loose"]
-        dealt_by, numbered = "sequence_id", numbered + partitions
+        dealt_by, first_partition = "sequence_id", first_partition + partitions
         if count == 0 or partitions == 1:
             break
 

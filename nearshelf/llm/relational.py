@@ -43,6 +43,11 @@ def with_salt(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*columns), F.lit(4 * task_count(rows.sparkSession))))
 
 
+def crowded_groups(rows: DataFrame, keys: Sequence[str], size: Column, limit: int) -> Measured:
+    """The ``keys`` of the groups whose aggregate ``size`` exceeds the ``limit``."""
+    return measure(rows.groupBy(*keys).agg(size.alias("_size")).where(F.col("_size") > limit).drop("_size"))
+
+
 def with_group_extremes(rows: DataFrame, keys: Sequence[str], of: str) -> DataFrame:
     """Add to each row the ``lowest`` and ``highest`` value of the column ``of`` in its group.
 

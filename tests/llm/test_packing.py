@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -106,6 +106,16 @@ def test_repeated_rows_and_null_ids_are_each_placed(spark):
     assert {row.partition for row in placements} == {"extra"}
 
 
+def test_many_identical_pieces_do_not_crowd_one_partition(spark):
+    pieces = spark.range(3000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "nvl(doc_id % 60, 0) + 7 AS length")
+    packing = pack_pieces(pieces, 100, partition_pieces=200)
+    placements = Counter(packing.placements.collect())
+    assert Counter(row[:2] for row in placements) == Counter(map(tuple, pieces.collect()))
+    assert sequences_of(placements, 100) <= 1.03 * sum(row.length for row in placements) / 100
+    assert max(row.n_pieces for row in packing.certificates.collect()) < 300
+    assert Counter(pack_pieces(pieces.repartition(3), 100, partition_pieces=200).placements.collect()) == placements
+
+
 @pytest.mark.parametrize("length", [None, 0, 9])
 def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
     with pytest.raises(ValueError, match="length from 1 to 8"):
