@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 
 from nearshelf.llm.batches import whole_text
 from nearshelf.llm.json_values import Json, canonical_json, check_schema, nested_values, parse_json, violations
-from nearshelf.llm.relational import attach
+from nearshelf.llm.relational import attach, crowded_groups
 from nearshelf.operators.joins import null_safe_join
+from nearshelf.operators.ordering import numbered
+from nearshelf.session import TASK_ROWS
 from nearshelf.sources.storage import Measured, checkpoint, measure
 
 _CALL_FIELDS = ("id", "name", "arguments")
 _CHECKED_CALL = "struct<call_id: string, name: string, json: string, needs: array<string>, faults: array<string>>"
 _LINK = ["conv_id", "call_id"]
+_SECTION = ["conv_id", "section"]
+_MESSAGE_ORDER = ["place", "json"]
 
 
 def _is_reference(value: Json) -> bool:
@@ -167,6 +171,16 @@ def link_messages(turns: DataFrame, tools: Mapping[str, Json]) -> DataFrame:
     )
 
 
+def _with_positions(messages: DataFrame, crowded: Measured) -> DataFrame:
+    """Each distinct message with its ``position`` in its section. The ``crowded`` ones are numbered in slices."""
+    position = F.row_number().over(Window.partitionBy(*_SECTION).orderBy(*_MESSAGE_ORDER)) - 1
+    if crowded.count == 0:
+        return messages.repartition(*_SECTION).distinct().withColumn("position", position)
+    distinct = checkpoint(messages.distinct())
+    sliced = numbered(attach(distinct, crowded, _SECTION, "inner"), _SECTION, _MESSAGE_ORDER, "position", start=0)
+    return attach(distinct, crowded, _SECTION, "anti").withColumn("position", position).unionByName(sliced)
+
+
 def format_chats(
     turns: DataFrame, tools: Mapping[str, Json], record_turns: int = 64, record_messages: int = 1024
 ) -> DataFrame:
@@ -179,29 +193,30 @@ def format_chats(
     mark calls, and ``orphan_result`` and ``repeated_result`` mark results, which then stay in their
     own turn. An identifier belongs to its first call and its first result in a conversation.
 
-    No conversation has to fit into a task. It becomes one record per ``section`` of ``record_turns``
-    turn numbers, continued in a further ``part`` after ``record_messages`` messages. Each record has
-    ``conv_id``, ``section``, ``part``, ``n_messages``, ``n_calls``, ``faults`` and ``chat``.
+    No conversation has to fit into a task, even if all its rows have one turn number. It becomes one
+    record per ``section`` of ``record_turns`` turn numbers, continued in a further ``part`` after
+    ``record_messages`` messages. Each record has ``conv_id``, ``section``, ``part``, ``n_messages``,
+    ``n_calls``, ``faults`` and ``chat``.
 
     Repeated rows count once, and different rows with one turn number are ordered by a hash. A null
     ``conv_id`` is one conversation, null turns form a null section, a null text is empty, a null
     role is left out, and null or empty arguments are ``{}``. Other columns are ignored, and an empty
     table stays empty.
     """
-    sections = ["conv_id", "section"]
     messages = link_messages(turns, tools).withColumn("section", F.expr(f"place.turn div {record_turns}"))
-    position = F.row_number().over(Window.partitionBy(*sections).orderBy("place", "json")) - 1
+    # A turn gives its section at most its text, its calls and one result for each.
+    sectioned = _turns(turns).withColumn("section", F.expr(f"turn div {record_turns}"))
+    crowded = crowded_groups(sectioned, _SECTION, F.expr("sum(1 + 2 * size(calls))"), TASK_ROWS.of(turns.sparkSession))
     return (
-        messages.repartition(*sections)
-        .distinct()
-        .withColumn("part", F.floor(position / record_messages).cast("int"))
-        .groupBy(*sections, "part")
+        _with_positions(messages, crowded)
+        .withColumn("part", F.expr(f"int(position div {record_messages})"))
+        .groupBy(*_SECTION, "part")
         .agg(
             F.expr("sort_array(collect_list((place, json, call_id, faults))) AS held"),
             F.expr("count_if(kind = 'call') AS n_calls"),
         )
         .selectExpr(
-            *sections,
+            *_SECTION,
             "part",
             "bigint(size(held)) AS n_messages",
             "n_calls",

@@ -158,6 +158,16 @@ def test_a_huge_conversation_is_written_in_bounded_records(spark):
     assert max(record.n_messages for record in found) == 40
 
 
+def test_a_section_too_large_for_a_task_gives_the_same_records(spark, limits):
+    turns = [says(None, number % 2, "user", f"tie {number % 250}") for number in range(300)]
+    turns += [says(1, None, "assistant", None, (f"c{number}", "any", "1")) for number in range(40)]
+    turns += [answers(1, 100 * number, f"c{number}") for number in range(40)] + [says(2, 0, "user", "alone")] * 2
+    with limits(task_rows=100):
+        sliced = records(spark, turns, record_messages=30)
+    assert sliced == records(spark, turns, record_messages=30)
+    assert [record.n_messages for record in sliced] == [30] * 8 + [10, 30, 30, 20, 1]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert records(spark, []) == []
 
