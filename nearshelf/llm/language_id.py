@@ -17,7 +17,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearshelf.llm.batches import (
@@ -60,6 +60,7 @@ _PENALTY = 10.0
 _EPOCHS = 12
 # Turns a margin into a confidence, such that a text on the edge of the margin gets 0.98.
 _CONFIDENCE_SLOPE = 4.0
+_STORED = "family string, labels array<string>, weights array<binary>, bits int"
 
 
 def _symbol(character: str) -> int:
@@ -151,6 +152,24 @@ class LanguageModel:
             scores[members] = family_scores[members] * confidence
         return predicted, scores
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new table with a row per tournament. The one between families has no ``family``."""
+        rows = [
+            (family, tournament.labels, [weights.tobytes() for weights in tournament.weights], self.hasher.bits)
+            for family, tournament in {None: self.families, **self.languages}.items()
+        ]
+        spark.createDataFrame(rows, _STORED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """A stored model, for corpora that have no labels of their own."""
+        rows = spark.read.schema(_STORED).parquet(path).collect()
+        tournaments = {
+            row.family: _Tournament(tuple(row.labels), [np.frombuffer(weights, np.float32) for weights in row.weights])
+            for row in rows
+        }
+        return cls(_NgramHasher(rows[0].bits), tournaments.pop(None), tournaments)
+
 
 def _fit_machine(examples: pa.Table, bits: int) -> pa.Table:
     """A hinge-loss linear SVM by dual coordinate descent (Hsieh et al., 2008)."""

@@ -6,7 +6,7 @@ import zlib
 import pytest
 
 from nearshelf.llm import queries
-from nearshelf.llm.language_id import fit_language_model, identify_languages, keep_identified
+from nearshelf.llm.language_id import LanguageModel, fit_language_model, identify_languages, keep_identified
 from tests.llm.support import column_by_id, documents, stored, with_clashing_columns
 
 # Made-up languages. Relatives share most of their syllables.
@@ -54,6 +54,13 @@ def test_the_whole_text_counts_and_nothing_else(model):
     assert [model.predict([text])[1][0] for text in ("ñ", long, "", "ck")] == together[1].tolist()
 
 
+def test_a_stored_model_predicts_alike(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    texts = ["", *(sentence(language, 777, 3) for language in SYLLABLES)]
+    loaded = LanguageModel.load(spark, f"{tmp_path}/model")
+    assert list(zip(*loaded.predict(texts))) == list(zip(*model.predict(texts)))
+
+
 def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
     texts = [None, "", " \n", "12 + 3 = ½ \u0301🙂", sentence("da", 500), sentence("da", 500)]
     rows = with_clashing_columns(documents(spark, texts), "score", "lang_pred", "lang").coalesce(2)
