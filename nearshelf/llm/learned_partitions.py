@@ -7,14 +7,15 @@ visits its several most probable ones, whose rows are ranked by their true cosin
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.llm.batches import per_worker
@@ -31,7 +32,7 @@ from nearshelf.llm.vector_tiles import (
     top_k_in_tiles,
 )
 from nearshelf.session import TILE_ROWS
-from nearshelf.sources.storage import checkpoint, measure
+from nearshelf.sources.storage import checkpoint, measure, read_text, write_text
 
 _GRAPH_NEIGHBOURS = 10
 _GRAPH_TILE_ROWS = 4096
@@ -98,6 +99,10 @@ def _routed(vectors: DataFrame, router: Router, count: int) -> DataFrame:
     return vectors.withColumn("probes", route("vector"))
 
 
+def _filed(vectors: DataFrame, router: Router) -> DataFrame:
+    return _routed(vectors, router, 1).selectExpr("id", "vector", "probes[0] AS partition")
+
+
 @dataclass(frozen=True)
 class LearnedIndex:
     """A ``router``, and all ``size`` indexed ``members`` with their ``id``, ``vector`` and ``partition``.
@@ -132,8 +137,26 @@ class LearnedIndex:
 
         depth = int(math.log2(max(min(math.sqrt(2 * size), len(units) / _FEWEST_SAMPLED_PER_PARTITION), 1)))
         router = Router.fit(units, edges, balanced_partition(units, edges, depth), 2**depth)
-        members = _routed(vectors, router, 1).selectExpr("id", "vector", "probes[0] AS partition")
-        return cls(router, checkpoint(members), size, id_column, vector_column)
+        return cls(router, checkpoint(_filed(vectors, router)), size, id_column, vector_column)
+
+    def with_rows(self, rows: DataFrame) -> LearnedIndex:
+        """This index with further ``rows``, filed by the router as it is. Its members are not read."""
+        added = measure(_filed(_directed(rows, self.id_column, self.vector_column), self.router))
+        return replace(self, members=self.members.unionByName(added.rows), size=self.size + added.count)
+
+    def save(self, folder: str) -> None:
+        """Store the index in a ``folder`` that holds none yet. The router comes last, so half an index never loads."""
+        self.members.hint("rebalance", "partition").sortWithinPartitions("partition").write.parquet(f"{folder}/members")
+        settings = {"size": self.size, "id_column": self.id_column, "vector_column": self.vector_column}
+        described = json.dumps(settings | {"weights": self.router.weights.tolist()})
+        write_text(self.members.sparkSession, f"{folder}/router.json", described)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LearnedIndex:
+        """A stored index. Its searches skip the partitions that no query probes, by Parquet's statistics."""
+        settings = json.loads(read_text(spark, f"{folder}/router.json"))
+        router = Router(np.array(settings.pop("weights"), np.float32))
+        return cls(router, spark.read.parquet(f"{folder}/members"), **settings)
 
     def recall_by_probes(self, queries: DataFrame, k: int, pilots: int = 512) -> np.ndarray:
         """The recall with 1, 2, ... probes, by brute force over all rows for at most ``pilots`` queries.
@@ -185,5 +208,7 @@ class LearnedIndex:
             .withColumn("zone", F.expr(f"explode(array_distinct(transform(probes, probe -> probe div {per_zone})))"))
             .withColumn("probes", F.expr(f"filter(probes, probe -> probe div {per_zone} = zone)"))
         )
-        members = self.members.withColumn("zone", F.expr(f"partition div {per_zone}"))
-        return top_k_in_tiles(visits, members, _scan_probed, k, "double")
+        probed = [partition for (partition,) in visits.select(F.explode("probes")).distinct().collect()]
+        members = self.members.where(f"partition IN ({', '.join(map(str, probed)) or 'NULL'})")
+        zoned = members.withColumn("zone", F.expr(f"partition div {per_zone}"))
+        return top_k_in_tiles(visits, zoned, _scan_probed, k, "double")

@@ -2,10 +2,12 @@
 
 import itertools
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from nearshelf.llm import queries, segment_search
@@ -109,6 +111,22 @@ def test_an_index_learnt_from_a_sample_needs_few_probes_for_all_rows(spark, limi
     assert index.search(rows.where("vec_id = 0"), 1200, 1).count() == 1200
 
 
+def test_a_stored_index_answers_alike_reads_only_probed_partitions_and_takes_new_rows(spark, tmp_path):
+    units, folder = clustered(600, 10, 0.4).tolist(), str(tmp_path)
+    index, asking = LearnedIndex.build(table(spark, enumerate(units))), table(spark, [(0, units[0])])
+    index.save(folder)
+    with pytest.raises(AnalysisException, match="already exists"):
+        index.save(folder)
+    loaded, read = LearnedIndex.load(spark, folder), spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda vector: read.add(1) or vector, "array<double>", useArrow=False)
+    watched = replace(loaded, members=loaded.members.withColumn("vector", counting("vector")))
+    assert sorted(watched.search(asking, 5, 2).collect()) == sorted(index.search(asking, 5, 2).collect())
+    assert 0 < read.value < len(units) / 3
+
+    grown = loaded.with_rows(table(spark, [(1000, units[0]), *UNUSABLE]))
+    assert grown.size == 601 and grown.search(asking, 1, 1).first().vec_id == 1000
+
+
 def test_approximate_search_on_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300]), (4, [-3.0, 0.0, 4.0])]
     rows = table(spark, [*usable, (5, [0.0, -0.0]), (6, []), *UNUSABLE])
