@@ -25,13 +25,13 @@ from nearshelf.llm.vector_tiles import (
     Hits,
     Side,
     best_hits,
+    candidates_per_tile,
     finite_vectors,
     one_per_id,
     padded_matrix,
     row_slices,
     top_k_in_tiles,
 )
-from nearshelf.session import TILE_ROWS
 from nearshelf.sources.storage import checkpoint, measure, read_text, write_text
 
 _GRAPH_NEIGHBOURS = 10
@@ -202,7 +202,8 @@ class LearnedIndex:
 
     def _probe(self, queries: DataFrame, k: int, n_probe: int) -> DataFrame:
         """Small partitions share a zone of about half a tile, and a query travels once per zone."""
-        per_zone = max(self.router.partitions * TILE_ROWS.of(queries.sparkSession) // max(2 * self.size, 1), 1)
+        tile_rows = candidates_per_tile(queries.sparkSession, self.size)
+        per_zone = max(self.router.partitions * tile_rows // max(2 * self.size, 1), 1)
         visits = (
             checkpoint(_routed(queries, self.router, n_probe))
             .withColumn("zone", F.expr(f"explode(array_distinct(transform(probes, probe -> probe div {per_zone})))"))

@@ -5,20 +5,24 @@ Both sides have an ``id`` and a ``vector``. Shorter vectors count as padded with
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.llm.relational import attach
 from nearshelf.operators.ordering import first_rows
 from nearshelf.session import TILE_ROWS, task_count
+from nearshelf.sources.storage import measure
 
 _CELLS = 1 << 20
+# Every tile needs its own copy of the queries, which fewer candidates than these would not repay.
+_FEWEST_CANDIDATES = 1024
 
 
 def finite_vectors(rows: DataFrame, id_column: str, vector_column: str, component_type: str) -> DataFrame:
@@ -91,6 +95,11 @@ class Side:
 type TileSearch = Callable[[Side, Side, int], Iterator[Hits]]
 
 
+def candidates_per_tile(spark: SparkSession, candidates: int) -> int:
+    """As many as a tile may hold, or fewer if that would leave tasks without a tile."""
+    return min(max(math.ceil(candidates / task_count(spark)), _FEWEST_CANDIDATES), TILE_ROWS.of(spark))
+
+
 def top_k_in_tiles(
     queries: DataFrame, candidates: DataFrame, search: TileSearch, k: int, score_type: str, tile_rows: int | None = None
 ) -> DataFrame:
@@ -98,12 +107,11 @@ def top_k_in_tiles(
 
     A query meets the candidates of its ``zone``, or all if there is no such column. Each zone is cut
     into a grid by its own size, so a hot one takes many tasks, nothing is broadcast but those sizes,
-    and only the winners of a tile leave it.
+    and only the winners of a tile leave it. ``tile_rows`` asks for square tiles of that size.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     spark = queries.sparkSession
-    tile_rows = tile_rows or TILE_ROWS.of(spark)
 
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
@@ -115,19 +123,22 @@ def top_k_in_tiles(
             if found := list(search(tile.take(np.flatnonzero(asks)), offered, k)):
                 yield pa.record_batch(list(best_hits(found, k)), ["query_id", "vec_id", "score"])
 
-    asking, offered = queries.withColumn("asks", F.lit(True)), candidates.withColumn("asks", F.lit(False))
+    asking = queries.withColumns({"asks": F.lit(True), "lot": F.xxhash64("id")})
+    # The partition that a candidate was read from parts the rows of a repeated id, alike in every retry.
+    offered = candidates.withColumns({"asks": F.lit(False), "lot": F.xxhash64("id", F.spark_partition_id())})
     both = asking.unionByName(offered, allowMissingColumns=True)
     zoned = both if "zone" in both.columns else both.withColumn("zone", F.lit(0))
-    grids = zoned.groupBy("zone").agg(
-        F.expr(f"ceil(count_if(asks) / {tile_rows}) AS height"),
-        F.expr(f"ceil(count_if(NOT asks) / {tile_rows}) AS width"),
-    )
-    grid_row = "sequence(pmod(xxhash64(id), height) * width, (pmod(xxhash64(id), height) + 1) * width - 1)"
-    grid_column = "sequence(pmod(xxhash64(id), width), height * width - 1, width)"
+    counted = zoned.groupBy("zone").agg(F.expr("count_if(asks) AS asking"), F.expr("count_if(NOT asks) AS offered"))
+    sizes = measure(counted.where("asking > 0 AND offered > 0"), candidates=F.expr("coalesce(sum(offered), 0)"))
+    height = F.ceil(F.col("asking") / (tile_rows or TILE_ROWS.of(spark)))
+    width = F.ceil(F.col("offered") / (tile_rows or candidates_per_tile(spark, sizes.aggregates["candidates"])))
+    grid_row = "sequence(pmod(lot, height) * width, (pmod(lot, height) + 1) * width - 1)"
+    grid_column = "sequence(pmod(lot, width), height * width - 1, width)"
     hits = (
-        attach(zoned, grids.where("height * width > 0"), ["zone"], "inner")
+        attach(zoned, sizes, ["zone"], "inner")
+        .withColumns({"height": height, "width": width})
         .withColumn("tile", F.expr(f"explode(IF(asks, {grid_row}, {grid_column}))"))
-        .drop("height", "width")
+        .drop("asking", "offered", "height", "width", "lot")
         .repartition(task_count(spark), "zone", "tile")
         .groupBy("zone", "tile")
         .applyInArrow(search_tile, f"query_id bigint, vec_id bigint, score {score_type}")

@@ -14,7 +14,7 @@ from nearshelf.llm import queries, segment_search
 from nearshelf.llm.learned_partitions import LearnedIndex
 from nearshelf.llm.routing import Router, balanced_partition
 from nearshelf.llm.segment_search import highest_inner_products, quantise, search_by_segments, segment_statistics
-from nearshelf.llm.vector_tiles import Side
+from nearshelf.llm.vector_tiles import Hits, Side, top_k_in_tiles
 from tests.llm.support import stored, with_clashing_columns
 
 UNUSABLE = [(90, None), (91, [1.0, None]), (92, [math.nan, 1.0]), (93, [1.0, -math.inf]), (None, [1.0, 1.0])]
@@ -76,6 +76,16 @@ def test_exact_search_is_exact_among_ties_and_copies(spark, limits, tile_rows):
     assert sorted(map(tuple, found)) == list(ranked(matrix @ matrix.T, range(0, 450, 10), 10))
 
 
+@pytest.mark.parametrize("ids", ["id", "IF(id % 3 = 0, 0, id)"])
+def test_candidates_are_spread_over_the_tasks_even_if_an_id_repeats(spark, ids):
+    def tile_size(asking, offered, k):
+        yield Hits(asking.ids, offered.ids[:1], np.array([len(offered.ids)]))
+
+    rows = spark.range(0, 12_000, 1, 32).selectExpr(f"{ids} AS id", "array(id) AS vector")
+    sizes = [row.score for row in top_k_in_tiles(rows.where("id = 1"), rows, tile_size, 100, "bigint").collect()]
+    assert sum(sizes) == 12_000 and max(sizes) < 12_000 / 4
+
+
 def test_exact_search_on_odd_rows(spark):
     usable = [*[(0, [0.5, -0.001])] * 2, (1, [0.0, 0.0]), (2, []), (3, [1.0]), (4, [1e30, 0.0]), (5, [1e7, 0.0])]
     rows = table(spark, usable + UNUSABLE).withColumn("embedding", quantise(F.col("embedding"), 1024))
