@@ -80,6 +80,24 @@ class JaccardJoin:
             *self.members.columns, "IF(size = 0, doc_id, lowest) AS component_id"
         )
 
+    def link_counts(self) -> DataFrame:
+        """``components``, each row with the number of other rows that it links with as ``n_links``.
+
+        Equal sets are counted and never paired. Different ones cost what ``links`` costs. A text
+        without a word has no link, and each copy of a repeated row counts.
+        """
+        copies = measure(self.members.where("size > 0").groupBy("set_id").agg(F.count("*").alias("copies")))
+        ends = self.links().selectExpr("stack(2, a, b, b, a) AS (linked, set_id)")
+        counts = (
+            attach(ends, copies, ["set_id"], "inner")
+            .selectExpr("linked AS set_id", "copies")
+            .union(copies.rows.selectExpr("set_id", "copies - 1"))
+            .groupBy("set_id")
+            .agg(F.sum("copies").alias("n_links"))
+            .where("n_links > 0")
+        )
+        return attach(self.components(), counts, ["set_id"]).fillna(0, "n_links")
+
     def _may_link(self, one: str, other: str) -> Column:
         """Whether two holders of an n-gram could link if it were the rarest that they share."""
         most_overlap = F.least(f"{one}.remaining", f"{other}.remaining")

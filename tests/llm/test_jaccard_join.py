@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -73,6 +74,17 @@ def test_links_are_all_pairs_of_different_sets_with_their_overlaps(spark, monkey
     assert sorted(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("lowered", [{}, {"broadcast_bytes": 0}])
+def test_links_are_counted_per_document_with_all_copies(spark, limits, lowered):
+    texts = families(7, 80)
+    texts += [*texts[:1] * 40, *texts[1:4], None, None, "", " "]
+    ends = Counter(itertools.chain.from_iterable(all_links([shingles(text) for text in texts])))
+    with limits(**lowered):
+        counted = JaccardJoin.of(with_clashing_columns(documents(spark, texts), "n_links", "copies")).link_counts()
+        found = sorted(map(tuple, counted.select("doc_id", "size", "component_id", "n_links").collect()))
+    assert found == [(*row, ends[row[0]]) for row in brute_force(texts)]
+
+
 def test_a_large_family_is_connected_without_counting_all_its_pairs(spark, monkeypatch):
     counted, count_overlaps = [], JaccardJoin._count_overlaps
 
@@ -101,3 +113,4 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_components(documents(spark, []).coalesce(1)).collect() == []
+    assert JaccardJoin.of(documents(spark, []).coalesce(1)).link_counts().collect() == []
