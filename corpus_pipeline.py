@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nearshelf.llm import jaccard_join, language_id, line_dedup, secret_scan
 from nearshelf.llm.batches import use_small_batches
 from nearshelf.llm.queries import held_out, packing_manifest, read_table
-from nearshelf.sources.storage import scratch_folder, write_table
+from nearshelf.sources.storage import is_file, list_folder, scratch_folder
 
 
 def _with_new_text(edited: DataFrame) -> DataFrame:
@@ -62,13 +62,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def _finished_stages(spark: SparkSession, folder: str) -> int:
+    """How far the run that wrote ``folder`` got. Spark marks a table only once all of it is written."""
+    for count, (name, _) in reversed(list(enumerate(STAGES, 1))):
+        if is_file(spark, f"{folder}/{name}/_SUCCESS"):
+            return count
+    raise FileNotFoundError(f"{folder} holds no finished stage")
+
+
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume_from: str | None = None) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the last one's table.
 
     Each stage's table is written under its name in ``out_dir``, by default a new shared folder.
+    Nothing there is ever replaced: a name that is taken is an error before any work is done.
+    ``resume_from`` is the ``out_dir`` of a stopped run on the same documents; work then carries on
+    after the last stage which that run finished.
     """
     out_dir = out_dir or scratch_folder(spark)
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{out_dir}/{name}")
+    finished = _finished_stages(spark, resume_from) if resume_from else 0
+    remaining, present = STAGES[finished:], list_folder(spark, out_dir)
+    if taken := [name for name, _ in remaining if name in present]:
+        raise FileExistsError(f"{out_dir} already holds {', '.join(taken)}; choose another output folder")
+
+    if finished:
+        docs = spark.read.parquet(f"{resume_from}/{STAGES[finished - 1][0]}")
+    else:
+        docs = read_table(spark, sf_dir, "documents")
+    for name, stage in remaining:
+        stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
+        docs = spark.read.parquet(f"{out_dir}/{name}")
     return docs

@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tests.llm import test_jaccard_join, test_line_dedup
@@ -80,3 +81,35 @@ def test_everything_left_is_packed(tables):
 
 def test_an_empty_corpus_passes_through(spark, schema, tmp_path):
     assert run_on(spark, tmp_path, [], schema) == [[]] * 6
+
+
+def test_a_stopped_run_is_resumed_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started, broken = [], {"second"}
+
+    def stage(name):
+        def append_name(spark, docs, sf_dir):
+            started.append(name)
+            suffix = "string(raise_error('stopped'))" if name in broken else f"' {name}'"
+            return docs.selectExpr(f"concat(text, {suffix}) AS text")
+
+        return name, append_name
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second"), stage("third")])
+    pq.write_table(pa.table({"text": ["given"]}), tmp_path / "documents.parquet")
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/one")
+    broken.clear()
+    resumed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/two", resume_from=f"{tmp_path}/one")
+    assert [row.text for row in resumed.collect()] == ["given first second third"]
+    assert corpus_pipeline.run(spark, str(tmp_path), resume_from=f"{tmp_path}/two").collect() == resumed.collect()
+    assert started == ["first", "second", "second", "third"]
+    with pytest.raises(FileNotFoundError, match="no finished stage"):
+        corpus_pipeline.run(spark, str(tmp_path), resume_from=f"{tmp_path}/mistyped")
+
+
+def test_nothing_in_the_output_folder_is_replaced(spark, tmp_path):
+    (tmp_path / "secret_scan").mkdir()
+    (tmp_path / "secret_scan" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="secret_scan"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path))
+    assert [path.name for path in tmp_path.rglob("*")] == ["secret_scan", "notes.txt"]
