@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable
+from collections.abc import Hashable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,20 @@ import pyarrow as pa
 from nearshelf.defaults import DECIMALS
 
 _CHUNK_CELLS = 2_000_000
+_GATHERED_ROWS, _GATHERED_BYTES = 8192, 1 << 25
+
+
+def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in the same order in large batches, for work whose cost or output is per batch."""
+    held, rows, size = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        rows, size = rows + len(batch), size + batch.nbytes
+        if rows >= _GATHERED_ROWS or size >= _GATHERED_BYTES:
+            whole, held, rows, size = batch if len(held) == 1 else pa.concat_batches(held), [], 0, 0
+            yield whole
+    if held:
+        yield held[0] if len(held) == 1 else pa.concat_batches(held)
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

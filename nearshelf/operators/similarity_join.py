@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from nearshelf.functions.matrices import gathered
 from nearshelf.functions.scoring import Block, Match, matching_pairs
 from nearshelf.functions.vectors import finite_components
 from nearshelf.operators.joins import lookup_join
@@ -93,6 +94,9 @@ def _broadcast_join(queries: DataFrame, items: DataFrame, match: Match, count_it
             sizes.append(len(offered.units))
             return offered
 
+        # Shelves, lists and thinning reduce one batch at a time, and would get little out of a small one.
+        if match.per or match.within or match.thin:
+            batches = gathered(batches)
         for pairs in matching_pairs(Block(*shared.value), map(counted, batches), match):
             yield pairs.append_column("items", pa.nulls(len(pairs), pa.int64()))
         if count_items:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nearshelf.defaults import DIM
-from nearshelf.functions.matrices import finite_rows, from_matrix, to_matrix, unit_rows
+from nearshelf.functions.matrices import finite_rows, from_matrix, gathered, to_matrix, unit_rows
 from nearshelf.functions.vectors import has_direction, is_usable, l2_norm, vector_status
 from nearshelf.session import task_count
 
@@ -56,7 +56,7 @@ def on_all_cores(scanned: DataFrame) -> DataFrame:
 
 
 def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    return ((rows, matrix) for rows, matrix in map(finite_rows, batches) if len(matrix))
+    return ((rows, matrix) for rows, matrix in map(finite_rows, gathered(batches)) if len(matrix))
 
 
 def with_computed(vectors: DataFrame, compute: Callable[..., tuple], added: str, *inputs: str) -> DataFrame:
@@ -146,7 +146,7 @@ def sum_over_tasks(
     sums = vectors.coalesce(tasks).mapInArrow(lambda batches: add_up(statistics(batches)), schema)
     while tasks > _FAN_IN:
         tasks = math.ceil(tasks / _FAN_IN)
-        gathered = sums.withColumn("task", F.spark_partition_id()).repartition(tasks, "task")
-        sums = gathered.mapInArrow(lambda batches: add_up(totals(batches)), schema)
+        fewer = sums.withColumn("task", F.spark_partition_id()).repartition(tasks, "task")
+        sums = fewer.mapInArrow(lambda batches: add_up(totals(batches)), schema)
     collected = sums.toArrow()
     return sum(totals(collected.combine_chunks().to_batches())) if len(collected) else None

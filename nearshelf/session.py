@@ -40,6 +40,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Workers exchange gigabytes with their executor, and loopback TCP can stall under that load.
     "spark.python.unix.domain.socket.enabled": "true",
+    # A batch of this size stays in the processor's cache, and is scored while the next one is being written.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2000k",
     # Recording the call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

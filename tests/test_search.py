@@ -11,6 +11,7 @@ from nearshelf.functions.pair_filters import above_min_price
 from nearshelf.functions.scoring import Block, Match, matching_pairs
 from nearshelf.operators import search
 from nearshelf.operators.requests import attach_lists, nest_responses, result_lists
+from nearshelf.operators.similarity_join import similarity_join
 from nearshelf.sources.tables import PRODUCTS, SAVED_QUERIES
 from tests.support import frame, ranking, units_of
 
@@ -105,3 +106,10 @@ def test_a_task_keeps_what_brute_force_keeps(seed, size, batch_size, k, at_least
         allowed = (scores >= at_least) & (prices > floors[query]) & (np.isin(lists, probes[query]) | (not probing))
         expected += [(query, item, scores[item]) for item in ranking(scores) if allowed[item]][:k]
     assert sorted((row["query_id"], row["row_id"], row["similarity"]) for row in kept) == sorted(expected)
+
+
+@pytest.mark.parametrize(("match", "winners"), [(Match(3), 3), (Match(3, per="shelf"), 30)])
+def test_only_winners_leave_a_task_that_reads_many_small_batches(spark, match, winners):
+    vector = "transform(sequence(1, 384), at -> double(hash(id, at))) AS vector"
+    items = spark.range(0, 4000, 1, 1).selectExpr("id AS row_id", "id % 10 AS shelf", vector)
+    assert similarity_join(spark.range(1).selectExpr("id AS query_id", vector), items, match).count() == winners
