@@ -21,7 +21,7 @@ _FRAGMENT_STARTS = np.arange(FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // FR
 _SET = "array<struct<set_id: bigint, size: bigint, segments: array<array<bigint>>, signature: array<bigint>>>"
 
 
-def _hashed_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+def hashed_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes in ascending order."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     tokens = split.flatten()
@@ -79,7 +79,7 @@ def shingle_sets(texts: DataFrame, words: int, fragments: int = FRAGMENTS) -> Da
     def describe(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             for part in slices_by_size(pc.binary_length(column).to_numpy(), SMALL_CHUNK_BYTES):
-                sets = _describe(list(_hashed_sets(column[part], words)), fragments)
+                sets = _describe(list(hashed_sets(column[part], words)), fragments)
                 yield pa.ListArray.from_arrays(np.arange(len(sets) + 1), sets)
 
     return texts.select(*texts.drop("text").columns, F.inline_outer(describe(whole_text("text"))))
