@@ -7,18 +7,24 @@ from pyspark.sql import functions as F
 
 from nearshelf.llm import (
     bpe,
+    filter_audit,
     jaccard_join,
     language_id,
     line_dedup,
+    minhash_dedup,
     packing,
     secret_scan,
     segment_search,
+    text_filters,
     token_counts,
     tool_calls,
 )
 from nearshelf.llm.batches import whole_text
 from nearshelf.llm.learned_partitions import LearnedIndex
 from nearshelf.llm.pretokens import tokenizer_file
+from nearshelf.llm.vector_codes import Codebooks
+from nearshelf.operators.joins import lookup_join
+from nearshelf.sources.storage import checkpoint
 
 # One vocabulary in two formats, and the id that ends each document in a training sequence.
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -122,3 +128,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as canonical JSON records, for a table whose assistants have no tools."""
     return tool_calls.format_chats(read_table(spark, data_dir, "conversations"), tools={})
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding as eight codes, with the error that this leaves in it and in all of its label."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = Codebooks.train(embeddings)
+    coded = checkpoint(codebooks.encode(embeddings).drop("embedding"))
+    per_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return lookup_join(coded, per_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256).alias("codebooks_sha256"),
+    )
+
+
+def minhash_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies by its word pairs, and whether it is the one of them to keep."""
+    return minhash_dedup.minhash_components(read_table(spark, data_dir, "documents"), words=2)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five text filters removes at each step of every order of applying them."""
+    verdicts = text_filters.judge_texts(read_table(spark, data_dir, "documents"))
+    labelled = text_filters.with_labels(verdicts, read_table(spark, data_dir, "labels"))
+    return filter_audit.audit_filters(labelled, text_filters.FILTERS, labels=text_filters.LABELS)

@@ -1,4 +1,4 @@
-"""DuckDB statements that compute, by brute force, what two of the queries return."""
+"""DuckDB statements that compute, by brute force, what some of the queries return."""
 
 HIGHEST_INNER_PRODUCTS = """
 WITH quantised AS (
@@ -16,7 +16,9 @@ FROM scored
 QUALIFY rank <= 10
 """
 
-NEAR_DUPLICATE_COMPONENTS = r"""
+
+def _components(words: int) -> str:
+    return rf"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
@@ -24,7 +26,7 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+           unnest([array_to_string(words[i:i + {words - 1}], ' ') FOR i IN range(1, greatest(len(words) - {words - 2}, 2))]) AS shingle
     FROM worded
     WHERE len(words) > 0
 ), sizes AS (
@@ -44,3 +46,86 @@ WITH RECURSIVE worded AS (
 )
 SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
 """
+
+
+NEAR_DUPLICATE_COMPONENTS = _components(words=5)
+
+WORD_PAIR_COMPONENTS = f"SELECT *, doc_id = component_id AS kept FROM ({_components(words=2)})"
+
+
+def _assigned(turn: int) -> str:
+    return f"""assigned_{turn} AS MATERIALIZED (
+    SELECT vec_id, part, entry, sum((c.value - b.value) * (c.value - b.value))::BIGINT AS distance
+    FROM components c JOIN books_{turn} b USING (part, place)
+    GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+)"""
+
+
+def _recentred(turn: int) -> str:
+    return f"""books_{turn + 1} AS MATERIALIZED (
+    SELECT part, entry, place, coalesce(mean, value) AS value
+    FROM books_{turn} LEFT JOIN (
+        SELECT part, entry, place, floor(sum(value) / count(*))::BIGINT AS mean
+        FROM assigned_{turn} JOIN components USING (vec_id, part) GROUP BY ALL
+    ) USING (part, entry, place)
+)"""
+
+
+EMBEDDING_CODES = f"""
+WITH finite AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY vec_id) - 1 AS position
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), components AS MATERIALIZED (
+    SELECT vec_id, position, place // (len(embedding) // 8) AS part, place,
+           floor(4096 * embedding[place + 1]::DOUBLE)::BIGINT AS value
+    FROM (SELECT *, unnest(range(len(embedding))) AS place FROM finite)
+), books_0 AS MATERIALIZED (
+    SELECT part, position AS entry, place, value FROM components WHERE position < 16
+), {", ".join(f"{_assigned(turn)}, {_recentred(turn)}" for turn in range(6))}, {_assigned(6)}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error,
+       (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(value::VARCHAR, ',' ORDER BY part, entry, place)) FROM books_6) AS codebooks_sha256
+FROM assigned_6 JOIN finite USING (vec_id)
+GROUP BY vec_id, label
+"""
+
+FILTER_INTERACTIONS = r"""
+WITH worded AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 50, 'A', ''),
+        if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+    ) AS failed
+    FROM worded
+), kinds AS (
+    SELECT part, failed, quality = 1 AS good, toxic = 1 AS bad, count(*) AS n
+    FROM judged LEFT JOIN labels USING (doc_id) GROUP BY ALL
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), orders AS (
+    SELECT a.letter || b.letter || c.letter || d.letter || e.letter AS filter_order
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.letter, b.letter, c.letter, d.letter, e.letter])) = 5
+), fates AS (
+    SELECT *, instr(filter_order, letter)::INT AS step,
+           coalesce(list_min([i FOR i IN range(1, 6) IF contains(failed, filter_order[i])]), 6) AS removed_at
+    FROM kinds, orders, letters
+), steps AS (
+    SELECT part, filter_order, step, letter,
+           sum(if(removed_at > step, n, 0))::BIGINT AS kept,
+           sum(if(removed_at = step, n, 0))::BIGINT AS removed,
+           sum(if(removed_at < step AND contains(failed, letter), n, 0))::BIGINT AS redundant,
+           sum(if(failed = letter, n, 0))::BIGINT AS unique_fails,
+           sum(if(removed_at = step AND good, n, 0))::BIGINT AS good_lost,
+           sum(if(removed_at = step AND bad, n, 0))::BIGINT AS toxic_lost
+    FROM fates GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM steps
+"""

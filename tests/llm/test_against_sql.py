@@ -8,9 +8,14 @@ from tests.support import assert_same_rows, rows_of, run_sql
 STATEMENTS = {
     queries.exact_neighbours: queries_sql.HIGHEST_INNER_PRODUCTS,
     queries.near_duplicate_groups: queries_sql.NEAR_DUPLICATE_COMPONENTS,
+    queries.compressed_embeddings: queries_sql.EMBEDDING_CODES,
+    queries.minhash_duplicate_groups: queries_sql.WORD_PAIR_COMPONENTS,
+    queries.filter_interactions: queries_sql.FILTER_INTERACTIONS,
 }
 
 
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_the_query_equals_its_sql(spark, medium_dir, query):
-    assert_same_rows(rows_of(query(spark, medium_dir)), run_sql(STATEMENTS[query], medium_dir).to_pylist())
+def test_the_query_equals_its_sql(spark, request, tables, query):
+    data_dir = request.getfixturevalue(tables)
+    assert_same_rows(rows_of(query(spark, data_dir)), run_sql(STATEMENTS[query], data_dir).to_pylist())
