@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 from nearshelf.defaults import DIM, GRAPH_BREADTH, GRAPH_LINKS, OVERFETCH, SEED, TOP_K
 from nearshelf.functions.vectors import l2_normalize, to_distance
 from nearshelf.jobs import Results
-from nearshelf.jobs.index_build import BuildSettings, build_index, current_index
+from nearshelf.jobs.index_build import BuildSettings, build_index, current_index, record_catalog
 from nearshelf.jobs.index_store import StoredIndex
 from nearshelf.operators import clustering, updates
-from nearshelf.operators.catalog import DETAILS, catalog_fingerprint
+from nearshelf.operators.catalog import DETAILS
 from nearshelf.operators.graph_index import build_graph
-from nearshelf.operators.list_index import ann_top_k, file_products
+from nearshelf.operators.list_index import ann_top_k, file_products, indexed_exact_top_k
 from nearshelf.operators.rebalancing import split_lists
 from nearshelf.operators.search import enrich_products
 from nearshelf.operators.tuning import tune_index
 from nearshelf.operators.vectors import mean_unit_vectors, on_all_cores, unit_vectors
 from nearshelf.sources.ledger import Ledger
-from nearshelf.sources.storage import checkpoint, measure, write_sorted, write_table, write_tables
+from nearshelf.sources.storage import checkpoint, measure, write_new, write_sorted, write_table, write_tables
 from nearshelf.sources.tables import LIST_CENTROIDS, PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES
 
 
@@ -44,9 +44,10 @@ def build_ann_index(
     text_recall: float = BuildSettings.text_recall,
     folder_per_list: bool = False,
     dim: int = DIM,
+    lists_per_cell: int = BuildSettings.lists_per_cell,
 ) -> StoredIndex:
     """Learn centroids from the catalog and store a list index whose searches reach the recalls by default."""
-    settings = BuildSettings(n_lists, seed, recall, text_recall, folder_per_list, dim)
+    settings = BuildSettings(n_lists, seed, recall, text_recall, folder_per_list, dim, lists_per_cell)
     return build_index(PRODUCTS.read(spark, products_path), index_dir, settings)
 
 
@@ -57,26 +58,38 @@ def sync_ann_index(
     index_dir: str,
     settings: BuildSettings = BuildSettings(),
     k: int = TOP_K * OVERFETCH,
+    reread: bool = False,
 ) -> Results:
     """Start a search service: reuse its index if catalog and settings are unchanged, else rebuild it.
 
-    The saved queries are then answered from the stored index and its own product lookup.
+    The saved queries are then answered from the stored index and its own product lookup, as they were
+    built from this catalog: changes that other jobs have stored since play no part. ``reread`` checks
+    every catalog file, even if its size and modification time are the known ones.
     """
     before = StoredIndex.find(spark, index_dir)
-    stored = current_index(PRODUCTS.read(spark, products_path), index_dir, settings)
-    index = stored.load()
+    stored = current_index(PRODUCTS.read(spark, products_path), index_dir, settings, reread=reread)
+    index = stored.first_of_build.as_built
     nearest = ann_top_k(SAVED_QUERIES.read(spark, queries_path), index, k, dim=settings.dim)
     hits = enrich_products(nearest, index.lookup).withColumn("similarity", to_distance(F.col("distance")))
     summary = spark.sql("SELECT ? AS rebuilt, ? AS version", [stored != before, stored.version])
     return {"hits": hits.drop("distance"), "summary": summary}
 
 
+def search_index_exactly(
+    spark: SparkSession, queries_path: str, index_dir: str, out_dir: str, k: int = TOP_K
+) -> Results:
+    """Store each saved query's true nearest products, reading only those lists of an index that may hold one."""
+    stored = StoredIndex.open(spark, index_dir)
+    queries, dim = SAVED_QUERIES.read(spark, queries_path), stored.notes["settings"]["dim"]
+    return {"hits": write_new(indexed_exact_top_k(queries, stored.load(), k, dim), f"{out_dir}/hits")}
+
+
 def assign_index_lists(
     spark: SparkSession, products_path: str, centroids_path: str, index_dir: str, dim: int = DIM
 ) -> StoredIndex:
     """Store a list index with given centroids, with one folder of unit vectors per list."""
     products, settings = PRODUCTS.read(spark, products_path), BuildSettings(folder_per_list=True, dim=dim)
-    notes = {"catalog": catalog_fingerprint(products, dim), "settings": asdict(settings), "learnt": False}
+    notes = {**record_catalog(products, index_dir, dim), "settings": asdict(settings), "learnt": False}
     index = file_products(on_all_cores(products), _given_centroids(spark, centroids_path, dim), dim)
     units = index.members.withColumn("vector", l2_normalize("vector"))
     return StoredIndex.save(replace(index, members=units), index_dir, notes)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 
 from nearshelf.defaults import DIM, SEED
 from nearshelf.jobs.index_store import StoredIndex
-from nearshelf.operators.catalog import catalog_fingerprint
-from nearshelf.operators.clustering import learn_centroids
+from nearshelf.operators.catalog import product_hash
+from nearshelf.operators.clustering import LISTS_PER_CELL, learn_centroids
 from nearshelf.operators.list_index import ListIndex, file_products
 from nearshelf.operators.recall import with_measured_efforts
 from nearshelf.operators.vectors import on_all_cores, product_vectors
-from nearshelf.sources.storage import concurrently
+from nearshelf.sources.manifest import Manifest
+from nearshelf.sources.storage import concurrently, unused_name
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,8 @@ class BuildSettings:
     ``recall``, ``text_recall``: what the default effort finds of the twenty nearest products, for
     query vectors that lie among the products and for ones that point anywhere.
     ``folder_per_list``: worth it from a few thousand products per list; otherwise lists share sorted files.
+    ``lists_per_cell``: centroids are learnt in coarse cells of at least this many; with fewer than
+    twice as many lists there is one cell, which is plain k-means.
     """
 
     n_lists: int | None = None
@@ -32,39 +35,47 @@ class BuildSettings:
     text_recall: float = 0.92
     folder_per_list: bool = False
     dim: int = DIM
+    lists_per_cell: int = LISTS_PER_CELL
 
 
-def build_index(
-    products: DataFrame, index_dir: str, settings: BuildSettings, fingerprint: dict | None = None
-) -> StoredIndex:
-    """Learn an index and store it as the folder's next version, with its catalog's fingerprint."""
+def record_catalog(products: DataFrame, index_dir: str, dim: int) -> dict:
+    """Write a manifest of a scanned catalog's files beside the index, and return the notes that refer to it."""
+    name = f"manifests/{unused_name()}"
+    content = Manifest(products.sparkSession, f"{index_dir}/{name}").record(products, product_hash(dim))
+    return {"manifest": name, "catalog": content._asdict()}
+
+
+def build_index(products: DataFrame, index_dir: str, settings: BuildSettings) -> StoredIndex:
+    """Learn an index and store it as the folder's next version, with a manifest of its catalog."""
     spread, dim = on_all_cores(products), settings.dim
-    fingerprint, centroids = concurrently(
+    vectors = product_vectors(spread, dim=dim)
+    origin, centroids = concurrently(
         products.sparkSession,
-        fingerprint=lambda: fingerprint or catalog_fingerprint(products, dim),
-        centroids=lambda: learn_centroids(product_vectors(spread, dim=dim), settings.n_lists, settings.seed, dim),
+        origin=lambda: record_catalog(products, index_dir, dim),
+        centroids=lambda: learn_centroids(vectors, settings.n_lists, settings.seed, dim, settings.lists_per_cell),
     ).values()
 
     def tune(stored: ListIndex) -> ListIndex:
-        return with_measured_efforts(stored, fingerprint["products"], settings.recall, settings.text_recall, dim)
+        return with_measured_efforts(stored, origin["catalog"]["rows"], settings.recall, settings.text_recall, dim)
 
-    notes = {"catalog": fingerprint, "settings": asdict(settings), "learnt": True}
+    notes = {**origin, "settings": asdict(settings), "learnt": True}
     return StoredIndex.save(file_products(spread, centroids, dim), index_dir, notes, tune)
 
 
 def current_index(
-    products: DataFrame, index_dir: str, settings: BuildSettings | None = None, dim: int = DIM
+    products: DataFrame, index_dir: str, settings: BuildSettings | None = None, dim: int = DIM, reread: bool = False
 ) -> StoredIndex:
-    """The stored index if it came from this very catalog, which takes one scan to tell; else a new one.
+    """The stored index if it came from the rows that this catalog holds; else a new one.
 
-    With ``settings`` it must also have been learnt with those. Without, it keeps its own but for ``dim``.
+    Only catalog files that are new or changed are read to tell, or with ``reread`` all of them. With
+    ``settings`` the index must also have been learnt with those. Without, it keeps its own but for ``dim``.
     """
     stored = StoredIndex.find(products.sparkSession, index_dir)
     if stored is None:
         return build_index(products, index_dir, settings or BuildSettings(dim=dim))
     built_with = BuildSettings(**stored.notes["settings"])
     wanted = settings or replace(built_with, dim=dim)
-    if wanted != built_with or (settings and not stored.notes["learnt"]):
-        return build_index(products, index_dir, wanted)
-    fingerprint = catalog_fingerprint(products, wanted.dim)
-    return stored if fingerprint == stored.notes["catalog"] else build_index(products, index_dir, wanted, fingerprint)
+    suits = wanted == built_with and (settings is None or stored.notes["learnt"]) and "manifest" in stored.notes
+    if suits and stored.manifest.matches(products, product_hash(wanted.dim), reread):
+        return stored
+    return build_index(products, index_dir, wanted)

@@ -16,9 +16,10 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from nearshelf.operators.clustering import Centroids
-from nearshelf.operators.list_index import ListIndex
+from nearshelf.operators.list_index import ListIndex, list_radii
 from nearshelf.operators.updates import apply_index_changes, index_changes, latest_changes, newer_than
 from nearshelf.sources.ledger import Ledger, Log
+from nearshelf.sources.manifest import Manifest
 from nearshelf.sources.storage import checkpoint, concurrently, write_sorted, write_table, write_tables
 
 _PRODUCT = "row_id bigint, product_id string, name string, category string, price double"
@@ -27,6 +28,7 @@ _SCHEMAS = {
     "centroids": "list_id bigint, centroid array<double>",
     "lists": f"{_PRODUCT}, vector array<double>, similarity double, list_id bigint",
     "lookup": f"{_PRODUCT}, update_id bigint",
+    "radii": "list_id bigint, similarity double",
     "folded_changes": "row_id bigint, op string, changed_at timestamp_ntz, update_id bigint",
 }
 
@@ -50,7 +52,7 @@ class StoredIndex:
     ) -> StoredIndex:
         """Store an index as the next version, with the efforts that ``tune`` finds for the stored lists.
 
-        ``notes`` hold the fingerprint of its ``catalog`` and its build ``settings``.
+        ``notes`` name the ``manifest`` of its catalog and hold its build ``settings``.
         """
         spark = index.members.sparkSession
         versions = Ledger(spark, index_dir)
@@ -58,9 +60,18 @@ class StoredIndex:
         folder = versions.path(version)
         write_lists = write_table if notes["settings"]["folder_per_list"] else write_sorted
         centroids = index.centroids.table.selectExpr("list_id", "vector AS centroid")
+
+        def store_lists() -> ListIndex:
+            members = write_lists(index.members, f"{folder}/lists", "list_id")
+            return concurrently(
+                spark,
+                tuned=lambda: tune(replace(index, members=members)),
+                radii=lambda: write_table(list_radii(members), f"{folder}/radii"),
+            )["tuned"]
+
         tuned = concurrently(
             spark,
-            lists=lambda: tune(replace(index, members=write_lists(index.members, f"{folder}/lists", "list_id"))),
+            lists=store_lists,
             others=lambda: write_tables(folder, centroids=centroids, lookup=index.lookup, **other_tables),
         )["lists"]
         efforts = {"n_probe": tuned.n_probe, "text_n_probe": tuned.text_n_probe}
@@ -89,6 +100,16 @@ class StoredIndex:
     def notes(self) -> dict:
         return Ledger(self.spark, self.index_dir).notes(self.version)
 
+    @property
+    def manifest(self) -> Manifest:
+        """The files of the catalog that this version's build came from."""
+        return Manifest(self.spark, f"{self.index_dir}/{self.notes['manifest']}")
+
+    @property
+    def first_of_build(self) -> StoredIndex:
+        """The version that holds exactly that catalog, before any compaction."""
+        return replace(self, version=self.notes["build"])
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.folder}/{name}")
 
@@ -113,7 +134,7 @@ class StoredIndex:
     def as_built(self) -> ListIndex:
         """The index without the changes that came after this version."""
         centroids = Centroids.of(self.table("centroids"), dim=self.notes["settings"]["dim"])
-        return ListIndex(centroids, self.table("lists"), self.table("lookup"), **self.notes["efforts"])
+        return ListIndex(centroids, *map(self.table, ("lists", "lookup", "radii")), **self.notes["efforts"])
 
     def changes_from(self, updates: DataFrame) -> DataFrame:
         """What to store for a feed of catalog updates."""

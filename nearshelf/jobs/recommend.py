@@ -85,11 +85,15 @@ def recommend_ann(
     n_probe: int | None = None,
     load_model: ModelLoader = load_stand_in_model,
     dim: int = DIM,
+    reread: bool = False,
 ) -> Results:
-    """Answer every text request from a stored index, which is built first unless it matches the catalog."""
+    """Answer every text request from a stored index, which is built first unless it matches the catalog.
+
+    Of the catalog, only files that the index does not know are read, or with ``reread`` all of them.
+    """
     check_k(k)
     requests = SEARCH_REQUESTS.read(spark, requests_path)
-    stored = current_index(PRODUCTS.read(spark, products_path), index_dir, dim=dim)
+    stored = current_index(PRODUCTS.read(spark, products_path), index_dir, dim=dim, reread=reread)
     lists = approximate_lists(embedded_texts(requests, load_model, dim), stored.load(), k, min_price, n_probe, dim)
     return _respond(requests, lists, out_dir, APPROXIMATE_LABEL)
 

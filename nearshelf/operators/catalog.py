@@ -81,13 +81,16 @@ def catalog_profile(products: DataFrame, dim: int = DIM) -> DataFrame:
     )
 
 
-def catalog_fingerprint(products: DataFrame, dim: int = DIM) -> dict[str, int]:
-    """The number of ``products`` and a ``checksum`` that any changed value alters, but no reordering."""
+def details_hash() -> Column:
+    """A hash of a product's details, in which null equals null and NaN equals NaN."""
     # The hash passes over nulls, so it is told where they are.
-    nulls = [*map(F.isnull, DETAILS), F.when(~is_usable("embedding", dim), F.to_json(F.struct("embedding")))]
-    row_hash = F.xxhash64("row_id", *DETAILS, "embedding", *nulls).cast("decimal(38, 0)")
-    count, checksum = products.select(F.count("*"), F.sum(row_hash)).first()
-    return {"products": count, "checksum": int(checksum or 0)}
+    return F.xxhash64(*DETAILS, *map(F.isnull, DETAILS))
+
+
+def product_hash(dim: int = DIM) -> Column:
+    """A hash of a whole product, which any changed value alters."""
+    flawed = F.when(~is_usable("embedding", dim), F.to_json(F.struct("embedding")))
+    return F.xxhash64("row_id", details_hash(), "embedding", flawed)
 
 
 def category_index(products: DataFrame, chunk_size: int = 4096) -> DataFrame:

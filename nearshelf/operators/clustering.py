@@ -2,7 +2,8 @@
 
 Centroids are a table of any size. While they are small they are broadcast as well, which changes
 how the work is done but never its outcome. If they have a column ``cell``, so do the vectors, and
-a vector meets only the centroids of its own cell.
+a vector meets only the centroids of its own cell. Otherwise it gets the nearest of all, though the
+triangle inequality spares it most comparisons wherever the vectors form tight clusters.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM, SEED
+from nearshelf.functions.bounds import CellBounds
 from nearshelf.functions.matrices import from_matrix, nearest_rows, rounded, split_by_key, to_matrix, unit_rows
 from nearshelf.functions.scoring import Match
 from nearshelf.functions.vectors import has_direction, is_usable, l2_normalize
+from nearshelf.operators.block_search import top_matches_in_blocks
 from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.ordering import first_row, numbered
 from nearshelf.operators.similarity_join import rank_matches, tiled_similarity_join
@@ -31,10 +35,11 @@ from nearshelf.operators.vectors import (
     sum_over_tasks,
     with_computed,
 )
+from nearshelf.session import TILE_ROWS
 from nearshelf.sources.storage import cached, checkpoint, measure
 
 # Comparing a vector with this many centroids costs about as much as reading it.
-_LISTS_PER_CELL = 256
+LISTS_PER_CELL = 256
 _PASSES = 4
 
 
@@ -61,6 +66,11 @@ class Centroids:
         table = spark.createDataFrame(rows.append_column("vector", from_matrix(units)))
         return cls(table, len(units), spark.sparkContext.broadcast((rows, units)))
 
+    @cached_property
+    def bounds(self) -> Broadcast[CellBounds]:
+        """What lets a vector skip most of the ``shared`` centroids."""
+        return self.table.sparkSession.sparkContext.broadcast(CellBounds.of(self.shared.value[1]))
+
 
 def _cell_of(rows: DataFrame) -> list[str]:
     return ["cell"] if "cell" in rows.columns else []
@@ -86,11 +96,19 @@ def nearest_lists(vectors: DataFrame, centroids: Centroids, n: int = 1, by: str
     cell, shared = _cell_of(centroids.table), centroids.shared
     if shared is None or centroids.count == 0:
         asking = vectors.selectExpr(by, "vector", *(f"array({name}) AS probes" for name in cell))
-        return vectors.join(join_nearest_lists(asking, centroids.table, n, by, *cell).hint("shuffle_hash"), by)
+        # Bounds cost shuffles of their own, which the centroids of a single tile would not repay.
+        if cell or centroids.count <= max(TILE_ROWS.of(vectors.sparkSession), n * n):
+            nearest = join_nearest_lists(asking, centroids.table, n, by, *cell)
+        else:
+            nearest = _join_nearest_in_cells(asking, centroids, n, by)
+        return vectors.join(nearest.hint("shuffle_hash"), by)
+
+    bounds = None if cell else centroids.bounds
 
     def assign(matrix: np.ndarray, *cells: pa.Array) -> tuple:
         (rows, targets), units = shared.value, unit_rows(matrix)
-        list_ids, nearest = rows["list_id"].to_numpy(), _nearest(rows, targets, units, n, *cells)
+        nearest = _nearest(rows, targets, units, n, *cells) if cells else bounds.value.nearest(units, targets, n)[0]
+        list_ids = rows["list_id"].to_numpy()
         similarity = rounded(np.einsum("ij,ij->i", units, targets[nearest[:, 0]]))
         offsets = np.concatenate([[0], (nearest >= 0).sum(axis=1).cumsum()])
         return list_ids[nearest[:, 0]], similarity, pa.ListArray.from_arrays(offsets, list_ids[nearest[nearest >= 0]])
@@ -103,14 +121,30 @@ def join_nearest_lists(
 ) -> DataFrame:
     """``list_id``, ``similarity`` and ``probes`` per value of ``by``, for any number of centroids."""
     match = Match(n, within=within, item_id="list_id")
-    return (
-        rank_matches(tiled_similarity_join(vectors, centroids, match), match, by)
-        .groupBy(by)
-        .agg(
-            F.expr("min_by(list_id, rank) AS list_id"),
-            F.expr("max(similarity) AS similarity"),
-            F.expr("sort_array(collect_list((rank, list_id))).list_id AS probes"),
-        )
+    return _as_probes(rank_matches(tiled_similarity_join(vectors, centroids, match), match, by), by)
+
+
+def _join_nearest_in_cells(vectors: DataFrame, centroids: Centroids, n: int, by: str) -> DataFrame:
+    """Like ``join_nearest_lists``, but a vector goes only to the cells of centroids that it cannot rule out."""
+    listed = centroids.table.selectExpr("list_id AS row_id", "vector")
+    cells = learn_centroids(listed, math.isqrt(centroids.count), dim=len(listed.first().vector))
+    placed = checkpoint(nearest_lists(listed, cells))
+    radii = placed.groupBy("list_id").agg(F.min("similarity").alias("least_similarity"))
+    blocks = cells.table.join(radii, "list_id").withColumnRenamed("list_id", "cell")
+    items = placed.selectExpr("row_id AS list_id", "list_id AS cell", "vector")
+
+    cells_per_tile = max(1, TILE_ROWS.of(vectors.sparkSession) * cells.count // centroids.count)
+    join = partial(tiled_similarity_join, lists_per_zone=cells_per_tile)
+    probing = nearest_lists(vectors, cells, by=by).select(by, "vector", "probes")
+    match = Match(n, within="cell", item_id="list_id")
+    return _as_probes(top_matches_in_blocks(probing, blocks, items, match, by, join), by)
+
+
+def _as_probes(ranked: DataFrame, by: str) -> DataFrame:
+    return ranked.groupBy(by).agg(
+        F.expr("min_by(list_id, rank) AS list_id"),
+        F.expr("max(similarity) AS similarity"),
+        F.expr("sort_array(collect_list((rank, list_id))).list_id AS probes"),
     )
 
 
@@ -180,12 +214,19 @@ def _member_sums(vectors: DataFrame, centroids: pa.Table, targets: np.ndarray) -
     return sum_over_tasks(vectors, member_sums)
 
 
-def learn_centroids(vectors: DataFrame, n_lists: int | None = None, seed: int = SEED, dim: int = DIM) -> Centroids:
+def learn_centroids(
+    vectors: DataFrame,
+    n_lists: int | None = None,
+    seed: int = SEED,
+    dim: int = DIM,
+    lists_per_cell: int = LISTS_PER_CELL,
+) -> Centroids:
     """Learn at most ``n_lists`` centroids from all vectors; by default the square root of their number.
 
     The vectors are first divided among coarse cells, about the square root of the lists but with at
-    least 256 lists each, and every cell learns its share of the centroids by itself. A pass therefore
-    compares a vector with few centroids, and lists with close ids, which count from 0, tend to be alike.
+    least ``lists_per_cell`` each, and every cell learns its share of the centroids by itself. A pass
+    therefore compares a vector with few centroids, and lists with close ids, which count from 0, tend
+    to be alike.
     """
     if n_lists is not None and n_lists < 1:
         raise ValueError(f"n_lists must be at least 1, not {n_lists}")
@@ -196,7 +237,7 @@ def learn_centroids(vectors: DataFrame, n_lists: int | None = None, seed: int =
     with cached(vectors.select("row_id", "vector")) as vectors:
         count = vectors.where(is_usable("vector", dim)).count()
         n_lists = n_lists or math.ceil(math.sqrt(count))
-        n_cells = min(math.isqrt(n_lists), n_lists // _LISTS_PER_CELL)
+        n_cells = min(math.isqrt(n_lists), n_lists // lists_per_cell)
         if n_cells > 1:
             placed = nearest_lists(vectors.where(has_direction("vector")), learn_flat(n_cells))
             with cached(placed.selectExpr("row_id", "list_id AS cell", "vector")) as celled:

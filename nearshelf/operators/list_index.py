@@ -19,6 +19,7 @@ from nearshelf.functions.pair_filters import above_min_price, in_wanted_category
 from nearshelf.functions.scalars import price_above
 from nearshelf.functions.scoring import Match
 from nearshelf.functions.vectors import to_distance
+from nearshelf.operators.block_search import top_matches_in_blocks
 from nearshelf.operators.catalog import DETAILS
 from nearshelf.operators.clustering import Centroids, nearest_lists
 from nearshelf.operators.joins import lookup_join
@@ -41,19 +42,27 @@ class ListIndex:
     ``members``: ``row_id``, ``vector`` in any scale, ``list_id`` and ``similarity``; also the details,
     so that a search reads nothing but the lists that it probes.
     ``lookup``: ``row_id``, the details and the last ``update_id`` of every product, searchable or not.
+    ``radii``: ``list_id`` and ``similarity``; no member is less similar to its centroid than its list's lowest.
     """
 
     centroids: Centroids
     members: DataFrame
     lookup: DataFrame
+    radii: DataFrame
     n_probe: int = 4
     text_n_probe: int = 4
 
 
+def list_radii(members: DataFrame) -> DataFrame:
+    """Per ``list_id``, the lowest ``similarity`` of a member to the centroid."""
+    return members.groupBy("list_id").agg(F.min("similarity").alias("similarity"))
+
+
 def file_products(products: DataFrame, centroids: Centroids, dim: int = DIM) -> ListIndex:
     """Form an index by filing every searchable product under its nearest centroid."""
     members = nearest_lists(product_vectors(products, *DETAILS, dim=dim), centroids).drop("probes")
-    return ListIndex(centroids, members, products.selectExpr("row_id", *DETAILS, "bigint(NULL) AS update_id"))
+    lookup = products.selectExpr("row_id", *DETAILS, "bigint(NULL) AS update_id")
+    return ListIndex(centroids, members, lookup, list_radii(members))
 
 
 def probe_lists(
@@ -104,6 +113,19 @@ def ann_top_k(
     return hits.select("query_id", "rank", "row_id", to_distance(F.col("similarity")).alias("distance"))
 
 
+def indexed_exact_top_k(queries: DataFrame, index: ListIndex, k: int = TOP_K, dim: int = DIM) -> DataFrame:
+    """Exactly each query's ``k`` most similar products, without reading the lists that cannot hold one.
+
+    The tighter the lists, the more are skipped. At worst this is a full scan after a small one.
+    """
+    match = Match(k, within="list_id")
+    probing = nearest_lists(query_vectors(queries, dim=dim), index.centroids, index.n_probe, "query_id")
+    radii = list_radii(index.radii).withColumnRenamed("similarity", "least_similarity")
+    blocks, members = index.centroids.table.join(radii, "list_id"), index.members.select("row_id", "list_id", "vector")
+    hits = top_matches_in_blocks(probing.select("query_id", "vector", "probes"), blocks, members, match)
+    return hits.select("query_id", "rank", "row_id", "similarity")
+
+
 def recommend_ann(
     queries: DataFrame,
     index: ListIndex,

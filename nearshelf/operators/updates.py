@@ -91,6 +91,7 @@ def apply_index_changes(index: ListIndex, changes: DataFrame) -> ListIndex:
         index,
         members=_untouched(index.members, touched).unionByName(searchable.select(*index.members.columns)),
         lookup=_untouched(index.lookup, touched).unionByName(upserts.select(*index.lookup.columns)),
+        radii=index.radii.unionByName(searchable.select(*index.radii.columns)),
     )
 
 

@@ -142,7 +142,9 @@ def sum_over_tasks(
         yield statistic((rows, unit_rows(matrix)) for rows, matrix in _matrices(batches))
 
     schema = "shape array<bigint>, total array<double>"
-    tasks = max(1, min(vectors.rdd.getNumPartitions(), task_count(vectors.sparkSession)))
+    # A task takes a few partitions at most, which bounds what its loss costs.
+    partitions = max(1, vectors.rdd.getNumPartitions())
+    tasks = min(partitions, max(task_count(vectors.sparkSession), math.ceil(partitions / _FAN_IN)))
     sums = vectors.coalesce(tasks).mapInArrow(lambda batches: add_up(statistics(batches)), schema)
     while tasks > _FAN_IN:
         tasks = math.ceil(tasks / _FAN_IN)

@@ -41,6 +41,13 @@ def ann_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_index.ann_top_k(SAVED_QUERIES.load(spark, data_dir), _learnt_index(spark, data_dir))
 
 
+def indexed_exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved query's ten most similar products, from those lists of an index that can hold one."""
+    folder = scratch_folder(spark)
+    jobs.build_ann_index(spark, PRODUCTS.path(data_dir), f"{folder}/index")
+    return jobs.search_index_exactly(spark, SAVED_QUERIES.path(data_dir), f"{folder}/index", folder)["hits"]
+
+
 def recommend_ann(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every text request, the first ten sellable ones of its twenty approximate nearest products."""
     folder = scratch_folder(spark)

@@ -32,9 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def unused_name() -> str:
+    """A name for a new folder, so that a run never meets what an earlier or a stopped one has left."""
+    return uuid.uuid4().hex
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/nearshelf-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark).rstrip('/')}/nearshelf-{unused_name()}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -119,6 +124,12 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_new(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table where there is none yet, and return it. A path that is taken is an error."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_sorted(rows: DataFrame, path: str, *keys: str) -> DataFrame:
     """Write a table with the rows of each key together, for keys too small for a folder of their own.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from nearshelf.defaults import DIM, MIN_PRICE, TOP_K
@@ -27,18 +28,36 @@ def stream_index_upserts(spark: SparkSession, updates_path: str, index_dir: str,
 
     Lists and lookup read the same stored changes, so they never disagree. Deletes are stored too,
     which keeps a late, older upsert from reviving a product. A compaction, even while the stream
-    runs, costs it nothing. A rebuild has new lists, so the stream's next start reads the whole feed.
+    runs, costs it nothing. A rebuild has new lists: the stream notices it with its next batch or
+    start, and then reads the whole feed into those.
     """
-    index = StoredIndex.open(spark, index_dir)
-    quarantine = QUARANTINE.ledger(spark, index.changes_folder)
+    while True:
+        index = StoredIndex.open(spark, index_dir)
+        try:
+            _file_changes(index, pace.read(spark, PRODUCT_UPDATES, updates_path), pace)
+        except StreamingQueryException:
+            if not _was_rebuilt(index):
+                raise
+        if not _was_rebuilt(index):
+            return StoredIndex.open(spark, index_dir)
 
-    def file_changes(batch: DataFrame, number: int) -> DataFrame:
+
+def _was_rebuilt(index: StoredIndex) -> bool:
+    return StoredIndex.open(index.spark, index.index_dir).first_of_build != index.first_of_build
+
+
+def _file_changes(index: StoredIndex, feed: DataFrame, pace: Pace) -> None:
+    """Store the feed's changes under one build, and fail once another has replaced it."""
+    quarantine = QUARANTINE.ledger(index.spark, index.changes_folder)
+
+    def changes(batch: DataFrame, number: int) -> DataFrame:
+        if _was_rebuilt(index):
+            raise RuntimeError(f"the index in {index.index_dir} was rebuilt")
         if not quarantine.is_finished(number):
             quarantine.write(number, updates.unknown_updates(batch))
         return index.changes_from(batch)
 
-    run_stream(pace.read(spark, PRODUCT_UPDATES, updates_path), index.streamed_changes, file_changes, pace)
-    return StoredIndex.open(spark, index_dir)
+    run_stream(feed, index.streamed_changes, changes, pace)
 
 
 def stream_running_top_k(

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import os
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -57,6 +58,33 @@ def data_files(folder):
     return set(Path(folder).rglob("part-*"))
 
 
+def file_states(folder):
+    """Every file below a folder, with when it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def unnoticed(path):
+    """Whatever is done to the file inside leaves its modification time as it was."""
+    before = os.stat(path)
+    yield
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def make_unreadable(path):
+    """Deliberately corrupt all columns of a Parquet file, but neither its footer, its size nor its time."""
+    content = Path(path).read_bytes()
+    footer = pq.read_metadata(path).serialized_size + 8
+    with unnoticed(path):
+        Path(path).write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])
+
+
+def clustered_vectors(count, topics, dim, noise, seed=0):
+    """Vectors around the same random topics whatever the seed; row n belongs to topic n modulo their number."""
+    centres = np.random.default_rng(topics).standard_normal((topics, dim))
+    return centres[np.arange(count) % topics] + noise * np.random.default_rng(seed).standard_normal((count, dim))
+
+
 @contextmanager
 def stopping_after(steps, marked=False):
     """The job inside finishes ``steps`` steps, and dies just before or just after marking the next."""

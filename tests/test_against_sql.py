@@ -55,6 +55,7 @@ STATEMENTS = {
     search.radius_search: search_sql.PRODUCTS_WITHIN_RADIUS,
     search.filter_shortfall: search_sql.FILTER_SHORTFALL,
     search.refresh_recommendations: search_sql.RECOMMENDATION_CHANGES,
+    index.indexed_exact_top_k: search_sql.NEAREST_PRODUCTS,
     index.assign_index_lists: index_sql.LIST_ASSIGNMENT,
     index.probe_index_lists: index_sql.NEAREST_IN_PROBED_LISTS,
     index.recall_by_probe_count: index_sql.RECALL_BY_PROBE_COUNT,

@@ -145,9 +145,9 @@ def test_learnt_centroids_depend_on_neither_partitioning_nor_magnitude(spark, sm
     assert np.allclose(first, second, rtol=0, atol=1e-12)
 
 
-def test_centroids_learnt_in_two_levels_are_numbered_without_gaps_and_beat_random_ones(spark, medium_dir, monkeypatch):
-    monkeypatch.setattr("nearshelf.operators.clustering._LISTS_PER_CELL", 4)
-    centroids, catalog = learn_centroids(product_vectors(PRODUCTS.load(spark, medium_dir))), catalog_of(medium_dir)
+def test_centroids_learnt_in_two_levels_are_numbered_without_gaps_and_beat_random_ones(spark, medium_dir):
+    centroids = learn_centroids(product_vectors(PRODUCTS.load(spark, medium_dir)), lists_per_cell=4)
+    catalog = catalog_of(medium_dir)
     assert tuples(centroids.table, "list_id") == [(n,) for n in range(centroids.count)] and 25 < centroids.count < 32
     by_chance = np.random.default_rng(0).choice(catalog.units, centroids.count, replace=False)
     learnt, drawn = (catalog.similarities(units).max(axis=0).mean() for units in (centroids.shared.value[1], by_chance))

@@ -14,10 +14,11 @@ from nearshelf.jobs import catalog, embeddings, index, latency, logs, recommend
 from nearshelf.jobs.index_build import BuildSettings
 from nearshelf.jobs.index_store import StoredIndex
 from nearshelf.jobs.release_store import ReleaseStore
-from nearshelf.operators.catalog import catalog_fingerprint
+from nearshelf.operators.catalog import product_hash
 from nearshelf.operators.embedding import embed_with_model
 from nearshelf.plans import catalog_sql, latency_sql, search, search_sql
 from nearshelf.sources.ledger import DayTable, Ledger
+from nearshelf.sources.manifest import checksum
 from nearshelf.sources.tables import (
     LATENCY_SAMPLES,
     LIST_CENTROIDS,
@@ -136,7 +137,8 @@ def test_any_changed_value_changes_the_fingerprint(spark):
     changes = [{}, {"row_id": 2}, {"product_id": "b"}, {"name": None, "category": "tea"}, {"price": None}]
     changes += [{"embedding": vector} for vector in ([None, 1.0], [1.0], [1.0, 2.0], [2.0, 1.0], [], None)]
     catalogs = [[], [row, row], *([row | change] for change in changes)]
-    assert len({catalog_fingerprint(frame(spark, PRODUCTS, rows), 2)["checksum"] for rows in catalogs}) == len(catalogs)
+    fingerprints = {frame(spark, PRODUCTS, rows).select(checksum(product_hash(2))).first() for rows in catalogs}
+    assert len(fingerprints) == len(catalogs)
 
 
 def test_changed_settings_rebuild_the_index_and_a_stopped_rebuild_counts_for_nothing(spark, small_dir, tmp_path):

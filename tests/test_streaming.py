@@ -129,6 +129,26 @@ def test_a_compaction_causes_no_replay_and_late_changes_still_lose(spark, small_
     assert [row_id for (row_id,) in tuples(stored.load().members, "row_id")] == catalog_of(small_dir).ids[2:]
 
 
+@pytest.mark.parametrize("after_batch", [0, 1])
+def test_a_running_stream_of_changes_follows_a_rebuild(spark, small_dir, tmp_path, monkeypatch, after_batch):
+    folder, ids, write = f"{tmp_path}/index", catalog_of(small_dir).ids, Log.write
+
+    def build():
+        assign_index_lists(spark, PRODUCTS.path(small_dir), LIST_CENTROIDS.path(small_dir), folder)
+
+    def write_then_rebuild(log, step, rows):
+        write(log, step, rows)
+        if log.folder.endswith("build=0/streamed") and step == after_batch:
+            build()
+
+    build()
+    monkeypatch.setattr(Log, "write", write_then_rebuild)
+    for row_id in ids[:2]:
+        feed = deliver(tmp_path, PRODUCT_UPDATES, deletes([row_id], 0))
+    stored = catalog.stream_index_upserts(spark, feed, folder, FILE_BY_FILE)
+    assert stored.version == 1 and [row_id for (row_id,) in tuples(stored.load().members, "row_id")] == ids[2:]
+
+
 def test_a_running_stream_sees_the_deletes_stored_meanwhile(spark, small_dir, tmp_path, monkeypatch):
     folder, gone, write = f"{tmp_path}/index", set(catalog_of(small_dir).ids[::2]), Log.write
 
