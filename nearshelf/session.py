@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from importlib import resources
 
 from pyspark.sql import SparkSession
 
@@ -31,23 +32,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
-    # The default of 1 GB is too little for local tasks that all write vectors. Under spark-submit,
-    # the heap is fixed before this applies.
-    "spark.driver.memory": "6g",
-    # Checkpoint files are dropped once no DataFrame refers to them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Workers exchange gigabytes with their executor, and loopback TCP can stall under that load.
-    "spark.python.unix.domain.socket.enabled": "true",
-    # A batch of this size stays in the processor's cache, and is scored while the next one is being written.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "2000k",
-    # Recording the call site of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
+def _default_settings() -> dict[str, str]:
+    lines = resources.files(__package__).joinpath("spark-defaults.conf").read_text().splitlines()
+    return dict(line.split(maxsplit=1) for line in lines if line and not line.startswith("#"))
 
 
 def start_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Get a session with the settings that suit these jobs. Any other session works too."""
+    """Get a session with the settings in this package's ``spark-defaults.conf``. Any other session works too."""
     builder = SparkSession.builder.appName("nearshelf")
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_default_settings(), **(settings or {})}).getOrCreate()
