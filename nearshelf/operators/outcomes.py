@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from nearshelf.functions.scalars import epoch_micros
 from nearshelf.operators.joins import lookup_join
+from nearshelf.sources.storage import checkpoint, measure
 
 _REQUEST = ("day", "request_id", "service")
 
@@ -30,17 +31,34 @@ def settle(rows: DataFrame, timeout_s: int) -> DataFrame:
     responses = rows.where("asked IS NULL").drop("asked")
     matched = lookup_join(responses, requests.drop("answer").distinct(), _REQUEST, "left")
     timely = f"asked IS NULL OR answer.served - asked BETWEEN 0 AND {timeout_s * 1_000_000}"
-    return (
-        requests.unionByName(matched.where(timely))
-        .groupBy(*_REQUEST, "asked", F.expr("IF(asked IS NULL, answer.response_id, NULL) AS waiting"))
-        .agg(F.min("answer").alias("answer"))
-        .drop("waiting")
-    )
+    return earliest_answers(requests.unionByName(matched.where(timely)))
+
+
+def earliest_answers(rows: DataFrame, *latest: str) -> DataFrame:
+    """One row per request and per waiting response, with the highest of each ``latest`` column.
+
+    An answer only ever gives way to an earlier one, so of a request's stored rows that is the current one.
+    """
+    exchange = rows.groupBy(*_REQUEST, "asked", F.expr("IF(asked IS NULL, answer.response_id, NULL) AS waiting"))
+    return exchange.agg(F.min("answer").alias("answer"), *(F.max(name).alias(name) for name in latest)).drop("waiting")
+
+
+def changed_by(arrived: DataFrame, stored: DataFrame | None, timeout_s: int) -> DataFrame:
+    """The settled rows that new exchanges add to the ``stored`` ones or better.
+
+    Only the stored rows of their own requests are shuffled, and only those of their days are read.
+    """
+    arrived = measure(arrived, days=F.collect_set("day"))
+    if stored is None:
+        return settle(arrived.rows, timeout_s)
+    of_days = stored.where(F.col("day").isin(arrived.aggregates["days"])).select(*arrived.rows.columns)
+    known = checkpoint(lookup_join(of_days, arrived.rows.select(*_REQUEST).distinct(), _REQUEST))
+    return settle(arrived.rows.union(known), timeout_s).subtract(known)
 
 
 def outcomes(settled: DataFrame) -> DataFrame:
     """Per request, whether it was answered in time, and with which response after how long."""
-    return settled.where("asked IS NOT NULL").selectExpr(
+    return earliest_answers(settled.where("asked IS NOT NULL")).selectExpr(
         "request_id",
         "service",
         """CASE WHEN answer IS NULL THEN 'unanswered' WHEN answer.http_status BETWEEN 200 AND 299 THEN 'ok'

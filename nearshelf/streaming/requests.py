@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from nearshelf.jobs.index_build import current_index
 from nearshelf.jobs.index_store import StoredIndex
 from nearshelf.operators.list_index import ListIndex
 from nearshelf.operators.ordering import first_rows
-from nearshelf.operators.outcomes import exchanges, outcomes, settle
+from nearshelf.operators.outcomes import changed_by, earliest_answers, exchanges, outcomes
 from nearshelf.operators.requests import (
     approximate_lists,
     attach_lists,
@@ -23,14 +23,14 @@ from nearshelf.operators.requests import (
     embedded_texts,
     exact_lists,
 )
-from nearshelf.sources.ledger import DayTable
+from nearshelf.sources.ledger import DayTable, Log
 from nearshelf.sources.storage import Measured, checkpoint
 from nearshelf.sources.tables import PRODUCTS, RESPONSE_LOG, SEARCH_REQUESTS
 from nearshelf.streaming.runner import Output, Pace, run_stream
 
 RESPONSES = Output("responses")
 TOP_QUERIES = Output("top_queries", DayTable)
-OUTCOMES = Output("outcomes", DayTable, outcomes)
+OUTCOMES = Output("outcomes", partial(Log, condense=lambda rows: earliest_answers(rows, "batch")), outcomes)
 
 
 def _answer_stream(
@@ -124,14 +124,14 @@ def stream_request_outcomes(
 
     A request is stored as unanswered at once, and every timely response can better its outcome.
     Nothing waits for a deadline, so the table is right for all that has arrived. The stream has no
-    state but that table, of which a batch reads and rewrites only the days that its rows belong to.
+    state but that table, to which a batch adds only the outcomes that it changes.
     """
     table = OUTCOMES.ledger(spark, out_dir)
     requests = pace.read(spark, SEARCH_REQUESTS, requests_path)
     responses = pace.read(spark, RESPONSE_LOG, responses_path)
 
     def merge(batch: DataFrame, _: int) -> DataFrame:
-        return settle(table.with_stored_days(batch), timeout_s)
+        return changed_by(batch, table.read(), timeout_s)
 
     run_stream(exchanges(requests, responses, timeout_s), table, merge, pace)
     return OUTCOMES.read(spark, out_dir)

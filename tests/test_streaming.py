@@ -178,7 +178,9 @@ def test_a_late_failure_joins_two_bursts_across_midnight_and_rewrites_only_its_d
     assert written_days(tmp_path / "bursts/batch=1") == ["day=2026-02-01"]
 
 
-def test_late_requests_and_responses_count_and_rewrite_only_their_day(spark, tmp_path):
+def test_late_requests_and_responses_count_and_write_only_what_they_change(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("nearshelf.sources.ledger._STEPS_PER_FOLD", 2)
+
     def asked(request_id, second):
         return {"request_id": request_id, "service": "slow", "requested_at": START + timedelta(seconds=second)}
 
@@ -195,7 +197,10 @@ def test_late_requests_and_responses_count_and_rewrite_only_their_day(spark, tmp
     assert early == [(1, "ok", 11, 20.0), (3, "unanswered", None, None)]
     late = outcomes_after([asked(2, -10)], [served(12, 1, -95, 500), served(13, 1, -101, 200)])
     assert late == [(1, "error", 12, 5.0), (2, "ok", 21, 30.0), (3, "unanswered", None, None)]
-    assert written_days(tmp_path / "outcomes/batch=1") == ["day=2026-02-01"]
+    outcomes_after([asked(request_id, -50) for request_id in range(100, 400)], [])
+    busy_day = outcomes_after([asked(1, -100)], [served(11, 1, -80, 200), served(22, 2, -9, 204)])
+    assert busy_day[:3] == [late[0], (2, "ok", 22, 1.0), late[2]] and len(busy_day) == 303
+    assert [spark.read.parquet(f"{tmp_path}/outcomes/batch={batch}").count() for batch in (1, 2, 3)] == [2, 300, 1]
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, small_dir, tmp_path):
