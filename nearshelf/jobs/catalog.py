@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from nearshelf.defaults import CATALOG_SIZE, DIM, SEED
 from nearshelf.functions.vectors import is_usable, vector_status
 from nearshelf.jobs import Results
 from nearshelf.jobs.release_store import ReleaseStore
 from nearshelf.operators import catalog, releases, updates
+from nearshelf.operators.catalog import DETAILS
+from nearshelf.operators.search import enrich_products
 from nearshelf.operators.vectors import on_all_cores, unit_vectors
+from nearshelf.sources.buckets import ROWS_PER_BUCKET, BucketTable
+from nearshelf.sources.keyed import KeyedTable
 from nearshelf.sources.ledger import Ledger
-from nearshelf.sources.storage import write_sorted, write_table, write_tables
+from nearshelf.sources.retention import expire_steps
+from nearshelf.sources.storage import write_new, write_table, write_tables
 from nearshelf.sources.tables import PRODUCT_UPDATES, PRODUCTS
 
 
@@ -62,43 +68,81 @@ def build_serving_tables(spark: SparkSession, products_path: str, out_dir: str,
     return Ledger(spark, out_dir).publish(vars(catalog.serving_tables(PRODUCTS.read(spark, products_path), dim)))
 
 
+def build_product_lookup(spark: SparkSession, products_path: str, lookup_dir: str) -> Results:
+    """Store the products' details in sorted hash buckets of their row id, as the folder's next version."""
+    details = PRODUCTS.read(spark, products_path).select("row_id", *DETAILS)
+    with Ledger(spark, lookup_dir).next_step() as (folder, _):
+        return {"lookup": KeyedTable.write(details, f"{folder}/lookup", details.count()).rows}
+
+
+def enrich_hits(spark: SparkSession, hits_path: str, lookup_dir: str, out_dir: str) -> Results:
+    """Attach details from a stored product lookup to any table with a ``row_id``, as a new table."""
+    folder, _ = Ledger(spark, lookup_dir).last()
+    enriched = enrich_products(spark.read.parquet(hits_path), KeyedTable.open(spark, f"{folder}/lookup"))
+    return {"hits": write_new(enriched, f"{out_dir}/enriched_hits")}
+
+
 def publish_catalog_releases(
     spark: SparkSession, products_path: str, updates_path: str, release_dir: str, dim: int = DIM
 ) -> Results:
     """Publish the snapshot and each day of updates as releases of the searchable catalog; the last goes live.
 
-    Every run derives all releases anew, so late updates correct their own day. Readers keep the
-    releases of the run before until this one is complete.
+    The snapshot is stored once, and a day again only if its updates have changed, as late ones do.
+    Expired releases stay expired. Readers keep the releases of the run before until this one is complete.
+    """
+    store = ReleaseStore(spark, release_dir)
+    edition = store.publish(PRODUCTS.read(spark, products_path), PRODUCT_UPDATES.read(spark, updates_path), dim)
+    return {"releases": store.report(edition, "releases"), **store.release()}
+
+
+def expire_catalog_releases(spark: SparkSession, release_dir: str, keep: int = 3) -> Results:
+    """Expire all releases but the live one and the newest, and list the folders that this frees. Nothing is deleted.
+
+    The surviving releases are rewritten to need nothing that only expired ones use, which takes one
+    pass over the catalog whenever the oldest of them changes. ``releases`` has each release's status
+    and how many of its products are ``lost``, because no surviving one holds them; ``lost_products``
+    names those. Resumes: a rerun finishes a stopped expiry, and otherwise changes nothing.
     """
-    store, feed = ReleaseStore(spark, release_dir), PRODUCT_UPDATES.read(spark, updates_path)
-    edition, days = store.editions.count(), releases.release_days(feed)
-    folder, count = store.editions.path(edition), days.count()
-    versions = releases.product_versions(PRODUCTS.read(spark, products_path), feed, days, dim)
-    versions = write_table(versions, f"{folder}/versions")
-    write_sorted(versions.select("category", "row_id", "since", "until"), f"{folder}/category_index", "category")
-    described = write_table(releases.describe_releases(versions, days), f"{folder}/releases")
-    store.editions.finish(edition, releases=count)
-    store.make_current(count - 1)
-    return {"releases": described, **store.release()}
+    store = ReleaseStore(spark, release_dir)
+    freed = store.expire(keep)
+    edition, current = store.live()
+    lost, release_no = releases.lost_products(store.report(edition, "at_risk"), edition.surviving), F.col("release_no")
+    status = F.when(release_no == current, "current").when(release_no.isin(edition.surviving), "kept")
+    described = (
+        releases.release_days(spark, edition.days)
+        .join(lost.groupBy("release_no").count(), "release_no", "left")
+        .select("release_no", "day", status.otherwise("expired").alias("status"), F.expr("coalesce(count, 0) AS lost"))
+    )
+    return {"releases": described, "lost_products": lost, **freed}
 
 
 def make_release_current(spark: SparkSession, release_dir: str, release_no: int) -> Results:
-    """Roll the live catalog back, or forward again, to any published release."""
+    """Roll the live catalog back, or forward again, to any release that has not expired."""
     store = ReleaseStore(spark, release_dir)
     store.make_current(release_no)
     return store.release()
 
 
-def merge_product_updates(spark: SparkSession, products_path: str, updates_path: str, out_dir: str) -> Results:
+def merge_product_updates(
+    spark: SparkSession, products_path: str, updates_path: str, out_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> Results:
     """Apply a feed of upserts and deletes, as a new version of the catalog in the output folder.
 
     The first run starts from the snapshot and later ones from the last finished version, which stays
-    readable whatever becomes of the merge.
+    readable whatever becomes of the merge. They rewrite only the hash buckets that their feed touches.
     """
-    versions = Ledger(spark, f"{out_dir}/catalog")
-    feed = PRODUCT_UPDATES.read(spark, updates_path)
-    state = versions.read() or updates.as_changes(PRODUCTS.read(spark, products_path))
-    version = versions.count()
+    versions = BucketTable(spark, f"{out_dir}/catalog", rows_per_bucket=rows_per_bucket)
+    feed, version = PRODUCT_UPDATES.read(spark, updates_path), versions.count()
     quarantine = write_table(updates.unknown_updates(feed), f"{out_dir}/quarantine/version={version}")
-    versions.write(version, updates.merge_changes(state, feed))
+    if version == 0:
+        snapshot = PRODUCTS.read(spark, products_path)
+        versions.replace(updates.merge_changes(updates.as_changes(snapshot), feed), snapshot.count())
+    else:
+        versions.rewrite(feed.where(updates.KNOWN_OP), lambda state: updates.merge_changes(state, feed))
     return {"catalog": updates.live_products(versions.read()), "quarantine": quarantine}
+
+
+def expire_catalog_versions(spark: SparkSession, out_dir: str, keep: int = 3) -> Results:
+    """Expire all but the newest versions of a merged catalog, and list the buckets that this frees. Nothing is deleted."""
+    versions = BucketTable(spark, f"{out_dir}/catalog")
+    return expire_steps(versions, keep, versions.folders)

@@ -110,7 +110,14 @@ class StoredIndex:
         """The version that holds exactly that catalog, before any compaction."""
         return replace(self, version=self.notes["build"])
 
+    @property
+    def folders(self) -> list[str]:
+        """All that this version refers to."""
+        return [self.folder, self.changes_folder, self.manifest.folder]
+
     def table(self, name: str) -> DataFrame:
+        if Ledger(self.spark, self.index_dir).is_expired(self.version):
+            raise ValueError(f"version {self.version} of {self.index_dir} has expired")
         return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.folder}/{name}")
 
     @property

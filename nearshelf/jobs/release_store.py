@@ -1,55 +1,214 @@
-"""Catalog releases as a folder of tables, and the pointer to the one that is live."""
+"""Catalog releases as a folder of immutable segments, and the pointer to the one that is live.
+
+Every surviving release has one segment, with the changes since the surviving release before it. A
+segment is named by a digest of the input that it came from, so a run writes only those that no earlier
+run has written. What a run leaves is an edition; one pointer names both an edition and a release.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+import json
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nearshelf.operators.catalog import DETAILS
-from nearshelf.operators.releases import in_release
+from nearshelf.operators import releases
+from nearshelf.operators.catalog import DETAILS, product_hash
+from nearshelf.operators.releases import SNAPSHOT
 from nearshelf.sources.ledger import Ledger
+from nearshelf.sources.manifest import Manifest
+from nearshelf.sources.retention import check_keep, expire_steps
+from nearshelf.sources.storage import checkpoint, partition_values, read_folders, unused_name, write_table, write_tables
+
+_CHANGE = "row_id bigint, as_of int, listed boolean"
+_SCHEMAS = {
+    "changes": f"""{_CHANGE}, product_id string, name string, category string, price double,
+                   embedding array<double>, details_hash bigint, embedding_hash bigint""",
+    "categories": f"{_CHANGE}, category string",
+}
+
+
+@dataclass(frozen=True)
+class Edition:
+    """All releases as one run left them. Folders are relative to the store.
+
+    ``days`` and ``checksums`` have an entry per release, and ``expired`` lists days. ``segments`` says
+    which write holds each segment; one without rows has none. ``reports`` holds the tables about them.
+    """
+
+    dim: int
+    manifest: str
+    days: list[int]
+    checksums: list[int]
+    expired: list[int]
+    segments: dict[str, str | None] = field(default_factory=dict)
+    reports: str | None = None
+
+    @property
+    def surviving(self) -> list[int]:
+        expired = set(self.expired)
+        return [release_no for release_no, day in enumerate(self.days) if day not in expired]
+
+    @property
+    def spans(self) -> dict[str, list[int]]:
+        """The name of each segment with the days that it covers, from the first release on."""
+        spans = {}
+        for before, release_no in pairwise([-1, *self.surviving]):
+            covered = slice(before + 1, release_no + 1)
+            origin = json.dumps([self.dim, self.days[covered], self.checksums[covered]])
+            spans[hashlib.sha256(origin.encode()).hexdigest()] = self.days[covered]
+        return spans
+
+    def segment_folders(self, table: str, release_no: int = -1) -> list[str]:
+        """Where one table of the segments up to a release lies."""
+        written = ((self.segments[name], days[-1]) for name, days in self.spans.items())
+        return [f"{write}/{table}/segment={day}" for write, day in written if write and day <= self.days[release_no]]
+
+    @property
+    def folders(self) -> list[str]:
+        """All that the edition refers to."""
+        return [self.manifest, self.reports, *(folder for table in _SCHEMAS for folder in self.segment_folders(table))]
 
 
 @dataclass(frozen=True)
 class ReleaseStore:
-    """Each run stores all releases as a new edition. One pointer names both an edition and a release."""
+    """A folder of releases. It takes one writer at a time, and any number of readers beside that."""
 
     spark: SparkSession
     folder: str
 
+    def live(self) -> tuple[Edition, int]:
+        """The edition that readers see, and the number of its current release."""
+        if not (pointer := self._pointer.notes()):
+            raise FileNotFoundError(f"{self.folder} holds no live release")
+        return self._edition(pointer["edition"]), pointer["release_no"]
+
+    def release(self, release_no: int | None = None) -> dict[str, DataFrame]:
+        """The ``vectors``, ``lookup``, ``category_index`` and ``summary`` of a release; by default the live one."""
+        edition, current = self.live()
+        release_no = self._checked(edition, current if release_no is None else release_no)
+        changes, categories = (self._segments(edition, table, release_no) for table in _SCHEMAS)
+        latest = releases.latest_days(categories, edition.days[edition.surviving[0]])
+        products, members = (releases.in_force(rows, latest).where("listed") for rows in (changes, categories))
+        return {
+            "vectors": products.select("row_id", "embedding"),
+            "lookup": products.select("row_id", *DETAILS),
+            "category_index": members.select("category", "row_id"),
+            "summary": self.report(edition, "releases").where(f"release_no = {release_no}"),
+        }
+
+    def report(self, edition: Edition, name: str) -> DataFrame:
+        """``releases`` describes each release; ``at_risk`` has the versions of products that expiry may lose."""
+        return self.spark.read.parquet(f"{self.folder}/{edition.reports}/{name}")
+
+    def make_current(self, release_no: int) -> None:
+        """Let a surviving release go live, in one step."""
+        edition, _ = self.live()
+        self._go_live(edition, self._checked(edition, release_no))
+
+    def publish(self, products: DataFrame, updates: DataFrame, dim: int) -> Edition:
+        """Bring the releases in line with a scanned snapshot and its feed, and let the newest go live."""
+        known = self._known_editions()
+        manifest = self._manifest_of(products, dim, known)
+        content = Manifest(self.spark, f"{self.folder}/{manifest}").content()
+        days, checksums = map(list, zip((SNAPSHOT, content.checksum), *releases.day_checksums(updates, dim).items()))
+        expired = sorted(set(known[0].expired) & set(days[:-1])) if known else []
+
+        changes = releases.catalog_changes(products, updates, dim)
+        edition = self._with_segments(Edition(dim, manifest, days, checksums, expired), changes)
+        reports = next((old.reports for old in known if (old.dim, old.checksums) == (dim, checksums)), None)
+        if reports is None:
+            # Squashed segments no longer tell the days apart; until then they spare a scan of the vectors.
+            reports = self._write_reports(changes if expired else self._segments(edition, "changes"), days)
+        return self._go_live(replace(edition, reports=reports), len(days) - 1)
+
+    def expire(self, keep: int) -> dict[str, DataFrame]:
+        """Expire all releases but the live one and the newest ``keep``, and list the storage that this frees.
+
+        What a surviving release still needs of the expired ones before it is first squashed into its
+        own segment. Readers keep the old segments until the new ones are complete.
+        """
+        check_keep(keep)
+        before, current = self.live()
+        expired = sorted({*before.expired, *before.days[:-keep]} - {before.days[current]})
+        self._go_live(self._with_segments(replace(before, expired=expired), self._segments(before, "changes")), current)
+
+        def folders_of(edition: int) -> list[str]:
+            return [f"{self.folder}/{folder}" for folder in self._edition(edition).folders]
+
+        return expire_steps(self._editions, 1, folders_of, pinned=[self._pointer.notes()["edition"]])
+
     @property
-    def editions(self) -> Ledger:
-        return Ledger(self.spark, f"{self.folder}/editions", "edition")
+    def _editions(self) -> Ledger:
+        return Ledger(self.spark, self.folder, "edition")
 
     @property
     def _pointer(self) -> Ledger:
         return Ledger(self.spark, f"{self.folder}/current")
 
-    def make_current(self, release_no: int) -> None:
-        """Let a release of the last finished edition go live, in one step."""
-        edition = self.editions.count() - 1
-        self._check(edition, release_no)
-        self._pointer.finish(self._pointer.count(), edition=edition, release_no=release_no)
+    def _edition(self, step: int) -> Edition:
+        return Edition(**self._editions.notes(step))
 
-    def release(self, release_no: int | None = None) -> dict[str, DataFrame]:
-        """The ``vectors``, ``lookup``, ``category_index`` and ``summary`` of a release; by default the live one."""
-        live = self._pointer.notes()
-        if not live:
-            raise FileNotFoundError(f"{self.folder} holds no live release")
-        release_no = live["release_no"] if release_no is None else release_no
-        self._check(live["edition"], release_no)
-        versions, categories, releases = (
-            self.spark.read.parquet(f"{self.editions.path(live['edition'])}/{name}")
-            for name in ("versions", "category_index", "releases")
-        )
-        return {
-            "vectors": versions.where(in_release(release_no)).select("row_id", "embedding"),
-            "lookup": versions.where(in_release(release_no)).select("row_id", *DETAILS),
-            "category_index": categories.where(in_release(release_no)).select("category", "row_id"),
-            "summary": releases.where(f"release_no = {release_no}"),
-        }
+    def _known_steps(self) -> list[int]:
+        """The live edition and the last finished one, which a stopped run may have left. Both are whole."""
+        return [step for step in (self._pointer.notes().get("edition", -1), self._editions.count() - 1) if step >= 0]
+
+    def _known_editions(self) -> list[Edition]:
+        return list(map(self._edition, self._known_steps()))
+
+    def _go_live(self, edition: Edition, release_no: int) -> Edition:
+        step = next((step for step in self._known_steps() if self._edition(step) == edition), None)
+        if step is None:
+            step = self._editions.count()
+            self._editions.finish(step, **asdict(edition))
+        if self._pointer.notes() != (pointer := {"edition": step, "release_no": release_no}):
+            self._pointer.finish(self._pointer.count(), **pointer)
+        return edition
 
-    def _check(self, edition: int, release_no: int) -> None:
-        if not 0 <= release_no < self.editions.notes(edition).get("releases", 0):
+    def _checked(self, edition: Edition, release_no: int) -> int:
+        if not 0 <= release_no < len(edition.days):
             raise ValueError(f"{self.folder} holds no release {release_no}")
+        if release_no not in edition.surviving:
+            raise ValueError(f"release {release_no} of {self.folder} has expired")
+        return release_no
+
+    def _manifest_of(self, products: DataFrame, dim: int, known: list[Edition]) -> str:
+        for name in dict.fromkeys(edition.manifest for edition in known if edition.dim == dim):
+            if Manifest(self.spark, f"{self.folder}/{name}").matches(products, product_hash(dim)):
+                return name
+        name = f"manifests/{unused_name()}"
+        Manifest(self.spark, f"{self.folder}/{name}").record(products, product_hash(dim))
+        return name
+
+    def _segments(self, edition: Edition, table: str, release_no: int = -1) -> DataFrame:
+        folders = [f"{self.folder}/{folder}" for folder in edition.segment_folders(table, release_no)]
+        return read_folders(self.spark, _SCHEMAS[table], folders)
+
+    def _with_segments(self, edition: Edition, changes: DataFrame) -> Edition:
+        """Make those of the edition's segments from ``changes`` that are not stored yet."""
+        stored = {name: write for old in reversed(self._known_editions()) for name, write in old.segments.items()}
+        if missing := {name: days for name, days in edition.spans.items() if name not in stored}:
+            single_days = changes.where(F.col("as_of").isin([days[0] for days in missing.values() if len(days) == 1]))
+            longer = (releases.squashed(changes, days[0], days[-1]) for days in missing.values() if len(days) > 1)
+            write = f"segments/{unused_name()}"
+            filled = self._write_segments(reduce(DataFrame.unionByName, longer, single_days), f"{self.folder}/{write}")
+            stored |= {name: write if days[-1] in filled else None for name, days in missing.items()}
+        return replace(edition, segments={name: stored[name] for name in edition.spans})
+
+    def _write_segments(self, changes: DataFrame, folder: str) -> list[int]:
+        written = write_table(changes.withColumn("segment", F.col("as_of")), f"{folder}/changes", "segment")
+        members = written.select("segment", "row_id", "as_of", "listed", "category")
+        ordered = members.hint("rebalance", "segment", "category").sortWithinPartitions("segment", "category", "row_id")
+        ordered.write.parquet(f"{folder}/categories", partitionBy="segment")
+        return partition_values(self.spark, f"{folder}/changes")
+
+    def _write_reports(self, changes: DataFrame, days: list[int]) -> str:
+        name, numbered = f"reports/{unused_name()}", releases.release_days(self.spark, days)
+        versions = checkpoint(releases.product_versions(changes, numbered))
+        described = releases.describe_releases(versions, numbered)
+        write_tables(f"{self.folder}/{name}", releases=described, at_risk=releases.versions_at_risk(versions))
+        return name

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from nearshelf.session import TASK_ROWS
+from nearshelf.sources.keyed import KeyedTable
 from nearshelf.sources.storage import Measured, measure
 
 # The hottest keys are broadcast with the salts that each needs. All others get those of the last.
 _HOT_KEYS = 100_000
+# With more keys than this for each bucket of a table, naming them would spare its scan next to nothing.
+_KEYS_PER_BUCKET = 16
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -54,3 +57,19 @@ def lookup_join(facts: DataFrame, lookup: DataFrame | Measured, on: Sequence[str
     copied = salted(lookup.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
     # The hint keeps Spark from broadcasting after all, on an estimate that is known to be too low.
     return null_safe_join(spread, copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def keyed_join(facts: DataFrame, table: KeyedTable) -> DataFrame:
+    """Attach to each fact the stored row with its key, and drop the facts that have none.
+
+    The table is never shuffled. For few keys only their buckets and pages are read. Facts that are
+    too many to broadcast send just their distinct keys to the buckets, so a hot key crowds none.
+    """
+    key, stored = table.key, table.rows
+    facts = measure(facts, keys=F.approx_count_distinct(key))
+    if not facts.broadcastable:
+        return lookup_join(facts.rows, stored.join(facts.rows.select(key).distinct().hint("merge"), key), [key])
+    if facts.aggregates["keys"] <= min(_KEYS_PER_BUCKET * table.buckets, TASK_ROWS.of(stored.sparkSession)):
+        keys = facts.rows.select(key).toArrow()[key].unique().drop_null().to_pylist()
+        stored = stored.where(f"{key} IN ({', '.join(f'{value}L' for value in keys) or 'NULL'})")
+    return F.broadcast(facts.rows).join(stored, key).select(*facts.rows.columns, *stored.drop(key).columns)

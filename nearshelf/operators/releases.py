@@ -1,76 +1,111 @@
 """A changing catalog as daily releases that share the rows in which they agree.
 
-Every version of a product is one row, with the release ``since`` which it holds and the one
-``until`` which it does (exclusive, null while it is the newest). Any release is a filter on those
-two columns, and all of them together cost one catalog plus its changes.
+The snapshot and the updates become changes: rows that say what a product is ``as_of`` a day, or that
+it is no longer ``listed``. A release consists of each product's latest change up to its day, so all
+releases together cost one catalog plus its changes. Days count from 1970, after ``SNAPSHOT``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM
 from nearshelf.functions.vectors import is_usable
-from nearshelf.operators.catalog import DETAILS
+from nearshelf.operators.catalog import DETAILS, details_hash, product_hash
 from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.ordering import first_row
 from nearshelf.operators.updates import KNOWN_OP
-from nearshelf.sources.storage import checkpoint, measure
+from nearshelf.sources.manifest import checksum
+from nearshelf.sources.storage import Measured, measure
 
+SNAPSHOT = -(2**31)
 
-def in_release(release_no: int) -> Column:
-    """Whether a version of a product belongs to a release."""
-    return F.expr(f"since <= {release_no} AND (until IS NULL OR until > {release_no})")
+_DAY = "unix_date(date(changed_at))"
 
 
-def _by_release(column: str) -> WindowSpec:
-    """A window over one row per release, of which there is at most one a day."""
-    return Window.partitionBy(F.lit(0)).orderBy(column)
+def _as_change(rows: DataFrame, listed: Column) -> DataFrame:
+    content = (F.when(F.col("listed"), F.col(name)).alias(name) for name in (*DETAILS, "embedding"))
+    changes = rows.withColumn("listed", listed).select("row_id", "as_of", "listed", *content)
+    # With these, releases are compared without reading a vector.
+    return changes.withColumns({"details_hash": details_hash(), "embedding_hash": F.xxhash64("embedding")})
+
+
+def catalog_changes(products: DataFrame, updates: DataFrame, dim: int = DIM) -> DataFrame:
+    """The searchable products of the snapshot, and each product's last update of each day.
+
+    An update that leaves a product without a usable vector unlists it, like a delete.
+    """
+    usable = is_usable("embedding", dim)
+    snapshot = products.where(usable).withColumn("as_of", F.lit(SNAPSHOT))
+    dated = updates.where(KNOWN_OP).withColumn("as_of", F.expr(_DAY))
+    winners = first_row(dated, ["row_id", "as_of"], [F.desc("changed_at"), F.desc("update_id")])
+    return _as_change(snapshot, F.lit(True)).union(_as_change(winners, usable & (F.col("op") == "upsert")))
+
+
+def day_checksums(updates: DataFrame, dim: int = DIM) -> dict[int, int]:
+    """Every day with an update, in order, and a checksum of its updates that repeats do not alter."""
+    content = F.xxhash64("update_id", "op", "changed_at", product_hash(dim)).alias("content")
+    distinct = updates.where(KNOWN_OP).select(F.expr(_DAY).alias("day"), content).distinct()
+    return {day: int(total) for day, total in sorted(distinct.groupBy("day").agg(checksum(F.col("content"))).collect())}
+
+
+def latest_days(changes: DataFrame, first_day: int) -> Measured:
+    """For the products that changed after the first day, the ``latest`` day on which they did."""
+    return measure(changes.where(F.col("as_of") > first_day).groupBy("row_id").agg(F.max("as_of").alias("latest")))
+
 
+def in_force(changes: DataFrame, latest: Measured) -> DataFrame:
+    """Each product's latest change. Unless the changed ids are too many to broadcast, no row is shuffled."""
+    return lookup_join(changes, latest, ["row_id"], "left").where("latest IS NULL OR as_of = latest").drop("latest")
 
-def release_days(updates: DataFrame) -> DataFrame:
-    """Each ``release_no`` with its ``day``: 0 is the snapshot, and every day with an update makes the next."""
-    days = updates.where(KNOWN_OP).selectExpr("date(changed_at) AS day").distinct()
-    snapshot = updates.sparkSession.sql("SELECT date(NULL) AS day")
-    return checkpoint(days.union(snapshot).withColumn("release_no", F.row_number().over(_by_release("day")) - 1))
 
+def squashed(changes: DataFrame, first_day: int, last_day: int) -> DataFrame:
+    """The changes of a span of days as if all had come on the last, without those that later ones undo."""
+    span = changes.where(F.col("as_of").between(first_day, last_day))
+    earliest = span.select(F.coalesce(F.min("as_of"), F.lit(first_day))).first()[0]
+    winners = in_force(span, latest_days(span, earliest)).withColumn("as_of", F.lit(last_day))
+    return winners.where("listed") if first_day == SNAPSHOT else winners
 
-def product_versions(products: DataFrame, updates: DataFrame, days: DataFrame, dim: int = DIM) -> DataFrame:
-    """Every searchable version of every product, with its releases and its relation to its neighbours.
 
-    A version is ``added`` if the release before lacks the product, and otherwise may be
-    ``reembedded`` or ``edited``. It is ``removed`` if the release after it lacks the product.
+def release_days(spark: SparkSession, days: Sequence[int]) -> DataFrame:
+    """Each ``release_no`` with its day, as the number ``as_of`` and as a ``day`` that is null for the snapshot."""
+    numbered = spark.sql(f"SELECT posexplode(array({', '.join(map(str, days))})) AS (release_no, as_of)")
+    return numbered.withColumn("day", F.expr("IF(release_no > 0, date_from_unix_date(as_of), NULL)"))
+
+
+def product_versions(changes: DataFrame, days: DataFrame) -> DataFrame:
+    """Every listed version of every product, with the release ``since`` which and ``until`` which it holds.
+
+    ``until`` is exclusive, and null for the newest. A version is ``added`` if the release before lacks
+    the product, and otherwise may be ``reembedded`` or ``edited``. It is ``removed`` if the release
+    after it lacks the product.
     """
-    columns, usable = ("row_id", *DETAILS, "embedding"), is_usable("embedding", dim)
-    dated = updates.where(KNOWN_OP).withColumn("day", F.expr("date(changed_at)"))
-    winners = first_row(dated, ["row_id", "day"], [F.desc("changed_at"), F.desc("update_id")])
-    changes = winners.join(F.broadcast(days), "day").select(
-        *columns, F.col("release_no").alias("since"), (usable & (F.col("op") == "upsert")).alias("listed")
-    )
-    touched = measure(dated.selectExpr("row_id", "true AS touched").distinct())
-    snapshot = lookup_join(products.where(usable), touched, ["row_id"], "left").withColumn("since", F.lit(0))
+    narrow = changes.select("row_id", "product_id", "category", "as_of", "listed", "details_hash", "embedding_hash")
+    numbered = narrow.join(F.broadcast(days.selectExpr("as_of", "release_no AS since")), "as_of")
+    marked = lookup_join(numbered, latest_days(narrow, SNAPSHOT), ["row_id"], "left")
 
     # A product has at most one version a day, so its history fits a task however often it changes.
-    history = Window.partitionBy("row_id").orderBy("since")
-    follows, details = F.lag("listed", 1, False).over(history), F.struct(*DETAILS)
-    changed = (
-        changes.union(snapshot.where("touched").selectExpr(*columns, "since", "true"))
-        .select(
-            *columns,
-            "since",
-            "listed",
-            F.lead("since").over(history).alias("until"),
-            (~follows).alias("added"),
-            (~F.lead("listed", 1, True).over(history)).alias("removed"),
-            (follows & ~F.lag("embedding").over(history).eqNullSafe(F.col("embedding"))).alias("reembedded"),
-            (follows & ~F.lag(details).over(history).eqNullSafe(details)).alias("edited"),
-        )
-        .where("listed")
-        .drop("listed")
+    columns, history = ("row_id", "product_id", "category", "since"), Window.partitionBy("row_id").orderBy("since")
+    follows = F.lag("listed", 1, False).over(history)
+    changed = marked.where("latest IS NOT NULL").select(
+        *columns,
+        F.lead("since").over(history).alias("until"),
+        (~follows).alias("added"),
+        (~F.lead("listed", 1, True).over(history)).alias("removed"),
+        (follows & (F.lag("embedding_hash").over(history) != F.col("embedding_hash"))).alias("reembedded"),
+        (follows & (F.lag("details_hash").over(history) != F.col("details_hash"))).alias("edited"),
+        "listed",
     )
-    unchanged = snapshot.where("touched IS NULL").selectExpr(*columns, "since", "int(NULL)", "true", *["false"] * 3)
-    return changed.union(unchanged)
+    unchanged = marked.where("latest IS NULL").selectExpr(*columns, "int(NULL)", "true", *["false"] * 3)
+    return changed.where("listed").drop("listed").union(unchanged)
+
+
+def _by_release() -> WindowSpec:
+    """A window over one row per release, of which there is at most one a day."""
+    return Window.partitionBy(F.lit(0)).orderBy("release_no")
 
 
 def describe_releases(versions: DataFrame, days: DataFrame) -> DataFrame:
@@ -89,6 +124,19 @@ def describe_releases(versions: DataFrame, days: DataFrame) -> DataFrame:
         .groupBy("release_no")
         .agg(*(F.sum(name).alias(name) for name in ("growth", "new_categories", *kinds)))
     )
-    so_far = _by_release("release_no")
+    so_far = _by_release()
     totals = F.sum("growth").over(so_far).alias("size"), F.sum("new_categories").over(so_far).alias("categories")
     return days.join(changes, "release_no", "left").fillna(0).select("release_no", "day", *totals, *kinds)
+
+
+def versions_at_risk(versions: DataFrame) -> DataFrame:
+    """The versions of the products that some release drops. Any other is in the newest, which never expires."""
+    dropped = versions.where("removed").select("row_id").distinct()
+    return lookup_join(versions.select("row_id", "product_id", "since", "until"), dropped, ["row_id"])
+
+
+def lost_products(at_risk: DataFrame, surviving: Sequence[int]) -> DataFrame:
+    """Each product that none of the ``surviving`` releases holds, once per ``release_no`` that held it."""
+    held = F.expr(f"exists(array({', '.join(map(str, surviving))}), n -> since <= n AND (until IS NULL OR n < until))")
+    lost = at_risk.withColumn("held", F.bool_or(held).over(Window.partitionBy("row_id"))).where("NOT held")
+    return lost.selectExpr("explode(sequence(since, until - 1)) AS release_no", "row_id", "product_id")

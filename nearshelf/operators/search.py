@@ -21,10 +21,11 @@ from nearshelf.functions.scalars import price_above
 from nearshelf.functions.scoring import Match
 from nearshelf.functions.vectors import to_distance
 from nearshelf.operators.catalog import DETAILS, filter_min_price
-from nearshelf.operators.joins import lookup_join
+from nearshelf.operators.joins import keyed_join, lookup_join
 from nearshelf.operators.ordering import first_rows
 from nearshelf.operators.similarity_join import similarity_join, top_matches
 from nearshelf.operators.vectors import extract_vectors, product_vectors
+from nearshelf.sources.keyed import KeyedTable
 from nearshelf.sources.storage import checkpoint
 
 
@@ -62,17 +63,26 @@ def exact_top_k(
     return hits.select(by, "rank", "row_id", *keep, "similarity")
 
 
-def enrich_products(hits: DataFrame, products: DataFrame) -> DataFrame:
-    """Attach to each hit the product details that it lacks.
+def enrich_products(hits: DataFrame, products: DataFrame | KeyedTable) -> DataFrame:
+    """Attach to each hit the product details that it lacks. Embeddings are not read.
 
-    The catalog is first cut down to the products that were hit, so it is not shuffled unless the
-    hits are many. Its embeddings are not read.
+    A stored lookup is read only where few hits lie, and is not shuffled however many they are. A
+    plain catalog is scanned, and first cut down to the products that were hit.
     """
-    hits = checkpoint(hits)
-    details = products.select("row_id", *(name for name in DETAILS if name not in hits.columns))
+    lacking = [name for name in DETAILS if name not in hits.columns]
+    if isinstance(products, KeyedTable):
+        return keyed_join(hits, products.select(*lacking))
+    hits, details = checkpoint(hits), products.select("row_id", *lacking)
     return lookup_join(hits, lookup_join(details, hits.select("row_id").distinct(), ["row_id"]), ["row_id"])
 
 
+def rank_passing(candidates: DataFrame, condition: Column, k: int = TOP_K, by: str = "query_id") -> DataFrame:
+    """Like ``filter_then_limit``, but the candidates that it would drop stay, with a null ``rank``."""
+    passed = F.count_if(condition).over(Window.partitionBy(by).orderBy("candidate_rank")).cast("int")
+    renamed = candidates.withColumnRenamed("rank", "candidate_rank")
+    return renamed.withColumn("rank", F.when(condition & (passed <= k), passed))
+
+
 def filter_then_limit(candidates: DataFrame, condition: Column, k: int = TOP_K, by: str = "query_id") -> DataFrame:
     """Of each query's ranked candidates, keep the first ``k`` that meet the condition.
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearshelf.defaults import DIM
 from nearshelf.functions import vectors
 from nearshelf.jobs import catalog as jobs
+from nearshelf.jobs.release_store import ReleaseStore
 from nearshelf.operators import catalog, updates
 from nearshelf.operators import vectors as vector_tables
 from nearshelf.operators.catalog import DETAILS
@@ -137,6 +141,29 @@ def publish_catalog_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_catalog_releases(spark, *paths, scratch_folder(spark))["releases"]
 
 
+def expire_catalog_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every release after a rollback to the first day's and an expiry that keeps three more, as read back then."""
+    store = ReleaseStore(spark, scratch_folder(spark))
+    published = store.publish(PRODUCTS.load(spark, data_dir), PRODUCT_UPDATES.load(spark, data_dir), DIM)
+    store.make_current(min(1, len(published.days) - 1))
+    releases = jobs.expire_catalog_releases(spark, store.folder, keep=3)["releases"]
+
+    def read_back(release_no: int) -> DataFrame:
+        tables = store.release(release_no)
+        norms = tables["vectors"].select(_norm())
+        categories = tables["category_index"].select("category").distinct().selectExpr("true AS is_category")
+        return norms.unionByName(categories, allowMissingColumns=True).selectExpr(
+            f"{release_no} AS release_no",
+            "count(norm) AS size",
+            "count(is_category) AS categories",
+            "coalesce(sum(norm), 0d) AS norm_sum",
+        )
+
+    contents = reduce(DataFrame.union, map(read_back, store.live()[0].surviving))
+    described = releases.join(contents, "release_no", "left")
+    return described.select("release_no", "day", "status", "size", "categories", "norm_sum", "lost")
+
+
 def embedding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each update moves its product's embedding."""
     return updates.embedding_drift(PRODUCTS.load(spark, data_dir), PRODUCT_UPDATES.load(spark, data_dir))

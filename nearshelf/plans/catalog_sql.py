@@ -94,8 +94,7 @@ steps AS MATERIALIZED (
 SELECT update_id, row_id, previous_update_id, round(1 - {cosine("embedding", "previous")}, 9) AS distance FROM steps
 """
 
-CATALOG_RELEASES = f"""
-WITH changes AS MATERIALIZED (
+_RELEASED = f"""changes AS MATERIALIZED (
     SELECT *, 'upsert' AS op, TIMESTAMP '-infinity' AS changed_at FROM products
     UNION ALL BY NAME
     SELECT * FROM product_updates WHERE op IN ('upsert', 'delete')
@@ -111,7 +110,10 @@ released AS MATERIALIZED (
         QUALIFY row_number() OVER (PARTITION BY release_no, row_id ORDER BY changed_at DESC, update_id DESC) = 1
     )
     WHERE op = 'upsert' AND {usable("embedding")}
-),
+)"""
+
+CATALOG_RELEASES = f"""
+WITH {_RELEASED},
 compared AS (
     SELECT release_no, count(new.row_id) AS size,
            count(DISTINCT [new.category]) FILTER (new.row_id NOTNULL) AS categories,
@@ -126,3 +128,21 @@ SELECT release_no, if(release_no > 0, day, NULL) AS day,
        coalesce(COLUMNS(['size', 'categories', 'added', 'removed', 'reembedded', 'edited']), 0)
 FROM releases LEFT JOIN compared USING (release_no)
 """
+
+RELEASES_AFTER_EXPIRY = f"""
+WITH {_RELEASED},
+judged AS MATERIALIZED (
+    SELECT release_no, if(release_no > 0, day, NULL) AS day,
+           CASE WHEN release_no = least(1, max(release_no) OVER ()) THEN 'current'
+                WHEN release_no > max(release_no) OVER () - 3 THEN 'kept' ELSE 'expired' END AS status
+    FROM releases
+),
+restorable AS (SELECT DISTINCT row_id, true AS held FROM released JOIN judged USING (release_no) WHERE status <> 'expired')
+SELECT release_no, day, status,
+       if(status <> 'expired', count(row_id), NULL) AS size,
+       if(status <> 'expired', count(DISTINCT [category]) FILTER (row_id NOTNULL), NULL) AS categories,
+       if(status <> 'expired', coalesce(sum({norm("embedding")}), 0), NULL) AS norm_sum,
+       count(row_id) - count(held) AS lost
+FROM judged LEFT JOIN released USING (release_no) LEFT JOIN restorable USING (row_id)
+GROUP BY release_no, day, status
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -17,7 +18,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from nearshelf.sources.storage import is_file, list_folder, read_text, touch, write_table, write_tables, write_text
+from nearshelf.sources.storage import (
+    is_file,
+    list_folder,
+    read_text,
+    touch,
+    unused_name,
+    write_table,
+    write_tables,
+    write_text,
+)
 
 _STEPS_PER_FOLD = 16
 
@@ -53,6 +63,33 @@ class Ledger:
         step = self.count() - 1 if step is None else step
         return json.loads(read_text(self.spark, f"{self.folder}/_notes/{step}.json")) if step >= 0 else {}
 
+    def expire(self, step: int) -> None:
+        """Mark a step as no longer to be read."""
+        touch(self.spark, f"{self.folder}/_expired/{step}")
+
+    def is_expired(self, step: int) -> bool:
+        return is_file(self.spark, f"{self.folder}/_expired/{step}")
+
+    @contextmanager
+    def next_step(self, **notes: object) -> Iterator[tuple[str, dict]]:
+        """Lend a new folder and the step's notes, and finish the step unless the block fails."""
+        step = self.count()
+        notes["folder"] = f"{self.column}={step}-{unused_name()}"
+        yield f"{self.folder}/{notes['folder']}", notes
+        self.finish(step, **notes)
+
+    def last(self) -> tuple[str, dict]:
+        """The folder and the notes of the last finished step."""
+        count = self.count()
+        if count == 0:
+            raise FileNotFoundError(f"{self.folder} holds no finished {self.column}")
+        return self.folder_of(count - 1), self.notes(count - 1)
+
+    def folder_of(self, step: int) -> str:
+        """Where the tables of a finished step lie."""
+        name = self.notes(step).get("folder")
+        return f"{self.folder}/{name}" if name else self.path(step)
+
     def write(self, step: int, rows: DataFrame, **notes: object) -> None:
         """Store ``rows`` as one step and finish it."""
         rows.write.parquet(self.path(step), mode="overwrite")
@@ -71,11 +108,8 @@ class Ledger:
         return self.spark.read.parquet(self.path(count - 1)) if count else None
 
     def published(self) -> dict[str, DataFrame]:
-        """The tables of the last step that ``publish`` finished."""
-        count = self.count()
-        if count == 0:
-            raise FileNotFoundError(f"{self.folder} holds no finished {self.column}")
-        folder = self.path(count - 1)
+        """The tables of the last step that ``publish`` or ``next_step`` finished."""
+        folder, _ = self.last()
         return {name: self.spark.read.parquet(f"{folder}/{name}") for name in list_folder(self.spark, folder)}
 
 

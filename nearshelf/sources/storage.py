@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
@@ -124,9 +124,9 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_new(rows: DataFrame, path: str) -> DataFrame:
+def write_new(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a Parquet table where there is none yet, and return it. A path that is taken is an error."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -158,6 +158,13 @@ def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 
+def read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
+    """The Parquet files of any number of folders as one table, whatever those folders are called."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -172,6 +179,12 @@ def _reads_from(rows: DataFrame, folder: str) -> bool:
     return any(file.netloc == target.netloc and file.path.startswith(f"{target.path}/") for file in inputs)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and from the root."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.isFile(location)
@@ -185,6 +198,17 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def partition_values(spark: SparkSession, path: str) -> list[int]:
+    """The values that a table partitioned by one integer column has folders for."""
+    return sorted(int(name.partition("=")[2]) for name in list_folder(spark, path) if "=" in name)
+
+
+def folder_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes of all files below a folder; ``None`` if it does not exist."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
     filesystem, location = _locate(spark, path)

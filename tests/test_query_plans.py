@@ -6,11 +6,13 @@ import pytest
 
 from nearshelf.functions.scoring import Match
 from nearshelf.jobs.index import build_ann_index
-from nearshelf.operators import search
+from nearshelf.operators import joins, search
 from nearshelf.operators.list_index import probe_lists
 from nearshelf.operators.requests import embed_queries
 from nearshelf.plans import catalog, latency
+from nearshelf.sources.keyed import KeyedTable
 from nearshelf.sources.tables import PRODUCTS, SAVED_QUERIES, SEARCH_REQUESTS
+from tests.support import data_files, tuples
 
 
 @pytest.fixture
@@ -61,6 +63,28 @@ def test_a_few_blocks_of_queries_take_turns_instead_of_shuffling_the_catalog(spa
     assert sorted(hits.collect()) == sorted(search.exact_top_k(queries, products).collect())
 
 
+def test_a_stored_lookup_is_pruned_for_few_hits_and_not_shuffled_for_many(spark, tmp_path, limits, plan_of, monkeypatch):
+    details = ("string(id) AS product_id", "'n' AS name", "'c' AS category", "1d AS price")
+    lookup = KeyedTable.write(spark.range(5000).selectExpr("id AS row_id", *details), f"{tmp_path}/it's here", 5000)
+    few = search.enrich_products(spark.createDataFrame([(7,), (7,), (None,)], "row_id bigint"), lookup)
+    (holder,) = lookup.rows.where("row_id = 7").select("_metadata.file_name").first()
+    # The other buckets are deliberately spoilt, so that even opening one would fail.
+    others = {path: path.read_bytes() for path in data_files(tmp_path) if path.name != holder}
+    for path, content in others.items():
+        path.write_bytes(bytes(len(content)))
+    assert others and "EqualTo(row_id,7)" in plan_of(few) and tuples(few, "row_id", "product_id") == [(7, "7")] * 2
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    fetches, join = [], joins.lookup_join
+    monkeypatch.setattr(joins, "lookup_join", lambda *arguments: fetches.append(plan_of(arguments[1])) or join(*arguments))
+    with limits(broadcast_bytes=0, task_rows=500):
+        many = search.enrich_products(spark.range(9000).selectExpr("IF(id % 3 = 0, 7, id) AS row_id"), lookup)
+    assert tuples(many, "product_id") == sorted((str(n if n % 3 else 7),) for n in range(9000) if n % 3 == 0 or n < 5000)
+    (fetch,) = fetches
+    assert "Bucketed: true" in fetch and fetch.index("FileScan") < fetch.index("Exchange")
+
+
 def test_the_price_filter_reaches_the_scan_and_embeddings_are_not_read(spark, small_dir, plan_of):
     plan = plan_of(catalog.filter_min_price(spark, small_dir))
     assert "GreaterThan(price,20.0)" in plan and "embedding" not in plan
