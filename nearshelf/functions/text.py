@@ -3,19 +3,31 @@
 from __future__ import annotations
 
 import hashlib
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.defaults import DEFAULT_QUERY, DIM
 from nearshelf.functions.matrices import standard_normal
 
+
+class TableModel(ABC):
+    """A model of ``dim`` components that is too large for a task, and embeds a whole table by joins instead."""
+
+    dim: int
+
+    @abstractmethod
+    def embed(self, texts: DataFrame) -> DataFrame:
+        """Add each ``text``'s unit ``vector``, and an ``error`` where there is none."""
+
+
 # A model turns a list of texts into a matrix with one row per text. Its loader is given the row length.
 Model = Callable[[list[str]], np.ndarray]
-ModelLoader = Callable[[int], Model]
+ModelLoader = Callable[[int], Model] | TableModel
 
 
 def request_text(query: Column | str = "query") -> Column:

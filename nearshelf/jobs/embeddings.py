@@ -14,9 +14,9 @@ from nearshelf.jobs import Results
 from nearshelf.operators import embedding
 from nearshelf.operators.embedding_cache import cache_report, texts_to_embed, uncached_texts
 from nearshelf.operators.requests import daily_texts
-from nearshelf.operators.text_embedder import WordVectorLoader, named_vectors, stored_model, train_word_vectors
+from nearshelf.operators.text_embedder import named_vectors, train_word_vectors, word_model
 from nearshelf.sources.ledger import Ledger, Log
-from nearshelf.sources.storage import checkpoint, write_table, write_tables
+from nearshelf.sources.storage import checkpoint, write_new, write_table, write_tables
 from nearshelf.sources.tables import PRODUCTS, SEARCH_REQUESTS
 
 
@@ -67,23 +67,20 @@ def embed_with_model(
     return {"embeddings": stored, "summary": stored.selectExpr("count(*) AS texts", "count(error) AS refused")}
 
 
-def train_text_embedder(
-    spark: SparkSession, products_path: str, model_dir: str, most_vectors: int = 16_384, dim: int = DIM
-) -> Results:
+def train_text_embedder(spark: SparkSession, products_path: str, model_dir: str, dim: int = DIM) -> Results:
     """Learn a text model from the products' names and embeddings, store it, and rate it on held-out names.
 
     Every job that takes a model can use it through ``stored_model``, or ``--model-dir`` as a command.
     """
     named = named_vectors(PRODUCTS.read(spark, products_path), dim)
-    learnt, versions = train_word_vectors(named.where("NOT held_out"), most_vectors, dim), Ledger(spark, model_dir)
-    versions.write(versions.count(), learnt, model=WordVectorLoader.of(learnt, dim).model_name, dim=dim)
-
-    load_model = stored_model(spark, model_dir)
-    embedded = embedding.embed_with_model(named, load_model, dim).withColumnRenamed("vector", "name_vec")
-    similarity = cosine_similarity("name_vec", "embedding").alias("similarity")
-    names = write_table(embedded.select("row_id", "held_out", "name_vec", similarity), f"{model_dir}/names")
+    with Ledger(spark, model_dir).next_step(dim=dim) as (folder, notes):
+        model = word_model(write_new(train_word_vectors(named.where("NOT held_out")), f"{folder}/words"), dim)
+        embedded = embedding.embed_with_model(named, model, dim).withColumnRenamed("vector", "name_vec")
+        similarity = cosine_similarity("name_vec", "embedding").alias("similarity")
+        names = write_new(embedded.select("row_id", "held_out", "name_vec", similarity), f"{folder}/names")
+        notes["model"] = model.model_name
     summary = names.where("held_out").select(
-        F.lit(load_model.model_name).alias("model"),
+        F.lit(model.model_name).alias("model"),
         F.count("*").alias("held_out"),
         F.avg("similarity").alias("mean_similarity"),
     )

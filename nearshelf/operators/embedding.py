@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from nearshelf.defaults import DIM
 from nearshelf.functions.matrices import from_matrix, unit_rows
-from nearshelf.functions.text import Model, ModelLoader, load_stand_in_model
+from nearshelf.functions.text import Model, ModelLoader, TableModel, load_stand_in_model
 from nearshelf.sources.storage import measure
 
 
@@ -34,6 +34,10 @@ def embed_with_model(
     """
     if batch_size < 1 or attempts < 1:
         raise ValueError("batch_size and attempts must be at least 1")
+    if isinstance(load_model, TableModel):
+        if load_model.dim != dim:
+            raise TypeError(f"the model gives {load_model.dim} components instead of {dim}")
+        return load_model.embed(texts)
 
     def call(model: Model, batch: list[str]) -> np.ndarray:
         for attempt in range(attempts - 1):

@@ -1,34 +1,33 @@
 """A text model learnt from product names, which maps any text into the catalog's embedding space.
 
 A word's vector is the mean direction of the products that bear it, shrunk towards zero if they are
-few, and a text's vector is the sum over its distinct words. The model has a fixed greatest size:
-the most frequent words get a vector each, and all further ones share some by their hash.
+few, and a text's vector is the sum over its distinct words. Every word has a vector of its own. They
+are a table of any size, which is broadcast while it is small and otherwise joined with the texts.
 """
 
 from __future__ import annotations
 
-import hashlib
-import zlib
-from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM
-from nearshelf.functions.matrices import from_matrix, to_matrix
-from nearshelf.functions.text import Model
-from nearshelf.functions.vectors import has_direction, is_usable
-from nearshelf.operators.vectors import sum_over_tasks
+from nearshelf.functions.matrices import to_matrix, unit_rows
+from nearshelf.functions.text import Model, ModelLoader, TableModel
+from nearshelf.functions.vectors import has_direction, is_usable, l2_normalize
+from nearshelf.operators.joins import lookup_join
+from nearshelf.operators.vectors import sum_vectors
 from nearshelf.sources.ledger import Ledger
+from nearshelf.sources.storage import Measured, checkpoint, measure
 
 # A word counts as if this many further products without a direction bore it.
 _PRIOR_PRODUCTS = 5
 
+_WORDS = "sort_array(array_remove(array_distinct(split(lower(text), ' ')), ''))"
+
 
 def named_vectors(products: DataFrame, dim: int = DIM) -> DataFrame:
     """The products with a direction: their name as ``text``, and whether they are ``held_out`` of training."""
@@ -36,72 +35,60 @@ def named_vectors(products: DataFrame, dim: int = DIM) -> DataFrame:
     return directed.selectExpr("row_id", "row_id % 5 = 0 AS held_out", "coalesce(name, '') AS text", "embedding")
 
 
-def _slots(text: str, own: dict[str, int], size: int) -> list[int]:
-    """Where the vectors of a text's words lie among ``size`` of them. Those after the ``own`` ones are shared."""
-    words, shared = set(text.lower().split(" ")) - {""}, size - len(own)
-    slots = {own[word] for word in words if word in own}
-    if shared:
-        slots |= {len(own) + zlib.crc32(word.encode()) % shared for word in words if word not in own}
-    return sorted(slots)
-
-
-def train_word_vectors(named: DataFrame, most_vectors: int = 16_384, dim: int = DIM) -> DataFrame:
-    """Learn from all ``text`` and ``embedding``: each ``slot`` with its ``word`` (null if shared) and ``vector``."""
-    words = named.selectExpr("explode(array_distinct(split(lower(text), ' '))) AS word").where("word != ''")
-    commonest = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most_vectors + 1)
-    vocabulary = commonest.toArrow().sort_by([("count", "descending"), ("word", "ascending")])["word"].to_pylist()
-    size = min(len(vocabulary), most_vectors)
-    own_slots = size if len(vocabulary) == size else 3 * size // 4
-    own = {word: slot for slot, word in enumerate(vocabulary[:own_slots])}
-    shared = named.sparkSession.sparkContext.broadcast(own)
-
-    def sums_and_counts(batches: Iterator[tuple[pa.Table, np.ndarray]]) -> np.ndarray:
-        totals = np.zeros((size, dim + 1))
-        for rows, units in batches:
-            bearers = defaultdict(list)
-            for row, text in enumerate(rows["text"].to_pylist()):
-                for slot in _slots(text, shared.value, size):
-                    bearers[slot].append(row)
-            for slot, members in bearers.items():
-                totals[slot] += np.append(units[members].sum(axis=0), len(members))
-        return totals
-
-    examples = named.selectExpr("text", "embedding AS vector")
-    totals = sum_over_tasks(examples, sums_and_counts) if size else np.zeros((0, dim + 1))
-    vectors = (totals[:, :-1] / (totals[:, -1:] + _PRIOR_PRODUCTS)).astype(np.float32)
-    labels = pa.array([*own, *[None] * (size - len(own))], pa.string())
-    table = pa.table({"slot": np.arange(size), "word": labels, "vector": from_matrix(vectors)})
-    return named.sparkSession.createDataFrame(table)
+def train_word_vectors(named: DataFrame) -> DataFrame:
+    """Learn from all ``text`` and ``embedding``: every ``word`` with its ``vector``."""
+    bearers = named.selectExpr(f"explode({_WORDS}) AS word", "embedding AS vector")
+    shrunk = f"transform(vector, x -> float(x / (members + {_PRIOR_PRODUCTS}))) AS vector"
+    return sum_vectors(bearers, "word", unit_rows).selectExpr("word", shrunk)
 
 
 @dataclass(frozen=True)
-class WordVectorLoader:
-    """A ``ModelLoader`` of learnt word vectors. Its ``model_name`` changes whenever they do."""
+class SharedWordVectors:
+    """A ``ModelLoader`` of word vectors that every task can hold."""
 
     model_name: str
-    dim: int
     shared: Broadcast[tuple[dict[str, int], np.ndarray]]
 
-    @classmethod
-    def of(cls, word_vectors: DataFrame, dim: int = DIM) -> WordVectorLoader:
-        table = word_vectors.toArrow().sort_by("slot")
-        own = {word: slot for slot, word in enumerate(table["word"].drop_null().to_pylist())}
-        vectors = to_matrix(table["vector"]).reshape(len(table), dim)
-        digest = hashlib.sha256(" ".join(own).encode() + vectors.tobytes()).hexdigest()
-        return cls(f"word-vectors-{digest[:12]}", dim, word_vectors.sparkSession.sparkContext.broadcast((own, vectors)))
-
     def __call__(self, dim: int) -> Model:
-        own, vectors = self.shared.value
+        rows, vectors = self.shared.value
 
         def model(texts: list[str]) -> np.ndarray:
-            return np.array([vectors[_slots(text, own, len(vectors))].sum(axis=0, dtype=np.float64) for text in texts])
+            known = (sorted({rows[word] for word in text.lower().split(" ") if word in rows}) for text in texts)
+            return np.array([vectors[own].sum(axis=0, dtype=np.float64) for own in known])
 
         return model
 
 
-def stored_model(spark: SparkSession, model_dir: str) -> WordVectorLoader:
-    """The loader of the last model that was stored in a folder."""
-    versions = Ledger(spark, model_dir)
-    if (word_vectors := versions.read()) is None:
-        raise FileNotFoundError(f"{model_dir} holds no finished model")
-    return WordVectorLoader.of(word_vectors, versions.notes()["dim"])
+@dataclass(frozen=True)
+class JoinedWordVectors(TableModel):
+    """Word vectors that stay a table. Texts with the same words are embedded once, and a common word is salted."""
+
+    model_name: str
+    words: Measured
+    dim: int
+
+    def embed(self, texts: DataFrame) -> DataFrame:
+        keyed = checkpoint(texts.withColumn("wording", F.expr(f"sha2(array_join({_WORDS}, ' '), 256)")))
+        used = keyed.selectExpr("wording", f"explode({_WORDS}) AS word").distinct()
+        sums = sum_vectors(lookup_join(used, self.words, ["word"]), "wording")
+        embedded = lookup_join(keyed, sums.select("wording", l2_normalize("vector").alias("vector")), ["wording"], "left")
+        vector = f"coalesce(vector, array_repeat(0d, {self.dim})) AS vector"
+        return embedded.selectExpr(*texts.columns, vector, "string(NULL) AS error")
+
+
+def word_model(word_vectors: DataFrame, dim: int = DIM) -> ModelLoader:
+    """Learnt word vectors as a model. Its ``model_name`` changes whenever they do."""
+    words = measure(word_vectors, digest=F.expr("coalesce(bit_xor(xxhash64(word, vector)), 0)"))
+    name = f"word-vectors-{words.aggregates['digest'] % 2**64:016x}"
+    if not words.broadcastable:
+        return JoinedWordVectors(name, words, dim)
+    table = words.rows.toArrow().sort_by("word")
+    rows = {word: row for row, word in enumerate(table["word"].to_pylist())}
+    content = rows, to_matrix(table["vector"]).reshape(len(table), dim)
+    return SharedWordVectors(name, word_vectors.sparkSession.sparkContext.broadcast(content))
+
+
+def stored_model(spark: SparkSession, model_dir: str) -> ModelLoader:
+    """The last model that was stored in a folder."""
+    folder, notes = Ledger(spark, model_dir).last()
+    return word_model(spark.read.parquet(f"{folder}/words"), notes["dim"])

@@ -116,6 +116,41 @@ def mean_unit_vectors(vectors: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def sum_vectors(vectors: DataFrame, key: str, scale: Callable[[np.ndarray], np.ndarray] = np.asarray) -> DataFrame:
+    """Per value of a ``key`` that is never null, the number of ``members`` and as ``vector`` their ``scale``d sum.
+
+    Suits keys of which there are millions. Each batch is added up before the shuffle, so a hot key
+    sends one row per batch, and the sorted rows are added up in passing after it.
+    """
+    schema = f"{vectors.select(key).schema.toNullable().toDDL()}, members bigint, vector array<double>"
+
+    def add_up(rows: pa.Table, matrix: np.ndarray) -> pa.RecordBatch:
+        coded = rows[key].combine_chunks().dictionary_encode()
+        order = np.argsort(coded.indices.to_numpy(), kind="stable")
+        starts = np.searchsorted(coded.indices.to_numpy()[order], np.arange(len(coded.dictionary)))
+        members = np.add.reduceat(rows["members"].to_numpy()[order], starts)
+        totals = np.add.reduceat(matrix[order], starts, dtype=np.float64)
+        return pa.record_batch({key: coded.dictionary, "members": members, "vector": from_matrix(totals)})
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (add_up(rows, scale(matrix)) for rows, matrix in _matrices(batches))
+
+    def per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = None
+        for rows, matrix in _matrices(batches):
+            if unfinished is not None:
+                carried, total = finite_rows(unfinished)
+                rows, matrix = pa.concat_tables([carried, rows]), np.vstack([total, matrix])
+            sums = add_up(rows, matrix)
+            unfinished = sums[-1:]
+            yield sums[:-1]
+        if unfinished is not None:
+            yield unfinished
+
+    partial = vectors.selectExpr(key, "1L AS members", "vector").mapInArrow(per_batch, schema)
+    return partial.repartition(key).sortWithinPartitions(key).mapInArrow(per_key, schema)
+
+
 def sum_over_units(vectors: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
     """Add up ``statistic`` over all batches of unit vectors; ``None`` if there is no vector."""
     return sum_over_tasks(vectors.select("vector"), lambda batches: sum(statistic(units) for _, units in batches))

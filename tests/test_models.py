@@ -3,12 +3,24 @@
 import numpy as np
 import pytest
 
+from nearshelf.functions.text import TableModel
 from nearshelf.jobs import products as jobs
+from nearshelf.jobs.embeddings import train_text_embedder
 from nearshelf.operators import categories
-from nearshelf.operators.text_embedder import WordVectorLoader, train_word_vectors
+from nearshelf.operators.text_embedder import stored_model
 from nearshelf.plans import products, search
 from nearshelf.sources.tables import PRODUCTS
-from tests.support import assert_same_rows, catalog_of, frame, queries_of, ranking, rows_of, tuples, units_of
+from tests.support import (
+    assert_same_rows,
+    catalog_of,
+    frame,
+    queries_of,
+    ranking,
+    rows_of,
+    tuples,
+    units_of,
+    write_rows,
+)
 
 
 def by_row_id(result, catalog):
@@ -80,26 +92,39 @@ def test_nothing_is_predicted_without_training_labels(spark):
     assert tuples(predictions, "row_id", "label", "held_out", "predicted") == expected
 
 
-def test_the_text_model_matches_averaged_word_vectors_on_held_out_names(spark, data_dir):
-    catalog = catalog_of(data_dir, zeros=False)
-    result = by_row_id(search.train_text_embedder(spark, data_dir), catalog)
-    names, bearers = [set((name or "").lower().split(" ")) - {""} for name in catalog.column("name")], {}
-    for row_id, words, unit in zip(catalog.ids, names, catalog.units):
+def averaged_word_vectors(row_ids, names, units):
+    names, bearers = [set((name or "").lower().split(" ")) - {""} for name in names], {}
+    for row_id, words, unit in zip(row_ids, names, units):
         for word in words if row_id % 5 else ():
             bearers.setdefault(word, []).append(unit)
     means = {word: sum(units) / (len(units) + 5) for word, units in bearers.items()}
-    expected = units_of(np.array([sum((means.get(word, 0) for word in words), np.zeros(384)) for words in names]))
+    return units_of(np.array([sum((means.get(word, 0) for word in words), 0 * units[0]) for words in names]))
+
+
+def test_the_text_model_matches_averaged_word_vectors_on_held_out_names(spark, data_dir):
+    catalog = catalog_of(data_dir, zeros=False)
+    result = by_row_id(search.train_text_embedder(spark, data_dir), catalog)
+    expected = averaged_word_vectors(catalog.ids, catalog.column("name"), catalog.units)
     assert result["held_out"].tolist() == [row_id % 5 == 0 for row_id in catalog.ids]
     assert np.allclose(result["name_vec"], expected, rtol=0, atol=1e-6)
     assert np.allclose(result["similarity"], (result["name_vec"] * catalog.units).sum(axis=1), rtol=0, atol=1e-9)
 
 
-def test_words_beyond_the_size_of_the_text_model_still_count(spark):
-    axes = np.eye(3).tolist()
-    rows = [(f"common{n % 6}", axes[0]) for n in range(30)] + [(f"rare{n}", axes[1]) for n in range(40)]
-    learnt = train_word_vectors(spark.createDataFrame(rows, "text string, embedding array<double>"), 8, dim=3)
-    model = WordVectorLoader.of(learnt, dim=3)(3)
-    assert learnt.count() == 8 and units_of(model([" COMMON5 ", "rare39", ""])).tolist() == [*axes[:2], [0, 0, 0]]
+@pytest.mark.parametrize("lowered", [{}, {"broadcast_bytes": 100_000, "task_rows": 5000}], ids=["shared", "joined"])
+def test_each_of_thirty_thousand_words_keeps_a_vector_of_its_own(spark, limits, tmp_path, lowered):
+    generator = np.random.default_rng(0)
+    meanings, drawn = generator.standard_normal((30_000, 32)), generator.permutation(120_000).reshape(-1, 3) % 30_000
+    names = [" ".join(["The", *(f"Wörd{word}" for word in words)]) for words in drawn]
+    names[:5] = ["unheard", None, "", names[5].upper(), f"  {names[5]} "]
+    units = units_of(meanings[drawn].sum(axis=1))
+    rows = [{"row_id": n, "name": name, "embedding": unit} for n, (name, unit) in enumerate(zip(names, units.tolist()))]
+    with limits(**lowered):
+        trained = train_text_embedder(spark, write_rows(tmp_path, PRODUCTS, rows), f"{tmp_path}/model", dim=32)
+        model = stored_model(spark, f"{tmp_path}/model")
+    found = np.array(trained["names"].toArrow().sort_by("row_id")["name_vec"].to_pylist())
+    assert np.allclose(found, averaged_word_vectors(range(len(names)), names, units), rtol=0, atol=1e-6)
+    assert found[3].tolist() == found[4].tolist() == found[5].tolist()
+    assert isinstance(model, TableModel) == bool(lowered) and model.model_name == trained["summary"].first().model
 
 
 def test_diversify_recommendations(spark, data_dir):
