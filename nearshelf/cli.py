@@ -15,14 +15,14 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from nearshelf.functions.text import ModelLoader
-from nearshelf.jobs import catalog, embeddings, index, latency, logs, products, recommend
+from nearshelf.jobs import catalog, codes, embeddings, graph, index, latency, logs, products, recommend
 from nearshelf.operators.text_embedder import stored_model
 from nearshelf.session import start_session
 from nearshelf.streaming import catalog as catalog_streams
 from nearshelf.streaming import latency as latency_streams
 from nearshelf.streaming import requests as request_streams
 
-_BATCH_MODULES = (catalog, recommend, index, products, embeddings, latency, logs)
+_BATCH_MODULES = (catalog, recommend, index, graph, codes, products, embeddings, latency, logs)
 _STREAM_MODULES = (request_streams, catalog_streams, latency_streams)
 
 JOBS = {
@@ -47,7 +47,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if is_dataclass(kind):
         for field in _parameters(kind):
             _add_option(command, field)
-    elif kind == ModelLoader:
+    elif parameter.annotation == ModelLoader:
         model = command.add_mutually_exclusive_group(required=required)
         model.add_argument(flag, type=pkgutil.resolve_name, default=parameter.default, help="as package.module:name")
         model.add_argument("--model-dir", help="the folder of a model that train-text-embedder stored")

@@ -12,9 +12,10 @@ DEFAULT_QUERY = "electronics"
 EXACT_LABEL = "v1"
 APPROXIMATE_LABEL = "v2"
 
-# Neighbour graph: links per product, and candidates considered for them.
+# Neighbour graph: links per product, candidates considered for them, and products that a search keeps in view.
 GRAPH_LINKS = 32
 GRAPH_BREADTH = 200
+GRAPH_BEAM = 100
 
 # Synthetic catalog: seed, size, categories, price range, and the formats of ids and names.
 SEED = 42

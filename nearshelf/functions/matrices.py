@@ -50,9 +50,9 @@ def to_numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
-def finite_rows(rows: pa.Table | pa.RecordBatch) -> tuple[pa.Table, np.ndarray]:
-    """Split off the ``vector`` column as a matrix, without rows that hold a null, NaN or infinity."""
-    others, matrix = pa.table(rows).drop_columns("vector"), to_matrix(rows["vector"])
+def finite_rows(rows: pa.Table | pa.RecordBatch, column: str = "vector") -> tuple[pa.Table, np.ndarray]:
+    """Split off a column of vectors as a matrix, without rows that hold a null, NaN or infinity."""
+    others, matrix = pa.table(rows).drop_columns(column), to_matrix(rows[column])
     finite = np.isfinite(matrix).all(axis=1)
     return (others, matrix) if finite.all() else (others.filter(finite), matrix[finite])
 

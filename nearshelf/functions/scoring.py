@@ -21,6 +21,20 @@ def check_k(k: int) -> None:
         raise ValueError(f"k must be at least 1, not {k}")
 
 
+@dataclass(frozen=True)
+class Cosine:
+    """How items are scored: by the cosine with the vector in their ``column``."""
+
+    column: str = "vector"
+
+    def block(self, rows: pa.Table | pa.RecordBatch) -> Block:
+        return Block.of(rows, self.column)
+
+    def scores(self, units: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """For unit query vectors and the matrix of a ``block``, a row of scores per query."""
+        return units @ items.T
+
+
 @dataclass(frozen=True)
 class Match:
     """Which pairs of a query and an item a similarity join keeps.
@@ -33,6 +47,7 @@ class Match:
     ``per``: an item column; ``k`` then applies to each of its values separately.
     ``item_id``: the numeric item column whose lower value wins a tie.
     ``thin``: reduces each table of kept pairs before it leaves the task.
+    ``metric``: where an item's vector is, and how it is scored.
     """
 
     k: int | str | None = None
@@ -42,6 +57,7 @@ class Match:
     per: str | None = None
     item_id: str = "row_id"
     thin: Callable[[pa.Table], pa.Table] | None = None
+    metric: Cosine = Cosine()
 
     def __post_init__(self) -> None:
         if isinstance(self.k, int):
@@ -56,8 +72,8 @@ class Block:
     units: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table | pa.RecordBatch) -> Block:
-        others, matrix = finite_rows(rows)
+    def of(cls, rows: pa.Table | pa.RecordBatch, column: str = "vector") -> Block:
+        others, matrix = finite_rows(rows, column)
         return cls(others, unit_rows(matrix))
 
     def take(self, positions: np.ndarray) -> Block:
@@ -89,7 +105,7 @@ def _select(queries: Block, batches: Iterable[Block], match: Match) -> Iterator[
     k = None if match.k is None else queries.setting(match.k).astype(np.int64)
     held, unsorted = [], 0
     for asked, items in _meetings(queries, batches, match.within):
-        scores = queries.units[asked] @ items.units.T
+        scores = match.metric.scores(queries.units[asked], items.units)
         for allows in match.where:
             np.putmask(scores, ~allows(queries.rows.take(asked), items.rows), -np.inf)
         if k is None:

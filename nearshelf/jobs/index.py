@@ -8,21 +8,20 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearshelf.defaults import DIM, GRAPH_BREADTH, GRAPH_LINKS, OVERFETCH, SEED, TOP_K
+from nearshelf.defaults import DIM, OVERFETCH, SEED, TOP_K
 from nearshelf.functions.vectors import l2_normalize, to_distance
 from nearshelf.jobs import Results
 from nearshelf.jobs.index_build import BuildSettings, build_index, current_index, record_catalog
 from nearshelf.jobs.index_store import StoredIndex
 from nearshelf.operators import clustering, updates
-from nearshelf.operators.catalog import DETAILS
-from nearshelf.operators.graph_index import build_graph
 from nearshelf.operators.list_index import ann_top_k, file_products, indexed_exact_top_k
 from nearshelf.operators.rebalancing import split_lists
 from nearshelf.operators.search import enrich_products
 from nearshelf.operators.tuning import tune_index
-from nearshelf.operators.vectors import mean_unit_vectors, on_all_cores, unit_vectors
+from nearshelf.operators.vectors import mean_unit_vectors, on_all_cores
 from nearshelf.sources.ledger import Ledger
-from nearshelf.sources.storage import checkpoint, measure, write_new, write_sorted, write_table, write_tables
+from nearshelf.sources.retention import check_keep, expire_steps
+from nearshelf.sources.storage import measure, write_new, write_sorted, write_table, write_tables
 from nearshelf.sources.tables import LIST_CENTROIDS, PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES
 
 
@@ -109,6 +108,17 @@ def compact_index(spark: SparkSession, index_dir: str) -> StoredIndex:
     return StoredIndex.open(spark, index_dir).compact()
 
 
+def expire_index_versions(spark: SparkSession, index_dir: str, keep: int = 2) -> Results:
+    """Expire all but the newest versions of a list index, and list the folders that this frees. Nothing is deleted.
+
+    A kept version keeps its catalog's manifest, its stored changes, and the version that it was compacted from.
+    """
+    check_keep(keep)
+    last = StoredIndex.open(spark, index_dir)
+    builds = [replace(last, version=version).notes["build"] for version in range(last.version + 1)[-keep:]]
+    return expire_steps(Ledger(spark, index_dir), keep, lambda version: replace(last, version=version).folders, builds)
+
+
 def refine_centroids(
     spark: SparkSession, products_path: str, centroids_path: str, out_dir: str, passes: int = 10, dim: int = DIM
 ) -> Results:
@@ -129,32 +139,6 @@ def split_oversized_lists(
     return {"lists": lists, **write_tables(out_dir, centroids=centres)}
 
 
-def build_graph_index(
-    spark: SparkSession,
-    products_path: str,
-    out_dir: str,
-    links: int = GRAPH_LINKS,
-    breadth: int = GRAPH_BREADTH,
-    dim: int = DIM,
-) -> Results:
-    """Store all that an online server needs for graph search, as the output folder's next version.
-
-    That is the layered ``links``, the unit ``vectors``, the product ``lookup``, and a ``summary``
-    with the product at which searches enter.
-    """
-    products = _catalog(spark, products_path)
-    graph = checkpoint(build_graph(products, links, breadth, dim))
-    tables = {
-        "links": graph,
-        "vectors": unit_vectors(products, dim).drop("norm"),
-        "lookup": products.select("row_id", *DETAILS),
-        "summary": graph.selectExpr(
-            "count(*) AS links", "max(layer) AS top_layer", "min_by(row_id, (-layer, row_id)) AS entry_row_id"
-        ),
-    }
-    return Ledger(spark, out_dir).publish(tables, links=links, breadth=breadth, dim=dim)
-
-
 def tune_ann_index(
     spark: SparkSession,
     products_path: str,

@@ -44,7 +44,8 @@ def train_vector_codebooks(
     """Learn and store codebooks, and every product's code of one byte per slice."""
     with cached(on_all_cores(directed_vectors(PRODUCTS.read(spark, products_path), dim=dim))) as vectors:
         codebooks = compression.train_codebooks(vectors, slices, seed=seed, dim=dim)
-        return write_tables(out_dir, codebooks=codebooks, codes=compression.encode(vectors, codebooks))
+        codes = compression.encode(vectors, compression.codewords(codebooks, slices, dim))
+        return write_tables(out_dir, codebooks=codebooks, codes=codes)
 
 
 def reduce_embeddings(

@@ -13,6 +13,7 @@ from nearshelf.functions.text import ModelLoader, load_stand_in_model, model_nam
 from nearshelf.jobs import Results
 from nearshelf.jobs.index_build import current_index
 from nearshelf.operators import search, updates
+from nearshelf.operators.replay import replay_requests
 from nearshelf.operators.requests import (
     approximate_lists,
     attach_lists,
@@ -32,6 +33,7 @@ from nearshelf.sources.storage import (
     list_folder,
     measure,
     write_json_lines,
+    write_new,
     write_table,
     write_tables,
 )
@@ -182,3 +184,26 @@ def refresh_recommendations(
     both = checkpoint(updates.lists_before_and_after(queries, products, feed, k, min_price, dim))
     old, new = (both.where(F.col("catalog") == name).drop("catalog") for name in ("old", "new"))
     return write_tables(out_dir, lists=new, changes=updates.compare_lists(old, new))
+
+
+def replay_request_history(
+    spark: SparkSession,
+    requests_path: str,
+    products_path: str,
+    updates_path: str,
+    out_dir: str,
+    k: int = TOP_K,
+    min_price: float = MIN_PRICE,
+    load_model: ModelLoader = load_stand_in_model,
+    dim: int = DIM,
+) -> Results:
+    """Answer every past request from the catalog of its moment, and store how the snapshot's answer differs.
+
+    The summary says how many requests a service that loads its catalog only at start answers wrongly.
+    The output folder must not hold an earlier replay.
+    """
+    requests, products = SEARCH_REQUESTS.read(spark, requests_path), PRODUCTS.read(spark, products_path)
+    lists = replay_requests(requests, products, PRODUCT_UPDATES.read(spark, updates_path), k, min_price, load_model, dim)
+    replayed = write_new(lists, f"{out_dir}/replayed")
+    summary = replayed.selectExpr("count(*) AS requests", "count_if(missed + outdated > 0) AS with_wrong_products")
+    return {"replayed": replayed, "summary": summary}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from nearshelf.defaults import DIM, SEED, TOP_K
 from nearshelf.functions.matrices import from_matrix, to_matrix, unit_rows
-from nearshelf.functions.scoring import Match
+from nearshelf.functions.scoring import Cosine, Match
 from nearshelf.operators.clustering import starting_points
 from nearshelf.operators.search import query_vectors
 from nearshelf.operators.similarity_join import top_matches
@@ -34,7 +34,8 @@ def quantize(vectors: DataFrame) -> DataFrame:
 
 def quantized_search(queries: DataFrame, compact: DataFrame, k: int = TOP_K, dim: int = DIM) -> DataFrame:
     """Each query's ``k`` nearest products as the output of ``quantize`` shows them."""
-    hits = top_matches(query_vectors(queries, dim=dim), compact.selectExpr("row_id", "codes AS vector"), Match(k))
+    match = Match(k, metric=Cosine("codes"))
+    hits = top_matches(query_vectors(queries, dim=dim), compact.select("row_id", "codes"), match)
     return hits.selectExpr("query_id", "rank", "row_id", "similarity AS estimated_similarity")
 
 
@@ -87,21 +88,34 @@ def train_codebooks(
     return vectors.sparkSession.createDataFrame(table)
 
 
-def encode(vectors: DataFrame, codebooks: DataFrame) -> DataFrame:
-    """Replace ``vector`` by the ``codes`` of its slices and the ``squared_error`` of standing in for them."""
+def codewords(codebooks: DataFrame, slices: int, dim: int = DIM) -> np.ndarray:
+    """The output of ``train_codebooks`` as an array by slice, code and component."""
     table = codebooks.toArrow().sort_by([("position", "ascending"), ("code", "ascending")])
-    content = len(table["position"].unique()), to_matrix(table["codeword"])
-    shared = vectors.sparkSession.sparkContext.broadcast(content)
+    return to_matrix(table["codeword"]).reshape(slices, len(table) // slices, dim // slices)
+
+
+def encode(vectors: DataFrame, books: np.ndarray) -> DataFrame:
+    """Replace ``vector`` by the ``codes`` of its slices and the ``squared_error`` of standing in for them."""
+    shared = vectors.sparkSession.sparkContext.broadcast(books)
 
     def to_codes(matrix: np.ndarray) -> tuple:
-        positions, words = shared.value
-        books = words.reshape(positions, -1, words.shape[1])
-        slices, codes = _nearest_codewords(unit_rows(matrix), books)
-        return codes, ((slices - books[np.arange(positions), codes]) ** 2).sum(axis=(1, 2))
+        slices, codes = _nearest_codewords(unit_rows(matrix), shared.value)
+        return codes, ((slices - shared.value[np.arange(codes.shape[1]), codes]) ** 2).sum(axis=(1, 2))
 
     return with_computed(vectors, to_codes, "codes array<int>, squared_error double").drop("vector")
 
 
+def pack_codes(vectors: DataFrame, books: np.ndarray) -> DataFrame:
+    """Replace ``vector`` by its ``codes`` as a binary value of one byte per slice."""
+    shared = vectors.sparkSession.sparkContext.broadcast(books)
+
+    def to_bytes(matrix: np.ndarray) -> tuple:
+        _, codes = _nearest_codewords(unit_rows(matrix), shared.value)
+        return ([row.tobytes() for row in codes.astype(np.uint8)],)
+
+    return with_computed(vectors, to_bytes, "codes binary").drop("vector")
+
+
 def fit_projection(vectors: DataFrame, dimensions: int = 48, dim: int = DIM) -> DataFrame:
     """One row with the ``mean`` unit vector and the principal ``directions`` around it, from one pass."""
     if not 1 <= dimensions <= dim:

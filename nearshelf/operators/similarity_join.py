@@ -2,7 +2,8 @@
 
 Pairs are never produced by a Spark join. Vectors are brought together in blocks, each task
 multiplies its blocks as matrices, and only the pairs that a ``Match`` keeps become rows. Both sides
-hold vectors of one length in a column named ``vector``; their other columns pass through.
+hold vectors of one length in a column named ``vector``, unless the match's metric names another for the
+items. All other columns pass through.
 """
 
 from __future__ import annotations
@@ -90,7 +91,7 @@ def _broadcast_join(queries: DataFrame, items: DataFrame, match: Match, count_it
         sizes = []
 
         def counted(batch: pa.RecordBatch) -> Block:
-            offered = Block.of(batch)
+            offered = match.metric.block(batch)
             sizes.append(len(offered.units))
             return offered
 
@@ -136,7 +137,8 @@ def tiled_similarity_join(queries: DataFrame, items: DataFrame, match: Match, li
         tile = pa.Table.from_batches(batches)
         asking = tile.select(query_columns).filter(tile["_is_query"])
         offered = tile.select(item_columns).filter(pc.invert(tile["_is_query"]))
-        yield from matching_pairs(Block.of(asking.combine_chunks()), [Block.of(offered.combine_chunks())], match)
+        blocks = [match.metric.block(offered.combine_chunks())]
+        yield from matching_pairs(Block.of(asking.combine_chunks()), blocks, match)
 
     # Tiles are few and heavy, so several tasks per core keep two of them from queueing in one.
     tasks = max(task_count(spark), 4 * spark.sparkContext.defaultParallelism)
@@ -186,5 +188,5 @@ def _in_tiles(zoned: DataFrame) -> DataFrame:
 def _pair_schema(queries: DataFrame, items: DataFrame, match: Match) -> T.StructType:
     consumed = {"vector", "probes"} if match.within else {"vector"}
     fields = [field for field in queries.schema if field.name not in consumed]
-    fields += [field for field in items.schema if field.name != "vector"]
+    fields += [field for field in items.schema if field.name != match.metric.column]
     return T.StructType([T.StructField(field.name, field.dataType) for field in fields]).add("similarity", "double")

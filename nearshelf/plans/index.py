@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from nearshelf.defaults import TOP_K
 from nearshelf.functions.scoring import Match
+from nearshelf.jobs import codes as code_jobs
+from nearshelf.jobs import graph as graph_jobs
 from nearshelf.jobs import index as jobs
 from nearshelf.jobs import recommend as recommend_jobs
 from nearshelf.operators import list_index, tuning, updates
@@ -121,4 +123,28 @@ def split_oversized_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_graph_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links of a stored, layered neighbour graph over the catalog."""
-    return jobs.build_graph_index(spark, PRODUCTS.path(data_dir), scratch_folder(spark))["links"]
+    return graph_jobs.build_graph_index(spark, PRODUCTS.path(data_dir), scratch_folder(spark))["links"]
+
+
+def _queries_and_graph(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    folder = scratch_folder(spark)
+    graph_jobs.build_graph_index(spark, PRODUCTS.path(data_dir), folder)
+    return SAVED_QUERIES.path(data_dir), folder
+
+
+def search_graph_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved query's twenty candidates from a stored graph, of which the first ten sellable ones are ranked."""
+    paths = _queries_and_graph(spark, data_dir)
+    return graph_jobs.search_graph_index(spark, *paths, scratch_folder(spark))["candidates"]
+
+
+def measure_graph_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every saved query, how many of its true twenty nearest products a stored graph finds, and at what cost."""
+    return graph_jobs.measure_graph_recall(spark, *_queries_and_graph(spark, data_dir), scratch_folder(spark))["recall"]
+
+
+def search_vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved query's ten most similar products among those that their stored 48-byte codes shortlist."""
+    folder = scratch_folder(spark)
+    code_jobs.build_code_index(spark, PRODUCTS.path(data_dir), folder)
+    return code_jobs.search_vector_codes(spark, SAVED_QUERIES.path(data_dir), folder)["hits"]

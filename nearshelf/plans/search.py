@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.defaults import OVERFETCH, TOP_K
+from nearshelf.jobs import catalog as catalog_jobs
 from nearshelf.jobs import embeddings as embedding_jobs
 from nearshelf.jobs import recommend as jobs
 from nearshelf.operators import requests, reranking, search
 from nearshelf.operators.text_embedder import stored_model
-from nearshelf.sources.storage import scratch_folder
+from nearshelf.sources.storage import scratch_folder, write_new
 from nearshelf.sources.tables import PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES, SEARCH_REQUESTS
 
 
@@ -74,9 +75,11 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved query's ten most similar products, with their details looked up afterwards."""
-    queries, products = _queries_and_products(spark, data_dir)
-    return search.enrich_products(search.exact_top_k(queries, products), products)
+    """Every saved query's ten most similar products, with their details from a stored lookup."""
+    folder = scratch_folder(spark)
+    catalog_jobs.build_product_lookup(spark, PRODUCTS.path(data_dir), f"{folder}/lookup")
+    write_new(exact_top_k(spark, data_dir), f"{folder}/hits")
+    return catalog_jobs.enrich_hits(spark, f"{folder}/hits", f"{folder}/lookup", folder)["hits"]
 
 
 def filter_then_limit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +132,9 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the catalog's updates change every saved query's list."""
     paths = SAVED_QUERIES.path(data_dir), PRODUCTS.path(data_dir), PRODUCT_UPDATES.path(data_dir)
     return jobs.refresh_recommendations(spark, *paths, scratch_folder(spark))["changes"]
+
+
+def replay_request_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's list from the catalog of its moment, and how many products the snapshot's list gets wrong."""
+    paths = SEARCH_REQUESTS.path(data_dir), PRODUCTS.path(data_dir), PRODUCT_UPDATES.path(data_dir)
+    return jobs.replay_request_history(spark, *paths, scratch_folder(spark))["replayed"]

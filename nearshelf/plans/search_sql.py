@@ -12,6 +12,7 @@ from nearshelf.plans.shared_sql import (
     cosine,
     norm,
     unit,
+    usable,
 )
 
 _RANK = "row_number() OVER (PARTITION BY query_id ORDER BY place)::INT AS rank"
@@ -135,3 +136,37 @@ SELECT query_id, row_id, max(rank) FILTER (era = 'old') AS old_rank, max(rank) F
             WHEN old_rank IS NULL THEN 'entered' ELSE 'left' END AS change
 FROM lists GROUP BY query_id, row_id
 """
+
+REPLAYED_REQUESTS = f"""
+WITH {TEXT_LISTS},
+versions AS MATERIALIZED (
+    SELECT *, lead(changed_at, 1, TIMESTAMP 'infinity') OVER (PARTITION BY row_id ORDER BY changed_at, update_id) AS until
+    FROM (
+        SELECT *, 'upsert' AS op, TIMESTAMP '-infinity' AS changed_at FROM products
+        UNION ALL BY NAME
+        SELECT * FROM product_updates WHERE op IN ('upsert', 'delete')
+    )
+    QUALIFY op = 'upsert' AND {usable("embedding")}
+),
+version_scores AS MATERIALIZED (
+    SELECT query, row_id, price, changed_at, until, {cosine("draws", "embedding")} AS similarity FROM texts, versions
+),
+nearest_then AS MATERIALIZED (
+    SELECT * FROM requests JOIN version_scores USING (query)
+    WHERE changed_at <= requested_at AND requested_at < until
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY similarity DESC, row_id) <= 10
+),
+both_lists AS (
+    SELECT request_id, coalesce(fresh, []) AS row_ids, coalesce(stale, []) AS stale_ids
+    FROM requests
+    LEFT JOIN (
+        SELECT request_id, list(row_id ORDER BY similarity DESC, row_id) AS fresh
+        FROM nearest_then WHERE {SELLABLE} GROUP BY request_id
+    ) USING (request_id)
+    LEFT JOIN (SELECT query, list(row_id) AS stale FROM text_lists GROUP BY query) USING (query)
+)
+SELECT request_id, row_ids,
+       len([id FOR id IN row_ids IF NOT list_contains(stale_ids, id)])::INT AS missed,
+       len([id FOR id IN stale_ids IF NOT list_contains(row_ids, id)])::INT AS outdated
+FROM both_lists
+"""

@@ -38,6 +38,7 @@ STATEMENTS = {
     catalog.filter_min_price: catalog_sql.SELLABLE_PRODUCTS,
     catalog.merge_product_updates: catalog_sql.MERGED_PRODUCTS,
     catalog.publish_catalog_releases: catalog_sql.CATALOG_RELEASES,
+    catalog.expire_catalog_releases: catalog_sql.RELEASES_AFTER_EXPIRY,
     catalog.embedding_drift: catalog_sql.EMBEDDING_DRIFT,
     search.recommend_exact: search_sql.REQUEST_RECOMMENDATIONS,
     search.backfill_responses: search_sql.DAILY_RESPONSES,
@@ -55,6 +56,7 @@ STATEMENTS = {
     search.radius_search: search_sql.PRODUCTS_WITHIN_RADIUS,
     search.filter_shortfall: search_sql.FILTER_SHORTFALL,
     search.refresh_recommendations: search_sql.RECOMMENDATION_CHANGES,
+    search.replay_request_history: search_sql.REPLAYED_REQUESTS,
     index.indexed_exact_top_k: search_sql.NEAREST_PRODUCTS,
     index.assign_index_lists: index_sql.LIST_ASSIGNMENT,
     index.probe_index_lists: index_sql.NEAREST_IN_PROBED_LISTS,

@@ -9,7 +9,8 @@ from functools import partial
 import numpy as np
 import pytest
 
-from nearshelf.jobs.index import build_ann_index, build_graph_index
+from nearshelf.jobs.graph import build_graph_index
+from nearshelf.jobs.index import build_ann_index
 from nearshelf.jobs.recommend import recommend_ann
 from nearshelf.operators import list_index
 from nearshelf.operators.clustering import learn_centroids
@@ -300,7 +301,7 @@ def test_the_graph_leads_a_greedy_search_to_the_true_neighbours(spark, request,
     cosines = catalog.units[ends].prod(axis=1).sum(axis=1)
     assert np.allclose([row["similarity"] for row in rows], cosines, rtol=0, atol=1e-9)
 
-    good, (row_ids, units) = 0, zip(*written["vectors"].collect())
+    good, (row_ids, units) = 0, zip(*written["vectors"].select("row_id", "unit").collect())
     assert set(row_ids) <= {row.row_id for row in written["lookup"].collect()}
     for similarities in np.round(queries.units @ np.transpose(units), 9):
         similarity, nearest = dict(zip(row_ids, similarities)), [summary.entry_row_id]
