@@ -45,10 +45,14 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
-# Those, and publicly documented formats of keys and tokens.
+# The line that opens a private key, and what may follow it: the two headers of an encrypted key, and a
+# body whose line breaks may be escaped. A key that lacks its closing line is still taken whole.
+PRIVATE_KEY_HEADER = r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----"
+_PRIVATE_KEY_REST = r"(?:[\s\\rn]{1,64}[A-Z][A-Za-z-]+: [\w,-]+){0,2}[A-Za-z0-9+/=\s\\]*(?:-----END [A-Z ]{0,27}-----)?"
+# The base rules, and publicly documented formats of keys and tokens.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]+-----END [A-Z ]{0,27}-----)?"),
+    Rule("private_key", PRIVATE_KEY_HEADER + _PRIVATE_KEY_REST),
     Rule("github", r"\bgh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
@@ -152,7 +156,8 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, postings:
     Positions count code points from 0, and the end is exclusive. Spans are ordered by start, then
     as the rules are listed, and those of different rules may overlap. ``postings`` can be a stored
     index of these documents. Null and empty texts have no secrets. Every row stays and is judged by
-    its own text, even if its ``doc_id`` is null or repeated; an empty table stays empty.
+    its own text, even if its ``doc_id`` is null or repeated; an empty table stays empty. A column
+    named ``secrets`` is replaced, and all others stay.
     """
     if postings is None:
         postings = trigram_postings(documents, _vocabulary(rules))
@@ -177,7 +182,8 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, postings:
 def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, marker: str = "[REDACTED]") -> DataFrame:
     """Replace each secret in ``text`` by the ``marker``, and overlapping ones by a single marker.
 
-    All rows and columns stay, and texts without a secret, null ones included, stay as they are.
+    All rows and columns stay, whatever their names, and an empty table stays empty. Texts of any
+    length are redacted whole, and those without a secret, null ones included, stay as they are.
     """
 
     def redact(wide: Column) -> Column:
