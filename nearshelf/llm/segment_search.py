@@ -3,8 +3,9 @@
 Cut two vectors into segments of length l. Their squared distance is at least l times the summed
 squared differences of the segments' means and standard deviations, and shorter segments give a
 tighter bound. An inner product is (|q|^2 + |x|^2 - distance^2) / 2, so a candidate can rank only
-if it lies within a distance that the query's k-th best score so far determines. Candidates are
-tested from the coarsest segments to the finest, and only the survivors are scored exactly.
+if it lies within a distance that the query's k-th best score so far determines. The candidates
+that the coarsest segments favour set the first such score. Each finer level then tests only the
+pairs that are left, and only those that survive them all are scored exactly.
 """
 
 from __future__ import annotations
@@ -27,18 +28,25 @@ from nearshelf.llm.vector_tiles import (
     top_k_in_tiles,
 )
 
-SEGMENT_LENGTHS = (16, 4, 2)
+# Statistics of shorter segments would take as many numbers as the vectors themselves.
+SEGMENT_LENGTHS = (16, 4)
 
-_LONGEST_STRETCH = 2048
-_LARGEST_SCORE = 2**63 - 1
+_SHORTEST_STRETCH, _LONGEST_STRETCH = 256, 4096
+_FAVOURITES_PER_PLACE = 4
+# Gathering the vectors of a pair costs about as much as this many cells of a matrix product.
+_GATHER_COST = 8
 # Far more than the rounding error of a bound, relative to the squared lengths of its vectors.
 _SLACK = 1e-9
 
 
 def quantise(vector: Column, steps: int) -> Column:
-    """Each component x as floor(steps * x). Those that are not finite become null."""
-    doubles = vector.cast("array<double>")
-    return F.transform(doubles, lambda x: F.when(F.abs(x) < float("inf"), F.floor(x * float(steps))))
+    """Each component x as floor(steps * x). It is null if x is not finite, and an error beyond 64 bits."""
+
+    def step_of(x: Column) -> Column:
+        too_large = F.when(F.abs(x) < float("inf"), F.raise_error(F.lit("a component exceeds 64 bits")))
+        return F.when(F.abs(x) < 2.0**63 / steps, F.floor(x * float(steps))).otherwise(too_large)
+
+    return F.transform(vector.cast("array<double>"), step_of)
 
 
 def segment_statistics(matrix: np.ndarray, length: int) -> np.ndarray:
@@ -52,50 +60,76 @@ def _exact_scores(left: np.ndarray, right: np.ndarray, may_overflow: np.ndarray)
     scores = np.einsum("ij,ij->i", left, right)
     if may_overflow.any():
         unbounded = (left[may_overflow].astype(object) * right[may_overflow].astype(object)).sum(axis=1)
-        scores[may_overflow] = np.clip(unbounded, -_LARGEST_SCORE, _LARGEST_SCORE)
+        if (unbounded != scores[may_overflow]).any():
+            raise OverflowError("an inner product exceeds 64 bits")
     return scores
 
 
-def _stretches(count: int, first: int) -> Iterator[np.ndarray]:
-    """Positions in stretches that start short, so that few are scored before there is a score to beat."""
+def _all_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left @ right.T
+
+
+def _pair_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)
+
+
+def _still_reaching(alive: np.ndarray, left: np.ndarray, right: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Which ``alive`` pairs of a left and a right row have a product of at least the ``needed`` one."""
+    if _GATHER_COST * np.count_nonzero(alive) > alive.size:
+        return alive & (_all_products(left, right) >= needed)
+    reaching, (rows, columns) = alive.copy(), np.nonzero(alive)
+    for part in row_slices(len(rows), left.shape[1]):
+        pairs = rows[part], columns[part]
+        reaching[pairs] = _pair_products(left[pairs[0]], right[pairs[1]]) >= needed[pairs]
+    return reaching
+
+
+def _stretches(count: int, first: int) -> Iterator[slice]:
+    """Positions in stretches that start short, so that few are scored before the score to beat has risen."""
     start = 0
     while start < count:
         end = min(start + min(max(start, first), _LONGEST_STRETCH), count)
-        yield np.arange(start, end)
+        yield slice(start, end)
         start = end
 
 
 def search_by_segments(queries: Side, candidates: Side, k: int, lengths: Sequence[int]) -> Iterator[Hits]:
     """The ``k`` highest inner products of each query within one tile."""
-    levels = [(segment_statistics(queries.matrix, n), segment_statistics(candidates.matrix, n)) for n in lengths]
-    query_squares, squares = (np.square(side.matrix, dtype=np.float64).sum(axis=1) for side in (queries, candidates))
-
-    def survivors(rows: np.ndarray, columns: np.ndarray, to_beat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        alive = queries.ids[rows, None] != candidates.ids[columns]
-        for query_statistics, statistics in levels:
-            both_squares = query_squares[rows, None] + squares[columns]
-            least_distance = both_squares - 2 * query_statistics[rows] @ statistics[columns].T
-            alive &= least_distance <= (1 + _SLACK) * both_squares - 2 * to_beat[rows, None]
-            live_rows, live_columns = alive.any(axis=1), alive.any(axis=0)
-            rows, columns, alive = rows[live_rows], columns[live_columns], alive[live_rows][:, live_columns]
-        row, column = np.nonzero(alive)
-        return rows[row], columns[column]
-
-    to_beat = np.full(len(queries.ids), -np.inf)
-    for part in row_slices(len(queries.ids), _LONGEST_STRETCH):
-        best = Hits(*np.empty((3, 0), np.int64))
-        for stretch in _stretches(len(candidates.ids), 4 * k):
-            asking, offered = survivors(np.arange(len(queries.ids))[part], stretch, to_beat)
-            contenders = [best]
-            for pairs in row_slices(len(asking), queries.matrix.shape[1]):
-                rows, columns = asking[pairs], offered[pairs]
-                may_overflow = query_squares[rows] * squares[columns] > 2.0**124
-                scores = _exact_scores(queries.matrix[rows], candidates.matrix[columns], may_overflow)
-                good = scores >= to_beat[rows]
-                contenders.append(Hits(rows[good], candidates.ids[columns[good]], scores[good]))
-            best = best_hits(contenders, k)
-            last = places_in_runs(best.queries) == k - 1
-            to_beat[best.queries[last]] = best.scores[last]
+    sides = queries.matrix.astype(np.float64), candidates.matrix.astype(np.float64)
+    # A product of two rows of statistics is at least that of the vectors, which are the last level.
+    coarsest, *finer = *([segment_statistics(side, length) for side in sides] for length in lengths), sides
+    query_squares, squares = (np.square(side).sum(axis=1) for side in sides)
+
+    def scored(rows: np.ndarray, columns: np.ndarray) -> Iterator[Hits]:
+        for pairs in row_slices(len(rows), queries.matrix.shape[1]):
+            row, column = rows[pairs], columns[pairs]
+            may_overflow = query_squares[row] * squares[column] > 2.0**124
+            scores = _exact_scores(queries.matrix[row], candidates.matrix[column], may_overflow)
+            yield Hits(row, candidates.ids[column], scores)
+
+    to_beat, nothing = np.full(len(queries.ids), -np.inf), Hits(*np.empty((3, 0), np.int64))
+
+    def best_of(*contenders: Hits) -> Hits:
+        best = best_hits(contenders, k)
+        last = places_in_runs(best.queries) == k - 1
+        to_beat[best.queries[last]] = np.maximum(to_beat[best.queries[last]], best.scores[last])
+        return best
+
+    for part in row_slices(len(queries.ids), len(candidates.ids)):
+        rows, others = np.arange(len(queries.ids))[part], queries.ids[part, None] != candidates.ids
+        bounds, count = _all_products(coarsest[0][part], coarsest[1]), min(_FAVOURITES_PER_PLACE * k, others.shape[1])
+        favourites = np.argpartition(bounds, -count)[:, -count:]
+        row, place = np.nonzero(np.take_along_axis(others, favourites, axis=1))
+        best_of(nothing, *scored(rows[row], favourites[row, place]))
+
+        best = nothing
+        for stretch in _stretches(len(candidates.ids), _SHORTEST_STRETCH):
+            needed = (to_beat[part] - _SLACK * query_squares[part])[:, None] - _SLACK * squares[stretch]
+            alive = others[:, stretch] & (bounds[:, stretch] >= needed)
+            for left, right in finer:
+                alive = _still_reaching(alive, left[part], right[stretch], needed)
+            row, column = np.nonzero(alive)
+            best = best_of(best, *scored(rows[row], stretch.start + column))
         yield best._replace(queries=queries.ids[best.queries])
 
 
@@ -112,7 +146,7 @@ def highest_inner_products(
     Both tables hold integer vectors. Ties go to the smaller id, rows of a query's own id are not its
     candidates, and with fewer than ``k`` candidates all are returned. Rows with a null id, vector or
     component take no part. A repeated query is answered once, and a repeated candidate can rank
-    twice. A score beyond 64 bits is held at the nearest end of that range. Other columns are
+    twice. Meeting a score beyond 64 bits is an error. Other columns are
     ignored, and an empty table gives no hits. ``segment_lengths`` never change the result.
     """
     asking, offered = (finite_vectors(rows, id_column, vector_column, "bigint") for rows in (queries, candidates))

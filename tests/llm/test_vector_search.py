@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from nearshelf.llm import queries, segment_search
@@ -66,6 +66,28 @@ def test_most_pairs_are_never_scored(monkeypatch):
     assert sum(scored) < 0.1 * 20 * 8000
 
 
+def test_bounds_and_scores_together_take_a_third_of_the_multiplications_on_clustered_vectors(monkeypatch):
+    multiplied = []
+
+    def count(name):
+        multiply = getattr(segment_search, name)
+
+        def counting(left, *others):
+            products = multiply(left, *others)
+            multiplied.append(products.size * left.shape[1])
+            return products
+
+        monkeypatch.setattr(segment_search, name, counting)
+
+    for name in ("_all_products", "_pair_products", "_exact_scores"):
+        count(name)
+    matrix = np.floor(1024 * clustered(8000, 100, 0.15, dim=64)).astype(np.int64)
+    side = Side(pa.table({"id": np.arange(8000)}), np.arange(8000), matrix)
+    (hits,) = search_by_segments(side.take(np.arange(100)), side, 10, segment_search.SEGMENT_LENGTHS)
+    assert hits.ids.tolist() == [other for _, _, other, _ in ranked(matrix[:100] @ matrix.T, range(100), 10)]
+    assert sum(multiplied) < 100 * matrix.size / 3
+
+
 @pytest.mark.parametrize("tile_rows", [37, 16_384])
 def test_exact_search_is_exact_among_ties_and_copies(spark, limits, tile_rows):
     matrix = np.random.default_rng(1).integers(-2, 3, (450, 7))
@@ -87,14 +109,21 @@ def test_candidates_are_spread_over_the_tasks_even_if_an_id_repeats(spark, ids):
 
 
 def test_exact_search_on_odd_rows(spark):
-    usable = [*[(0, [0.5, -0.001])] * 2, (1, [0.0, 0.0]), (2, []), (3, [1.0]), (4, [1e30, 0.0]), (5, [1e7, 0.0])]
+    usable = [*[(0, [0.5, -0.001])] * 2, (1, [0.0, 0.0]), (2, []), (3, [1.0]), (4, [2.0**44 - 1, 0.0]), (5, [1e7, 0.0])]
     rows = table(spark, usable + UNUSABLE).withColumn("embedding", quantise(F.col("embedding"), 1024))
     found = highest_inner_products(rows.where("vec_id = 0 OR vec_id >= 90"), rows, 10).orderBy("rank").collect()
-    expected = [(4, 2**63 - 1), (5, 512 * 1024 * 10**7), (3, 512 * 1024), (1, 0), (2, 0)]
+    expected = [(4, 2**63 - 2**19), (5, 512 * 1024 * 10**7), (3, 512 * 1024), (1, 0), (2, 0)]
     assert [(row.vec_id, row.score) for row in found] == expected
     assert highest_inner_products(rows, rows.limit(0), 10).collect() == []
 
 
+@pytest.mark.parametrize("component", [2.0**44, 1e30])
+def test_components_and_scores_beyond_64_bits_are_errors(spark, component):
+    rows = table(spark, [(0, [0.5]), (1, [component])]).withColumn("embedding", quantise(F.col("embedding"), 1024))
+    with pytest.raises(PySparkException, match="exceeds 64 bits"):
+        highest_inner_products(rows.where("vec_id = 0"), rows, 10).collect()
+
+
 def test_the_graph_is_cut_evenly_between_clusters_and_the_router_learns_the_cut():
     units = clustered(1024, 16, 0.4)
     nearest = np.argsort(-units @ units.T)[:, 1:11]
