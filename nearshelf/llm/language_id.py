@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nearshelf.functions.matrices import unit_rows
 from nearshelf.llm.batches import (
     SMALL_CHUNK_BYTES,
     CharacterTable,
@@ -31,6 +32,7 @@ from nearshelf.llm.batches import (
 )
 from nearshelf.llm.relational import draw, sampling_rate
 from nearshelf.session import task_count
+from nearshelf.sources.storage import measure
 
 UNDETERMINED = "und"
 
@@ -51,16 +53,17 @@ FAMILIES = {
     "Uralic": "et fi hu",
 }
 
+BUCKET_BITS = 16
+MODEL_BYTES = 1 << 29
+
 _LONGEST_NGRAM = 3
-_MOST_LANGUAGES = 256
-# All machines together hold at most this many weights; with many languages each gets fewer buckets.
-_MOST_WEIGHTS = 1 << 24
-_MOST_BUCKET_BITS = 16
 _PENALTY = 10.0
 _EPOCHS = 12
 # Turns a margin into a confidence, such that a text on the edge of the margin gets 0.98.
 _CONFIDENCE_SLOPE = 4.0
 _STORED = "family string, labels array<string>, weights array<binary>, bits int"
+# A machine's weights are kept only for the buckets in which they are not zero.
+_WEIGHT = np.dtype([("bucket", "<u4"), ("value", "<f4")])
 
 
 def _symbol(character: str) -> int:
@@ -71,18 +74,21 @@ def _symbol(character: str) -> int:
 
 @dataclass(frozen=True)
 class _Features:
-    """A sparse matrix with one row per text; ``sizes`` says how many entries each row has."""
+    """A sparse matrix of the given ``width`` with one row per text; ``sizes`` says how many entries each row has."""
 
+    width: int
     sizes: np.ndarray
     buckets: np.ndarray
     values: np.ndarray
 
     def select(self, rows: np.ndarray) -> _Features:
         entries = np.repeat(rows, self.sizes)
-        return _Features(self.sizes[rows], self.buckets[entries], self.values[entries])
+        return _Features(self.width, self.sizes[rows], self.buckets[entries], self.values[entries])
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(self.values * weights.take(self.buckets), offsets_of(self.sizes)[:-1])
+        dense = np.zeros(self.width, np.float32)
+        dense[weights["bucket"]] = weights["value"]
+        return np.add.reduceat(self.values * dense.take(self.buckets), offsets_of(self.sizes)[:-1])
 
 
 class _NgramHasher:
@@ -107,7 +113,8 @@ class _NgramHasher:
         cells, counts = np.unique(np.concatenate(keys), return_counts=True)
         sizes = np.diff(np.searchsorted(cells, row_keys))
         shares = counts / np.repeat(_LONGEST_NGRAM * np.diff(starts), sizes)
-        return _Features(sizes, (cells & ((1 << self.bits) - 1)).astype(np.int32), np.sqrt(shares)), has_letter
+        width = 1 << self.bits
+        return _Features(width, sizes, (cells & (width - 1)).astype(np.int32), np.sqrt(shares)), has_letter
 
 
 @dataclass(frozen=True)
@@ -165,7 +172,7 @@ class LanguageModel:
         """A stored model, for corpora that have no labels of their own."""
         rows = spark.read.schema(_STORED).parquet(path).collect()
         tournaments = {
-            row.family: _Tournament(tuple(row.labels), [np.frombuffer(weights, np.float32) for weights in row.weights])
+            row.family: _Tournament(tuple(row.labels), [np.frombuffer(weights, _WEIGHT) for weights in row.weights])
             for row in rows
         }
         return cls(_NgramHasher(rows[0].bits), tournaments.pop(None), tournaments)
@@ -186,7 +193,9 @@ def _fit_machine(examples: pa.Table, bits: int) -> pa.Table:
             if dual != duals[row]:
                 weights[buckets] += (dual - duals[row]) * values
                 duals[row] = dual
-    return pa.table({"machine": examples["machine"][:1], "weights": [weights.astype(np.float32).tobytes()]})
+    used = np.flatnonzero(weights)
+    sparse = np.rec.fromarrays([used, weights[used]], _WEIGHT)
+    return pa.table({"machine": examples["machine"][:1], "weights": [sparse.tobytes()]})
 
 
 def _examples(labelled: DataFrame, counts: dict[str, int], size: int, hasher: _NgramHasher) -> DataFrame:
@@ -211,7 +220,7 @@ def _examples(labelled: DataFrame, counts: dict[str, int], size: int, hasher: _N
 
 
 def _fit_machines(
-    examples: DataFrame, contests: list[tuple[list[str], list[str]]], size: int, bits: int
+    examples: DataFrame, contests: list[tuple[list[str], list[str]]], size: int, bits: int, model_bytes: int
 ) -> list[np.ndarray]:
     """One machine per contest between two groups of languages, each in a task with ``size`` texts a side."""
     roles = [
@@ -229,39 +238,73 @@ def _fit_machines(
         .groupBy("machine")
         .applyInArrow(lambda table: _fit_machine(table, bits), "machine int, weights binary")
     )
-    weights = dict(fitted.collect())
-    return [np.frombuffer(weights.get(machine, bytes(4 << bits)), np.float32) for machine in range(len(contests))]
+    machines = measure(fitted)
+    if machines.size_bytes > model_bytes:
+        raise ValueError(f"the model takes {machines.size_bytes} bytes; raise model_bytes or lower bucket_bits")
+    weights = dict(machines.rows.collect())
+    return [np.frombuffer(weights.get(machine, b""), _WEIGHT) for machine in range(len(contests))]
+
+
+def _learnt_families(groups: dict[str, list[str]], examples: DataFrame, bits: int) -> dict[str, list[str]]:
+    """Merge groups of labels into about the square root of their number, which takes the fewest machines.
+
+    The two groups whose n-gram profiles are on average most alike are merged first, under the earlier name.
+    """
+    names, members = list(groups), {number: [number] for number in range(len(groups))}
+    if len(names) <= 2:
+        return groups
+    labels, numbers = zip(*((label, number) for number, name in enumerate(names) for label in groups[name]))
+    grouped = examples.withColumn("number", F.map_from_arrays(F.lit(list(labels)), F.lit(list(numbers)))[F.col("lang")])
+    entries = grouped.where("number IS NOT NULL").selectExpr("number", "inline(arrays_zip(buckets, values))")
+    number, bucket, total = entries.groupBy("number", "buckets").sum("values").toArrow().columns
+    profiles = np.zeros((len(names), 1 << bits))
+    profiles[number.to_numpy(), bucket.to_numpy()] = total.to_numpy()
+    likeness = unit_rows(profiles) @ unit_rows(profiles).T
+
+    np.fill_diagonal(likeness, -np.inf)
+    while len(members) > math.ceil(math.sqrt(len(names))):
+        first, second = sorted(np.unravel_index(likeness.argmax(), likeness.shape))
+        merged = np.average(likeness[[first, second]], axis=0, weights=[len(members[first]), len(members[second])])
+        likeness[first], likeness[:, first], likeness[second], likeness[:, second] = merged, merged, -np.inf, -np.inf
+        members[first] += members.pop(second)
+    return {names[first]: sorted(label for n in own for label in groups[names[n]]) for first, own in members.items()}
 
 
 def fit_language_model(
-    documents: DataFrame, examples_per_language: int = 2000, families: Mapping[str, str] = FAMILIES
+    documents: DataFrame,
+    examples_per_language: int = 2000,
+    families: Mapping[str, str] = FAMILIES,
+    bucket_bits: int = BUCKET_BITS,
+    model_bytes: int = MODEL_BYTES,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``examples_per_language`` documents per language.
 
     ``doc_id`` serves only to draw that sample. Rows with a null ``lang`` or without a letter teach
-    nothing, and repeated rows count once. ``families`` lists codes; a label such as ``pt-BR`` goes
-    by its first part, and an unlisted one is a family of its own. More than 256 labels are an error.
+    nothing, and repeated rows count once. ``families`` lists codes, and a label such as ``pt-BR`` goes
+    by its first part. Unlisted labels, such as ``deu_Latn``, form families by their n-grams.
+
+    N-grams are hashed into two to the power of ``bucket_bits`` buckets, however many labels there are.
+    The model is measured before it is collected, and one of more than ``model_bytes`` is an error.
     """
     labelled = documents.select(
         F.col("lang").cast("string"), whole_text("text").alias("text"), draw("doc_id", "text").alias("draw")
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = dict(labelled.groupBy("lang").count().orderBy("lang").take(_MOST_LANGUAGES + 1))
-    if len(counts) > _MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {_MOST_LANGUAGES} values")
+    labels = measure(labelled.groupBy("lang").count())
+    if not labels.broadcastable:
+        raise ValueError(f"lang has {labels.count} values, which is too many to be languages")
+    counts, hasher = dict(sorted(labels.rows.collect())), _NgramHasher(bucket_bits)
+    examples = _examples(labelled, counts, examples_per_language, hasher) if len(counts) > 1 else None
 
     family_of = {code: family for family, codes in families.items() for code in codes.split()}
-    groups: dict[str, list[str]] = defaultdict(list)
+    listed, unlisted = defaultdict(list), defaultdict(list)
     for language in counts:
         code = re.split("[-_]", language.lower())[0]
-        groups[family_of.get(code, code)].append(language)
+        (listed[family_of[code]] if code in family_of else unlisted[code]).append(language)
+    groups = listed | _learnt_families(unlisted, examples, bucket_bits)
     contests = [*combinations(groups.values(), 2)]
     contests += [([first], [second]) for group in groups.values() for first, second in combinations(group, 2)]
 
-    hasher = _NgramHasher(min(_MOST_BUCKET_BITS, int(math.log2(_MOST_WEIGHTS / max(len(contests), 1)))))
-    fitted = []
-    if contests:
-        examples = _examples(labelled, counts, examples_per_language, hasher)
-        fitted = _fit_machines(examples, contests, examples_per_language, hasher.bits)
+    fitted = _fit_machines(examples, contests, examples_per_language, bucket_bits, model_bytes) if contests else []
     machines = iter(fitted)
 
     def next_tournament(labels: list[str]) -> _Tournament:
@@ -276,7 +319,7 @@ def identify_languages(rows: DataFrame, model: LanguageModel, text: str = "text"
 
     A text that is null or has no letter gets ``und`` and 0, as does every text under a model that
     had nothing to learn from. Ties go to the label that sorts first. Repeated rows stay, and an
-    empty table stays empty.
+    empty table stays empty. Columns named like the two added ones are replaced.
     """
     shared = per_worker(rows.sparkSession, model)
 
@@ -292,6 +335,9 @@ def identify_languages(rows: DataFrame, model: LanguageModel, text: str = "text"
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """Drop the documents without a letter, and those whose likeliest language scores under ``min_score``."""
+    """Drop the documents without a letter, and those whose likeliest language scores under ``min_score``.
+
+    The others stay with all their columns, whatever their names, repeated rows too. An empty table stays empty.
+    """
     identified = identify_languages(documents.select(F.struct("*").alias("document"), "text"), model)
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("document.*")

@@ -1,9 +1,14 @@
 """Hierarchical language identification, judged on texts that it did not learn from."""
 
+import math
 import random
+import unicodedata
 import zlib
+from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nearshelf.llm import queries
 from nearshelf.llm.language_id import LanguageModel, fit_language_model, identify_languages, keep_identified
@@ -47,6 +52,71 @@ def test_close_relatives_are_told_apart(model):
     assert predicted.tolist() == languages and 0.5 < scores.min() <= scores.max() <= 1
 
 
+def dense_features(text, bits):
+    """The hashed n-grams of up to three characters, counted one at a time."""
+    characters = [(character.lower()[0], unicodedata.category(character)[0]) for character in f"  {text}  "]
+    symbols = [2 * ord(character) + (kind == "L") if kind in "LM" else 0 for character, kind in characters]
+    counts = np.zeros(1 << bits)
+    for start in range(len(text) + 2):
+        state = 1
+        for symbol in symbols[start : start + 3]:
+            state = ((state ^ state >> 15) + symbol) * 0x9E3779B1 % 2**32
+            counts[state >> 32 - bits] += 1
+    return np.sqrt(counts / counts.sum())
+
+
+def plain_winner(tournament, features):
+    leads = {label: [] for label in tournament.labels}
+    for (first, second), weights in zip(combinations(tournament.labels, 2), tournament.weights):
+        margin = features[weights["bucket"]] @ weights["value"]
+        leads[first].append(margin)
+        leads[second].append(-margin)
+    confidence = {label: 1 / (1 + math.exp(-4 * min(own, default=math.inf))) for label, own in leads.items()}
+    winner = max(leads, key=lambda label: (sum(lead > 0 for lead in leads[label]), confidence[label]))
+    return winner, confidence[winner]
+
+
+def test_features_margins_and_votes_equal_a_plain_dense_version(model):
+    texts = [f"{sentence(one, 1, 2)}, {sentence(other, 2, 2).upper()}!" for one in SYLLABLES for other in SYLLABLES]
+    for text, predicted, score in zip(texts, *model.predict(texts)):
+        features = dense_features(text, model.hasher.bits)
+        family, family_confidence = plain_winner(model.families, features)
+        language, confidence = plain_winner(model.languages[family], features)
+        assert (predicted, score) == (language, pytest.approx(family_confidence * confidence))
+
+
+def test_unlisted_labels_form_families_by_their_n_grams_and_a_model_too_large_is_refused(spark):
+    labels = {"da": "dan_Latn", "nb": "nob_Latn", "sv": "swe_Latn", "es": "spa_Latn", "pt-BR": "por_Latn"}
+    labels["x-isolate"] = "hin_Deva"
+    rows = [(seed, sentence(language, seed), label) for language, label in labels.items() for seed in range(30)]
+    learnt = fit_language_model(spark.createDataFrame(rows, SCHEMA), bucket_bits=12)
+    assert {family: relatives.labels for family, relatives in learnt.languages.items()} == {
+        "dan": ("dan_Latn", "nob_Latn", "swe_Latn"),
+        "hin": ("hin_Deva",),
+        "por": ("por_Latn", "spa_Latn"),
+    }
+    assert learnt.predict([sentence(language, 999) for language in labels])[0].tolist() == list(labels.values())
+    with pytest.raises(ValueError, match="raise model_bytes"):
+        fit_language_model(spark.createDataFrame(rows, SCHEMA), model_bytes=100)
+
+
+def test_hundreds_of_labels_keep_all_their_buckets(spark):
+    def text(number):
+        return f"{chr(0x4E00 + number % 17) * 3} {chr(0x5000 + number)} " * 3
+
+    learnt = fit_language_model(spark.createDataFrame([(n, text(n), f"label{n}") for n in range(260)], SCHEMA))
+    assert learnt.hasher.bits == 16 and len(learnt.languages) == 17
+    assert learnt.predict([text(n) for n in range(260)])[0].tolist() == [f"label{n}" for n in range(260)]
+
+
+def test_held_out_labels_change_no_prediction(spark, small_dir, tmp_path):
+    given = queries.read_table(spark, small_dir, "documents")
+    relabelled = given.withColumn("lang", F.when(queries.held_out(), "xx").otherwise(F.col("lang")))
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
+    before, after = (sorted(queries.document_languages(spark, folder).collect()) for folder in (small_dir, tmp_path))
+    assert after == before
+
+
 def test_the_whole_text_counts_and_nothing_else(model):
     long = f"{sentence('es', 1, 2000)} {sentence('sv', 2, 200_000)}"
     together = model.predict(["ñ", long, "", "ck"])
