@@ -9,10 +9,12 @@ import re
 from collections.abc import Callable, Iterator
 from decimal import Decimal
 from json.encoder import encode_basestring
+from urllib.parse import unquote
 
 type Json = None | bool | int | float | str | list[Json] | dict[str, Json]
 
-_DEEPEST = 100
+MAX_DEPTH = 100
+
 # JSON Schema keywords that limit a number, or the size of a string or array, with the test of each.
 _LIMITS = {
     "minimum": ("number", operator.ge),
@@ -24,9 +26,11 @@ _LIMITS = {
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
 }
-_NESTING = {"items", "properties", "additionalProperties", "anyOf"}
+_CHOICES = ("allOf", "anyOf", "oneOf")
+_NAMED_SCHEMAS = ("properties", "$defs", "definitions")
+_NESTING = {*_CHOICES, *_NAMED_SCHEMAS, "$ref", "not", "items", "additionalProperties"}
 _KEYWORDS = {*_LIMITS, *_NESTING, "type", "enum", "const", "pattern", "required"}
-_ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "examples", "format"}
+_ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "examples", "format", "deprecated"}
 _TYPE_NAMES = {
     type(None): "null",
     bool: "boolean",
@@ -38,8 +42,12 @@ _TYPE_NAMES = {
 }
 
 
-def parse_json(text: str) -> Json:
-    """Parse a text, with a ``ValueError`` if it has no single canonical form or over 100 levels."""
+class TooDeepError(ValueError):
+    """A text may well be JSON, but has more levels than were allowed or than the interpreter can follow."""
+
+
+def parse_json(text: str, max_depth: int = MAX_DEPTH) -> Json:
+    """Parse a text of at most ``max_depth`` levels, with a ``ValueError`` if it has no single canonical form."""
 
     def members(pairs: list[tuple[str, Json]]) -> Json:
         if len(found := dict(pairs)) < len(pairs):
@@ -48,11 +56,11 @@ def parse_json(text: str) -> Json:
 
     try:
         value = json.loads(text, object_pairs_hook=members)
+        if any(depth > max_depth for _, depth in nested_values(value)):
+            raise TooDeepError
+        canonical_json(value).encode()
     except RecursionError:
-        raise ValueError("nested too deeply") from None
-    if any(depth > _DEEPEST for _, depth in nested_values(value)):
-        raise ValueError("nested too deeply")
-    canonical_json(value).encode()
+        raise TooDeepError from None
     return value
 
 
@@ -86,34 +94,80 @@ def _number(value: float) -> str:
     return format(shortest, "f" if value == 0 or 1e-6 <= abs(value) < 1e21 else "e")
 
 
+def _referred(reference: str, root: Json) -> Json:
+    """The part of a schema that a JSON Pointer such as ``#/$defs/unit`` names."""
+    start, *steps = unquote(reference).split("/")
+    try:
+        found = {"#": root}[start]
+        for step in steps:
+            found = found[int(step) if isinstance(found, list) else step.replace("~1", "/").replace("~0", "~")]
+    except (LookupError, TypeError, ValueError):
+        raise ValueError(f"{reference} names no part of its own schema") from None
+    return found
+
+
 def check_schema(schema: Json) -> None:
-    """Refuse a schema with a keyword that ``violations`` would silently ignore."""
-    if isinstance(schema, bool):
-        return
-    if unknown := set(schema) - _KEYWORDS - _ANNOTATIONS:
-        raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
-    nested = [schema.get("items", True), schema.get("additionalProperties", True)]
-    for inner in (*nested, *schema.get("properties", {}).values(), *schema.get("anyOf", ())):
-        check_schema(inner)
-
-
-def violations(value: Json, schema: Json, exempt: Callable[[Json], bool], path: str = "$") -> Iterator[str]:
-    """Each ``path keyword`` at which a value breaks a JSON Schema. An ``exempt`` value may be of any type."""
-    if schema is False:
-        yield f"{path} unexpected"
-    if isinstance(schema, bool) or exempt(value):
-        return
-    yield from (f"{path} {keyword}" for keyword in _broken_keywords(value, schema))
-    if "anyOf" in schema and all(any(violations(value, choice, exempt, path)) for choice in schema["anyOf"]):
-        yield f"{path} anyOf"
-    if isinstance(value, list):
-        for place, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), exempt, f"{path}[{place}]")
-    elif isinstance(value, dict):
-        yield from (f"{path}.{key} required" for key in schema.get("required", ()) if key not in value)
-        for key in sorted(value):
-            inner = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
-            yield from violations(value[key], inner, exempt, f"{path}.{key}")
+    """Refuse a schema with a keyword that ``violations`` would silently ignore, or with a broken reference."""
+    checked = set()
+
+    def check(part: Json, applying: frozenset[int]) -> None:
+        """``applying`` holds the schemas that led here without a step into the value."""
+        if id(part) in applying:
+            raise ValueError("a schema refers to itself without end")
+        if isinstance(part, bool):
+            return
+        if unknown := set(part) - _KEYWORDS - _ANNOTATIONS:
+            raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
+        referred = _referred(part["$ref"], schema) if "$ref" in part else True
+        for inner in (referred, part.get("not", True), *(choice for name in _CHOICES for choice in part.get(name, ()))):
+            check(inner, applying | {id(part)})
+        if id(part) not in checked:
+            checked.add(id(part))
+            named = (inner for name in _NAMED_SCHEMAS for inner in part.get(name, {}).values())
+            for inner in (part.get("items", True), part.get("additionalProperties", True), *named):
+                check(inner, frozenset())
+
+    check(schema, frozenset())
+
+
+def violations(value: Json, schema: Json, exempt: Callable[[Json], bool]) -> Iterator[str]:
+    """Each ``path keyword`` at which a value breaks a JSON Schema.
+
+    An ``exempt`` value stands for an unknown one, so it may be of any type, and whatever holds one is
+    not blamed for matching too many schemas.
+    """
+
+    def check(value: Json, part: Json, path: str) -> Iterator[str]:
+        if part is False:
+            yield f"{path} unexpected"
+        if isinstance(part, bool) or exempt(value):
+            return
+
+        def matches(choices: list[Json]) -> int:
+            return sum(not any(check(value, choice, path)) for choice in choices)
+
+        def is_known() -> bool:
+            return not any(exempt(inner) for inner, _ in nested_values(value))
+
+        yield from (f"{path} {keyword}" for keyword in _broken_keywords(value, part))
+        for inner in (_referred(part["$ref"], schema) if "$ref" in part else True, *part.get("allOf", ())):
+            yield from check(value, inner, path)
+        if "anyOf" in part and matches(part["anyOf"]) == 0:
+            yield f"{path} anyOf"
+        if "oneOf" in part and (count := matches(part["oneOf"])) != 1 and (count == 0 or is_known()):
+            yield f"{path} oneOf"
+        if "not" in part and matches([part["not"]]) and is_known():
+            yield f"{path} not"
+        if isinstance(value, list):
+            for place, item in enumerate(value):
+                yield from check(item, part.get("items", True), f"{path}[{place}]")
+        elif isinstance(value, dict):
+            yield from (f"{path}.{key} required" for key in part.get("required", ()) if key not in value)
+            for key in sorted(value):
+                inner = part.get("properties", {}).get(key, part.get("additionalProperties", True))
+                yield from check(value[key], inner, f"{path}.{key}")
+
+    return check(value, schema, "$")
 
 
 def _broken_keywords(value: Json, schema: dict) -> Iterator[str]:

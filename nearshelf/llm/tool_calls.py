@@ -9,57 +9,65 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from contextlib import suppress
+from functools import reduce
 from graphlib import CycleError, TopologicalSorter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.llm.batches import whole_text
-from nearshelf.llm.json_values import Json, canonical_json, check_schema, nested_values, parse_json, violations
+from nearshelf.llm.json_values import (
+    MAX_DEPTH,
+    Json,
+    TooDeepError,
+    canonical_json,
+    check_schema,
+    nested_values,
+    parse_json,
+    violations,
+)
 from nearshelf.llm.relational import attach, crowded_groups
 from nearshelf.operators.joins import null_safe_join
 from nearshelf.operators.ordering import numbered
-from nearshelf.session import TASK_ROWS
 from nearshelf.sources.storage import Measured, checkpoint, measure
 
 _CALL_FIELDS = ("id", "name", "arguments")
 _CHECKED_CALL = "struct<call_id: string, name: string, json: string, needs: array<string>, faults: array<string>>"
 _LINK = ["conv_id", "call_id"]
-_SECTION = ["conv_id", "section"]
-_MESSAGE_ORDER = ["place", "json"]
+_CALL = ["conv_id", "call"]
 
 
 def _is_reference(value: Json) -> bool:
     return isinstance(value, dict) and len(value) == 1 and isinstance(value.get("$result"), str)
 
 
-def _checked_call(call: dict, tools: Mapping[str, Json]) -> dict:
-    faults = [] if call["name"] in tools else ["unknown_tool"]
+def _checked_call(call: dict, tools: Mapping[str, Json], max_depth: int) -> dict:
+    def checked(arguments: Json, faults: list[str]) -> dict:
+        return {
+            "call_id": call["id"],
+            "name": call["name"],
+            "json": canonical_json({"role": "assistant", "tool_call": call | {"arguments": arguments}}),
+            "needs": sorted({value["$result"] for value, _ in nested_values(arguments) if _is_reference(value)}),
+            "faults": faults if call["name"] in tools else ["unknown_tool", *faults],
+        }
+
     try:
-        arguments = parse_json(call["arguments"] or "{}")
-    except ValueError:
-        arguments = call["arguments"]
-        faults.append("malformed_arguments")
-    else:
+        arguments = parse_json(call["arguments"] or "{}", max_depth)
         broken = violations(arguments, tools.get(call["name"], True), _is_reference)
-        faults += [f"invalid_arguments {violation}" for violation in broken]
-    return {
-        "call_id": call["id"],
-        "name": call["name"],
-        "json": canonical_json({"role": "assistant", "tool_call": call | {"arguments": arguments}}),
-        "needs": sorted({value["$result"] for value, _ in nested_values(arguments) if _is_reference(value)}),
-        "faults": faults,
-    }
+        return checked(arguments, [f"invalid_arguments {violation}" for violation in broken])
+    except (TooDeepError, RecursionError):
+        return checked(call["arguments"], ["too_deep"])
+    except ValueError:
+        return checked(call["arguments"], ["malformed_arguments"])
 
 
 def _in_dependency_order(calls: list[dict]) -> list[dict]:
-    """One turn's calls, each after those that it needs. What is left of ``needs`` lies in other turns."""
+    """One turn's calls, each after those of them that it needs. Calls that wait for ever need nothing more."""
     places = {call["call_id"]: place for place, call in reversed(list(enumerate(calls)))}
     sorter = TopologicalSorter()
     for place, call in enumerate(calls):
         sorter.add(place, *(places[need] for need in call["needs"] if need in places))
-        call["needs"] = [need for need in call["needs"] if need not in places]
     with suppress(CycleError):
         sorter.prepare()
     order = []
@@ -68,7 +76,7 @@ def _in_dependency_order(calls: list[dict]) -> list[dict]:
         sorter.done(*ready)
     blocked = sorted(set(range(len(calls))).difference(order))
     for place in blocked:
-        calls[place]["faults"].append("circular_reference")
+        calls[place] |= {"needs": [], "faults": [*calls[place]["faults"], "circular_reference"]}
     return [calls[place] for place in order + blocked]
 
 
@@ -99,35 +107,76 @@ def _turns(rows: DataFrame) -> DataFrame:
     )
 
 
-def _calls(turns: DataFrame, tools: Mapping[str, Json]) -> DataFrame:
-    """One row per call, with its ``step`` in the dependency order of its turn."""
+def _calls(turns: DataFrame, tools: Mapping[str, Json], max_depth: int) -> DataFrame:
+    """One row per call, named by its turn's origin and its step, from 1, in the dependency order of that turn."""
 
     @F.arrow_udf(f"array<{_CHECKED_CALL}>")
     def prepare(column: pa.Array) -> pa.Array:
         text, texts = pa.string(), pa.list_(pa.string())
         call_type = pa.struct({"call_id": text, "name": text, "json": text, "needs": texts, "faults": texts})
-        ordered = (_in_dependency_order([_checked_call(call, tools) for call in calls]) for calls in column.to_pylist())
-        return pa.array(ordered, pa.list_(call_type))
+        checked = ([_checked_call(call, tools, max_depth) for call in calls] for calls in column.to_pylist())
+        return pa.array(map(_in_dependency_order, checked), pa.list_(call_type))
 
     calling = turns.where("size(calls) > 0").select("conv_id", "origin", F.posexplode_outer(prepare("calls")))
-    return calling.selectExpr("conv_id", "origin", "pos AS step", "col.*")
+    return calling.selectExpr("conv_id", "(origin, pos + 1 AS step) AS call", "col.*")
 
 
 def _links(calls: DataFrame, results: DataFrame) -> Measured:
     """Per identifier, its ``first_call`` and ``first_result``. Each side is one row by the time they join."""
     named = calls.where("call_id IS NOT NULL")
-    first_calls = named.groupBy(*_LINK).agg(F.expr("min((origin, step, name)) AS first_call"))
+    first_calls = named.groupBy(*_LINK).agg(F.expr("min((call, name)) AS first_call"))
     first_results = results.groupBy(*_LINK).agg(F.min("origin").alias("first_result"))
     return measure(null_safe_join(first_calls, first_results.hint("shuffle_hash"), _LINK, "left"))
 
 
+def _own_slot(call: str) -> str:
+    """Where an exchange goes: a ``delay`` after the call or text that is its ``anchor``, which is at first itself."""
+    return f"({call} AS anchor, 0 AS delay)"
+
+
+def _across_turns(calls: DataFrame, links: Measured) -> DataFrame:
+    """The calls that need others and either get a later ``slot`` for it, or have a ``reference_fault``.
+
+    Only conversations in which a call needs a later one are ordered here, by Kahn's algorithm as
+    joins: each round places all the calls that wait for no unplaced one.
+    """
+    needs = attach(calls.selectExpr(*_CALL, "explode(needs) AS call_id"), links, _LINK)
+    needs = measure(needs.selectExpr(*_CALL, "first_call.call AS needed"), forward=F.expr("count_if(needed > call)"))
+    no_slot = f"IF(false, {_own_slot('call')}, NULL) AS slot"
+    unresolved = needs.rows.where("needed IS NULL")
+    outcomes = [unresolved.selectExpr(*_CALL, no_slot, "'unresolved_reference' AS reference_fault")]
+    if needs.aggregates["forward"]:
+        disordered = needs.rows.where("needed > call").select("conv_id").distinct()
+        edges = attach(needs.rows.where("needed IS NOT NULL"), disordered, ["conv_id"], "inner")
+        waiting = checkpoint(edges.withColumn("after", F.expr(_own_slot("needed"))))
+        while True:
+            unplaced = waiting.selectExpr("conv_id", "call AS needed", "true AS unplaced").distinct()
+            latest = "max((after.anchor, after.delay + 1 AS delay))"
+            placed = measure(
+                attach(waiting, unplaced, ["conv_id", "needed"])
+                .groupBy(*_CALL)
+                .agg(F.expr(f"greatest({_own_slot('call')}, {latest}) AS slot"), F.count("unplaced").alias("unplaced"))
+                .where("unplaced = 0")
+                .drop("unplaced")
+            )
+            if placed.count == 0:
+                break
+            outcomes.append(placed.rows.withColumn("reference_fault", F.lit(None)))
+            known = placed.rows.withColumnRenamed("call", "needed")
+            others = attach(attach(waiting, placed, _CALL, "anti"), known, ["conv_id", "needed"])
+            waiting = checkpoint(others.withColumn("after", F.coalesce("slot", "after")).drop("slot"))
+        outcomes.append(waiting.selectExpr(*_CALL, no_slot, "'circular_reference'"))
+    merged = reduce(DataFrame.union, outcomes).groupBy(*_CALL)
+    return merged.agg(F.max("slot").alias("slot"), F.min("reference_fault").alias("reference_fault"))
+
+
 def _text_messages(role: pa.Array, text: pa.Array, call_id: pa.Array, name: pa.Array) -> pa.Array:
     messages = pa.table({"role": role, "content": text, "tool_call_id": call_id, "name": name}).to_pylist()
     filled = ({key: value for key, value in message.items() if value is not None} for message in messages)
     return pa.array(map(canonical_json, filled), pa.string())
 
 
-def link_messages(turns: DataFrame, tools: Mapping[str, Json]) -> DataFrame:
+def link_messages(turns: DataFrame, tools: Mapping[str, Json], max_depth: int = MAX_DEPTH) -> DataFrame:
     """One row per message: ``conv_id``, a sortable ``place``, ``kind``, ``call_id``, ``faults`` and ``json``.
 
     ``tools`` gives the JSON Schema of each tool's arguments. See ``format_chats`` for the rules.
@@ -135,88 +184,80 @@ def link_messages(turns: DataFrame, tools: Mapping[str, Json]) -> DataFrame:
     for schema in tools.values():
         check_schema(schema)
     turns = _turns(turns)
-    calls, results = checkpoint(_calls(turns, tools)), turns.where("is_result")
+    calls, results = checkpoint(_calls(turns, tools, max_depth)), turns.where("is_result")
     links = _links(calls, results)
-    unresolved = (
-        attach(calls.selectExpr("conv_id", "origin", "step", "explode(needs) AS call_id"), links, _LINK)
-        .where("first_call IS NULL OR first_call.origin >= origin")
-        .selectExpr("conv_id", "origin", "step", "'unresolved_reference' AS reference_fault")
-        .distinct()
-    )
+    dependent = measure(_across_turns(calls, links))
 
-    def messages(rows: DataFrame, kind: str, origin: str, step: str, faults: str) -> DataFrame:
-        place = f"({origin}.turn AS turn, {origin}.tiebreak AS tiebreak, {step} AS step) AS place"
+    def messages(rows: DataFrame, kind: str, slot: str, answers: str, faults: str) -> DataFrame:
+        place = f"(coalesce({slot}, {_own_slot('call')}) AS slot, call, {answers} AS answers) AS place"
         listed = f"array_compact(CAST({faults} AS array<string>)) AS faults"
         return rows.selectExpr("conv_id", place, f"'{kind}' AS kind", "call_id", listed, "json")
 
+    in_own_turn = "(origin, 0 AS step)"
     as_json = F.arrow_udf(_text_messages, "string")
     said = turns.where("NOT is_result AND (text != '' OR size(calls) = 0)")
-    said = said.withColumn("json", as_json("role", "text", "call_id", "call_id"))
-    called = attach(attach(calls, links, _LINK), unresolved, ["conv_id", "origin", "step"])
-    link_fault = """CASE WHEN call_id IS NULL THEN 'missing_id'
-        WHEN first_call.origin != origin OR first_call.step != step THEN 'repeated_id'
+    said = said.withColumns({"json": as_json("role", "text", "call_id", "call_id"), "call": F.expr(in_own_turn)})
+    called = attach(attach(calls, links, _LINK), dependent, _CALL)
+    link_fault = """CASE WHEN call_id IS NULL THEN 'missing_id' WHEN first_call.call != call THEN 'repeated_id'
         WHEN first_result IS NULL THEN 'unanswered' END"""
     answered = attach(results, links, _LINK).withColumns(
         {
             "json": as_json(F.lit("tool"), "text", "call_id", "first_call.name"),
             "linked": F.expr("first_result <=> origin"),
+            "call": F.expr(f"IF(first_result <=> origin, first_call.call, {in_own_turn})"),
         }
     )
     result_fault = "CASE WHEN first_call IS NULL THEN 'orphan_result' WHEN NOT linked THEN 'repeated_result' END"
-    after_call = "IF(linked, first_call.origin, origin)", "IF(linked, 2 * first_call.step + 2, 0)"
     return (
-        messages(said, "text", "origin", "0", "array()")
-        .union(messages(called, "call", "origin", "2 * step + 1", f"faults || array(reference_fault, {link_fault})"))
-        .union(messages(answered, "result", *after_call, f"array({result_fault})"))
+        messages(said, "text", "NULL", "false", "array()")
+        .union(messages(called, "call", "slot", "false", f"faults || array(reference_fault, {link_fault})"))
+        .union(messages(attach(answered, dependent, _CALL), "result", "slot", "linked", f"array({result_fault})"))
     )
 
 
-def _with_positions(messages: DataFrame, crowded: Measured) -> DataFrame:
-    """Each distinct message with its ``position`` in its section. The ``crowded`` ones are numbered in slices."""
-    position = F.row_number().over(Window.partitionBy(*_SECTION).orderBy(*_MESSAGE_ORDER)) - 1
-    if crowded.count == 0:
-        return messages.repartition(*_SECTION).distinct().withColumn("position", position)
+def _with_parts(messages: DataFrame, long: Measured, record_messages: int) -> DataFrame:
+    """Each distinct message with its ``part``. Only ``long`` conversations are numbered for that, in slices."""
+    if long.count == 0:
+        return messages.repartition("conv_id").distinct().withColumn("part", F.lit(0))
     distinct = checkpoint(messages.distinct())
-    sliced = numbered(attach(distinct, crowded, _SECTION, "inner"), _SECTION, _MESSAGE_ORDER, "position", start=0)
-    return attach(distinct, crowded, _SECTION, "anti").withColumn("position", position).unionByName(sliced)
+    placed = numbered(attach(distinct, long, ["conv_id"], "inner"), ["conv_id"], ["place", "json"], "position", start=0)
+    parted = placed.withColumn("part", F.expr(f"int((position - int(place.answers)) div {record_messages})"))
+    return attach(distinct, long, ["conv_id"], "anti").withColumn("part", F.lit(0)).unionByName(parted.drop("position"))
 
 
 def format_chats(
-    turns: DataFrame, tools: Mapping[str, Json], record_turns: int = 64, record_messages: int = 1024
+    turns: DataFrame, tools: Mapping[str, Json], record_messages: int = 1024, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
     """Write conversations as canonical JSON arrays of messages, with a list of what is wrong in them.
 
-    Turns keep their order. A turn's text comes first, then its calls, each after the calls that it
-    needs and directly before its result, wherever that was logged. Nothing is dropped for a fault:
-    ``unknown_tool``, ``malformed_arguments``, ``invalid_arguments <path> <keyword>``,
-    ``circular_reference``, ``unresolved_reference``, ``missing_id``, ``repeated_id`` and ``unanswered``
-    mark calls, and ``orphan_result`` and ``repeated_result`` mark results, which then stay in their
-    own turn. An identifier belongs to its first call and its first result in a conversation.
+    Texts keep the order of their turns, and are kept whole however long. A turn's calls follow its
+    text, but a call comes after all those that it needs, even if they are in later turns. Each call
+    stands directly before its result, wherever that was logged. Nothing is dropped for a fault:
+    ``unknown_tool``, ``malformed_arguments``, ``too_deep`` (more than ``max_depth`` levels),
+    ``invalid_arguments <path> <keyword>``, ``circular_reference``, ``unresolved_reference``,
+    ``missing_id``, ``repeated_id`` and ``unanswered`` mark calls, and ``orphan_result`` and
+    ``repeated_result`` mark results, which then stay in their own turn. An identifier belongs to its
+    first call and its first result in a conversation.
 
-    No conversation has to fit into a task, even if all its rows have one turn number. It becomes one
-    record per ``section`` of ``record_turns`` turn numbers, continued in a further ``part`` after
-    ``record_messages`` messages. Each record has ``conv_id``, ``section``, ``part``, ``n_messages``,
-    ``n_calls``, ``faults`` and ``chat``.
+    A conversation is one record: ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``faults`` and
+    ``chat``. So that none has to fit into a task, it goes on in a further ``part`` after every
+    ``record_messages`` messages, or one later where that keeps a result with its call.
 
     Repeated rows count once, and different rows with one turn number are ordered by a hash. A null
-    ``conv_id`` is one conversation, null turns form a null section, a null text is empty, a null
-    role is left out, and null or empty arguments are ``{}``. Other columns are ignored, and an empty
-    table stays empty.
+    ``conv_id`` is one conversation, null turns come first, a null text is empty, a null role is left
+    out, and null or empty arguments are ``{}``. Other columns are ignored, and an empty table stays empty.
     """
-    messages = link_messages(turns, tools).withColumn("section", F.expr(f"place.turn div {record_turns}"))
-    # A turn gives its section at most its text, its calls and one result for each.
-    sectioned = _turns(turns).withColumn("section", F.expr(f"turn div {record_turns}"))
-    crowded = crowded_groups(sectioned, _SECTION, F.expr("sum(1 + 2 * size(calls))"), TASK_ROWS.of(turns.sparkSession))
+    # A turn gives its conversation at most its text or result, and its calls.
+    long = crowded_groups(_turns(turns), ["conv_id"], F.expr("sum(1 + size(calls))"), record_messages)
     return (
-        _with_positions(messages, crowded)
-        .withColumn("part", F.expr(f"int(position div {record_messages})"))
-        .groupBy(*_SECTION, "part")
+        _with_parts(link_messages(turns, tools, max_depth), long, record_messages)
+        .groupBy("conv_id", "part")
         .agg(
             F.expr("sort_array(collect_list((place, json, call_id, faults))) AS held"),
             F.expr("count_if(kind = 'call') AS n_calls"),
         )
         .selectExpr(
-            *_SECTION,
+            "conv_id",
             "part",
             "bigint(size(held)) AS n_messages",
             "n_calls",

@@ -1,6 +1,7 @@
 """Linking, ordering, validating and writing tool calls. All chat turns here are made up."""
 
 import json
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -36,8 +37,8 @@ def needing(*ids):
 
 
 def records(spark, turns, **options):
-    rows = with_clashing_columns(spark.createDataFrame(turns, SCHEMA).coalesce(2), "origin", "calls", "json", "section")
-    return format_chats(rows, TOOLS, **options).orderBy("conv_id", "section", "part").collect()
+    rows = with_clashing_columns(spark.createDataFrame(turns, SCHEMA).coalesce(2), "origin", "calls", "json", "part")
+    return format_chats(rows, TOOLS, **options).orderBy("conv_id", "part").collect()
 
 
 def outline(record):
@@ -89,6 +90,80 @@ def test_violations_name_their_path_and_keyword():
         check_schema({"items": {"multipleOf": 2}})
 
 
+def test_references_and_combinations_of_schemas_are_followed():
+    tree = {"properties": {"size": {"$ref": "#/$defs/a~1size"}, "children": {"items": {"$ref": "#"}}}}
+    size = {"allOf": [{"minimum": 0}, {"not": {"const": 7}}], "oneOf": [{"type": "integer"}, {"maximum": 5}]}
+    schema = tree | {"$defs": {"a/size": size}}
+    check_schema(schema)
+    value = {"size": 2.5, "children": [{"size": 3}, {"size": 7}, {"children": [{"size": -0.5}, {"size": 5.5}]}]}
+    assert list(violations(value, schema, lambda _: False)) == [
+        "$.children[0].size oneOf",
+        "$.children[1].size not",
+        "$.children[2].children[0].size minimum",
+        "$.children[2].children[1].size oneOf",
+    ]
+    either = {"oneOf": [{"items": {"type": "string"}}, {"items": {"type": "number"}}]}
+    assert not any(violations([None], either, lambda inner: inner is None))
+    for reference in ("#/$defs/missing", "other.json#", "#"):
+        with pytest.raises(ValueError, match="no part of its own schema|without end"):
+            check_schema({"allOf": [{"$ref": reference}]})
+
+
+def plain_linker(turns, answered):
+    """The outline and faults of one conversation, whose ``turns`` map each of their calls to those that it needs."""
+    own, needs, faults = {}, {}, set()
+    for turn, calls in enumerate(turns):
+        order = []
+        while ready := [c for c in calls if c not in order and all(n in order or n not in calls for n in calls[c])]:
+            order += ready
+        stuck = [call for call in calls if call not in order]
+        own |= {call: (turn, step) for step, call in enumerate(order + stuck, 1)}
+        needs |= calls | dict.fromkeys(stuck, [])
+        faults |= {(call, "circular_reference") for call in stuck}
+
+    slots = {}
+    while ready := [c for c in needs if c not in slots and all(n in slots or n not in own for n in needs[c])]:
+        for call in ready:
+            slots[call] = max([(own[call], 0), *((slots[n][0], slots[n][1] + 1) for n in needs[call] if n in own)])
+    faults |= {(call, "circular_reference") for call in own.keys() - slots}
+    faults |= {(call, "unresolved_reference") for call in slots if set(needs[call]) - own.keys()}
+    faults |= {(call, "unanswered") for call in own.keys() - answered}
+
+    placed = [((((turn, 0), 0), ()), [f"turn {turn}"]) for turn in range(len(turns))]
+    placed += [((slots.get(c, (own[c], 0)), own[c]), [c, f"={c}"][: 1 + (c in answered)]) for c in own]
+    return [message for _, exchange in sorted(placed) for message in exchange], faults
+
+
+def test_random_conversations_equal_a_plain_linker_and_no_cut_parts_a_result_from_its_call(spark):
+    generator, rows, expected = random.Random(0), [], {}
+    for conv_id in range(150):
+        ids, turns = [f"c{n}" for n in range(generator.randrange(9))], [{} for _ in range(4)]
+        for call in ids:
+            generator.choice(turns)[call] = generator.choices([*ids, "lost"], k=generator.choice([0, 0, 1, 1, 2]))
+        answered = {call for call in ids if generator.random() < 0.8}
+        rows += [answers(conv_id, generator.randrange(400), call) for call in sorted(answered)]
+        for turn, calls in enumerate(turns):
+            logged = ((call, "any", needing(*needs)) for call, needs in calls.items())
+            rows.append(says(conv_id, 100 * turn, "assistant", f"turn {turn}", *logged))
+        expected[conv_id] = plain_linker(turns, answered)
+
+    found = {conv_id: ([], set()) for conv_id in expected}
+    for record in records(spark, rows, record_messages=12):
+        assert not outline(record)[0].startswith("=") and record.n_messages <= 13
+        assert record.part == len(found[record.conv_id][0]) // 12
+        found[record.conv_id][0].extend(outline(record))
+        found[record.conv_id][1].update(map(tuple, record.faults))
+    assert found == expected
+
+
+def test_a_call_waits_for_a_later_turn_and_deep_arguments_have_a_fault_of_their_own(spark):
+    nested = [("shallow", "any", "[" * 120 + "]" * 120), ("deep", "any", "[" * 130 + "]" * 130)]
+    turns = [says(1, 0, "assistant", "first", ("a", "any", needing("deep"))), says(1, 1, "assistant", "then", *nested)]
+    (record,) = records(spark, turns + [answers(1, 2, call) for call in ("a", "shallow", "deep")], max_depth=125)
+    assert outline(record) == ["first", "then", "shallow", "=shallow", "deep", "=deep", "a", "=a"]
+    assert list(map(tuple, record.faults)) == [("deep", "too_deep")]
+
+
 def test_results_follow_their_calls_in_dependency_order(spark):
     second, first = ("c2", "add", '{"a": {"$result": "c1"}}'), ("c1", "add", '{ "a" : 1.0 }')
     turns = [
@@ -138,9 +213,10 @@ def test_every_fault_is_reported_and_no_message_is_lost(spark, limits):
     assert found[2] == (
         ["c", "=c", "a", "=a", "b", "=b", "d", "a", "=a"],
         [
-            ("c", "unresolved_reference"),
+            ("c", "circular_reference"),
             ("a", "circular_reference"),
             ("b", "circular_reference"),
+            ("d", "circular_reference"),
             ("d", "unanswered"),
             ("a", "repeated_id"),
             ("a", "repeated_result"),
@@ -158,7 +234,7 @@ def test_a_huge_conversation_is_written_in_bounded_records(spark):
     assert max(record.n_messages for record in found) == 40
 
 
-def test_a_section_too_large_for_a_task_gives_the_same_records(spark, limits):
+def test_a_conversation_too_large_for_a_task_gives_the_same_records(spark, limits):
     turns = [says(None, number % 2, "user", f"tie {number % 250}") for number in range(300)]
     turns += [says(1, None, "assistant", None, (f"c{number}", "any", "1")) for number in range(40)]
     turns += [answers(1, 100 * number, f"c{number}") for number in range(40)] + [says(2, 0, "user", "alone")] * 2
