@@ -232,3 +232,40 @@ def drop_near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, perce
     surplus = JaccardJoin.of(documents, words, percent).components().where("NOT doc_id <=> component_id")
     keyed = documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"))
     return attach(keyed, surplus.select(*_DOCUMENT).distinct(), _DOCUMENT, "anti").select("document.*")
+
+
+def drop_edited_near_duplicates(
+    documents: DataFrame, unedited: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
+) -> DataFrame:
+    """Like ``drop_near_duplicates``, for documents that earlier steps have made from the ``unedited`` ones.
+
+    Deleting repeated lines leaves of a near copy just the lines that differ, which no longer resemble
+    anything. So a document also goes if its unedited text, found by its ``doc_id``, is in a component
+    with a smaller id that is still there. Texts of documents that have gone can only connect others,
+    and so can those whose id is null or has several texts. ``unedited`` may be empty.
+    """
+
+    def versions(rows: DataFrame, current: bool) -> DataFrame:
+        return rows.select("doc_id", F.xxhash64("text").alias("text_hash"), F.lit(current).alias("current"), "text")
+
+    def only_hash(side: str) -> str:
+        hashes = f"IF({side}, text_hash, NULL)"
+        return f"IF(min({hashes}) = max({hashes}), min({hashes}), NULL)"
+
+    now, before = versions(documents, True), versions(unedited, False)
+    keys = checkpoint(now.union(before).drop("text"))
+    vanished = keys.groupBy(*_DOCUMENT).agg(F.bool_or("current").alias("current")).where("NOT current").drop("current")
+    edited = checkpoint(
+        keys.where("doc_id IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.expr(f"{only_hash('NOT current')} AS text_hash"), F.expr(f"{only_hash('current')} AS edited_hash"))
+        .where("text_hash != edited_hash")
+    )
+    earlier = attach(before, vanished.join(edited.hint("merge"), _DOCUMENT, "left"), _DOCUMENT, "inner")
+    earlier = settled(earlier.selectExpr("IF(edited_hash IS NULL, NULL, doc_id) AS doc_id", "text"))
+
+    components = JaccardJoin.of(now.select("doc_id", "text").union(earlier), words, percent).components()
+    surplus = components.where("NOT doc_id <=> component_id").select(*_DOCUMENT).distinct()
+    surplus = attach(surplus, edited, _DOCUMENT).selectExpr("doc_id", "coalesce(edited_hash, text_hash) AS text_hash")
+    keyed = documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return attach(keyed, surplus, _DOCUMENT, "anti").select("document.*")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -21,7 +21,7 @@ from nearshelf.llm.pretokens import PieceTokenizer
 from nearshelf.llm.relational import attach, crowded_groups
 from nearshelf.operators.ordering import numbered
 from nearshelf.session import task_count
-from nearshelf.sources.storage import Measured, measure
+from nearshelf.sources.storage import Measured, measure, scratch_folder, write_new
 
 SEQUENCE_TOKENS = 1024
 
@@ -122,7 +122,7 @@ def pack_pieces(
     All columns travel with the pieces, so leave out the ids and see ``assemble_sequences``. The
     result does not depend on how the input is partitioned. Repeated rows are each placed, and spread
     over the partitions if they are many. An empty table gives an empty packing, and a length outside
-    1 to ``capacity`` is an error.
+    1 to ``capacity`` is an error. Columns named ``sequence_id`` or ``offset`` are replaced.
     """
     own = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
     length = F.col("piece.length").cast("bigint")
@@ -155,21 +155,39 @@ def pack_pieces(
     )
 
 
-def assemble_sequences(pieces: DataFrame, placements: DataFrame) -> DataFrame:
-    """The training sequences: ``sequence_id``, ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+def assemble_sequences(pieces: DataFrame, placements: DataFrame, key: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
+    """The training sequences: ``sequence_id``, ``ids``, and the ``doc_ids``, ``pieces`` and ``offsets`` in it.
 
-    ``doc_id`` and ``piece`` must identify a piece's ids.
+    The ``key`` columns must identify a piece's ids; null matches null. Pieces without a placement are
+    left out, other columns are ignored, and empty tables give no sequence.
     """
-    places = placements.select("doc_id", "piece", "sequence_id", "offset")
-    placed = pieces.select("doc_id", "piece", "ids").join(places.hint("shuffle_hash"), ["doc_id", "piece"])
-    parts = F.sort_array(F.collect_set(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    held = pieces.select(*dict.fromkeys([*key, "doc_id", "piece", "ids"]))
+    placed = attach(held, placements.select(*key, "sequence_id", "offset"), key, "inner")
     return (
-        placed.groupBy("sequence_id")
-        .agg(parts)
+        # The pieces of a sequence come from different tasks, so grouping them before the shuffle would only sort.
+        placed.repartition("sequence_id")
+        .groupBy("sequence_id")
+        .agg(F.expr("sort_array(collect_set((offset, doc_id, piece, ids))) AS parts"))
         .selectExpr(
             "sequence_id",
             "aggregate(parts.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids",
             "parts.doc_id AS doc_ids",
+            "parts.piece AS pieces",
             "parts.offset AS offsets",
         )
     )
+
+
+def training_sequences(
+    documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """Tokenise, cut, pack and assemble whole documents, with the columns of ``assemble_sequences``.
+
+    Texts are tokenised once, into a table in the shared folder. Packing reads only its lengths, and
+    the ids then travel straight to their sequences. Odd rows are treated as by ``cut_into_pieces``,
+    so each copy of a repeated row is packed.
+    """
+    cut = cut_into_pieces(documents, tokenizer_path, end_id, capacity)
+    keyed = cut.withColumn("key", F.monotonically_increasing_id())
+    pieces = write_new(keyed, scratch_folder(documents.sparkSession), "zstd")
+    return assemble_sequences(pieces, pack_pieces(pieces.select("key", "length"), capacity).placements, ["key"])
