@@ -1,13 +1,18 @@
-"""From raw documents to training sequences: five stages, each written as Parquet and read by the next."""
+"""From raw documents to training sequences: five stages, each written as Parquet and read by the next.
+
+Every stage takes whole texts of any length, and leaves an empty table empty. All but the last keep
+their input's columns, whatever those are called.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearshelf.llm import jaccard_join, language_id, line_dedup, secret_scan
+from nearshelf.llm import jaccard_join, language_id, line_dedup, packing, secret_scan
 from nearshelf.llm.batches import use_small_batches
-from nearshelf.llm.queries import held_out, packing_manifest, read_table
+from nearshelf.llm.pretokens import tokenizer_file
+from nearshelf.llm.queries import END_ID, TOKENIZER_FILE, held_out, read_table
 from nearshelf.sources.storage import is_file, list_folder, scratch_folder
 
 
@@ -24,33 +29,60 @@ def _editable(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("original"), "doc_id", "text")
 
 
+def _with_key_headers(cleaned: DataFrame) -> DataFrame:
+    """Put back the deleted lines that open a private key, without which its body would pass for text."""
+    header = secret_scan.PRIVATE_KEY_HEADER
+    affected = (F.size("removed_lines") > 0) & F.col("original.text").rlike(header)
+    split = cleaned.withColumn("lines", F.when(affected, F.split("original.text", "\n")))
+    removed = F.filter("removed_lines", lambda number: ~F.col("lines")[number].rlike(header))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
+    restored = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
+    return split.withColumn("text", F.when(F.isnotnull("lines"), restored).otherwise(F.col("text")))
+
+
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages from its labels, and drop the documents that are in none of them."""
+    """Learn the corpus's languages from its labels, and drop the documents that are in none of them.
+
+    Texts that are null, empty or without a letter go, and all do if no row has a label. A row's
+    own label and id may be null. Repeated rows stay or go together.
+    """
     use_small_batches(spark)
     return language_id.keep_identified(docs, language_id.fit_language_model(docs.where(~held_out())))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop the documents that consisted of nothing else."""
+    """Delete later copies of runs of lines, and drop the documents that consisted of nothing else.
+
+    The first line of a private key always stays, so that the scan for secrets still finds the key.
+    Null and empty texts stay as they are. Rows that repeat both id and text are one document, and a
+    null id counts as the first.
+    """
     cleaned = line_dedup.remove_repeated_runs(_editable(docs))
-    return _with_new_text(cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S")))
+    return _with_new_text(_with_key_headers(cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies, by their texts as they are and as they were given.
+
+    Texts without a word, null ones included, all stay. Rows that repeat both id and text stay or go
+    together, and a null id yields to any other.
+    """
     use_small_batches(spark)
-    return jaccard_join.drop_near_duplicates(docs)
+    return jaccard_join.drop_edited_near_duplicates(docs, read_table(spark, sf_dir, "documents"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker."""
+    """Replace every secret by a marker. Every row stays and is judged by its own text, which may be null or empty."""
     return _with_new_text(secret_scan.redact_secrets(_editable(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
+    """Pack all tokens into training sequences, each with the documents, pieces and offsets that it holds.
+
+    A null or empty text is the end token alone. Every row is packed, even if it is repeated or its id is null.
+    """
     use_small_batches(spark)
-    return packing_manifest(docs)
+    return packing.training_sequences(docs, tokenizer_file(TOKENIZER_FILE), END_ID)
 
 
 STAGES = [
