@@ -47,7 +47,7 @@ def encode_texts(rows: DataFrame, ranks_path: str, text: str = "text", ids: str
     """Add the token ``ids`` of each whole text, equal to those of ``tiktoken`` without special tokens.
 
     Null and empty texts get no ids. Every row is encoded by itself, whatever its length, so repeated
-    rows stay and an empty table stays empty.
+    rows stay and an empty table stays empty. A column named like the added one is replaced.
     """
     return rows.withColumn(ids, F.arrow_udf(_encoder(rows.sparkSession, ranks_path), "array<int>")(whole_text(text)))
 
@@ -56,7 +56,8 @@ def decode_ids(rows: DataFrame, ranks_path: str, ids: str = "ids", text: str = "
     """Add the ``text`` that each row's token ids spell.
 
     A null or empty list gives an empty text. Null and unknown ids, and bytes that form no
-    character, give U+FFFD. Every row is decoded by itself, whatever its length.
+    character, give U+FFFD. Every row is decoded by itself, whatever its length. A column named like
+    the added one is replaced.
     """
     decode = F.arrow_udf(_decoder(rows.sparkSession, ranks_path), "string")
     return rows.withColumn(text, decode(F.coalesce(F.col(ids), F.array())))
@@ -65,7 +66,8 @@ def decode_ids(rows: DataFrame, ranks_path: str, ids: str = "ids", text: str = "
 def round_trip(rows: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """Add the ``ids`` of ``encode_texts`` and, as ``decoded``, what ``decode_ids`` makes of them.
 
-    One worker does both, where the two operators in a row would keep two workers per task.
+    One worker does both, where the two operators in a row would keep two workers per task. Columns
+    with those two names are replaced.
     """
     encode, decode = _encoder(rows.sparkSession, ranks_path), _decoder(rows.sparkSession, ranks_path)
 

@@ -117,7 +117,8 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES, min_c
 
     Every row stays: a null text stays null, and a text that was all repetition becomes empty. Rows
     with the same ``doc_id`` and text are one document and get one result; different texts under one
-    ``doc_id`` are ordered by their hash. An empty table stays empty.
+    ``doc_id`` are ordered by their hash. An empty table stays empty. Texts of any length are taken
+    whole. A column named ``removed_lines`` is replaced, and all others stay.
     """
     keyed = documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"))
     marked = attach(keyed, find_repeated_runs(documents, min_lines, min_chars), _DOCUMENT)

@@ -81,8 +81,8 @@ def _whole_sets(texts: DataFrame, sketches: DataFrame, wanted: DataFrame, words:
         return {"shingles": pa.array([shingles.tobytes() for shingles in sets], pa.binary())}
 
     sources = attach(sketches.drop("sketch"), wanted, ["set_id"], "inner")
-    shingled = attach(texts, sources, _DOCUMENT, "inner").select("set_id", _per_set(words, "shingles: binary", describe))
-    return first_row(shingled, ["set_id"], ["set_id"])
+    chosen = attach(texts, sources, _DOCUMENT, "inner")
+    return first_row(chosen.select("set_id", _per_set(words, "shingles: binary", describe)), ["set_id"], ["set_id"])
 
 
 def _postings(sketches: DataFrame, sketching: Sketching) -> DataFrame:

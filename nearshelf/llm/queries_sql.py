@@ -25,8 +25,9 @@ WITH RECURSIVE worded AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i:i + {words - 1}], ' ') FOR i IN range(1, greatest(len(words) - {words - 2}, 2))]) AS shingle
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[i:i + {words - 1}], ' ') FOR i IN range(1, greatest(len(words) - {words - 2}, 2))]
+    ) AS shingle
     FROM worded
     WHERE len(words) > 0
 ), sizes AS (

@@ -121,7 +121,8 @@ def count_tokens(rows: DataFrame, tokenizer_path: str, text: str = "text", table
 
     No special tokens are added, and the string of one inside a text counts as that token. Null and
     empty texts count 0. Every row is counted by itself, so repeated rows stay and an empty table
-    stays empty. ``table_size`` bounds the broadcast table and never changes a count.
+    stays empty. A column named ``n_tokens`` is replaced. ``table_size`` bounds the broadcast table
+    and never changes a count.
     """
     tokenizer = PieceTokenizer(tokenizer_path)
     frequent = frequent_pretokens(rows, tokenizer.splitter, table_size, text)

@@ -1,5 +1,8 @@
 """The pipeline from raw documents to training sequences, each stage held against its own input."""
 
+from collections import Counter, defaultdict
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,11 +10,11 @@ from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tests.llm import test_jaccard_join, test_line_dedup
-from tests.llm.support import stored
-from tests.llm.test_packing import expected_pieces
-from tests.llm.test_secret_scan import scan
+from tests.llm.support import stored, with_clashing_columns, words
+from tests.llm.test_packing import LIBRARY, expected_pieces
+from tests.llm.test_secret_scan import AWKWARD_KEYS, KEY_BODY, scan
 
-NO_TEXT, NO_LETTER, ORIGINAL, REWRAPPED, LEAK = range(1000, 1005)
+NO_TEXT, NO_LETTER, ORIGINAL, REWRAPPED, LEAK, IN_LINES, ONE_LINE_CHANGED, FIRST_KEY = range(1000, 1008)
 
 
 def run_on(spark, folder, rows, schema):
@@ -33,6 +36,12 @@ def tables(spark, small_dir, schema, tmp_path_factory):
     # The password is made up.
     leak = " ".join([*prose[:300:3], "password=made-up-for-tests"])
     texts = [None, "1 2 3", " ".join(prose[200::-1]), "\n".join(prose[200:2:-1]), leak]
+    lines = [" ".join(prose[start : start + 40 : 2]) for start in range(300, 700, 40)]
+    texts += ["\n".join(lines), "\n".join([*lines[:-1], f"{lines[-1]} changed"])]
+    # Two made-up keys follow the same run of lines, which ends with their header.
+    header = "\n".join([" ".join(prose[700:800:2]), " ".join(prose[800:900:2]), "-----BEGIN RSA PRIVATE KEY-----"])
+    texts += [f"{header}\n{KEY_BODY}{n}\n-----END RSA PRIVATE KEY-----\n{' '.join(prose[n:900:11])}" for n in (1, 2)]
+    texts += [f"{' '.join(prose[n:900:7])}\n{key}" for n, key in enumerate(AWKWARD_KEYS)]
     rows += [{"doc_id": doc_id, "text": text, "score": "extra"} for doc_id, text in enumerate(texts, NO_TEXT)]
     rows = pa.Table.from_pylist(rows, schema).to_pylist()
     return run_on(spark, tmp_path_factory.mktemp("pipeline"), rows, schema)
@@ -56,16 +65,28 @@ def test_documents_in_no_language_go(tables):
     assert {NO_TEXT, NO_LETTER} <= rejected and len(rejected) <= 0.02 * len(tables[0])
 
 
-def test_repeated_runs_and_the_documents_made_of_them_go(tables):
+def test_repeated_runs_and_the_documents_made_of_them_go_but_not_the_header_of_a_key(tables):
     cleaned = test_line_dedup.brute_force(texts_of(tables[1]))
+    cleaned[FIRST_KEY + 1] = f"-----BEGIN RSA PRIVATE KEY-----\n{cleaned[FIRST_KEY + 1]}"
     assert texts_of(tables[2]) == {doc_id: text for doc_id, text in cleaned.items() if text.strip()} != cleaned
 
 
-def test_one_of_each_group_of_near_copies_stays(tables):
-    ids, texts = zip(*texts_of(tables[2]).items())
-    expected = {ids[at]: texts[at] for at, _, first in test_jaccard_join.brute_force(texts) if at == first}
+def test_one_of_each_group_of_near_copies_stays_by_the_given_and_by_the_edited_texts(tables):
+    expected = texts_of(tables[2])
+    for rows in (tables[0], tables[2]):
+        (ids, texts), groups = zip(*texts_of(rows).items()), defaultdict(list)
+        for at, _, first in test_jaccard_join.brute_force(texts):
+            groups[first] += {ids[at]} & texts_of(tables[2]).keys()
+        firsts = {present[0] for present in groups.values() if present}
+        expected = {doc_id: text for doc_id, text in expected.items() if doc_id in firsts}
     assert texts_of(tables[3]) == expected
-    assert ORIGINAL in expected and REWRAPPED in ids and REWRAPPED not in expected
+    assert {ORIGINAL, IN_LINES} <= expected.keys()
+    assert {REWRAPPED, ONE_LINE_CHANGED} <= texts_of(tables[2]).keys() - expected
+
+
+def test_no_body_of_a_key_reaches_the_output(tables):
+    after = texts_of(tables[4])
+    assert all("[REDACTED]" in after[FIRST_KEY + n] for n in range(5)) and KEY_BODY not in "".join(after.values())
 
 
 def test_secrets_are_redacted_and_clean_texts_untouched(tables):
@@ -74,9 +95,38 @@ def test_secrets_are_redacted_and_clean_texts_untouched(tables):
     assert {doc_id for doc_id in before if before[doc_id] != after[doc_id]} == {n for n in before if scan(before[n])}
 
 
-def test_everything_left_is_packed(tables):
-    expected = [piece[:4] for doc_id, text in texts_of(tables[4]).items() for piece in expected_pieces(doc_id, text)]
-    assert sorted(tuple(row.values())[:4] for row in tables[5]) == expected
+def unpacked(sequences):
+    """Every piece as its document, its number and its ids."""
+    for row in sequences:
+        assert 0 < len(row["ids"]) <= 4 * 1024
+        cut = np.split(np.frombuffer(row["ids"], "<u4"), row["offsets"][1:])
+        yield from zip(row["doc_ids"], row["pieces"], (ids.tobytes() for ids in cut))
+
+
+def test_everything_left_is_packed_into_sequences_that_decode_to_its_texts(tables):
+    texts, pieces = texts_of(tables[4]), sorted(unpacked(tables[5]))
+    assert pieces == [(*piece[:2], piece[4]) for document in texts.items() for piece in expected_pieces(*document)]
+    for doc_id, text in texts.items():
+        *ids, end = np.frombuffer(b"".join(ids for own, _, ids in pieces if own == doc_id), "<u4").tolist()
+        assert (LIBRARY.decode(ids, skip_special_tokens=False), end) == (text, 2)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_has_a_defined_result_for_odd_rows(spark, tmp_path, name):
+    text, long = " ".join(words(0, 40)), "\n".join(words(1, 60_000))
+    wordless, tie = [(1, None, None), (2, "", "en"), (None, None, "en")], (7, text, None)
+    given = [*wordless, (3, text, "en"), (3, text, "en"), (3, "another text", None), (None, long, "en"), tie]
+    rows = spark.createDataFrame(given, "doc_id bigint, text string, lang string").coalesce(2)
+    with_clashing_columns(rows, "lines", "key", "ids", "current").write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    if name == "best_fit_packing":
+        expected = [(*piece[:2], piece[4]) for doc_id, text, _ in given for piece in expected_pieces(doc_id, text)]
+        assert Counter(unpacked(result.collect())) == Counter(expected)
+    else:
+        dropped = {"language_id": wordless, "line_dedup": [tie], "jaccard_join": [tie], "secret_scan": []}[name]
+        assert result.columns == docs.columns
+        assert Counter(tuple(row)[:3] for row in result.collect()) == Counter(given) - Counter(dropped)
 
 
 def test_an_empty_corpus_passes_through(spark, schema, tmp_path):

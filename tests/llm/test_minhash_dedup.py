@@ -40,7 +40,8 @@ def test_pairs_on_the_threshold_are_missed_no_more_often_than_promised():
     generator, sketching, missed = np.random.default_rng(1), Sketching.of(32, 80, miss_rate=0.05), 0
     for _ in range(1000):
         whole = hashes(generator, 1000)
-        missed += not list(spanning_links([np.sort(whole), np.sort(whole[:800])], np.arange(2), np.arange(1), sketching))
+        sets = [np.sort(whole), np.sort(whole[:800])]
+        missed += not list(spanning_links(sets, np.arange(2), np.arange(1), sketching))
     assert 0 < missed <= 50
 
 
