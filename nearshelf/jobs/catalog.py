@@ -143,6 +143,6 @@ def merge_product_updates(
 
 
 def expire_catalog_versions(spark: SparkSession, out_dir: str, keep: int = 3) -> Results:
-    """Expire all but the newest versions of a merged catalog, and list the buckets that this frees. Nothing is deleted."""
+    """Expire a merged catalog's older versions, and list the buckets that this frees. Nothing is deleted."""
     versions = BucketTable(spark, f"{out_dir}/catalog")
     return expire_steps(versions, keep, versions.folders)

@@ -203,7 +203,8 @@ def replay_request_history(
     The output folder must not hold an earlier replay.
     """
     requests, products = SEARCH_REQUESTS.read(spark, requests_path), PRODUCTS.read(spark, products_path)
-    lists = replay_requests(requests, products, PRODUCT_UPDATES.read(spark, updates_path), k, min_price, load_model, dim)
+    feed = PRODUCT_UPDATES.read(spark, updates_path)
+    lists = replay_requests(requests, products, feed, k, min_price, load_model, dim)
     replayed = write_new(lists, f"{out_dir}/replayed")
     summary = replayed.selectExpr("count(*) AS requests", "count_if(missed + outdated > 0) AS with_wrong_products")
     return {"replayed": replayed, "summary": summary}

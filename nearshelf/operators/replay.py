@@ -37,7 +37,7 @@ _HIT = "-similarity AS order, row_id, sellable, since, until"
 
 
 def change_spans(updates: DataFrame) -> DataFrame:
-    """``row_id`` and ``update_id`` of each update that is ever in force, ``since`` and ``until`` when, in microseconds."""
+    """``row_id`` and ``update_id`` of each update that ever holds, and ``since`` and ``until`` which microsecond."""
     stamps = updates.where(KNOWN_OP).select("row_id", epoch_micros("changed_at").alias("since"), "update_id")
     winners = stamps.groupBy("row_id", "since").agg(F.max("update_id").alias("update_id"))
     followed = preceding(measure(winners), ["row_id"], [F.desc("since")], later=(F.max, -F.col("since")))
@@ -63,7 +63,8 @@ def _changing_hits(requests: Measured, texts: Measured, versions: DataFrame, k:
             .agg(F.expr(f"sort_array(collect_list(({_HIT}))) AS best"))
         )
         holding = "filter(coalesce(best, array()), hit -> hit.since <= moment AND moment < hit.until)"
-        answered = lookup_join(windowed, best, ["window"], "left").withColumn("changing", F.expr(f"slice({holding}, 1, {k})"))
+        answered = lookup_join(windowed, best, ["window"], "left")
+        answered = answered.withColumn("changing", F.expr(f"slice({holding}, 1, {k})"))
         unsure = F.expr(f"array_size(best) <=> {match.k} AND size(changing) < {k}")
         settled.append(answered.where(~unsure).select("request_id", "query", "changing"))
         requests = measure(answered.where(unsure).select(*requests.rows.columns))

@@ -71,7 +71,8 @@ class JoinedWordVectors(TableModel):
         keyed = checkpoint(texts.withColumn("wording", F.expr(f"sha2(array_join({_WORDS}, ' '), 256)")))
         used = keyed.selectExpr("wording", f"explode({_WORDS}) AS word").distinct()
         sums = sum_vectors(lookup_join(used, self.words, ["word"]), "wording")
-        embedded = lookup_join(keyed, sums.select("wording", l2_normalize("vector").alias("vector")), ["wording"], "left")
+        units = sums.select("wording", l2_normalize("vector").alias("vector"))
+        embedded = lookup_join(keyed, units, ["wording"], "left")
         vector = f"coalesce(vector, array_repeat(0d, {self.dim})) AS vector"
         return embedded.selectExpr(*texts.columns, vector, "string(NULL) AS error")
 

@@ -137,7 +137,9 @@ judged AS MATERIALIZED (
                 WHEN release_no > max(release_no) OVER () - 3 THEN 'kept' ELSE 'expired' END AS status
     FROM releases
 ),
-restorable AS (SELECT DISTINCT row_id, true AS held FROM released JOIN judged USING (release_no) WHERE status <> 'expired')
+restorable AS (
+    SELECT DISTINCT row_id, true AS held FROM released JOIN judged USING (release_no) WHERE status <> 'expired'
+)
 SELECT release_no, day, status,
        if(status <> 'expired', count(row_id), NULL) AS size,
        if(status <> 'expired', count(DISTINCT [category]) FILTER (row_id NOTNULL), NULL) AS categories,

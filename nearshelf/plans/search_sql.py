@@ -140,12 +140,13 @@ FROM lists GROUP BY query_id, row_id
 REPLAYED_REQUESTS = f"""
 WITH {TEXT_LISTS},
 versions AS MATERIALIZED (
-    SELECT *, lead(changed_at, 1, TIMESTAMP 'infinity') OVER (PARTITION BY row_id ORDER BY changed_at, update_id) AS until
+    SELECT *, lead(changed_at, 1, TIMESTAMP 'infinity') OVER history AS until
     FROM (
         SELECT *, 'upsert' AS op, TIMESTAMP '-infinity' AS changed_at FROM products
         UNION ALL BY NAME
         SELECT * FROM product_updates WHERE op IN ('upsert', 'delete')
     )
+    WINDOW history AS (PARTITION BY row_id ORDER BY changed_at, update_id)
     QUALIFY op = 'upsert' AND {usable("embedding")}
 ),
 version_scores AS MATERIALIZED (

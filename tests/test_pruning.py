@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from nearshelf.functions.bounds import CellBounds
 from nearshelf.functions.matrices import nearest_rows
@@ -67,8 +68,8 @@ def test_a_block_is_in_reach_up_to_the_sum_of_the_two_angles(spark):
 
 def test_exact_search_reads_only_the_lists_in_reach_and_sees_stored_changes(spark, tmp_path):
     vectors, asking = clustered_vectors(1200, 6, 32, 0.2), clustered_vectors(18, 6, 32, 0.2, seed=1)[::6]
-    folder = f"{tmp_path}/index"
-    stored = build_ann_index(spark, write_rows(tmp_path, PRODUCTS, numbered(vectors)), folder, folder_per_list=True, dim=32)
+    products, folder = write_rows(tmp_path, PRODUCTS, numbered(vectors)), f"{tmp_path}/index"
+    stored = build_ann_index(spark, products, folder, folder_per_list=True, dim=32)
 
     def check(queries, catalog, name):
         path = write_rows(tmp_path, SAVED_QUERIES, numbered(queries, "query_id", "query_vec"))
@@ -77,10 +78,9 @@ def test_exact_search_reads_only_the_lists_in_reach_and_sees_stored_changes(spar
         assert [row_id for *_, row_id in tuples(hits, "query_id", "rank", "row_id")] == expected.ravel().tolist()
 
     strays = np.random.default_rng(5).standard_normal((40, 32))
-    other_topics = set(tuples(stored.table("lists"), "list_id")) - set(
-        tuples(stored.table("lists").where("row_id % 6 = 0"), "list_id")
-    )
-    skipped = {path: path.read_bytes() for (n,) in other_topics for path in data_files(f"{stored.folder}/lists/list_id={n}")}
+    other_topics = stored.table("lists").groupBy("list_id").agg(F.expr("min(row_id % 6) AS topic")).where("topic > 0")
+    folders = (f"{stored.folder}/lists/list_id={row.list_id}" for row in other_topics.collect())
+    skipped = {path: path.read_bytes() for name in folders for path in data_files(name)}
     for path in skipped:
         make_unreadable(path)
     assert len(skipped) > 20

@@ -63,7 +63,7 @@ def test_a_few_blocks_of_queries_take_turns_instead_of_shuffling_the_catalog(spa
     assert sorted(hits.collect()) == sorted(search.exact_top_k(queries, products).collect())
 
 
-def test_a_stored_lookup_is_pruned_for_few_hits_and_not_shuffled_for_many(spark, tmp_path, limits, plan_of, monkeypatch):
+def test_a_stored_lookup_is_pruned_for_few_hits_and_never_shuffled(spark, tmp_path, limits, plan_of, monkeypatch):
     details = ("string(id) AS product_id", "'n' AS name", "'c' AS category", "1d AS price")
     lookup = KeyedTable.write(spark.range(5000).selectExpr("id AS row_id", *details), f"{tmp_path}/it's here", 5000)
     few = search.enrich_products(spark.createDataFrame([(7,), (7,), (None,)], "row_id bigint"), lookup)
@@ -77,10 +77,10 @@ def test_a_stored_lookup_is_pruned_for_few_hits_and_not_shuffled_for_many(spark,
         path.write_bytes(content)
 
     fetches, join = [], joins.lookup_join
-    monkeypatch.setattr(joins, "lookup_join", lambda *arguments: fetches.append(plan_of(arguments[1])) or join(*arguments))
+    monkeypatch.setattr(joins, "lookup_join", lambda *given: fetches.append(plan_of(given[1])) or join(*given))
     with limits(broadcast_bytes=0, task_rows=500):
         many = search.enrich_products(spark.range(9000).selectExpr("IF(id % 3 = 0, 7, id) AS row_id"), lookup)
-    assert tuples(many, "product_id") == sorted((str(n if n % 3 else 7),) for n in range(9000) if n % 3 == 0 or n < 5000)
+    assert tuples(many, "product_id") == sorted([("7",)] * 3000 + [(str(n),) for n in range(5000) if n % 3])
     (fetch,) = fetches
     assert "Bucketed: true" in fetch and fetch.index("FileScan") < fetch.index("Exchange")
 

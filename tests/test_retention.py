@@ -20,7 +20,8 @@ def product(row_id, component=0.0):
 
 
 def update(day, op, row_id):
-    return product(row_id, float(day)) | {"update_id": 10**6 * day + row_id, "op": op, "changed_at": datetime(2026, 2, day)}
+    stamp = {"update_id": 10**6 * day + row_id, "op": op, "changed_at": datetime(2026, 2, day)}
+    return product(row_id, float(day)) | stamp
 
 
 SNAPSHOT = [product(1), product(2), product(3)]
@@ -40,7 +41,8 @@ def catalog_on(day, snapshot, feed):
     for change in sorted(feed, key=lambda change: change["changed_at"]):
         if change["changed_at"].day <= day:
             rows[change["row_id"]] = change
-    return sorted((row_id, row["category"], row["embedding"]) for row_id, row in rows.items() if row.get("op") != "delete")
+    live = (row for row in rows.values() if row.get("op") != "delete")
+    return sorted((row["row_id"], row["category"], row["embedding"]) for row in live)
 
 
 def remove_reclaimable(results):
@@ -181,7 +183,8 @@ def test_a_table_that_has_outgrown_its_buckets_is_dealt_anew(spark, tmp_path):
 
 
 def test_a_kept_index_version_keeps_its_build_its_changes_and_its_manifest(spark, tmp_path):
-    paths = write_rows(tmp_path, PRODUCTS, SNAPSHOT), write_rows(tmp_path, LIST_CENTROIDS, [{"list_id": 0, "centroid": [1.0]}])
+    centroids = [{"list_id": 0, "centroid": [1.0]}]
+    paths = write_rows(tmp_path, PRODUCTS, SNAPSHOT), write_rows(tmp_path, LIST_CENTROIDS, centroids)
     folder = f"{tmp_path}/index"
     old, _ = (index.assign_index_lists(spark, *paths, folder, dim=1) for _ in range(2))
     index.update_index_lists(spark, write_rows(tmp_path, PRODUCT_UPDATES, FEED), folder)

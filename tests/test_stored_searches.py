@@ -56,7 +56,8 @@ def test_a_walk_of_the_graph_finds_the_nearest_products_and_answers_every_query(
     check_hits([hit | {"rank": hit["candidate_rank"]} for hit in rows], data_dir, catalog, 20)
     assert file_states(tmp_path / "index") == files
 
-    lines = [json.loads(line) for path in data_files(tmp_path / "out/responses") for line in path.read_bytes().splitlines()]
+    responses = data_files(tmp_path / "out/responses")
+    lines = [json.loads(line) for path in responses for line in path.read_bytes().splitlines()]
     assert sorted(line["query_id"] for line in lines) == queries_of(data_dir).ids
     candidates = grouped(rows, "query_id", "candidate_rank")
     for line in lines:
@@ -76,7 +77,8 @@ def test_the_reported_recall_is_that_of_the_search_and_size_limits_change_no_wal
     with limits(broadcast_bytes=0, task_rows=500):
         hits = rows_of(graph.search_graph_index(spark, *paths, f"{tmp_path}/out", k=2, beam=4)["candidates"])
     lowest = dict(zip(queries.ids, np.sort(catalog.similarities(queries.units))[:, -4]))
-    found = {key: sum(hit["similarity"] >= lowest[key] for hit in own) for key, own in grouped(hits, "query_id").items()}
+    lists = grouped(hits, "query_id")
+    found = {query_id: sum(hit["similarity"] >= lowest[query_id] for hit in own) for query_id, own in lists.items()}
     assert dict(tuples(report["recall"], "query_id", "found")) == found
     summary = report["summary"].first()
     assert summary.recall == pytest.approx(sum(found.values()) / len(hits)) and summary.recall < 1
@@ -124,9 +126,8 @@ def test_codes_of_under_a_tenth_of_the_bytes_shortlist_the_nearest_products(spar
     assert [(row_id, len(code)) for row_id, code in tuples(stored["codes"], "*")] == [(n, 48) for n in catalog.ids]
 
     if tables == "large_dir":
-        code_bytes, vector_bytes = (
-            sum(path.stat().st_size for path in tmp_path.glob(f"index/*/{name}/part-*")) for name in ("codes", "vectors")
-        )
+        files = (tmp_path.glob(f"index/*/{name}/part-*") for name in ("codes", "vectors"))
+        code_bytes, vector_bytes = (sum(path.stat().st_size for path in own) for own in files)
         assert code_bytes < vector_bytes / 10
     else:
         with limits(broadcast_bytes=0, task_rows=500, tile_rows=64):
@@ -135,6 +136,6 @@ def test_codes_of_under_a_tenth_of_the_bytes_shortlist_the_nearest_products(spar
             codes.search_vector_codes(spark, *paths, shortlist=9)
 
 
-@pytest.mark.parametrize("query", [index.search_graph_index, index.search_vector_codes], ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [index.search_graph_index, index.search_vector_codes])
 def test_an_empty_catalog_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0
