@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from importlib import resources
 
@@ -32,7 +34,20 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _default_settings() -> dict[str, str]:
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in those of the settings that the session has not chosen itself, until the block ends."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def _packaged_settings() -> dict[str, str]:
     lines = resources.files(__package__).joinpath("spark-defaults.conf").read_text().splitlines()
     return dict(line.split(maxsplit=1) for line in lines if line and not line.startswith("#"))
 
@@ -40,4 +55,4 @@ def _default_settings() -> dict[str, str]:
 def start_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Get a session with the settings in this package's ``spark-defaults.conf``. Any other session works too."""
     builder = SparkSession.builder.appName("nearshelf")
-    return builder.config(map={**_default_settings(), **(settings or {})}).getOrCreate()
+    return builder.config(map={**_packaged_settings(), **(settings or {})}).getOrCreate()

@@ -6,13 +6,12 @@ that it has seen stay in its state, which is kept in RocksDB, on disk, unless th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearshelf.session import task_count
+from nearshelf.session import default_settings, task_count
 from nearshelf.sources.ledger import Ledger, Log
 from nearshelf.sources.tables import Table
 
@@ -86,19 +85,7 @@ def run_stream(
     # Each partition has a state store of its own for good, so one machine should not get Spark's 200.
     spark, context = rows.sparkSession, rows.sparkSession.sparkContext
     partitions = context.defaultParallelism if context.master.startswith("local") else task_count(spark)
-    with _defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
+    # A stream copies the session's settings when it starts.
+    with default_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
         query = writer.trigger(**trigger).foreachBatch(store).start()
     query.awaitTermination()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A stream copies the session's settings when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
