@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from nearshelf.session import default_settings
+
 # Working memory is a few dozen times a chunk, or times the longest text if that is longer.
 _CHUNK_BYTES = 1 << 21
 # For work that gains nothing from seeing many texts at once.
@@ -25,11 +28,17 @@ def use_small_batches(spark: SparkSession) -> None:
     """Send texts to workers a chunk at a time, unless the session has chosen a size itself.
 
     Workers keep the memory of their largest batch, also while later stages fill the executor's heap.
+    Spark reads the setting only when a table is computed, so it has to stay; ``small_batches`` bounds that.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Like ``use_small_batches`` for one block, after which the session is as it was."""
+    return default_settings(spark, {_BATCH_SETTING: _BATCH_SIZE})
+
+
 def whole_text(column: str) -> Column:
     """A text column with null read as empty and malformed UTF-8 as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
