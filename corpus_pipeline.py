@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.llm import jaccard_join, language_id, line_dedup, packing, secret_scan
-from nearshelf.llm.batches import use_small_batches
+from nearshelf.llm.batches import small_batches, use_small_batches
 from nearshelf.llm.pretokens import tokenizer_file
 from nearshelf.llm.queries import END_ID, TOKENIZER_FILE, held_out, read_table
 from nearshelf.sources.storage import is_file, list_folder, scratch_folder
@@ -120,7 +120,8 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume_fro
         docs = spark.read.parquet(f"{resume_from}/{STAGES[finished - 1][0]}")
     else:
         docs = read_table(spark, sf_dir, "documents")
-    for name, stage in remaining:
-        stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
-        docs = spark.read.parquet(f"{out_dir}/{name}")
+    with small_batches(spark):
+        for name, stage in remaining:
+            stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
+            docs = spark.read.parquet(f"{out_dir}/{name}")
     return docs
