@@ -15,15 +15,16 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from nearshelf.functions.text import ModelLoader
-from nearshelf.jobs import catalog, codes, embeddings, graph, index, latency, logs, products, recommend
+from nearshelf.jobs import catalog, codes, embeddings, graph, index, latency, logs, products, recommend, versions
 from nearshelf.operators.text_embedder import stored_model
 from nearshelf.session import start_session
+from nearshelf.streaming import batches
 from nearshelf.streaming import catalog as catalog_streams
 from nearshelf.streaming import latency as latency_streams
 from nearshelf.streaming import requests as request_streams
 
-_BATCH_MODULES = (catalog, recommend, index, graph, codes, products, embeddings, latency, logs)
-_STREAM_MODULES = (request_streams, catalog_streams, latency_streams)
+_BATCH_MODULES = (catalog, recommend, index, graph, codes, products, embeddings, latency, logs, versions)
+_STREAM_MODULES = (request_streams, catalog_streams, latency_streams, batches)
 
 JOBS = {
     name.replace("_", "-"): job

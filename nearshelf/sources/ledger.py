@@ -90,6 +90,10 @@ class Ledger:
         name = self.notes(step).get("folder")
         return f"{self.folder}/{name}" if name else self.path(step)
 
+    def folders(self, step: int) -> list[str]:
+        """All that a finished step wrote, or needs for the table to be read as it then stood."""
+        return [self.folder_of(step)]
+
     def write(self, step: int, rows: DataFrame, **notes: object) -> None:
         """Store ``rows`` as one step and finish it."""
         rows.write.parquet(self.path(step), mode="overwrite")
@@ -99,7 +103,7 @@ class Ledger:
         """Store related tables as the next step, so that readers get all of them or none."""
         step = self.count()
         written = write_tables(self.path(step), **tables)
-        self.finish(step, **notes)
+        self.finish(step, folder=f"{self.column}={step}", **notes)
         return written
 
     def read(self) -> DataFrame | None:
@@ -133,7 +137,17 @@ class Log(Ledger):
 
     def read(self, start: int = 0, end: int | None = None) -> DataFrame | None:
         """The rows of the finished steps from ``start`` to before ``end``, with their step; ``None`` if no step."""
-        end = self.count() if end is None else end
+        folds, steps = self._covering(start, self.count() if end is None else end)
+        parts = [self.spark.read.parquet(*folds)] if folds else []
+        parts += [self.spark.read.option("basePath", self.folder).parquet(*steps)] if steps else []
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+    def folders(self, step: int) -> list[str]:
+        folds, steps = self._covering(0, step + 1)
+        return sorted({*folds, *steps, self.path(step)})
+
+    def _covering(self, start: int, end: int) -> tuple[list[str], list[str]]:
+        """The fewest folds and single steps that together hold the steps from ``start`` to before ``end``."""
         folds, steps = [], []
         while start < end:
             span = max((n for n in self._spans(start, end - start) if self._is_folded(start, start + n)), default=0)
@@ -142,9 +156,7 @@ class Log(Ledger):
             else:
                 steps.append(self.path(start))
             start += span or 1
-        parts = [self.spark.read.parquet(*folds)] if folds else []
-        parts += [self.spark.read.option("basePath", self.folder).parquet(*steps)] if steps else []
-        return reduce(DataFrame.unionByName, parts) if parts else None
+        return folds, steps
 
     def _folded(self, start: int, end: int) -> str:
         return f"{self.folder}/_folded/{start}-{end}"
@@ -185,6 +197,9 @@ class DayTable(Ledger):
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths).select(*schema.names)
 
+    def folders(self, step: int) -> list[str]:
+        return [f"{self.path(holder)}/day={day}" for day, holder in self.notes(step)["days"].items()]
+
     def with_stored_days(self, rows: DataFrame) -> DataFrame:
         """``rows``, which are read twice, together with the stored rows of the days that they touch."""
         stored = self.read(rows_per_day(rows)) if self.is_finished(0) else None

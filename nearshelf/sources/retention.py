@@ -22,29 +22,38 @@ def check_keep(keep: int) -> None:
 
 
 def expire_steps(
-    ledger: Ledger, keep: int, folders_of: Callable[[int], Collection[str]], pinned: Collection[int] = ()
+    ledger: Ledger, keep: int, folders_of: Callable[[int], Collection[str]] | None = None, pinned: Collection[int] = ()
 ) -> dict[str, DataFrame]:
     """Expire all finished steps but the last ``keep`` and the ``pinned`` ones. Running it again finishes or repeats it.
 
-    ``folders_of`` names the folders that a step refers to, so files of other origin are never listed.
+    Only folders that a step refers to are listed, by ``folders_of`` or else by the ledger's own account,
+    and so never files of other origin. Steps that an earlier run has expired are not looked at again.
     Returns each ``reclaimable`` folder that still exists with its size, and a ``summary``.
     """
     check_keep(keep)
-    spark, steps = ledger.spark, range(ledger.count())
-    if not steps:
+    spark, count, folders_of = ledger.spark, ledger.count(), folders_of or ledger.folders
+    if count == 0:
         raise FileNotFoundError(f"{ledger.folder} holds no finished {ledger.column}")
-    for step in steps[:-keep]:
-        if step not in pinned:
+    runs, root = Ledger(spark, f"{ledger.folder}/_expiries"), f"{ledger.folder}/"
+    last_run = runs.notes() or {"steps": 0, "surviving": [], "reclaimable": []}
+
+    surviving, released = [], {root + folder for folder in last_run["reclaimable"]}
+    for step in (*last_run["surviving"], *range(last_run["steps"], count)):
+        if (step >= count - keep or step in pinned) and not ledger.is_expired(step):
+            surviving.append(step)
+        else:
             ledger.expire(step)
-    needed, released = set(), set()
-    for step in steps:
-        (released if ledger.is_expired(step) else needed).update(folders_of(step))
-    sizes = ((folder, folder_size(spark, folder)) for folder in sorted(released - needed))
+            released.update(folders_of(step))
+    released.difference_update(*map(folders_of, surviving))
+    sizes = ((folder, folder_size(spark, folder)) for folder in sorted(released))
     reclaimable = {folder: size for folder, size in sizes if size is not None}
 
-    path, listing = f"{ledger.folder}/_reclaimable.txt", "".join(f"{folder}\n" for folder in reclaimable)
+    path, listing = f"{root}_reclaimable.txt", "".join(f"{folder}\n" for folder in reclaimable)
     if not is_file(spark, path) or read_text(spark, path) != listing:
         write_text(spark, path, listing)
+    run = {"steps": count, "surviving": surviving, "reclaimable": [name.removeprefix(root) for name in reclaimable]}
+    if run != last_run:
+        runs.finish(runs.count(), **run)
     totals = [len(reclaimable), sum(reclaimable.values()), path]
     return {
         "reclaimable": spark.createDataFrame(list(reclaimable.items()), "folder string, bytes bigint"),
