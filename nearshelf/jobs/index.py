@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM, OVERFETCH, SEED, TOP_K
-from nearshelf.functions.vectors import l2_normalize, to_distance
+from nearshelf.functions.vectors import to_distance
 from nearshelf.jobs import Results
-from nearshelf.jobs.index_build import BuildSettings, build_index, current_index, record_catalog
+from nearshelf.jobs.index_build import BuildSettings, build_index, current_index, file_index, refreshed_index
 from nearshelf.jobs.index_store import StoredIndex
 from nearshelf.operators import clustering, updates
 from nearshelf.operators.list_index import ann_top_k, file_products, indexed_exact_top_k
@@ -74,6 +74,20 @@ def sync_ann_index(
     return {"hits": hits.drop("distance"), "summary": summary}
 
 
+def refresh_ann_index(spark: SparkSession, products_path: str, index_dir: str, max_changed: float = 0.05) -> Results:
+    """Bring a stored index in line with a catalog of which a few files were added, replaced or removed.
+
+    Only the embeddings of those files are read, and only their products are stored, as a patch. Searches
+    then find that the index matches, and do not rebuild it. If more than the share ``max_changed`` of the
+    catalog differs from the last whole build, this job does. Either way the catalog alone decides what
+    the index holds, and a stream of upserts files its feed again.
+    """
+    before = StoredIndex.open(spark, index_dir)
+    stored = refreshed_index(PRODUCTS.read(spark, products_path), before, max_changed)
+    outcome = "unchanged" if stored == before else "patched" if stored.is_patch else "rebuilt"
+    return {"summary": spark.sql("SELECT ? AS outcome, ? AS version", [outcome, stored.version])}
+
+
 def search_index_exactly(
     spark: SparkSession, queries_path: str, index_dir: str, out_dir: str, k: int = TOP_K
 ) -> Results:
@@ -87,11 +101,7 @@ def assign_index_lists(
     spark: SparkSession, products_path: str, centroids_path: str, index_dir: str, dim: int = DIM
 ) -> StoredIndex:
     """Store a list index with given centroids, with one folder of unit vectors per list."""
-    products, settings = PRODUCTS.read(spark, products_path), BuildSettings(folder_per_list=True, dim=dim)
-    notes = {**record_catalog(products, index_dir, dim), "settings": asdict(settings), "learnt": False}
-    index = file_products(on_all_cores(products), _given_centroids(spark, centroids_path, dim), dim)
-    units = index.members.withColumn("vector", l2_normalize("vector"))
-    return StoredIndex.save(replace(index, members=units), index_dir, notes)
+    return file_index(PRODUCTS.read(spark, products_path), _given_centroids(spark, centroids_path, dim), index_dir, dim)
 
 
 def update_index_lists(spark: SparkSession, updates_path: str, index_dir: str) -> Results:
@@ -111,11 +121,12 @@ def compact_index(spark: SparkSession, index_dir: str) -> StoredIndex:
 def expire_index_versions(spark: SparkSession, index_dir: str, keep: int = 2) -> Results:
     """Expire all but the newest versions of a list index, and list the folders that this frees. Nothing is deleted.
 
-    A kept version keeps its catalog's manifest, its stored changes, and the version that it was compacted from.
+    A kept version keeps its catalog's manifest, its stored changes, and the versions that it compacts or patches.
     """
     check_keep(keep)
     last = StoredIndex.open(spark, index_dir)
-    builds = [replace(last, version=version).notes["build"] for version in range(last.version + 1)[-keep:]]
+    kept = (replace(last, version=version) for version in range(last.version + 1)[-keep:])
+    builds = {needed.version for stored in kept for needed in (stored.first_of_build, stored.base)}
     return expire_steps(Ledger(spark, index_dir), keep, lambda version: replace(last, version=version).folders, builds)
 
 

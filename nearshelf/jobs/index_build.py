@@ -5,16 +5,19 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM, SEED
+from nearshelf.functions.vectors import l2_normalize
 from nearshelf.jobs.index_store import StoredIndex
 from nearshelf.operators.catalog import product_hash
-from nearshelf.operators.clustering import LISTS_PER_CELL, learn_centroids
+from nearshelf.operators.clustering import LISTS_PER_CELL, Centroids, learn_centroids
 from nearshelf.operators.list_index import ListIndex, file_products
 from nearshelf.operators.recall import with_measured_efforts
+from nearshelf.operators.updates import as_changes
 from nearshelf.operators.vectors import on_all_cores, product_vectors
 from nearshelf.sources.manifest import Manifest
-from nearshelf.sources.storage import concurrently, unused_name
+from nearshelf.sources.storage import concurrently, measure, unused_name
 
 
 @dataclass(frozen=True)
@@ -38,10 +41,10 @@ class BuildSettings:
     lists_per_cell: int = LISTS_PER_CELL
 
 
-def record_catalog(products: DataFrame, index_dir: str, dim: int) -> dict:
+def _record_catalog(products: DataFrame, index_dir: str, dim: int, earlier: Manifest | None = None) -> dict:
     """Write a manifest of a scanned catalog's files beside the index, and return the notes that refer to it."""
     name = f"manifests/{unused_name()}"
-    content = Manifest(products.sparkSession, f"{index_dir}/{name}").record(products, product_hash(dim))
+    content = Manifest(products.sparkSession, f"{index_dir}/{name}").record(products, product_hash(dim), earlier)
     return {"manifest": name, "catalog": content._asdict()}
 
 
@@ -51,7 +54,7 @@ def build_index(products: DataFrame, index_dir: str, settings: BuildSettings) ->
     vectors = product_vectors(spread, dim=dim)
     origin, centroids = concurrently(
         products.sparkSession,
-        origin=lambda: record_catalog(products, index_dir, dim),
+        origin=lambda: _record_catalog(products, index_dir, dim),
         centroids=lambda: learn_centroids(vectors, settings.n_lists, settings.seed, dim, settings.lists_per_cell),
     ).values()
 
@@ -62,6 +65,15 @@ def build_index(products: DataFrame, index_dir: str, settings: BuildSettings) ->
     return StoredIndex.save(file_products(spread, centroids, dim), index_dir, notes, tune)
 
 
+def file_index(products: DataFrame, centroids: Centroids, index_dir: str, dim: int) -> StoredIndex:
+    """Like ``build_index`` with given centroids, and with one folder of unit vectors per list."""
+    settings = asdict(BuildSettings(folder_per_list=True, dim=dim))
+    notes = {**_record_catalog(products, index_dir, dim), "settings": settings, "learnt": False}
+    index = file_products(on_all_cores(products), centroids, dim)
+    units = index.members.withColumn("vector", l2_normalize("vector"))
+    return StoredIndex.save(replace(index, members=units), index_dir, notes)
+
+
 def current_index(
     products: DataFrame, index_dir: str, settings: BuildSettings | None = None, dim: int = DIM, reread: bool = False
 ) -> StoredIndex:
@@ -79,3 +91,25 @@ def current_index(
     if suits and stored.manifest.matches(products, product_hash(wanted.dim), reread):
         return stored
     return build_index(products, index_dir, wanted)
+
+
+def refreshed_index(products: DataFrame, stored: StoredIndex, max_changed: float) -> StoredIndex:
+    """The stored index if it matches the catalog, or else one that does and has the same centroids.
+
+    The products of new and changed files are filed, and ids that are in no file any more are deleted.
+    Of the other files only the ids are read. Once all such differences since the last whole build
+    exceed the share ``max_changed`` of its catalog, the index is built whole again.
+    """
+    settings = BuildSettings(**stored.notes["settings"])
+    if stored.manifest.matches(products, product_hash(settings.dim)):
+        return stored
+    base, ids = stored.base, products.select("row_id").hint("merge")
+    fresh = base.manifest.unknown_rows(products)
+    gone = measure(base.table("lookup").select("row_id").join(ids, "row_id", "anti"))
+    if fresh.count() + gone.count <= max_changed * base.notes["catalog"]["rows"]:
+        deletes = gone.rows.withColumn("op", F.lit("delete"))
+        origin = _record_catalog(products, stored.index_dir, settings.dim, stored.manifest)
+        return stored.patch(as_changes(fresh).unionByName(deletes, allowMissingColumns=True), origin)
+    if stored.notes["learnt"]:
+        return build_index(products, stored.index_dir, settings)
+    return file_index(products, base.as_built.centroids, stored.index_dir, settings.dim)

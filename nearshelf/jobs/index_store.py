@@ -4,7 +4,8 @@ Every build is a new version that counts only once it is marked as finished, so
 the previous index or the whole new one. Its notes say which catalog and settings it came from.
 Catalog changes are stored beside the versions as they come and laid over the lists on reading, so
 an update costs what the changes cost. Compaction folds them into a new version of the same build,
-which goes on with the same logs of changes.
+which goes on with the same logs of changes. A build can also be a patch, which stores only how its
+catalog differs from that of an earlier build.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from nearshelf.operators.list_index import ListIndex, list_radii
 from nearshelf.operators.updates import apply_index_changes, index_changes, latest_changes, newer_than
 from nearshelf.sources.ledger import Ledger, Log
 from nearshelf.sources.manifest import Manifest
-from nearshelf.sources.storage import checkpoint, concurrently, write_sorted, write_table, write_tables
+from nearshelf.sources.storage import checkpoint, concurrently, unused_name, write_sorted, write_table, write_tables
 
 _PRODUCT = "row_id bigint, product_id string, name string, category string, price double"
 _STAMP = ("row_id", "op", "changed_at", "update_id")
@@ -29,6 +30,7 @@ _SCHEMAS = {
     "lists": f"{_PRODUCT}, vector array<double>, similarity double, list_id bigint",
     "lookup": f"{_PRODUCT}, update_id bigint",
     "radii": "list_id bigint, similarity double",
+    "patch": f"{_PRODUCT}, op string, update_id bigint, vector array<double>, similarity double, list_id bigint",
     "folded_changes": "row_id bigint, op string, changed_at timestamp_ntz, update_id bigint",
 }
 
@@ -94,6 +96,8 @@ class StoredIndex:
 
     @property
     def folder(self) -> str:
+        if self.is_patch:
+            return f"{self.index_dir}/{self.notes['patch']['folder']}"
         return Ledger(self.spark, self.index_dir).path(self.version)
 
     @cached_property
@@ -110,9 +114,19 @@ class StoredIndex:
         """The version that holds exactly that catalog, before any compaction."""
         return replace(self, version=self.notes["build"])
 
+    @property
+    def base(self) -> StoredIndex:
+        """The version that this one's build patches, or else the first of that build."""
+        first = self.first_of_build
+        return replace(self, version=first.notes["patch"]["of"]) if first.is_patch else first
+
+    @property
+    def is_patch(self) -> bool:
+        return self.notes.get("patch") is not None
+
     @property
     def folders(self) -> list[str]:
-        """All that this version refers to."""
+        """All that this version refers to, besides other versions."""
         return [self.folder, self.changes_folder, self.manifest.folder]
 
     def table(self, name: str) -> DataFrame:
@@ -140,6 +154,8 @@ class StoredIndex:
     @cached_property
     def as_built(self) -> ListIndex:
         """The index without the changes that came after this version."""
+        if self.is_patch:
+            return apply_index_changes(self.base.as_built, self.table("patch"))
         centroids = Centroids.of(self.table("centroids"), dim=self.notes["settings"]["dim"])
         return ListIndex(centroids, *map(self.table, ("lists", "lookup", "radii")), **self.notes["efforts"])
 
@@ -162,7 +178,17 @@ class StoredIndex:
         if any(self.notes["folded"]):
             stamps = latest_changes(stamps.union(self.table("folded_changes")))
         index = apply_index_changes(self.as_built, changes)
-        return self.save(index, self.index_dir, self.notes | {"folded": counts}, folded_changes=stamps)
+        return self.save(index, self.index_dir, self.notes | {"folded": counts, "patch": None}, folded_changes=stamps)
+
+    def patch(self, differences: DataFrame, origin: dict) -> StoredIndex:
+        """Store as the next build the upserts and deletes that make the catalog of ``origin`` from the base's."""
+        base, versions, name = self.base, Ledger(self.spark, self.index_dir), f"patches/{unused_name()}"
+        filed = base.changes_from(differences).hint("rebalance", "list_id").sortWithinPartitions("list_id")
+        filed.write.parquet(f"{self.index_dir}/{name}/patch")
+        version = versions.count()
+        own = {"build": version, "patch": {"of": base.version, "folder": name}}
+        versions.finish(version, **base.notes | origin | own)
+        return replace(self, version=version)
 
     def _unfolded_changes(self, counts: list[int]) -> DataFrame | None:
         """Of the batches after this version, each row's winning change, unless a folded one is newer."""

@@ -35,6 +35,10 @@ def _file_of_row() -> list[Column]:
     return [F.col(f"_metadata.{name}").alias(name) for name in _FILE]
 
 
+def _files(scan: DataFrame) -> DataFrame:
+    return scan.where("_metadata.row_index = 0").select(*_file_of_row())
+
+
 def _file_checksums(scan: DataFrame, row_hash: Column) -> DataFrame:
     hashed = scan.select(*_file_of_row(), row_hash.alias("row_hash"))
     return hashed.groupBy(*_FILE).agg(F.count("*").alias("rows"), checksum(F.col("row_hash")).alias("checksum"))
@@ -51,10 +55,11 @@ class Manifest:
     spark: SparkSession
     folder: str
 
-    def record(self, scan: DataFrame, row_hash: Column) -> Content:
-        """Read the whole table, and write its manifest into the folder, which must be new."""
+    def record(self, scan: DataFrame, row_hash: Column, earlier: Manifest | None = None) -> Content:
+        """Write the table's manifest into a new folder, reading the files that no ``earlier`` one knows."""
+        checksums = earlier._refreshed(scan, row_hash) if earlier else _file_checksums(scan, row_hash)
         observation, listing = Observation(), checksum(F.xxhash64(*_FILE)).alias("listing")
-        _file_checksums(scan, row_hash).observe(observation, *_totals(), listing).write.parquet(f"{self.folder}/files")
+        checksums.observe(observation, *_totals(), listing).write.parquet(f"{self.folder}/files")
         content = Content(*(int(observation.get[name]) for name in Content._fields))
         write_text(self.spark, f"{self.folder}/content.json", json.dumps(content._asdict()))
         touch(self.spark, self._marker(observation.get["listing"]))
@@ -70,25 +75,32 @@ class Manifest:
         whole. A file counts as unchanged if its path, size and modification time are; where those
         can be the same for other content, ``reread`` takes nothing on trust.
         """
-        files = scan.where("_metadata.row_index = 0").select(*_file_of_row())
-        marker = self._marker(files.select(checksum(F.xxhash64(*_FILE))).first()[0])
+        marker = self._marker(_files(scan).select(checksum(F.xxhash64(*_FILE))).first()[0])
         if not reread and is_file(self.spark, marker):
             return True
-        checksums = _file_checksums(scan, row_hash) if reread else self._refreshed(files, scan, row_hash)
+        checksums = _file_checksums(scan, row_hash) if reread else self._refreshed(scan, row_hash)
         same = Content(*map(int, checksums.select(*_totals()).first())) == self.content()
         if same:
             touch(self.spark, marker)
         return same
 
-    def _refreshed(self, files: DataFrame, scan: DataFrame, row_hash: Column) -> DataFrame:
-        listed = files.join(self.spark.read.parquet(f"{self.folder}/files"), list(_FILE), "left")
+    def unknown_rows(self, scan: DataFrame) -> DataFrame:
+        """The rows of the files that are new or changed; all rows if those files are too many to name."""
+        return self._divided(scan)[1]
+
+    def _refreshed(self, scan: DataFrame, row_hash: Column) -> DataFrame:
+        known, others = self._divided(scan)
+        return known.unionByName(_file_checksums(others, row_hash))
+
+    def _divided(self, scan: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The recorded checksums of unchanged files, and the scan of all other files."""
+        listed = _files(scan).join(self.spark.read.parquet(f"{self.folder}/files"), list(_FILE), "left")
         unknown = measure(listed.where("checksum IS NULL").select("file_path"))
         if not unknown.broadcastable:
-            return _file_checksums(scan, row_hash)
+            return listed.limit(0), scan
         # A constant condition on the path is settled while Spark lists the files, before any is opened.
         paths = F.from_json(F.lit(json.dumps(unknown.rows.toArrow()["file_path"].to_pylist())), "array<string>")
-        changed = scan.where(F.array_contains(paths, F.col("_metadata.file_path")))
-        return listed.where("checksum IS NOT NULL").unionByName(_file_checksums(changed, row_hash))
+        return listed.where("checksum IS NOT NULL"), scan.where(F.array_contains(paths, F.col("_metadata.file_path")))
 
     def _marker(self, listing: int) -> str:
         """An empty file that says that the files of this listing hold the recorded rows."""
