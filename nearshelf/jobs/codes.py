@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 
 from nearshelf.defaults import DIM, SEED, TOP_K
+from nearshelf.functions.vectors import has_direction
 from nearshelf.jobs import Results
+from nearshelf.jobs.index_store import StoredIndex
+from nearshelf.operators.clustering import Centroids
 from nearshelf.operators.code_search import CodeIndex, search_codes
 from nearshelf.operators.compression import codewords, pack_codes, train_codebooks
-from nearshelf.operators.vectors import directed_vectors, extract_vectors, on_all_cores
+from nearshelf.operators.list_index import ListIndex
+from nearshelf.operators.vectors import extract_vectors, on_all_cores
 from nearshelf.sources.keyed import KeyedTable
 from nearshelf.sources.ledger import Ledger
 from nearshelf.sources.storage import cached, concurrently, write_new
@@ -19,26 +25,29 @@ def _stored_codes(spark: SparkSession, index_dir: str) -> CodeIndex:
     folder, notes = Ledger(spark, index_dir).last()
     books = codewords(spark.read.parquet(f"{folder}/codebooks"), notes["slices"], notes["dim"])
     vectors = KeyedTable.open(spark, f"{folder}/vectors")
-    return CodeIndex(books, spark.read.parquet(f"{folder}/codes"), vectors, notes["products"])
+    index = CodeIndex(books, spark.read.parquet(f"{folder}/codes"), vectors, notes["products"])
+    if "n_probe" not in notes:
+        return index
+    centroids = Centroids.of(spark.read.parquet(f"{folder}/centroids"), dim=notes["dim"])
+    return replace(index, centroids=centroids, n_probe=notes["n_probe"])
 
 
-def build_code_index(
-    spark: SparkSession, products_path: str, index_dir: str, slices: int = 48, seed: int = SEED, dim: int = DIM
+def _store_codes(
+    usable: DataFrame, index_dir: str, slices: int, seed: int, dim: int, lists: ListIndex | None = None
 ) -> Results:
-    """Store codebooks, every product's code of one byte per slice, and the full vectors, as the next version.
-
-    Products without a usable vector, or with a zero one, are left out.
-    """
-    directed = directed_vectors(on_all_cores(PRODUCTS.read(spark, products_path)), dim=dim)
-    versions = Ledger(spark, index_dir)
+    versions = Ledger(usable.sparkSession, index_dir)
     with (
-        cached(extract_vectors(directed, "vector", "row_id", dim=dim)) as vectors,
-        versions.next_step(slices=slices, dim=dim, products=vectors.count()) as (folder, notes),
+        cached(on_all_cores(usable).where(has_direction("vector"))) as directed,
+        versions.next_step(slices=slices, dim=dim, products=directed.count()) as (folder, notes),
     ):
-        codebooks = train_codebooks(vectors, slices, seed=seed, dim=dim)
-        codes = pack_codes(vectors, codewords(codebooks, slices, dim))
+        vectors = directed.select("row_id", "vector")
+        codebooks = train_codebooks(directed, slices, seed=seed, dim=dim)
+        codes = pack_codes(directed, codewords(codebooks, slices, dim))
+        if lists is not None:
+            notes["n_probe"], codes = lists.n_probe, codes.hint("rebalance", "list_id").sortWithinPartitions("list_id")
+            write_new(lists.centroids.table.selectExpr("list_id", "vector AS centroid"), f"{folder}/centroids")
         return concurrently(
-            spark,
+            usable.sparkSession,
             codebooks=lambda: write_new(codebooks, f"{folder}/codebooks"),
             # Every search scans this table, in which ids and lengths would otherwise take a seventh.
             codes=lambda: write_new(codes, f"{folder}/codes", "zstd"),
@@ -46,6 +55,29 @@ def build_code_index(
         )
 
 
+def build_code_index(
+    spark: SparkSession, products_path: str, index_dir: str, slices: int = 48, seed: int = SEED, dim: int = DIM
+) -> Results:
+    """Store codebooks, every product's code of one byte per slice, and the full vectors, as the next version.
+
+    Products without a usable vector, or with a zero one, are left out.
+    """
+    usable = extract_vectors(PRODUCTS.read(spark, products_path), "embedding", "row_id", dim=dim)
+    return _store_codes(usable, index_dir, slices, seed, dim)
+
+
+def compress_index_lists(
+    spark: SparkSession, lists_dir: str, index_dir: str, slices: int = 48, seed: int = SEED
+) -> Results:
+    """Store a list index, with its changes so far, as a code index that keeps its lists and its default effort.
+
+    A search then reads the codes of a few lists instead of all codes, or of those lists' full vectors.
+    """
+    stored = StoredIndex.open(spark, lists_dir)
+    lists, dim = stored.load(), stored.notes["settings"]["dim"]
+    return _store_codes(lists.members.select("row_id", "list_id", "vector"), index_dir, slices, seed, dim, lists)
+
+
 def search_vector_codes(
     spark: SparkSession,
     queries_path: str,
@@ -53,13 +85,17 @@ def search_vector_codes(
     k: int = TOP_K,
     shortlist: int | None = None,
     out_dir: str | None = None,
+    n_probe: int | None = None,
 ) -> Results:
     """Shortlist products for every ready query vector by their stored codes, and rank those by their full vectors.
 
-    The shortlist is by default a hundredth of the catalog, and at least 100. The hits are stored if
-    an output folder is named, which must not hold earlier ones.
+    The shortlist is by default a hundredth of the codes scanned, and at least 100. Those are all codes
+    unless the index has lists, of which ``n_probe`` are scanned. The hits are stored if an output
+    folder is named, which must not hold earlier ones.
     """
-    hits = search_codes(SAVED_QUERIES.read(spark, queries_path), _stored_codes(spark, index_dir), k, shortlist)
+    index = _stored_codes(spark, index_dir)
+    index = index if n_probe is None else replace(index, n_probe=n_probe)
+    hits = search_codes(SAVED_QUERIES.read(spark, queries_path), index, k, shortlist)
     hits = write_new(hits, f"{out_dir}/hits") if out_dir else hits
     summary = hits.selectExpr("count(*) AS hits", "max(shortlist_rank) AS deepest_shortlist_rank")
     return {"hits": hits, "summary": summary}

@@ -2,13 +2,15 @@
 
 A query's product with a coded vector is the sum of its slices' products with the codewords, so it takes
 one small table per query and one lookup per byte (asymmetric distances; Jégou, Douze and Schmid, 2011).
-The scan therefore reads 48 bytes per product instead of 3,072.
+The scan therefore reads 48 bytes per product instead of 3,072, and if the codes are filed in lists, only
+those of each query's nearest lists.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,9 @@ from pyspark.sql import functions as F
 from nearshelf.defaults import TOP_K
 from nearshelf.functions.scoring import Block, Cosine, Match, check_k
 from nearshelf.functions.vectors import cosine_similarity
+from nearshelf.operators.clustering import Centroids, nearest_lists
 from nearshelf.operators.joins import keyed_join, lookup_join
+from nearshelf.operators.list_index import complete_short_lists, widening
 from nearshelf.operators.ordering import first_rows
 from nearshelf.operators.search import query_vectors
 from nearshelf.operators.similarity_join import top_matches
@@ -33,18 +37,30 @@ _PRODUCTS_PER_CANDIDATE = 100
 class CodeIndex:
     """The ``size`` products as ``row_id`` with binary ``codes``, and with their full ``vector``.
 
-    ``books`` holds the codewords by slice, code and component.
+    ``books`` holds the codewords by slice, code and component. With ``centroids``, every code has a
+    ``list_id`` too, and a query scans ``n_probe`` lists.
     """
 
     books: np.ndarray
     codes: DataFrame
     vectors: KeyedTable
     size: int
+    centroids: Centroids | None = None
+    n_probe: int = 1
+
+    def __post_init__(self) -> None:
+        if self.n_probe < 1:
+            raise ValueError(f"n_probe must be at least 1, not {self.n_probe}")
 
     @property
     def dim(self) -> int:
         return self.books.shape[0] * self.books.shape[2]
 
+    @property
+    def scanned(self) -> float:
+        """About how many codes one query meets."""
+        return self.size * self.n_probe / max(self.centroids.count if self.centroids else 0, self.n_probe)
+
 
 @dataclass(frozen=True, kw_only=True)
 class CodedCosine(Cosine):
@@ -65,24 +81,37 @@ class CodedCosine(Cosine):
         return np.ascontiguousarray(products.T) / np.sqrt(np.where(squares > 0, squares, 1))
 
 
-def shortlists(vectors: DataFrame | Measured, index: CodeIndex, length: int) -> DataFrame:
-    """Each query vector's ``length`` best products by their codes alone, with their ``shortlist_rank``."""
-    ranked = top_matches(vectors, index.codes, Match(length, metric=CodedCosine("codes", books=index.books)))
+def shortlists(vectors: Measured, index: CodeIndex, length: int, fewest: int = 1) -> DataFrame:
+    """Each query vector's ``length`` best products by their codes alone, with their ``shortlist_rank``.
+
+    A query whose lists do not hold the ``fewest`` products that it needs probes more of them.
+    """
+    match = Match(length, metric=CodedCosine("codes", books=index.books))
+
+    def in_nearest_lists(n_probe: int, asking: DataFrame) -> DataFrame:
+        probing = nearest_lists(asking, index.centroids, n_probe, "query_id").drop("list_id", "similarity")
+        return top_matches(probing, index.codes, replace(match, within="list_id"))
+
+    if index.centroids is None:
+        ranked = top_matches(vectors, index.codes, match)
+    else:
+        searches = [partial(in_nearest_lists, effort) for effort in widening(index.n_probe, index.centroids.count)]
+        ranked = complete_short_lists(vectors.rows, fewest, searches)
     return ranked.selectExpr("query_id", "row_id", "rank AS shortlist_rank")
 
 
 def search_codes(queries: DataFrame, index: CodeIndex, k: int = TOP_K, shortlist: int | None = None) -> DataFrame:
     """Each query's ``k`` most similar products among a ``shortlist`` of them, with their true similarities.
 
-    By default the shortlist is a hundredth of the catalog, but no shorter than 100 or than ``k``.
+    By default the shortlist is a hundredth of the codes scanned, but no shorter than 100 or than ``k``.
     """
     check_k(k)
     if shortlist is None:
-        shortlist = max(k, _SHORTEST_DEFAULT, math.ceil(index.size / _PRODUCTS_PER_CANDIDATE))
+        shortlist = max(k, _SHORTEST_DEFAULT, math.ceil(index.scanned / _PRODUCTS_PER_CANDIDATE))
     if shortlist < k:
         raise ValueError(f"a shortlist of {shortlist} cannot give {k} products")
     vectors = measure(query_vectors(queries, dim=index.dim))
-    fetched = keyed_join(shortlists(vectors, index, shortlist), index.vectors).withColumnRenamed("vector", "product")
+    fetched = keyed_join(shortlists(vectors, index, shortlist, k), index.vectors).withColumnRenamed("vector", "product")
     scored = lookup_join(fetched, vectors, ["query_id"]).select(
         "query_id", "row_id", "shortlist_rank", cosine_similarity("vector", "product").alias("similarity")
     )

@@ -148,3 +148,11 @@ def search_vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark)
     code_jobs.build_code_index(spark, PRODUCTS.path(data_dir), folder)
     return code_jobs.search_vector_codes(spark, SAVED_QUERIES.path(data_dir), folder)["hits"]
+
+
+def search_coded_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved query's ten most similar products among those that the codes of its nearest lists shortlist."""
+    folder = scratch_folder(spark)
+    jobs.build_ann_index(spark, PRODUCTS.path(data_dir), f"{folder}/lists")
+    code_jobs.compress_index_lists(spark, f"{folder}/lists", f"{folder}/codes")
+    return code_jobs.search_vector_codes(spark, SAVED_QUERIES.path(data_dir), f"{folder}/codes")["hits"]

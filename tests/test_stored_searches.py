@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 
 from nearshelf.jobs import codes, graph
+from nearshelf.jobs.index import assign_index_lists, build_ann_index
+from nearshelf.operators import code_search
 from nearshelf.operators.code_search import CodedCosine
 from nearshelf.plans import index
-from nearshelf.sources.tables import PRODUCTS, SAVED_QUERIES
+from nearshelf.sources.tables import LIST_CENTROIDS, PRODUCTS, SAVED_QUERIES
 from tests.support import (
     assert_same_rows,
     catalog_of,
@@ -136,6 +138,33 @@ def test_codes_of_under_a_tenth_of_the_bytes_shortlist_the_nearest_products(spar
             codes.search_vector_codes(spark, *paths, shortlist=9)
 
 
-@pytest.mark.parametrize("query", [index.search_graph_index, index.search_vector_codes])
+def test_the_codes_of_a_few_lists_shortlist_the_nearest_products(spark, large_dir, tmp_path, capsys, monkeypatch):
+    stored, (queries, lists_dir) = built_from_a_copy(spark, build_ann_index, large_dir, tmp_path)
+    codes.compress_index_lists(spark, lists_dir, f"{tmp_path}/codes")
+    search = code_search.top_matches
+
+    def explained(*arguments):
+        (hits := search(*arguments)).explain("formatted")
+        return hits
+
+    monkeypatch.setattr(code_search, "top_matches", explained)
+    rows = rows_of(codes.search_vector_codes(spark, queries, f"{tmp_path}/codes")["hits"])
+    check_hits(rows, large_dir, catalog_of(large_dir, zeros=False), 10)
+    assert "PushedFilters: [In(list_id" in capsys.readouterr().out
+    assert stored.as_built.n_probe < stored.as_built.centroids.count / 5
+
+
+def test_lists_of_too_few_codes_are_widened_and_all_lists_give_exact_search(spark, awkward_dir, tmp_path, limits):
+    assign_index_lists(spark, PRODUCTS.path(awkward_dir), LIST_CENTROIDS.path(awkward_dir), f"{tmp_path}/lists")
+    codes.compress_index_lists(spark, f"{tmp_path}/lists", f"{tmp_path}/codes")
+    catalog, paths = catalog_of(awkward_dir, zeros=False), (SAVED_QUERIES.path(awkward_dir), f"{tmp_path}/codes")
+    with limits(broadcast_bytes=0, task_rows=500, tile_rows=64):
+        rows = rows_of(codes.search_vector_codes(spark, *paths, k=len(catalog.ids), n_probe=1)["hits"])
+    check_hits(rows, awkward_dir, catalog, len(catalog.ids))
+    with pytest.raises(ValueError, match="n_probe must be at least 1"):
+        codes.search_vector_codes(spark, *paths, n_probe=0)
+
+
+@pytest.mark.parametrize("query", [index.search_graph_index, index.search_vector_codes, index.search_coded_lists])
 def test_an_empty_catalog_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0
