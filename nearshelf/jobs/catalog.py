@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from nearshelf.defaults import CATALOG_SIZE, DIM, SEED
 from nearshelf.functions.vectors import is_usable, vector_status
 from nearshelf.jobs import Results
 from nearshelf.jobs.release_store import ReleaseStore
-from nearshelf.operators import catalog, releases, updates
+from nearshelf.operators import catalog, packed, releases, updates
 from nearshelf.operators.catalog import DETAILS
 from nearshelf.operators.search import enrich_products
 from nearshelf.operators.vectors import on_all_cores, unit_vectors
@@ -68,6 +70,16 @@ def build_serving_tables(spark: SparkSession, products_path: str, out_dir: str,
     return Ledger(spark, out_dir).publish(vars(catalog.serving_tables(PRODUCTS.read(spark, products_path), dim)))
 
 
+def pack_catalog(spark: SparkSession, products_path: str, packed_dir: str, dim: int = DIM) -> Results:
+    """Store the searchable products in the form that exact search scores fastest, as the folder's next version.
+
+    It takes eight bytes per component, which is more than a catalog of rounded embeddings does.
+    """
+    products = on_all_cores(PRODUCTS.read(spark, products_path))
+    with Ledger(spark, packed_dir).next_step(dim=dim) as (folder, _):
+        return {"catalog": write_new(packed.pack_catalog(products, dim), f"{folder}/catalog")}
+
+
 def build_product_lookup(spark: SparkSession, products_path: str, lookup_dir: str) -> Results:
     """Store the products' details in sorted hash buckets of their row id, as the folder's next version."""
     details = PRODUCTS.read(spark, products_path).select("row_id", *DETAILS)
@@ -124,15 +136,26 @@ def make_release_current(spark: SparkSession, release_dir: str, release_no: int)
 
 
 def merge_product_updates(
-    spark: SparkSession, products_path: str, updates_path: str, out_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET
+    spark: SparkSession,
+    products_path: str,
+    updates_path: str,
+    out_dir: str,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    since: date | None = None,
+    before: date | None = None,
 ) -> Results:
     """Apply a feed of upserts and deletes, as a new version of the catalog in the output folder.
 
     The first run starts from the snapshot and later ones from the last finished version, which stays
     readable whatever becomes of the merge. They rewrite only the hash buckets that their feed touches.
+    Of a feed that holds many days, a run can take those ``since`` one and ``before`` another.
     """
     versions = BucketTable(spark, f"{out_dir}/catalog", rows_per_bucket=rows_per_bucket)
     feed, version = PRODUCT_UPDATES.read(spark, updates_path), versions.count()
+    if since is not None:
+        feed = feed.where(F.expr("date(changed_at)") >= since)
+    if before is not None:
+        feed = feed.where(F.expr("date(changed_at)") < before)
     quarantine = write_table(updates.unknown_updates(feed), f"{out_dir}/quarantine/version={version}")
     if version == 0:
         snapshot = PRODUCTS.read(spark, products_path)
@@ -142,7 +165,22 @@ def merge_product_updates(
     return {"catalog": updates.live_products(versions.read()), "quarantine": quarantine}
 
 
+def diff_catalog_versions(
+    spark: SparkSession, merged_dir: str, out_dir: str, old: int | None = None, new: int | None = None, dim: int = DIM
+) -> Results:
+    """Store the products in which two versions of a merged catalog differ; by default the last two.
+
+    That is what a server or an index has to reload, without the many updates that change nothing.
+    Buckets that the versions share are not read. The output folder must not hold an earlier comparison.
+    """
+    versions = BucketTable(spark, f"{merged_dir}/catalog")
+    new = versions.count() - 1 if new is None else new
+    sides = map(updates.live_products, versions.unshared(new - 1 if old is None else old, new))
+    differences = write_new(updates.catalog_differences(*sides, dim), f"{out_dir}/differences")
+    counts = (f"count_if(change = '{kind}') AS {kind}" for kind in ("added", "removed", "reembedded", "edited"))
+    return {"differences": differences, "summary": differences.selectExpr(*counts)}
+
+
 def expire_catalog_versions(spark: SparkSession, out_dir: str, keep: int = 3) -> Results:
     """Expire a merged catalog's older versions, and list the buckets that this frees. Nothing is deleted."""
-    versions = BucketTable(spark, f"{out_dir}/catalog")
-    return expire_steps(versions, keep, versions.folders)
+    return expire_steps(BucketTable(spark, f"{out_dir}/catalog"), keep)

@@ -12,7 +12,7 @@ from nearshelf.functions.scoring import check_k
 from nearshelf.functions.text import ModelLoader, load_stand_in_model, model_name
 from nearshelf.jobs import Results
 from nearshelf.jobs.index_build import current_index
-from nearshelf.operators import search, updates
+from nearshelf.operators import packed, search, updates
 from nearshelf.operators.replay import replay_requests
 from nearshelf.operators.requests import (
     approximate_lists,
@@ -40,9 +40,9 @@ from nearshelf.sources.storage import (
 from nearshelf.sources.tables import PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES, SEARCH_REQUESTS
 
 
-def _respond(requests: DataFrame, lists: Measured, out_dir: str, optimization: str) -> Results:
+def _respond(requests: DataFrame, lists: Measured, out_dir: str, optimization: str, mode: str = "overwrite") -> Results:
     requests, path = distinct_requests(requests), f"{out_dir}/responses"
-    response_lines(requests, lists, optimization).write.mode("overwrite").text(path)
+    response_lines(requests, lists, optimization).write.mode(mode).text(path)
     answers = attach_lists(requests, lists)
     return {
         "responses": requests.sparkSession.read.schema(nest_responses(answers, "request_id").schema).json(path),
@@ -76,6 +76,26 @@ def recommend_exact(
     return done["answered"] | done["counted"]
 
 
+def recommend_packed(
+    spark: SparkSession,
+    requests_path: str,
+    packed_dir: str,
+    out_dir: str,
+    k: int = TOP_K,
+    min_price: float = MIN_PRICE,
+    load_model: ModelLoader = load_stand_in_model,
+) -> Results:
+    """Answer every text request by exact search of the last packed catalog, as one JSON response per line.
+
+    The output folder must not hold earlier responses.
+    """
+    check_k(k)
+    requests, (folder, notes) = SEARCH_REQUESTS.read(spark, requests_path), Ledger(spark, packed_dir).last()
+    texts, catalog = embedded_texts(requests, load_model, notes["dim"]), spark.read.parquet(f"{folder}/catalog")
+    hits = packed.recommend_packed(texts, catalog, k, min_price, by="query", dim=notes["dim"])
+    return _respond(requests, result_lists(hits, "query"), out_dir, EXACT_LABEL, "errorifexists")
+
+
 def recommend_ann(
     spark: SparkSession,
     requests_path: str,

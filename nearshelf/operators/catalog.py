@@ -87,10 +87,14 @@ def details_hash() -> Column:
     return F.xxhash64(*DETAILS, *map(F.isnull, DETAILS))
 
 
+def embedding_hash(dim: int = DIM) -> Column:
+    """A hash of a product's embedding, which also tells apart those that are null or hold nulls."""
+    return F.xxhash64("embedding", F.when(~is_usable("embedding", dim), F.to_json(F.struct("embedding"))))
+
+
 def product_hash(dim: int = DIM) -> Column:
     """A hash of a whole product, which any changed value alters."""
-    flawed = F.when(~is_usable("embedding", dim), F.to_json(F.struct("embedding")))
-    return F.xxhash64("row_id", details_hash(), "embedding", flawed)
+    return F.xxhash64("row_id", details_hash(), embedding_hash(dim))
 
 
 def category_index(products: DataFrame, chunk_size: int = 4096) -> DataFrame:

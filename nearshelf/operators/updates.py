@@ -15,6 +15,7 @@ from nearshelf.defaults import DIM, MIN_PRICE, TOP_K
 from nearshelf.functions.scalars import price_above
 from nearshelf.functions.scoring import Match
 from nearshelf.functions.vectors import cosine_distance, l2_normalize
+from nearshelf.operators.catalog import details_hash, embedding_hash
 from nearshelf.operators.clustering import Centroids, nearest_lists
 from nearshelf.operators.joins import lookup_join, null_safe_join
 from nearshelf.operators.list_index import ListIndex
@@ -76,6 +77,27 @@ def live_products(state: DataFrame) -> DataFrame:
     return state.where("op = 'upsert'").drop("op", "changed_at")
 
 
+def catalog_differences(old: DataFrame, new: DataFrame, dim: int = DIM) -> DataFrame:
+    """The products that were ``added``, ``removed``, ``reembedded`` or else ``edited``, with both prices.
+
+    Products are compared by hashes, so no vector is shuffled.
+    """
+
+    def described(products: DataFrame, name: str) -> DataFrame:
+        fields = F.struct("price", details_hash().alias("details"), embedding_hash(dim).alias("embedding"))
+        return products.select("row_id", fields.alias(name))
+
+    change = """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+                     WHEN old.embedding != new.embedding THEN 'reembedded'
+                     WHEN old.details != new.details THEN 'edited' END"""
+    return (
+        described(old, "old")
+        .join(described(new, "new"), "row_id", "full")
+        .selectExpr("row_id", f"{change} AS change", "old.price AS old_price", "new.price AS new_price")
+        .where("change IS NOT NULL")
+    )
+
+
 def index_changes(updates: DataFrame, centroids: Centroids, dim: int = DIM) -> DataFrame:
     """The winning changes of a feed, with unit vector and list wherever the product can be searched."""
     winners = checkpoint(latest_changes(updates))

@@ -135,6 +135,16 @@ def merge_product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("row_id", *DETAILS, norm, "update_id")
 
 
+def diff_catalog_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the newest day of updates changes in the stored catalog, read from the buckets that it rewrote."""
+    paths, folder = (PRODUCTS.path(data_dir), PRODUCT_UPDATES.path(data_dir)), scratch_folder(spark)
+    feed = PRODUCT_UPDATES.load(spark, data_dir).where(updates.KNOWN_OP)
+    (newest,) = feed.selectExpr("max(date(changed_at))").first()
+    jobs.merge_product_updates(spark, *paths, folder, before=newest)
+    jobs.merge_product_updates(spark, *paths, folder, since=newest)
+    return jobs.diff_catalog_versions(spark, folder, folder)["differences"]
+
+
 def publish_catalog_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published daily release of the catalog, and how it differs from the one before."""
     paths = PRODUCTS.path(data_dir), PRODUCT_UPDATES.path(data_dir)

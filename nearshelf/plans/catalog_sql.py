@@ -94,11 +94,32 @@ steps AS MATERIALIZED (
 SELECT update_id, row_id, previous_update_id, round(1 - {cosine("embedding", "previous")}, 9) AS distance FROM steps
 """
 
-_RELEASED = f"""changes AS MATERIALIZED (
+_CHANGES = """changes AS MATERIALIZED (
     SELECT *, 'upsert' AS op, TIMESTAMP '-infinity' AS changed_at FROM products
     UNION ALL BY NAME
     SELECT * FROM product_updates WHERE op IN ('upsert', 'delete')
-),
+)"""
+
+NEWEST_DAY_DIFFERENCES = f"""
+WITH {_CHANGES},
+newest AS (SELECT max(changed_at::DATE) AS day FROM changes WHERE update_id NOTNULL),
+versions AS MATERIALIZED (
+    SELECT is_new, row_id, op, price, (product_id, name, category, price) AS details, embedding
+    FROM changes, newest, (VALUES (false), (true)) sides(is_new)
+    WHERE is_new OR changed_at::DATE IS DISTINCT FROM day
+    QUALIFY row_number() OVER (PARTITION BY is_new, row_id ORDER BY changed_at DESC, update_id DESC) = 1
+)
+SELECT row_id,
+       CASE WHEN old.op ISNULL THEN 'added' WHEN new.op ISNULL THEN 'removed'
+            WHEN old.embedding IS DISTINCT FROM new.embedding THEN 'reembedded'
+            WHEN old.details IS DISTINCT FROM new.details THEN 'edited' END AS change,
+       old.price AS old_price, new.price AS new_price
+FROM (SELECT * FROM versions WHERE op = 'upsert' AND NOT is_new) old
+FULL JOIN (SELECT * FROM versions WHERE op = 'upsert' AND is_new) new USING (row_id)
+WHERE change NOTNULL
+"""
+
+_RELEASED = f"""{_CHANGES},
 releases AS MATERIALIZED (
     SELECT (row_number() OVER (ORDER BY day) - 1)::INT AS release_no, day
     FROM (SELECT changed_at::DATE AS day FROM changes UNION SELECT DATE '-infinity')

@@ -25,6 +25,13 @@ def recommend_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.recommend_exact(spark, *paths, scratch_folder(spark))["hits"]
 
 
+def recommend_packed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact answers to every text request, from a catalog whose vectors were checked, scaled and packed before."""
+    folder = scratch_folder(spark)
+    catalog_jobs.pack_catalog(spark, PRODUCTS.path(data_dir), f"{folder}/packed")
+    return jobs.recommend_packed(spark, SEARCH_REQUESTS.path(data_dir), f"{folder}/packed", folder)["hits"]
+
+
 def backfill_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of the answered request history, how many responses were stored and how full they are."""
     paths = SEARCH_REQUESTS.path(data_dir), PRODUCTS.path(data_dir)

@@ -37,10 +37,12 @@ STATEMENTS = {
     catalog.cosine_distance: catalog_sql.DISTANCE_FROM_SNAPSHOT,
     catalog.filter_min_price: catalog_sql.SELLABLE_PRODUCTS,
     catalog.merge_product_updates: catalog_sql.MERGED_PRODUCTS,
+    catalog.diff_catalog_versions: catalog_sql.NEWEST_DAY_DIFFERENCES,
     catalog.publish_catalog_releases: catalog_sql.CATALOG_RELEASES,
     catalog.expire_catalog_releases: catalog_sql.RELEASES_AFTER_EXPIRY,
     catalog.embedding_drift: catalog_sql.EMBEDDING_DRIFT,
     search.recommend_exact: search_sql.REQUEST_RECOMMENDATIONS,
+    search.recommend_packed: search_sql.REQUEST_RECOMMENDATIONS,
     search.backfill_responses: search_sql.DAILY_RESPONSES,
     search.recommendation_coverage: search_sql.RECOMMENDATION_COVERAGE,
     search.embed_queries: search_sql.TEXT_VECTORS,

@@ -10,8 +10,13 @@ import pytest
 from nearshelf.jobs import catalog, index
 from nearshelf.jobs.index_store import StoredIndex
 from nearshelf.jobs.release_store import ReleaseStore
+from nearshelf.jobs.versions import expire_versions
 from nearshelf.sources.buckets import BucketTable
+from nearshelf.sources.ledger import Ledger
+from nearshelf.sources.retention import expire_steps
 from nearshelf.sources.tables import LIST_CENTROIDS, PRODUCT_UPDATES, PRODUCTS
+from nearshelf.streaming.batches import expire_stream_batches
+from nearshelf.streaming.requests import RESPONSES, TOP_QUERIES
 from tests.support import data_files, file_states, make_unreadable, stopping_after, tuples, write_rows
 
 
@@ -173,6 +178,31 @@ def test_a_small_feed_rewrites_only_its_buckets_and_expiry_frees_those_that_it_r
         table.read(0)
 
 
+def test_versions_are_compared_by_the_buckets_that_they_do_not_share(spark, tmp_path):
+    unchanged, repriced = update(5, "upsert", 3) | product(3), update(5, "upsert", 4) | product(4) | {"price": 9.0}
+    feed = [update(2, "delete", 0), update(5, "delete", 1), update(5, "upsert", 2), unchanged, repriced]
+    feed += [update(5, "upsert", 0), update(5, "delete", 999), update(7, "delete", 5)]
+    snapshot = write_rows(tmp_path, PRODUCTS, [product(row_id) for row_id in range(200)])
+    paths = snapshot, write_rows(tmp_path, PRODUCT_UPDATES, feed), f"{tmp_path}/merged"
+    catalog.merge_product_updates(spark, *paths, rows_per_bucket=10, before=date(2026, 2, 5))
+    with pytest.raises(ValueError, match="does not hold version -1"):
+        catalog.diff_catalog_versions(spark, paths[2], f"{tmp_path}/out", dim=1)
+    catalog.merge_product_updates(spark, *paths, rows_per_bucket=10, since=date(2026, 2, 5), before=date(2026, 2, 6))
+
+    table = BucketTable(spark, f"{paths[2]}/catalog")
+    shared = [path for folder in set(table.folders(0)) & set(table.folders(1)) for path in data_files(folder)]
+    for path in shared:
+        make_unreadable(path)
+    results = catalog.diff_catalog_versions(spark, paths[2], f"{tmp_path}/out", dim=1)
+    assert len(shared) >= 14 and tuple(results["summary"].first()) == (1, 1, 1, 1)
+    assert tuples(results["differences"], "row_id", "change", "new_price") == [
+        (0, "added", None),
+        (1, "removed", None),
+        (2, "reembedded", None),
+        (4, "edited", 9.0),
+    ]
+
+
 def test_a_table_that_has_outgrown_its_buckets_is_dealt_anew(spark, tmp_path):
     table = BucketTable(spark, str(tmp_path), key="id", rows_per_bucket=10)
     table.replace(spark.range(0), 0)
@@ -196,3 +226,57 @@ def test_a_kept_index_version_keeps_its_build_its_changes_and_its_manifest(spark
     assert tuples(stored.load().members, "row_id") == [(2,)] and stored.first_of_build.as_built.members.count() == 3
     with pytest.raises(ValueError, match="expired"):
         old.table("lists")
+    with pytest.raises(ValueError, match="share storage"):
+        expire_versions(spark, folder)
+
+
+def test_whole_versions_expire_and_a_stopped_expiry_is_finished_by_the_next(spark, tmp_path):
+    versions = Ledger(spark, str(tmp_path))
+    for size in (1, 2, 3):
+        versions.publish({"ids": spark.range(size, numPartitions=1)})
+    (tmp_path / "version=notes").mkdir()
+    with stopping_after(0):
+        expire_versions(spark, versions.folder, keep=1)
+    expired = expire_versions(spark, versions.folder, keep=2)
+    assert tuples(expired["reclaimable"], "folder") == [(versions.path(0),), (versions.path(1),)]
+    remove_reclaimable(expired)
+    assert versions.published()["ids"].count() == 3 and (tmp_path / "version=notes").exists()
+    assert expire_versions(spark, versions.folder)["summary"].first().reclaimable_folders == 0
+
+
+def test_an_expiry_looks_only_at_new_steps_and_lists_nothing_outside_its_own_folder(spark, tmp_path):
+    original, copy, looked_at = Ledger(spark, f"{tmp_path}/original"), Ledger(spark, f"{tmp_path}/copy"), set()
+
+    def add_step(ledger):
+        with ledger.next_step() as (folder, _):
+            Path(folder).mkdir(parents=True)
+
+    for _ in range(5):
+        add_step(original)
+    expire_steps(original, 1)
+    shutil.copytree(original.folder, copy.folder)
+    add_step(copy)
+    expired = expire_steps(copy, 1, lambda step: looked_at.add(step) or copy.folders(step))
+    assert looked_at == {4, 5} and tuples(expired["reclaimable"], "folder") == [(copy.folder_of(n),) for n in range(5)]
+
+
+def test_a_log_loses_no_row_and_goes_on_folding_when_its_superseded_batches_are_gone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("nearshelf.sources.ledger._STEPS_PER_FOLD", 2)
+    log = RESPONSES.ledger(spark, str(tmp_path))
+    for step in range(5):
+        log.write(step, spark.range(step, step + 1, numPartitions=1))
+        remove_reclaimable(expire_stream_batches(spark, str(tmp_path), "responses", keep=1))
+    assert tuples(RESPONSES.read(spark, str(tmp_path)), "id") == [(step,) for step in range(5)]
+    assert sorted(path.parent.name for path in data_files(tmp_path)) == ["0-4", "batch=4"]
+    with pytest.raises(ValueError, match="no stream writes a table named answers"):
+        expire_stream_batches(spark, str(tmp_path), "answers")
+
+
+def test_only_days_that_were_written_again_before_the_kept_batches_are_freed(spark, tmp_path):
+    table = TOP_QUERIES.ledger(spark, str(tmp_path))
+    for step, days in enumerate([(2, 3), (3,), (3,)]):
+        table.write(step, spark.createDataFrame([(step, date(2026, 2, day)) for day in days], "step int, day date"))
+    expired = expire_stream_batches(spark, str(tmp_path), "top_queries", keep=2)
+    assert tuples(expired["reclaimable"], "folder") == [(f"{table.path(0)}/day=2026-02-03",)]
+    remove_reclaimable(expired)
+    assert tuples(table.read(), "step", "day") == [(0, date(2026, 2, 2)), (2, date(2026, 2, 3))]
