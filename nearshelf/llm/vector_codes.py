@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.functions.matrices import from_matrix
@@ -29,6 +29,7 @@ ROUNDS = 6
 STEPS = 4096
 
 _NO_DISTANCE = np.iinfo(np.int64).max
+_STORED = "shape array<int>, components array<bigint>, steps bigint"
 
 
 class Nearest(NamedTuple):
@@ -160,6 +161,17 @@ class Codebooks:
         """A digest of all components in decimal, by which stored codes can name their codebooks."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the codebooks as a new table of one row. A path that is taken is an error."""
+        row = list(self.entries.shape), self.entries.ravel().tolist(), self.steps
+        spark.createDataFrame([row], _STORED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Codebooks:
+        """Stored codebooks, to decode their codes or to encode further vectors alike."""
+        shape, components, steps = spark.read.schema(_STORED).parquet(path).first()
+        return cls(np.array(components, np.int64).reshape(shape), steps)
+
     def encode(self, rows: DataFrame, vector_column: str = "embedding") -> DataFrame:
         """Add ``code``, with one byte per part, and the squared ``error`` that it leaves, without a shuffle.
 

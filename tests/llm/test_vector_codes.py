@@ -77,6 +77,16 @@ def test_odd_rows_have_defined_results(spark):
     assert spark.sql("SELECT binary(NULL) AS code").select(books.decode()).first()[0] is None
 
 
+@pytest.mark.parametrize("entries", [0, 3])
+def test_stored_codebooks_come_back_as_they_were_and_are_never_replaced(spark, tmp_path, entries):
+    books = Codebooks(np.arange(-entries * 4, entries * 4).reshape(2, entries, 4), 16)
+    books.save(spark, f"{tmp_path}/books")
+    loaded = Codebooks.load(spark, f"{tmp_path}/books")
+    assert np.array_equal(loaded.entries, books.entries) and (loaded.steps, loaded.sha256) == (16, books.sha256)
+    with pytest.raises(PySparkException, match="already exists"):
+        books.save(spark, f"{tmp_path}/books")
+
+
 def test_an_empty_table_gives_no_entries_and_no_codes(spark):
     rows = spark.createDataFrame([(1, None)], SCHEMA).coalesce(1)
     books = Codebooks.train(rows.limit(0))
