@@ -29,7 +29,7 @@ from nearshelf.llm.bottom_k import Sketching, spanning_links
 from nearshelf.llm.relational import attach, settled, with_group_extremes
 from nearshelf.llm.shingles import hashed_sets
 from nearshelf.operators.components import connected_components
-from nearshelf.operators.ordering import first_row, first_rows
+from nearshelf.operators.ordering import first_row
 from nearshelf.session import task_count
 from nearshelf.sources.storage import Measured, checkpoint, measure
 
@@ -116,10 +116,13 @@ class _Candidates:
 
     @classmethod
     def of(cls, postings: DataFrame, sketching: Sketching) -> _Candidates:
-        heads = first_rows(postings, ["value"], ["holder"], _SHORT_LIST + 1).groupBy("value")
-        heads = settled(heads.agg(F.expr("sort_array(collect_list(holder)) AS holders")).where("size(holders) > 1"))
+        # Lists are counted before any is gathered, so a common value sends one row per task to its counter.
+        lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min("holder").alias("one"))
+        led = attach(postings, lists.where(F.col("length") > _SHORT_LIST).drop("length"), ["value"])
         overlaps = (
-            heads.where(F.size("holders") <= _SHORT_LIST)
+            led.where("one IS NULL")
+            .groupBy("value")
+            .agg(F.expr("sort_array(collect_list(holder)) AS holders"))
             .selectExpr("holders", "posexplode(holders) AS (place, one)")
             .selectExpr("one", f"explode(slice(holders, place + 2, {_SHORT_LIST})) AS other")
             .where(f"100 * least(one.size, other.size) >= {sketching.percent} * greatest(one.size, other.size)")
@@ -127,8 +130,7 @@ class _Candidates:
             .count()
         )
         pairs = overlaps.where(F.col("count") >= F.least(F.lit(_SHARED_LISTS), sketching.least_overlap("one.size")))
-        leaders = heads.where(F.size("holders") > _SHORT_LIST).selectExpr("value", "holders[0] AS one")
-        crowds = attach(postings, leaders, ["value"], "inner").selectExpr("one", "holder AS other").distinct()
+        crowds = led.where("one IS NOT NULL").selectExpr("one", "holder AS other").distinct()
         return cls(settled(pairs.drop("count")), settled(crowds))
 
     def set_ids(self) -> DataFrame:
