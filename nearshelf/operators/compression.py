@@ -17,6 +17,9 @@ from nearshelf.sources.storage import cached
 
 CODEWORDS = 256
 
+# The last bits of a matrix product depend on a row's place in its batch, and must not decide between codewords.
+_TIE = 1e-13
+
 
 def quantize(vectors: DataFrame) -> DataFrame:
     """Replace ``vector`` by ``codes``: one signed byte per component, the largest being 127 or -127.
@@ -40,13 +43,13 @@ def quantized_search(queries: DataFrame, compact: DataFrame, k: int = TOP_K, dim
 
 
 def _nearest_codewords(units: np.ndarray, books: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors cut into slices (row, slice, component), and the nearest codeword of each slice."""
+    """The vectors cut into slices (row, slice, component), and the first nearest codeword of each slice."""
     slices = units.reshape(len(units), len(books), -1)
     codes = np.empty(slices.shape[:2], np.int32)
     for position, book in enumerate(books):
         closeness = slices[:, position] @ book.T
         closeness -= (book**2).sum(axis=1) / 2
-        codes[:, position] = closeness.argmax(axis=1)
+        codes[:, position] = (closeness >= closeness.max(axis=1, keepdims=True) - _TIE).argmax(axis=1)
     return slices, codes
 
 
