@@ -1,8 +1,8 @@
 """A catalog prepared for many exact searches: each unit vector as one binary value.
 
-Most of the time of a search for few queries goes into handing arrays to the workers number by
-number, checking them and scaling them. A packed vector has been through all that once. It moves as
-one piece, and a batch of them is a matrix as it stands. The answers are those of the plain catalog.
+Every search of a plain catalog hands its arrays to the workers number by number, checks them and
+scales them. A packed vector has been through all that once. It moves as one piece, and a batch of
+them is a matrix as it stands. The answers are those of the plain catalog.
 """
 
 from __future__ import annotations
