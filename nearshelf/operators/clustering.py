@@ -36,7 +36,7 @@ from nearshelf.operators.vectors import (
     with_computed,
 )
 from nearshelf.session import TILE_ROWS
-from nearshelf.sources.storage import cached, checkpoint, measure
+from nearshelf.sources.storage import cached, checkpoint, handed_on, measure
 
 # Comparing a vector with this many centroids costs about as much as reading it.
 LISTS_PER_CELL = 256
@@ -184,10 +184,11 @@ def fit_centroids(vectors: DataFrame, centroids: Centroids, passes: int = _PASSE
         return centroids
     vectors = vectors.select("row_id", *_cell_of(centroids.table), "vector")
     if centroids.shared is None:
-        for _ in range(passes):
+        for turn in range(1, passes + 1):
             means = mean_unit_vectors(nearest_lists(vectors, centroids), "list_id").where(has_direction("vector"))
             both = centroids.table.join(means.selectExpr("list_id", "vector AS mean").hint("merge"), "list_id", "left")
-            centroids = Centroids.of(both.withColumn("centroid", F.coalesce("mean", "vector")), dim=dim)
+            recentred = both.withColumn("centroid", F.coalesce("mean", "vector")).drop("mean", "vector")
+            centroids = Centroids.of(handed_on(recentred, turn), dim=dim)
         return centroids
 
     rows, units = centroids.shared.value

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nearshelf.functions.matrices import to_numbers
 from nearshelf.operators.joins import lookup_join
-from nearshelf.sources.storage import measure
+from nearshelf.sources.storage import handed_on, measure
 
 
 def lowest_connected(a: pa.ChunkedArray, b: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge.rows)
         half = lookup_join(remaining.rows.toDF("node", "b"), merge, ["node"]).selectExpr("component AS a", "b AS node")
         merged = lookup_join(half, merge, ["node"]).where("a != component")
-        remaining = measure(merged.selectExpr("least(a, component) AS a", "greatest(a, component) AS b").distinct())
+        contracted = merged.selectExpr("least(a, component) AS a", "greatest(a, component) AS b").distinct()
+        remaining = measure(handed_on(contracted, len(merges)))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(batches):

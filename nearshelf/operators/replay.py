@@ -27,7 +27,7 @@ from nearshelf.operators.search import query_vectors
 from nearshelf.operators.similarity_join import top_matches
 from nearshelf.operators.updates import KNOWN_OP
 from nearshelf.operators.vectors import product_vectors
-from nearshelf.sources.storage import Measured, checkpoint, measure
+from nearshelf.sources.storage import Measured, checkpoint, handed_on, measure
 
 _VERSIONS_PER_PLACE = 6
 _NARROWING = 256
@@ -67,7 +67,7 @@ def _changing_hits(requests: Measured, texts: Measured, versions: DataFrame, k:
         answered = answered.withColumn("changing", F.expr(f"slice({holding}, 1, {k})"))
         unsure = F.expr(f"array_size(best) <=> {match.k} AND size(changing) < {k}")
         settled.append(answered.where(~unsure).select("request_id", "query", "changing"))
-        requests = measure(answered.where(unsure).select(*requests.rows.columns))
+        requests = measure(handed_on(answered.where(unsure).select(*requests.rows.columns), len(settled)))
         if requests.count == 0:
             return reduce(DataFrame.union, settled)
         width = max(1, width // _NARROWING)

@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 from nearshelf.session import BROADCAST_BYTES, TASK_ROWS
 
+_TURNS_PER_WRITE = 4
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``."""
@@ -48,6 +50,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def handed_on(rows: DataFrame, turn: int) -> DataFrame:
+    """The ``rows`` that a loop's ``turn``, counted from 1, is about to checkpoint for the next.
+
+    A checkpoint keeps Spark's estimate of its size, and that of a join is the product of its sides'.
+    Where a loop joins its table with something made from it, the estimate so doubles its digits in every
+    turn, and after some twenty turns planning never ends. A written table has its true size, so every
+    few turns go through one.
+    """
+    return rows if turn % _TURNS_PER_WRITE else write_new(rows, scratch_folder(rows.sparkSession))
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed table with its true size, which an estimate from the plan is not."""
