@@ -30,7 +30,7 @@ from nearshelf.llm.json_values import (
 from nearshelf.llm.relational import attach, crowded_groups
 from nearshelf.operators.joins import null_safe_join
 from nearshelf.operators.ordering import numbered
-from nearshelf.sources.storage import Measured, checkpoint, measure
+from nearshelf.sources.storage import Measured, checkpoint, handed_on, measure
 
 _CALL_FIELDS = ("id", "name", "arguments")
 _CHECKED_CALL = "struct<call_id: string, name: string, json: string, needs: array<string>, faults: array<string>>"
@@ -164,7 +164,8 @@ def _across_turns(calls: DataFrame, links: Measured) -> DataFrame:
             outcomes.append(placed.rows.withColumn("reference_fault", F.lit(None)))
             known = placed.rows.withColumnRenamed("call", "needed")
             others = attach(attach(waiting, placed, _CALL, "anti"), known, ["conv_id", "needed"])
-            waiting = checkpoint(others.withColumn("after", F.coalesce("slot", "after")).drop("slot"))
+            unblocked = others.withColumn("after", F.coalesce("slot", "after")).drop("slot")
+            waiting = checkpoint(handed_on(unblocked, len(outcomes) - 1))
         outcomes.append(waiting.selectExpr(*_CALL, no_slot, "'circular_reference'"))
     merged = reduce(DataFrame.union, outcomes).groupBy(*_CALL)
     return merged.agg(F.max("slot").alias("slot"), F.min("reference_fault").alias("reference_fault"))

@@ -164,6 +164,12 @@ def test_a_call_waits_for_a_later_turn_and_deep_arguments_have_a_fault_of_their_
     assert list(map(tuple, record.faults)) == [("deep", "too_deep")]
 
 
+def test_a_long_chain_of_calls_that_each_need_the_next_turn_is_reversed(spark):
+    calls = [(f"c{turn}", "any", needing(f"c{turn + 1}") if turn < 11 else "{}") for turn in range(12)]
+    (record,) = records(spark, [says(1, turn, "assistant", "next", call) for turn, call in enumerate(calls)])
+    assert [message for message in outline(record) if message != "next"] == [call[0] for call in reversed(calls)]
+
+
 def test_results_follow_their_calls_in_dependency_order(spark):
     second, first = ("c2", "add", '{"a": {"$result": "c1"}}'), ("c1", "add", '{ "a" : 1.0 }')
     turns = [
