@@ -127,9 +127,27 @@ class Codebooks:
             length = math.ceil((vectors.select(F.max(F.size("vector"))).first()[0] or 1) / parts)
             first = vectors.orderBy(F.asc_nulls_last("id"), "vector").take(entries)
             start = pa.array([row.vector for row in first], pa.list_(pa.float64()))
-            books = cls(_integer_parts(start, parts, length, steps), steps)
-            for _ in range(rounds if first else 0):
-                books = books._recentred(vectors)
+            return cls(_integer_parts(start, parts, length, steps), steps)._after(rounds, vectors)
+
+    def refined(self, rows: DataFrame, rounds: int = ROUNDS, vector_column: str = "embedding") -> Codebooks:
+        """These codebooks after further ``rounds`` over any vectors, to resume training or to follow new data.
+
+        Rows count as in ``train``. Without vectors or without entries nothing changes. A vector longer
+        than the codebooks is an error.
+        """
+        if rounds < 0:
+            raise ValueError(f"rounds must be at least 0, not {rounds}")
+        vector = F.col(vector_column)
+        with cached(rows.where(_is_finite(vector)).select(vector.alias("vector"))) as vectors:
+            return self._after(rounds, vectors)
+
+    def _after(self, rounds: int, vectors: DataFrame) -> Codebooks:
+        books = self
+        for _ in range(rounds if self.entries.size else 0):
+            books, before = books._recentred(vectors), books
+            # A round depends on nothing but the entries, so no later one would move any either.
+            if np.array_equal(books.entries, before.entries):
+                break
         return books
 
     def _search(self, vectors: pa.Array) -> tuple[np.ndarray, list[Nearest]]:

@@ -63,6 +63,15 @@ def test_codebooks_and_codes_equal_plain_k_means_and_decode_to_their_error(spark
     assert [row.error for row in coded] == ((integers - [row.decoded for row in coded]) ** 2).sum(axis=1).tolist()
 
 
+def test_training_resumes_from_any_codebooks_and_ends_once_no_entry_moves(spark):
+    vectors = np.random.default_rng(2).integers(-50, 50, (40, 2))
+    rows = spark.createDataFrame([*enumerate(vectors.astype(float).tolist()), (99, None)], SCHEMA).coalesce(1)
+    begun = Codebooks.train(rows, parts=1, entries=3, rounds=1, steps=1)
+    assert begun.refined(rows, 1).entries.tolist() == [plain_codebook(vectors, 3, 2).tolist()] != begun.entries.tolist()
+    assert begun.refined(rows, 10**9).entries.tolist() == [plain_codebook(vectors, 3, 100).tolist()]
+    assert begun.refined(rows.limit(0)).sha256 == begun.sha256
+
+
 def test_odd_rows_have_defined_results(spark):
     broken = [(1, None), (2, [None, 1.0]), (3, [nan, 1.0]), (4, [inf, 1.0]), (5, [-inf, 1.0]), (6, [None])]
     sound = [(None, [4.0, 4.0, 4.0]), (7, [-0.5]), (7, [-0.5]), (7, [])]
