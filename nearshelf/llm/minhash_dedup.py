@@ -261,3 +261,28 @@ def drop_minhash_duplicates(
     surplus = components.where("NOT doc_id <=> component_id").select(*_DOCUMENT).distinct()
     keyed = documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"))
     return attach(keyed, surplus, _DOCUMENT, "anti").select("document.*")
+
+
+def keep_preferred_copies(
+    documents: DataFrame,
+    cost: Column | str,
+    words: int = SHINGLE_WORDS,
+    percent: int = MIN_PERCENT,
+    sketch_size: int = SKETCH_SIZE,
+    miss_rate: float = MISS_RATE,
+) -> DataFrame:
+    """Like ``drop_minhash_duplicates``, but of each group the row with the lowest ``cost`` stays.
+
+    That is any deterministic value that can be ordered, such as a source's rank or a negated quality
+    score. A null cost yields to any other, and ties go to the smaller ``doc_id``. Rows that repeat cost,
+    id and text stay or go together, and texts without a word all stay.
+    """
+    cost, doc_id = F.col(cost) if isinstance(cost, str) else cost, F.col("doc_id")
+    # Groups are led by their smallest id, so the order of preference takes the id's place.
+    standing = F.struct(cost.isNull().alias("unrated"), cost.alias("cost"), doc_id.isNull().alias("unnamed"), doc_id)
+    keyed = documents.select(
+        F.struct("*").alias("document"), standing.alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"
+    )
+    components = _components(keyed, words, Sketching.of(sketch_size, percent, miss_rate))
+    surplus = components.where("NOT doc_id <=> component_id").select(*_DOCUMENT).distinct()
+    return attach(keyed.drop("text"), surplus, _DOCUMENT, "anti").select("document.*")

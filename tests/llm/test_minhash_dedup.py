@@ -7,7 +7,7 @@ import pytest
 
 from nearshelf.llm import bottom_k, minhash_dedup
 from nearshelf.llm.bottom_k import Sketching, spanning_links, union_sketch_strays
-from nearshelf.llm.minhash_dedup import drop_minhash_duplicates, minhash_components
+from nearshelf.llm.minhash_dedup import drop_minhash_duplicates, keep_preferred_copies, minhash_components
 from tests.llm.support import documents, with_clashing_columns, words
 from tests.llm.test_jaccard_join import brute_force, families
 from tests.support import tuples
@@ -105,6 +105,16 @@ def test_dropping_keeps_all_columns_and_treats_repeated_rows_alike(spark):
     assert tuples(kept, "doc_id", "text") == [(None, None), (1, text), (1, text), (2, other), (3, None)]
 
 
+def test_the_cheapest_copy_stays_and_ties_go_to_the_smaller_id(spark):
+    one, two, three = (" ".join(words(seed, 60)) for seed in range(3))
+    stay = [(3, f"{one} more", -1.0), (3, f"{one} more", -1.0), (5, two, 0.5), (7, three, None), (9, None, 9.0)]
+    go = [(1, one, None), (2, one, 2.0), (None, two, 0.5), (6, f"{two} more", 0.5), (8, three, None)]
+    rows = spark.createDataFrame(go + stay, "doc_id bigint, text string, penalty double").coalesce(2)
+    rows = with_clashing_columns(rows, "cost", "component_id")
+    kept = keep_preferred_copies(rows, "penalty")
+    assert kept.columns == rows.columns and tuples(kept, "doc_id", "text", "penalty") == stay
+
+
 def test_an_empty_table_stays_empty_and_impossible_settings_are_refused(spark):
     assert minhash_components(documents(spark, []).coalesce(1)).collect() == []
     with pytest.raises(ValueError, match="cannot keep a miss rate"):
