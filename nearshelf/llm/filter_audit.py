@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import permutations
-from math import factorial
+from math import factorial, inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearshelf.llm.vector_tiles import places_in_runs
@@ -91,6 +91,11 @@ def subset_survivors(
     return partial.groupBy("part", "subset").agg(F.array(*map(F.sum, tallies)).alias("survivors"))
 
 
+def _per_part(subsets: DataFrame) -> DataFrame:
+    """One row per part, with its ``survivors`` by subset and tally."""
+    return subsets.groupBy("part").agg(F.expr("sort_array(collect_list((subset, survivors))).survivors AS survivors"))
+
+
 def _steps(filters: Sequence[str], separator: str) -> Column:
     """Every step of every order: its filter's ``number`` and ``own`` bit, and the subset applied ``before``."""
     steps = [
@@ -139,11 +144,7 @@ def audit_filters(
     A null verdict or label is false, and a null part is the empty string. Repeated rows each count,
     other columns are ignored, and an empty table has no parts and so no rows.
     """
-    survivors = (
-        subset_survivors(verdicts, filters, part, labels)
-        .groupBy("part")
-        .agg(F.expr("sort_array(collect_list((subset, survivors))).survivors AS survivors"))
-    )
+    survivors = _per_part(subset_survivors(verdicts, filters, part, labels))
     totals = F.array(*(_removed_in_all_orders(1 << number, len(filters)) for number in range(len(filters))))
     before, own, all_filters = F.col("before"), F.col("own"), (1 << len(filters)) - 1
     steps = survivors.withColumn("totals", totals).select("*", F.inline(_steps(filters, separator)))
@@ -158,3 +159,19 @@ def audit_filters(
         *(_removed(before, own, tally).alias(f"{label}_lost") for tally, label in enumerate(labels, 1)),
         F.col("totals")[F.col("number")].alias("shapley"),
     )
+
+
+def order_costs(verdicts: DataFrame, costs: Mapping[str, float], part: str = "part", separator: str = "") -> DataFrame:
+    """Per ``part`` and ``filter_order``, the ``cost`` of filtering in that order, and its ``rank`` from the cheapest.
+
+    All orders keep the same documents, but a filter has to judge only those that reach it. ``costs``
+    names the filters with what each takes for one document, in any unit. Equal costs rank by the
+    order's name. Nulls, repeated rows, other columns and empty tables count as in ``audit_filters``.
+    """
+    if not all(0 <= cost < inf for cost in costs.values()):
+        raise ValueError(f"costs must be finite and not negative: {dict(costs)}")
+    filters, prices = list(costs), F.lit([float(cost) for cost in costs.values()])
+    steps = _per_part(subset_survivors(verdicts, filters, part)).select("*", F.inline(_steps(filters, separator)))
+    spent = F.sum(F.col("survivors")[F.col("before")][0] * prices[F.col("number")]).alias("cost")
+    cheapest_first = Window.partitionBy("part").orderBy("cost", "filter_order")
+    return steps.groupBy("part", "filter_order").agg(spent).withColumn("rank", F.row_number().over(cheapest_first))
