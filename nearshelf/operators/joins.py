@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,11 @@ def lookup_join(facts: DataFrame, lookup: DataFrame | Measured, on: Sequence[str
     return null_safe_join(spread, copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def without(rows: DataFrame, ids: Measured, column: str = "row_id") -> DataFrame:
+    """The rows whose ``column`` is none of the ``ids``, a table of one column."""
+    return lookup_join(rows, replace(ids, rows=ids.rows.toDF(column)), [column], "anti")
+
+
 def keyed_join(facts: DataFrame, table: KeyedTable) -> DataFrame:
     """Attach to each fact the stored row with its key, and drop the facts that have none.
 

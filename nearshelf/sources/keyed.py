@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearshelf.sources.storage import qualified, read_text, unused_name, write_text
+from nearshelf.sources.storage import is_file, qualified, read_text, unused_name, write_text
 
 ROWS_PER_BUCKET = 262_144
 
@@ -59,3 +59,8 @@ class KeyedTable:
     def select(self, *columns: str) -> KeyedTable:
         """The same table with only its key and these columns."""
         return replace(self, rows=self.rows.select(self.key, *columns))
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table, keyed or not. An empty keyed table has no file that would tell its columns."""
+    return KeyedTable.open(spark, path).rows if is_file(spark, f"{path}/_layout.json") else spark.read.parquet(path)

@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from nearshelf.sources.keyed import read_stored
 from nearshelf.sources.storage import (
     is_file,
     list_folder,
@@ -114,7 +115,7 @@ class Ledger:
     def published(self) -> dict[str, DataFrame]:
         """The tables of the last step that ``publish`` or ``next_step`` finished."""
         folder, _ = self.last()
-        return {name: self.spark.read.parquet(f"{folder}/{name}") for name in list_folder(self.spark, folder)}
+        return {name: read_stored(self.spark, f"{folder}/{name}") for name in list_folder(self.spark, folder)}
 
 
 @dataclass(frozen=True)
