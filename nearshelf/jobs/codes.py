@@ -1,4 +1,4 @@
-"""Jobs that store a catalog as product codes beside its full vectors, and search it by those codes."""
+"""Jobs that store a catalog as product codes beside its full vectors, keep those current, and search them."""
 
 from __future__ import annotations
 
@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from nearshelf.defaults import DIM, SEED, TOP_K
 from nearshelf.functions.vectors import has_direction
 from nearshelf.jobs import Results
+from nearshelf.jobs.feeds import Feed
 from nearshelf.jobs.index_store import StoredIndex
 from nearshelf.operators.clustering import Centroids
 from nearshelf.operators.code_search import CodeIndex, search_codes
+from nearshelf.operators.code_updates import apply_code_changes, code_changes
 from nearshelf.operators.compression import codewords, pack_codes, train_codebooks
 from nearshelf.operators.list_index import ListIndex
 from nearshelf.operators.vectors import extract_vectors, on_all_cores
 from nearshelf.sources.keyed import KeyedTable
 from nearshelf.sources.ledger import Ledger
-from nearshelf.sources.storage import cached, concurrently, write_new
+from nearshelf.sources.storage import cached, checkpoint, concurrently, write_new
 from nearshelf.sources.tables import PRODUCTS, SAVED_QUERIES
 
 
@@ -78,6 +80,33 @@ def compress_index_lists(
     return _store_codes(lists.members.select("row_id", "list_id", "vector"), index_dir, slices, seed, dim, lists)
 
 
+def update_code_index(spark: SparkSession, updates_path: str, index_dir: str) -> Results:
+    """Merge a feed of upserts and deletes into stored codes, as their next version. The catalog is not read.
+
+    Only the feed's products are encoded and filed, by the stored codebooks and centroids. ``changes``
+    has the ``squared_error`` of each new code; build the index anew once that grows from feed to feed.
+    The version is written whole. Feeds may overlap and come in any order; one that brings nothing new
+    makes no version.
+    """
+    versions, index = Ledger(spark, index_dir), _stored_codes(spark, index_dir)
+    (earlier, built), feed = versions.last(), Feed.pending(versions, updates_path)
+    changes = checkpoint(code_changes(feed.winners, index))
+    report = changes.select("row_id", "change", "squared_error")
+    if feed.ids.count == 0:
+        return versions.published() | {"changes": report}
+    codes, vectors = apply_code_changes(index, changes)
+    with versions.next_step(**built) as (folder, notes):
+        feed.record(folder)
+        write_new(spark.read.parquet(f"{earlier}/codebooks"), f"{folder}/codebooks")
+        if index.centroids is not None:
+            write_new(spark.read.parquet(f"{earlier}/centroids"), f"{folder}/centroids")
+            codes = codes.hint("rebalance", "list_id").sortWithinPartitions("list_id")
+        notes["products"] = write_new(codes, f"{folder}/codes", "zstd").count()
+        KeyedTable.write(vectors, f"{folder}/vectors", notes["products"])
+        write_new(report, f"{folder}/changes")
+    return versions.published()
+
+
 def search_vector_codes(
     spark: SparkSession,
     queries_path: str,
