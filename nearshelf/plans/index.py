@@ -143,6 +143,35 @@ def measure_graph_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_jobs.measure_graph_recall(spark, *_queries_and_graph(spark, data_dir), scratch_folder(spark))["recall"]
 
 
+def tune_graph_beam(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall and cost of ever wider beams on a stored graph, with the first that reaches 99% marked as chosen."""
+    return graph_jobs.tune_graph_beam(spark, *_queries_and_graph(spark, data_dir), scratch_folder(spark))["trials"]
+
+
+def audit_graph_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every searchable product's links in a stored graph, and how many hops from the entries it lies."""
+    _, index_dir = _queries_and_graph(spark, data_dir)
+    return graph_jobs.audit_graph_index(spark, index_dir, scratch_folder(spark))["nodes"]
+
+
+def update_graph_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products of a stored graph once it has taken the catalog's updates, and whether a search can reach each."""
+    _, index_dir = _queries_and_graph(spark, data_dir)
+    details = graph_jobs.update_graph_index(spark, PRODUCT_UPDATES.path(data_dir), index_dir)["lookup"]
+    nodes = graph_jobs.audit_graph_index(spark, index_dir, scratch_folder(spark))["nodes"]
+    described = nodes.join(details.hint("merge"), "row_id")
+    return described.selectExpr("row_id", "product_id", "price", "hops IS NOT NULL AS in_reach")
+
+
+def update_code_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product that stored codes hold after the catalog's updates or that those touch, and how it changed."""
+    folder = scratch_folder(spark)
+    code_jobs.build_code_index(spark, PRODUCTS.path(data_dir), folder)
+    stored = code_jobs.update_code_index(spark, PRODUCT_UPDATES.path(data_dir), folder)
+    merged = stored["codes"].join(stored["changes"], "row_id", "full")
+    return merged.selectExpr("row_id", "change", "octet_length(codes) AS code_bytes")
+
+
 def search_vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved query's ten most similar products among those that their stored 48-byte codes shortlist."""
     folder = scratch_folder(spark)

@@ -1,6 +1,15 @@
-"""The queries over an index of given centroids in DuckDB SQL, by brute force."""
+"""The index queries that have one right answer in DuckDB SQL, by brute force."""
 
-from nearshelf.plans.shared_sql import CENTROIDS, LISTS_OF_BOTH_CATALOGS, SCORES, SEARCHABLE, cosine
+from nearshelf.plans.shared_sql import (
+    BOTH_CATALOGS,
+    CENTROIDS,
+    LISTS_OF_BOTH_CATALOGS,
+    MERGED_CATALOG,
+    SCORES,
+    SEARCHABLE,
+    cosine,
+    usable,
+)
 
 _FILED = f"""{CENTROIDS},
 filed AS MATERIALIZED (
@@ -41,3 +50,20 @@ SELECT list_id, count(*) FILTER (was) AS size_before, count(*) FILTER (NOT was)
        count(*) FILTER (NOT stays) AS removed, count(*) FILTER (stays) AS size_after
 FROM centroids LEFT JOIN places USING (list_id) GROUP BY list_id
 """
+
+UPDATED_GRAPH_PRODUCTS = f"""
+WITH {MERGED_CATALOG}
+SELECT row_id, product_id, price, true AS in_reach FROM merged WHERE {usable("embedding")}
+"""
+
+CODE_CHANGES = f"""
+WITH {BOTH_CATALOGS},
+directed AS (SELECT * FROM catalogs WHERE len(list_filter(embedding, lambda x: x != 0)) > 0),
+earlier AS (SELECT row_id, embedding AS was FROM directed WHERE era = 'old'),
+later AS (SELECT row_id, embedding AS stays FROM directed WHERE era = 'new')
+SELECT row_id,
+       CASE WHEN op IS NULL THEN NULL WHEN was IS NULL THEN if(stays IS NULL, 'ignored', 'added')
+            WHEN stays IS NULL THEN 'removed' WHEN was != stays THEN 'moved' ELSE 'kept' END AS change,
+       if(stays IS NULL, NULL, 48) AS code_bytes
+FROM later FULL JOIN winners USING (row_id) LEFT JOIN earlier USING (row_id)
+"""

@@ -64,6 +64,8 @@ STATEMENTS = {
     index.probe_index_lists: index_sql.NEAREST_IN_PROBED_LISTS,
     index.recall_by_probe_count: index_sql.RECALL_BY_PROBE_COUNT,
     index.update_index_lists: index_sql.LIST_CHURN,
+    index.update_graph_index: index_sql.UPDATED_GRAPH_PRODUCTS,
+    index.update_code_index: index_sql.CODE_CHANGES,
     products.category_outliers: products_sql.CATEGORY_OUTLIERS,
     latency.service_report: latency_sql.SERVICE_REPORT,
     latency.run_report: latency_sql.RUN_REPORT,
