@@ -2,10 +2,11 @@
 
 import numpy as np
 
+from nearshelf.operators.clustering import Centroids, fit_centroids
 from nearshelf.operators.graph_search import Graph, walk_graph
 from nearshelf.sources.keyed import KeyedTable
 from nearshelf.sources.storage import checkpoint, handed_on
-from tests.support import tuples
+from tests.support import tuples, units_of
 
 
 def test_the_size_estimate_of_a_table_that_is_handed_on_stays_short(spark):
@@ -22,3 +23,17 @@ def test_a_walk_follows_a_path_of_thirty_hops(spark, tmp_path):
     stored = KeyedTable.write(nodes, f"{tmp_path}/nodes", len(path))
     queries = spark.sql("SELECT 1L AS query_id, array(0d, 1d) AS query_vec")
     assert tuples(walk_graph(queries, Graph(stored, stored, [0], 2), beam=2), "row_ids", "hops") == [([29, 28], 30)]
+
+
+def test_centroids_that_are_handed_on_as_a_table_move_like_broadcast_ones(spark, limits):
+    rows = list(enumerate(np.random.default_rng(0).standard_normal((40, 4)).tolist()))
+    vectors = checkpoint(spark.createDataFrame(rows, "row_id bigint, vector array<double>").coalesce(1))
+    start = vectors.where("row_id < 3").toDF("list_id", "centroid")
+
+    def fitted():
+        centroids = fit_centroids(vectors, Centroids.of(start, dim=4), passes=5, dim=4)
+        return units_of(np.array([vector for _, vector in tuples(centroids.table, "list_id", "vector")]))
+
+    with limits(broadcast_bytes=0):
+        as_table = fitted()
+    assert np.allclose(as_table, fitted())
