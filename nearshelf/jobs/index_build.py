@@ -44,7 +44,11 @@ class BuildSettings:
 def _record_catalog(products: DataFrame, index_dir: str, dim: int, earlier: Manifest | None = None) -> dict:
     """Write a manifest of a scanned catalog's files beside the index, and return the notes that refer to it."""
     name = f"manifests/{unused_name()}"
-    content = Manifest(products.sparkSession, f"{index_dir}/{name}").record(products, product_hash(dim), earlier)
+    manifest = Manifest(products.sparkSession, f"{index_dir}/{name}")
+    content = manifest.record(products, product_hash(dim), earlier)
+    # Patches are always relative to a whole build, so only that needs to know where its products came from.
+    if earlier is None:
+        manifest.record_keys(products, "row_id")
     return {"manifest": name, "catalog": content._asdict()}
 
 
@@ -97,15 +101,17 @@ def refreshed_index(products: DataFrame, stored: StoredIndex, max_changed: float
     """The stored index if it matches the catalog, or else one that does and has the same centroids.
 
     The products of new and changed files are filed, and ids that are in no file any more are deleted.
-    Of the other files only the ids are read. Once all such differences since the last whole build
-    exceed the share ``max_changed`` of its catalog, the index is built whole again.
+    No column of the other files is read, and none of their ids is shuffled. Once all such differences
+    since the last whole build exceed the share ``max_changed`` of its catalog, the index is built whole again.
     """
     settings = BuildSettings(**stored.notes["settings"])
     if stored.manifest.matches(products, product_hash(settings.dim)):
         return stored
-    base, ids = stored.base, products.select("row_id").hint("merge")
-    fresh = base.manifest.unknown_rows(products)
-    gone = measure(base.table("lookup").select("row_id").join(ids, "row_id", "anti"))
+    base = stored.base
+    fresh, displaced = base.manifest.unknown_rows(products), base.manifest.displaced_keys(products)
+    # An index that does not know its products' files has to compare all ids.
+    suspects, present = (base.table("lookup"), products) if displaced is None else (displaced, fresh)
+    gone = measure(suspects.select("row_id").join(present.select("row_id").hint("merge"), "row_id", "anti"))
     if fresh.count() + gone.count <= max_changed * base.notes["catalog"]["rows"]:
         deletes = gone.rows.withColumn("op", F.lit("delete"))
         origin = _record_catalog(products, stored.index_dir, settings.dim, stored.manifest)

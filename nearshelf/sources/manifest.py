@@ -14,9 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from nearshelf.sources.storage import is_file, measure, read_text, touch, write_text
+from nearshelf.sources.storage import is_file, list_folder, measure, read_text, touch, write_text
 
 _FILE = ("file_path", "file_size", "file_modification_time")
+# Up to this many paths are named to a scan, which then skips all others by Parquet's statistics.
+_NAMED_PATHS = 1000
 
 
 class Content(NamedTuple):
@@ -65,6 +67,22 @@ class Manifest:
         touch(self.spark, self._marker(observation.get["listing"]))
         return content
 
+    def record_keys(self, scan: DataFrame, key: str) -> None:
+        """Note which file holds each value of a unique ``key``, so that its rows can be named once it is gone."""
+        scan.select("_metadata.file_path", key).write.parquet(f"{self.folder}/keys")
+
+    def displaced_keys(self, scan: DataFrame) -> DataFrame | None:
+        """The keys of the recorded files that were removed or changed since; ``None`` if no keys were recorded."""
+        if "keys" not in list_folder(self.spark, self.folder):
+            return None
+        recorded, keys = (self.spark.read.parquet(f"{self.folder}/{name}") for name in ("files", "keys"))
+        stale = measure(recorded.join(_files(scan), list(_FILE), "anti").select("file_path"))
+        if stale.broadcastable and stale.count <= _NAMED_PATHS:
+            displaced = keys.where(F.col("file_path").isin(stale.rows.toArrow()["file_path"].to_pylist()))
+        else:
+            displaced = keys.join(stale.rows.hint("broadcast" if stale.broadcastable else "merge"), "file_path", "semi")
+        return displaced.drop("file_path")
+
     def content(self) -> Content:
         return Content(**json.loads(read_text(self.spark, f"{self.folder}/content.json")))
 

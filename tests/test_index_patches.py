@@ -9,8 +9,18 @@ from nearshelf.functions.matrices import nearest_rows
 from nearshelf.jobs import index
 from nearshelf.jobs.index_build import current_index
 from nearshelf.jobs.index_store import StoredIndex
+from nearshelf.sources import manifest
 from nearshelf.sources.tables import LIST_CENTROIDS, PRODUCT_UPDATES, PRODUCTS
-from tests.support import arrow_table, clustered_vectors, stopping_after, tuples, units_of, unnoticed, write_rows
+from tests.support import (
+    arrow_table,
+    clustered_vectors,
+    make_unreadable,
+    stopping_after,
+    tuples,
+    units_of,
+    unnoticed,
+    write_rows,
+)
 from tests.test_retention import remove_reclaimable
 
 DIM = 8
@@ -97,3 +107,21 @@ def test_a_patched_index_takes_changes_and_keeps_its_base_until_it_is_built_whol
     remove_reclaimable(index.expire_index_versions(spark, shop.index, keep=1))
     assert not list(tmp_path.glob("index/patches/*")) and len(list(tmp_path.glob("index/version=*"))) == 1
     shop.check(shop.stored.load())
+
+
+@pytest.mark.parametrize("named_paths", [1000, 0])
+def test_deleted_products_are_found_without_reading_an_id_of_the_unchanged_files(shop, monkeypatch, named_paths):
+    monkeypatch.setattr(manifest, "_NAMED_PATHS", named_paths)
+    make_unreadable(shop.catalog / "bulk")
+    shop.publish(small=[], moved=products([103], seed=1))
+    assert shop.refresh() == "patched"
+    patch = tuples(shop.stored.table("patch"), "row_id", "op")
+    assert patch == [(100, "delete"), (101, "delete"), (102, "delete"), (103, "upsert")]
+
+
+def test_an_index_that_recorded_no_keys_compares_all_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(manifest.Manifest, "record_keys", lambda *_: None)
+    shop = Shop(spark, tmp_path)
+    shop.publish(small=products([101, 200], seed=1))
+    assert shop.refresh() == "patched"
+    shop.check(shop.stored.load())
