@@ -13,7 +13,7 @@ from nearshelf.functions.vectors import to_distance
 from nearshelf.jobs import Results
 from nearshelf.jobs.index_build import BuildSettings, build_index, current_index, file_index, refreshed_index
 from nearshelf.jobs.index_store import StoredIndex
-from nearshelf.operators import clustering, updates
+from nearshelf.operators import clustering, list_index, updates
 from nearshelf.operators.list_index import ann_top_k, file_products, indexed_exact_top_k
 from nearshelf.operators.rebalancing import split_lists
 from nearshelf.operators.search import enrich_products
@@ -77,7 +77,7 @@ def sync_ann_index(
 def refresh_ann_index(spark: SparkSession, products_path: str, index_dir: str, max_changed: float = 0.05) -> Results:
     """Bring a stored index in line with a catalog of which a few files were added, replaced or removed.
 
-    Only the embeddings of those files are read, and only their products are stored, as a patch. Searches
+    Only those files have a column read, and only their products are stored, as a patch. Searches
     then find that the index matches, and do not rebuild it. If more than the share ``max_changed`` of the
     catalog differs from the last whole build, this job does. Either way the catalog alone decides what
     the index holds, and a stream of upserts files its feed again.
@@ -97,6 +97,23 @@ def search_index_exactly(
     return {"hits": write_new(indexed_exact_top_k(queries, stored.load(), k, dim), f"{out_dir}/hits")}
 
 
+def search_index_by_radius(
+    spark: SparkSession, queries_path: str, index_dir: str, out_dir: str, min_similarity: float = 0.6
+) -> Results:
+    """Store every product within a similarity of each saved query, reading only the lists that reach that far."""
+    stored = StoredIndex.open(spark, index_dir)
+    queries, dim = SAVED_QUERIES.read(spark, queries_path), stored.notes["settings"]["dim"]
+    hits = list_index.indexed_radius_search(queries, stored.load(), min_similarity, dim)
+    return {"hits": write_new(hits, f"{out_dir}/hits")}
+
+
+def search_index_prefiltered(spark: SparkSession, queries_path: str, index_dir: str, out_dir: str) -> Results:
+    """Store each saved query's true best products above its own price floor, from the lists that may hold one."""
+    stored = StoredIndex.open(spark, index_dir)
+    queries, dim = SAVED_QUERIES.read(spark, queries_path), stored.notes["settings"]["dim"]
+    return {"hits": write_new(list_index.indexed_prefiltered_search(queries, stored.load(), dim), f"{out_dir}/hits")}
+
+
 def assign_index_lists(
     spark: SparkSession, products_path: str, centroids_path: str, index_dir: str, dim: int = DIM
 ) -> StoredIndex:

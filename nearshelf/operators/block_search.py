@@ -47,6 +47,25 @@ def blocks_in_reach(queries: DataFrame, blocks: DataFrame) -> DataFrame:
     return similarity_join(asking, offered, Match(at_least=-_ROUNDING)).drop("similarity")
 
 
+def _near_blocks(queries: DataFrame, blocks: DataFrame, block: str, by: str) -> DataFrame:
+    """Add to the queries the blocks in reach as ``near``, and drop those that have none."""
+    reached = blocks_in_reach(queries.select(by, "vector", "floor"), blocks)
+    return queries.join(reached.groupBy(by).agg(F.collect_list(block).alias("near")).hint("shuffle_hash"), by)
+
+
+def close_matches_in_blocks(
+    queries: DataFrame, blocks: DataFrame, items: DataFrame, match: Match, by: str = "query_id"
+) -> DataFrame:
+    """Each query's ranked items of all blocks whose similarity is ``match.at_least`` or more.
+
+    That floor is known from the start, so the items are scanned once, and only in the blocks in reach.
+    """
+    floor = F.col(match.at_least) if isinstance(match.at_least, str) else F.lit(float(match.at_least))
+    near = _near_blocks(checkpoint(queries.withColumn("floor", floor)), blocks, match.within, by)
+    probing = near.select(*queries.columns, F.sort_array("near").alias("probes"))
+    return rank_matches(similarity_join(probing, items, match), match, by)
+
+
 def top_matches_in_blocks(
     queries: DataFrame,
     blocks: DataFrame,
@@ -57,16 +76,15 @@ def top_matches_in_blocks(
 ) -> DataFrame:
     """Each query's ranked ``match.k`` best of all items, whose column ``match.within`` names their block.
 
-    ``queries`` has ``by``, ``vector``, and as ``probes`` the blocks to score first. ``blocks`` has
-    each block's name, its centre as ``vector``, and the ``least_similarity`` of an item to that.
+    ``queries`` has ``by``, ``vector``, as ``probes`` the blocks to score first, and whatever the match's
+    filters need. ``blocks`` has each block's name, its centre as ``vector``, and the ``least_similarity``
+    of an item to that.
     """
     queries, block = checkpoint(queries), match.within
     first = checkpoint(rank_matches(join(queries, items, match), match, by))
     floors = first.where(f"rank = {match.k}").selectExpr(by, "similarity AS floor")
     asking = checkpoint(queries.join(floors.hint("shuffle_hash"), by, "left").fillna(-1.0, "floor"))
-    near = blocks_in_reach(asking.drop("probes"), blocks).groupBy(by).agg(F.collect_list(block).alias("near"))
-    unsettled = asking.join(near.hint("shuffle_hash"), by).selectExpr(
-        by, "vector", "floor", "sort_array(array_except(near, probes)) AS probes"
-    )
+    near = _near_blocks(asking, blocks, block, by)
+    unsettled = near.withColumn("probes", F.expr("sort_array(array_except(near, probes))")).drop("near")
     second = join(unsettled.where("size(probes) > 0"), items, replace(match, at_least="floor"))
     return rank_matches(first.drop("rank").unionByName(second.drop("floor")), match, by)

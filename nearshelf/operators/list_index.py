@@ -19,7 +19,7 @@ from nearshelf.functions.pair_filters import above_min_price, in_wanted_category
 from nearshelf.functions.scalars import price_above
 from nearshelf.functions.scoring import Match
 from nearshelf.functions.vectors import to_distance
-from nearshelf.operators.block_search import top_matches_in_blocks
+from nearshelf.operators.block_search import close_matches_in_blocks, top_matches_in_blocks
 from nearshelf.operators.catalog import DETAILS
 from nearshelf.operators.clustering import Centroids, nearest_lists
 from nearshelf.operators.joins import lookup_join
@@ -113,19 +113,47 @@ def ann_top_k(
     return hits.select("query_id", "rank", "row_id", to_distance(F.col("similarity")).alias("distance"))
 
 
+def _blocks(index: ListIndex) -> DataFrame:
+    radii = list_radii(index.radii).withColumnRenamed("similarity", "least_similarity")
+    return index.centroids.table.join(radii, "list_id")
+
+
+def _exact_matches(vectors: DataFrame, index: ListIndex, match: Match, *keep: str) -> DataFrame:
+    probing = nearest_lists(vectors, index.centroids, index.n_probe, "query_id").select(*vectors.columns, "probes")
+    members = index.members.select("row_id", "list_id", *keep, "vector")
+    return top_matches_in_blocks(probing, _blocks(index), members, replace(match, within="list_id"))
+
+
 def indexed_exact_top_k(queries: DataFrame, index: ListIndex, k: int = TOP_K, dim: int = DIM) -> DataFrame:
     """Exactly each query's ``k`` most similar products, without reading the lists that cannot hold one.
 
     The tighter the lists, the more are skipped. At worst this is a full scan after a small one.
     """
-    match = Match(k, within="list_id")
-    probing = nearest_lists(query_vectors(queries, dim=dim), index.centroids, index.n_probe, "query_id")
-    radii = list_radii(index.radii).withColumnRenamed("similarity", "least_similarity")
-    blocks, members = index.centroids.table.join(radii, "list_id"), index.members.select("row_id", "list_id", "vector")
-    hits = top_matches_in_blocks(probing.select("query_id", "vector", "probes"), blocks, members, match)
+    hits = _exact_matches(query_vectors(queries, dim=dim), index, Match(k))
     return hits.select("query_id", "rank", "row_id", "similarity")
 
 
+def indexed_prefiltered_search(queries: DataFrame, index: ListIndex, dim: int = DIM) -> DataFrame:
+    """Exactly each query's own ``top_k`` best products above its own ``min_price``, from the lists in reach.
+
+    Only products that pass the filter narrow the reach, so a stricter filter reads more lists.
+    """
+    length = F.coalesce("top_k", F.lit(TOP_K)).alias("top_k")
+    asking = query_vectors(queries, own_min_price(), length, dim=dim).where("top_k >= 1")
+    hits = _exact_matches(asking, index, Match("top_k", where=(above_min_price,)), "price")
+    return hits.select("query_id", "rank", "row_id", "price", "similarity")
+
+
+def indexed_radius_search(
+    queries: DataFrame, index: ListIndex, min_similarity: float = 0.6, dim: int = DIM
+) -> DataFrame:
+    """Every product at least ``min_similarity`` close to a query, ranked, from the lists that reach that close."""
+    match = Match(at_least=min_similarity, within="list_id")
+    members = index.members.select("row_id", "list_id", "vector")
+    hits = close_matches_in_blocks(query_vectors(queries, dim=dim), _blocks(index), members, match)
+    return hits.select("query_id", "row_id", "rank", "similarity")
+
+
 def recommend_ann(
     queries: DataFrame,
     index: ListIndex,

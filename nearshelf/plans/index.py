@@ -50,6 +50,20 @@ def indexed_exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.search_index_exactly(spark, SAVED_QUERIES.path(data_dir), f"{folder}/index", folder)["hits"]
 
 
+def indexed_radius_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product at least 0.6 similar to a saved query, from those lists of an index that reach that close."""
+    folder = scratch_folder(spark)
+    jobs.build_ann_index(spark, PRODUCTS.path(data_dir), f"{folder}/index")
+    return jobs.search_index_by_radius(spark, SAVED_QUERIES.path(data_dir), f"{folder}/index", folder)["hits"]
+
+
+def indexed_prefiltered_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved query's true best products under its own price floor and list length, from the lists in reach."""
+    folder = scratch_folder(spark)
+    jobs.build_ann_index(spark, PRODUCTS.path(data_dir), f"{folder}/index")
+    return jobs.search_index_prefiltered(spark, SAVED_QUERIES.path(data_dir), f"{folder}/index", folder)["hits"]
+
+
 def recommend_ann(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every text request, the first ten sellable ones of its twenty approximate nearest products."""
     folder = scratch_folder(spark)

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from nearshelf.functions.bounds import CellBounds
 from nearshelf.functions.matrices import nearest_rows
-from nearshelf.jobs.index import build_ann_index, search_index_exactly, update_index_lists
+from nearshelf.jobs.index import (
+    build_ann_index,
+    search_index_by_radius,
+    search_index_exactly,
+    search_index_prefiltered,
+    update_index_lists,
+)
 from nearshelf.operators.block_search import blocks_in_reach
 from nearshelf.operators.clustering import Centroids, learn_centroids, nearest_lists
 from nearshelf.operators.vectors import product_vectors
@@ -94,3 +100,31 @@ def test_exact_search_reads_only_the_lists_in_reach_and_sees_stored_changes(spar
     feed = [row | stamp | {"update_id": row["row_id"]} for row in numbered(grown)[len(vectors) :]]
     update_index_lists(spark, write_rows(tmp_path, PRODUCT_UPDATES, feed), folder)
     check(np.vstack([asking, strays + strays[::-1]]), grown, "after changes")
+
+
+def test_radius_and_prefiltered_searches_read_only_the_lists_in_reach(spark, tmp_path):
+    vectors, asking = clustered_vectors(600, 6, 32, 0.2), clustered_vectors(12, 6, 32, 0.2, seed=1)[::6]
+    products = write_rows(tmp_path, PRODUCTS, [row | {"price": float(row["row_id"])} for row in numbered(vectors)])
+    stored = build_ann_index(spark, products, f"{tmp_path}/index", folder_per_list=True, dim=32)
+    options = [{"top_k": 2, "min_price": 300.0}, {}]
+    queries = [row | own for row, own in zip(numbered(asking, "query_id", "query_vec"), options)]
+    paths = write_rows(tmp_path, SAVED_QUERIES, queries), stored.index_dir
+    scores = np.round(units_of(asking) @ units_of(vectors).T, 9)
+
+    def within(floor):
+        hits = search_index_by_radius(spark, *paths, f"{tmp_path}/within {floor}", floor)["hits"]
+        return tuples(hits, "query_id", "row_id")
+
+    assert within(-0.1) == list(zip(*np.nonzero(scores >= -0.1)))
+    other_topics = stored.table("lists").groupBy("list_id").agg(F.expr("min(row_id % 6) AS topic")).where("topic > 0")
+    skipped = other_topics.collect()
+    for row in skipped:
+        for path in data_files(f"{stored.folder}/lists/list_id={row.list_id}"):
+            make_unreadable(path)
+    on_the_border = float(np.sort(scores[0])[-30])
+    assert within(on_the_border) == list(zip(*np.nonzero(scores >= on_the_border))) and len(skipped) > 12
+
+    hits = search_index_prefiltered(spark, *paths, f"{tmp_path}/filtered")["hits"]
+    first, second = ranking(scores)
+    expected = [*first[first > 300][:2], *second[second > 20][:10]]
+    assert [row_id for *_, row_id in tuples(hits, "query_id", "rank", "row_id")] == expected
