@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nearshelf.defaults import CATALOG_SIZE, DIM, SEED
 from nearshelf.functions.vectors import is_usable, vector_status
 from nearshelf.jobs import Results
+from nearshelf.jobs.feeds import Feed
 from nearshelf.jobs.release_store import ReleaseStore
 from nearshelf.operators import catalog, packed, releases, updates
 from nearshelf.operators.catalog import DETAILS
@@ -147,8 +148,9 @@ def merge_product_updates(
     """Apply a feed of upserts and deletes, as a new version of the catalog in the output folder.
 
     The first run starts from the snapshot and later ones from the last finished version, which stays
-    readable whatever becomes of the merge. They rewrite only the hash buckets that their feed touches.
-    Of a feed that holds many days, a run can take those ``since`` one and ``before`` another.
+    readable whatever becomes of the merge. They rewrite only the hash buckets in which an update wins, so
+    repeated and late ones copy nothing. Of a feed that holds many days, a run can take those ``since``
+    one and ``before`` another.
     """
     versions = BucketTable(spark, f"{out_dir}/catalog", rows_per_bucket=rows_per_bucket)
     feed, version = PRODUCT_UPDATES.read(spark, updates_path), versions.count()
@@ -161,10 +163,35 @@ def merge_product_updates(
         snapshot = PRODUCTS.read(spark, products_path)
         versions.replace(updates.merge_changes(updates.as_changes(snapshot), feed), snapshot.count())
     else:
-        versions.rewrite(feed.where(updates.KNOWN_OP), lambda state: updates.merge_changes(state, feed))
+        winners = Feed.for_catalog(versions, feed).winners
+        versions.rewrite(winners, lambda state: updates.merge_changes(state, winners))
     return {"catalog": updates.live_products(versions.read()), "quarantine": quarantine}
 
 
+def restore_catalog_version(spark: SparkSession, merged_dir: str, version: int) -> Results:
+    """Roll a merged catalog back, or forward again, to any version that has not expired, without copying a row.
+
+    That version is repeated as the next one, so history stays whole. Updates that were merged after it
+    count as never seen: a feed that still holds them brings them back.
+    """
+    versions = BucketTable(spark, f"{merged_dir}/catalog")
+    versions.restore(version)
+    summary = spark.sql("SELECT ? AS restored, ? AS version", [version, versions.count() - 1])
+    return {"catalog": updates.live_products(versions.read()), "summary": summary}
+
+
+def enrich_hits_from_version(
+    spark: SparkSession, hits_path: str, merged_dir: str, out_dir: str, version: int | None = None
+) -> Results:
+    """Attach details as one version of a merged catalog has them to any table with a ``row_id``, as a new table.
+
+    Only the buckets of the hits are read. Hits on products that the version lacks or has deleted are dropped.
+    """
+    hits = spark.read.parquet(hits_path)
+    state = BucketTable(spark, f"{merged_dir}/catalog").around(hits.selectExpr("bigint(row_id) AS row_id"), version)
+    return {"hits": write_new(enrich_products(hits, updates.live_products(state)), f"{out_dir}/enriched_hits")}
+
+
 def diff_catalog_versions(
     spark: SparkSession, merged_dir: str, out_dir: str, old: int | None = None, new: int | None = None, dim: int = DIM
 ) -> Results:

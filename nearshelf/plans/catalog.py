@@ -135,16 +135,28 @@ def merge_product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("row_id", *DETAILS, norm, "update_id")
 
 
-def diff_catalog_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the newest day of updates changes in the stored catalog, read from the buckets that it rewrote."""
+def _merged_with_newest_day_apart(spark: SparkSession, data_dir: str) -> str:
+    """A merged catalog whose version 0 has all updates but the newest day's, and version 1 those too."""
     paths, folder = (PRODUCTS.path(data_dir), PRODUCT_UPDATES.path(data_dir)), scratch_folder(spark)
     feed = PRODUCT_UPDATES.load(spark, data_dir).where(updates.KNOWN_OP)
     (newest,) = feed.selectExpr("max(date(changed_at))").first()
     jobs.merge_product_updates(spark, *paths, folder, before=newest)
     jobs.merge_product_updates(spark, *paths, folder, since=newest)
+    return folder
+
+
+def diff_catalog_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the newest day of updates changes in the stored catalog, read from the buckets that it rewrote."""
+    folder = _merged_with_newest_day_apart(spark, data_dir)
     return jobs.diff_catalog_versions(spark, folder, folder)["differences"]
 
 
+def restore_catalog_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored catalog after the merge of the newest day of updates has been rolled back."""
+    restored = jobs.restore_catalog_version(spark, _merged_with_newest_day_apart(spark, data_dir), 0)["catalog"]
+    return restored.select("row_id", *DETAILS, "update_id")
+
+
 def publish_catalog_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published daily release of the catalog, and how it differs from the one before."""
     paths = PRODUCTS.path(data_dir), PRODUCT_UPDATES.path(data_dir)

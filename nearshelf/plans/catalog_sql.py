@@ -80,6 +80,18 @@ SELECT row_id, product_id, name, category, price,
 FROM merged
 """
 
+PRODUCTS_BEFORE_NEWEST_DAY = """
+WITH known AS (SELECT * FROM product_updates WHERE op IN ('upsert', 'delete')),
+winners AS (
+    SELECT * FROM known WHERE changed_at::DATE < (SELECT max(changed_at::DATE) FROM known)
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY changed_at DESC, update_id DESC) = 1
+)
+SELECT row_id, product_id, name, category, price, NULL::BIGINT AS update_id
+FROM products WHERE row_id NOT IN (SELECT row_id FROM winners)
+UNION ALL
+SELECT row_id, product_id, name, category, price, update_id FROM winners WHERE op = 'upsert'
+"""
+
 EMBEDDING_DRIFT = f"""
 WITH versions AS MATERIALIZED (
     SELECT row_id, NULL AS changed_at, NULL AS update_id, embedding FROM products WHERE {usable("embedding")}
