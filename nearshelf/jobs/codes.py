@@ -9,29 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from nearshelf.defaults import DIM, SEED, TOP_K
 from nearshelf.functions.vectors import has_direction
 from nearshelf.jobs import Results
-from nearshelf.jobs.feeds import Feed
+from nearshelf.jobs.code_store import StoredCodes, write_codes
 from nearshelf.jobs.index_store import StoredIndex
-from nearshelf.operators.clustering import Centroids
-from nearshelf.operators.code_search import CodeIndex, search_codes
-from nearshelf.operators.code_updates import apply_code_changes, code_changes
+from nearshelf.operators.code_search import search_codes
 from nearshelf.operators.compression import codewords, pack_codes, train_codebooks
 from nearshelf.operators.list_index import ListIndex
 from nearshelf.operators.vectors import extract_vectors, on_all_cores
 from nearshelf.sources.keyed import KeyedTable
 from nearshelf.sources.ledger import Ledger
-from nearshelf.sources.storage import cached, checkpoint, concurrently, write_new
-from nearshelf.sources.tables import PRODUCTS, SAVED_QUERIES
-
-
-def _stored_codes(spark: SparkSession, index_dir: str) -> CodeIndex:
-    folder, notes = Ledger(spark, index_dir).last()
-    books = codewords(spark.read.parquet(f"{folder}/codebooks"), notes["slices"], notes["dim"])
-    vectors = KeyedTable.open(spark, f"{folder}/vectors")
-    index = CodeIndex(books, spark.read.parquet(f"{folder}/codes"), vectors, notes["products"])
-    if "n_probe" not in notes:
-        return index
-    centroids = Centroids.of(spark.read.parquet(f"{folder}/centroids"), dim=notes["dim"])
-    return replace(index, centroids=centroids, n_probe=notes["n_probe"])
+from nearshelf.sources.storage import cached, concurrently, write_new
+from nearshelf.sources.tables import PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES
 
 
 def _store_codes(
@@ -42,17 +29,16 @@ def _store_codes(
         cached(on_all_cores(usable).where(has_direction("vector"))) as directed,
         versions.next_step(slices=slices, dim=dim, products=directed.count()) as (folder, notes),
     ):
-        vectors = directed.select("row_id", "vector")
+        notes["build"], vectors = versions.count(), directed.select("row_id", "vector")
         codebooks = train_codebooks(directed, slices, seed=seed, dim=dim)
         codes = pack_codes(directed, codewords(codebooks, slices, dim))
         if lists is not None:
-            notes["n_probe"], codes = lists.n_probe, codes.hint("rebalance", "list_id").sortWithinPartitions("list_id")
+            notes["n_probe"] = lists.n_probe
             write_new(lists.centroids.table.selectExpr("list_id", "vector AS centroid"), f"{folder}/centroids")
         return concurrently(
             usable.sparkSession,
             codebooks=lambda: write_new(codebooks, f"{folder}/codebooks"),
-            # Every search scans this table, in which ids and lengths would otherwise take a seventh.
-            codes=lambda: write_new(codes, f"{folder}/codes", "zstd"),
+            codes=lambda: write_codes(codes, folder),
             vectors=lambda: KeyedTable.write(vectors, f"{folder}/vectors", notes["products"]).rows,
         )
 
@@ -85,26 +71,17 @@ def update_code_index(spark: SparkSession, updates_path: str, index_dir: str) ->
 
     Only the feed's products are encoded and filed, by the stored codebooks and centroids. ``changes``
     has the ``squared_error`` of each new code; build the index anew once that grows from feed to feed.
-    The version is written whole. Feeds may overlap and come in any order; one that brings nothing new
-    makes no version.
+    They are stored as a layer on top of the larger ones, which are shared and not written again. Feeds
+    may overlap and come in any order; one that brings nothing new makes no version.
     """
-    versions, index = Ledger(spark, index_dir), _stored_codes(spark, index_dir)
-    (earlier, built), feed = versions.last(), Feed.pending(versions, updates_path)
-    changes = checkpoint(code_changes(feed.winners, index))
-    report = changes.select("row_id", "change", "squared_error")
-    if feed.ids.count == 0:
-        return versions.published() | {"changes": report}
-    codes, vectors = apply_code_changes(index, changes)
-    with versions.next_step(**built) as (folder, notes):
-        feed.record(folder)
-        write_new(spark.read.parquet(f"{earlier}/codebooks"), f"{folder}/codebooks")
-        if index.centroids is not None:
-            write_new(spark.read.parquet(f"{earlier}/centroids"), f"{folder}/centroids")
-            codes = codes.hint("rebalance", "list_id").sortWithinPartitions("list_id")
-        notes["products"] = write_new(codes, f"{folder}/codes", "zstd").count()
-        KeyedTable.write(vectors, f"{folder}/vectors", notes["products"])
-        write_new(report, f"{folder}/changes")
-    return versions.published()
+    changes = StoredCodes.open(spark, index_dir).merge(PRODUCT_UPDATES.read(spark, updates_path))
+    return StoredCodes.open(spark, index_dir).tables | {"changes": changes}
+
+
+def compact_code_index(spark: SparkSession, index_dir: str) -> Results:
+    """Fold the layers of a code index into one, so that searches no longer skip the codes that were replaced."""
+    StoredCodes.open(spark, index_dir).compact()
+    return StoredCodes.open(spark, index_dir).tables
 
 
 def search_vector_codes(
@@ -122,7 +99,7 @@ def search_vector_codes(
     unless the index has lists, of which ``n_probe`` are scanned. The hits are stored if an output
     folder is named, which must not hold earlier ones.
     """
-    index = _stored_codes(spark, index_dir)
+    index = StoredCodes.open(spark, index_dir).load()
     index = index if n_probe is None else replace(index, n_probe=n_probe)
     hits = search_codes(SAVED_QUERIES.read(spark, queries_path), index, k, shortlist)
     hits = write_new(hits, f"{out_dir}/hits") if out_dir else hits

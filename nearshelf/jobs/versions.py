@@ -1,4 +1,4 @@
-"""A job for every output folder whose versions share nothing with each other."""
+"""A job for every output folder whose versions are made of whole folders."""
 
 from __future__ import annotations
 
@@ -13,7 +13,8 @@ def expire_versions(spark: SparkSession, out_dir: str, keep: int = 2) -> Results
     """Expire all but the newest versions in a folder, and list the folders that this frees. Nothing is deleted.
 
     This is for published and packed catalogs, serving tables, product lookups, graph and code indexes,
-    and text models. Merged catalogs, releases and list indexes have jobs of their own, and are refused.
+    and text models. A kept version keeps the layers beneath it. Merged catalogs, releases and list indexes
+    have jobs of their own, and are refused.
     """
     versions = Ledger(spark, out_dir)
     _, notes = versions.last()

@@ -21,12 +21,12 @@ from nearshelf.defaults import TOP_K
 from nearshelf.functions.scoring import Block, Cosine, Match, check_k
 from nearshelf.functions.vectors import cosine_similarity
 from nearshelf.operators.clustering import Centroids, nearest_lists
-from nearshelf.operators.joins import keyed_join, lookup_join
+from nearshelf.operators.joins import lookup_join
+from nearshelf.operators.layers import Layers
 from nearshelf.operators.list_index import complete_short_lists, widening
 from nearshelf.operators.ordering import first_rows
 from nearshelf.operators.search import query_vectors
 from nearshelf.operators.similarity_join import top_matches
-from nearshelf.sources.keyed import KeyedTable
 from nearshelf.sources.storage import Measured, measure
 
 _SHORTEST_DEFAULT = 100
@@ -43,7 +43,7 @@ class CodeIndex:
 
     books: np.ndarray
     codes: DataFrame
-    vectors: KeyedTable
+    vectors: Layers
     size: int
     centroids: Centroids | None = None
     n_probe: int = 1
@@ -111,7 +111,7 @@ def search_codes(queries: DataFrame, index: CodeIndex, k: int = TOP_K, shortlist
     if shortlist < k:
         raise ValueError(f"a shortlist of {shortlist} cannot give {k} products")
     vectors = measure(query_vectors(queries, dim=index.dim))
-    fetched = keyed_join(shortlists(vectors, index, shortlist, k), index.vectors).withColumnRenamed("vector", "product")
+    fetched = index.vectors.fetch(shortlists(vectors, index, shortlist, k)).withColumnRenamed("vector", "product")
     scored = lookup_join(fetched, vectors, ["query_id"]).select(
         "query_id", "row_id", "shortlist_rank", cosine_similarity("vector", "product").alias("similarity")
     )

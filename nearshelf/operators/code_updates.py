@@ -9,9 +9,7 @@ from nearshelf.functions.vectors import has_direction
 from nearshelf.operators.clustering import nearest_lists
 from nearshelf.operators.code_search import CodeIndex
 from nearshelf.operators.compression import encode
-from nearshelf.operators.joins import keyed_join, without
 from nearshelf.operators.vectors import extract_vectors
-from nearshelf.sources.storage import measure
 
 _AS_BYTES = "unhex(array_join(transform(codes, code -> lpad(hex(code), 2, '0')), ''))"
 
@@ -30,7 +28,7 @@ def code_changes(winners: DataFrame, index: CodeIndex) -> DataFrame:
     if index.centroids is not None:
         arriving = nearest_lists(arriving, index.centroids).select("row_id", "list_id", "vector")
     coded = encode(arriving.withColumn("whole", F.col("vector")), index.books).withColumn("codes", F.expr(_AS_BYTES))
-    stored = keyed_join(winners.select("row_id"), index.vectors).withColumnRenamed("vector", "stored")
+    stored = index.vectors.fetch(winners.select("row_id")).withColumnRenamed("vector", "stored")
     change = """CASE WHEN stored IS NULL THEN IF(vector IS NULL, 'ignored', 'added') WHEN vector IS NULL THEN 'removed'
                      WHEN vector != stored THEN 'moved' ELSE 'kept' END"""
     return (
@@ -40,13 +38,3 @@ def code_changes(winners: DataFrame, index: CodeIndex) -> DataFrame:
         .withColumn("change", F.expr(change))
         .drop("stored")
     )
-
-
-def apply_code_changes(index: CodeIndex, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The index's codes and its full vectors after ``code_changes``, which are read several times."""
-    touched, arriving = measure(changes.select("row_id")), changes.where("vector IS NOT NULL")
-
-    def merged(stored: DataFrame) -> DataFrame:
-        return without(stored, touched).unionByName(arriving.select(*stored.columns))
-
-    return merged(index.codes), merged(index.vectors.rows)

@@ -93,7 +93,7 @@ class Ledger:
 
     def folders(self, step: int) -> list[str]:
         """All that a finished step wrote, or needs for the table to be read as it then stood."""
-        return [self.folder_of(step)]
+        return [*(f"{self.folder}/{name}" for name in self.notes(step).get("beneath", ())), self.folder_of(step)]
 
     def write(self, step: int, rows: DataFrame, **notes: object) -> None:
         """Store ``rows`` as one step and finish it."""
