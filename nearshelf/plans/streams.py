@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearshelf.functions.vectors import l2_norm
+from nearshelf.jobs.codes import build_code_index
 from nearshelf.jobs.index import assign_index_lists
+from nearshelf.operators.catalog import DETAILS
 from nearshelf.sources.storage import scratch_folder
 from nearshelf.sources.tables import (
     LATENCY_SAMPLES,
@@ -58,6 +61,22 @@ def stream_index_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.lookup.select("row_id", "price", "update_id").join(lists, "row_id", "left")
 
 
+def stream_catalog_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every surviving product with its last update, after the stored catalog has taken the stream of changes."""
+    paths = PRODUCTS.path(data_dir), PRODUCT_UPDATES.path(data_dir)
+    merged = catalog.stream_catalog_merges(spark, *paths, scratch_folder(spark))["catalog"]
+    return merged.select("row_id", *DETAILS, "update_id")
+
+
+def stream_code_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's size of code and length of full vector, after stored codes have taken the stream of changes."""
+    folder = scratch_folder(spark)
+    build_code_index(spark, PRODUCTS.path(data_dir), folder)
+    stored = catalog.stream_code_upserts(spark, PRODUCT_UPDATES.path(data_dir), folder)
+    sizes = stored["codes"].selectExpr("row_id", "octet_length(codes) AS code_bytes")
+    return sizes.join(stored["vectors"].select("row_id", l2_norm("vector").alias("norm")), "row_id", "full")
+
+
 def stream_running_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved query's ten best sellable products, once the whole catalog has arrived."""
     paths = PRODUCTS.path(data_dir), SAVED_QUERIES.path(data_dir)

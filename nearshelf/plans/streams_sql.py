@@ -3,6 +3,7 @@
 from nearshelf.plans.shared_sql import (
     ASKING,
     LISTS_OF_BOTH_CATALOGS,
+    MERGED_CATALOG,
     PRICED,
     REQUESTS,
     SAMPLES,
@@ -11,6 +12,7 @@ from nearshelf.plans.shared_sql import (
     TEXT_LISTS,
     THROUGHPUT,
     cosine,
+    norm,
     usable,
 )
 
@@ -46,6 +48,16 @@ WITH {LISTS_OF_BOTH_CATALOGS}
 SELECT row_id, price, update_id, list_id FROM merged LEFT JOIN (SELECT * FROM filed WHERE era = 'new') USING (row_id)
 """
 
+SURVIVING_PRODUCTS = f"""
+WITH {MERGED_CATALOG} SELECT row_id, product_id, name, category, price, update_id FROM merged
+"""
+
+CODED_PRODUCTS = f"""
+WITH {MERGED_CATALOG}
+SELECT row_id, 48 AS code_bytes, {norm("embedding")} AS norm
+FROM merged WHERE {usable("embedding")} AND len(list_filter(embedding, lambda x: x != 0)) > 0
+"""
+
 BEST_SELLABLE_PRODUCTS = f"""
 WITH {SCORES}
 SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY place)::INT AS rank, row_id, product_id, similarity

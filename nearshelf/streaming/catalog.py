@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from nearshelf.defaults import DIM, MIN_PRICE, TOP_K
 from nearshelf.functions.scoring import Match
+from nearshelf.jobs import Results
+from nearshelf.jobs.code_store import StoredCodes
+from nearshelf.jobs.feeds import Feed
 from nearshelf.jobs.index_store import StoredIndex
 from nearshelf.operators import search, updates
 from nearshelf.operators.catalog import filter_min_price
 from nearshelf.operators.ordering import distinct_rows
 from nearshelf.operators.similarity_join import rank_matches, similarity_join
 from nearshelf.operators.vectors import product_vectors
+from nearshelf.sources.buckets import ROWS_PER_BUCKET, BucketTable
 from nearshelf.sources.ledger import Ledger
-from nearshelf.sources.storage import checkpoint
+from nearshelf.sources.storage import checkpoint, list_folder, read_folders
 from nearshelf.sources.tables import PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES
-from nearshelf.streaming.runner import Output, Pace, run_stream
+from nearshelf.streaming.runner import Output, Pace, run_batches, run_stream
 
 QUARANTINE = Output("quarantine", view=lambda rows: rows.dropDuplicates(["update_id"]))
 BEST_PRODUCTS = Output("best_products", Ledger)
@@ -60,6 +66,69 @@ def _file_changes(index: StoredIndex, feed: DataFrame, pace: Pace) -> None:
     run_stream(feed, index.streamed_changes, changes, pace)
 
 
+def _merge_batches(feed: DataFrame, folder: str, merge: Callable[[DataFrame], object], pace: Pace) -> DataFrame:
+    """Give each micro-batch to a ``merge`` that ignores what it has seen, and return the updates set aside so far."""
+    spark, rejects = feed.sparkSession, f"{folder}/rejected_updates"
+
+    def store(batch: DataFrame, _: int) -> None:
+        arrived = checkpoint(batch)
+        if not (unknown := updates.unknown_updates(arrived)).isEmpty():
+            unknown.write.parquet(rejects, mode="append")
+        merge(arrived)
+
+    run_batches(feed, folder, store, pace)
+    written = [rejects] if list_folder(spark, rejects) else []
+    return read_folders(spark, PRODUCT_UPDATES.schema, written).dropDuplicates(["update_id"])
+
+
+def stream_catalog_merges(
+    spark: SparkSession,
+    products_path: str,
+    updates_path: str,
+    out_dir: str,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    pace: Pace = Pace(),
+) -> Results:
+    """Keep a merged catalog current from changes that arrive in any order, with one version per micro-batch.
+
+    The first start stores the snapshot, unless the folder holds a merged catalog already. A batch rewrites
+    only the hash buckets in which one of its updates wins. One without such an update, like a batch that
+    is offered again after a stop, makes no version. No other job may add versions while the stream runs.
+    """
+    versions = BucketTable(spark, f"{out_dir}/catalog", rows_per_bucket=rows_per_bucket)
+    if versions.count() == 0:
+        snapshot = PRODUCTS.read(spark, products_path)
+        versions.replace(updates.as_changes(snapshot), snapshot.count())
+
+    def merge(batch: DataFrame) -> None:
+        feed = Feed.for_catalog(versions, batch)
+        if feed.ids.count:
+            versions.rewrite(feed.winners, lambda state: updates.merge_changes(state, feed.winners))
+
+    quarantine = _merge_batches(pace.read(spark, PRODUCT_UPDATES, updates_path), out_dir, merge, pace)
+    return {"catalog": updates.live_products(versions.read()), "quarantine": quarantine}
+
+
+def stream_code_upserts(spark: SparkSession, updates_path: str, index_dir: str, pace: Pace = Pace()) -> Results:
+    """Keep stored product codes current from changes that arrive in any order, with one layer per micro-batch.
+
+    A batch that brings nothing new, like one that is offered again after a stop, makes no version. No other
+    job may add versions while the stream runs. If the index is built anew, a running stream fails with its
+    next batch, and the next start reads the whole feed again.
+    """
+    build = StoredCodes.open(spark, index_dir).build
+    folder = f"{index_dir}/streams/build={build}"
+
+    def merge(batch: DataFrame) -> None:
+        stored = StoredCodes.open(spark, index_dir)
+        if stored.build != build:
+            raise RuntimeError(f"the index in {index_dir} was built anew; start the stream again")
+        stored.merge(batch)
+
+    quarantine = _merge_batches(pace.read(spark, PRODUCT_UPDATES, updates_path), folder, merge, pace)
+    return StoredCodes.open(spark, index_dir).tables | {"quarantine": quarantine}
+
+
 def stream_running_top_k(
     spark: SparkSession,
     products_path: str,

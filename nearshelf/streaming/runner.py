@@ -80,8 +80,15 @@ def run_stream(
         else:
             table.write(number, step(batch, number))
 
+    run_batches(rows, table.folder, store, pace, output_mode)
+
+
+def run_batches(
+    rows: DataFrame, folder: str, store: Callable[[DataFrame, int], None], pace: Pace, output_mode: str = "append"
+) -> None:
+    """Hand each micro-batch to ``store`` at least once, keeping the stream's progress in ``folder``."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{table.folder}/_stream")
+    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_stream")
     # Each partition has a state store of its own for good, so one machine should not get Spark's 200.
     spark, context = rows.sparkSession, rows.sparkSession.sparkContext
     partitions = context.defaultParallelism if context.master.startswith("local") else task_count(spark)
