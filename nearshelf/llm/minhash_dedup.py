@@ -221,6 +221,18 @@ def _components(documents: DataFrame, words: int, sketching: Sketching) -> DataF
     return grouped.selectExpr(*_DOCUMENT, "size", "IF(size = 0, doc_id, lowest) AS component_id")
 
 
+def document_sketches(documents: DataFrame, words: int = SHINGLE_WORDS, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """Per row: ``doc_id``, ``text_hash``, the ``size`` of its set of shingles, and that set's ``sketch``.
+
+    Sets are those of ``minhash_components``, so a text that is null or has no word has an empty sketch.
+    Nothing is shuffled, repeated rows stay, and other columns are ignored.
+    """
+    if words < 1 or sketch_size < 1:
+        raise ValueError("words and sketch_size must be at least 1")
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return _sketched(texts, words, sketch_size).drop("set_id")
+
+
 def minhash_components(
     documents: DataFrame,
     words: int = SHINGLE_WORDS,
