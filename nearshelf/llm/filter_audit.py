@@ -96,6 +96,11 @@ def _per_part(subsets: DataFrame) -> DataFrame:
     return subsets.groupBy("part").agg(F.expr("sort_array(collect_list((subset, survivors))).survivors AS survivors"))
 
 
+def _added_up(subsets: DataFrame, labels: Sequence[str]) -> DataFrame:
+    sums = (F.sum(F.col("survivors")[tally]) for tally in range(len(labels) + 1))
+    return subsets.groupBy("part", "subset").agg(F.array(*sums).alias("survivors"))
+
+
 def _steps(filters: Sequence[str], separator: str) -> Column:
     """Every step of every order: its filter's ``number`` and ``own`` bit, and the subset applied ``before``."""
     steps = [
@@ -144,7 +149,21 @@ def audit_filters(
     A null verdict or label is false, and a null part is the empty string. Repeated rows each count,
     other columns are ignored, and an empty table has no parts and so no rows.
     """
-    survivors = _per_part(subset_survivors(verdicts, filters, part, labels))
+    return _audit(_per_part(subset_survivors(verdicts, filters, part, labels)), filters, labels, separator)
+
+
+def audit_survivors(
+    survivors: DataFrame, filters: Sequence[str], labels: Sequence[str] = (), separator: str = ""
+) -> DataFrame:
+    """Like ``audit_filters``, from stored ``subset_survivors`` of the same filters and labels, in the same order.
+
+    Rows of the same part and subset add up, so a growing corpus has to judge only its new shard. Other
+    columns are ignored, and an empty table has no rows.
+    """
+    return _audit(_per_part(_added_up(survivors, labels)), filters, labels, separator)
+
+
+def _audit(survivors: DataFrame, filters: Sequence[str], labels: Sequence[str], separator: str) -> DataFrame:
     totals = F.array(*(_removed_in_all_orders(1 << number, len(filters)) for number in range(len(filters))))
     before, own, all_filters = F.col("before"), F.col("own"), (1 << len(filters)) - 1
     steps = survivors.withColumn("totals", totals).select("*", F.inline(_steps(filters, separator)))
@@ -175,3 +194,34 @@ def order_costs(verdicts: DataFrame, costs: Mapping[str, float], part: str = "pa
     spent = F.sum(F.col("survivors")[F.col("before")][0] * prices[F.col("number")]).alias("cost")
     cheapest_first = Window.partitionBy("part").orderBy("cost", "filter_order")
     return steps.groupBy("part", "filter_order").agg(spent).withColumn("rank", F.row_number().over(cheapest_first))
+
+
+def failure_patterns(
+    survivors: DataFrame, filters: Sequence[str], labels: Sequence[str] = (), separator: str = ""
+) -> DataFrame:
+    """Per ``part`` and combination of filters, how many documents fail it, zeros included.
+
+    ``failed`` is the combination's names, joined by ``separator``. ``exactly`` counts the documents that
+    fail these filters and no other, ``<label>_exactly`` those of them with the label, and ``at_least``
+    those that fail these whatever else. A filter adds nothing if it is alone in no document's pattern.
+
+    All follows from ``survivors`` by inclusion and exclusion. They count as in ``audit_survivors``.
+    """
+    subsets = range(1 << len(filters))
+
+    def alternating_sum(failed: int, passed: int, tally: int) -> str:
+        terms = (
+            f"{'-' if subset.bit_count() % 2 else '+'} survivors[{subset | passed}][{tally}]"
+            for subset in subsets
+            if subset & failed == subset
+        )
+        return " ".join(terms)
+
+    def pattern(failed: int) -> Column:
+        name, others = separator.join(filters[n] for n in range(len(filters)) if failed >> n & 1), subsets[-1] - failed
+        sums = {"exactly": (others, 0), "at_least": (0, 0)}
+        sums |= {f"{label}_exactly": (others, tally) for tally, label in enumerate(labels, 1)}
+        counts = (F.expr(alternating_sum(failed, *rest)).alias(column) for column, rest in sums.items())
+        return F.struct(F.lit(name).alias("failed"), *counts)
+
+    return _per_part(_added_up(survivors, labels)).select("part", F.inline(F.array(*map(pattern, subsets))))
