@@ -18,9 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from nearshelf.functions.matrices import from_matrix
 from nearshelf.llm.vector_tiles import padded_matrix
+from nearshelf.operators.ordering import first_rows
 from nearshelf.sources.storage import cached
 
 PARTS = 8
@@ -30,6 +32,8 @@ STEPS = 4096
 
 _NO_DISTANCE = np.iinfo(np.int64).max
 _STORED = "shape array<int>, components array<bigint>, steps bigint"
+# Per task and part: the entries in use, and the parts coded worst, each led by its negated squared distance.
+_SURVEY = pa.schema({"part": pa.int64(), "used": pa.list_(pa.int64()), "worst": pa.list_(pa.list_(pa.int64()))})
 
 
 class Nearest(NamedTuple):
@@ -141,6 +145,40 @@ class Codebooks:
         with cached(rows.where(_is_finite(vector)).select(vector.alias("vector"))) as vectors:
             return self._after(rounds, vectors)
 
+    def revived(self, rows: DataFrame, vector_column: str = "embedding") -> Codebooks:
+        """These codebooks with every entry that no vector uses moved to one of the parts that are coded worst.
+
+        Training leaves such entries behind if its first vectors are copies of each other. Moving them makes
+        no vector's error larger, and stored codes of these vectors keep their meaning. Entries are filled in
+        order, with different parts; of equally bad ones the lexicographically lower comes first. Those for
+        which no part with an error is left stay. Rows count as in ``refined``.
+        """
+        parts, entries, length = self.entries.shape
+
+        def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            used, worst = np.zeros((parts, entries), bool), [np.empty((0, length + 1), np.int64)] * parts
+            for batch in batches:
+                for part, (members, nearest) in enumerate(zip(*self._search(batch["vector"]))):
+                    used[part, nearest.entries] = True
+                    flawed = np.column_stack([-nearest.distances, members])[nearest.distances > 0]
+                    worst[part] = np.unique(np.vstack([worst[part], flawed]), axis=0)[:entries]
+            found = {"part": range(parts), "used": map(np.flatnonzero, used), "worst": map(np.ndarray.tolist, worst)}
+            yield pa.record_batch({name: list(values) for name, values in found.items()}, _SURVEY)
+
+        if entries == 0:
+            return self
+        vector = F.col(vector_column)
+        vectors, moved = rows.where(_is_finite(vector)).select(vector.alias("vector")), self.entries.copy()
+        with cached(vectors.mapInArrow(survey, from_arrow_schema(_SURVEY))) as tasks:
+            used = set(map(tuple, tasks.selectExpr("part", "explode(used)").distinct().collect()))
+            offered = tasks.selectExpr("part", "explode(worst) AS flaw").distinct()
+            chosen = first_rows(offered, ["part"], ["flaw"], entries).collect()
+        unused = [[entry for entry in range(entries) if (part, entry) not in used] for part in range(parts)]
+        for row in chosen:
+            if row.rank <= len(unused[row.part]):
+                moved[row.part, unused[row.part][row.rank - 1]] = row.flaw[1:]
+        return replace(self, entries=moved)
+
     def _after(self, rounds: int, vectors: DataFrame) -> Codebooks:
         books = self
         for _ in range(rounds if self.entries.size else 0):

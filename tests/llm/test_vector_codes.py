@@ -107,3 +107,22 @@ def test_vectors_that_do_not_fit_are_errors(spark):
         Codebooks.train(spark.createDataFrame([(1, [1e30])], SCHEMA))
     with pytest.raises(PySparkException, match="at most 1 components"):
         Codebooks(np.zeros((1, 1, 1), int), 1).encode(spark.createDataFrame([(1, [1.0, 2.0])], SCHEMA)).collect()
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_unused_entries_move_to_the_parts_that_are_coded_worst(spark, partitions):
+    vectors = np.vstack([np.zeros((60, 4), int), np.random.default_rng(0).integers(-3, 4, (120, 4))])
+    odd = [(None, None), (1, [nan] * 4), (2, [])]
+    rows = spark.createDataFrame([*enumerate(vectors.astype(float).tolist()), *odd], SCHEMA).repartition(partitions)
+    entries = np.array([[[0, 0], [0, 0], [2, 2], [90, 90], [2, 2]], [[0, 0], [3, 3], [-3, 3], [3, -3], [-3, -3]]])
+    revived = Codebooks(entries, steps=1).revived(with_clashing_columns(rows, "vector", "part"))
+
+    parts, expected = np.unique(vectors[:, :2], axis=0), entries.copy()
+    expected[0, [1, 3, 4]] = parts[np.argsort(-all_distances(parts, entries[0]).min(axis=1), kind="stable")[:3]]
+    assert revived.entries.tolist() == expected.tolist()
+
+
+def test_entries_stay_if_there_is_no_part_to_code_better(spark):
+    books = Codebooks(np.array([[[1], [1], [5]]]), steps=1)
+    for rows in ([], [(1, [1.0]), (1, [1.0])]):
+        assert books.revived(spark.createDataFrame(rows, SCHEMA).coalesce(1)).sha256 == books.sha256
