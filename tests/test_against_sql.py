@@ -38,6 +38,7 @@ STATEMENTS = {
     catalog.filter_min_price: catalog_sql.SELLABLE_PRODUCTS,
     catalog.merge_product_updates: catalog_sql.MERGED_PRODUCTS,
     catalog.diff_catalog_versions: catalog_sql.NEWEST_DAY_DIFFERENCES,
+    catalog.restore_catalog_version: catalog_sql.PRODUCTS_BEFORE_NEWEST_DAY,
     catalog.publish_catalog_releases: catalog_sql.CATALOG_RELEASES,
     catalog.expire_catalog_releases: catalog_sql.RELEASES_AFTER_EXPIRY,
     catalog.embedding_drift: catalog_sql.EMBEDDING_DRIFT,
@@ -60,6 +61,8 @@ STATEMENTS = {
     search.refresh_recommendations: search_sql.RECOMMENDATION_CHANGES,
     search.replay_request_history: search_sql.REPLAYED_REQUESTS,
     index.indexed_exact_top_k: search_sql.NEAREST_PRODUCTS,
+    index.indexed_radius_search: search_sql.PRODUCTS_WITHIN_RADIUS,
+    index.indexed_prefiltered_search: search_sql.PREFILTERED_RECOMMENDATIONS,
     index.assign_index_lists: index_sql.LIST_ASSIGNMENT,
     index.probe_index_lists: index_sql.NEAREST_IN_PROBED_LISTS,
     index.recall_by_probe_count: index_sql.RECALL_BY_PROBE_COUNT,
@@ -98,6 +101,8 @@ STATEMENTS = {
     streams.stream_top_queries: streams_sql.DAILY_TOP_QUERIES,
     streams.stream_request_outcomes: streams_sql.REQUEST_OUTCOMES,
     streams.stream_index_upserts: streams_sql.INDEXED_PRODUCTS,
+    streams.stream_catalog_merges: streams_sql.SURVIVING_PRODUCTS,
+    streams.stream_code_upserts: streams_sql.CODED_PRODUCTS,
     streams.stream_running_top_k: streams_sql.BEST_SELLABLE_PRODUCTS,
     streams.stream_query_alerts: streams_sql.QUERY_ALERTS,
     streams.stream_latency_windows: streams_sql.LATENCY_WINDOWS,
