@@ -67,3 +67,15 @@ def test_similar_walks_share_the_nodes_that_they_fetch(spark, limits, sent):
     with limits(broadcast_bytes=100_000, tile_rows=256):
         walk_topics(spark, clustered_vectors(12_000, 4, DIM, 0.2, seed=1), beam=1)
     assert 400 <= sum(count for count in sent if count != 12_000) < 2 * 400
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        neighbours.variant_pairs,
+    ],
+)
+def test_a_self_join_does_not_send_a_vector_to_each_list_that_it_probes(spark, sent, operator):
+    products = frame(spark, PRODUCTS, product_rows(clustered_vectors(2500, 5, DIM, 0.3)))
+    assert operator(products, dim=DIM).count() > 0
+    assert 2500 <= sum(sent) < 2.5 * 2500
