@@ -80,3 +80,8 @@ def test_a_self_join_does_not_send_a_vector_to_each_list_that_it_probes(spark, s
     products = frame(spark, PRODUCTS, product_rows(clustered_vectors(2500, 5, DIM, 0.3)))
     assert operator(products, dim=DIM).count() > 0
     assert 2500 <= sum(sent) < 2.5 * 2500
+
+
+def test_few_walks_score_nodes_where_they_are_stored(spark, sent):
+    walk_topics(spark, clustered_vectors(12, 4, DIM, 0.2, seed=1), beam=400)
+    assert max(sent) == 12
