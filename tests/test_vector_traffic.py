@@ -74,6 +74,7 @@ def test_similar_walks_share_the_nodes_that_they_fetch(spark, limits, sent):
     [
         neighbours.variant_pairs,
         neighbours.similar_products,
+        neighbours.cheaper_alternatives,
     ],
 )
 def test_a_self_join_does_not_send_a_vector_to_each_list_that_it_probes(spark, sent, operator):
