@@ -86,3 +86,20 @@ def test_a_self_join_does_not_send_a_vector_to_each_list_that_it_probes(spark, s
 def test_few_walks_score_nodes_where_they_are_stored(spark, sent):
     walk_topics(spark, clustered_vectors(12, 4, DIM, 0.2, seed=1), beam=400)
     assert max(sent) == 12
+
+
+def test_linking_a_shard_holds_its_square_matrix_once():
+    shard = pa.table({"row_id": np.arange(3000), "vector": from_matrix(clustered_vectors(3000, 3, DIM, 0.5))})
+    tracemalloc.start()
+    try:
+        links = graph_index._link_shard(shard, 8, 50)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(links["row_id"].unique()) == 3000 and peak < 1.5 * 8 * 3000**2
+
+
+def test_centroids_are_learnt_from_many_vectors_without_caching_them(spark, monkeypatch):
+    vectors = spark.range(40_000).selectExpr("id AS row_id", "array(sin(id), cos(id)) AS vector")
+    monkeypatch.setattr(type(vectors), "persist", lambda *_: pytest.fail("the vectors were cached"))
+    assert learn_centroids(vectors, 3, dim=2).count == 3
