@@ -99,6 +99,15 @@ def test_linking_a_shard_holds_its_square_matrix_once():
     assert len(links["row_id"].unique()) == 3000 and peak < 1.5 * 8 * 3000**2
 
 
+def test_a_vector_is_not_sent_to_each_of_its_shards_and_the_links_stay_the_same(spark, limits, sent):
+    products = frame(spark, PRODUCTS, product_rows(clustered_vectors(900, 6, DIM, 0.3)))
+    columns = "layer", "row_id", "rank", "neighbour_row_id", "similarity"
+    together = tuples(graph_index.build_graph(products, 4, 16, DIM), *columns)
+    assert 900 <= sum(sent) < 2 * 900
+    with limits(tile_rows=20):
+        assert tuples(graph_index.build_graph(products, 4, 16, DIM), *columns) == together
+
+
 def test_centroids_are_learnt_from_many_vectors_without_caching_them(spark, monkeypatch):
     vectors = spark.range(40_000).selectExpr("id AS row_id", "array(sin(id), cos(id)) AS vector")
     monkeypatch.setattr(type(vectors), "persist", lambda *_: pytest.fail("the vectors were cached"))
