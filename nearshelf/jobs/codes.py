@@ -17,17 +17,17 @@ from nearshelf.operators.list_index import ListIndex
 from nearshelf.operators.vectors import extract_vectors, on_all_cores
 from nearshelf.sources.keyed import KeyedTable
 from nearshelf.sources.ledger import Ledger
-from nearshelf.sources.storage import cached, concurrently, write_new
+from nearshelf.sources.storage import cached_if_few, concurrently, write_new
 from nearshelf.sources.tables import PRODUCT_UPDATES, PRODUCTS, SAVED_QUERIES
 
 
 def _store_codes(
     usable: DataFrame, index_dir: str, slices: int, seed: int, dim: int, lists: ListIndex | None = None
 ) -> Results:
-    versions = Ledger(usable.sparkSession, index_dir)
+    versions, count = Ledger(usable.sparkSession, index_dir), usable.where(has_direction("vector")).count()
     with (
-        cached(on_all_cores(usable).where(has_direction("vector"))) as directed,
-        versions.next_step(slices=slices, dim=dim, products=directed.count()) as (folder, notes),
+        cached_if_few(on_all_cores(usable).where(has_direction("vector")), count) as directed,
+        versions.next_step(slices=slices, dim=dim, products=count) as (folder, notes),
     ):
         notes["build"], vectors = versions.count(), directed.select("row_id", "vector")
         codebooks = train_codebooks(directed, slices, seed=seed, dim=dim)

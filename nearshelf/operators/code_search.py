@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.defaults import TOP_K
+from nearshelf.defaults import SEED, TOP_K
 from nearshelf.functions.scoring import Block, Cosine, Match, check_k
 from nearshelf.functions.vectors import cosine_similarity
-from nearshelf.operators.clustering import Centroids, nearest_lists
+from nearshelf.operators.clustering import Centroids, lot, nearest_lists
 from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.layers import Layers
 from nearshelf.operators.list_index import complete_short_lists, widening
@@ -31,6 +31,10 @@ from nearshelf.sources.storage import Measured, measure
 
 _SHORTEST_DEFAULT = 100
 _PRODUCTS_PER_CANDIDATE = 100
+# Up to this length every task gathers a whole shortlist per query.
+_LONGEST_GATHERED = 1000
+# A sample is expected to hold this many products of a longer one, and as good as never the second number.
+_SAMPLED, _SAMPLED_AT_MOST = 400, 500
 
 
 @dataclass(frozen=True)
@@ -81,6 +85,25 @@ class CodedCosine(Cosine):
         return np.ascontiguousarray(products.T) / np.sqrt(np.where(squares > 0, squares, 1))
 
 
+def _best_codes(queries: DataFrame | Measured, codes: DataFrame, match: Match) -> DataFrame:
+    """Exactly what ``top_matches`` gives, without every task holding a long list of its own for each query.
+
+    A sample tells a similarity that a few more than ``k`` of all codes reach, and the scan of all codes
+    keeps only those. A query for which they turn out too few is scanned again without that floor.
+    """
+    if match.k <= _LONGEST_GATHERED:
+        return top_matches(queries, codes, match)
+
+    def above_floor(asking: DataFrame) -> DataFrame:
+        sampled = top_matches(asking, codes.where(lot(match.k, SEED) < _SAMPLED), replace(match, k=_SAMPLED_AT_MOST))
+        floors = sampled.where(f"rank = {_SAMPLED_AT_MOST}").selectExpr("query_id", "similarity AS floor")
+        floored = lookup_join(asking, floors, ["query_id"], "left").fillna(match.at_least, "floor")
+        return top_matches(floored, codes, replace(match, at_least="floor")).drop("floor")
+
+    searches = [above_floor, partial(top_matches, items=codes, match=match)]
+    return complete_short_lists(measure(queries).rows, match.k, searches)
+
+
 def shortlists(vectors: Measured, index: CodeIndex, length: int, fewest: int = 1) -> DataFrame:
     """Each query vector's ``length`` best products by their codes alone, with their ``shortlist_rank``.
 
@@ -90,10 +113,10 @@ def shortlists(vectors: Measured, index: CodeIndex, length: int, fewest: int = 1
 
     def in_nearest_lists(n_probe: int, asking: DataFrame) -> DataFrame:
         probing = nearest_lists(asking, index.centroids, n_probe, "query_id").drop("list_id", "similarity")
-        return top_matches(probing, index.codes, replace(match, within="list_id"))
+        return _best_codes(probing, index.codes, replace(match, within="list_id"))
 
     if index.centroids is None:
-        ranked = top_matches(vectors, index.codes, match)
+        ranked = _best_codes(vectors, index.codes, match)
     else:
         searches = [partial(in_nearest_lists, effort) for effort in widening(index.n_probe, index.centroids.count)]
         ranked = complete_short_lists(vectors.rows, fewest, searches)

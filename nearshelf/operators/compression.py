@@ -13,7 +13,7 @@ from nearshelf.operators.clustering import starting_points
 from nearshelf.operators.search import query_vectors
 from nearshelf.operators.similarity_join import top_matches
 from nearshelf.operators.vectors import sum_over_units, with_computed
-from nearshelf.sources.storage import cached
+from nearshelf.sources.storage import cached_if_few
 
 CODEWORDS = 256
 
@@ -79,9 +79,9 @@ def train_codebooks(
     """
     if dim % slices:
         raise ValueError(f"{dim} components cannot be cut into {slices} equal slices")
-    books = np.empty((slices, 0, dim // slices))
-    with cached(vectors):
-        start = starting_points(vectors, vectors.count(), CODEWORDS, seed, dim)
+    books, count = np.empty((slices, 0, dim // slices)), vectors.count()
+    with cached_if_few(vectors, count):
+        start = starting_points(vectors, count, CODEWORDS, seed, dim)
         if len(start):
             books = start.reshape(len(start), slices, -1).transpose(1, 0, 2)
             for _ in range(passes):

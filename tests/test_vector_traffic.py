@@ -108,6 +108,24 @@ def test_a_vector_is_not_sent_to_each_of_its_shards_and_the_links_stay_the_same(
         assert tuples(graph_index.build_graph(products, 4, 16, DIM), *columns) == together
 
 
+@pytest.mark.parametrize("misleading", [False, True])
+def test_a_long_shortlist_is_exact_without_every_task_gathering_one(spark, monkeypatch, misleading):
+    random, length, offered, rank = np.random.default_rng(0), 2000, [], similarity_join.rank_matches
+    books, codes = random.standard_normal((4, 256, 4)), random.integers(0, 256, (20_000, 4), np.uint8)
+    table = spark.createDataFrame(pa.table({"row_id": np.arange(len(codes)), "codes": list(map(bytes, codes))}))
+    index, queries = code_search.CodeIndex(books, table.repartition(8), None, len(codes)), random.random((3, DIM))
+    asking = measure(query_frame(spark, queries).selectExpr("query_id", "query_vec AS vector"))
+    if misleading:
+        monkeypatch.setattr(code_search, "_SAMPLED_AT_MOST", 100)
+    monkeypatch.setattr(similarity_join, "rank_matches", lambda *given: offered.append(given[0]) or rank(*given))
+
+    found = tuples(code_search.shortlists(asking, index, length), "query_id", "shortlist_rank", "row_id")
+    scores = (units_of(queries) @ units_of(books[np.arange(4), codes].reshape(-1, DIM)).T).round(9)
+    best = np.argsort(-scores, kind="stable")[:, :length]
+    assert found == [(query, place + 1, row_id) for (query, place), row_id in np.ndenumerate(best)]
+    assert misleading or max(pairs.count() for pairs in offered) < 3 * length * len(queries)
+
+
 def test_centroids_are_learnt_from_many_vectors_without_caching_them(spark, monkeypatch):
     vectors = spark.range(40_000).selectExpr("id AS row_id", "array(sin(id), cos(id)) AS vector")
     monkeypatch.setattr(type(vectors), "persist", lambda *_: pytest.fail("the vectors were cached"))
