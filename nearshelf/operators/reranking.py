@@ -15,7 +15,7 @@ from nearshelf.operators.joins import lookup_join
 from nearshelf.operators.search import exact_top_k, query_vectors
 from nearshelf.operators.similarity_join import top_matches
 from nearshelf.operators.vectors import mean_unit_vectors, product_vectors
-from nearshelf.sources.storage import cached, measure
+from nearshelf.sources.storage import cached_if_few, measure
 
 
 def diversify_recommendations(
@@ -71,7 +71,7 @@ def refine_queries(
     """
     original = query_vectors(queries, dim=dim)
     anchors = original.select("query_id", l2_normalize("vector").alias("anchor"))
-    with cached(product_vectors(products, dim=dim)) as vectors:
+    with cached_if_few(product_vectors(products, dim=dim), products.count()) as vectors:
         first = hits = measure(top_matches(original, vectors, Match(k)))
         for _ in range(passes):
             means = mean_unit_vectors(lookup_join(vectors, hits, ["row_id"]), "query_id")

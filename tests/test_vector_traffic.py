@@ -130,3 +130,10 @@ def test_centroids_are_learnt_from_many_vectors_without_caching_them(spark, monk
     vectors = spark.range(40_000).selectExpr("id AS row_id", "array(sin(id), cos(id)) AS vector")
     monkeypatch.setattr(type(vectors), "persist", lambda *_: pytest.fail("the vectors were cached"))
     assert learn_centroids(vectors, 3, dim=2).count == 3
+
+
+def test_queries_are_refined_without_caching_a_large_catalog(spark, monkeypatch):
+    products = spark.range(40_000).selectExpr("id AS row_id", "array(sin(id), cos(id)) AS embedding")
+    monkeypatch.setattr(type(products), "persist", lambda *_: pytest.fail("the catalog was cached"))
+    hits = refine_queries(query_frame(spark, [[0.0, 1.0]]), products, passes=1, k=1, dim=2)
+    assert tuples(hits, "row_id", "similarity", "is_new") == [(0, 1.0, False)]
