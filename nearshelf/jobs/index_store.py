@@ -10,6 +10,7 @@ catalog differs from that of an earlier build.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
@@ -19,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from nearshelf.operators.clustering import Centroids
 from nearshelf.operators.list_index import ListIndex, list_radii
 from nearshelf.operators.updates import apply_index_changes, index_changes, latest_changes, newer_than
+from nearshelf.session import TILE_ROWS
 from nearshelf.sources.ledger import Ledger, Log
 from nearshelf.sources.manifest import Manifest
-from nearshelf.sources.storage import checkpoint, concurrently, unused_name, write_sorted, write_table, write_tables
+from nearshelf.sources.storage import checkpoint, concurrently, unused_name, write_in_ranges, write_table, write_tables
 
 _PRODUCT = "row_id bigint, product_id string, name string, category string, price double"
 _STAMP = ("row_id", "op", "changed_at", "update_id")
@@ -60,11 +62,15 @@ class StoredIndex:
         versions = Ledger(spark, index_dir)
         version = versions.count()
         folder = versions.path(version)
-        write_lists = write_table if notes["settings"]["folder_per_list"] else write_sorted
         centroids = index.centroids.table.selectExpr("list_id", "vector AS centroid")
 
         def store_lists() -> ListIndex:
-            members = write_lists(index.members, f"{folder}/lists", "list_id")
+            if notes["settings"]["folder_per_list"]:
+                members = write_table(index.members, f"{folder}/lists", "list_id")
+            else:
+                # A task sorts about one tile of vectors, however large the catalog or a list.
+                files = max(1, math.ceil(index.lookup.count() / TILE_ROWS.of(spark)))
+                members = write_in_ranges(index.members, f"{folder}/lists", files, "list_id", "row_id")
             return concurrently(
                 spark,
                 tuned=lambda: tune(replace(index, members=members)),

@@ -166,6 +166,14 @@ def write_sorted(rows: DataFrame, path: str, *keys: str) -> DataFrame:
     return write_table(rows.hint("rebalance", *keys).sortWithinPartitions(*keys), path)
 
 
+def write_in_ranges(rows: DataFrame, path: str, files: int, *keys: str) -> DataFrame:
+    """Like ``write_sorted``, as so many ``files`` with equal ranges of the order. The ``rows`` are read twice.
+
+    A hot first key is divided by the later ones, and no setting of the session makes a task larger.
+    """
+    return write_table(rows.repartitionByRange(files, *keys).sortWithinPartitions(*keys), path)
+
+
 def concurrently[Result](spark: SparkSession, **steps: Callable[[], Result]) -> dict[str, Result]:
     """Run independent steps at the same time, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -137,3 +137,13 @@ def test_queries_are_refined_without_caching_a_large_catalog(spark, monkeypatch)
     monkeypatch.setattr(type(products), "persist", lambda *_: pytest.fail("the catalog was cached"))
     hits = refine_queries(query_frame(spark, [[0.0, 1.0]]), products, passes=1, k=1, dim=2)
     assert tuples(hits, "row_id", "similarity", "is_new") == [(0, 1.0, False)]
+
+
+def test_lists_are_written_in_pieces_of_equal_size_even_if_one_is_hot(spark, limits, tmp_path):
+    vectors = clustered_vectors(2000, 5, DIM, 0.3)
+    vectors[500:] = vectors[0]
+    catalog = write_rows(tmp_path, PRODUCTS, product_rows(vectors))
+    with limits(tile_rows=200):
+        lists = build_ann_index(spark, catalog, f"{tmp_path}/index", dim=DIM).table("lists")
+    sizes = [size for (size,) in tuples(lists.groupBy("_metadata.file_name").count(), "count")]
+    assert sum(sizes) == 2000 and max(sizes) < 400
