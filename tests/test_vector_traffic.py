@@ -9,7 +9,7 @@ from pyspark.sql import GroupedData
 
 from nearshelf.functions.matrices import from_matrix
 from nearshelf.jobs.index import build_ann_index
-from nearshelf.operators import code_search, graph_index, neighbours, similarity_join
+from nearshelf.operators import code_search, graph_index, neighbours, self_join, similarity_join
 from nearshelf.operators.clustering import learn_centroids
 from nearshelf.operators.graph_search import Graph, walk_graph
 from nearshelf.operators.reranking import refine_queries
@@ -41,6 +41,12 @@ def sent(spark, monkeypatch):
     return counts
 
 
+@pytest.fixture
+def plan_of(capsys):
+    """The text of a table's physical plan."""
+    return lambda rows: rows.explain() or capsys.readouterr().out
+
+
 def product_rows(vectors):
     return [
         {"row_id": n, "product_id": str(n), "category": "home", "price": 30.0 + n, "embedding": vector}
@@ -147,3 +153,24 @@ def test_lists_are_written_in_pieces_of_equal_size_even_if_one_is_hot(spark, lim
         lists = build_ann_index(spark, catalog, f"{tmp_path}/index", dim=DIM).table("lists")
     sizes = [size for (size,) in tuples(lists.groupBy("_metadata.file_name").count(), "count")]
     assert sum(sizes) == 2000 and max(sizes) < 400
+
+
+def test_a_vector_goes_to_its_own_zone_once_as_both_query_and_item(spark, limits, sent):
+    products = frame(spark, PRODUCTS, product_rows(clustered_vectors(900, 3, DIM, 0.3)))
+    columns = "row_id", "rank", "neighbour_row_id", "similarity"
+    in_zones = tuples(neighbours.similar_products(products, dim=DIM), *columns)
+    assert len(in_zones) == 9000 and 900 <= sum(sent) < 1.5 * 900
+    with limits(tile_rows=4):
+        assert tuples(neighbours.similar_products(products, dim=DIM), *columns) == in_zones
+
+
+def test_lists_and_their_parts_are_chosen_by_one_python_worker(spark, limits, monkeypatch, plan_of):
+    monkeypatch.setattr(self_join, "PART_ROWS", 16)
+    products = frame(spark, PRODUCTS, product_rows(clustered_vectors(400, 2, DIM, 0.3)))
+    vectors = measure(products.selectExpr("row_id", "category", "embedding AS vector"))
+    join, effort = self_join.SelfJoin.of(vectors, per="category", dim=DIM), self_join.Effort(4, 4)
+    probing = join._probing(join.queries(), effort)
+    assert join.parts.count > 0 and plan_of(probing).count("ArrowEvalPython") == 1
+    with limits(broadcast_bytes=1):
+        joined = join._probing(join.queries(), effort)
+    assert tuples(probing, "query_id", "probes") == tuples(joined, "query_id", "probes")
