@@ -1,5 +1,6 @@
 """How often vectors are shuffled, and how much one task holds. All catalogs are made up for these tests."""
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -174,3 +175,11 @@ def test_lists_and_their_parts_are_chosen_by_one_python_worker(spark, limits, mo
     with limits(broadcast_bytes=1):
         joined = join._probing(join.queries(), effort)
     assert tuples(probing, "query_id", "probes") == tuples(joined, "query_id", "probes")
+
+
+def test_links_are_merged_in_the_shuffle_that_ranks_them(spark, plan_of):
+    products = frame(spark, PRODUCTS, product_rows(clustered_vectors(40, 2, DIM, 0.3)))
+    graph = graph_index.build_graph(products, 32, 32, DIM)
+    assert not re.search(r"hashpartitioning\(row_id#\w+, neighbour_row_id", plan_of(graph))
+    links = tuples(graph, "row_id", "neighbour_row_id")
+    assert len(links) >= 40 and links == sorted({(other, one) for one, other in links})
