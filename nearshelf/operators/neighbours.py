@@ -72,8 +72,8 @@ def cheaper_alternatives(
     as_query = ("category AS wanted_category", "price AS max_price")
     leaders, join = copies.leaders.rows, SelfJoin.of(copies.leaders, as_query, "category", dim)
     lowest = leaders.groupBy("category").agg(F.min("price").alias("lowest"))
-    undercut = lookup_join(join.members, lowest, ["category"]).where("price > lowest")
-    found = join.best_matches(match, recall, join.queries(undercut))
+    marked = lookup_join(join.members, lowest, ["category"]).withColumn("asks", F.expr("price > lowest"))
+    found = join.best_matches(match, recall, marked)
 
     offers = leaders.selectExpr("row_id AS leader", "(row_id, price, 1d AS similarity) AS copy").join(
         found.selectExpr("query_id AS leader", "(row_id, price, similarity) AS other"), "leader", "left"

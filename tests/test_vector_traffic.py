@@ -183,3 +183,11 @@ def test_links_are_merged_in_the_shuffle_that_ranks_them(spark, plan_of):
     assert not re.search(r"hashpartitioning\(row_id#\w+, neighbour_row_id", plan_of(graph))
     links = tuples(graph, "row_id", "neighbour_row_id")
     assert len(links) >= 40 and links == sorted({(other, one) for one, other in links})
+
+
+def test_a_product_that_seeks_a_cheaper_one_is_not_sent_again_as_an_offer(spark, sent):
+    products = frame(spark, PRODUCTS, product_rows(clustered_vectors(900, 3, DIM, 0.3)))
+    found = tuples(neighbours.cheaper_alternatives(products, dim=DIM), "row_id", "alternative_row_id")
+    assert [row_id for row_id, _ in found] == list(range(1, 900))
+    assert all(alternative < row_id for row_id, alternative in found)
+    assert 900 <= sum(sent) < 1.5 * 900
