@@ -5,10 +5,12 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import GroupedData
 
 from nearshelf.functions.matrices import from_matrix
+from nearshelf.jobs.graph import build_graph_index
 from nearshelf.jobs.index import build_ann_index
 from nearshelf.operators import code_search, graph_index, neighbours, self_join, similarity_join
 from nearshelf.operators.clustering import learn_centroids
@@ -191,3 +193,11 @@ def test_a_product_that_seeks_a_cheaper_one_is_not_sent_again_as_an_offer(spark,
     assert [row_id for row_id, _ in found] == list(range(1, 900))
     assert all(alternative < row_id for row_id, alternative in found)
     assert 900 <= sum(sent) < 1.5 * 900
+
+
+def test_the_large_tables_of_a_graph_are_stored_with_a_strong_codec(spark, tmp_path):
+    catalog = write_rows(tmp_path, PRODUCTS, product_rows(clustered_vectors(40, 2, DIM, 0.3)))
+    stored = build_graph_index(spark, catalog, f"{tmp_path}/graph", dim=DIM)
+    for name in ("links", "vectors"):
+        files = [pq.read_metadata(file) for file in stored[name].inputFiles()]
+        assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
