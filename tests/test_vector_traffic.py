@@ -201,3 +201,15 @@ def test_the_large_tables_of_a_graph_are_stored_with_a_strong_codec(spark, tmp_p
     for name in ("links", "vectors"):
         files = [pq.read_metadata(file) for file in stored[name].inputFiles()]
         assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_linking_a_zone_does_not_copy_all_its_vectors(monkeypatch):
+    ids, link, held = np.random.default_rng(0).permutation(4000), graph_index._link_shard, []
+    whole = pa.table({"node": ids, "row_id": ids, "vector": from_matrix(clustered_vectors(4000, 3, 384, 0.5))})
+    nodes, placed = pa.Table.from_batches(whole.to_batches(700)), pa.table({"shard": ids % 40, "member": ids})
+    monkeypatch.setattr(graph_index, "_link_shard", lambda *how: held.append(pa.total_allocated_bytes()) or link(*how))
+    before = pa.total_allocated_bytes()
+    links = graph_index._link_zone(placed, nodes, 4, 16)
+    ones, others = links["row_id"].to_numpy(), links["neighbour_row_id"].to_numpy()
+    assert set(ones) == set(ids) and np.array_equal(ones % 40, others % 40)
+    assert max(held) - before < nodes.nbytes / 4
