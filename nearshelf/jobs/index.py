@@ -19,6 +19,7 @@ from nearshelf.operators.rebalancing import split_lists
 from nearshelf.operators.search import enrich_products
 from nearshelf.operators.tuning import tune_index
 from nearshelf.operators.vectors import mean_unit_vectors, on_all_cores
+from nearshelf.session import small_arrow_batches
 from nearshelf.sources.ledger import Ledger
 from nearshelf.sources.retention import check_keep, expire_steps
 from nearshelf.sources.storage import measure, write_new, write_sorted, write_table, write_tables
@@ -103,8 +104,9 @@ def search_index_by_radius(
     """Store every product within a similarity of each saved query, reading only the lists that reach that far."""
     stored = StoredIndex.open(spark, index_dir)
     queries, dim = SAVED_QUERIES.read(spark, queries_path), stored.notes["settings"]["dim"]
-    hits = list_index.indexed_radius_search(queries, stored.load(), min_similarity, dim)
-    return {"hits": write_new(hits, f"{out_dir}/hits")}
+    with small_arrow_batches(spark):
+        hits = list_index.indexed_radius_search(queries, stored.load(), min_similarity, dim)
+        return {"hits": write_new(hits, f"{out_dir}/hits")}
 
 
 def search_index_prefiltered(spark: SparkSession, queries_path: str, index_dir: str, out_dir: str) -> Results:

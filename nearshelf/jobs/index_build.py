@@ -16,6 +16,7 @@ from nearshelf.operators.list_index import ListIndex, file_products
 from nearshelf.operators.recall import with_measured_efforts
 from nearshelf.operators.updates import as_changes
 from nearshelf.operators.vectors import on_all_cores, product_vectors
+from nearshelf.session import small_arrow_batches
 from nearshelf.sources.manifest import Manifest
 from nearshelf.sources.storage import concurrently, measure, unused_name
 
@@ -56,17 +57,18 @@ def build_index(products: DataFrame, index_dir: str, settings: BuildSettings) ->
     """Learn an index and store it as the folder's next version, with a manifest of its catalog."""
     spread, dim = on_all_cores(products), settings.dim
     vectors = product_vectors(spread, dim=dim)
-    origin, centroids = concurrently(
-        products.sparkSession,
-        origin=lambda: _record_catalog(products, index_dir, dim),
-        centroids=lambda: learn_centroids(vectors, settings.n_lists, settings.seed, dim, settings.lists_per_cell),
-    ).values()
 
     def tune(stored: ListIndex) -> ListIndex:
         return with_measured_efforts(stored, origin["catalog"]["rows"], settings.recall, settings.text_recall, dim)
 
-    notes = {**origin, "settings": asdict(settings), "learnt": True}
-    return StoredIndex.save(file_products(spread, centroids, dim), index_dir, notes, tune)
+    with small_arrow_batches(products.sparkSession):
+        origin, centroids = concurrently(
+            products.sparkSession,
+            origin=lambda: _record_catalog(products, index_dir, dim),
+            centroids=lambda: learn_centroids(vectors, settings.n_lists, settings.seed, dim, settings.lists_per_cell),
+        ).values()
+        notes = {**origin, "settings": asdict(settings), "learnt": True}
+        return StoredIndex.save(file_products(spread, centroids, dim), index_dir, notes, tune)
 
 
 def file_index(products: DataFrame, centroids: Centroids, index_dir: str, dim: int) -> StoredIndex:

@@ -44,7 +44,8 @@ def _with_angle(rows: DataFrame, cosine: str, sign: int) -> DataFrame:
 def blocks_in_reach(queries: DataFrame, blocks: DataFrame) -> DataFrame:
     """The pairs of a query and a block that may hold an item whose similarity reaches the query's ``floor``."""
     asking, offered = _with_angle(queries, "floor", 1), _with_angle(blocks, "least_similarity", -1)
-    return similarity_join(asking, offered, Match(at_least=-_ROUNDING)).drop("similarity")
+    # Computed within the join, the angles would take a second Python worker for every task.
+    return similarity_join(asking, checkpoint(offered), Match(at_least=-_ROUNDING)).drop("similarity")
 
 
 def _near_blocks(queries: DataFrame, blocks: DataFrame, block: str, by: str) -> DataFrame:

@@ -196,10 +196,14 @@ def fit_centroids(vectors: DataFrame, centroids: Centroids, passes: int = _PASSE
             recentred = both.withColumn("centroid", F.coalesce("mean", "vector")).drop("mean", "vector")
             centroids = Centroids.of(handed_on(recentred, turn), dim=dim)
         return centroids
+    return _fit_shared(vectors, centroids, passes)
 
+
+def _fit_shared(vectors: DataFrame, centroids: Centroids, passes: int, cells: Broadcast | None = None) -> Centroids:
+    """Fit shared centroids. Given the shared centres of their ``cells``, the vectors need not name their cell."""
     rows, units = centroids.shared.value
     for _ in range(passes):
-        sums = _member_sums(vectors.drop("row_id"), rows, units)
+        sums = _member_sums(vectors.drop("row_id"), rows, units, cells)
         moved = units if sums is None else np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), units)
         if np.array_equal(moved, units):
             break
@@ -207,13 +211,19 @@ def fit_centroids(vectors: DataFrame, centroids: Centroids, passes: int = _PASSE
     return Centroids.from_units(vectors.sparkSession, rows, units)
 
 
-def _member_sums(vectors: DataFrame, centroids: pa.Table, targets: np.ndarray) -> np.ndarray | None:
+def _member_sums(
+    vectors: DataFrame, centroids: pa.Table, targets: np.ndarray, cells: Broadcast | None
+) -> np.ndarray | None:
     shared = vectors.sparkSession.sparkContext.broadcast((centroids, targets))
 
     def member_sums(batches: Iterator[tuple[pa.Table, np.ndarray]]) -> np.ndarray:
         sums = np.zeros_like(shared.value[1])
-        for cells, units in batches:
-            nearest = _nearest(*shared.value, units, 1, *cells.columns)
+        for others, units in batches:
+            cell = others.columns
+            if cells is not None:
+                names, centres = cells.value
+                cell = [names["list_id"].take(nearest_rows(units, centres).ravel())]
+            nearest = _nearest(*shared.value, units, 1, *cell)
             for centroid, members in split_by_key(pa.array(nearest.ravel())).items():
                 sums[centroid] += units[members].sum(axis=0)
         return sums
@@ -246,9 +256,15 @@ def learn_centroids(
         n_lists = n_lists or math.ceil(math.sqrt(count))
         n_cells = min(math.isqrt(n_lists), n_lists // lists_per_cell)
         if n_cells > 1:
-            placed = nearest_lists(vectors.where(has_direction("vector")), learn_flat(n_cells))
-            with cached_if_few(placed.selectExpr("row_id", "list_id AS cell", "vector"), count) as celled:
-                centroids = learn_centroids_per_cell(celled, f"1 + {n_lists - n_cells} * size div {count}", seed, dim)
+            directed, cells = vectors.where(has_direction("vector")), learn_flat(n_cells)
+            placed = nearest_lists(directed, cells).selectExpr("row_id", "list_id AS cell", "vector")
+            with cached_if_few(placed, count) as celled:
+                start = _seeds_per_cell(celled, f"1 + {n_lists - n_cells} * size div {count}", seed, dim)
+                if start.count and start.shared is not None and cells.shared is not None:
+                    # Finding the cells in a step of their own would take a second Python worker for every task.
+                    centroids = _fit_shared(directed, start, _PASSES, cells.shared)
+                else:
+                    centroids = fit_centroids(celled, start, dim=dim)
             centroids = replace(centroids, table=centroids.table.drop("cell"))
         else:
             centroids = learn_flat(n_lists)
@@ -261,10 +277,14 @@ def learn_centroids_per_cell(
     vectors: DataFrame, quota: str = "ceil(sqrt(size))", seed: int = SEED, dim: int = DIM
 ) -> Centroids:
     """Learn centroids within each ``cell`` of non-zero vectors; ``quota`` says how many, by its ``size``."""
+    return fit_centroids(vectors, _seeds_per_cell(vectors, quota, seed, dim), dim=dim)
+
+
+def _seeds_per_cell(vectors: DataFrame, quota: str, seed: int, dim: int) -> Centroids:
     sizes = vectors.groupBy("cell").agg(F.count("*").alias("size")).withColumn("quota", F.expr(quota))
     seeds = _seeds(lookup_join(vectors.select("row_id", "cell", "vector"), sizes, ["cell"]), "size", "quota", seed, dim)
     start = numbered(seeds.withColumnRenamed("list_id", "place"), [], ["cell", "place"], "list_id", start=0)
-    return fit_centroids(vectors, Centroids.of(start, "vector", dim), dim=dim)
+    return Centroids.of(start, "vector", dim)
 
 
 def refine_centroids(products: DataFrame, centroids: Centroids, passes: int = 10, dim: int = DIM) -> DataFrame:

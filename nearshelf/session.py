@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from importlib import resources
 
@@ -59,6 +59,15 @@ def _packaged_settings() -> dict[str, str]:
     return dict(line.split(maxsplit=1) for line in lines if line and not line.startswith("#"))
 
 
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Python workers get batches of this package's size, unless the session has chosen its own.
+
+    Spark would send 10,000 vectors at a time, and a worker keeps the memory of several such batches.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    return default_settings(spark, {setting: _packaged_settings()[setting]})
+
+
 def start_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Get a session with the settings in this package's ``spark-defaults.conf``. Any other session works too."""
     builder = SparkSession.builder.appName("nearshelf")

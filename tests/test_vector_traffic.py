@@ -12,7 +12,15 @@ from pyspark.sql import GroupedData
 from nearshelf.functions.matrices import from_matrix
 from nearshelf.jobs.graph import build_graph_index
 from nearshelf.jobs.index import build_ann_index
-from nearshelf.operators import code_search, graph_index, neighbours, self_join, similarity_join
+from nearshelf.operators import (
+    block_search,
+    clustering,
+    code_search,
+    graph_index,
+    neighbours,
+    self_join,
+    similarity_join,
+)
 from nearshelf.operators.clustering import learn_centroids
 from nearshelf.operators.graph_search import Graph, walk_graph
 from nearshelf.operators.reranking import refine_queries
@@ -22,6 +30,7 @@ from nearshelf.sources.tables import PRODUCTS, SAVED_QUERIES
 from tests.support import clustered_vectors, frame, tuples, units_of, write_rows
 
 DIM = 16
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @pytest.fixture(autouse=True)
@@ -50,6 +59,15 @@ def plan_of(capsys):
     return lambda rows: rows.explain() or capsys.readouterr().out
 
 
+@pytest.fixture
+def plain_batches(spark):
+    """For a while, the session leaves the size of Arrow batches to Spark."""
+    chosen = spark.conf.get(BATCH_BYTES)
+    spark.conf.unset(BATCH_BYTES)
+    yield
+    spark.conf.set(BATCH_BYTES, chosen)
+
+
 def product_rows(vectors):
     return [
         {"row_id": n, "product_id": str(n), "category": "home", "price": 30.0 + n, "embedding": vector}
@@ -213,3 +231,24 @@ def test_linking_a_zone_does_not_copy_all_its_vectors(monkeypatch):
     ones, others = links["row_id"].to_numpy(), links["neighbour_row_id"].to_numpy()
     assert set(ones) == set(ids) and np.array_equal(ones % 40, others % 40)
     assert max(held) - before < nodes.nbytes / 4
+
+
+def test_training_takes_one_python_worker_and_small_batches(spark, plain_batches, monkeypatch, tmp_path, plan_of):
+    passes, add_up = [], clustering.sum_over_tasks
+
+    def watched(vectors, statistic):
+        passes.append(("EvalPython" in plan_of(vectors), spark.conf.get(BATCH_BYTES)))
+        return add_up(vectors, statistic)
+
+    monkeypatch.setattr(clustering, "sum_over_tasks", watched)
+    catalog = write_rows(tmp_path, PRODUCTS, product_rows(clustered_vectors(200, 4, DIM, 0.3)))
+    stored = build_ann_index(spark, catalog, f"{tmp_path}/index", n_lists=9, dim=DIM, lists_per_cell=3)
+    assert stored.table("lists").count() == 200
+    assert set(passes) == {(False, "2000k")} and spark.conf.get(BATCH_BYTES, None) is None
+
+
+def test_blocks_in_reach_are_found_by_one_python_worker(spark, plan_of):
+    queries = spark.range(1).selectExpr("id AS query_id", "array(0d, 1d) AS vector", "0.9d AS floor")
+    blocks = spark.range(4).selectExpr("id AS list_id", "array(sin(id), cos(id)) AS vector", "0.8d AS least_similarity")
+    reached = block_search.blocks_in_reach(queries, blocks)
+    assert "EvalPython" not in plan_of(reached) and tuples(reached, "list_id") == [(0,), (1,)]
