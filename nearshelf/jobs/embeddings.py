@@ -15,6 +15,7 @@ from nearshelf.operators import embedding
 from nearshelf.operators.embedding_cache import cache_report, texts_to_embed, uncached_texts
 from nearshelf.operators.requests import daily_texts
 from nearshelf.operators.text_embedder import named_vectors, train_word_vectors, word_model
+from nearshelf.session import small_arrow_batches
 from nearshelf.sources.ledger import Ledger, Log
 from nearshelf.sources.storage import checkpoint, write_new, write_table, write_tables
 from nearshelf.sources.tables import PRODUCTS, SEARCH_REQUESTS
@@ -63,7 +64,8 @@ def embed_with_model(
     """
     texts = texts_to_embed(SEARCH_REQUESTS.read(spark, requests_path), PRODUCTS.read(spark, products_path))
     embedded = embedding.embed_with_model(texts, load_model, dim, batch_size, attempts)
-    stored = write_table(embedded.withColumn("model", F.lit(model_name(load_model))), f"{out_dir}/embeddings")
+    with small_arrow_batches(spark):
+        stored = write_table(embedded.withColumn("model", F.lit(model_name(load_model))), f"{out_dir}/embeddings")
     return {"embeddings": stored, "summary": stored.selectExpr("count(*) AS texts", "count(error) AS refused")}
 
 
@@ -73,7 +75,7 @@ def train_text_embedder(spark: SparkSession, products_path: str, model_dir: str,
     Every job that takes a model can use it through ``stored_model``, or ``--model-dir`` as a command.
     """
     named = named_vectors(PRODUCTS.read(spark, products_path), dim)
-    with Ledger(spark, model_dir).next_step(dim=dim) as (folder, notes):
+    with small_arrow_batches(spark), Ledger(spark, model_dir).next_step(dim=dim) as (folder, notes):
         model = word_model(write_new(train_word_vectors(named.where("NOT held_out")), f"{folder}/words"), dim)
         embedded = embedding.embed_with_model(named, model, dim).withColumnRenamed("vector", "name_vec")
         similarity = cosine_similarity("name_vec", "embedding").alias("similarity")

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nearshelf.defaults import DIM
 from nearshelf.functions.matrices import from_matrix, unit_rows
@@ -72,7 +73,10 @@ def embed_with_model(
 
     # Texts are so much smaller than the work on them that Spark would give them too few tasks.
     measured, cores = measure(texts), texts.sparkSession.sparkContext.defaultParallelism
-    spread = measured.rows.repartition(max(math.ceil(measured.count / texts_per_task), min(measured.count, cores), 1))
+    tasks = max(math.ceil(measured.count / texts_per_task), min(measured.count, cores), 1)
+    # Spark's own round robin first sorts each partition in memory. Stored rows already have a fixed order.
+    turn = F.expr(f"int(pmod(monotonically_increasing_id() % {1 << 33} + spark_partition_id(), {tasks}))")
+    spread = measured.rows.withColumn("_turn", turn).repartitionById(tasks, "_turn").drop("_turn")
     return spread.mapInArrow(embed_partition, f"{texts.schema.toDDL()}, vector array<double>, error string")
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import GroupedData
 
 from nearshelf.functions.matrices import from_matrix
+from nearshelf.jobs import embeddings
 from nearshelf.jobs.graph import build_graph_index
 from nearshelf.jobs.index import build_ann_index
 from nearshelf.operators import (
@@ -252,3 +253,17 @@ def test_blocks_in_reach_are_found_by_one_python_worker(spark, plan_of):
     blocks = spark.range(4).selectExpr("id AS list_id", "array(sin(id), cos(id)) AS vector", "0.8d AS least_similarity")
     reached = block_search.blocks_in_reach(queries, blocks)
     assert "EvalPython" not in plan_of(reached) and tuples(reached, "list_id") == [(0,), (1,)]
+
+
+def test_names_are_embedded_in_small_batches_without_sorting_them(spark, plain_batches, monkeypatch, tmp_path, plan_of):
+    writes, write = [], embeddings.write_new
+
+    def watched(rows, path):
+        writes.append(("RoundRobin" in plan_of(rows), spark.conf.get(BATCH_BYTES)))
+        return write(rows, path)
+
+    monkeypatch.setattr(embeddings, "write_new", watched)
+    rows = [row | {"name": "quiet kettle"} for row in product_rows(clustered_vectors(200, 4, DIM, 0.3))]
+    model = embeddings.train_text_embedder(spark, write_rows(tmp_path, PRODUCTS, rows), f"{tmp_path}/model", DIM)
+    assert set(writes) == {(False, "2000k")} and spark.conf.get(BATCH_BYTES, None) is None
+    assert tuples(model["names"].groupBy("_metadata.file_name").count(), "count") == [(100,), (100,)]
