@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from nearshelf.defaults import DIM
 from nearshelf.functions.matrices import finite_rows, from_matrix, gathered, to_matrix, unit_rows
 from nearshelf.functions.vectors import has_direction, is_usable, l2_norm, vector_status
-from nearshelf.session import task_count
+from nearshelf.session import CACHED_ROWS, task_count
 
 _FAN_IN = 8
 
@@ -50,9 +50,16 @@ def directed_vectors(products: DataFrame, *keep: Column | str, dim: int = DIM) -
 
 
 def on_all_cores(scanned: DataFrame) -> DataFrame:
-    """Spread a scan too small to occupy all cores by itself. A large one is left as it is."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores, "row_id") if scanned.rdd.getNumPartitions() < cores else scanned
+    """Spread a scan too small to occupy all cores by itself.
+
+    A large one is left as it is if it occupies most of them. It is not cached, so every pass would
+    shuffle it again, in tasks that each read a core's share of it.
+    """
+    spark, splits = scanned.sparkSession, scanned.rdd.getNumPartitions()
+    cores = spark.sparkContext.defaultParallelism
+    if splits >= cores or (2 * splits > cores and scanned.count() > CACHED_ROWS.of(spark) * cores):
+        return scanned
+    return scanned.repartition(cores, "row_id")
 
 
 def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:

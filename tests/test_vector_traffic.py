@@ -25,6 +25,7 @@ from nearshelf.operators import (
 from nearshelf.operators.clustering import learn_centroids
 from nearshelf.operators.graph_search import Graph, walk_graph
 from nearshelf.operators.reranking import refine_queries
+from nearshelf.operators.vectors import on_all_cores
 from nearshelf.sources.keyed import KeyedTable
 from nearshelf.sources.storage import checkpoint, measure
 from nearshelf.sources.tables import PRODUCTS, SAVED_QUERIES
@@ -267,3 +268,9 @@ def test_names_are_embedded_in_small_batches_without_sorting_them(spark, plain_b
     model = embeddings.train_text_embedder(spark, write_rows(tmp_path, PRODUCTS, rows), f"{tmp_path}/model", DIM)
     assert set(writes) == {(False, "2000k")} and spark.conf.get(BATCH_BYTES, None) is None
     assert tuples(model["names"].groupBy("_metadata.file_name").count(), "count") == [(100,), (100,)]
+
+
+@pytest.mark.parametrize(("rows", "splits", "tasks"), [(1_000_000, 11, 11), (1_000_000, 2, 12), (1000, 11, 12)])
+def test_a_large_scan_that_occupies_most_cores_is_not_shuffled(spark, monkeypatch, rows, splits, tasks):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    assert on_all_cores(spark.range(rows, numPartitions=splits).toDF("row_id")).rdd.getNumPartitions() == tasks
