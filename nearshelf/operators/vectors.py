@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from nearshelf.defaults import DIM
 from nearshelf.functions.matrices import finite_rows, from_matrix, gathered, to_matrix, unit_rows
 from nearshelf.functions.vectors import has_direction, is_usable, l2_norm, vector_status
-from nearshelf.session import CACHED_ROWS, task_count
+from nearshelf.session import CACHED_ROWS
 
 _FAN_IN = 8
 
@@ -184,10 +184,9 @@ def sum_over_tasks(
         yield statistic((rows, unit_rows(matrix)) for rows, matrix in _matrices(batches))
 
     schema = "shape array<bigint>, total array<double>"
-    # A task takes a few partitions at most, which bounds what its loss costs.
-    partitions = max(1, vectors.rdd.getNumPartitions())
-    tasks = min(partitions, max(task_count(vectors.sparkSession), math.ceil(partitions / _FAN_IN)))
-    sums = vectors.coalesce(tasks).mapInArrow(lambda batches: add_up(statistics(batches)), schema)
+    # Every partition keeps a task of its own, so what a task reads does not grow with the table.
+    tasks = vectors.rdd.getNumPartitions()
+    sums = vectors.mapInArrow(lambda batches: add_up(statistics(batches)), schema)
     while tasks > _FAN_IN:
         tasks = math.ceil(tasks / _FAN_IN)
         fewer = sums.withColumn("task", F.spark_partition_id()).repartition(tasks, "task")

@@ -25,7 +25,7 @@ from nearshelf.operators import (
 from nearshelf.operators.clustering import learn_centroids
 from nearshelf.operators.graph_search import Graph, walk_graph
 from nearshelf.operators.reranking import refine_queries
-from nearshelf.operators.vectors import on_all_cores
+from nearshelf.operators.vectors import on_all_cores, sum_over_tasks
 from nearshelf.sources.keyed import KeyedTable
 from nearshelf.sources.storage import checkpoint, measure
 from nearshelf.sources.tables import PRODUCTS, SAVED_QUERIES
@@ -274,3 +274,14 @@ def test_names_are_embedded_in_small_batches_without_sorting_them(spark, plain_b
 def test_a_large_scan_that_occupies_most_cores_is_not_shuffled(spark, monkeypatch, rows, splits, tasks):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
     assert on_all_cores(spark.range(rows, numPartitions=splits).toDF("row_id")).rdd.getNumPartitions() == tasks
+
+
+@pytest.mark.parametrize("splits", [4, 20])
+def test_a_training_task_reads_one_split_however_many_there_are(spark, splits):
+    vectors = spark.range(50 * splits, numPartitions=splits).selectExpr("array(1d, double(id)) AS vector")
+
+    def tasks_by_rows_read(batches):
+        return np.bincount([sum(len(units) for _, units in batches)], minlength=1001).astype(np.float64)
+
+    tasks = sum_over_tasks(vectors, tasks_by_rows_read)
+    assert {int(rows): tasks[rows] for rows in np.flatnonzero(tasks)} == {50: splits}
