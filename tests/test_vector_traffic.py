@@ -26,9 +26,11 @@ from nearshelf.operators.clustering import learn_centroids
 from nearshelf.operators.graph_search import Graph, walk_graph
 from nearshelf.operators.reranking import refine_queries
 from nearshelf.operators.vectors import on_all_cores, sum_over_tasks
+from nearshelf.plans import index as index_plans
+from nearshelf.session import default_settings
 from nearshelf.sources.keyed import KeyedTable
 from nearshelf.sources.storage import checkpoint, measure
-from nearshelf.sources.tables import PRODUCTS, SAVED_QUERIES
+from nearshelf.sources.tables import PRODUCTS, SAVED_QUERIES, SEARCH_REQUESTS
 from tests.support import clustered_vectors, frame, tuples, units_of, write_rows
 
 DIM = 16
@@ -285,3 +287,27 @@ def test_a_training_task_reads_one_split_however_many_there_are(spark, splits):
 
     tasks = sum_over_tasks(vectors, tasks_by_rows_read)
     assert {int(rows): tasks[rows] for rows in np.flatnonzero(tasks)} == {50: splits}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "indexed_exact_top_k",
+    ],
+)
+def test_a_search_learns_its_index_with_one_task_per_split(spark, monkeypatch, tmp_path, query):
+    vectors, frames, tasks = clustered_vectors(120, 4, 384, 0.3), type(spark.range(0)), []
+    frame(spark, PRODUCTS, product_rows(vectors)).repartition(12, "row_id").write.parquet(PRODUCTS.path(tmp_path))
+    query_frame(spark, vectors[-2:]).write.parquet(SAVED_QUERIES.path(tmp_path))
+    write_rows(tmp_path, SEARCH_REQUESTS, [{"request_id": 1, "service": "slow", "query": "quiet kettle"}])
+    map_in_arrow = frames.mapInArrow
+
+    def watched(rows, function, schema):
+        if rows.columns == ["vector"]:
+            tasks.append(rows.rdd.getNumPartitions())
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", watched)
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": "100"}):
+        assert getattr(index_plans, query)(spark, str(tmp_path)).count() > 0
+    assert tasks[0] == 12
