@@ -295,6 +295,7 @@ def test_a_training_task_reads_one_split_however_many_there_are(spark, splits):
         "indexed_exact_top_k",
         "indexed_prefiltered_search",
         "recommend_ann",
+        "search_coded_lists",
     ],
 )
 def test_a_search_learns_its_index_with_one_task_per_split(spark, monkeypatch, tmp_path, query):
